@@ -1,0 +1,124 @@
+"""The daily background level that remains once loud sounds are set aside."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from dinwatch.config import Columns, DetectorSettings
+from dinwatch.functions.levels import above, energy
+from dinwatch.functions.times import date_of
+from dinwatch.operators.detection import readings_with_event_flag
+from dinwatch.operators.grid import Grid
+from dinwatch.plans.lineage import checkpoint
+from dinwatch.plans.slices import rows_so_far
+
+# A day with fewer remaining values than this is not clipped further.
+FEWEST_TO_CLIP = 5
+
+_REMAINDER = ("n_background", "background_mean", "background_max")
+
+
+def background_without_events(
+    grid: Grid, settings: DetectorSettings = DetectorSettings()
+) -> DataFrame:
+    """Per site and date: the level outside events, and the share of the energy inside them."""
+    columns = grid.columns
+    level, in_event = F.col(columns.level), F.col("in_event")
+    background = F.when(~in_event, level)
+    event_energy = F.sum(F.when(in_event, energy(level)).otherwise(0.0))
+    return (
+        readings_with_event_flag(grid, settings)
+        .groupBy(columns.site, date_of(columns.time).alias("obs_date"))
+        .agg(
+            F.count("*").alias("n_samples"),
+            F.count_if(in_event).alias("n_event_samples"),
+            F.avg(level).alias(columns.of_level("mean")),
+            F.avg(background).alias("background_mean"),
+            F.percentile(background, 0.1).alias("background_p10"),
+            (event_energy / F.sum(energy(level))).alias("event_energy_share"),
+        )
+    )
+
+
+def sigma_clipped_background(
+    usable: DataFrame, k_sigma: float = 2.0, columns: Columns = Columns(), few_values: bool = False
+) -> DataFrame:
+    """Per site and date: remove levels above the mean plus ``k_sigma`` deviations until none is.
+
+    ``n_rounds`` counts the removals. The work is done on each day's count of every level. With
+    ``few_values``, such a histogram fits in one row and is clipped in a single pass; otherwise it
+    stays distributed and every removal is a job.
+    """
+    keys = [columns.site, "obs_date"]
+    histogram = usable.groupBy(
+        columns.site, date_of(columns.time).alias("obs_date"), F.col(columns.level).alias("level")
+    ).count()
+    clip = _clip_in_one_pass if few_values else _clip_repeatedly
+    return clip(histogram, keys, k_sigma).select(*keys, "n_samples", "n_rounds", *_REMAINDER)
+
+
+def _moments(shift: Column) -> dict[str, Column]:
+    deviation, count = F.col("level") - shift, F.col("count")
+    return {
+        "n_background": F.sum(count),
+        "deviations": F.sum(count * deviation),
+        "squares": F.sum(count * deviation * deviation),
+    }
+
+
+def _mean_and_cutoff(shift: Column, k_sigma: float) -> dict[str, Column]:
+    count, deviations = F.col("n_background"), F.col("deviations")
+    mean = shift + deviations / count
+    spread = F.greatest(F.col("squares") - deviations * deviations / count, F.lit(0.0))
+    cutoff = F.when(count >= FEWEST_TO_CLIP, mean + F.sqrt(spread / (count - 1)) * k_sigma)
+    return {"background_mean": mean, "cutoff": cutoff}
+
+
+def _clip_in_one_pass(histogram: DataFrame, keys: Sequence[str], k_sigma: float) -> DataFrame:
+    """What remains is always the levels up to some top, so walk down the possible tops."""
+    upwards = rows_so_far(Window.partitionBy(*keys).orderBy("level"))
+    shift = F.col("shift")
+    tops = (
+        histogram.withColumn("shift", F.first("level").over(upwards))
+        .withColumns({name: total.over(upwards) for name, total in _moments(shift).items()})
+        .withColumns(_mean_and_cutoff(shift, k_sigma) | {"background_max": F.col("level")})
+    )
+    top = F.struct(*_REMAINDER, "cutoff", F.lit(0).alias("n_rounds"))
+    days = tops.groupBy(*keys).agg(
+        F.sum("count").alias("n_samples"), F.sort_array(F.collect_list(top), asc=False).alias("tops")
+    )
+
+    def descend(current: Column, lower: Column) -> Column:
+        cutoff = current["cutoff"]
+        survives = above(current["background_max"], cutoff) & ~above(lower["background_max"], cutoff)
+        return F.when(survives, lower.withField("n_rounds", current["n_rounds"] + 1)).otherwise(current)
+
+    final = F.aggregate("tops", F.col("tops")[0], descend)
+    return days.select(*keys, "n_samples", F.inline(F.array(final)))
+
+
+def _clip_repeatedly(histogram: DataFrame, keys: Sequence[str], k_sigma: float) -> DataFrame:
+    remaining, shift = checkpoint(histogram), F.col("shift")
+    days = remaining.groupBy(*keys).agg(
+        F.sum("count").alias("n_samples"), F.min("level").alias("shift"), F.max("level").alias("cutoff")
+    )
+    unfinished, finished = above("background_max", "cutoff"), []
+    while True:
+        measured = checkpoint(
+            remaining.join(days, list(keys))
+            .where(~above("level", "cutoff"))
+            .groupBy(*keys, "n_samples", "shift")
+            .agg(
+                F.max("level").alias("background_max"),
+                *(total.alias(name) for name, total in _moments(shift).items()),
+            )
+            .withColumns(_mean_and_cutoff(shift, k_sigma))
+        )
+        finished.append(measured.where(~unfinished).withColumn("n_rounds", F.lit(len(finished))))
+        days = measured.where(unfinished).select(*keys, "n_samples", "shift", "cutoff")
+        if days.isEmpty():
+            return reduce(DataFrame.unionByName, finished)

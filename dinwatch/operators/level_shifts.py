@@ -1,0 +1,80 @@
+"""Lasting changes of a site's daily level, found by binary segmentation."""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from dinwatch.config import Columns
+from dinwatch.functions.times import count_hours_of_day, date_of
+
+
+def level_shifts(
+    usable: DataFrame,
+    min_shift_db: float = 3.0,
+    min_dates: int = 2,
+    min_hours: int = 20,
+    columns: Columns = Columns(),
+) -> DataFrame:
+    """Split each site's history into segments of steady daily level.
+
+    A date counts if it has readings in ``min_hours`` clock hours. A segment is cut where that
+    leaves the least squared deviation, with ``min_dates`` on each side, for as long as the sides'
+    means differ by more than ``min_shift_db``. The cutting sees one value per site and date.
+    """
+    site = columns.site
+    days = (
+        usable.groupBy(site, date_of(columns.time).alias("date"))
+        .agg(F.avg(columns.level).alias("level"), count_hours_of_day(columns.time).alias("n_hours"))
+        .where(F.col("n_hours") >= min_hours)
+    )
+    histories = (
+        days.groupBy(site)
+        .agg(F.sort_array(F.collect_list(F.struct("date", "level"))).alias("day"))
+        .withColumn("segment", _segmenter(min_shift_db, min_dates)("day.level"))
+    )
+    return (
+        histories.select(site, F.inline(F.arrays_zip("day", "segment")))
+        .groupBy(site, "segment")
+        .agg(
+            F.min("day.date").alias("first_date"),
+            F.max("day.date").alias("last_date"),
+            F.count("*").alias("n_dates"),
+            F.avg("day.level").alias("mean_db"),
+        )
+        .drop("segment")
+    )
+
+
+def _segmenter(min_shift_db: float, min_dates: int) -> Callable[..., Column]:
+    """A function from daily levels to the position at which each one's segment starts."""
+
+    def best_cut(levels: np.ndarray) -> int | None:
+        left = np.arange(min_dates, len(levels) - min_dates + 1)
+        if not left.size:
+            return None
+        right, centred = len(levels) - left, levels - levels.mean()
+        left_mean = np.cumsum(centred)[left - 1] / left
+        right_mean = (centred.sum() - left_mean * left) / right
+        residual = centred @ centred - left * left_mean**2 - right * right_mean**2
+        best = np.argmin(residual.round(6))
+        return left[best] if abs(left_mean[best] - right_mean[best]).round(6) > min_shift_db else None
+
+    def segment_starts(levels: np.ndarray) -> np.ndarray:
+        starts, pending = np.zeros(len(levels), dtype=np.int32), [(0, len(levels))]
+        while pending:
+            start, stop = pending.pop()
+            if cut := best_cut(levels[start:stop]):
+                starts[start + cut : stop] = start + cut
+                pending += [(start, start + cut), (start + cut, stop)]
+        return starts
+
+    @F.pandas_udf("array<int>")
+    def segment(histories: pd.Series) -> pd.Series:
+        return histories.map(segment_starts)
+
+    return segment
