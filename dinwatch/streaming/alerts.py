@@ -1,0 +1,112 @@
+"""Live alerts on sites that are too loud and meters that have fallen silent."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from dinwatch.config import CleaningRules
+from dinwatch.functions.times import Width, cell_of, micros_between, seconds_between, to_micros, width_micros
+from dinwatch.operators.areas import limit_at, site_limits
+from dinwatch.plans.lineage import staged
+from dinwatch.plans.lookups import join_lookup
+from dinwatch.session import session_settings
+from dinwatch.sources.folders import child
+from dinwatch.sources.loaded_table import LoadedTable, latest_load_wins
+from dinwatch.streaming.feed import (
+    EVENT_TIME,
+    MAX_DELAY,
+    arrival_fault,
+    as_interval,
+    settled_readings,
+    timely_rows,
+    without_zone,
+)
+from dinwatch.streaming.running import HandOver, LiveJob, append_to_table, for_each_batch
+
+# Sessions are shuffled by site. Merging them beforehand keeps a busy site from flooding one task.
+_MERGE_BEFORE_SHUFFLE = {
+    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"
+}
+
+
+def start_limit_episodes(
+    feed: DataFrame,
+    sites: DataFrame,
+    area_settings: DataFrame,
+    output_dir: str,
+    max_pause: Width = "5min",
+    min_length: Width = "10min",
+    max_delay: Width = MAX_DELAY,
+    rules: CleaningRules = CleaningRules(),
+    every: str | None = None,
+) -> LiveJob:
+    """Save each finished spell in which a site kept breaching the fixed limit of its area.
+
+    Breaches up to ``max_pause`` apart form a spell, which counts if it spans ``min_length``.
+    """
+    timely = timely_rows(feed, arrival_fault(max_delay), rules)
+    limited = join_lookup(timely, site_limits(sites, area_settings), "site", spread_by="ts")
+    judged = limited.withColumn("breach", F.col("laeq_db") > limit_at("ts"))
+    spells = (
+        settled_readings(judged, max_delay)
+        .where("breach")
+        .groupBy("site", F.session_window(EVENT_TIME, as_interval(width_micros(max_pause))))
+        .agg(
+            without_zone(F.min(EVENT_TIME)).alias("start_time"),
+            without_zone(F.max(EVENT_TIME)).alias("end_time"),
+            F.count("*").alias("n_breaches"),
+            F.max("laeq_db").alias("laeq_peak"),
+        )
+        .where(micros_between("start_time", "end_time") >= width_micros(min_length))
+        .drop("session_window")
+    )
+    with session_settings(feed.sparkSession, _MERGE_BEFORE_SHUFFLE):
+        query, read_spells = append_to_table(spells, output_dir, "limit_episodes", every)
+    return LiveJob((query,), read_spells)
+
+
+def start_silence_alerts(
+    feed: DataFrame, output_dir: str, patience: Width = "15min", every: str | None = None
+) -> LiveJob:
+    """Save an alert once a site has sent nothing for longer than ``patience``.
+
+    The alert gets its ``resumed_at`` and ``silent_s`` when the site is heard again. Any row with a
+    site is a sign of life, and the latest of them is the clock.
+    """
+    spark, limit = feed.sparkSession, width_micros(patience)
+    alerts = LoadedTable(
+        spark,
+        child(output_dir, "alerts"),
+        "site string, silent_since timestamp_ntz, resumed_at timestamp_ntz, silent_s double",
+        latest_load_wins("site", "silent_since"),
+    )
+    last_heard = HandOver(spark, child(output_dir, "state"), "site string, received_at timestamp_ntz, alerted boolean")
+
+    def process(batch: DataFrame, batch_no: int) -> None:
+        signs = batch.where(F.col("site").isNotNull()).select("site", "received_at", F.lit(False))
+        with staged(_silences(last_heard.take(batch_no).union(signs), limit)) as silences:
+            clock = silences.agg(to_micros(F.max("silent_since"))).scalar()
+            ended, overdue = F.col("resumed_at").isNotNull(), clock - to_micros("silent_since") > limit
+            news = silences.where(ended | (overdue & ~F.col("alerted")))
+            alerts.add_load(news.withColumn("silent_s", seconds_between("silent_since", "resumed_at")), batch_no)
+            still_silent = silences.where(~ended).withColumn("alerted", overdue)
+            last_heard.leave(still_silent.withColumnRenamed("silent_since", "received_at"), batch_no)
+
+    query = for_each_batch(feed.select("site", "received_at"), process, output_dir, "alerts", every)
+    return LiveJob((query,), alerts.read)
+
+
+def _silences(signs: DataFrame, limit: int) -> DataFrame:
+    """The pauses longer than ``limit`` between signs of life, and the open one after each last sign.
+
+    No such pause fits inside a clock interval of that length, so only each one's ends are ordered.
+    """
+    intervals = signs.groupBy("site", cell_of("received_at", limit)).agg(
+        F.min("received_at").alias("first_sign"),
+        F.max("received_at").alias("silent_since"),
+        F.max("alerted").alias("alerted"),
+    )
+    next_sign = F.lead("first_sign").over(Window.partitionBy("site").orderBy("first_sign"))
+    pauses = intervals.select("site", "silent_since", next_sign.alias("resumed_at"), "alerted")
+    return pauses.where(F.coalesce(micros_between("silent_since", "resumed_at") > limit, F.lit(True)))
