@@ -1,0 +1,215 @@
+"""Models of a site's hourly level: forecasts, estimates of lost hours, and scores for odd days.
+
+All three start from what is usual for the site at that hour of the day, a median over nearby dates.
+Their windows run over hourly means, so a site contributes at most 24 rows a day.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import functions as F
+
+from dinwatch.config import CleaningRules
+from dinwatch.functions.levels import clamp, comparable, median_of
+from dinwatch.functions.times import HOUR, cell_of, date_of, from_micros, whole_div
+from dinwatch.learning.linear import fit_linear
+from dinwatch.plans.intervals import explode_range
+from dinwatch.plans.lineage import checkpoint
+from dinwatch.plans.slices import all_rows, earlier_rows
+
+# Larger deviations are passing events. They are clamped so that they do not steer a fit.
+_STEADY_DB = 4.0
+# What a deviation says about later hours fades by a factor of e over this many hours.
+_MEMORY_HOURS = 12.0
+# The scatter assumed for a site with little history, and how many hours that assumption is worth.
+_PRIOR_SCATTER_DB = 1.5
+_PRIOR_HOURS = 24
+_MAD_TO_STD = 1.4826
+
+
+def forecast_hourly_level(usable: DataFrame, rules: CleaningRules = CleaningRules()) -> DataFrame:
+    """Hold out the last day of each site with two days of history, and forecast its hours.
+
+    A regression over the training hours of all sites learns how far to move from the usual level,
+    given the adjacent hours, the previous day's deviation and the change of day type.
+    """
+    hour, known, usual = F.col("hour"), F.col("known_db"), F.col("usual_db")
+    by_time, whole_site = _by_time(), all_rows(_by_time())
+    last = F.max(hour).over(whole_site)
+    held_out = (last - F.min(hour).over(whole_site) >= 47) & (last - hour < 24)
+    history, day_before = _same_hour(-28, -1), by_time.rangeBetween(-47, -24)
+    weekend = (F.weekday(date_of("ts")) >= 5).cast("double")
+    hours = (
+        _site_hours(usable)
+        .withColumn("known_db", F.when(~held_out, F.col("actual_db")))
+        .withColumns(
+            {
+                "baseline_db": F.avg(known).over(whole_site),
+                "smooth_db": F.avg(known).over(by_time.rangeBetween(-1, 1)),
+            }
+        )
+        .withColumns(
+            {
+                "usual_db": median_of(F.collect_list(known).over(history)),
+                "usual_smooth_db": median_of(F.collect_list("smooth_db").over(history)),
+                "usual_weekend": F.avg(weekend).over(history),
+            }
+        )
+    )
+    bump = usual - F.col("usual_smooth_db")
+    features = {
+        "bump": bump,
+        "steady_bump": clamp(bump, -1.0, 1.0),
+        "swing": usual - F.avg(known).over(day_before),
+        "drift": F.avg(_steady(known - usual)).over(day_before),
+        "day_type": weekend - F.col("usual_weekend"),
+    }
+    hours = checkpoint(_with_features(hours, features))
+    examples = hours.where(known.isNotNull() & usual.isNotNull())
+    forecast = F.coalesce(usual, "baseline_db") + fit_linear(examples, list(features), _steady(known - usual))
+    return hours.where(known.isNull()).select(
+        "site", "ts", "actual_db", "baseline_db", clamp(forecast, *rules.ranges[0]).alias("forecast_db")
+    )
+
+
+def estimate_missing_hours(
+    usable: DataFrame, hide_one_in: int | None = 10, rules: CleaningRules = CleaningRules()
+) -> DataFrame:
+    """Estimate each site's unmeasured hours, and as a test some measured ones that are hidden.
+
+    An hour is hidden if its lowest reading id is divisible by ``hide_one_in``. The model learns to
+    predict each visible hour from the others: it starts from the usual level and adds what the
+    nearest visible hours say, less so the farther away they are. ``baseline_db`` just repeats the
+    last visible hour.
+    """
+    hour, known, usual = F.col("hour"), F.col("known_db"), F.col("usual_db")
+    by_time = _by_time()
+    hidden = F.col("lowest_id") % hide_one_in == 0 if hide_one_in else F.lit(False)
+    visible = F.when(known.isNotNull(), F.struct(hour, known, (known - usual).alias("deviation")))
+    hours = (
+        _with_unmeasured_hours(_site_hours(usable).withColumn("known_db", F.when(~hidden, F.col("actual_db"))))
+        .withColumn("others", _on_other_dates(known, 14))
+        .withColumn("usual_db", median_of(F.col("others")))
+        .withColumn("visible", visible)
+        .withColumns(
+            {
+                "earlier": F.last("visible", ignorenulls=True).over(earlier_rows(by_time)),
+                "later": F.expr("lead(visible) IGNORE NULLS").over(by_time),
+            }
+        )
+        .where(F.coalesce("earlier", "later").isNotNull())
+    )
+
+    earlier, later = F.coalesce("earlier", "later"), F.coalesce("later", "earlier")
+    progress = F.coalesce(F.try_divide(hour - earlier["hour"], later["hour"] - earlier["hour"]), F.lit(0.0))
+    line = earlier["known_db"] + (later["known_db"] - earlier["known_db"]) * progress
+    nearness = [F.exp((1 - F.abs(hour - side["hour"])) / _MEMORY_HOURS) for side in (earlier, later)]
+    # A straight line only follows the daily cycle across a short gap.
+    to_line = (line - usual) * F.pow(nearness[0] * nearness[1], 3)
+    deviation = _steady(F.col("visible.deviation"))
+    features = {
+        "adjacent": _steady(earlier["deviation"]) * nearness[0] + _steady(later["deviation"]) * nearness[1],
+        "shared": F.least(earlier["deviation"] * nearness[0], later["deviation"] * nearness[1]),
+        "before": F.avg(deviation).over(by_time.rangeBetween(-8, -1)),
+        "after": F.avg(deviation).over(by_time.rangeBetween(1, 8)),
+        "to_line": _steady(to_line),
+        "to_line_if_new": F.least(to_line, F.lit(0.0)) / F.greatest(F.size("others"), F.lit(1)),
+    }
+    hours = checkpoint(
+        _with_features(hours, features).select(
+            *("site", "ts", "actual_db", "known_db", *features),
+            earlier["known_db"].alias("baseline_db"),
+            F.coalesce(usual, line).alias("start_db"),
+        )
+    )
+    start = F.col("start_db")
+    estimate = start + fit_linear(hours.where(known.isNotNull()), list(features), F.least(known - start, F.lit(_STEADY_DB)))
+    return hours.where(known.isNull()).select(
+        "site", "ts", "actual_db", "baseline_db", clamp(estimate, *rules.ranges[0]).alias("estimate_db")
+    )
+
+
+def unusual_day_scores(usable: DataFrame, min_hours: int = 6, alarm_score: float = 2.5) -> DataFrame:
+    """Score every date of every site by how far its 24-hour shape is from the site's normal day.
+
+    Each hour is compared with the same hour on the other dates within four weeks. The day's median
+    difference is its ``offset_db`` and is taken out, so a day that is merely louder is not strange.
+    ``score`` is the root mean square of the rest, in units of the site's own scatter: about 1 on a
+    normal day, and null with fewer than ``min_hours`` hours to compare. ``verdict`` is ``normal``,
+    ``unusual`` or ``unknown``.
+    """
+    whole_day, whole_site = Window.partitionBy("site", "obs_date"), Window.partitionBy("site")
+    shape, n_compared = F.col("shape_db"), F.col("n_compared")
+    # A median of few dates is itself uncertain, which widens the differences from it.
+    spread = F.abs(shape) / F.sqrt(1 + F.try_divide(F.lit(1.0), F.size("others")))
+    evidence = F.count(shape).over(whole_site)
+    own_scatter = F.median(spread).over(whole_site) * _MAD_TO_STD
+    scatter = (own_scatter * evidence + _PRIOR_SCATTER_DB * _PRIOR_HOURS) / (evidence + _PRIOR_HOURS)
+    strangeness = F.when(shape.isNotNull(), F.struct(comparable(F.abs(shape)), -F.col("hour")))
+    score = F.col("score")
+    return (
+        _site_hours(usable)
+        .repartition("site")
+        .withColumns({"others": _on_other_dates(F.col("actual_db"), 28), "obs_date": date_of("ts")})
+        .withColumn("difference", F.col("actual_db") - median_of(F.col("others")))
+        .withColumns(
+            {
+                "offset_db": F.median("difference").over(whole_day),
+                "n_compared": F.count("difference").over(whole_day),
+            }
+        )
+        .withColumn("shape_db", F.when(n_compared >= min_hours, F.col("difference") - F.col("offset_db")))
+        .withColumn("z", spread / scatter)
+        .groupBy("site", "obs_date")
+        .agg(
+            F.count("*").alias("n_hours"),
+            F.max(n_compared).alias("n_compared"),
+            F.max("offset_db").alias("offset_db"),
+            F.sqrt(F.avg(F.col("z") ** 2)).alias("score"),
+            F.max_by(F.hour("ts"), strangeness).alias("strangest_hour"),
+            F.max_by(shape, strangeness).alias("strangest_db"),
+        )
+        .withColumn("verdict", F.when(score > alarm_score, "unusual").when(score.isNotNull(), "normal").otherwise("unknown"))
+    )
+
+
+def _site_hours(usable: DataFrame) -> DataFrame:
+    """The mean level of each site and clock hour; ``hour`` counts hours since 1970."""
+    return (
+        usable.groupBy("site", whole_div(cell_of("ts", HOUR), HOUR).alias("hour"))
+        .agg(F.avg("laeq_db").alias("actual_db"), F.min("reading_id").alias("lowest_id"))
+        .withColumn("ts", from_micros(F.col("hour") * HOUR))
+    )
+
+
+def _with_unmeasured_hours(hours: DataFrame) -> DataFrame:
+    own = F.col("hour")
+    reaching = hours.withColumn("until", F.coalesce(F.lead(own).over(_by_time()) - 1, own))
+    return explode_range(reaching, own, F.col("until"), 1, "filled").select(
+        "site",
+        F.col("filled").alias("hour"),
+        from_micros(F.col("filled") * HOUR).alias("ts"),
+        *(F.when(F.col("filled") == own, F.col(name)).alias(name) for name in ("actual_db", "known_db")),
+    )
+
+
+def _by_time() -> WindowSpec:
+    return Window.partitionBy("site").orderBy("hour")
+
+
+def _same_hour(first_day: int, last_day: int) -> WindowSpec:
+    hour_of_day = Window.partitionBy("site", F.hour("ts")).orderBy("hour")
+    return hour_of_day.rangeBetween(first_day * 24, last_day * 24)
+
+
+def _on_other_dates(level: Column, days: int) -> Column:
+    sides = (_same_hour(-days, -1), _same_hour(1, days))
+    return F.concat(*(F.collect_list(level).over(side) for side in sides))
+
+
+def _steady(deviation: Column) -> Column:
+    return clamp(deviation, -_STEADY_DB, _STEADY_DB)
+
+
+def _with_features(hours: DataFrame, features: dict[str, Column]) -> DataFrame:
+    return hours.withColumns(features).fillna(0.0, list(features))
