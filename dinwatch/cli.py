@@ -1,0 +1,174 @@
+"""The command line. Every command prints a report as one line of JSON."""
+
+from __future__ import annotations
+
+import json
+from argparse import ArgumentParser, Namespace
+from collections.abc import Callable, Sequence
+from dataclasses import asdict, fields
+from datetime import datetime
+
+from pyspark.sql import SparkSession
+
+from dinwatch.config import METER_COLUMNS, CleaningRules, Columns, DetectorSettings
+from dinwatch.jobs import file_stages
+from dinwatch.jobs.all_stages import STAGES, run_all_stages
+from dinwatch.operators.synthetic import Soundscape, synthesize_readings
+from dinwatch.queries.catalog import all_queries
+from dinwatch.session import build_session
+from dinwatch.sources.csv_files import write_csv
+
+Command = Callable[[SparkSession, Namespace], dict]
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run one command in the active session, or else in a new one."""
+    options = _parser().parse_args(arguments)
+    spark = SparkSession.getActiveSession() or build_session(options.master)
+    print(json.dumps(options.command(spark, options)))
+
+
+def _all(spark: SparkSession, options: Namespace) -> dict:
+    """Run every stage from a raw CSV to the chart tables."""
+    report = run_all_stages(
+        spark,
+        options.raw_csv,
+        options.output_dir,
+        options.chart_site,
+        _rules(options),
+        _settings(options),
+        _columns(options),
+        options.start_at,
+    )
+    return asdict(report)
+
+
+def _clean(spark: SparkSession, options: Namespace) -> dict:
+    """Clean a raw CSV and put it on the regular grid."""
+    paths = (options.raw_csv, options.clean_csv)
+    rules, columns = _rules(options), _columns(options)
+    return asdict(file_stages.clean_file(spark, *paths, rules, columns, options.quarantine_csv))
+
+
+def _metrics(spark: SparkSession, options: Namespace) -> dict:
+    """Save the rolling statistics and the metrics of a clean CSV."""
+    paths = (options.clean_csv, options.rolling_csv, options.metrics_csv)
+    file_stages.metrics_files(spark, *paths, options.window, options.width, _columns(options))
+    return {"saved": paths[1:]}
+
+
+def _events(spark: SparkSession, options: Namespace) -> dict:
+    """Save the events of a rolling CSV."""
+    paths = (options.rolling_csv, options.events_csv)
+    settings, columns = _settings(options), _columns(options)
+    return {"n_events": file_stages.detect_events_file(spark, *paths, settings, columns)}
+
+
+def _charts(spark: SparkSession, options: Namespace) -> dict:
+    """Save the tables behind the series, heatmap and scatter charts."""
+    paths = (options.rolling_csv, options.events_csv, options.charts_dir)
+    site, columns = options.chart_site, _columns(options)
+    file_stages.chart_tables_files(spark, *paths, site, options.window, columns)
+    return {"saved": paths[2:]}
+
+
+def _synthesize(spark: SparkSession, options: Namespace) -> dict:
+    """Save a raw CSV of synthetic readings."""
+    columns, scape = _columns(options), Soundscape(seed=options.seed)
+    sites = spark.createDataFrame([(site,) for site in set(options.sites)], [columns.site])
+    rows = synthesize_readings(sites, options.start, options.periods, options.step, scape, columns)
+    write_csv(rows, options.raw_csv, [columns.site, columns.time])
+    return {"saved": [options.raw_csv]}
+
+
+def _query(spark: SparkSession, options: Namespace) -> dict:
+    """Run a ready-made query over a folder of tables and save its result as new Parquet."""
+    all_queries()[options.name].run(spark, options.data_dir).write.parquet(options.output_dir)
+    return {"saved": [options.output_dir]}
+
+
+def _parser() -> ArgumentParser:
+    parser = ArgumentParser(prog="dinwatch", description="Sound-level time series on Spark.")
+    parser.add_argument("--master", help="Spark master; leave it out under spark-submit")
+    commands = parser.add_subparsers(required=True, metavar="command")
+
+    def add(name: str, command: Command, *paths: str, having: Sequence[Callable] = ()) -> Callable:
+        subparser = commands.add_parser(name, help=command.__doc__, description=command.__doc__)
+        subparser.set_defaults(command=command)
+        for add_options in having:
+            add_options(subparser)
+        for path in paths:
+            subparser.add_argument(path)
+        return subparser.add_argument
+
+    everything = (_column_options, _rule_options, _detector_options, _chart_options)
+    option = add("all", _all, "raw_csv", "output_dir", having=everything)
+    option("--start-at", choices=STAGES, default=STAGES[0], help="first stage to run")
+
+    option = add("clean", _clean, "raw_csv", "clean_csv", having=(_column_options, _rule_options))
+    option("--quarantine-csv", help="where to save the rejected rows")
+
+    tables = ("clean_csv", "rolling_csv", "metrics_csv")
+    option = add("metrics", _metrics, *tables, having=(_column_options, _window_options))
+    option("--width", default="1h", help="bucket width, such as 15min, 1h, W or MS")
+
+    add("events", _events, "rolling_csv", "events_csv", having=(_column_options, _detector_options))
+
+    tables = ("rolling_csv", "events_csv", "charts_dir")
+    add("charts", _charts, *tables, having=(_column_options, _window_options, _chart_options))
+
+    option = add("synthesize", _synthesize, "raw_csv", having=(_column_options,))
+    option("--sites", nargs="+", default=["P1", "P2"])
+    option("--start", type=datetime.fromisoformat, default="2026-01-01")
+    option("--periods", type=int, default=1440, help="readings per site")
+    option("--step", default=CleaningRules.step)
+    option("--seed", type=int, default=Soundscape.seed)
+
+    add("query", _query, "data_dir", "output_dir", having=(_query_name,))
+    return parser
+
+
+def _column_options(parser: ArgumentParser) -> None:
+    for role, name in asdict(METER_COLUMNS).items():
+        parser.add_argument(f"--{role}-column", default=name, help=f"default: {name}")
+
+
+def _rule_options(parser: ArgumentParser) -> None:
+    for bound in ("laeq_min", "laeq_max", "lamax_min", "lamax_max"):
+        default = getattr(CleaningRules, bound)
+        flag = "--" + bound.replace("_", "-")
+        parser.add_argument(flag, type=float, default=default, help=f"default: {default} dB")
+    parser.add_argument("--outlier-strategy", type=str.lower, choices=("nan", "clip"), default="nan")
+    parser.add_argument("--step", default=CleaningRules.step, help="grid step, such as 30s or 1min")
+    parser.add_argument("--strict", action="store_true", help="fail on a repeated site and time")
+    parser.add_argument("--time-format", help="Spark datetime pattern, if times are not ISO 8601")
+
+
+def _window_options(parser: ArgumentParser) -> None:
+    parser.add_argument("--window", type=int, default=DetectorSettings.window, help="in rows")
+
+
+def _detector_options(parser: ArgumentParser) -> None:
+    _window_options(parser)
+    parser.add_argument("--k-sigma", type=float, default=DetectorSettings.k_sigma)
+    parser.add_argument("--min-duration-min", type=float, default=DetectorSettings.min_duration_min)
+
+
+def _chart_options(parser: ArgumentParser) -> None:
+    parser.add_argument("--chart-site", default="P1", help="site of the series and the heatmap")
+
+
+def _query_name(parser: ArgumentParser) -> None:
+    parser.add_argument("name", choices=sorted(all_queries()), metavar="name", help="%(choices)s")
+
+
+def _columns(options: Namespace) -> Columns:
+    return Columns(*(getattr(options, f"{field.name}_column") for field in fields(Columns)))
+
+
+def _rules(options: Namespace) -> CleaningRules:
+    return CleaningRules(*(getattr(options, field.name) for field in fields(CleaningRules)))
+
+
+def _settings(options: Namespace) -> DetectorSettings:
+    return DetectorSettings(*(getattr(options, field.name) for field in fields(DetectorSettings)))

@@ -69,7 +69,13 @@ def comparable(value: Column | str) -> Column:
     return F.rint(column(value) * 1e6) / 1e6
 
 
+def percentile_of(values: Column, share: float) -> Column:
+    """The interpolated percentile of a short array without nulls; null if it is empty."""
+    ordered, position = F.sort_array(values), (F.size(values) - 1) * share
+    lower, upper = (F.get(ordered, rounded(position).cast("int")) for rounded in (F.floor, F.ceil))
+    return lower + (upper - lower) * (position % 1)
+
+
 def median_of(values: Column) -> Column:
     """The median of a short array without nulls; null if it is empty."""
-    ordered, size = F.sort_array(values), F.size(values)
-    return (F.get(ordered, F.shiftright(size - 1, 1)) + F.get(ordered, F.shiftright(size, 1))) / 2
+    return percentile_of(values, 0.5)

@@ -79,6 +79,20 @@ def cell_of(time: Column | str, width: int) -> Column:
     return floor_to(to_micros(time), width)
 
 
+def start_of(time: Column | str, width: int) -> Column:
+    """Start, as a time, of the clock interval of ``width`` that holds a time.
+
+    This is much cheaper than ``cell_of``. But Spark allows only one per projection or grouping,
+    none in a join condition, and drops the rows whose time is null.
+    """
+    return F.window(column(time), as_interval(width))["start"]
+
+
+def as_interval(micros: int) -> str:
+    """A length of time as Spark's windows and watermarks take it."""
+    return f"{micros} microseconds"
+
+
 def date_of(time: Column | str) -> Column:
     """The calendar date of a zone-less time."""
     return column(time).cast("date")

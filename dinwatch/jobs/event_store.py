@@ -50,7 +50,7 @@ class EventStore:
         self.events.check_in_order(load_no)
         sites = corrections.select("site").distinct()
         readings = apply_level_rules(corrected.join(sites, "site", "left_semi"), self.rules)
-        grid = Grid.over(readings, self.rules.step, level_bound=self.rules.level_bound)
+        grid = Grid.over(readings, self.rules)
         old = self.read().join(sites, "site", "left_semi")
         self.changes.add_load(event_differences(old, events_on_grid(grid, self.settings)), load_no)
 

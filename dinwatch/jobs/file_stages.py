@@ -82,7 +82,7 @@ def clean_file(
     current = _latest_lines(apply_level_rules(accepted, rules, columns), rules, columns)
     n_superseded = F.coalesce(F.sum(F.col("_lines") - 1), F.lit(0)).alias("n_superseded")
     with staged(current.observe(superseded, n_superseded).drop("_lines")) as readings:
-        clean = clean_table(Grid.over(readings, rules.step, columns))
+        clean = clean_table(Grid.over(readings, rules, columns))
         counts = write_csv(clean, clean_csv, [columns.site, columns.time], quality_counts())
     report = CleanReport(**counts, **rejected.get, **superseded.get)
     log.info("cleaned %s: %s", raw_csv, report)

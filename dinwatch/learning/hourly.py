@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from dinwatch.config import CleaningRules
 from dinwatch.functions.levels import clamp, comparable, median_of
-from dinwatch.functions.times import HOUR, cell_of, date_of, from_micros, whole_div
+from dinwatch.functions.times import HOUR, date_of, from_micros, start_of, to_micros, whole_div
 from dinwatch.learning.linear import fit_linear
 from dinwatch.plans.intervals import explode_range
 from dinwatch.plans.lineage import checkpoint
@@ -176,9 +176,9 @@ def unusual_day_scores(usable: DataFrame, min_hours: int = 6, alarm_score: float
 def _site_hours(usable: DataFrame) -> DataFrame:
     """The mean level of each site and clock hour; ``hour`` counts hours since 1970."""
     return (
-        usable.groupBy("site", whole_div(cell_of("ts", HOUR), HOUR).alias("hour"))
+        usable.groupBy("site", start_of("ts", HOUR).alias("ts"))
         .agg(F.avg("laeq_db").alias("actual_db"), F.min("reading_id").alias("lowest_id"))
-        .withColumn("ts", from_micros(F.col("hour") * HOUR))
+        .withColumn("hour", whole_div(to_micros("ts"), HOUR))
     )
 
 

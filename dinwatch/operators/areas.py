@@ -14,7 +14,7 @@ from dinwatch.functions.times import date_of
 from dinwatch.operators.detection import collapse_events, mark_exceeding, readings_with_event_flag
 from dinwatch.operators.grid import Grid
 from dinwatch.operators.metrics import HIGH_SHARE, resample
-from dinwatch.operators.screening import is_out_of_range, mask_flagged, resolve_repeats, typed_readings
+from dinwatch.operators.screening import is_out_of_range, mask_flagged, typed_readings
 from dinwatch.plans.lineage import checkpoint
 from dinwatch.plans.percentiles import aggregate_with_percentiles
 from dinwatch.plans.runs import Measure
@@ -80,7 +80,7 @@ def events_by_area(
     level_bound = max(rules.level_bound, extremes.level_bound or 0)
 
     masked = mask_flagged(typed_readings(readings, rules, columns), columns)
-    grid = Grid.over(resolve_repeats(masked, rules, columns), rules.step, columns)
+    grid = Grid.over(masked, rules, columns)
     grid = grid.with_site_columns(sites.join(areas, "area_type").select(columns.site, *defaults))
     series = grid.present(before=widest - 1).with_columns(**or_default)
 

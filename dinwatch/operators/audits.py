@@ -11,10 +11,10 @@ from dinwatch.functions.times import (
     HOUR,
     SECOND,
     Width,
-    cell_of,
     date_of,
     micros_between,
     seconds_between,
+    start_of,
     to_micros,
     whole_div,
     width_micros,
@@ -22,6 +22,7 @@ from dinwatch.functions.times import (
 from dinwatch.operators.grid import Grid
 from dinwatch.operators.screening import typed_readings
 from dinwatch.plans.percentiles import aggregate_with_percentiles, has_few_values
+from dinwatch.plans.repeats import Repeats
 from dinwatch.plans.slices import earlier_rows, with_previous_time
 
 # Result column for each verdict that leaves a step without a level.
@@ -192,8 +193,8 @@ def arrival_delay_profile(
 def _intervals(readings: DataFrame, columns: Columns) -> DataFrame:
     """Each distinct site and time with the microseconds since the site's previous one."""
     site, time = columns.site, columns.time
-    times = typed_readings(readings, columns=columns).select(time, site).distinct()
-    paired = with_previous_time(times, [site], time, "previous")
+    times = typed_readings(readings, columns=columns).select(site, time, F.lit(0).alias("_any"))
+    paired = with_previous_time(Repeats(site, time, "_any").resolve(times), [site], time, "previous")
     return paired.withColumn("interval", micros_between("previous", time))
 
 
@@ -206,10 +207,9 @@ def _mark_overtaken(messages: DataFrame, columns: Columns) -> DataFrame:
     """
     site, time = columns.site, F.col(columns.time)
     cell = ["_arrived", "_measured", site]
-    placed = messages.withColumns(
-        {"_arrived": cell_of("received_at", HOUR), "_measured": cell_of(time, HOUR)}
-    )
-    by_arrival = Window.partitionBy(site).orderBy("_arrived")
+    placed = messages.withColumn("_arrived", start_of("received_at", HOUR))
+    placed = placed.withColumn("_measured", start_of(time, HOUR))
+    by_arrival = Window.partitionBy(site).orderBy(to_micros("_arrived"))
     newest_first = Window.partitionBy(site, "_arrived").orderBy(F.desc("_measured"))
     rivals = (
         placed.groupBy(*cell)
@@ -222,7 +222,7 @@ def _mark_overtaken(messages: DataFrame, columns: Columns) -> DataFrame:
         )
     )
     in_cell = earlier_rows(Window.partitionBy(*cell).orderBy("received_at", time))
-    return placed.join(rivals, cell).withColumn(
+    return placed.join(rivals.hint("shuffle_hash"), cell).withColumn(
         "overtaken",
         (F.greatest("newest", F.max(time).over(in_cell)) > time)
         | (F.col("soonest") < F.col("received_at")),

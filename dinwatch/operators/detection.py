@@ -158,8 +158,9 @@ def mark_exceeding(
 ) -> Blocked:
     """Add ``threshold_db`` and ``exceeds`` to blocks. The settings may differ between series."""
     series, stats = with_frame_stats(series, level, window, level_bound)
-    series = series.with_columns(threshold_db=when_enough(stats, window).threshold(k_sigma))
-    return series.with_columns(exceeds=above(level, "threshold_db"))
+    _, mean, std = when_enough(stats, window)
+    threshold = mean + std * k_sigma
+    return series.with_columns(threshold_db=threshold, exceeds=above(level, threshold))
 
 
 def collapse_events(

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from dinwatch.config import Columns
 from dinwatch.functions.levels import comparable, median_of
-from dinwatch.functions.names import column
 from dinwatch.plans.blocks import block_series
 from dinwatch.plans.runs import Measure, collapse_runs
+from dinwatch.plans.slices import own_columns
 
 
 def stuck_sensor_runs(
@@ -19,7 +19,7 @@ def stuck_sensor_runs(
     if min_readings < 2:
         raise ValueError("a run needs at least 2 readings")
     site, time, level = columns.site, columns.time, F.col(columns.level)
-    series = block_series(usable.select(site, time, level), site, [time], None, before=1)
+    series = block_series(usable, site, [time], None, before=1)
     series = series.with_columns(
         _repeats=level == F.lag(level).over(series.window), _since=F.lag(time).over(series.window)
     )
@@ -52,7 +52,7 @@ def isolated_spikes(
     for adjacent in ("_before_1", "_after_1"):
         rows = rows.where(comparable(level - F.col(adjacent)) >= above_adjacent_db)
     median = median_of(F.array_compact(F.array(*around))).alias("local_median_db")
-    spikes = rows.select(*map(column, usable.columns), median)
+    spikes = rows.select(*own_columns(usable), median)
     return spikes.where(comparable(level - F.col("local_median_db")) >= above_median_db)
 
 

@@ -17,20 +17,23 @@ from pyspark.sql import functions as F
 from dinwatch.config import CleaningRules, Columns
 from dinwatch.functions.names import column
 from dinwatch.functions.times import Width, floor_to, from_micros, to_micros, whole_div, width_micros
-from dinwatch.operators.screening import current_readings, label_quality, screen_readings
+from dinwatch.operators.screening import judged_readings, label_quality, repeat_rule, ruled_readings
 from dinwatch.plans.blocks import BLOCK, TICK, Blocked, block_by_time
 from dinwatch.plans.intervals import explode_range
+from dinwatch.plans.repeats import Repeats
+from dinwatch.plans.slices import SLICE, rows_so_far
 
 
 @dataclass(frozen=True)
 class Grid:
-    """Readings with one row per site and time, and the span of each site's grid.
+    """Readings, the span of each site's grid, and the rule for repeated readings.
 
     ``level_bound`` is the largest magnitude of a level, if it is known.
     """
 
     readings: DataFrame
     spans: DataFrame
+    repeats: Repeats
     step: int
     columns: Columns
     level_bound: float | None
@@ -39,17 +42,17 @@ class Grid:
     def over(
         cls,
         readings: DataFrame,
-        step: Width = "1min",
+        rules: CleaningRules = CleaningRules(),
         columns: Columns = Columns(),
-        level_bound: float | None = None,
     ) -> Grid:
-        """The grid over typed readings that have no repeated site and time."""
+        """The grid over typed readings to which the level rules have been applied."""
         spans = readings.groupBy(columns.site).agg(
             to_micros(F.min(columns.time)).alias("_first"),
             to_micros(F.max(columns.time)).alias("_last"),
         )
-        placed = spans.where(F.col(columns.site).isNotNull())
-        return cls(readings, placed, width_micros(step), columns, level_bound)
+        repeats = repeat_rule(readings, rules, columns)
+        thinned = repeats.thin_out(readings).drop(SLICE)
+        return cls(thinned, spans, repeats, width_micros(rules.step), columns, rules.level_bound)
 
     def with_site_columns(self, sites: DataFrame, how: str = "left") -> Grid:
         """Give every row the columns of its site, from a table with one row per site.
@@ -61,24 +64,26 @@ class Grid:
     def present(self, before: int = 0, after: int = 0) -> Blocked:
         """The readings that lie on the grid, in blocks with that many steps of context."""
         series = self._blocked(before, after)
-        blocks = self._blocks(series).drop("_first", "_last")
-        return series.with_rows(series.rows.join(blocks, series.group)).gathered()
+        rows = series.rows.join(self._blocks(series).drop("_first", "_last"), series.group)
+        return series.with_rows(self.repeats.drop(rows, series.group, TICK, series.time))
 
     def filled(self, before: int = 0, after: int = 0) -> Blocked:
         """Like ``present``, plus a row of nulls for every gap, told apart by ``is_gap``."""
         series = self._blocked(before, after)
-        tick, block = F.col(TICK), F.col(BLOCK)
+        tick, block, following = F.col(TICK), F.col(BLOCK), F.col("_next")
+        in_order = self.repeats.window(series.group, TICK)
         lowest = F.greatest("_first", block - before * self.step)
         highest = F.least("_last", block + (series.size - 1 + after) * self.step)
         # A reading stands for the steps up to the next one; a block's first also for those before.
-        start = F.when(F.row_number().over(series.window) == 1, lowest).otherwise(tick)
-        stop = F.coalesce(F.lead(tick).over(series.window) - self.step, highest)
+        start = F.when(tick > F.col("_opening"), tick).otherwise(lowest)
+        stop = F.coalesce(following - self.step, highest)
+        neighbours = {"_next": F.lead(tick).over(in_order), "_opening": F.min(tick).over(rows_so_far(in_order))}
         steps = (
             self._blocks(series)
-            .hint("shuffle_hash")
             .join(series.rows, series.group, "left")
-            .withColumns({"_start": start, "_stop": stop})
-            .withColumn("_step", F.explode(F.sequence("_start", "_stop", F.lit(self.step))))
+            .withColumns(neighbours)
+            .where(self.repeats.counts(tick, following, series.time))
+            .withColumn("_step", F.explode(F.sequence(start, stop, F.lit(self.step))))
         )
         measured = tick.eqNullSafe(F.col("_step"))
         values = {
@@ -87,7 +92,7 @@ class Grid:
             if name not in (*series.group, TICK)
         }
         rows = steps.withColumns({**values, TICK: F.col("_step"), "is_gap": ~measured})
-        return series.with_rows(rows.drop("_first", "_last", "_start", "_stop", "_step"))
+        return series.with_rows(rows.drop("_first", "_last", "_step", *neighbours))
 
     def table(self) -> DataFrame:
         """Every step of every site: the time, the readings' other columns, and ``is_gap``."""
@@ -105,11 +110,11 @@ class Grid:
             raise ValueError("the interval must be a whole number of grid steps")
         series = replace(self._blocked(0, 0), size=width // self.step)
         rows = series.rows.withColumn(BLOCK, series.block_of(F.col(TICK)))
-        summaries = rows.groupBy(*series.group).agg(*measures)
+        current = self.repeats.drop(rows, series.group, TICK, series.time)
         covered = F.least("_last", F.col(BLOCK) + (width - 1)) - F.greatest("_first", BLOCK)
         return (
             self._blocks(series)
-            .join(summaries, series.group, "left")
+            .join(current.groupBy(*series.group).agg(*measures), series.group, "left")
             .withColumns(
                 {
                     self.columns.time: from_micros(floor_to(BLOCK, width)),
@@ -124,31 +129,32 @@ class Grid:
         return block_by_time(self.readings, [site], time, self.step, before, after)
 
     def _blocks(self, series: Blocked) -> DataFrame:
+        """The grid's blocks. They join by hash inside the shuffle that gathers the readings."""
         first = series.block_of(F.col("_first"))
-        return explode_range(self.spans, first, F.col("_last"), series.span, BLOCK)
+        blocks = explode_range(self.spans, first, F.col("_last"), series.span, BLOCK)
+        return blocks.hint("shuffle_hash")
 
 
 def regularize_grid(
     readings: DataFrame, step: Width = "1min", columns: Columns = Columns()
 ) -> DataFrame:
-    """Put typed readings without repeats on each site's grid, adding ``is_gap``."""
-    return Grid.over(readings, step, columns).table()
+    """Put the rows of any table with a site and a typed time on the grid, adding ``is_gap``."""
+    placed = readings.where(F.col(columns.site).isNotNull() & F.col(columns.time).isNotNull())
+    return Grid.over(placed, CleaningRules(step=step), columns).table()
 
 
 def clean_grid(
     readings: DataFrame, rules: CleaningRules = CleaningRules(), columns: Columns = Columns()
 ) -> Grid:
     """The grid over raw readings after the cleaning rules, for operators to work on."""
-    current = current_readings(readings, rules, columns)
-    return Grid.over(current, rules.step, columns, rules.level_bound)
+    return Grid.over(ruled_readings(readings, rules, columns), rules, columns)
 
 
 def screened_grid(
     readings: DataFrame, rules: CleaningRules = CleaningRules(), columns: Columns = Columns()
 ) -> Grid:
     """Like ``clean_grid``, with the ``verdict`` of each reading."""
-    screened = screen_readings(readings, rules, columns)
-    return Grid.over(screened, rules.step, columns, rules.level_bound)
+    return Grid.over(judged_readings(readings, rules, columns), rules, columns)
 
 
 def clean_table(grid: Grid) -> DataFrame:

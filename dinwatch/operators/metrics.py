@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dinwatch.config import Columns
-from dinwatch.functions.levels import decibels, energy
+from dinwatch.functions.levels import decibels, energy, percentile_of
 from dinwatch.functions.times import (
     DAY,
     HOUR,
@@ -22,6 +22,7 @@ from dinwatch.functions.times import (
     date_of,
     floor_to,
     from_micros,
+    start_of,
     to_micros,
     width_micros,
 )
@@ -69,7 +70,11 @@ def grid_metrics(grid: Grid, width: Width = "1h") -> DataFrame:
     micros = width_micros(width)
     if DAY % micros:
         raise ValueError("the width must divide a day; use window_metrics for any other")
-    return _metrics_table(grid.summarize(micros, *metric_aggregates(grid.columns)), grid.columns)
+    columns = grid.columns
+    mean, _, largest, count = metric_aggregates(columns)
+    # An interval has at most one level per step, and so few are sorted faster than counted.
+    p95 = percentile_of(F.collect_list(columns.level), HIGH_SHARE).alias(columns.of_level("p95"))
+    return _metrics_table(grid.summarize(micros, mean, p95, largest, count), columns)
 
 
 def window_metrics(
@@ -170,16 +175,12 @@ def resample(usable: DataFrame, width: Width = "1min", columns: Columns = Column
     Unlike the grid, this drops no reading of a fast or uneven meter. Empty intervals are left out.
     """
     level = columns.level
-    start = cell_of(columns.time, width_micros(width)).alias(columns.time)
-    return (
-        usable.groupBy(columns.site, start)
-        .agg(
-            F.count(level).alias("n_samples"),
-            F.avg(level).alias(columns.of_level("mean")),
-            decibels(F.avg(energy(level))).alias(columns.of_level("energy")),
-            F.max(columns.maximum).alias(columns.of_maximum("max")),
-        )
-        .withColumn(columns.time, from_micros(columns.time))
+    start = start_of(columns.time, width_micros(width)).alias(columns.time)
+    return usable.groupBy(columns.site, start).agg(
+        F.count(level).alias("n_samples"),
+        F.avg(level).alias(columns.of_level("mean")),
+        decibels(F.avg(energy(level))).alias(columns.of_level("energy")),
+        F.max(columns.maximum).alias(columns.of_maximum("max")),
     )
 
 

@@ -7,16 +7,15 @@ from pyspark.sql import functions as F
 
 from dinwatch.config import Columns, check_window
 from dinwatch.functions.levels import nan_to_null
-from dinwatch.functions.names import column
-from dinwatch.functions.times import Width, to_micros, width_micros
+from dinwatch.functions.times import HOUR, Width, to_micros, width_micros
 from dinwatch.operators.grid import Grid
 from dinwatch.plans.blocks import Blocked, block_series
 from dinwatch.plans.frames import when_enough, with_frame_stats
-from dinwatch.plans.slices import SLICE, carry_across, rows_so_far, slice_by_time
+from dinwatch.plans.slices import SLICE, carry_across, own_columns, rows_so_far, slice_by_time
 
 _HALF_LIVES_PER_SLICE = 4
 # After this many half-lives a weight is too small to change a double.
-_HALF_LIVES_REMEMBERED = 64
+_HALF_LIVES_REMEMBERED = 72
 
 
 def add_rolling_stats(
@@ -41,7 +40,7 @@ def add_rolling_stats(
     blocked = block_series(present, columns.site, [columns.time], step, before=window - 1)
     rows = with_rolling_columns(blocked, window, columns, level_bound).own_rows(columns.time)
     counts = [F.col("_n_values").alias(count_as)] if count_as else []
-    kept = [column(name) for name in series.columns if name not in columns.rolling(window)]
+    kept = own_columns(series.drop(*columns.rolling(window)))
     return rows.select(*kept, *counts, *columns.rolling(window))
 
 
@@ -74,36 +73,34 @@ def smooth_by_elapsed_time(
     a running sum gives it within a slice of time, and earlier slices count through their totals.
     """
     half = width_micros(half_life)
-    level, now, start = F.col(columns.level), F.col("_now"), F.col(SLICE)
+    level, now, first = F.col(columns.level), F.col("_now"), F.col("_first")
 
     def faded(earlier: Column, later: Column) -> Column:
         return F.pow(F.lit(0.5), (later - earlier) / half)
 
-    def contribution(value: Column, time: Column, previous: Column) -> Column:
-        """What a reading adds, expressed as a value at the start of its slice."""
-        return value * (1 - faded(previous, time)) * faded(time, start)
-
-    def opening_value(slices: WindowSpec) -> dict[str, Column]:
-        """The faded totals of earlier slices plus the contribution of this one's first reading."""
-        previous = F.coalesce(F.lag("_last").over(slices) - start, F.lit(float("-inf")))
-        since_start = F.col("_first") - start
-        first = F.col("_level") * (1 - faded(previous, since_start)) * faded(since_start, F.lit(0))
-        total = F.struct(start.alias("start"), (first + F.col("_rest")).alias("total"))
-        remembered = slices.rangeBetween(-(_HALF_LIVES_REMEMBERED + _HALF_LIVES_PER_SLICE) * half, -1)
+    def at_first_reading(slices: WindowSpec) -> dict[str, Column]:
+        """The contribution of a slice's first reading plus the faded totals of earlier slices."""
+        ordered = slices.orderBy(first)
+        kept = F.coalesce(faded(F.lag("_last").over(ordered), first), F.lit(0.0))
+        opening = F.col("_level") * (1 - kept)
+        total = F.struct(first.alias("time"), (opening + F.col("_rest")).alias("total"))
+        remembered = ordered.rangeBetween(-_HALF_LIVES_REMEMBERED * half, -1)
         return {
             "_opening": F.aggregate(
                 F.collect_list(total).over(remembered),
-                first,
-                lambda value, earlier: value + earlier["total"] * faded(earlier["start"], start),
+                opening,
+                lambda value, earlier: value + earlier["total"] * faded(earlier["time"], first),
             )
         }
 
-    within = Window.partitionBy(SLICE, columns.site).orderBy("_now")
-    added = F.coalesce(contribution(level, now, F.lag(now).over(within)), F.lit(0.0))
+    # Within a slice, every contribution is expressed as a value at the time of its first reading.
+    within = Window.partitionBy(SLICE, columns.site).orderBy(columns.time)
+    added = level * (1 - faded(F.col("_previous"), now)) * faded(now, first)
     rows = (
-        slice_by_time(usable, columns.time, half * _HALF_LIVES_PER_SLICE)
+        slice_by_time(usable, columns.time, min(HOUR, half * _HALF_LIVES_PER_SLICE))
         .withColumn("_now", to_micros(columns.time))
-        .withColumn("_added", added)
+        .withColumns({"_previous": F.lag(now).over(within), "_first": F.min(now).over(rows_so_far(within))})
+        .withColumn("_added", F.coalesce(added, F.lit(0.0)))
         .withColumn("_sum", F.sum("_added").over(rows_so_far(within)))
     )
     summary = {
@@ -112,7 +109,7 @@ def smooth_by_elapsed_time(
         "_level": F.min_by(level, now),
         "_rest": F.sum("_added"),
     }
-    smoothed = (F.col("_opening") + F.col("_sum")) * faded(start, now)
-    return carry_across(rows, [columns.site], summary, opening_value).select(
-        *map(column, usable.columns), smoothed.alias("smoothed_db")
+    smoothed = (F.col("_opening") + F.col("_sum")) * faded(first, now)
+    return carry_across(rows, [columns.site], summary, at_first_reading).select(
+        *own_columns(usable), smoothed.alias("smoothed_db")
     )

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from dinwatch.config import CleaningRules, Columns
 from dinwatch.functions.levels import OK, Bound, clamp, flag_is, outside, quality_label
 from dinwatch.operators.parsing import coerce_levels, parse_timestamps
-from dinwatch.plans.latest import latest_per_key, only_row_per_key
+from dinwatch.plans.repeats import Repeats
+from dinwatch.plans.slices import SLICE
 
 Ranges = tuple[tuple[Bound, Bound], tuple[Bound, Bound]]
 
@@ -74,56 +75,79 @@ def apply_level_rules(
     return treat_outliers(mask_flagged(rows, columns), rules, columns)
 
 
+def repeat_rule(
+    rows: DataFrame, rules: CleaningRules = CleaningRules(), columns: Columns = Columns()
+) -> Repeats:
+    """The highest version counts. In strict mode, or without a version column, a repeat fails."""
+    decidable = columns.version in rows.columns and not rules.strict
+    return Repeats(columns.site, columns.time, columns.version if decidable else None)
+
+
 def resolve_repeats(
     rows: DataFrame, rules: CleaningRules = CleaningRules(), columns: Columns = Columns()
 ) -> DataFrame:
-    """Keep the highest version of each site and time.
+    """Keep one of the typed rows of each site and time, by ``repeat_rule``."""
+    return repeat_rule(rows, rules, columns).resolve(rows).drop(SLICE)
+
+
+def ruled_readings(
+    readings: DataFrame, rules: CleaningRules = CleaningRules(), columns: Columns = Columns()
+) -> DataFrame:
+    """The typed readings after the level rules, repeats included.
 
-    In strict mode, or without a version column to decide by, a repeat fails the job.
+    The rules run before any shuffle, so the flag text is only moved if a result shows it.
     """
-    keys = [columns.time, columns.site]
-    if rules.strict or columns.version not in rows.columns:
-        return only_row_per_key(rows, keys)
-    return latest_per_key(rows, keys, [columns.version])
+    return apply_level_rules(typed_readings(readings, rules, columns), rules, columns)
 
 
 def current_readings(
-    readings: DataFrame, rules: CleaningRules = CleaningRules(), columns: Columns = Columns()
+    readings: DataFrame,
+    rules: CleaningRules = CleaningRules(),
+    columns: Columns = Columns(),
+    sliced: bool = False,
 ) -> DataFrame:
     """One row per site and time, with the level rules applied.
 
-    The rules run before the shuffle, so the flag text is only moved if the result shows it.
+    With ``sliced``, the rows keep a working column that lets a following operator on ordered series
+    go on from the same shuffle.
     """
-    ruled = apply_level_rules(typed_readings(readings, rules, columns), rules, columns)
-    return resolve_repeats(ruled, rules, columns)
+    ruled = ruled_readings(readings, rules, columns)
+    current = repeat_rule(ruled, rules, columns).resolve(ruled)
+    return current if sliced else current.drop(SLICE)
 
 
 def usable_readings(
-    readings: DataFrame, rules: CleaningRules = CleaningRules(), columns: Columns = Columns()
+    readings: DataFrame,
+    rules: CleaningRules = CleaningRules(),
+    columns: Columns = Columns(),
+    sliced: bool = False,
 ) -> DataFrame:
     """The current readings that still have a level."""
-    return current_readings(readings, rules, columns).where(F.col(columns.level).isNotNull())
+    return current_readings(readings, rules, columns, sliced).where(F.col(columns.level).isNotNull())
 
 
-def screen_readings(
+def judged_readings(
     readings: DataFrame, rules: CleaningRules = CleaningRules(), columns: Columns = Columns()
 ) -> DataFrame:
-    """The current readings with a ``verdict``.
+    """Like ``ruled_readings``, with a ``verdict``.
 
     It is the first that applies of ``FLAGGED_MISSING``, ``OUT_OF_RANGE``, ``NO_LEVEL`` and ``OK``.
     """
     typed = typed_readings(readings, rules, columns)
-    findings = {
-        "FLAGGED_MISSING": _flagged_missing(typed, columns),
-        "OUT_OF_RANGE": is_out_of_range(rules.ranges, columns),
-        "NO_LEVEL": F.col(columns.level).isNull(),
-        OK: F.lit(True),
-    }
-    # The verdict crosses the shuffle as a number, which keeps the aggregate hash-based.
-    code = F.coalesce(*(F.when(found, index) for index, found in enumerate(findings.values())))
-    ruled = apply_level_rules(typed.withColumn("verdict", code), rules, columns)
-    verdict = F.lit(list(findings))[F.col("verdict")]
-    return resolve_repeats(ruled, rules, columns).withColumn("verdict", verdict)
+    verdict = (
+        F.when(_flagged_missing(typed, columns), "FLAGGED_MISSING")
+        .when(is_out_of_range(rules.ranges, columns), "OUT_OF_RANGE")
+        .when(F.col(columns.level).isNull(), "NO_LEVEL")
+        .otherwise(OK)
+    )
+    return apply_level_rules(typed.withColumn("verdict", verdict), rules, columns)
+
+
+def screen_readings(
+    readings: DataFrame, rules: CleaningRules = CleaningRules(), columns: Columns = Columns()
+) -> DataFrame:
+    """The current readings with their ``verdict``."""
+    return resolve_repeats(judged_readings(readings, rules, columns), rules, columns)
 
 
 def _flagged_missing(rows: DataFrame, columns: Columns) -> Column:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dinwatch.config import Columns
-from dinwatch.functions.times import MINUTE, cell_of, date_of
+from dinwatch.functions.times import MINUTE, date_of, start_of
 from dinwatch.operators.areas import with_register_columns
 from dinwatch.operators.screening import typed_readings
 
@@ -70,10 +70,11 @@ def approx_coverage_counts(readings: DataFrame, columns: Columns = Columns()) ->
     """
     items = {
         "approx_sites": F.xxhash64(columns.site),
-        "approx_site_minutes": F.xxhash64(columns.site, cell_of(columns.time, MINUTE)),
+        "approx_site_minutes": F.xxhash64(columns.site, "_minute"),
     }
     days = (
         typed_readings(readings, columns=columns)
+        .withColumn("_minute", start_of(columns.time, MINUTE))
         .groupBy(date_of(columns.time).alias("date"))
         .agg(
             F.count("*").alias("n_rows"),

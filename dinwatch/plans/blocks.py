@@ -21,19 +21,25 @@ from dinwatch.plans.slices import with_positions
 TICK = "_tick"
 BLOCK = "_block"
 
-STEPS_PER_BLOCK = 2880
-ROWS_PER_BLOCK = 32768
+# With its context, a block of this size still fits the buffer that Spark's windows keep in memory.
+BLOCK_SIZE = 3600
+BLOCK_PER_CONTEXT = 8
 
 
 @dataclass(frozen=True)
 class Blocked:
-    """Rows with a tick and a block. ``time`` is the expression for a row's time."""
+    """Rows with a tick and a block.
+
+    ``time`` is the expression for a row's time, and ``before`` the number of steps of context at
+    the start of each block.
+    """
 
     rows: DataFrame
     keys: tuple[str, ...]
     time: Column
     step: int
     size: int
+    before: int = 0
 
     @property
     def span(self) -> int:
@@ -85,7 +91,7 @@ def block_by_time(
 ) -> Blocked:
     """Block series whose rows are ``step`` microseconds apart, apart from gaps."""
     ticked = rows.withColumn(TICK, to_micros(time)).drop(time)
-    series = Blocked(ticked, tuple(keys), from_micros(TICK), step, STEPS_PER_BLOCK)
+    series = Blocked(ticked, tuple(keys), from_micros(TICK), step, BLOCK_SIZE)
     return _with_context(series, before, after)
 
 
@@ -94,7 +100,7 @@ def block_by_position(
 ) -> Blocked:
     """Block series of any spacing. The first column of ``order`` is the time."""
     ticked = with_positions(rows, keys, order, TICK)
-    series = Blocked(ticked, tuple(keys), F.col(order[0]), 1, ROWS_PER_BLOCK)
+    series = Blocked(ticked, tuple(keys), F.col(order[0]), 1, BLOCK_SIZE)
     return _with_context(series, before, after)
 
 
@@ -117,6 +123,6 @@ def _with_context(series: Blocked, before: int, after: int) -> Blocked:
     tick = F.col(TICK)
     if before == after == 0:
         return series.with_columns(**{BLOCK: series.block_of(tick)})
-    series = replace(series, size=max(series.size, before + after))
+    series = replace(series, size=max(series.size, BLOCK_PER_CONTEXT * (before + after)), before=before)
     blocks = series.blocks_between(tick - after * series.step, tick + before * series.step)
     return series.with_columns(**{BLOCK: blocks})

@@ -19,11 +19,13 @@ from dinwatch.functions.times import whole_div
 from dinwatch.plans.blocks import BLOCK, TICK, Blocked
 
 # Within these limits the running sums of squares stay below 2**63.
-LARGEST_VALUE = 200.0
-LARGEST_BLOCK = 1_000_000
+_LARGEST_VALUE = 200.0
+_LARGEST_BLOCK = 2_000_000
+# Beyond this frame length the products of two sums do not, and are taken as decimals.
+_LONGEST_PLAIN_FRAME = 1500
 
-_UNIT = 1e10
-_BASE = 1_000_000
+_UNIT = 10**10
+_BASE = 10**6
 _FRAME_SCALE = 2**30
 
 
@@ -34,10 +36,6 @@ class FrameStats(NamedTuple):
     mean: Column
     std: Column
 
-    def threshold(self, k_sigma: Column | float) -> Column:
-        """The mean plus ``k_sigma`` deviations."""
-        return self.mean + self.std * k_sigma
-
 
 def with_frame_stats(
     series: Blocked, value: str, window: Column | int, bound: float | None, label: str = "frame"
@@ -46,10 +44,10 @@ def with_frame_stats(
 
     ``window`` may be a column that is constant within a series. ``bound`` is the largest magnitude
     of a value, if it is known. The returned expressions apply to the returned rows; use another
-    ``label`` for each frame over the same rows.
+    ``label`` for each frame over the same rows and value.
     """
     order, reach = _frame_order(series, window)
-    if bound is not None and bound <= LARGEST_VALUE and series.size <= LARGEST_BLOCK:
+    if bound is not None and bound <= _LARGEST_VALUE and series.size <= _LARGEST_BLOCK:
         return _from_running_sums(series, value, order, reach, label)
     return _from_sliding_frame(series, value, order.rangeBetween(1 - reach, 0), label)
 
@@ -65,7 +63,7 @@ def _frame_order(series: Blocked, window: Column | int) -> tuple[WindowSpec, int
     if not isinstance(window, Column):
         return series.window, window * series.step
     # Frame bounds must be constants, so each series' steps are scaled to make its frame that long.
-    steps = whole_div(F.col(TICK) - F.col(BLOCK), series.step) + series.size
+    steps = whole_div(F.col(TICK) - F.col(BLOCK), series.step) + series.before
     scaled = whole_div(steps * _FRAME_SCALE, window)
     return Window.partitionBy(*series.group).orderBy(scaled), _FRAME_SCALE
 
@@ -80,41 +78,33 @@ def _from_sliding_frame(
     return series.with_columns(**columns), stats
 
 
-def _digits(value: Column) -> tuple[Column, Column]:
-    fixed = F.rint(value * _UNIT).cast("long")
-    return whole_div(fixed, _BASE), fixed % _BASE
-
-
 def _from_running_sums(
     series: Blocked, value: str, order: WindowSpec, reach: int, label: str
 ) -> tuple[Blocked, FrameStats]:
+    if "_high" not in series.rows.columns:
+        fixed = f"bigint(rint(`{value}` * {_UNIT}))"
+        digits = {"_high": F.expr(f"{fixed} div {_BASE}"), "_low": F.expr(f"{fixed} % {_BASE}")}
+        series = series.with_columns(**digits)
     so_far = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     expired = order.rangeBetween(Window.unboundedPreceding, -reach)
-    high, low = _digits(F.col(value))
-    terms = {"h": high, "l": low, "hh": high * high, "hl": high * low, "ll": low * low}
-    totals = {name: F.sum(f"_term_{name}") for name in terms} | {"n": F.count(value)}
-    sums = {
-        f"_{label}_{name}": total.over(so_far) - F.coalesce(total.over(expired), F.lit(0))
-        for name, total in totals.items()
-    }
-    sums[f"_{label}_pivot"] = F.last(value, ignorenulls=True).over(so_far)
-    if "_term_h" not in series.rows.columns:
-        series = series.with_columns(**{f"_term_{name}": term for name, term in terms.items()})
-
-    # Deviations are taken from the frame's last value while the sums are still exact.
-    sum_h, sum_l, sum_hh, sum_hl, sum_ll, count, pivot = map(F.col, sums)
-    pivot_h, pivot_l = _digits(pivot)
-    dev_h, dev_l = sum_h - count * pivot_h, sum_l - count * pivot_l
-    dev_hh = sum_hh - pivot_h * (sum_h + dev_h)
-    dev_hl = sum_hl - pivot_h * sum_l - pivot_l * dev_h
-    dev_ll = sum_ll - pivot_l * (sum_l + dev_l)
-    base = float(_BASE)
-    offset = (dev_h * base + dev_l) / _UNIT
-    squares = (dev_hh * base**2 + dev_hl * (2 * base) + dev_ll) / _UNIT**2
-    spread = F.greatest(squares - offset * offset / count, F.lit(0.0))
+    terms = ("_high", "_low", "_high * _high", "_high * _low", "_low * _low")
+    totals, zero = [F.count(value), *(F.expr(f"sum({term})") for term in terms)], F.lit(0)
+    sums = [total.over(so_far) - F.coalesce(total.over(expired), zero) for total in totals]
+    latest = F.last(value, ignorenulls=True).over(so_far)
+    columns = {f"_{label}_{index}": column for index, column in enumerate([*sums, latest])}
+
+    count, *names, last = columns
+    exact = "bigint" if series.before < _LONGEST_PLAIN_FRAME else "decimal(19, 0)"
+    n, hi, lo, hh, hl, ll = (f"cast({name} AS {exact})" for name in (count, *names))
+    spread = (
+        f"({n} * {hh} - {hi} * {hi}) * {_BASE**2}D + ({n} * {hl} - {hi} * {lo}) * {2 * _BASE}D"
+        f" + ({n} * {ll} - {lo} * {lo})"
+    )
+    # Measuring from the frame's last value returns that very value if all are equal.
+    offset = f"double({hi} * {_BASE} + {lo} - {n} * bigint(rint({last} * {_UNIT})))"
     stats = FrameStats(
-        count,
-        F.when(count > 0, pivot + offset / count),
-        F.when(count > 1, F.sqrt(spread / (count - 1))),
+        F.col(count),
+        F.expr(f"if({count} > 0, {last} + {offset} / {count} / {_UNIT}, NULL)"),
+        F.expr(f"if({count} > 1, sqrt(abs({spread}) / {count} / ({count} - 1)) / {_UNIT}, NULL)"),
     )
-    return series.with_columns(**sums), stats
+    return series.with_columns(**columns), stats

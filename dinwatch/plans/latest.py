@@ -34,10 +34,15 @@ def only_row_per_key(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows unchanged, in a plan that fails if a key occurs twice."""
     numbered = rows.withColumn("_copies", F.lit(1))
     counted = latest_per_key(numbered, keys, ["_copies"], _copies=F.count("*"))
-    key_text = F.concat_ws(", ", *(column(key).cast("string") for key in keys))
-    complaint = F.raise_error(F.concat(F.lit(f"repeated {' and '.join(keys)}: "), key_text))
     # As a filter, the check cannot be pruned away along with an unused column.
-    return counted.where(F.when(F.col("_copies") > 1, complaint).otherwise(True)).drop("_copies")
+    check = F.when(F.col("_copies") > 1, fail_on_repeat(*map(column, keys))).otherwise(True)
+    return counted.where(check).drop("_copies")
+
+
+def fail_on_repeat(*key: Column) -> Column:
+    """An expression that fails the job and names the repeated key."""
+    text = F.concat_ws(", ", *(part.cast("string") for part in key))
+    return F.raise_error(F.concat(F.lit("repeated reading: "), text))
 
 
 def top_per_group(

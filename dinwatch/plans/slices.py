@@ -11,14 +11,22 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from dinwatch.functions.times import HOUR, cell_of
+from dinwatch.functions.names import column
+from dinwatch.functions.times import HOUR, start_of
 
 SLICE = "_slice"
 
 
 def slice_by_time(rows: DataFrame, time: str, width: int = HOUR) -> DataFrame:
-    """Add the slice of each row."""
-    return rows.withColumn(SLICE, cell_of(time, width))
+    """Add the slice of each row. Rows that already have one keep it, and so their partitioning."""
+    if SLICE in rows.columns and width >= HOUR:
+        return rows
+    return rows.withColumn(SLICE, start_of(time, width))
+
+
+def own_columns(rows: DataFrame) -> list[Column]:
+    """All columns but the slice, for results that pass their input through."""
+    return [column(name) for name in rows.columns if name != SLICE]
 
 
 def earlier_rows(window: WindowSpec) -> WindowSpec:
@@ -51,7 +59,7 @@ def carry_across(
     summaries = rows.groupBy(part, *keys).agg(*(agg.alias(name) for name, agg in summary.items()))
     values = carried(Window.partitionBy(*keys).orderBy(part))
     carry = summaries.select(part, *keys, *(value.alias(name) for name, value in values.items()))
-    return rows.join(carry, [part, *keys])
+    return rows.join(carry.hint("shuffle_hash"), [part, *keys])
 
 
 def with_positions(

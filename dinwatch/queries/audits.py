@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from dinwatch.functions.levels import flag_is
 from dinwatch.operators import audits, faults, gaps
 from dinwatch.operators.grid import screened_grid
-from dinwatch.operators.screening import usable_readings
 from dinwatch.queries import inputs
 from dinwatch.queries.cleaning import (
     CLEAN_READINGS_SQL,
@@ -165,11 +164,9 @@ GROUP BY site, laeq_db, run HAVING n_readings >= 10
 
 def isolated_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Single readings far above their surroundings, and whether the meter flagged them."""
-    flagged = flag_is("quality_flag", "OUTLIER")
-    usable = usable_readings(inputs.raw(spark, data_dir).withColumn("flagged_outlier", flagged))
-    return faults.isolated_spikes(usable).select(
-        "site", "ts", "laeq_db", "local_median_db", "flagged_outlier"
-    )
+    spikes = faults.isolated_spikes(inputs.usable(spark, data_dir))
+    flagged = flag_is("quality_flag", "OUTLIER").alias("flagged_outlier")
+    return spikes.select("site", "ts", "laeq_db", "local_median_db", flagged)
 
 
 ISOLATED_SPIKES_SQL = f"""

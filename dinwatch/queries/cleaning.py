@@ -224,8 +224,8 @@ FROM ({LATEST_READINGS_SQL})
 
 def regularize_grid(spark: SparkSession, data_dir: str, step: str = "1min") -> DataFrame:
     """The latest readings, unscreened, on each site's grid with its gaps marked."""
-    latest = screening.resolve_repeats(screening.typed_readings(inputs.raw(spark, data_dir)))
-    return grid.regularize_grid(latest, step).select(
+    typed = screening.typed_readings(inputs.raw(spark, data_dir))
+    return grid.regularize_grid(typed, step).select(
         "site", "ts", "reading_id", "laeq_db", "lamax_db", "quality_flag", "received_at", "is_gap"
     )
 

@@ -18,12 +18,12 @@ def raw(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def current(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest reading of each site and time, after the flag and range rules."""
-    return current_readings(raw(spark, data_dir))
+    return current_readings(raw(spark, data_dir), sliced=True)
 
 
 def usable(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current readings that have a level."""
-    return usable_readings(raw(spark, data_dir))
+    return usable_readings(raw(spark, data_dir), sliced=True)
 
 
 def grid(spark: SparkSession, data_dir: str) -> Grid:

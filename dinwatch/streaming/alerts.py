@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dinwatch.config import CleaningRules
-from dinwatch.functions.times import Width, cell_of, micros_between, seconds_between, to_micros, width_micros
+from dinwatch.functions.times import Width, as_interval, micros_between, seconds_between, start_of, to_micros, width_micros
 from dinwatch.operators.areas import limit_at, site_limits
 from dinwatch.plans.lineage import staged
 from dinwatch.plans.lookups import join_lookup
@@ -17,7 +17,6 @@ from dinwatch.streaming.feed import (
     EVENT_TIME,
     MAX_DELAY,
     arrival_fault,
-    as_interval,
     settled_readings,
     timely_rows,
     without_zone,
@@ -102,7 +101,7 @@ def _silences(signs: DataFrame, limit: int) -> DataFrame:
 
     No such pause fits inside a clock interval of that length, so only each one's ends are ordered.
     """
-    intervals = signs.groupBy("site", cell_of("received_at", limit)).agg(
+    intervals = signs.groupBy("site", start_of("received_at", limit)).agg(
         F.min("received_at").alias("first_sign"),
         F.max("received_at").alias("silent_since"),
         F.max("alerted").alias("alerted"),

@@ -55,7 +55,7 @@ def start_event_detection(
 
         fresh = timely_rows(batch, fault, rules).where(F.col("site").isNotNull())
         readings = resolve_repeats(earlier.select(*_READING).union(fresh.select(*_READING)))
-        grid = Grid.over(readings, rules.step, level_bound=rules.level_bound)
+        grid = Grid.over(readings, rules)
         closes_at = to_micros("end_time") + step
         long_enough = run_duration() >= settings.min_duration_min
         all_runs = events_on_grid(grid, replace(settings, min_duration_min=0))

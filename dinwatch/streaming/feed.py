@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dinwatch.config import CleaningRules
-from dinwatch.functions.times import SECOND, Width, from_micros, micros_between, to_micros, width_micros
+from dinwatch.functions.times import SECOND, Width, as_interval, from_micros, micros_between, to_micros, width_micros
 from dinwatch.operators.parsing import coerce_levels
 from dinwatch.operators.screening import apply_level_rules
 from dinwatch.plans.latest import latest_per_key
@@ -70,11 +70,6 @@ def settled_readings(timely: DataFrame, max_delay: Width = MAX_DELAY) -> DataFra
     return latest_per_key(readings, [EVENT_TIME, "site"], ["reading_id"])
 
 
-def as_interval(micros: int) -> str:
-    """A length of time as Spark's windows and watermarks take it."""
-    return f"{micros} microseconds"
-
-
 def without_zone(event_time: Column | str) -> Column:
     """The zone-less time that an event time stands for."""
     return from_micros(F.unix_micros(event_time))

@@ -6,13 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dinwatch.config import CleaningRules
-from dinwatch.functions.times import Width, width_micros
+from dinwatch.functions.times import Width, as_interval, width_micros
 from dinwatch.operators.metrics import metric_aggregates, metric_names
 from dinwatch.streaming.feed import (
     EVENT_TIME,
     MAX_DELAY,
     arrival_fault,
-    as_interval,
     settled_readings,
     timely_rows,
     untimely_rows,
