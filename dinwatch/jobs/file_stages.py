@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -19,12 +19,10 @@ from dinwatch.operators.charts import (
     select_site,
 )
 from dinwatch.operators.detection import detect_events
-from dinwatch.operators.grid import Grid, clean_table
+from dinwatch.operators.grid import clean_readings
 from dinwatch.operators.metrics import window_metrics
 from dinwatch.operators.parsing import accepted_rows, quarantined_rows, validate_text_rows
 from dinwatch.operators.rolling import add_rolling_stats
-from dinwatch.operators.screening import apply_level_rules
-from dinwatch.plans.latest import latest_per_key, only_row_per_key
 from dinwatch.plans.lineage import staged
 from dinwatch.plans.percentiles import has_few_values
 from dinwatch.sources.csv_files import (
@@ -48,11 +46,11 @@ _NO_VERSION = -(2**63)
 class CleanReport:
     """The rows of the clean table, and the input rows that were rejected or superseded."""
 
-    n_rows: int = 0
-    n_ok: int = 0
-    n_not_ok: int = 0
-    n_rejected: int = 0
-    n_superseded: int = 0
+    n_rows: int
+    n_ok: int
+    n_not_ok: int
+    n_rejected: int
+    n_superseded: int
 
 
 def clean_file(
@@ -73,18 +71,12 @@ def clean_file(
     if not text.columns:
         required = (columns.time, columns.site, columns.level, columns.maximum)
         text = empty_table(spark, ", ".join(f"`{name}` string" for name in required))
-    validated = validate_text_rows(text, columns, rules.time_format)
-    if quarantine_csv:
-        write_csv(quarantined_rows(validated), quarantine_csv)
-
-    rejected, superseded = Observation(), Observation()
-    accepted = accepted_rows(validated.observe(rejected, F.count("reject_reason").alias("n_rejected")))
-    current = _latest_lines(apply_level_rules(accepted, rules, columns), rules, columns)
-    n_superseded = F.coalesce(F.sum(F.col("_lines") - 1), F.lit(0)).alias("n_superseded")
-    with staged(current.observe(superseded, n_superseded).drop("_lines")) as readings:
-        clean = clean_table(Grid.over(readings, rules, columns))
+    with staged(validate_text_rows(text, columns, rules.time_format)) as validated:
+        if quarantine_csv:
+            write_csv(quarantined_rows(validated), quarantine_csv)
+        clean = _clean_lines(accepted_rows(validated), rules, columns)
         counts = write_csv(clean, clean_csv, [columns.site, columns.time], quality_counts())
-    report = CleanReport(**counts, **rejected.get, **superseded.get)
+        report = CleanReport(**counts, **_count_set_aside(validated, columns))
     log.info("cleaned %s: %s", raw_csv, report)
     return report
 
@@ -127,7 +119,7 @@ def detect_events_file(
     checked = rolling.observe(Observation(), F.count(columns.time))
     events = detect_events(checked, settings, columns, step)
     counts = [F.count(F.lit(1)).alias("n_events")]
-    n_events = write_csv(events, events_csv, [columns.site, "start_time"], counts).get("n_events", 0)
+    n_events = write_csv(events, events_csv, [columns.site, "start_time"], counts)["n_events"]
     log.info("detected %d events in %s", n_events, rolling_csv)
     return n_events
 
@@ -172,11 +164,16 @@ def read_chart_table(
     return read_typed_csv(spark, child(charts_dir, chart), types[chart], multiline=True)
 
 
-def _latest_lines(lines: DataFrame, rules: CleaningRules, columns: Columns) -> DataFrame:
-    """One line per site and time, with the number of lines that it stands for in ``_lines``."""
-    keys = [columns.time, columns.site]
-    if rules.strict or columns.version not in lines.columns:
-        return only_row_per_key(lines, keys).withColumn("_lines", F.lit(1))
-    number = F.coalesce(F.col(columns.version).try_cast("bigint"), F.lit(_NO_VERSION))
-    numbered = lines.withColumn("_version", number)
-    return latest_per_key(numbered, keys, ["_version"], _lines=F.count("*")).drop("_version")
+def _clean_lines(lines: DataFrame, rules: CleaningRules, columns: Columns) -> DataFrame:
+    """Clean typed lines whose version, if they have one, is still text and may be junk."""
+    if columns.version in lines.columns:
+        number = F.coalesce(F.col(columns.version).try_cast("bigint"), F.lit(_NO_VERSION))
+        lines = lines.withColumn("_version", number)
+    return clean_readings(lines, rules, replace(columns, version="_version")).drop("_version")
+
+
+def _count_set_aside(validated: DataFrame, columns: Columns) -> dict[str, int]:
+    n_rejected, n_kept = F.count("reject_reason"), F.count_distinct(columns.time, columns.site)
+    n_superseded = F.count("*") - n_rejected - n_kept
+    counts = validated.agg(n_rejected.alias("n_rejected"), n_superseded.alias("n_superseded"))
+    return counts.first().asDict()

@@ -76,8 +76,9 @@ def start_upload_ingest(
     tasks = str(spark.sparkContext.defaultParallelism)
     with session_settings(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks}):
         reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch)
+        name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
         uploads = reader.text(str(upload_dir), wholetext=True).select(
-            "_metadata.file_name", F.col("value").alias("csv_text")
+            name.alias("file_name"), F.col("value").alias("csv_text")
         )
         query = for_each_batch(uploads, process, output_dir, "readings", every)
     return LiveJob((query,), lambda: readings.read().drop("uploaded_at"), quarantine.read)

@@ -28,6 +28,12 @@ def run_sql(sql: str, folder: str) -> pa.Table:
     return pa.table(connection.sql(sql))
 
 
+def csv_lines(folder: Path) -> list[str]:
+    """The header and then the lines of a saved CSV table, its part files taken in name order."""
+    parts = [part.read_text().splitlines() for part in sorted(folder.glob("part-*"))]
+    return [parts[0][0], *(line for lines in parts for line in lines[1:])]
+
+
 def assert_matches_sql(result: DataFrame, sql: str, folder: str) -> None:
     """The result has the columns, types and rows of the SQL, in any order of rows."""
     actual, expected = result.toArrow(), run_sql(sql, folder)
