@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from dinwatch.config import CleaningRules
 from dinwatch.functions.times import date_of
 from dinwatch.operators.metrics import daily_metrics
-from dinwatch.operators.screening import current_readings, resolve_repeats
+from dinwatch.operators.screening import resolve_repeats, ruled_readings
 from dinwatch.plans.percentiles import has_few_values
 from dinwatch.sources.folders import child
-from dinwatch.sources.loaded_table import LOAD, LoadedTable, latest_load_wins
+from dinwatch.sources.loaded_table import LOAD, LoadedTable
 
 _KEYS = ["site", "obs_date"]
 
@@ -31,7 +31,6 @@ class DailyMetricsStore:
             child(path, "readings"),
             "site string, ts timestamp_ntz, reading_id bigint, laeq_db double, lamax_db double, "
             "obs_date date",
-            resolve_repeats,
             partition_by=("obs_date",),
         )
         self.metrics = LoadedTable(
@@ -39,7 +38,7 @@ class DailyMetricsStore:
             child(path, "metrics"),
             "site string, obs_date date, n_readings bigint, laeq_mean double, laeq_p95 double, "
             "lamax_max double, n_samples bigint",
-            latest_load_wins(*_KEYS),
+            tuple(_KEYS),
         )
 
     def load(self, readings: DataFrame, load_no: int) -> None:
@@ -47,7 +46,7 @@ class DailyMetricsStore:
         if self.metrics.has_load(load_no):
             return
         self.metrics.check_in_order(load_no)
-        dated = current_readings(readings, self.rules).withColumn("obs_date", date_of("ts"))
+        dated = ruled_readings(readings, self.rules).withColumn("obs_date", date_of("ts"))
         self.readings.add_load(dated, load_no)
 
         stored = self.readings.unmerged()

@@ -11,7 +11,7 @@ from dinwatch.operators.detection import EVENT_SCHEMA, events_on_grid, run_durat
 from dinwatch.operators.grid import Grid
 from dinwatch.operators.screening import apply_level_rules
 from dinwatch.sources.folders import child
-from dinwatch.sources.loaded_table import LoadedTable, latest_load_wins
+from dinwatch.sources.loaded_table import LoadedTable
 
 
 class EventStore:
@@ -25,9 +25,7 @@ class EventStore:
         settings: DetectorSettings = DetectorSettings(),
     ) -> None:
         self.rules, self.settings = rules, settings
-        self.events = LoadedTable(
-            spark, child(path, "events"), EVENT_SCHEMA, latest_load_wins("site", "start_time")
-        )
+        self.events = LoadedTable(spark, child(path, "events"), EVENT_SCHEMA, ("site", "start_time"))
         self.changes = LoadedTable(
             spark,
             child(path, "changes"),
@@ -50,7 +48,7 @@ class EventStore:
         self.events.check_in_order(load_no)
         sites = corrections.select("site").distinct()
         readings = apply_level_rules(corrected.join(sites, "site", "left_semi"), self.rules)
-        grid = Grid.over(readings, self.rules)
+        grid = Grid.over(readings, self.rules, unique=True)
         old = self.read().join(sites, "site", "left_semi")
         self.changes.add_load(event_differences(old, events_on_grid(grid, self.settings)), load_no)
 

@@ -12,6 +12,7 @@ from dinwatch.operators.corrections import (
     visible_readings,
     winning_versions,
 )
+from dinwatch.operators.screening import resolve_repeats, typed_readings
 from dinwatch.sources.folders import child
 from dinwatch.sources.loaded_table import LoadedTable
 from dinwatch.sources.tables import SCHEMAS
@@ -21,14 +22,15 @@ class ReadingStore:
     """One row per site and time. Loads may come in any order, each under a number of its own."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self.versions = LoadedTable(spark, child(path, "readings"), VERSION_SCHEMA, winning_versions)
+        self.versions = LoadedTable(spark, child(path, "readings"), VERSION_SCHEMA, ("ts", "site"), winning_versions)
         self.quarantine = LoadedTable(
             spark, child(path, "quarantine"), SCHEMAS["corrections"] + ", reject_reason string"
         )
 
     def add_readings(self, readings: DataFrame, load_no: int) -> None:
         """Store raw readings. They replace readings with lower ids, but never a correction."""
-        self.versions.add_load(winning_versions(reading_versions(readings)), load_no)
+        latest = resolve_repeats(typed_readings(readings))
+        self.versions.add_load(reading_versions(latest), load_no)
 
     def merge_corrections(self, corrections: DataFrame, load_no: int) -> None:
         """Replace, add and delete readings, and quarantine corrections without a site or time."""

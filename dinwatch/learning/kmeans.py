@@ -6,6 +6,7 @@ Lloyd's algorithm over all points, with one aggregate per pass.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable, Sequence
 from functools import partial
 
@@ -56,15 +57,15 @@ def fit_centres(
 
 def nearest_centre(features: Sequence[str], centres: np.ndarray) -> Column:
     """A struct of the squared ``distance`` to the nearest centre and that centre's ``index``."""
-    options = [
-        F.struct(_squared_distance(features, centre).alias("distance"), F.lit(index).alias("index"))
-        for index, centre in enumerate(centres.tolist())
-    ]
-    return F.array_min(F.array(*options).cast("array<struct<distance: double, index: int>>"))
+    point = F.array(*features).cast("array<double>")
 
+    def option(centre: Column, index: Column) -> Column:
+        differences = F.zip_with(point, centre, lambda own, other: own - other)
+        distance = F.aggregate(differences, F.lit(0.0), lambda total, gap: total + gap * gap)
+        return F.struct(distance.alias("distance"), index.alias("index"))
 
-def _squared_distance(features: Sequence[str], centre: list[float]) -> Column:
-    return F.expr(" + ".join(f"pow(`{name}` - ({value!r}D), 2)" for name, value in zip(features, centre)))
+    known = F.from_json(F.lit(json.dumps(centres.tolist())), "array<array<double>>")
+    return F.array_min(F.transform(known, option))
 
 
 def _lloyd(run_pass: Pass, centres: np.ndarray) -> tuple[np.ndarray, float]:

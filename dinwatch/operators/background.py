@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dinwatch.config import Columns, DetectorSettings
-from dinwatch.functions.levels import above, energy
+from dinwatch.functions.levels import above, energy, percentile_of
 from dinwatch.functions.times import date_of
 from dinwatch.operators.detection import readings_with_event_flag
 from dinwatch.operators.grid import Grid
@@ -38,7 +38,7 @@ def background_without_events(
             F.count_if(in_event).alias("n_event_samples"),
             F.avg(level).alias(columns.of_level("mean")),
             F.avg(background).alias("background_mean"),
-            F.percentile(background, 0.1).alias("background_p10"),
+            percentile_of(F.collect_list(background), 0.1).alias("background_p10"),
             (event_energy / F.sum(energy(level))).alias("event_energy_share"),
         )
     )

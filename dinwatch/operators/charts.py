@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dinwatch.config import Columns, DetectorSettings
@@ -12,6 +12,7 @@ from dinwatch.operators.grid import Grid
 from dinwatch.operators.rolling import with_rolling_columns
 from dinwatch.plans.blocks import BLOCK
 from dinwatch.plans.intervals import join_on_keys, join_points_to_intervals
+from dinwatch.plans.lineage import checkpoint
 from dinwatch.plans.slices import with_series_span
 
 HOUR_COLUMNS = tuple(f"h{hour:02d}" for hour in range(24))
@@ -106,13 +107,14 @@ def duration_peak_density(
     """The scatter of all events reduced to counts per duration and band of peak level."""
     peak = F.col(columns.of_level("peak"))
     band = (F.floor(peak / band_db) * band_db).cast("int").alias("peak_band_db")
-    cells = events.groupBy("duration_min", band).agg(
-        F.count("*").alias("n_events"),
-        F.count_distinct(columns.site).alias("n_sites"),
-        F.avg(peak).alias("mean_peak_db"),
+    cells = checkpoint(
+        events.groupBy("duration_min", band).agg(
+            F.count("*").alias("n_events"),
+            F.count_distinct(columns.site).alias("n_sites"),
+            F.avg(peak).alias("mean_peak_db"),
+        )
     )
-    # This window sees only the finished cells, a few dozen rows however many events there are.
-    total = F.sum("n_events").over(Window.partitionBy())
+    total = cells.agg(F.sum("n_events")).scalar()
     return cells.withColumn("event_share", F.col("n_events") / total)
 
 

@@ -157,7 +157,7 @@ def mark_exceeding(
     level_bound: float | None,
 ) -> Blocked:
     """Add ``threshold_db`` and ``exceeds`` to blocks. The settings may differ between series."""
-    series, stats = with_frame_stats(series, level, window, level_bound)
+    series, [stats] = with_frame_stats(series, level, [window], level_bound)
     _, mean, std = when_enough(stats, window)
     threshold = mean + std * k_sigma
     return series.with_columns(threshold_db=threshold, exceeds=above(level, threshold))

@@ -93,7 +93,7 @@ def _decider(settings: DetectorSettings) -> Callable[..., Column]:
             count, exceeds = len(baseline), False
             if step < 0 and known is not None:
                 exceeds = step in known
-            elif count >= needed:
+            elif count >= needed and (value * count > total or k_sigma < 0):
                 std = math.sqrt((count * squares - total * total) / (count * (count - 1)))
                 exceeds = value - (total / count + k_sigma * std) > TOLERANCE * unit
             if exceeds:

@@ -44,14 +44,18 @@ class Grid:
         readings: DataFrame,
         rules: CleaningRules = CleaningRules(),
         columns: Columns = Columns(),
+        unique: bool = False,
     ) -> Grid:
-        """The grid over typed readings to which the level rules have been applied."""
+        """The grid over typed readings to which the level rules have been applied.
+
+        ``unique`` says that no site and time repeats, which saves looking for crowded hours.
+        """
         spans = readings.groupBy(columns.site).agg(
             to_micros(F.min(columns.time)).alias("_first"),
             to_micros(F.max(columns.time)).alias("_last"),
         )
         repeats = repeat_rule(readings, rules, columns)
-        thinned = repeats.thin_out(readings).drop(SLICE)
+        thinned = readings if unique else repeats.thin_out(readings).drop(SLICE)
         return cls(thinned, spans, repeats, width_micros(rules.step), columns, rules.level_bound)
 
     def with_site_columns(self, sites: DataFrame, how: str = "left") -> Grid:
@@ -108,9 +112,8 @@ class Grid:
         """
         if width % self.step:
             raise ValueError("the interval must be a whole number of grid steps")
-        series = replace(self._blocked(0, 0), size=width // self.step)
-        rows = series.rows.withColumn(BLOCK, series.block_of(F.col(TICK)))
-        current = self.repeats.drop(rows, series.group, TICK, series.time)
+        series = self._blocked(0, 0, size=width // self.step)
+        current = self.repeats.drop(series.rows, series.group, TICK, series.time)
         covered = F.least("_last", F.col(BLOCK) + (width - 1)) - F.greatest("_first", BLOCK)
         return (
             self._blocks(series)
@@ -124,9 +127,9 @@ class Grid:
             .drop(BLOCK, "_first", "_last")
         )
 
-    def _blocked(self, before: int, after: int) -> Blocked:
+    def _blocked(self, before: int, after: int, size: int | None = None) -> Blocked:
         site, time = self.columns.site, self.columns.time
-        return block_by_time(self.readings, [site], time, self.step, before, after)
+        return block_by_time(self.readings, [site], time, self.step, before, after, size)
 
     def _blocks(self, series: Blocked) -> DataFrame:
         """The grid's blocks. They join by hash inside the shuffle that gathers the readings."""

@@ -12,11 +12,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from dinwatch.config import Columns
+from dinwatch.config import CleaningRules, Columns
 from dinwatch.functions.levels import decibels, energy, percentile_of
 from dinwatch.functions.times import (
     DAY,
     HOUR,
+    MINUTE,
     Width,
     cell_of,
     date_of,
@@ -26,11 +27,11 @@ from dinwatch.functions.times import (
     to_micros,
     width_micros,
 )
-from dinwatch.operators.grid import Grid, regularize_grid
+from dinwatch.operators.grid import Grid
 from dinwatch.operators.screening import typed_readings
 from dinwatch.plans.intervals import explode_range
 from dinwatch.plans.percentiles import aggregate_with_percentiles
-from dinwatch.plans.slices import with_series_span
+from dinwatch.plans.slices import SLICE, with_series_span
 
 HIGH_SHARE = 0.95
 PERIOD_KINDS = ("week", "month", "quarter", "year")
@@ -100,7 +101,8 @@ def window_metrics(
     if micros < HOUR:
         # A site can have too many buckets this narrow for one window.
         timed = buckets.withColumn(time, from_micros("_period"))
-        return _metrics_table(regularize_grid(timed, width, columns), columns)
+        grid = Grid.over(timed, CleaningRules(step=width), columns, unique=True)
+        return _metrics_table(grid.table(), columns)
     complete = _add_empty_periods(buckets, [site], micros, columns)
     return _metrics_table(complete.withColumn(time, from_micros("_period")), columns)
 
@@ -175,13 +177,17 @@ def resample(usable: DataFrame, width: Width = "1min", columns: Columns = Column
     Unlike the grid, this drops no reading of a fast or uneven meter. Empty intervals are left out.
     """
     level = columns.level
-    start = start_of(columns.time, width_micros(width)).alias(columns.time)
-    return usable.groupBy(columns.site, start).agg(
+    micros = width_micros(width)
+    # An interval that divides a minute lies inside one slice, so it needs no further shuffle.
+    inside = [SLICE] if SLICE in usable.columns and MINUTE % micros == 0 else []
+    start = start_of(columns.time, micros).alias(columns.time)
+    intervals = usable.groupBy(*inside, columns.site, start).agg(
         F.count(level).alias("n_samples"),
         F.avg(level).alias(columns.of_level("mean")),
         decibels(F.avg(energy(level))).alias(columns.of_level("energy")),
         F.max(columns.maximum).alias(columns.of_maximum("max")),
     )
+    return intervals.drop(SLICE)
 
 
 def _aggregate(

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from dinwatch.config import Columns
 from dinwatch.functions.levels import TOLERANCE, clamp, is_finite
-from dinwatch.functions.times import HOUR, cell_of, seconds_between
+from dinwatch.functions.times import HOUR, seconds_between, start_of
 from dinwatch.operators.metrics import resample
 from dinwatch.plans.components import connected_components
 from dinwatch.plans.intervals import CELL, spread_over_cells
@@ -55,11 +55,13 @@ def neighbour_correlation(
 
     It is null if either site's level is constant.
     """
-    minutes = resample(usable, "1min", columns).select(columns.time, columns.site, columns.of_level("mean"))
+    hours = _minute_levels_by_hour(usable, columns)
     shared = (
-        minutes.toDF("minute", "site_a", "a")
+        hours.toDF("site_a", "hour", "a")
         .join(neighbour_pairs(sites, radius_m, columns), "site_a")
-        .join(minutes.toDF("minute", "site_b", "b"), ["site_b", "minute"])
+        .join(hours.toDF("site_b", "hour", "b"), ["site_b", "hour"])
+        .select("site_a", "site_b", "distance_m", F.inline(F.arrays_zip("a", "b")))
+        .dropna()
     )
     both_vary = F.least(F.max("a") - F.min("a"), F.max("b") - F.min("b")) >= TOLERANCE
     pearson = F.try_divide(F.covar_pop("a", "b"), F.stddev_pop("a") * F.stddev_pop("b"))
@@ -110,6 +112,17 @@ def incident_groups(
     return members.select("component", site, "start_time").join(incidents, "component").drop("component")
 
 
+def _minute_levels_by_hour(usable: DataFrame, columns: Columns) -> DataFrame:
+    """Site, hour and an array of its 60 minute levels, so that joins move a sixtieth of the rows."""
+    entry = F.struct(F.minute(columns.time), columns.of_level("mean"))
+    return (
+        resample(usable, "1min", columns)
+        .groupBy(columns.site, start_of(columns.time, HOUR))
+        .agg(F.map_from_entries(F.collect_list(entry)).alias("levels"))
+        .withColumn("levels", F.expr("transform(sequence(0, 59), m -> try_element_at(levels, m))"))
+    )
+
+
 def _event_key(site: str, start: str) -> Column:
     return F.struct(F.col(start).alias("start"), F.col(site).alias("site"))
 
@@ -124,7 +137,7 @@ def _overlaps(events: DataFrame, pairs: DataFrame, columns: Columns) -> DataFram
         hourly.toDF(CELL, "site_a", "start_a", "end_a", "peak_a_db")
         .join(pairs, "site_a")
         .join(hourly.toDF(CELL, "site_b", "start_b", "end_b", "peak_b_db"), [CELL, "site_b"])
-        .where((later_start <= earlier_end) & (cell_of(later_start, HOUR) == F.col(CELL)))
+        .where((later_start <= earlier_end) & (later_start >= F.col(CELL)))
         .select(
             *("site_a", "start_a", "site_b", "start_b", "peak_a_db", "peak_b_db", "distance_m"),
             seconds_between(later_start, earlier_end).alias("overlap_s"),

@@ -58,7 +58,7 @@ def with_rolling_columns(
     series: Blocked, window: int, columns: Columns, level_bound: float | None
 ) -> Blocked:
     """Add the rolling statistics to blocks that have ``window - 1`` steps of context."""
-    series, stats = with_frame_stats(series, columns.level, window, level_bound)
+    series, [stats] = with_frame_stats(series, columns.level, [window], level_bound)
     names = ("_n_values", *columns.rolling(window))
     return series.with_columns(**dict(zip(names, when_enough(stats, window))))
 

@@ -103,12 +103,13 @@ def listening_sample(
 def _exceeded_thresholds(grid: Grid, windows: Sequence[int], k_sigmas: Sequence[float]) -> Blocked:
     """One series per site, window and factor, holding the rows that exceed with these settings."""
     level = grid.columns.level
-    series, frames = grid.present(before=windows[-1] - 1), []
-    for window in windows:
-        series, stats = with_frame_stats(series, level, window, grid.level_bound, f"last{window}")
-        _, mean, std = when_enough(stats, window)
-        frames += [F.lit(window), mean, std]
-    per_window = F.stack(F.lit(len(windows)), *frames).alias("window_min", "_mean", "_std")
+    series = grid.present(before=windows[-1] - 1)
+    series, frames = with_frame_stats(series, level, windows, grid.level_bound)
+    cells = []
+    for window, frame in zip(windows, frames):
+        _, mean, std = when_enough(frame, window)
+        cells += [F.lit(window), mean, std]
+    per_window = F.stack(F.lit(len(windows)), *cells).alias("window_min", "_mean", "_std")
     rows = (
         series.rows.select("*", per_window)
         .where(above(level, F.col("_mean") + F.col("_std") * k_sigmas[0]))

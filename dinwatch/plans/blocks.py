@@ -87,11 +87,17 @@ class Blocked:
 
 
 def block_by_time(
-    rows: DataFrame, keys: Sequence[str], time: str, step: int, before: int = 0, after: int = 0
+    rows: DataFrame,
+    keys: Sequence[str],
+    time: str,
+    step: int,
+    before: int = 0,
+    after: int = 0,
+    size: int | None = None,
 ) -> Blocked:
     """Block series whose rows are ``step`` microseconds apart, apart from gaps."""
     ticked = rows.withColumn(TICK, to_micros(time)).drop(time)
-    series = Blocked(ticked, tuple(keys), from_micros(TICK), step, BLOCK_SIZE)
+    series = Blocked(ticked, tuple(keys), from_micros(TICK), step, size or BLOCK_SIZE)
     return _with_context(series, before, after)
 
 
@@ -121,8 +127,6 @@ def block_series(
 
 def _with_context(series: Blocked, before: int, after: int) -> Blocked:
     tick = F.col(TICK)
-    if before == after == 0:
-        return series.with_columns(**{BLOCK: series.block_of(tick)})
     series = replace(series, size=max(series.size, BLOCK_PER_CONTEXT * (before + after)), before=before)
     blocks = series.blocks_between(tick - after * series.step, tick + before * series.step)
     return series.with_columns(**{BLOCK: blocks})

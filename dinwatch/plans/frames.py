@@ -9,6 +9,7 @@ its block began. Either way a frame of equal values has exactly that mean and de
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, Window, WindowSpec
@@ -17,6 +18,7 @@ from pyspark.sql import functions as F
 from dinwatch.config import SHORTEST_WINDOW
 from dinwatch.functions.times import whole_div
 from dinwatch.plans.blocks import BLOCK, TICK, Blocked
+from dinwatch.plans.slices import rows_so_far
 
 # Within these limits the running sums of squares stay below 2**63.
 _LARGEST_VALUE = 200.0
@@ -28,6 +30,15 @@ _UNIT = 10**10
 _BASE = 10**6
 _FRAME_SCALE = 2**30
 
+_TOTALS = {
+    "_n": "count(_high)",
+    "_sum_high": "sum(_high)",
+    "_sum_low": "sum(_low)",
+    "_sum_high2": "sum(_high * _high)",
+    "_sum_mixed": "sum(_high * _low)",
+    "_sum_low2": "sum(_low * _low)",
+}
+
 
 class FrameStats(NamedTuple):
     """Statistics of the present values in each row's frame."""
@@ -37,19 +48,25 @@ class FrameStats(NamedTuple):
     std: Column
 
 
+class _Frame(NamedTuple):
+    """A block's order, and the distance in that order at which a row has left the frame."""
+
+    order: WindowSpec
+    reach: int
+
+
 def with_frame_stats(
-    series: Blocked, value: str, window: Column | int, bound: float | None, label: str = "frame"
-) -> tuple[Blocked, FrameStats]:
-    """Statistics of ``value`` over each row's step and the ``window - 1`` steps before it.
+    series: Blocked, value: str, windows: Sequence[Column | int], bound: float | None
+) -> tuple[Blocked, list[FrameStats]]:
+    """For each window, statistics of ``value`` over that many steps up to and including a row's.
 
-    ``window`` may be a column that is constant within a series. ``bound`` is the largest magnitude
-    of a value, if it is known. The returned expressions apply to the returned rows; use another
-    ``label`` for each frame over the same rows and value.
+    A window may be a column that is constant within a series. ``bound`` is the largest magnitude
+    of a value, if it is known. The returned expressions apply to the returned rows.
     """
-    order, reach = _frame_order(series, window)
+    frames = [_frame_order(series, window) for window in windows]
     if bound is not None and bound <= _LARGEST_VALUE and series.size <= _LARGEST_BLOCK:
-        return _from_running_sums(series, value, order, reach, label)
-    return _from_sliding_frame(series, value, order.rangeBetween(1 - reach, 0), label)
+        return _from_running_sums(series, value, frames)
+    return _from_sliding_frames(series, value, frames)
 
 
 def when_enough(stats: FrameStats, window: Column | int) -> FrameStats:
@@ -58,53 +75,67 @@ def when_enough(stats: FrameStats, window: Column | int) -> FrameStats:
     return FrameStats(stats.count, F.when(enough, stats.mean), F.when(enough, stats.std))
 
 
-def _frame_order(series: Blocked, window: Column | int) -> tuple[WindowSpec, int]:
-    """A block's order, and the distance in that order at which a row has left the frame."""
+def _frame_order(series: Blocked, window: Column | int) -> _Frame:
     if not isinstance(window, Column):
-        return series.window, window * series.step
+        return _Frame(series.window, window * series.step)
     # Frame bounds must be constants, so each series' steps are scaled to make its frame that long.
     steps = whole_div(F.col(TICK) - F.col(BLOCK), series.step) + series.before
     scaled = whole_div(steps * _FRAME_SCALE, window)
-    return Window.partitionBy(*series.group).orderBy(scaled), _FRAME_SCALE
-
-
-def _from_sliding_frame(
-    series: Blocked, value: str, frame: WindowSpec, label: str
-) -> tuple[Blocked, FrameStats]:
-    aggregates = (F.count, F.avg, F.stddev_samp, F.max)
-    columns = {f"_{label}_{i}": agg(value).over(frame) for i, agg in enumerate(aggregates)}
-    count, mean, std, largest = map(F.col, columns)
-    stats = FrameStats(count, F.when(std == 0, largest).otherwise(mean), std)
+    return _Frame(Window.partitionBy(*series.group).orderBy(scaled), _FRAME_SCALE)
+
+
+def _from_sliding_frames(
+    series: Blocked, value: str, frames: Sequence[_Frame]
+) -> tuple[Blocked, list[FrameStats]]:
+    columns, stats = {}, []
+    for index, (order, reach) in enumerate(frames):
+        own = {
+            f"_{aggregate.__name__}_{index}": aggregate(value).over(order.rangeBetween(1 - reach, 0))
+            for aggregate in (F.count, F.avg, F.stddev_samp, F.max)
+        }
+        count, mean, std, largest = map(F.col, own)
+        stats.append(FrameStats(count, F.when(std == 0, largest).otherwise(mean), std))
+        columns |= own
     return series.with_columns(**columns), stats
 
 
 def _from_running_sums(
-    series: Blocked, value: str, order: WindowSpec, reach: int, label: str
-) -> tuple[Blocked, FrameStats]:
-    if "_high" not in series.rows.columns:
-        fixed = f"bigint(rint(`{value}` * {_UNIT}))"
-        digits = {"_high": F.expr(f"{fixed} div {_BASE}"), "_low": F.expr(f"{fixed} % {_BASE}")}
-        series = series.with_columns(**digits)
-    so_far = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    expired = order.rangeBetween(Window.unboundedPreceding, -reach)
-    terms = ("_high", "_low", "_high * _high", "_high * _low", "_low * _low")
-    totals, zero = [F.count(value), *(F.expr(f"sum({term})") for term in terms)], F.lit(0)
-    sums = [total.over(so_far) - F.coalesce(total.over(expired), zero) for total in totals]
-    latest = F.last(value, ignorenulls=True).over(so_far)
-    columns = {f"_{label}_{index}": column for index, column in enumerate([*sums, latest])}
-
-    count, *names, last = columns
+    series: Blocked, value: str, frames: Sequence[_Frame]
+) -> tuple[Blocked, list[FrameStats]]:
+    fixed = _fixed_point(f"`{value}`")
+    digits = {"_high": F.expr(f"{fixed} div {_BASE}"), "_low": F.expr(f"{fixed} % {_BASE}")}
+    totals = {name: F.expr(total) for name, total in _TOTALS.items()}
+    so_far = rows_so_far(frames[0].order)
+    columns = {name: total.over(so_far) for name, total in totals.items()}
+    columns["_latest"] = F.last(value, ignorenulls=True).over(so_far)
+    for index, (order, reach) in enumerate(frames):
+        expired = order.rangeBetween(Window.unboundedPreceding, -reach)
+        columns |= {f"{name}_{index}": total.over(expired) for name, total in totals.items()}
+
     exact = "bigint" if series.before < _LONGEST_PLAIN_FRAME else "decimal(19, 0)"
-    n, hi, lo, hh, hl, ll = (f"cast({name} AS {exact})" for name in (count, *names))
+    sums = {
+        f"{name}_{index}": F.expr(f"cast({name} - nvl({name}_{index}, 0) AS {exact})")
+        for index in range(len(frames))
+        for name in totals
+    }
+    stats = [_stats_of_sums(*(f"{name}_{index}" for name in totals)) for index in range(len(frames))]
+    return series.with_columns(**digits).with_columns(**columns).with_columns(**sums), stats
+
+
+def _stats_of_sums(n: str, high: str, low: str, high2: str, mixed: str, low2: str) -> FrameStats:
     spread = (
-        f"({n} * {hh} - {hi} * {hi}) * {_BASE**2}D + ({n} * {hl} - {hi} * {lo}) * {2 * _BASE}D"
-        f" + ({n} * {ll} - {lo} * {lo})"
+        f"({n} * {high2} - {high} * {high}) * {_BASE**2}D"
+        f" + ({n} * {mixed} - {high} * {low}) * {2 * _BASE}D"
+        f" + ({n} * {low2} - {low} * {low})"
     )
     # Measuring from the frame's last value returns that very value if all are equal.
-    offset = f"double({hi} * {_BASE} + {lo} - {n} * bigint(rint({last} * {_UNIT})))"
-    stats = FrameStats(
-        F.col(count),
-        F.expr(f"if({count} > 0, {last} + {offset} / {count} / {_UNIT}, NULL)"),
-        F.expr(f"if({count} > 1, sqrt(abs({spread}) / {count} / ({count} - 1)) / {_UNIT}, NULL)"),
+    offset = f"double({high} * {_BASE} + {low} - {n} * {_fixed_point('_latest')})"
+    return FrameStats(
+        F.expr(f"bigint({n})"),
+        F.expr(f"if({n} > 0, _latest + {offset} / {n} / {_UNIT}, NULL)"),
+        F.expr(f"if({n} > 1, sqrt(abs({spread}) / {n} / ({n} - 1)) / {_UNIT}, NULL)"),
     )
-    return series.with_columns(**columns), stats
+
+
+def _fixed_point(number: str) -> str:
+    return f"bigint(rint({number} * {_UNIT}))"

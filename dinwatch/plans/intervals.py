@@ -1,4 +1,4 @@
-"""Interval joins as equi-joins on cells of time."""
+"""Interval joins as equi-joins on cells of time, each named by its start."""
 
 from __future__ import annotations
 
@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dinwatch.functions.times import cell_of
+from dinwatch.functions.times import cell_of, from_micros, start_of
 
 CELL = "_cell"
 
@@ -29,7 +29,8 @@ def explode_range(rows: DataFrame, first: Column, last: Column, step: int, name:
 def spread_over_cells(intervals: DataFrame, start: str, end: str, width: int) -> DataFrame:
     """Repeat each interval for every cell that it touches. Open and reversed ones touch none."""
     proper = intervals.where(F.col(start) <= F.col(end))
-    return explode_range(proper, cell_of(start, width), cell_of(end, width), width, CELL)
+    cells = explode_range(proper, cell_of(start, width), cell_of(end, width), width, CELL)
+    return cells.withColumn(CELL, from_micros(CELL))
 
 
 def join_on_keys(
@@ -54,7 +55,7 @@ def join_points_to_intervals(
     """Pair each point with the intervals of its key that hold it, both ends included."""
     start, end = bounds
     return join_on_keys(
-        points.withColumn(CELL, cell_of(time, width)),
+        points.withColumn(CELL, start_of(time, width)),
         spread_over_cells(intervals, start, end, width),
         [CELL, key],
         F.col(time).between(F.col(start), F.col(end)),

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from dinwatch.operators import grid, parsing, screening
 from dinwatch.queries import inputs
 from dinwatch.sources.logger_files import parse_logger_files
-from dinwatch.sources.tables import read_table
+from dinwatch.sources.tables import read_table, spread_if_small
 
 # Templates for a time, a number and a text from the field {0}.
 TIME_FROM_TEXT_SQL = r"""
@@ -114,7 +114,8 @@ WHERE reject_reason IS NOT NULL
 
 def read_logger_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines of all uploaded files as one typed table, rejected files and lines included."""
-    return parse_logger_files(read_table(spark, data_dir, "logger_files")).drop("raw_line")
+    files = spread_if_small(read_table(spark, data_dir, "logger_files"))
+    return parse_logger_files(files).drop("raw_line")
 
 
 READ_LOGGER_FILES_SQL = rf"""

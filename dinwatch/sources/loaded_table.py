@@ -17,29 +17,24 @@ from dinwatch.sources.tables import empty_table
 
 LOAD = "load_no"
 
-Merge = Callable[[DataFrame], DataFrame]
-
 _LOADS = "loads"
 _SNAPSHOTS = "snapshots"
 
 
-def latest_load_wins(*keys: str) -> Merge:
-    """The merge rule of a plain upsert: a key's row in a later load replaces the earlier one."""
-    return lambda rows: latest_per_key(rows, keys, [LOAD])
-
-
 @dataclass(frozen=True)
 class LoadedTable:
     """The table under ``path``.
 
-    ``merge`` reduces the rows of all loads, which have the column ``load_no``, to the current ones.
-    Without it, loads simply add rows.
+    Without ``keys``, loads simply add rows. With them, a load holds at most one row per key, and
+    that replaces the key's row from earlier loads. ``merge`` can give another rule, as a function
+    from all rows of some keys to one row for each.
     """
 
     spark: SparkSession
     path: str
     schema: str
-    merge: Merge | None = None
+    keys: tuple[str, ...] = ()
+    merge: Callable[[DataFrame], DataFrame] | None = None
     partition_by: tuple[str, ...] = ()
 
     def finished_loads(self) -> list[int]:
@@ -70,14 +65,21 @@ class LoadedTable:
 
     def unmerged(self) -> DataFrame:
         """The rows of all loads, superseded ones included, with their ``load_no``."""
-        snapshot = self._finished(_SNAPSHOTS)[-1:]
-        loads = self._scan(_LOADS, self._finished(_LOADS, *snapshot))
-        return self._scan(_SNAPSHOTS, snapshot).unionByName(loads) if snapshot else loads
+        return DataFrame.union(*self._base_and_later())
 
     def read(self) -> DataFrame:
-        """The current rows."""
-        rows = self.unmerged()
-        return (self.merge(rows) if self.merge else rows).drop(LOAD)
+        """The current rows.
+
+        Of the last snapshot, or else the first load, only the keys that come again are merged. While
+        the later loads are small, the bulk of the table is therefore read without a shuffle.
+        """
+        base, later = self._base_and_later()
+        if not self.keys:
+            return base.union(later).drop(LOAD)
+        keys, touched = list(self.keys), later.select(*self.keys)
+        rivals = later.unionByName(base.join(touched, keys, "left_semi"))
+        winners = self.merge(rivals) if self.merge else latest_per_key(rivals, keys, [LOAD])
+        return winners.unionByName(base.join(touched, keys, "left_anti")).drop(LOAD)
 
     def compact(self) -> None:
         """Save the current rows as a snapshot, so that reading starts there.
@@ -88,6 +90,13 @@ class LoadedTable:
         if loads and not is_complete(self.spark, self._folder(_SNAPSHOTS, loads[-1])):
             self._write(self.read(), self._folder(_SNAPSHOTS, loads[-1]))
 
+    def _base_and_later(self) -> tuple[DataFrame, DataFrame]:
+        if snapshot := self._finished(_SNAPSHOTS)[-1:]:
+            later = self._finished(_LOADS, after=snapshot[0])
+            return self._scan(_SNAPSHOTS, snapshot), self._scan(_LOADS, later)
+        loads = self.finished_loads()
+        return self._scan(_LOADS, loads[:1]), self._scan(_LOADS, loads[1:])
+
     def _folder(self, kind: str, number: int) -> str:
         return child(self.path, kind, f"{LOAD}={number}")
 

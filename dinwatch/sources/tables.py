@@ -41,6 +41,15 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return reader.parquet(child(data_dir, f"{name}.parquet"))
 
 
+def spread_if_small(stored: DataFrame) -> DataFrame:
+    """Deal a small table out to all cores, for work that is heavy per row.
+
+    Such a table is often a single row group, which one task would get. A large one stays put.
+    """
+    cores = stored.sparkSession.sparkContext.defaultParallelism
+    return stored.repartition(cores) if stored.rdd.getNumPartitions() <= cores else stored
+
+
 def empty_table(spark: SparkSession, schema: str) -> DataFrame:
     """A table without rows that the optimizer knows to be empty."""
     fields = StructType.fromDDL(schema).fields

@@ -12,7 +12,7 @@ from dinwatch.plans.lineage import staged
 from dinwatch.plans.lookups import join_lookup
 from dinwatch.session import session_settings
 from dinwatch.sources.folders import child
-from dinwatch.sources.loaded_table import LoadedTable, latest_load_wins
+from dinwatch.sources.loaded_table import LoadedTable
 from dinwatch.streaming.feed import (
     EVENT_TIME,
     MAX_DELAY,
@@ -78,7 +78,7 @@ def start_silence_alerts(
         spark,
         child(output_dir, "alerts"),
         "site string, silent_since timestamp_ntz, resumed_at timestamp_ntz, silent_s double",
-        latest_load_wins("site", "silent_since"),
+        ("site", "silent_since"),
     )
     last_heard = HandOver(spark, child(output_dir, "state"), "site string, received_at timestamp_ntz, alerted boolean")
 

@@ -15,8 +15,8 @@ from dinwatch.config import CleaningRules, DetectorSettings
 from dinwatch.functions.times import HOUR, Width, from_micros, to_micros, width_micros
 from dinwatch.operators.detection import EVENT_SCHEMA, events_on_grid, run_duration
 from dinwatch.operators.grid import Grid
-from dinwatch.operators.screening import resolve_repeats
 from dinwatch.plans.intervals import join_points_to_intervals
+from dinwatch.plans.latest import latest_per_key
 from dinwatch.plans.lineage import staged
 from dinwatch.sources.folders import child
 from dinwatch.sources.loaded_table import LoadedTable
@@ -54,7 +54,7 @@ def start_event_detection(
         untimely.add_load(untimely_rows(batch, fault), batch_no)
 
         fresh = timely_rows(batch, fault, rules).where(F.col("site").isNotNull())
-        readings = resolve_repeats(earlier.select(*_READING).union(fresh.select(*_READING)))
+        readings = earlier.select(*_READING).union(fresh.select(*_READING))
         grid = Grid.over(readings, rules)
         closes_at = to_micros("end_time") + step
         long_enough = run_duration() >= settings.min_duration_min
@@ -90,4 +90,5 @@ def _still_needed(readings: DataFrame, open_runs: DataFrame, horizon: Column, co
     )
     older = join_points_to_intervals(readings, reaches, "site", "ts", ("since", "until"), HOUR)
     anchors = readings.groupBy("site").agg(F.min("ts"), F.lit(_LOWEST_ID), F.lit(None).cast("double"))
-    return recent.union(older.select(*_READING)).union(anchors)
+    needed = recent.union(older.select(*_READING)).union(anchors)
+    return latest_per_key(needed, ["ts", "site"], ["reading_id"])

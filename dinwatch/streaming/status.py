@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from dinwatch.config import CleaningRules
 from dinwatch.operators.screening import apply_level_rules, label_quality, typed_readings
 from dinwatch.sources.folders import child
-from dinwatch.sources.loaded_table import LoadedTable, latest_load_wins
+from dinwatch.sources.loaded_table import LoadedTable
 from dinwatch.streaming.running import LiveJob, for_each_batch
 
 _BATCHES_PER_COMPACTION = 100
@@ -29,7 +29,7 @@ def start_site_status(
             *(F.max_by(level, recency).alias(level) for level in ("laeq_db", "lamax_db")),
         )
     )
-    table = LoadedTable(feed.sparkSession, child(output_dir, "status"), status.schema.toDDL(), latest_load_wins("site"))
+    table = LoadedTable(feed.sparkSession, child(output_dir, "status"), status.schema.toDDL(), ("site",))
 
     def upsert(changed: DataFrame, batch_no: int) -> None:
         if table.has_load(batch_no):

@@ -15,9 +15,8 @@ from dinwatch.config import CleaningRules
 from dinwatch.functions.times import from_micros, to_micros
 from dinwatch.operators.screening import apply_level_rules, label_quality
 from dinwatch.plans.latest import latest_per_key
-from dinwatch.session import session_settings
 from dinwatch.sources.folders import child, empty_files_in
-from dinwatch.sources.loaded_table import LoadedTable, latest_load_wins
+from dinwatch.sources.loaded_table import LoadedTable
 from dinwatch.sources.logger_files import parse_logger_files
 from dinwatch.streaming.running import LiveJob, for_each_batch
 
@@ -50,13 +49,14 @@ def start_upload_ingest(
         child(output_dir, "readings"),
         "site string, ts timestamp_ntz, laeq_db double, lamax_db double, data_quality string, "
         "file_id bigint, line_no bigint, uploaded_at timestamp_ntz",
+        ("ts", "site"),
         _latest_lines,
     )
     quarantine = LoadedTable(
         spark,
         child(output_dir, "quarantine"),
         "file_name string, file_id bigint, line_no bigint, reject_reason string, raw_line string",
-        latest_load_wins("file_name", "line_no"),
+        ("file_name", "line_no"),
     )
     batches_done = itertools.count()
 
@@ -72,15 +72,12 @@ def start_upload_ingest(
         finally:
             lines.unpersist()
 
-    # Left alone, Spark starts one task per file just to look up the sizes of a batch's files.
-    tasks = str(spark.sparkContext.defaultParallelism)
-    with session_settings(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks}):
-        reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch)
-        name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
-        uploads = reader.text(str(upload_dir), wholetext=True).select(
-            name.alias("file_name"), F.col("value").alias("csv_text")
-        )
-        query = for_each_batch(uploads, process, output_dir, "readings", every)
+    reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch)
+    name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
+    uploads = reader.text(str(upload_dir), wholetext=True).select(
+        name.alias("file_name"), F.col("value").alias("csv_text")
+    )
+    query = for_each_batch(uploads, process, output_dir, "readings", every)
     return LiveJob((query,), lambda: readings.read().drop("uploaded_at"), quarantine.read)
 
 

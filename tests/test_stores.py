@@ -14,7 +14,7 @@ from dinwatch.operators.metrics import daily_metrics
 from dinwatch.operators.screening import current_readings
 from dinwatch.queries import inputs
 from dinwatch.queries.stores import APPLY_CORRECTIONS_SQL
-from dinwatch.sources.loaded_table import LoadedTable, latest_load_wins
+from dinwatch.sources.loaded_table import LoadedTable
 from dinwatch.sources.tables import read_table
 from tests.builders import at, minute_readings, reading, table
 from tests.comparing import assert_matches_sql, assert_rows, assert_same
@@ -24,7 +24,7 @@ SCHEMA = "key string, value int"
 
 
 def test_later_loads_win_and_unfinished_ones_do_not_count(spark, tmp_path):
-    saved = LoadedTable(spark, str(tmp_path), SCHEMA, latest_load_wins("key"))
+    saved = LoadedTable(spark, str(tmp_path), SCHEMA, ("key",))
     assert_rows(saved.read(), [])
     saved.add_load(table(spark, [("a", 1), ("b", 1)], SCHEMA), 9)
     saved.add_load(table(spark, [("b", 2)], SCHEMA), 10)
