@@ -71,7 +71,8 @@ def comparable(value: Column | str) -> Column:
 
 def percentile_of(values: Column, share: float) -> Column:
     """The interpolated percentile of a short array without nulls; null if it is empty."""
-    ordered, position = F.sort_array(values), (F.size(values) - 1) * share
+    ordered = F.sort_array(values)
+    position = (F.size(values) - 1) * share
     lower, upper = (F.get(ordered, rounded(position).cast("int")) for rounded in (F.floor, F.ceil))
     return lower + (upper - lower) * (position % 1)
 

@@ -1,7 +1,9 @@
-"""Referring to columns by their literal names."""
+"""Referring to columns by their literal names, and giving names to expressions."""
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -11,3 +13,8 @@ def column(name: Column | str) -> Column:
     if isinstance(name, Column):
         return name
     return F.col("`" + name.replace("`", "``") + "`")
+
+
+def named(expressions: Mapping[str, Column]) -> list[Column]:
+    """The expressions under their names, as ``select`` and ``agg`` take them."""
+    return [expression.alias(name) for name, expression in expressions.items()]

@@ -11,7 +11,9 @@ from dinwatch.functions.names import column
 NULL_WORDS = ("", "NA", "N/A", "n/a", "null", "NULL", "None", "nan", "NaN")
 
 # Spark's casts alone are too generous: they accept "55d", bare years and zone suffixes.
-_ISO_TIME = r"\A *(?!0000)\d{4}-\d\d-\d\d[ T](?:[01]\d|2[0-3]):[0-5]\d(?::[0-5]\d(?:\.\d{1,6})?)? *\z"
+_ISO_TIME = (
+    r"\A *(?!0000)\d{4}-\d\d-\d\d[ T](?:[01]\d|2[0-3]):[0-5]\d(?::[0-5]\d(?:\.\d{1,6})?)? *\z"
+)
 _NUMBER = r"\A *+[+-]?(?:(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?|(?i:inf(?:inity)?)) *\z"
 
 _QUOTED_BODY = r'[^"]*+(?:""[^"]*+)*+'

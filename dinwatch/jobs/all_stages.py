@@ -6,11 +6,18 @@ import logging
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dinwatch.config import CleaningRules, Columns, DetectorSettings
-from dinwatch.jobs.file_stages import chart_tables_files, clean_file, detect_events_file, metrics_files
+from dinwatch.functions.levels import OK
+from dinwatch.functions.names import named
+from dinwatch.jobs.file_stages import (
+    chart_tables_files,
+    clean_file,
+    detect_events_file,
+    metrics_files,
+)
 from dinwatch.operators.audits import quality_counts
 from dinwatch.sources.csv_files import read_events_csv, read_metrics_csv, read_raw_csv
 from dinwatch.sources.folders import child, is_complete
@@ -63,26 +70,28 @@ def run_all_stages(
     ``start_at`` names the first of ``STAGES`` to run; the tables of earlier ones must be complete.
     ``chart_site`` restricts only the series and heatmap tables.
     """
-    if start_at not in STAGES:
-        raise ValueError(f"start_at must be one of {STAGES}, not {start_at!r}")
-    saved, first = Outputs.under(output_dir), STAGES.index(start_at)
-    for tables in ([saved.clean], [saved.rolling, saved.metrics], [saved.events])[:first]:
-        if unfinished := [table for table in tables if not is_complete(spark, table)]:
-            raise FileNotFoundError(f"cannot start at {start_at}: {unfinished} is not complete")
-
+    saved = Outputs.under(output_dir)
+    stages = _stages_from(start_at, spark, saved)
     # Saved tables consist of small part files, so nothing is lost by reading each one whole.
-    stages, own = STAGES[first:], {"columns": columns, "multiline": True}
+    layout = {"columns": columns, "multiline": True}
+
     if "clean" in stages:
         quality = clean_file(spark, raw_csv, saved.clean, rules, columns, multiline=multiline)
     else:
         quality = read_raw_csv(spark, saved.clean, multiline=True).agg(*quality_counts()).first()
+
     if "metrics" in stages:
-        metrics_files(spark, saved.clean, saved.rolling, saved.metrics, settings.window, cleaned_by=rules, **own)
+        paths = (saved.clean, saved.rolling, saved.metrics)
+        metrics_files(spark, *paths, settings.window, cleaned_by=rules, **layout)
+
     if "events" in stages:
-        n_events = detect_events_file(spark, saved.rolling, saved.events, settings, step=rules.step, **own)
+        paths = (saved.rolling, saved.events)
+        n_events = detect_events_file(spark, *paths, settings, step=rules.step, **layout)
     else:
-        n_events = read_events_csv(spark, saved.events, **own).count()
-    chart_tables_files(spark, saved.rolling, saved.events, saved.charts, chart_site, settings.window, **own)
+        n_events = read_events_csv(spark, saved.events, **layout).count()
+
+    paths = (saved.rolling, saved.events, saved.charts)
+    chart_tables_files(spark, *paths, chart_site, settings.window, **layout)
 
     report = RunReport(quality.n_rows, quality.n_ok, quality.n_not_ok, n_events)
     log.info("saved all tables under %s: %s", output_dir, report)
@@ -93,29 +102,40 @@ def site_report(
     spark: SparkSession, output_dir: str, window: int = 15, columns: Columns = Columns()
 ) -> DataFrame:
     """What each site got in the saved tables of a run."""
-    saved, site = Outputs.under(output_dir), columns.site
-    p95, peak = columns.of_level("p95"), columns.of_level("peak")
+    saved = Outputs.under(output_dir)
+    site = columns.site
+    p95 = columns.of_level("p95")
+    peak = columns.of_level("peak")
 
     def text_of(path: str) -> DataFrame:
         return read_raw_csv(spark, path, multiline=True)
 
+    def per_site(table: DataFrame, **measures: Column) -> DataFrame:
+        return table.groupBy(site).agg(*named(measures))
+
+    hours = read_metrics_csv(spark, saved.metrics, columns, multiline=True)
+    events = read_events_csv(spark, saved.events, columns, multiline=True)
+    rows = F.count("*")
+    usable = F.count_if(F.col("data_quality") == OK)
     tallies = [
-        text_of(saved.clean).groupBy(site).agg(*quality_counts()).drop("n_not_ok"),
-        text_of(saved.rolling).groupBy(site).agg(F.count(columns.rolling(window)[0]).alias("n_rolling")),
-        read_metrics_csv(spark, saved.metrics, columns, multiline=True)
-        .groupBy(site)
-        .agg(F.count("*").alias("n_hours"), F.max(p95).alias(f"max_{p95}")),
-        read_events_csv(spark, saved.events, columns, multiline=True)
-        .groupBy(site)
-        .agg(
-            F.count("*").alias("n_events"),
-            F.sum("duration_min").alias("event_minutes"),
-            F.max(peak).alias(f"max_{peak}"),
-        ),
-        *(
-            text_of(child(saved.charts, chart)).groupBy(site).agg(F.count("*").alias(f"n_{chart}_rows"))
-            for chart in ("series", "heatmap")
-        ),
+        per_site(text_of(saved.clean), n_rows=rows, n_ok=usable),
+        per_site(text_of(saved.rolling), n_rolling=F.count(columns.rolling(window)[0])),
+        per_site(hours, n_hours=rows, max_p95=F.max(p95)),
+        per_site(events, n_events=rows, event_minutes=F.sum("duration_min"), max_peak=F.max(peak)),
+        per_site(text_of(child(saved.charts, "series")), n_series_rows=rows),
+        per_site(text_of(child(saved.charts, "heatmap")), n_heatmap_rows=rows),
     ]
     report = reduce(lambda left, right: left.join(right, site, "left"), tallies)
-    return report.fillna(0, [name for name, kind in report.dtypes if kind == "bigint"])
+    report = report.fillna(0, [name for name, kind in report.dtypes if kind == "bigint"])
+    return report.withColumnsRenamed({"max_p95": f"max_{p95}", "max_peak": f"max_{peak}"})
+
+
+def _stages_from(start_at: str, spark: SparkSession, saved: Outputs) -> tuple[str, ...]:
+    """The stages to run, once the tables of all earlier ones are known to be complete."""
+    if start_at not in STAGES:
+        raise ValueError(f"start_at must be one of {STAGES}, not {start_at!r}")
+    first = STAGES.index(start_at)
+    for tables in ([saved.clean], [saved.rolling, saved.metrics], [saved.events])[:first]:
+        if unfinished := [table for table in tables if not is_complete(spark, table)]:
+            raise FileNotFoundError(f"cannot start at {start_at}: {unfinished} is not complete")
+    return STAGES[first:]

@@ -13,49 +13,54 @@ from dinwatch.plans.percentiles import has_few_values
 from dinwatch.sources.folders import child
 from dinwatch.sources.loaded_table import LOAD, LoadedTable
 
-_KEYS = ["site", "obs_date"]
+_DAY = ["site", "obs_date"]
+_DAY_SCHEMA = "site string, obs_date date"
+_READINGS_SCHEMA = (
+    f"{_DAY_SCHEMA}, ts timestamp_ntz, reading_id bigint, laeq_db double, lamax_db double"
+)
+_METRICS_SCHEMA = (
+    f"{_DAY_SCHEMA}, n_readings bigint, laeq_mean double, laeq_p95 double, lamax_max double, "
+    "n_samples bigint"
+)
 
 
 class DailyMetricsStore:
     """Metrics per site and date that always equal one computation over everything loaded.
 
     A resent reading must take its predecessor out of a maximum and a percentile, which no summary
-    allows. So the screened readings are kept too, split by date, and a load reads back only the
-    dates that it touches.
+    allows. So the screened readings are kept too, with a list of the sites and dates in each load.
+    A new load then opens only those earlier ones that share a site and date with it.
     """
 
-    def __init__(self, spark: SparkSession, path: str, rules: CleaningRules = CleaningRules()) -> None:
+    def __init__(
+        self, spark: SparkSession, path: str, rules: CleaningRules = CleaningRules()
+    ) -> None:
         self.rules = rules
-        self.readings = LoadedTable(
-            spark,
-            child(path, "readings"),
-            "site string, ts timestamp_ntz, reading_id bigint, laeq_db double, lamax_db double, "
-            "obs_date date",
-            partition_by=("obs_date",),
-        )
-        self.metrics = LoadedTable(
-            spark,
-            child(path, "metrics"),
-            "site string, obs_date date, n_readings bigint, laeq_mean double, laeq_p95 double, "
-            "lamax_max double, n_samples bigint",
-            tuple(_KEYS),
-        )
+        self.readings = LoadedTable(spark, child(path, "screened"), _READINGS_SCHEMA)
+        self.days = LoadedTable(spark, child(path, "days"), _DAY_SCHEMA)
+        self.metrics = LoadedTable(spark, child(path, "metrics"), _METRICS_SCHEMA, tuple(_DAY))
 
     def load(self, readings: DataFrame, load_no: int) -> None:
-        """Take in raw readings, however late. Numbers must rise; a finished load is skipped."""
-        if self.metrics.has_load(load_no):
+        """Take in raw readings, however late.
+
+        Numbers must rise. A finished load is skipped, and a stopped one must be run again first.
+        """
+        finished = self.finished_loads()
+        if load_no in finished:
             return
+        if stopped := set(self.readings.finished_loads()) - {*finished, load_no}:
+            raise ValueError(f"load {min(stopped)} was stopped and must be run again first")
         self.metrics.check_in_order(load_no)
+
         dated = ruled_readings(readings, self.rules).withColumn("obs_date", date_of("ts"))
         self.readings.add_load(dated, load_no)
+        fresh = self.readings.load(load_no)
+        self.days.add_load(fresh.select(*_DAY).distinct(), load_no)
 
-        stored = self.readings.unmerged()
-        touched = stored.where(F.col(LOAD) == load_no).select(*_KEYS).distinct()
-        dates = touched.agg(F.collect_set("obs_date")).first()[0]
-        on_dates = stored.where(F.col("obs_date").isin(dates))
-        current = resolve_repeats(on_dates.join(touched, _KEYS, "left_semi"))
-        few_values = has_few_values(on_dates, "laeq_db")
-        self.metrics.add_load(daily_metrics(current, few_values=few_values), load_no)
+        touched = fresh.unionByName(self._earlier_readings(load_no))
+        few_values = has_few_values(touched, "laeq_db")
+        metrics = daily_metrics(resolve_repeats(touched), few_values=few_values)
+        self.metrics.add_load(metrics, load_no)
 
     def finished_loads(self) -> list[int]:
         """The loads whose metrics are saved."""
@@ -64,3 +69,11 @@ class DailyMetricsStore:
     def read(self) -> DataFrame:
         """The current metrics."""
         return self.metrics.read()
+
+    def _earlier_readings(self, load_no: int) -> DataFrame:
+        """What earlier loads hold for the sites and dates of this one."""
+        earlier_days = self.days.unmerged().where(F.col(LOAD) < load_no)
+        revisited = earlier_days.join(self.days.load(load_no), _DAY, "left_semi")
+        loads, dates = revisited.agg(F.collect_set(LOAD), F.collect_set("obs_date")).first()
+        on_those_dates = self.readings.load(*loads).where(F.col("obs_date").isin(dates))
+        return on_those_dates.join(revisited, _DAY, "left_semi")

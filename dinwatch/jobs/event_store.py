@@ -9,7 +9,8 @@ from dinwatch.config import CleaningRules, DetectorSettings
 from dinwatch.operators.corrections import event_differences
 from dinwatch.operators.detection import EVENT_SCHEMA, events_on_grid, run_duration
 from dinwatch.operators.grid import Grid
-from dinwatch.operators.screening import apply_level_rules
+from dinwatch.operators.screening import ruled_readings
+from dinwatch.plans.lineage import staged
 from dinwatch.sources.folders import child
 from dinwatch.sources.loaded_table import LoadedTable
 
@@ -25,7 +26,9 @@ class EventStore:
         settings: DetectorSettings = DetectorSettings(),
     ) -> None:
         self.rules, self.settings = rules, settings
-        self.events = LoadedTable(spark, child(path, "events"), EVENT_SCHEMA, ("site", "start_time"))
+        self.events = LoadedTable(
+            spark, child(path, "events"), EVENT_SCHEMA, ("site", "start_time")
+        )
         self.changes = LoadedTable(
             spark,
             child(path, "changes"),
@@ -39,18 +42,15 @@ class EventStore:
         self.events.add_load(events, load_no)
 
     def refresh(self, corrected: DataFrame, corrections: DataFrame, load_no: int) -> DataFrame:
-        """Detect again at the sites that ``corrections`` name, and merge and return the differences.
+        """Detect again at the sites that ``corrections`` name; merge and return the differences.
 
-        ``corrected`` is the current readings, one per site and time. A site is redone as a whole,
-        because a correction can move its grid. The differences are saved before they are merged, so
-        a refresh that is run again reports the same ones.
+        ``corrected`` is all readings after the corrections. A site is redone as a whole, because a
+        correction can move its grid. The differences are saved before they are merged, so a refresh
+        that is run again reports the same ones.
         """
         self.events.check_in_order(load_no)
-        sites = corrections.select("site").distinct()
-        readings = apply_level_rules(corrected.join(sites, "site", "left_semi"), self.rules)
-        grid = Grid.over(readings, self.rules, unique=True)
-        old = self.read().join(sites, "site", "left_semi")
-        self.changes.add_load(event_differences(old, events_on_grid(grid, self.settings)), load_no)
+        if not self.changes.has_load(load_no):
+            self._save_changes(corrected, corrections.select("site").distinct(), load_no)
 
         changes = self.changes.load(load_no)
         new_side = {name: F.col(f"new_{name}") for name in ("end_time", "laeq_peak", "laeq_mean")}
@@ -61,3 +61,11 @@ class EventStore:
     def read(self) -> DataFrame:
         """The current events. A removed one is stored as a row without an end."""
         return self.events.read().where(F.col("end_time").isNotNull())
+
+    def _save_changes(self, corrected: DataFrame, sites: DataFrame, load_no: int) -> None:
+        old = self.read().join(sites, "site", "left_semi")
+        ruled = ruled_readings(corrected, self.rules).drop("lamax_db", "quality_flag")
+        # A grid scans its readings more than once, and these are the result of a join.
+        with staged(ruled.join(sites, "site", "left_semi")) as readings:
+            new = events_on_grid(Grid.over(readings, self.rules), self.settings)
+            self.changes.add_load(event_differences(old, new), load_no)

@@ -23,8 +23,8 @@ from dinwatch.operators.grid import clean_readings
 from dinwatch.operators.metrics import window_metrics
 from dinwatch.operators.parsing import accepted_rows, quarantined_rows, validate_text_rows
 from dinwatch.operators.rolling import add_rolling_stats
+from dinwatch.plans.actions import run_together
 from dinwatch.plans.lineage import staged
-from dinwatch.plans.percentiles import has_few_values
 from dinwatch.sources.csv_files import (
     OPTIONAL_TIME,
     TIME,
@@ -75,8 +75,12 @@ def clean_file(
         if quarantine_csv:
             write_csv(quarantined_rows(validated), quarantine_csv)
         clean = _clean_lines(accepted_rows(validated), rules, columns)
-        counts = write_csv(clean, clean_csv, [columns.site, columns.time], quality_counts())
-        report = CleanReport(**counts, **_count_set_aside(validated, columns))
+        quality, set_aside = run_together(
+            spark,
+            lambda: write_csv(clean, clean_csv, counts=quality_counts()),
+            lambda: _count_set_aside(validated, columns),
+        )
+    report = CleanReport(**quality, **set_aside)
     log.info("cleaned %s: %s", raw_csv, report)
     return report
 
@@ -96,12 +100,18 @@ def metrics_files(
 
     ``cleaned_by`` gives the rules that made the table. Knowing its step and range is faster.
     """
-    order = [columns.site, columns.time]
     step, bound = (cleaned_by.step, cleaned_by.level_bound) if cleaned_by else (None, None)
     with staged(read_series_csv(spark, clean_csv, columns, multiline=multiline)) as clean:
-        write_csv(add_rolling_stats(clean, window, columns, step, bound), rolling_csv, order)
-        metrics = window_metrics(clean, width, columns, has_few_values(clean, columns.level))
-        write_csv(metrics, metrics_csv, order)
+
+        def save_rolling() -> None:
+            rolling = add_rolling_stats(clean, window, columns, step, bound, ordered=True)
+            write_csv(rolling, rolling_csv)
+
+        def save_metrics() -> None:
+            metrics = window_metrics(clean, width, columns)
+            write_csv(metrics, metrics_csv, [columns.site, columns.time])
+
+        run_together(spark, save_rolling, save_metrics)
 
 
 def detect_events_file(
@@ -134,20 +144,24 @@ def chart_tables_files(
     columns: Columns = Columns(),
     multiline: bool | None = None,
 ) -> None:
-    """Save ``series`` and ``heatmap`` for one site, and ``scatter`` for all, under ``charts_dir``."""
+    """Save ``series`` and ``heatmap`` for one site, and ``scatter`` for all, in ``charts_dir``."""
     rolling = read_series_csv(spark, rolling_csv, columns, multiline=multiline)
     events = read_events_csv(spark, events_csv, columns, multiline)
     # Counting the times makes Spark read all of them, so a bad one fails whatever its site.
     rolling = rolling.observe(Observation(), F.count(columns.time))
     checked_events = events.observe(Observation(), F.count("start_time"), F.count("end_time"))
 
-    scatter = event_duration_peak(checked_events, columns)
-    write_csv(scatter, child(charts_dir, "scatter"))
     shown = [columns.site, columns.time, columns.level, columns.rolling(window)[0]]
     with staged(select_site(rolling, site, columns).select(*shown)) as series:
         marked = mark_events(series, select_site(events, site, columns), columns)
-        write_csv(marked, child(charts_dir, "series"), [columns.time])
-        write_csv(hour_day_heatmap(series, columns), child(charts_dir, "heatmap"), ["obs_date"])
+        heatmap = hour_day_heatmap(series, columns)
+        scatter = event_duration_peak(checked_events, columns)
+        run_together(
+            spark,
+            lambda: write_csv(marked, child(charts_dir, "series"), [columns.time]),
+            lambda: write_csv(heatmap, child(charts_dir, "heatmap"), ["obs_date"]),
+            lambda: write_csv(scatter, child(charts_dir, "scatter")),
+        )
 
 
 def read_chart_table(
@@ -169,11 +183,15 @@ def _clean_lines(lines: DataFrame, rules: CleaningRules, columns: Columns) -> Da
     if columns.version in lines.columns:
         number = F.coalesce(F.col(columns.version).try_cast("bigint"), F.lit(_NO_VERSION))
         lines = lines.withColumn("_version", number)
-    return clean_readings(lines, rules, replace(columns, version="_version")).drop("_version")
+    clean = clean_readings(lines, rules, replace(columns, version="_version"), ordered=True)
+    return clean.drop("_version")
 
 
 def _count_set_aside(validated: DataFrame, columns: Columns) -> dict[str, int]:
-    n_rejected, n_kept = F.count("reject_reason"), F.count_distinct(columns.time, columns.site)
-    n_superseded = F.count("*") - n_rejected - n_kept
-    counts = validated.agg(n_rejected.alias("n_rejected"), n_superseded.alias("n_superseded"))
-    return counts.first().asDict()
+    keys = validated.groupBy(columns.time, columns.site).count()
+    rejected = F.col(columns.time).isNull() | F.col(columns.site).isNull()
+    counts = keys.agg(
+        F.sum(F.when(rejected, F.col("count"))).alias("n_rejected"),
+        F.sum(F.when(~rejected, F.col("count") - 1)).alias("n_superseded"),
+    )
+    return counts.fillna(0).first().asDict()

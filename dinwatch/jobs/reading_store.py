@@ -22,7 +22,9 @@ class ReadingStore:
     """One row per site and time. Loads may come in any order, each under a number of its own."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self.versions = LoadedTable(spark, child(path, "readings"), VERSION_SCHEMA, ("ts", "site"), winning_versions)
+        self.versions = LoadedTable(
+            spark, child(path, "readings"), VERSION_SCHEMA, ("ts", "site"), winning_versions
+        )
         self.quarantine = LoadedTable(
             spark, child(path, "quarantine"), SCHEMAS["corrections"] + ", reject_reason string"
         )

@@ -21,6 +21,7 @@ def cluster_events(events: DataFrame, k: int = 3, columns: Columns = Columns())
     axes = {"centre_duration_min": "duration_min", "centre_peak_db": columns.of_level("peak")}
     events = checkpoint(events.select(columns.site, "start_time", *axes.values()))
     deviations = events.agg(*map(F.stddev_pop, axes.values())).first()
+    # Ten digits hide the order of summation, and a constant coordinate is left as it is.
     units = [float(f"{deviation or 1:.10g}") for deviation in deviations]
     features = {f"scaled_{name}": F.col(name) / unit for name, unit in zip(axes.values(), units)}
     scaled = events.withColumns(features)
@@ -39,21 +40,30 @@ def cluster_site_profiles(usable: DataFrame, k: int = 4, columns: Columns = Colu
 
     The grouping is never looser than sorting sites into ``k`` parts of the day by loudest hour.
     """
-    hours = usable.groupBy(columns.site, F.hour(columns.time).alias("hour")).agg(F.avg(columns.level).alias("level"))
-    shape = [f"rint((day[{hour}].level - mean_db) * 1e6) / 1e6 AS {name}" for hour, name in enumerate(HOUR_COLUMNS)]
-    profiles = checkpoint(
-        hours.groupBy(columns.site)
-        .agg(
-            F.avg("level").alias("mean_db"),
-            F.max_by("hour", F.struct(comparable("level"), -F.col("hour"))).alias("loudest_hour"),
-            F.sort_array(F.collect_list(F.struct("hour", "level"))).alias("day"),
-        )
-        .where(F.size("day") == 24)
-        .select(columns.site, "mean_db", "loudest_hour", *map(F.expr, shape))
-    )
+    profiles = checkpoint(_daily_profiles(usable, columns))
     by_part_of_day = profiles.groupBy(F.floor(F.col("loudest_hour") * k / 24)).avg(*HOUR_COLUMNS)
     rival = np.array([row[1:] for row in sorted(by_part_of_day.collect())])
     centres = fit_centres(profiles, HOUR_COLUMNS, k, rival)
     centres = centres[np.argsort(centres.argmax(axis=1), kind="stable")]
     cluster_no = nearest_centre(HOUR_COLUMNS, centres)["index"] + 1
     return profiles.select(columns.site, "mean_db", "loudest_hour", cluster_no.alias("cluster_no"))
+
+
+def _daily_profiles(usable: DataFrame, columns: Columns) -> DataFrame:
+    """Per site that covers the whole day: each hour's mean level, less the mean of the 24."""
+    loudness = F.struct(comparable("level"), -F.col("hour"))
+    shape = F.transform("day", lambda hour: comparable(hour["level"] - F.col("mean_db")))
+    cells = [f"shape[{hour}] AS {name}" for hour, name in enumerate(HOUR_COLUMNS)]
+    return (
+        usable.groupBy(columns.site, F.hour(columns.time).alias("hour"))
+        .agg(F.avg(columns.level).alias("level"))
+        .groupBy(columns.site)
+        .agg(
+            F.avg("level").alias("mean_db"),
+            F.max_by("hour", loudness).alias("loudest_hour"),
+            F.sort_array(F.collect_list(F.struct("hour", "level"))).alias("day"),
+        )
+        .where(F.size("day") == 24)
+        .withColumn("shape", shape)
+        .select(columns.site, "mean_db", "loudest_hour", *map(F.expr, cells))
+    )

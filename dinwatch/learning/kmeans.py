@@ -1,14 +1,16 @@
 """k-means whose result depends on the points alone, not on how they are partitioned.
 
-Many starts are compared on a small draw of the points, chosen by hash. The best is then refined by
-Lloyd's algorithm over all points, with one aggregate per pass.
+MLlib's ``KMeans`` draws its start per partition, tries only one, and cannot be given centres to
+beat. Here many starts are compared on a small draw of the points, chosen by hash. The best is then
+refined by Lloyd's algorithm over all points, with one Spark aggregate per pass.
 """
 
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Sequence
-from functools import partial
+from collections.abc import Sequence
+from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -23,8 +25,10 @@ _STARTS = 20
 _MAX_PASSES = 50
 _MIN_GAIN = 1e-4
 
-# One pass: from centres to the means of their non-empty clusters and the summed squared distance.
-Pass = Callable[[np.ndarray], tuple[np.ndarray, float]]
+
+class _Clustering(NamedTuple):
+    centres: np.ndarray
+    cost: float
 
 
 def fit_centres(
@@ -34,25 +38,20 @@ def fit_centres(
 
     The clustering is at least as tight as that around the ``rival`` centres, if any are given.
     """
-    points = checkpoint(rows.groupBy(*features).agg(F.count("*").alias("weight")))
-    # Exponential clocks draw each distinct point with a chance that grows with its weight.
-    clock = -F.log1p(-Draws(0, tuple(features)).uniform("seed")) / F.col("weight")
-    drawn = np.array(points.withColumn("clock", clock).orderBy("clock").limit(SEED_POINTS).collect())
-    if len(drawn) <= k:
-        return drawn.reshape(-1, len(features) + 2)[:, :-2]
-    seeds, weights = drawn[:, :-2], drawn[:, -2]
-    if len(drawn) == SEED_POINTS:
-        weights = weights / -np.expm1(-weights * drawn[-1, -1])
+    weighted = checkpoint(rows.groupBy(*features).agg(F.count("*").alias("weight")))
+    all_points = _AllPoints(weighted, features)
+    seeds = all_points.draw(SEED_POINTS)
+    if len(seeds.points) <= k:
+        return seeds.points
 
     random = np.random.default_rng(0)
-    on_seeds, on_all = partial(_local_pass, seeds, weights), partial(_spark_pass, points, features)
-    trials = [_lloyd(on_seeds, _spread_out(seeds[:0], seeds, weights, k, random)) for _ in range(_STARTS)]
-    best, cost = _lloyd(on_all, min(trials, key=lambda trial: trial[1])[0])
+    trials = [_lloyd(seeds, seeds.add_centres([], k, random)) for _ in range(_STARTS)]
+    best = _lloyd(all_points, min(trials, key=lambda trial: trial.cost).centres)
     if rival is not None:
-        occupied, rival_cost = on_all(rival)
-        if rival_cost < cost:
-            best, cost = _lloyd(on_all, _spread_out(occupied, seeds, weights, k, random))
-    return best
+        occupied, rival_cost = all_points.assign(rival)
+        if rival_cost < best.cost:
+            best = _lloyd(all_points, seeds.add_centres(occupied, k, random))
+    return best.centres
 
 
 def nearest_centre(features: Sequence[str], centres: np.ndarray) -> Column:
@@ -68,52 +67,80 @@ def nearest_centre(features: Sequence[str], centres: np.ndarray) -> Column:
     return F.array_min(F.transform(known, option))
 
 
-def _lloyd(run_pass: Pass, centres: np.ndarray) -> tuple[np.ndarray, float]:
+@dataclass(frozen=True)
+class _AllPoints:
+    """The distinct points, each with its ``weight``, as a table."""
+
+    table: DataFrame
+    features: Sequence[str]
+
+    def assign(self, centres: np.ndarray) -> tuple[np.ndarray, float]:
+        """The means of the centres' non-empty clusters, and the summed squared distance."""
+        means = [F.expr(f"sum(`{name}` * weight) / sum(weight)") for name in self.features]
+        clusters = (
+            self.table.withColumn("nearest", nearest_centre(self.features, centres))
+            .groupBy("nearest.index")
+            .agg(F.expr("sum(nearest.distance * weight) AS cost"), F.array(*means).alias("mean"))
+        )
+        rows = sorted(clusters.collect())
+        # Rounding hides the order in which the sums were taken.
+        return np.array([row.mean for row in rows]).round(10), sum(row.cost for row in rows)
+
+    def draw(self, size: int) -> _SeedPoints:
+        """Up to ``size`` points, weighted so that they stand for all.
+
+        Every point has an exponential clock that runs faster the heavier it is, and the first ones
+        to ring are drawn.
+        """
+        clock = -F.log1p(-Draws(0, tuple(self.features)).uniform("seed")) / F.col("weight")
+        rows = self.table.withColumn("clock", clock).orderBy("clock").limit(size).collect()
+        drawn = np.array(rows).reshape(-1, len(self.features) + 2)
+        weights = drawn[:, -2]
+        if len(rows) == size:
+            chance = -np.expm1(-weights * rows[-1].clock)
+            weights = weights / chance
+        return _SeedPoints(drawn[:, :-2], weights)
+
+
+@dataclass(frozen=True)
+class _SeedPoints:
+    """The few points on which starts are tried out."""
+
+    points: np.ndarray
+    weights: np.ndarray
+
+    def assign(self, centres: np.ndarray) -> tuple[np.ndarray, float]:
+        """The means of the centres' non-empty clusters, and the summed squared distance."""
+        distances = self._distances(centres)
+        nearest = distances.argmin(axis=1)
+        clusters = [nearest == index for index in np.unique(nearest)]
+        means = [np.average(self.points[own], 0, self.weights[own]) for own in clusters]
+        return np.array(means), self.weights @ distances.min(axis=1)
+
+    def add_centres(self, given: Sequence, k: int, random: np.random.Generator) -> np.ndarray:
+        """Add points to the centres until there are ``k``, preferring far ones (k-means++)."""
+        centres = list(given)
+        while len(centres) < k:
+            remoteness = self._distances(np.array(centres)).min(axis=1) if centres else 1
+            odds = self.weights * remoteness
+            centres.append(random.choice(self.points, p=odds / odds.sum()))
+        return np.array(centres)
+
+    def _distances(self, centres: np.ndarray) -> np.ndarray:
+        return ((self.points[:, None, :] - centres[None, :, :]) ** 2).sum(axis=2)
+
+
+def _lloyd(points: _AllPoints | _SeedPoints, centres: np.ndarray) -> _Clustering:
     """Move the centres until that gains little or would leave one without points."""
-    means, cost = run_pass(centres)
+    means, cost = points.assign(centres)
     for _ in range(_MAX_PASSES):
         if means.shape == centres.shape and np.allclose(means, centres, rtol=0, atol=1e-9):
             break
-        next_means, next_cost = run_pass(means)
+        next_means, next_cost = points.assign(means)
         if len(next_means) < len(means):
             break
         gain = cost - next_cost
         centres, means, cost = means, next_means, next_cost
         if gain <= _MIN_GAIN * cost:
             break
-    return centres, cost
-
-
-def _spark_pass(points: DataFrame, features: Sequence[str], centres: np.ndarray) -> tuple[np.ndarray, float]:
-    clusters = (
-        points.withColumn("nearest", nearest_centre(features, centres))
-        .groupBy("nearest.index")
-        .agg(
-            F.expr("sum(nearest.distance * weight)"),
-            *(F.expr(f"sum(`{name}` * weight) / sum(weight)") for name in features),
-        )
-    )
-    table = np.array(sorted(clusters.collect()))
-    return table[:, 2:].round(10), table[:, 1].sum()
-
-
-def _local_pass(points: np.ndarray, weights: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, float]:
-    distances = _distances(points, centres)
-    nearest = distances.argmin(axis=1)
-    members = [nearest == index for index in np.unique(nearest)]
-    means = [np.average(points[chosen], axis=0, weights=weights[chosen]) for chosen in members]
-    return np.array(means), weights @ distances.min(axis=1)
-
-
-def _spread_out(
-    centres: np.ndarray, points: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator
-) -> np.ndarray:
-    """Add points to the centres until there are ``k``, preferring far ones (k-means++)."""
-    while len(centres) < k:
-        odds = weights * _distances(points, centres).min(axis=1) if len(centres) else weights
-        centres = np.vstack([centres, random.choice(points, p=odds / odds.sum())])
-    return centres
-
-
-def _distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    return ((points[:, None, :] - centres[None, :, :]) ** 2).sum(axis=2)
+    return _Clustering(centres, cost)

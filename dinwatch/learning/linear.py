@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
@@ -14,6 +14,11 @@ from pyspark.sql import functions as F
 _DECIMALS = 6
 
 
+def with_features(rows: DataFrame, features: Mapping[str, Column]) -> DataFrame:
+    """Add features that count as 0 where they cannot be computed."""
+    return rows.withColumns(dict(features)).fillna(0.0, list(features))
+
+
 def fit_linear(examples: DataFrame, features: Sequence[str], target: Column) -> Column:
     """The ridge regression of ``target`` on non-null ``features``; 0 if there is nothing to learn.
 
@@ -42,5 +47,7 @@ def _assembled(rows: DataFrame, features: Sequence[str]) -> DataFrame:
 
 
 def _weighted_sum(features: Sequence[str], weights: Sequence[float], intercept: float) -> Column:
-    terms = (F.col(name) * round(float(weight), _DECIMALS) for name, weight in zip(features, weights))
-    return sum(terms, F.lit(round(intercept, _DECIMALS)))
+    total = F.lit(round(intercept, _DECIMALS))
+    for name, weight in zip(features, weights):
+        total += F.col(name) * round(float(weight), _DECIMALS)
+    return total

@@ -9,14 +9,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dinwatch.functions.levels import comparable
+from dinwatch.functions.levels import clamp, comparable
 from dinwatch.functions.times import HOUR, MINUTE, date_of, day_angle, micros_between
 from dinwatch.plans.intervals import join_points_to_intervals
 from dinwatch.plans.lineage import checkpoint
 
 _PARTS = tuple(f"part_{index}" for index in range(4))
-# A part's letter, by how many dB it may lie below the loudest part: high, middle, else low.
-_LETTERS = {"H": 2.5, "M": 6.0}
+# How far below the loudest part a part may lie and still count as high or middle, rather than low.
+_HIGH_WITHIN_DB = 2.5
+_MIDDLE_WITHIN_DB = 6.0
 
 
 def recurring_event_patterns(
@@ -44,7 +45,8 @@ def recurring_event_patterns(
         )
         .where((F.col("n_occurrences") >= min_occurrences) & (F.col("n_dates") >= min_dates))
     )
-    misfit = F.sqrt(sum((F.col(part) - F.col(f"mean_{part}")) ** 2 for part in _PARTS) / len(_PARTS))
+    squared_errors = [(F.col(part) - F.col(f"mean_{part}")) ** 2 for part in _PARTS]
+    misfit = F.sqrt(sum(squared_errors) / len(_PARTS))
     return contours.join(patterns, "pattern").select(
         *("pattern", "site", "start_time", "end_time", "duration_min", "laeq_peak"),
         misfit.alias("misfit_db"),
@@ -55,24 +57,32 @@ def recurring_event_patterns(
 def _contours(events: DataFrame, usable: DataFrame) -> DataFrame:
     """Each event's ``pattern``, and how far each of its parts lies below the loudest one."""
     readings = usable.select("site", "ts", "laeq_db")
-    rows = join_points_to_intervals(readings, events, "site", "ts", ("start_time", "end_time"), HOUR)
+    bounds = ("start_time", "end_time")
+    drops = {part: comparable(F.greatest(*_PARTS) - F.col(part)) for part in _PARTS}
+    return (
+        join_points_to_intervals(readings, events, "site", "ts", bounds, HOUR)
+        .groupBy("site", *bounds, "duration_min", "laeq_peak")
+        .agg(*(_level_of_part(index).alias(part) for index, part in enumerate(_PARTS)))
+        .withColumns(drops)
+        .withColumn("pattern", F.concat(*map(_letter, _PARTS), F.lit("/"), _duration_band()))
+    )
+
+
+def _level_of_part(index: int) -> Column:
+    """A reading stands for one minute, and counts in a part as far as it reaches into it."""
     parts_per_minute = len(_PARTS) / F.col("duration_min")
     begins = micros_between("start_time", "ts") / MINUTE * parts_per_minute
+    ends = begins + parts_per_minute
+    overlap = clamp(ends, index, index + 1) - clamp(begins, index, index + 1)
+    return F.try_divide(F.sum(overlap * F.col("laeq_db")), F.sum(overlap))
 
-    def part_level(index: int) -> Column:
-        """A reading stands for one minute, and counts in a part as far as it reaches into it."""
-        overlap = F.least(begins + parts_per_minute, F.lit(index + 1)) - F.greatest(begins, F.lit(index))
-        weight = F.greatest(overlap, F.lit(0.0))
-        return F.try_divide(F.sum(weight * F.col("laeq_db")), F.sum(weight))
 
-    levels = rows.groupBy("site", "start_time", "end_time", "duration_min", "laeq_peak").agg(
-        *(part_level(index).alias(part) for index, part in enumerate(_PARTS))
-    )
-    letters = [
-        F.coalesce(*(F.when(F.col(part) <= drop, letter) for letter, drop in _LETTERS.items()), F.lit("L"))
-        for part in _PARTS
-    ]
+def _letter(part: str) -> Column:
+    drop = F.col(part)
+    return F.when(drop <= _HIGH_WITHIN_DB, "H").when(drop <= _MIDDLE_WITHIN_DB, "M").otherwise("L")
+
+
+def _duration_band() -> Column:
+    """The durations from one power of two to the next, such as ``4-7min``."""
     shortest = F.pow(F.lit(2), F.length(F.bin("duration_min")) - 1).cast("long")
-    pattern = F.format_string("%s/%d-%dmin", F.concat(*letters), shortest, shortest * 2 - 1)
-    drops = {part: comparable(F.greatest(*_PARTS) - F.col(part)) for part in _PARTS}
-    return levels.withColumns(drops).withColumn("pattern", pattern)
+    return F.format_string("%d-%dmin", shortest, shortest * 2 - 1)

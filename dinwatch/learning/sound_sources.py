@@ -2,81 +2,107 @@
 
 from __future__ import annotations
 
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
-from pyspark.ml.feature import StringIndexer, VectorAssembler
+from pyspark.ml.feature import IndexToString, StringIndexer, VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dinwatch.functions.levels import comparable, decibels, energy
-from dinwatch.functions.times import MINUTE, micros_between
+from dinwatch.functions.times import DAY, MINUTE, micros_between
 from dinwatch.plans.intervals import join_points_to_intervals
 from dinwatch.plans.lineage import checkpoint
 
+_INTERVAL = ["site", "start_time", "end_time"]
 _CONTEXT_MINUTES = 10
 _CELL_WIDTH = 15 * MINUTE
 _LABELS_PER_TASK = 50_000
 _FEWEST_TASKS = 8
 
 
-def classify_sound_source(usable: DataFrame, labels: DataFrame, hold_out_one_in: int = 5) -> DataFrame:
+def classify_sound_source(
+    usable: DataFrame, labels: DataFrame, hold_out_one_in: int = 5
+) -> DataFrame:
     """Predict the class of the undecided labels and of those held out as a test.
 
     A label is held out if its id is divisible by ``hold_out_one_in``. A random forest learns from
     the others. Labels without a reading in their interval are left out.
     """
-    described = checkpoint(describe_intervals(usable, labels))
+    # An interval that was labelled many times meets its readings only once.
+    shapes = describe_intervals(usable, labels.select(*_INTERVAL).distinct())
+    features = [name for name in shapes.columns if name not in (*_INTERVAL, "n_samples")]
     shown = ["label_id", "n_samples", "source_class"]
+    described = checkpoint(labels.join(shapes, _INTERVAL).select(*shown, *features))
+
     teaches = F.col("source_class").isNotNull() & (F.col("label_id") % hold_out_one_in != 0)
-    examples, unseen = described.where(teaches), described.where(~teaches)
-    n_examples = examples.count()
-    if not n_examples:
+    examples = described.where(teaches)
+    unseen = described.where(~teaches)
+    if examples.isEmpty():
         return unseen.select(*shown, F.lit(None).cast("string").alias("predicted_class"))
+    return fit_source_model(examples, features).transform(unseen).select(*shown, "predicted_class")
+
 
-    classes = StringIndexer(inputCol="source_class", outputCol="label", stringOrderType="alphabetAsc").fit(examples)
-    assembler = VectorAssembler(inputCols=[name for name in described.columns if name not in shown], outputCol="features")
+def fit_source_model(examples: DataFrame, features: list[str]) -> PipelineModel:
+    """A model that adds ``predicted_class`` to described intervals. It can be saved and loaded."""
     # The forest draws its samples per partition, so the layout is fixed by the labels alone.
-    tasks = _FEWEST_TASKS + n_examples // _LABELS_PER_TASK
+    tasks = _FEWEST_TASKS + examples.count() // _LABELS_PER_TASK
     ordered = checkpoint(examples.repartition(tasks, "label_id").sortWithinPartitions("label_id"))
-    forest = RandomForestClassifier(numTrees=24, maxDepth=9, minInstancesPerNode=2, seed=1)
-    model = forest.fit(assembler.transform(classes.transform(ordered)))
-    predicted = F.lit(classes.labels)[F.col("prediction").cast("int")]
-    return model.transform(assembler.transform(unseen)).select(*shown, predicted.alias("predicted_class"))
 
-
-def describe_intervals(usable: DataFrame, labels: DataFrame) -> DataFrame:
-    """Per label that holds a reading: the shape of its levels, against the minutes around it."""
-    context = F.make_dt_interval(mins=F.lit(_CONTEXT_MINUTES))
-    # Clamping to the site's span keeps a label with a far-off end from covering countless cells.
-    spans = usable.groupBy("site").agg(F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"))
-    reaches = labels.where(F.col("start_time") <= F.col("end_time")).join(spans, "site").withColumns(
-        {
-            "since": F.greatest(F.col("start_time") - context, "first_ts"),
-            "until": F.least(F.col("end_time") + context, "last_ts"),
-        }
+    indexer = StringIndexer(inputCol="source_class", outputCol="label")
+    numbering = indexer.setStringOrderType("alphabetAsc").fit(ordered)
+    assembler = VectorAssembler(inputCols=features, outputCol="features")
+    learner = RandomForestClassifier(numTrees=24, maxDepth=9, minInstancesPerNode=2, seed=1)
+    forest = learner.fit(assembler.transform(numbering.transform(ordered)))
+    naming = IndexToString(
+        inputCol="prediction", outputCol="predicted_class", labels=numbering.labels
     )
+    # The copy lacks the training summary, which holds the session and cannot be sent to tasks.
+    return PipelineModel([assembler, forest.copy(), naming])
+
+
+def describe_intervals(usable: DataFrame, intervals: DataFrame) -> DataFrame:
+    """Per interval that holds a reading: the shape of its levels, against the minutes around it.
+
+    ``intervals`` has distinct rows of ``site``, ``start_time`` and ``end_time``.
+    """
+    reaches = _with_reach(intervals, usable)
     inside = F.col("ts").between(F.col("start_time"), F.col("end_time"))
     level = F.col("laeq_db")
-    rows = join_points_to_intervals(usable, reaches, "site", "ts", ("since", "until"), _CELL_WIDTH).select(
-        "label_id",
-        "source_class",
+    nearby = join_points_to_intervals(
+        usable, reaches, "site", "ts", ("since", "until"), _CELL_WIDTH
+    )
+    rows = nearby.select(
+        *_INTERVAL,
         (micros_between("start_time", "end_time") / MINUTE).alias("minutes"),
         F.when(inside, micros_between("start_time", "ts") / MINUTE).alias("elapsed"),
         F.when(inside, level).alias("level"),
         F.when(inside, F.col("lamax_db") - level).alias("crest"),
         F.when(~inside, level).alias("around"),
     )
-    features = _shape_features()
-    return (
-        rows.groupBy("label_id", "source_class")
-        .agg(F.count("level").alias("n_samples"), *(comparable(value).alias(name) for name, value in features.items()))
-        .where(F.col("n_samples") > 0)
-        .fillna(0.0, list(features))
+    features = [comparable(value).alias(name) for name, value in _shape_features().items()]
+    shapes = rows.groupBy(*_INTERVAL).agg(F.count("level").alias("n_samples"), *features)
+    return shapes.where(F.col("n_samples") > 0).fillna(0.0)
+
+
+def _with_reach(intervals: DataFrame, usable: DataFrame) -> DataFrame:
+    """Add ``since`` and ``until``: the bounds of the readings that describe each interval."""
+    context = F.make_dt_interval(mins=F.lit(_CONTEXT_MINUTES))
+    reaches = intervals.where(F.col("start_time") <= F.col("end_time")).withColumns(
+        {"since": F.col("start_time") - context, "until": F.col("end_time") + context}
+    )
+    if reaches.where(micros_between("since", "until") > DAY).isEmpty():
+        return reaches
+    # Uncut, an interval with a far-off end would cover countless cells without readings.
+    spans = usable.groupBy("site").agg(F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"))
+    return reaches.join(spans, "site").withColumns(
+        {"since": F.greatest("since", "first_ts"), "until": F.least("until", "last_ts")}
     )
 
 
 def _shape_features() -> dict[str, Column]:
     # Weights that favour quiet readings find the background, and energy finds the sound itself.
-    quiet, loud = energy(-F.col("around")), energy("level")
+    quiet = energy(-F.col("around"))
+    loud = energy("level")
     background = F.coalesce(-decibels(F.avg(quiet)), F.min("level"))
 
     def at_the_loudest(value: Column) -> Column:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from itertools import pairwise
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -10,15 +12,26 @@ from dinwatch.learning.linear import fit_chance
 from dinwatch.operators.faults import neighbouring_values
 from dinwatch.plans.blocks import block_series
 from dinwatch.plans.lineage import checkpoint
+from dinwatch.plans.slices import own_columns
 
-# What is measured around a reading, each in whole dB within a range, and where its effect may bend.
+# What is measured around a reading, in whole dB: its lowest value, the values at which its effect
+# may bend, and its highest value.
 _CONTRASTS = {
-    "above_adjacent": ((-10, 30), (5, 12)),
-    "above_nearby": ((-10, 30), (8, 14)),
-    "crest": ((-10, 15), (0, 3, 8)),
+    "above_adjacent": (-10, 5, 12, 30),
+    "above_nearby": (-10, 8, 14, 30),
+    "crest": (-10, 0, 3, 8, 15),
 }
 
 
+def predict_outlier_flags(usable: DataFrame, hold_out_one_in: int = 5) -> DataFrame:
+    """Score the readings whose id is divisible by ``hold_out_one_in``; learn from the rest."""
+    labelled = usable.withColumn("flagged", flag_is("quality_flag", "OUTLIER"))
+    described = spike_contrasts(labelled).select("reading_id", "site", "ts", "flagged", *_CONTRASTS)
+    rows = checkpoint(described)
+    held_out = F.col("reading_id") % hold_out_one_in == 0
+    return score_spikes(rows.where(~held_out), rows.where(held_out)).drop(*_CONTRASTS)
+
+
 def spike_contrasts(usable: DataFrame) -> DataFrame:
     """Add how far each level stands above its neighbours, and its maximum level above itself."""
     level = F.col("laeq_db")
@@ -30,10 +43,11 @@ def spike_contrasts(usable: DataFrame) -> DataFrame:
         "above_nearby": F.coalesce(level - F.greatest(*quieter_sides), F.lit(0.0)),
         "crest": F.col("lamax_db") - level,
     }
-    return rows.select(
-        *usable.columns,
-        *(clamp(F.rint(differences[name]), *limits).cast("int").alias(name) for name, (limits, _) in _CONTRASTS.items()),
-    )
+    contrasts = [
+        clamp(F.rint(differences[name]), knots[0], knots[-1]).cast("int").alias(name)
+        for name, knots in _CONTRASTS.items()
+    ]
+    return rows.select(*own_columns(usable), *contrasts)
 
 
 def score_spikes(examples: DataFrame, unseen: DataFrame) -> DataFrame:
@@ -49,20 +63,10 @@ def score_spikes(examples: DataFrame, unseen: DataFrame) -> DataFrame:
     return scored.withColumn("predicted", F.col("score") >= 0.5)
 
 
-def predict_outlier_flags(usable: DataFrame, hold_out_one_in: int = 5) -> DataFrame:
-    """Score the readings whose id is divisible by ``hold_out_one_in``, having learned from the rest."""
-    labelled = usable.select(
-        "reading_id", "site", "ts", "laeq_db", "lamax_db", flag_is("quality_flag", "OUTLIER").alias("flagged")
-    )
-    rows = checkpoint(spike_contrasts(labelled).drop("laeq_db", "lamax_db"))
-    held_out = F.col("reading_id") % hold_out_one_in == 0
-    return score_spikes(rows.where(~held_out), rows.where(held_out)).drop(*_CONTRASTS)
-
-
 def _features() -> dict[str, Column]:
     """One straight piece per contrast and stretch between its bends."""
     features = {"_no_crest": F.col("crest").isNull().cast("int")}
-    for name, ((low, high), bends) in _CONTRASTS.items():
-        for index, piece in enumerate(zip((low, *bends), (*bends, high))):
-            features[f"_{name}_{index}"] = clamp(F.coalesce(name, F.lit(0)), *piece)
+    for name, knots in _CONTRASTS.items():
+        for index, (low, high) in enumerate(pairwise(knots)):
+            features[f"_{name}_{index}"] = clamp(F.coalesce(name, F.lit(0)), low, high)
     return features

@@ -1,4 +1,4 @@
-"""Work that depends on a site's district or type of area."""
+"""Cleaning and detection with different settings for each type of area, in one pass."""
 
 from __future__ import annotations
 
@@ -9,46 +9,12 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from dinwatch.config import SHORTEST_WINDOW, CleaningRules, Columns, DetectorSettings
-from dinwatch.functions.levels import clamp, nan_to_null
-from dinwatch.functions.times import date_of
-from dinwatch.operators.detection import collapse_events, mark_exceeding, readings_with_event_flag
+from dinwatch.functions.levels import clamp
+from dinwatch.operators.detection import collapse_events, mark_exceeding
 from dinwatch.operators.grid import Grid
-from dinwatch.operators.metrics import HIGH_SHARE, resample
 from dinwatch.operators.screening import is_out_of_range, mask_flagged, typed_readings
-from dinwatch.plans.lineage import checkpoint
-from dinwatch.plans.percentiles import aggregate_with_percentiles
 from dinwatch.plans.runs import Measure
 
-UNKNOWN = "UNKNOWN"
-ALL = "ALL"
-
-# The first and last clock hour in which the day limit applies.
-DAY_HOURS = (7, 22)
-
-
-def with_register_columns(
-    rows: DataFrame, sites: DataFrame, *names: str, columns: Columns = Columns()
-) -> DataFrame:
-    """Add text columns of the site register; ``UNKNOWN`` for nulls and unlisted sites."""
-    listed = sites.select(columns.site, *names)
-    return rows.join(listed, columns.site, "left").fillna(UNKNOWN, list(names))
-
-
-def site_limits(sites: DataFrame, area_settings: DataFrame, columns: Columns = Columns()) -> DataFrame:
-    """The day and night limit of each site whose type of area has settings; null for no limit."""
-    limits = [nan_to_null(name).alias(name) for name in ("day_limit_db", "night_limit_db")]
-    return sites.join(area_settings, "area_type").select(columns.site, *limits)
-
-
-def by_day_or_night(time: str, day: Column | str, night: Column | str) -> Column:
-    """One value during the hours of the day limit and another during the rest."""
-    return F.when(F.hour(time).between(*DAY_HOURS), day).otherwise(night)
-
-
-def limit_at(time: str) -> Column:
-    """The limit in force at a time, on rows that have the columns of ``site_limits``."""
-    return by_day_or_night(time, F.col("day_limit_db"), F.col("night_limit_db"))
-
 
 def events_by_area(
     readings: DataFrame,
@@ -58,100 +24,57 @@ def events_by_area(
     settings: DetectorSettings = DetectorSettings(),
     columns: Columns = Columns(),
 ) -> DataFrame:
-    """Clean and detect in one pass, each site with the settings of its type of area.
+    """The events of raw readings, each site with the settings of its type of area.
 
     ``rules`` and ``settings`` stand in for null settings and for unlisted sites and types. Invalid
     settings raise ``ValueError`` before any reading is read.
     """
-    defaults = {
-        "laeq_min": rules.laeq_min,
-        "laeq_max": rules.laeq_max,
-        "lamax_min": rules.lamax_min,
-        "lamax_max": rules.lamax_max,
-        "clips": rules.clips,
-        "window_min": settings.window,
-        "k_sigma": settings.k_sigma,
-        "min_duration_min": settings.min_duration_min,
-    }
-    or_default = {name: F.coalesce(name, F.lit(value)) for name, value in defaults.items()}
+    or_default = _settings_or_defaults(rules, settings)
     areas = area_settings.withColumn("clips", F.col("outlier_strategy").rlike(r"(?i)\Aclip\z"))
     extremes = _checked_extremes(areas.withColumns(or_default))
     widest = max(settings.window, extremes.widest or 0)
     level_bound = max(rules.level_bound, extremes.level_bound or 0)
 
     masked = mask_flagged(typed_readings(readings, rules, columns), columns)
-    grid = Grid.over(masked, rules, columns)
-    grid = grid.with_site_columns(sites.join(areas, "area_type").select(columns.site, *defaults))
-    series = grid.present(before=widest - 1).with_columns(**or_default)
-
-    ranges = (F.col("laeq_min"), F.col("laeq_max")), (F.col("lamax_min"), F.col("lamax_max"))
-    level = F.when(F.col("clips"), clamp(columns.level, *ranges[0])).when(
-        ~is_out_of_range(ranges, columns), F.col(columns.level)
+    site_settings = sites.join(areas, "area_type").select(columns.site, *or_default)
+    series = (
+        Grid.over(masked, rules, columns)
+        .with_site_columns(site_settings)
+        .present(before=widest - 1)
+        .with_columns(**or_default)
+        .with_columns(**{columns.level: _cleaned_level(columns)})
     )
-    series = series.with_columns(**{columns.level: level})
-    series = mark_exceeding(series, columns.level, F.col("window_min"), F.col("k_sigma"), level_bound)
+    window, k_sigma = F.col("window_min"), F.col("k_sigma")
+    flagged = mark_exceeding(series, columns.level, window, k_sigma, level_bound)
     shortest = {"_shortest": Measure(F.max, F.col("min_duration_min"))}
-    return collapse_events(series, F.col("_shortest"), columns, shortest).drop(*shortest)
-
+    return collapse_events(flagged, F.col("_shortest"), columns, shortest).drop(*shortest)
 
-def adaptive_vs_fixed_limit(
-    grid: Grid,
-    sites: DataFrame,
-    area_settings: DataFrame,
-    settings: DetectorSettings = DetectorSettings(),
-) -> DataFrame:
-    """Per site, by day and by night: steps over the fixed limit, inside an event, or both."""
-    columns = grid.columns
-    limited = grid.with_site_columns(site_limits(sites, area_settings, columns), "inner")
-    rows = readings_with_event_flag(limited, settings).withColumns(
-        {"day_part": by_day_or_night(columns.time, "day", "night"), "limit_db": limit_at(columns.time)}
-    )
-    over, in_event = F.col(columns.level) > F.col("limit_db"), F.col("in_event")
-    return (
-        rows.where(F.col("limit_db").isNotNull())
-        .groupBy(columns.site, "day_part", "limit_db")
-        .agg(
-            F.count("*").alias("n_minutes"),
-            F.count_if(over & in_event).alias("n_both"),
-            F.count_if(over & ~in_event).alias("n_limit_only"),
-            F.count_if(~over & in_event).alias("n_event_only"),
-        )
-    )
 
+def _settings_or_defaults(rules: CleaningRules, settings: DetectorSettings) -> dict[str, Column]:
+    defaults = {
+        "laeq_min": rules.laeq_min,
+        "laeq_max": rules.laeq_max,
+        "lamax_min": rules.lamax_min,
+        "lamax_max": rules.lamax_max,
+        "clips": rules.clips,
+        "window_min": settings.window,
+        "k_sigma": settings.k_sigma,
+        "min_duration_min": settings.min_duration_min,
+    }
+    return {name: F.coalesce(name, F.lit(value)) for name, value in defaults.items()}
 
-def district_rollup(usable: DataFrame, sites: DataFrame, columns: Columns = Columns()) -> DataFrame:
-    """Monthly levels of the network, each district, and each type of area within a district.
 
-    They are computed over hourly means, so that a fast meter weighs no more than a slow one.
-    """
-    mean, p95, largest = columns.of_level("mean"), columns.of_level("p95"), columns.of_maximum("max")
-    month = F.trunc(date_of(columns.time), "month").alias("month_start")
-    hours = resample(usable, "1h", columns).select(columns.site, month, mean, largest)
-    hours = checkpoint(with_register_columns(hours, sites, "district", "area_type", columns=columns))
-    grains = F.stack(
-        F.lit(3),
-        *(F.lit("area"), "district", "area_type"),
-        *(F.lit("district"), "district", F.lit(ALL)),
-        *(F.lit("network"), F.lit(ALL), F.lit(ALL)),
-    ).alias("grain", "district", "area_type")
-    keys = ["month_start", "grain", "district", "area_type"]
-    groups = aggregate_with_percentiles(
-        hours.select("month_start", grains, columns.site, mean, largest),
-        keys,
-        [
-            F.count_distinct(columns.site).alias("n_sites"),
-            F.count("*").alias("n_site_hours"),
-            F.avg(mean).alias(mean),
-            F.max(largest).alias(largest),
-        ],
-        mean,
-        {p95: HIGH_SHARE},
-    )
-    return groups.select(*keys, "n_sites", "n_site_hours", mean, p95, largest)
+def _cleaned_level(columns: Columns) -> Column:
+    """The level after the ranges and the outlier strategy that stand in its own row."""
+    level_range = (F.col("laeq_min"), F.col("laeq_max"))
+    maximum_range = (F.col("lamax_min"), F.col("lamax_max"))
+    clipped = clamp(columns.level, *level_range)
+    valid = ~is_out_of_range((level_range, maximum_range), columns)
+    return F.when(F.col("clips"), clipped).when(valid, F.col(columns.level))
 
 
 def _checked_extremes(areas: DataFrame) -> Row:
-    """The widest window and the largest level of any area, once all settings are known to be valid."""
+    """The widest window and the largest level of any area. Invalid settings raise an error."""
     numbers = ("laeq_min", "laeq_max", "lamax_min", "lamax_max", "k_sigma")
     fault = (
         F.when(reduce(or_, map(F.isnan, numbers)), "a setting is NaN")

@@ -1,4 +1,4 @@
-"""How complete, regular and punctual the feed is."""
+"""How complete, regular and consistent the feed is."""
 
 from __future__ import annotations
 
@@ -13,17 +13,16 @@ from dinwatch.functions.times import (
     Width,
     date_of,
     micros_between,
-    seconds_between,
-    start_of,
     to_micros,
     whole_div,
     width_micros,
 )
 from dinwatch.operators.grid import Grid
 from dinwatch.operators.screening import typed_readings
-from dinwatch.plans.percentiles import aggregate_with_percentiles, has_few_values
+from dinwatch.plans.blocks import BLOCK_SIZE
+from dinwatch.plans.lookups import broadcast_if_small
 from dinwatch.plans.repeats import Repeats
-from dinwatch.plans.slices import earlier_rows, with_previous_time
+from dinwatch.plans.slices import with_previous_time
 
 # Result column for each verdict that leaves a step without a level.
 _LOSSES = {
@@ -47,7 +46,7 @@ def quality_summary(grid: Grid) -> DataFrame:
     """Per site of a ``screened_grid``: its usable steps, and the others by cause."""
     verdicts = {"n_ok": OK, **_LOSSES}
     blocks = grid.summarize(
-        grid.step * 10_000,
+        grid.step * BLOCK_SIZE,
         F.count("*").alias("n_readings"),
         *(F.count_if(F.col("verdict") == word).alias(name) for name, word in verdicts.items()),
     )
@@ -93,22 +92,23 @@ def daily_completeness(grid: Grid, full_hour_rows: int = 45) -> DataFrame:
 def duplicate_key_audit(readings: DataFrame, columns: Columns = Columns()) -> DataFrame:
     """Every site and time with several rows, and whether these are repeats or conflicts.
 
-    A narrow count finds the keys first, so the distinct counts only run on the repeated rows.
+    A count of hashes finds the suspects first, so only they are shuffled with all their columns.
     """
     keys = [columns.site, columns.time]
-    typed = typed_readings(readings, columns=columns)
-    repeated = typed.groupBy(*keys).count().where(F.col("count") > 1)
-    content = F.struct(columns.level, columns.maximum, columns.flag)
+    content = [columns.level, columns.maximum, columns.flag]
+    rows = typed_readings(readings, columns=columns).withColumn("_hash", F.xxhash64(*keys))
+    suspects = rows.groupBy("_hash").count().where(F.col("count") > 1).drop("count")
     return (
-        typed.join(repeated, keys, "left_semi")
+        rows.join(broadcast_if_small(suspects), "_hash", "left_semi")
         .groupBy(*keys)
         .agg(
             F.count("*").alias("n_rows"),
             F.count_distinct(columns.version).alias("n_messages"),
-            F.count_distinct(content).alias("n_versions"),
+            F.count_distinct(F.struct(*content)).alias("n_versions"),
             F.max(columns.version).alias(f"kept_{columns.version}"),
             F.max("received_at").alias("last_received_at"),
         )
+        .where(F.col("n_rows") > 1)
     )
 
 
@@ -144,7 +144,9 @@ def grid_fit_audit(
 
 def sampling_step_profile(readings: DataFrame, columns: Columns = Columns()) -> DataFrame:
     """Per site and date: the most frequent time between readings, the shortest on a tie."""
-    keys, interval, count = [columns.site, "obs_date"], F.col("interval"), F.col("count")
+    keys = [columns.site, "obs_date"]
+    interval = F.col("interval")
+    count = F.col("count")
     histogram = (
         _intervals(readings, columns)
         .where(interval.isNotNull())
@@ -165,65 +167,42 @@ def sampling_step_profile(readings: DataFrame, columns: Columns = Columns()) ->
     )
 
 
-def arrival_delay_profile(
-    readings: DataFrame, late_after: Width = "2h", columns: Columns = Columns()
+def register_audit(
+    readings: DataFrame, sites: DataFrame, columns: Columns = Columns()
 ) -> DataFrame:
-    """Per site: how late its messages arrive, and how many were overtaken by a newer one."""
-    delay = seconds_between(columns.time, "received_at")
-    fields = [columns.version, columns.site, columns.time, "received_at"]
-    messages = typed_readings(readings, columns=columns).select(*fields).distinct()
-    profile = aggregate_with_percentiles(
-        _mark_overtaken(messages, columns).withColumn("delay", delay),
-        [columns.site],
-        [
-            F.count("*").alias("n_messages"),
-            F.count_if(F.col("delay") < 0).alias("n_early"),
-            F.count_if(F.col("delay") > width_micros(late_after) / SECOND).alias("n_late"),
-            F.count_if("overtaken").alias("n_out_of_order"),
-            F.max("delay").alias("delay_max_s"),
-        ],
-        "delay",
-        {"delay_p50_s": 0.5, "delay_p99_s": 0.99},
-        has_few_values(readings, delay),
+    """The sites on which the feed and the register disagree.
+
+    ``finding`` is ``silent`` for a listed site without rows and ``unlisted`` for a name that only
+    the feed has. It is ``misspelt`` if that name differs from a listed one, ``meant_site``, only in
+    case and surrounding spaces: such rows are missing from the series of the real site.
+    """
+    site = columns.site
+    spelling = F.upper(F.trim(columns.site))
+    heard = (
+        readings.where(F.col(site).isNotNull())
+        .groupBy(site)
+        .agg(F.count("*").alias("n_rows"), F.max(columns.time).alias("last_ts"))
+    )
+    listed = sites.select(site, F.lit(True).alias("is_listed"))
+    spellings = sites.groupBy(spelling.alias("spelling")).agg(F.min(site).alias("meant_site"))
+    finding = (
+        F.when(F.col("is_listed"), "silent")
+        .when(F.col("meant_site").isNotNull(), "misspelt")
+        .otherwise("unlisted")
+    )
+    return (
+        heard.join(listed, site, "full")
+        .where(F.col("is_listed").isNull() | F.col("n_rows").isNull())
+        .join(spellings, (spelling == F.col("spelling")) & F.col("is_listed").isNull(), "left")
+        .select(site, finding.alias("finding"), "meant_site", "n_rows", "last_ts")
+        .fillna({"n_rows": 0})
     )
-    counts = ["n_messages", "n_early", "n_late", "n_out_of_order"]
-    return profile.select(columns.site, *counts, "delay_p50_s", "delay_p99_s", "delay_max_s")
 
 
 def _intervals(readings: DataFrame, columns: Columns) -> DataFrame:
     """Each distinct site and time with the microseconds since the site's previous one."""
     site, time = columns.site, columns.time
     times = typed_readings(readings, columns=columns).select(site, time, F.lit(0).alias("_any"))
-    paired = with_previous_time(Repeats(site, time, "_any").resolve(times), [site], time, "previous")
+    distinct = Repeats(site, time, "_any").resolve(times)
+    paired = with_previous_time(distinct, [site], time, "previous")
     return paired.withColumn("interval", micros_between("previous", time))
-
-
-def _mark_overtaken(messages: DataFrame, columns: Columns) -> DataFrame:
-    """Mark the messages that arrived after one of the same site with a later time.
-
-    Messages are split by hour of arrival and by hour of measurement, so that a backlog that comes
-    in all at once still spreads out. The overtaker arrived in an earlier hour, or in the same hour
-    but was measured in a later one, or lies in the same cell.
-    """
-    site, time = columns.site, F.col(columns.time)
-    cell = ["_arrived", "_measured", site]
-    placed = messages.withColumn("_arrived", start_of("received_at", HOUR))
-    placed = placed.withColumn("_measured", start_of(time, HOUR))
-    by_arrival = Window.partitionBy(site).orderBy(to_micros("_arrived"))
-    newest_first = Window.partitionBy(site, "_arrived").orderBy(F.desc("_measured"))
-    rivals = (
-        placed.groupBy(*cell)
-        .agg(F.max(time).alias("newest"), F.min("received_at").alias("soonest"))
-        .withColumns(
-            {
-                "newest": F.max("newest").over(by_arrival.rangeBetween(Window.unboundedPreceding, -1)),
-                "soonest": F.min("soonest").over(earlier_rows(newest_first)),
-            }
-        )
-    )
-    in_cell = earlier_rows(Window.partitionBy(*cell).orderBy("received_at", time))
-    return placed.join(rivals.hint("shuffle_hash"), cell).withColumn(
-        "overtaken",
-        (F.greatest("newest", F.max(time).over(in_cell)) > time)
-        | (F.col("soonest") < F.col("received_at")),
-    )

@@ -25,16 +25,13 @@ def select_site(rows: DataFrame, site: str, columns: Columns = Columns()) -> Dat
     return rows.where(F.col(columns.site) == site)
 
 
-def order_series(rows: DataFrame, columns: Columns = Columns()) -> DataFrame:
-    """Order by site, then time. No operator needs ordered input, so do this last."""
-    return rows.orderBy(columns.site, columns.time)
-
-
 def mark_events(series: DataFrame, events: DataFrame, columns: Columns = Columns()) -> DataFrame:
     """Add ``in_event`` and the bounds of the event that covers each row, both ends included."""
     bounds = ("start_time", "end_time")
     intervals = events.select(columns.site, *bounds)
-    marked = join_points_to_intervals(series, intervals, columns.site, columns.time, bounds, HOUR, "left")
+    marked = join_points_to_intervals(
+        series, intervals, columns.site, columns.time, bounds, HOUR, "left"
+    )
     in_event = F.col("start_time").isNotNull().alias("in_event")
     return marked.select(*series.columns, in_event, *bounds)
 
@@ -118,10 +115,13 @@ def duration_peak_density(
     return cells.withColumn("event_share", F.col("n_events") / total)
 
 
-def series_envelope(usable: DataFrame, points: int = 500, columns: Columns = Columns()) -> DataFrame:
+def series_envelope(
+    usable: DataFrame, points: int = 500, columns: Columns = Columns()
+) -> DataFrame:
     """Cut each site's span into ``points`` equal bins, keeping first, last, lowest and highest."""
     time, level = columns.time, F.col(columns.level)
-    elapsed, span = micros_between("_first", time), micros_between("_first", "_last")
+    elapsed = micros_between("_first", time)
+    span = micros_between("_first", "_last")
     share = (
         F.when(span == 0, 0)
         .when(span <= _LARGEST_LONG // points, whole_div(elapsed * points, span))

@@ -59,7 +59,7 @@ def winning_versions(versions: DataFrame) -> DataFrame:
 
 
 def visible_readings(winners: DataFrame) -> DataFrame:
-    """The winners that are not deletions; ``origin`` is ``reading``, ``updated`` or ``inserted``."""
+    """The winners but for deletions; ``origin`` is ``reading``, ``updated`` or ``inserted``."""
     origin = (
         F.when(F.col("issued_at").isNull(), "reading")
         .when(F.col("was_measured"), "updated")
@@ -69,16 +69,23 @@ def visible_readings(winners: DataFrame) -> DataFrame:
 
 
 def corrected_readings(readings: DataFrame, corrections: DataFrame) -> DataFrame:
-    """One row per site and time after all corrections. No flag or range rule applies."""
-    versions = reading_versions(readings).unionByName(correction_versions(corrections))
-    return visible_readings(winning_versions(versions))
+    """The feed with every corrected site and time replaced or removed, ready to be cleaned.
+
+    The other readings keep their repeats, which cleaning drops at no extra cost.
+    """
+    edits = correction_versions(corrections)
+    untouched = reading_versions(readings).join(edits, ["ts", "site"], "left_anti")
+    replacements = winning_versions(edits).where(~F.col("is_delete"))
+    rows = untouched.unionByName(replacements)
+    return rows.select(F.col("source_id").alias("reading_id"), *_READING)
 
 
 def event_differences(old: DataFrame, new: DataFrame) -> DataFrame:
     """The events that were ``added``, ``removed`` or ``changed``, matched by site and start."""
 
     def side(events: DataFrame, prefix: str) -> DataFrame:
-        return events.select(*_EVENT_KEY, *(F.col(name).alias(f"{prefix}_{name}") for name in _EVENT_VALUES))
+        values = [F.col(name).alias(f"{prefix}_{name}") for name in _EVENT_VALUES]
+        return events.select(*_EVENT_KEY, *values)
 
     def moved(name: str) -> Column:
         return F.abs(F.col(f"new_{name}") - F.col(f"old_{name}")) > TOLERANCE

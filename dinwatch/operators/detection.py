@@ -19,7 +19,7 @@ from dinwatch.functions.names import column
 from dinwatch.functions.times import MINUTE, Width, micros_between
 from dinwatch.operators.grid import Grid
 from dinwatch.plans.blocks import BLOCK, TICK, Blocked, block_series
-from dinwatch.plans.frames import when_enough, with_frame_stats
+from dinwatch.plans.frames import with_frame_stats
 from dinwatch.plans.runs import Measure, collapse_runs
 from dinwatch.plans.slices import carry_across, earlier_rows, rows_so_far
 
@@ -158,8 +158,7 @@ def mark_exceeding(
 ) -> Blocked:
     """Add ``threshold_db`` and ``exceeds`` to blocks. The settings may differ between series."""
     series, [stats] = with_frame_stats(series, level, [window], level_bound)
-    _, mean, std = when_enough(stats, window)
-    threshold = mean + std * k_sigma
+    threshold = stats.mean + stats.std * k_sigma
     return series.with_columns(threshold_db=threshold, exceeds=above(level, threshold))
 
 
@@ -171,7 +170,8 @@ def collapse_events(
 ) -> DataFrame:
     """Reduce the runs of ``exceeds`` in blocks to events, with any ``extra`` measures."""
     extra = extra or {}
-    level, peak = F.col(columns.level), columns.of_level("peak")
+    level = F.col(columns.level)
+    peak = columns.of_level("peak")
     measures = {
         "start_time": Measure(F.min, series.time),
         "end_time": Measure(F.max, series.time),

@@ -4,6 +4,8 @@ Each decision depends on the earlier ones, so a series cannot simply be cut into
 every block first guesses the decisions just before it by running in over some context. A guess is
 then compared with what the previous block really decided, and blocks that guessed wrong run again
 from those decisions. When all guesses hold, the result is that of one pass over the whole series.
+
+Here a block is one row. Its steps count from its own start, so those of the context are negative.
 """
 
 from __future__ import annotations
@@ -28,83 +30,103 @@ from dinwatch.plans.lineage import checkpoint
 STEADY_SOUNDS = DetectorSettings(window=60, k_sigma=3.0)
 
 _RUN_IN_WINDOWS = 5
+# Levels are summed as whole multiples of the reciprocal of this. Such sums are exact, so a decision
+# does not depend on where its run-in began.
+_UNITS_PER_DB = 1e12
 
 
-def events_with_frozen_baseline(grid: Grid, settings: DetectorSettings = STEADY_SOUNDS) -> DataFrame:
+def events_with_frozen_baseline(
+    grid: Grid, settings: DetectorSettings = STEADY_SOUNDS
+) -> DataFrame:
     """Events against a baseline of the ``window`` previous steps that did not exceed themselves."""
     level = grid.columns.level
     series = grid.present(before=settings.window * _RUN_IN_WINDOWS)
     decide = _decider(settings)
-    step_no = whole_div(F.col(TICK) - F.col(BLOCK), series.step).cast("int")
-    blocks = checkpoint(
-        series.rows.where(is_finite(level))
-        .groupBy(*series.group)
-        .agg(F.collect_list(F.struct(step_no.alias("step"), F.col(level).alias("level"))).alias("rows"))
-        .select(*series.group, F.col("rows.step").alias("steps"), F.col("rows.level").alias("levels"))
-        .withColumn("hits", decide("steps", "levels", F.lit(None).cast("array<int>")))
-    )
+
+    nothing_known = F.lit(None).cast("array<int>")
+    blocks = _pack(series, level).withColumn("hits", decide("steps", "levels", nothing_known))
+    blocks = checkpoint(blocks)
 
     decided = blocks.select(*series.group, "hits")
     while not (wrong := checkpoint(_wrong_guesses(decided, series, settings.window))).isEmpty():
-        redone = blocks.join(wrong, series.group).select(
-            *series.group, decide("steps", "levels", "handed_over").alias("hits")
-        )
+        hits = decide("steps", "levels", "handed_over").alias("hits")
+        redone = blocks.join(wrong, series.group).select(*series.group, hits)
         decided = checkpoint(decided.join(wrong, series.group, "left_anti").unionByName(redone))
 
-    hits = decided.select(*series.group, F.inline(F.arrays_zip("hits.step", "hits.level")).alias("step", level))
-    exceeding = series.with_rows(hits).with_columns(
-        **{TICK: F.col(BLOCK) + F.col("step").cast("long") * series.step}, exceeds=F.lit(True)
-    )
+    exceeding = _unpack(decided, series, level)
     return collapse_events(exceeding, settings.min_duration_min, grid.columns)
 
 
+def _pack(series: Blocked, level: str) -> DataFrame:
+    """One row per block, with the arrays ``steps`` and ``levels``."""
+    step = whole_div(F.col(TICK) - F.col(BLOCK), series.step).cast("int")
+    readings = F.collect_list(F.struct(step.alias("step"), F.col(level).alias("level")))
+    blocks = series.rows.where(is_finite(level)).groupBy(*series.group)
+    return blocks.agg(readings["step"].alias("steps"), readings["level"].alias("levels"))
+
+
+def _unpack(decided: DataFrame, series: Blocked, level: str) -> Blocked:
+    """One row per exceeding reading."""
+    hit = F.inline(F.arrays_zip("hits.step", "hits.level")).alias("_step", level)
+    tick = F.col(BLOCK) + F.col("_step").cast("long") * series.step
+    rows = decided.select(*series.group, hit).withColumns({TICK: tick, "exceeds": F.lit(True)})
+    return series.with_rows(rows)
+
+
 def _wrong_guesses(decided: DataFrame, series: Blocked, window: int) -> DataFrame:
     """The blocks whose view of the steps before them differs from their predecessor's."""
-    steps = F.col("hits.step")
-    closing = F.filter(steps, lambda step: step >= series.size - window)
+    opening = F.filter("hits.step", lambda step: step.between(-window, -1))
+    closing = F.filter("hits.step", lambda step: step >= series.size - window)
+    guesses = decided.select(*series.group, opening.alias("guessed"))
     handovers = decided.select(
         (F.col(BLOCK) + series.span).alias(BLOCK),
         *series.keys,
         F.transform(closing, lambda step: step - series.size).alias("handed_over"),
     )
-    guesses = decided.select(
-        *series.group, F.filter(steps, lambda step: step.between(-window, -1)).alias("guessed")
-    )
     compared = guesses.join(handovers, series.group)
     return compared.where(F.col("guessed") != F.col("handed_over")).drop("guessed")
 
 
 def _decider(settings: DetectorSettings) -> Callable[..., Column]:
-    """A function of a block's steps, levels and known context that gives its exceeding rows."""
+    """A function that gives a block's exceeding steps and their levels.
+
+    Besides the block's steps and levels, it takes the exceeding steps of the context, or null to
+    work those out too. As a closure it travels with its tasks, so executors need no installation.
+    """
     window, k_sigma = settings.window, settings.k_sigma
-    needed = max(SHORTEST_WINDOW, window // 3)
-    unit = 1e12
+    fewest_values = max(SHORTEST_WINDOW, window // 3)
+
+    def is_above(value: int, count: int, total: int, squares: int) -> bool:
+        if count < fewest_values or (value * count <= total and k_sigma >= 0):
+            return False
+        std = math.sqrt((count * squares - total * total) / (count * (count - 1)))
+        return value - (total / count + k_sigma * std) > TOLERANCE * _UNITS_PER_DB
 
-    def exceeding_rows(steps: np.ndarray, levels: np.ndarray, known: np.ndarray | None) -> tuple:
+    def walk(steps: np.ndarray, levels: np.ndarray, known: np.ndarray | None) -> tuple:
         order = np.argsort(steps)
         steps, levels = steps[order], levels[order]
-        # Integer sums are exact, so a decision does not depend on where the run-in began.
-        baseline, total, squares, hits = deque(), 0, 0, []
-        values = map(round, (levels * unit).tolist())
+        values = map(round, (levels * _UNITS_PER_DB).tolist())
+        baseline, hits = deque(), []
+        total = squares = 0
         for index, (step, value) in enumerate(zip(steps.tolist(), values)):
             while baseline and baseline[0][0] < step - window:
                 _, expired = baseline.popleft()
-                total, squares = total - expired, squares - expired * expired
-            count, exceeds = len(baseline), False
+                total -= expired
+                squares -= expired * expired
             if step < 0 and known is not None:
                 exceeds = step in known
-            elif count >= needed and (value * count > total or k_sigma < 0):
-                std = math.sqrt((count * squares - total * total) / (count * (count - 1)))
-                exceeds = value - (total / count + k_sigma * std) > TOLERANCE * unit
+            else:
+                exceeds = is_above(value, len(baseline), total, squares)
             if exceeds:
                 hits.append(index)
             else:
                 baseline.append((step, value))
-                total, squares = total + value, squares + value * value
+                total += value
+                squares += value * value
         return steps[hits], levels[hits]
 
     @F.pandas_udf("step array<int>, level array<double>")
     def decide(steps: pd.Series, levels: pd.Series, known: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame(map(exceeding_rows, steps, levels, known), columns=["step", "level"])
+        return pd.DataFrame(map(walk, steps, levels, known), columns=["step", "level"])
 
     return decide

@@ -20,7 +20,10 @@ def data_outages(grid: Grid, min_duration_min: int = 5) -> DataFrame:
         _before=F.lag(level).over(series.window), _after=F.lead(level).over(series.window)
     )
     # Only an outage's first step has a level before it, and only its last has one after it.
-    sides = {grid.columns.of_level(side): Measure(F.max, F.col(f"_{side}")) for side in ("before", "after")}
+    sides = {
+        grid.columns.of_level(side): Measure(F.max, F.col(f"_{side}"))
+        for side in ("before", "after")
+    }
     bounds = {"start_time": Measure(F.min, series.time), "end_time": Measure(F.max, series.time)}
     duration = whole_div(micros_between("start_time", "end_time") + grid.step, MINUTE)
     outages = collapse_runs(series, level.isNull(), bounds | sides, duration >= min_duration_min)

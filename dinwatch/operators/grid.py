@@ -16,7 +16,14 @@ from pyspark.sql import functions as F
 
 from dinwatch.config import CleaningRules, Columns
 from dinwatch.functions.names import column
-from dinwatch.functions.times import Width, floor_to, from_micros, to_micros, whole_div, width_micros
+from dinwatch.functions.times import (
+    Width,
+    floor_to,
+    from_micros,
+    to_micros,
+    whole_div,
+    width_micros,
+)
 from dinwatch.operators.screening import judged_readings, label_quality, repeat_rule, ruled_readings
 from dinwatch.plans.blocks import BLOCK, TICK, Blocked, block_by_time
 from dinwatch.plans.intervals import explode_range
@@ -50,13 +57,14 @@ class Grid:
 
         ``unique`` says that no site and time repeats, which saves looking for crowded hours.
         """
-        spans = readings.groupBy(columns.site).agg(
-            to_micros(F.min(columns.time)).alias("_first"),
-            to_micros(F.max(columns.time)).alias("_last"),
-        )
+        step = width_micros(rules.step)
+        first = to_micros(F.min(columns.time))
+        latest = to_micros(F.max(columns.time))
+        last = first + floor_to(latest - first, step)
+        spans = readings.groupBy(columns.site).agg(first.alias("_first"), last.alias("_last"))
         repeats = repeat_rule(readings, rules, columns)
         thinned = readings if unique else repeats.thin_out(readings).drop(SLICE)
-        return cls(thinned, spans, repeats, width_micros(rules.step), columns, rules.level_bound)
+        return cls(thinned, spans, repeats, step, columns, rules.level_bound)
 
     def with_site_columns(self, sites: DataFrame, how: str = "left") -> Grid:
         """Give every row the columns of its site, from a table with one row per site.
@@ -68,41 +76,55 @@ class Grid:
     def present(self, before: int = 0, after: int = 0) -> Blocked:
         """The readings that lie on the grid, in blocks with that many steps of context."""
         series = self._blocked(before, after)
-        rows = series.rows.join(self._blocks(series).drop("_first", "_last"), series.group)
+        blocks = self._blocks(series).drop("_first", "_last")
+        rows = series.rows.join(blocks.hint("shuffle_hash"), series.group)
         return series.with_rows(self.repeats.drop(rows, series.group, TICK, series.time))
 
-    def filled(self, before: int = 0, after: int = 0) -> Blocked:
-        """Like ``present``, plus a row of nulls for every gap, told apart by ``is_gap``."""
+    def filled(self, before: int = 0, after: int = 0, ranged: bool = False) -> Blocked:
+        """Like ``present``, plus a row of nulls for every gap, told apart by ``is_gap``.
+
+        Each block of the grid gets a gap row at either end, which a reading at that step replaces.
+        Every row then stands for the steps up to the next one.
+        """
         series = self._blocked(before, after)
-        tick, block, following = F.col(TICK), F.col(BLOCK), F.col("_next")
-        in_order = self.repeats.window(series.group, TICK)
-        lowest = F.greatest("_first", block - before * self.step)
-        highest = F.least("_last", block + (series.size - 1 + after) * self.step)
-        # A reading stands for the steps up to the next one; a block's first also for those before.
-        start = F.when(tick > F.col("_opening"), tick).otherwise(lowest)
-        stop = F.coalesce(following - self.step, highest)
-        neighbours = {"_next": F.lead(tick).over(in_order), "_opening": F.min(tick).over(rows_so_far(in_order))}
+        readings = series.rows.withColumn("is_gap", F.lit(False))
+        rows = readings.unionByName(self._block_ends(series, after), allowMissingColumns=True)
+
+        tick = F.col(TICK)
+        following = F.col("_next")
+        is_gap = F.col("is_gap")
+        in_order = self.repeats.window(series.group, TICK, is_gap.desc())
+        on_grid = F.first(is_gap).over(rows_so_far(in_order))
+        counts = F.when(is_gap, ~tick.eqNullSafe(following)).otherwise(
+            self.repeats.counts(tick, following, series.time)
+        )
+        stop = F.coalesce(following - self.step, tick)
         steps = (
-            self._blocks(series)
-            .join(series.rows, series.group, "left")
-            .withColumns(neighbours)
-            .where(self.repeats.counts(tick, following, series.time))
-            .withColumn("_step", F.explode(F.sequence(start, stop, F.lit(self.step))))
+            series.with_rows(rows)
+            .gathered(ranged)
+            .rows.withColumns({"_next": F.lead(tick).over(in_order), "_on_grid": on_grid})
+            .where(counts & F.col("_on_grid"))
+            .withColumn("_step", F.explode(F.sequence(tick, stop, F.lit(self.step))))
         )
-        measured = tick.eqNullSafe(F.col("_step"))
+
+        own_step = tick == F.col("_step")
         values = {
-            name: F.when(measured, column(name))
+            name: F.when(own_step, column(name))
             for name in series.rows.columns
             if name not in (*series.group, TICK)
         }
-        rows = steps.withColumns({**values, TICK: F.col("_step"), "is_gap": ~measured})
-        return series.with_rows(rows.drop("_first", "_last", "_step", *neighbours))
+        steps = steps.withColumns({**values, TICK: F.col("_step"), "is_gap": is_gap | ~own_step})
+        return series.with_rows(steps.drop("_step", "_next", "_on_grid"))
+
+    def table(self, ordered: bool = False) -> DataFrame:
+        """Every step of every site: the time, the readings' other columns, and ``is_gap``.
 
-    def table(self) -> DataFrame:
-        """Every step of every site: the time, the readings' other columns, and ``is_gap``."""
+        ``ordered`` puts the rows in order of site and time, without a further shuffle.
+        """
         time = self.columns.time
         others = [column(name) for name in self.readings.columns if name != time]
-        return self.filled().own_rows(time).select(time, *others, "is_gap")
+        rows = self.filled(ranged=ordered).own_rows(time).select(time, *others, "is_gap")
+        return rows.sortWithinPartitions(self.columns.site, time) if ordered else rows
 
     def summarize(self, width: int, *measures: Column) -> DataFrame:
         """Aggregate the grid per site and clock interval, without making its gap rows.
@@ -117,6 +139,7 @@ class Grid:
         covered = F.least("_last", F.col(BLOCK) + (width - 1)) - F.greatest("_first", BLOCK)
         return (
             self._blocks(series)
+            .hint("shuffle_hash")
             .join(current.groupBy(*series.group).agg(*measures), series.group, "left")
             .withColumns(
                 {
@@ -132,10 +155,16 @@ class Grid:
         return block_by_time(self.readings, [site], time, self.step, before, after, size)
 
     def _blocks(self, series: Blocked) -> DataFrame:
-        """The grid's blocks. They join by hash inside the shuffle that gathers the readings."""
+        """One row for each block of the grid, with the columns of its site's span."""
         first = series.block_of(F.col("_first"))
-        blocks = explode_range(self.spans, first, F.col("_last"), series.span, BLOCK)
-        return blocks.hint("shuffle_hash")
+        return explode_range(self.spans, first, F.col("_last"), series.span, BLOCK)
+
+    def _block_ends(self, series: Blocked, after: int) -> DataFrame:
+        """Gap rows at the first and the last step of each block, its context included."""
+        lowest = F.greatest("_first", F.col(BLOCK) - series.before * self.step)
+        highest = F.least("_last", F.col(BLOCK) + (series.size - 1 + after) * self.step)
+        ends = F.explode(F.array(lowest, highest)).alias(TICK)
+        return self._blocks(series).select(*series.group, ends, F.lit(True).alias("is_gap"))
 
 
 def regularize_grid(
@@ -160,20 +189,24 @@ def screened_grid(
     return Grid.over(judged_readings(readings, rules, columns), rules, columns)
 
 
-def clean_table(grid: Grid) -> DataFrame:
+def clean_table(grid: Grid, ordered: bool = False) -> DataFrame:
     """Every step of a cleaned grid, labelled with its ``data_quality``."""
-    return label_quality(grid.table().drop("is_gap"), grid.columns)
+    return label_quality(grid.table(ordered).drop("is_gap"), grid.columns)
 
 
 def clean_readings(
-    readings: DataFrame, rules: CleaningRules = CleaningRules(), columns: Columns = Columns()
+    readings: DataFrame,
+    rules: CleaningRules = CleaningRules(),
+    columns: Columns = Columns(),
+    ordered: bool = False,
 ) -> DataFrame:
     """Clean raw readings, given as text or typed, and put each site on its regular grid.
 
     The result has the time, the other input columns in their order, and ``data_quality``. A step
-    without a reading has only its site and time.
+    without a reading has only its site and time. ``ordered`` sorts the rows by site and time, at
+    less cost than sorting them afterwards.
     """
-    return clean_table(clean_grid(readings, rules, columns))
+    return clean_table(clean_grid(readings, rules, columns), ordered)
 
 
 def clean_and_mark_clipped(

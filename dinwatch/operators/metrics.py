@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dinwatch.config import CleaningRules, Columns
@@ -29,7 +29,7 @@ from dinwatch.functions.times import (
 )
 from dinwatch.operators.grid import Grid
 from dinwatch.operators.screening import typed_readings
-from dinwatch.plans.intervals import explode_range
+from dinwatch.plans.intervals import fill_holes
 from dinwatch.plans.percentiles import aggregate_with_percentiles
 from dinwatch.plans.slices import SLICE, with_series_span
 
@@ -51,12 +51,19 @@ CALENDAR_WIDTHS = {
 }
 
 _MONTHS_IN = {"month": 1, "quarter": 3, "year": 12}
+# Periods are numbered from these dates.
 _FIRST_MONDAY = "DATE '1970-01-05'"
+_FIRST_MONTH = "DATE '1970-01-01'"
 
 
 def metric_names(columns: Columns = Columns()) -> list[str]:
     """The names of the four metrics, in the order of the result columns."""
-    return [columns.of_level("mean"), columns.of_level("p95"), columns.of_maximum("max"), "n_samples"]
+    return [
+        columns.of_level("mean"),
+        columns.of_level("p95"),
+        columns.of_maximum("max"),
+        "n_samples",
+    ]
 
 
 def metric_aggregates(columns: Columns = Columns()) -> list[Column]:
@@ -79,7 +86,10 @@ def grid_metrics(grid: Grid, width: Width = "1h") -> DataFrame:
 
 
 def window_metrics(
-    series: DataFrame, width: Width = "1h", columns: Columns = Columns(), few_values: bool = False
+    series: DataFrame,
+    width: Width = "1h",
+    columns: Columns = Columns(),
+    few_values: bool | None = None,
 ) -> DataFrame:
     """The metrics of any series per bucket, from each site's first bucket to its last.
 
@@ -93,9 +103,11 @@ def window_metrics(
         return _metrics_table(periods.withColumn(time, F.col(label).cast("timestamp_ntz")), columns)
 
     micros = width_micros(width)
-    rows, origin = typed_readings(series, columns=columns), F.lit(0)
+    rows = typed_readings(series, columns=columns)
+    origin = F.lit(0)
     if DAY % micros:
-        rows, origin = with_series_span(rows, [site], time, "_first", "_last"), cell_of("_first", DAY)
+        rows = with_series_span(rows, [site], time, "_first", "_last")
+        origin = cell_of("_first", DAY)
     rows = rows.withColumn("_period", origin + floor_to(to_micros(time) - origin, micros))
     buckets = _aggregate(rows, [site, "_period"], columns, few_values)
     if micros < HOUR:
@@ -103,7 +115,7 @@ def window_metrics(
         timed = buckets.withColumn(time, from_micros("_period"))
         grid = Grid.over(timed, CleaningRules(step=width), columns, unique=True)
         return _metrics_table(grid.table(), columns)
-    complete = _add_empty_periods(buckets, [site], micros, columns)
+    complete = fill_holes(buckets, [site], "_period", micros)
     return _metrics_table(complete.withColumn(time, from_micros("_period")), columns)
 
 
@@ -111,7 +123,7 @@ def calendar_metrics(
     series: DataFrame,
     kinds: Sequence[str] = PERIOD_KINDS,
     columns: Columns = Columns(),
-    few_values: bool = False,
+    few_values: bool | None = None,
 ) -> DataFrame:
     """The metrics per week (Monday to Sunday), month, quarter or year, empty periods included.
 
@@ -120,29 +132,14 @@ def calendar_metrics(
     """
     if not kinds or set(kinds) - set(PERIOD_KINDS):
         raise ValueError(f"kinds must be some of {PERIOD_KINDS}, not {kinds}")
-    site, level = columns.site, F.col(columns.level)
-    date = date_of(columns.time)
-    counts = (
-        typed_readings(series, columns=columns)
-        .groupBy(
-            site,
-            F.floor(F.datediff(date, F.expr(_FIRST_MONDAY)) / 7).alias("_week"),
-            (F.year(date) * 12 + F.month(date) - 1).alias("_month"),
-            level,
-        )
-        .agg(F.count(level).alias("_weight"), F.max(columns.maximum).alias("_largest"))
-    )
-    numbers = {kind: F.floor(F.col("_month") / months) for kind, months in _MONTHS_IN.items()}
-    numbers["week"] = F.col("_week")
-    memberships = [
-        F.struct(F.lit(kind).alias("period_kind"), numbers[kind].alias("_period")) for kind in kinds
-    ]
+    series_keys = [columns.site, "period_kind"]
     mean, p95, largest, n_samples = metric_names(columns)
+    total = F.sum(F.col(columns.level) * F.col("_weight"))
     periods = aggregate_with_percentiles(
-        counts.select("*", F.inline(F.array(*memberships))),
-        [site, "period_kind", "_period"],
+        _level_counts_by_period(typed_readings(series, columns=columns), kinds, columns),
+        [*series_keys, "_period"],
         [
-            F.try_divide(F.sum(level * F.col("_weight")), F.sum("_weight")).alias(mean),
+            F.try_divide(total, F.sum("_weight")).alias(mean),
             F.max("_largest").alias(largest),
             F.sum("_weight").alias(n_samples),
         ],
@@ -151,10 +148,9 @@ def calendar_metrics(
         few_values,
         weight="_weight",
     )
-    complete = _add_empty_periods(periods, [site, "period_kind"], 1, columns)
-    return complete.fillna({n_samples: 0}).select(
-        site,
-        "period_kind",
+    complete = fill_holes(periods, series_keys, "_period", 1).fillna({n_samples: 0})
+    return complete.select(
+        *series_keys,
         _period_start(F.col("_period")).alias("period_start"),
         F.date_sub(_period_start(F.col("_period") + 1), 1).alias("period_end"),
         *metric_names(columns),
@@ -162,7 +158,7 @@ def calendar_metrics(
 
 
 def daily_metrics(
-    current: DataFrame, columns: Columns = Columns(), few_values: bool = False
+    current: DataFrame, columns: Columns = Columns(), few_values: bool | None = None
 ) -> DataFrame:
     """``n_readings`` and the metrics for each site and ``obs_date`` that has readings."""
     keys = [columns.site, "obs_date"]
@@ -199,24 +195,30 @@ def _aggregate(
     return aggregate_with_percentiles(rows, keys, measures, columns.level, shares, few_values)
 
 
-def _add_empty_periods(
-    periods: DataFrame, keys: Sequence[str], step: int, columns: Columns
-) -> DataFrame:
-    own = F.col("_period")
-    following = F.lead(own).over(Window.partitionBy(*keys).orderBy(own))
-    reaching = periods.withColumn("_until", F.coalesce(following - step, own))
-    return explode_range(reaching, own, F.col("_until"), step, "_filled").select(
-        *keys,
-        F.col("_filled").alias("_period"),
-        *(F.when(F.col("_filled") == own, F.col(name)).alias(name) for name in metric_names(columns)),
+def _level_counts_by_period(rows: DataFrame, kinds: Sequence[str], columns: Columns) -> DataFrame:
+    """How often each level occurs per site, week and month, repeated for each kind of period."""
+    date = date_of(columns.time)
+    week = F.floor(F.datediff(date, F.expr(_FIRST_MONDAY)) / 7)
+    month = (F.year(date) - F.year(F.expr(_FIRST_MONTH))) * 12 + F.month(date) - 1
+    counts = (
+        rows.withColumns({"_week": week, "_month": month})
+        .groupBy(columns.site, "_week", "_month", columns.level)
+        .agg(F.count(columns.level).alias("_weight"), F.max(columns.maximum).alias("_largest"))
     )
+    numbers = {kind: F.floor(F.col("_month") / months) for kind, months in _MONTHS_IN.items()}
+    numbers["week"] = F.col("_week")
+    memberships = [
+        F.struct(F.lit(kind).alias("period_kind"), numbers[kind].alias("_period")) for kind in kinds
+    ]
+    return counts.select("*", F.inline(F.array(*memberships)))
 
 
 def _period_start(number: Column) -> Column:
+    """The first date of the row's kind of period with this number."""
     number, kind = number.cast("int"), F.col("period_kind")
     start = F.when(kind == "week", F.date_add(F.expr(_FIRST_MONDAY), number * 7))
     for name, months in _MONTHS_IN.items():
-        start = start.when(kind == name, F.add_months(F.expr("DATE '0001-01-01'"), number * months - 12))
+        start = start.when(kind == name, F.add_months(F.expr(_FIRST_MONTH), number * months))
     return start
 
 

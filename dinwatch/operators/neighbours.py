@@ -15,6 +15,8 @@ from dinwatch.plans.lineage import checkpoint
 
 RADIUS_M = 500.0
 
+# Rounding must not put sites that are exactly one radius apart two squares apart.
+_SQUARE_MARGIN = 1.000001
 _OUTERMOST_SQUARE = 2.0**52
 
 
@@ -26,17 +28,15 @@ def neighbour_pairs(
     The map is cut into squares a little wider than the radius, and a site only meets those in its
     own square and the eight around it.
     """
-
-    def square(coordinate: str) -> Column:
-        return F.floor(clamp(F.col(coordinate) / (radius_m * 1.000001), -_OUTERMOST_SQUARE, _OUTERMOST_SQUARE))
-
-    placed = sites.where(is_finite("x_m") & is_finite("y_m")).select(
-        square("x_m"), square("y_m"), columns.site, "x_m", "y_m"
-    )
+    east, north = (_square(name, radius_m * _SQUARE_MARGIN) for name in ("x_m", "y_m"))
+    located = sites.where(is_finite("x_m") & is_finite("y_m"))
+    placed = located.select(east, north, columns.site, "x_m", "y_m")
     visitors = placed.toDF("east", "north", "site_a", "x_a", "y_a")
     for axis in ("east", "north"):
-        visitors = visitors.withColumn(axis, F.explode(F.sequence(F.col(axis) - 1, F.col(axis) + 1)))
-    across, along = F.col("x_a") - F.col("x_b"), F.col("y_a") - F.col("y_b")
+        around = F.sequence(F.col(axis) - 1, F.col(axis) + 1)
+        visitors = visitors.withColumn(axis, F.explode(around))
+    across = F.col("x_a") - F.col("x_b")
+    along = F.col("y_a") - F.col("y_b")
     return (
         visitors.join(placed.toDF("east", "north", "site_b", "x_b", "y_b"), ["east", "north"])
         .select("site_a", "site_b", F.sqrt(across * across + along * along).alias("distance_m"))
@@ -57,11 +57,12 @@ def neighbour_correlation(
     """
     hours = _minute_levels_by_hour(usable, columns)
     shared = (
-        hours.toDF("site_a", "hour", "a")
+        hours.toDF("site_a", "hour", "levels_a")
         .join(neighbour_pairs(sites, radius_m, columns), "site_a")
-        .join(hours.toDF("site_b", "hour", "b"), ["site_b", "hour"])
-        .select("site_a", "site_b", "distance_m", F.inline(F.arrays_zip("a", "b")))
-        .dropna()
+        .join(hours.toDF("site_b", "hour", "levels_b"), ["site_b", "hour"])
+        .select("*", F.explode("levels_a").alias("minute", "a"))
+        .withColumn("b", F.try_element_at("levels_b", F.col("minute")))
+        .where(F.col("b").isNotNull())
     )
     both_vary = F.least(F.max("a") - F.min("a"), F.max("b") - F.min("b")) >= TOLERANCE
     pearson = F.try_divide(F.covar_pop("a", "b"), F.stddev_pop("a") * F.stddev_pop("b"))
@@ -91,7 +92,8 @@ def incident_groups(
 
     An incident is named after its earliest event.
     """
-    site, peak = columns.site, columns.of_level("peak")
+    site = columns.site
+    peak = columns.of_level("peak")
     events = checkpoint(events.select(site, "start_time", "end_time", peak))
     links = _overlaps(events, neighbour_pairs(sites, radius_m, columns), columns).select(
         _event_key("site_a", "start_a").alias("a"), _event_key("site_b", "start_b").alias("b")
@@ -109,17 +111,24 @@ def incident_groups(
         F.count_distinct(site).alias("n_sites"),
         F.max(peak).alias("incident_peak_db"),
     )
-    return members.select("component", site, "start_time").join(incidents, "component").drop("component")
+    return (
+        members.select("component", site, "start_time")
+        .join(incidents, "component")
+        .drop("component")
+    )
+
+
+def _square(coordinate: str, side_m: float) -> Column:
+    return F.floor(clamp(F.col(coordinate) / side_m, -_OUTERMOST_SQUARE, _OUTERMOST_SQUARE))
 
 
 def _minute_levels_by_hour(usable: DataFrame, columns: Columns) -> DataFrame:
-    """Site, hour and an array of its 60 minute levels, so that joins move a sixtieth of the rows."""
+    """Site, hour and a map from minute to level, so that joins move a sixtieth of the rows."""
     entry = F.struct(F.minute(columns.time), columns.of_level("mean"))
     return (
         resample(usable, "1min", columns)
         .groupBy(columns.site, start_of(columns.time, HOUR))
-        .agg(F.map_from_entries(F.collect_list(entry)).alias("levels"))
-        .withColumn("levels", F.expr("transform(sequence(0, 59), m -> try_element_at(levels, m))"))
+        .agg(F.map_from_entries(F.collect_list(entry)))
     )
 
 
@@ -131,7 +140,8 @@ def _overlaps(events: DataFrame, pairs: DataFrame, columns: Columns) -> DataFram
     hourly = spread_over_cells(events, "start_time", "end_time", HOUR).select(
         CELL, columns.site, "start_time", "end_time", columns.of_level("peak")
     )
-    later_start, earlier_end = F.greatest("start_a", "start_b"), F.least("end_a", "end_b")
+    later_start = F.greatest("start_a", "start_b")
+    earlier_end = F.least("end_a", "end_b")
     # Two events can share several hours. They are paired in the one where their overlap begins.
     return (
         hourly.toDF(CELL, "site_a", "start_a", "end_a", "peak_a_db")

@@ -36,11 +36,32 @@ def day_evening_night_levels(usable: DataFrame, columns: Columns = Columns()) ->
     return days.withColumn("lden_db", decibels(rated))
 
 
+def statistical_levels(
+    usable: DataFrame, columns: Columns = Columns(), few_values: bool | None = None
+) -> DataFrame:
+    """Per site and date: the energy mean, and the levels exceeded by 10, 50 and 90 percent.
+
+    ``l90_db`` is the background and ``l10_db`` the intruding noise. The traffic noise index,
+    ``tni_db``, weighs the distance between the two, because fluctuation annoys more than loudness.
+    """
+    loud, quiet = F.col("l10_db"), F.col("l90_db")
+    days = aggregate_with_percentiles(
+        usable.withColumn("obs_date", date_of(columns.time)),
+        [columns.site, "obs_date"],
+        [F.count("*").alias("n_samples"), decibels(F.avg(energy(columns.level))).alias("leq_db")],
+        columns.level,
+        {"l10_db": 0.9, "l50_db": 0.5, "l90_db": 0.1},
+        few_values,
+    )
+    return days.withColumn("tni_db", 4 * (loud - quiet) + quiet - 30)
+
+
 def weekly_profile(
-    usable: DataFrame, columns: Columns = Columns(), few_values: bool = False
+    usable: DataFrame, columns: Columns = Columns(), few_values: bool | None = None
 ) -> DataFrame:
     """The usual, quiet and loud level per site, weekday (1 is Monday) and hour of the day."""
-    time, mean = columns.time, columns.of_level("mean")
+    time = columns.time
+    mean = columns.of_level("mean")
     slots = {"day_of_week": F.weekday(date_of(time)) + 1, "hour_of_day": F.hour(time)}
     return aggregate_with_percentiles(
         usable.withColumns(slots),
@@ -67,7 +88,9 @@ def unusual_hours(
 
     This catches long loud or quiet spells, which a short rolling threshold adapts to.
     """
-    site, time, mean = columns.site, columns.time, columns.of_level("mean")
+    site = columns.site
+    time = columns.time
+    mean = columns.of_level("mean")
     same_hour_before = (
         Window.partitionBy(site, F.hour(time))
         .orderBy(F.unix_date(date_of(time)))
@@ -95,7 +118,9 @@ def unusual_hours(
     )
 
 
-def daily_cycle_fit(usable: DataFrame, min_hours: int = 12, columns: Columns = Columns()) -> DataFrame:
+def daily_cycle_fit(
+    usable: DataFrame, min_hours: int = 12, columns: Columns = Columns()
+) -> DataFrame:
     """Fit ``base_db + sin_db * sin(a) + cos_db * cos(a)`` per site, ``a`` being the time of day.
 
     One aggregate collects the moments, and the normal equations are solved in closed form. Sites

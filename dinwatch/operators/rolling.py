@@ -1,21 +1,17 @@
-"""Moving statistics of the level."""
+"""Mean and deviation of the level over a site's last rows."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dinwatch.config import Columns, check_window
 from dinwatch.functions.levels import nan_to_null
-from dinwatch.functions.times import HOUR, Width, to_micros, width_micros
+from dinwatch.functions.times import Width
 from dinwatch.operators.grid import Grid
 from dinwatch.plans.blocks import Blocked, block_series
-from dinwatch.plans.frames import when_enough, with_frame_stats
-from dinwatch.plans.slices import SLICE, carry_across, own_columns, rows_so_far, slice_by_time
-
-_HALF_LIVES_PER_SLICE = 4
-# After this many half-lives a weight is too small to change a double.
-_HALF_LIVES_REMEMBERED = 72
+from dinwatch.plans.frames import with_frame_stats
+from dinwatch.plans.slices import own_columns
 
 
 def add_rolling_stats(
@@ -25,23 +21,26 @@ def add_rolling_stats(
     step: Width | None = None,
     level_bound: float | None = None,
     count_as: str | None = None,
+    ordered: bool = False,
 ) -> DataFrame:
     """Add the mean and sample deviation of the level over each site's last ``window`` rows.
 
     A row without a level takes a place in the frame but gives no value. Both statistics are null
     unless a third of the frame, and at least 3 rows, have values. ``count_as`` names an extra
-    column for their number.
+    column for their number, and ``ordered`` sorts the result by site and time.
 
     Two hints make this faster: ``step`` if the table is on a regular grid, and ``level_bound`` if
     no level has a larger magnitude.
     """
     check_window(window)
+    site, time = columns.site, columns.time
     present = series.withColumn(columns.level, nan_to_null(columns.level))
-    blocked = block_series(present, columns.site, [columns.time], step, before=window - 1)
-    rows = with_rolling_columns(blocked, window, columns, level_bound).own_rows(columns.time)
+    blocked = block_series(present, site, [time], step, before=window - 1, ranged=ordered)
+    rows = with_rolling_columns(blocked, window, columns, level_bound).own_rows(time)
     counts = [F.col("_n_values").alias(count_as)] if count_as else []
     kept = own_columns(series.drop(*columns.rolling(window)))
-    return rows.select(*kept, *counts, *columns.rolling(window))
+    rows = rows.select(*kept, *counts, *columns.rolling(window))
+    return rows.sortWithinPartitions(site, time) if ordered else rows
 
 
 def rolling_stats(grid: Grid, window: int = 15) -> DataFrame:
@@ -60,56 +59,4 @@ def with_rolling_columns(
     """Add the rolling statistics to blocks that have ``window - 1`` steps of context."""
     series, [stats] = with_frame_stats(series, columns.level, [window], level_bound)
     names = ("_n_values", *columns.rolling(window))
-    return series.with_columns(**dict(zip(names, when_enough(stats, window))))
-
-
-def smooth_by_elapsed_time(
-    usable: DataFrame, half_life: Width = "15min", columns: Columns = Columns()
-) -> DataFrame:
-    """Add ``smoothed_db``, a moving level whose memory halves with every ``half_life`` of time.
-
-    Each reading moves the level towards its own by the share that has faded since the previous
-    reading. Unrolled, that recurrence is a sum of contributions that all fade at the same rate. So
-    a running sum gives it within a slice of time, and earlier slices count through their totals.
-    """
-    half = width_micros(half_life)
-    level, now, first = F.col(columns.level), F.col("_now"), F.col("_first")
-
-    def faded(earlier: Column, later: Column) -> Column:
-        return F.pow(F.lit(0.5), (later - earlier) / half)
-
-    def at_first_reading(slices: WindowSpec) -> dict[str, Column]:
-        """The contribution of a slice's first reading plus the faded totals of earlier slices."""
-        ordered = slices.orderBy(first)
-        kept = F.coalesce(faded(F.lag("_last").over(ordered), first), F.lit(0.0))
-        opening = F.col("_level") * (1 - kept)
-        total = F.struct(first.alias("time"), (opening + F.col("_rest")).alias("total"))
-        remembered = ordered.rangeBetween(-_HALF_LIVES_REMEMBERED * half, -1)
-        return {
-            "_opening": F.aggregate(
-                F.collect_list(total).over(remembered),
-                opening,
-                lambda value, earlier: value + earlier["total"] * faded(earlier["time"], first),
-            )
-        }
-
-    # Within a slice, every contribution is expressed as a value at the time of its first reading.
-    within = Window.partitionBy(SLICE, columns.site).orderBy(columns.time)
-    added = level * (1 - faded(F.col("_previous"), now)) * faded(now, first)
-    rows = (
-        slice_by_time(usable, columns.time, min(HOUR, half * _HALF_LIVES_PER_SLICE))
-        .withColumn("_now", to_micros(columns.time))
-        .withColumns({"_previous": F.lag(now).over(within), "_first": F.min(now).over(rows_so_far(within))})
-        .withColumn("_added", F.coalesce(added, F.lit(0.0)))
-        .withColumn("_sum", F.sum("_added").over(rows_so_far(within)))
-    )
-    summary = {
-        "_first": F.min(now),
-        "_last": F.max(now),
-        "_level": F.min_by(level, now),
-        "_rest": F.sum("_added"),
-    }
-    smoothed = (F.col("_opening") + F.col("_sum")) * faded(first, now)
-    return carry_across(rows, [columns.site], summary, at_first_reading).select(
-        *own_columns(usable), smoothed.alias("smoothed_db")
-    )
+    return series.with_columns(**dict(zip(names, stats)))

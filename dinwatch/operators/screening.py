@@ -123,7 +123,8 @@ def usable_readings(
     sliced: bool = False,
 ) -> DataFrame:
     """The current readings that still have a level."""
-    return current_readings(readings, rules, columns, sliced).where(F.col(columns.level).isNotNull())
+    current = current_readings(readings, rules, columns, sliced)
+    return current.where(F.col(columns.level).isNotNull())
 
 
 def judged_readings(

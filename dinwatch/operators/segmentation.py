@@ -57,15 +57,18 @@ def _segmenter(min_shift_db: float, min_dates: int) -> Callable[..., Column]:
         left = np.arange(min_dates, len(levels) - min_dates + 1)
         if not left.size:
             return None
-        right, centred = len(levels) - left, levels - levels.mean()
+        right = len(levels) - left
+        centred = levels - levels.mean()
         left_mean = np.cumsum(centred)[left - 1] / left
         right_mean = (centred.sum() - left_mean * left) / right
         residual = centred @ centred - left * left_mean**2 - right * right_mean**2
         best = np.argmin(residual.round(6))
-        return left[best] if abs(left_mean[best] - right_mean[best]).round(6) > min_shift_db else None
+        shift = abs(left_mean[best] - right_mean[best]).round(6)
+        return left[best] if shift > min_shift_db else None
 
     def segment_starts(levels: np.ndarray) -> np.ndarray:
-        starts, pending = np.zeros(len(levels), dtype=np.int32), [(0, len(levels))]
+        starts = np.zeros(len(levels), dtype=np.int32)
+        pending = [(0, len(levels))]
         while pending:
             start, stop = pending.pop()
             if cut := best_cut(levels[start:stop]):

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from dinwatch.config import Columns
 from dinwatch.functions.times import MINUTE, date_of, start_of
-from dinwatch.operators.areas import with_register_columns
+from dinwatch.operators.districts import with_register_columns
 from dinwatch.operators.screening import typed_readings
 
 # A summary rounds levels to a tenth of a decibel: at most 901 bins, and an error of 0.05 dB.
@@ -87,6 +87,9 @@ def approx_coverage_counts(readings: DataFrame, columns: Columns = Columns()) ->
         .groupBy("period_kind", "period_start")
         .agg(
             F.sum("n_rows").alias("n_rows"),
-            *(F.theta_sketch_estimate(F.theta_union_agg(name, _SKETCH_BITS)).alias(name) for name in items),
+            *(
+                F.theta_sketch_estimate(F.theta_union_agg(name, _SKETCH_BITS)).alias(name)
+                for name in items
+            ),
         )
     )

@@ -12,10 +12,17 @@ from pyspark.sql import functions as F
 from dinwatch.config import Columns
 from dinwatch.functions.draws import Draws
 from dinwatch.functions.names import column
-from dinwatch.functions.times import Width, day_angle, from_micros, to_micros, whole_div, width_micros
+from dinwatch.functions.times import (
+    Width,
+    day_angle,
+    from_micros,
+    to_micros,
+    whole_div,
+    width_micros,
+)
 from dinwatch.plans.intervals import explode_range
 
-_PERIODS_PER_TASK_ROW = 1440
+_PERIODS_PER_STRETCH = 1440
 
 
 @dataclass(frozen=True)
@@ -52,36 +59,32 @@ def quiet_readings(
     columns: Columns = Columns(),
 ) -> DataFrame:
     """``periods`` readings for each row of ``sites``: a daily cycle with noise, all flagged OK."""
-    if periods < 1:
-        raise ValueError("periods must be at least 1")
-    site, time, last = columns.site, columns.time, F.lit(periods - 1).cast("long")
-    # Stretches are dealt out before they are unfolded, so one long series still uses every core.
-    stretches = explode_range(sites.select(site), F.lit(0), last, _PERIODS_PER_TASK_ROW, "first")
-    tasks = int(sites.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    stop = F.least(F.col("first") + (_PERIODS_PER_TASK_ROW - 1), last)
-    slots = stretches.repartition(tasks, site, "first").withColumn("slot", F.explode(F.sequence("first", stop)))
-    origin = to_micros(F.lit(start.isoformat()).cast("timestamp_ntz"))
-
+    site, time = columns.site, columns.time
     draws = Draws(scape.seed, (site, time))
-    cycle = F.cos(day_angle(time) - F.pi() * (scape.loudest_hour / 12)) * scape.swing_db
     base = _by_site(site, scape.offset_db_by_site, 0.0) + scape.base_db
+    cycle = F.cos(day_angle(time) - F.pi() * (scape.loudest_hour / 12)) * scape.swing_db
+    crest = draws.uniform("maximum", *scape.maximum_above_db)
     return (
-        slots.select(from_micros(origin + F.col("slot") * width_micros(step)).alias(time), site)
+        _schedule(sites, start, periods, step, columns)
         .withColumn(columns.level, base + cycle + draws.normal("noise", scape.noise_db))
-        .withColumn(columns.maximum, F.col(columns.level) + draws.uniform("maximum", *scape.maximum_above_db))
+        .withColumn(columns.maximum, F.col(columns.level) + crest)
         .withColumn(columns.flag, F.lit("OK"))
     )
 
 
 def plan_bursts(
-    series: DataFrame, step: Width = "1min", scape: Soundscape = Soundscape(), columns: Columns = Columns()
+    series: DataFrame,
+    step: Width = "1min",
+    scape: Soundscape = Soundscape(),
+    columns: Columns = Columns(),
 ) -> DataFrame:
     """The bursts that ``inject_bursts`` adds: site, ``start_time``, ``n_rows`` and ``height_db``.
 
     A burst that would outlast its series is shortened.
     """
     site, micros = columns.site, width_micros(step)
-    first, last = to_micros(F.min(columns.time)), to_micros(F.max(columns.time))
+    first = to_micros(F.min(columns.time))
+    last = to_micros(F.max(columns.time))
     numbers = F.array_repeat(F.lit(0), _by_site(site, scape.bursts_by_site, scape.bursts))
     bursts = (
         series.groupBy(site)
@@ -101,10 +104,15 @@ def plan_bursts(
 
 
 def inject_bursts(
-    series: DataFrame, step: Width = "1min", scape: Soundscape = Soundscape(), columns: Columns = Columns()
+    series: DataFrame,
+    step: Width = "1min",
+    scape: Soundscape = Soundscape(),
+    columns: Columns = Columns(),
 ) -> DataFrame:
-    """Raise both levels of a regular series by bursts that rise in a straight line. Overlaps add up."""
-    keys, row, last_row = [columns.time, columns.site], F.col("row"), F.col("n_rows") - 1
+    """Raise both levels of a regular series by steadily rising bursts. Overlaps add up."""
+    keys = [columns.time, columns.site]
+    row = F.col("row")
+    last_row = F.col("n_rows") - 1
     opening = scape.burst_opening_share
     share = row / F.greatest(last_row, F.lit(1)) * (1 - opening) + opening
     boosts = (
@@ -116,7 +124,8 @@ def inject_bursts(
     )
     boost = F.coalesce("_boost", F.lit(0.0))
     raised = {name: F.col(name) + boost for name in (columns.level, columns.maximum)}
-    return series.join(boosts, keys, "left").withColumns(raised).select(*map(column, series.columns))
+    boosted = series.join(boosts, keys, "left").withColumns(raised)
+    return boosted.select(*map(column, series.columns))
 
 
 def inject_faults(
@@ -158,6 +167,26 @@ def synthesize_readings(
     )
 
 
+def _schedule(
+    sites: DataFrame, start: datetime, periods: int, step: Width, columns: Columns
+) -> DataFrame:
+    """The time and site of every reading."""
+    if periods < 1:
+        raise ValueError("periods must be at least 1")
+    last = F.lit(periods - 1).cast("long")
+    stop = F.least(F.col("first") + (_PERIODS_PER_STRETCH - 1), last)
+    origin = to_micros(F.lit(start.isoformat()).cast("timestamp_ntz"))
+    time = from_micros(origin + F.col("period") * width_micros(step))
+    tasks = int(sites.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # Stretches are dealt out before they are unfolded, so one long series still uses every core.
+    return (
+        explode_range(sites.select(columns.site), F.lit(0), last, _PERIODS_PER_STRETCH, "first")
+        .repartition(tasks, columns.site, "first")
+        .withColumn("period", F.explode(F.sequence("first", stop)))
+        .select(time.alias(columns.time), columns.site)
+    )
+
+
 def _by_site(site: str, values: Mapping[str, float], default: float) -> Column:
     named = [F.when(F.col(site) == name, value) for name, value in values.items()]
     return F.coalesce(*named, F.lit(default))

@@ -12,11 +12,11 @@ from pyspark.sql import functions as F
 from dinwatch.config import Columns, check_window
 from dinwatch.functions.levels import above
 from dinwatch.functions.times import DAY
-from dinwatch.operators.areas import with_register_columns
 from dinwatch.operators.detection import collapse_events
+from dinwatch.operators.districts import with_register_columns
 from dinwatch.operators.grid import Grid
 from dinwatch.plans.blocks import Blocked
-from dinwatch.plans.frames import when_enough, with_frame_stats
+from dinwatch.plans.frames import with_frame_stats
 from dinwatch.plans.intervals import CELL, join_on_keys, spread_over_cells
 from dinwatch.plans.latest import top_per_group
 from dinwatch.plans.lineage import checkpoint
@@ -33,10 +33,13 @@ def threshold_sweep(
     The grid is shuffled and sorted once. A row is only repeated for the thresholds it exceeds, and
     a run for the minimum durations it meets.
     """
-    windows, min_durations = sorted(set(windows)), sorted(set(min_durations))
+    windows = sorted(set(windows))
+    min_durations = sorted(set(min_durations))
     k_sigmas = sorted(set(map(float, k_sigmas)))
     check_window(windows[0])
-    runs = collapse_events(_exceeded_thresholds(grid, windows, k_sigmas), min_durations[0], grid.columns)
+    runs = collapse_events(
+        _exceeded_thresholds(grid, windows, k_sigmas), min_durations[0], grid.columns
+    )
     settings = ["window_min", "k_sigma", "min_duration_min"]
     found = (
         runs.withColumn("min_duration_min", F.explode(F.lit(min_durations)))
@@ -57,11 +60,15 @@ def threshold_sweep(
     return tried.join(found, settings, "left").fillna(0, ["n_events", "n_sites", "event_minutes"])
 
 
-def recall_by_source(events: DataFrame, labels: DataFrame, columns: Columns = Columns()) -> DataFrame:
+def recall_by_source(
+    events: DataFrame, labels: DataFrame, columns: Columns = Columns()
+) -> DataFrame:
     """Per ``source_class``: the share of listeners' intervals that overlap a detected event."""
     label = [columns.site, "heard_from", "heard_to", "source_class"]
     intervals = labels.select(columns.site, "start_time", "end_time", "source_class").toDF(*label)
-    overlap = (F.col("start_time") <= F.col("heard_to")) & (F.col("end_time") >= F.col("heard_from"))
+    overlap = (F.col("start_time") <= F.col("heard_to")) & (
+        F.col("end_time") >= F.col("heard_from")
+    )
     matches = join_on_keys(
         spread_over_cells(intervals.dropna().distinct(), "heard_from", "heard_to", DAY),
         spread_over_cells(events, "start_time", "end_time", DAY),
@@ -96,7 +103,9 @@ def listening_sample(
     return (
         top_per_group(typed, ["area_type"], lots, size, "pick_no")
         .join(totals, "area_type")
-        .select("area_type", "pick_no", "n_events", *identity, "duration_min", columns.of_level("peak"))
+        .select(
+            "area_type", "pick_no", "n_events", *identity, "duration_min", columns.of_level("peak")
+        )
     )
 
 
@@ -107,8 +116,7 @@ def _exceeded_thresholds(grid: Grid, windows: Sequence[int], k_sigmas: Sequence[
     series, frames = with_frame_stats(series, level, windows, grid.level_bound)
     cells = []
     for window, frame in zip(windows, frames):
-        _, mean, std = when_enough(frame, window)
-        cells += [F.lit(window), mean, std]
+        cells += [F.lit(window), frame.mean, frame.std]
     per_window = F.stack(F.lit(len(windows)), *cells).alias("window_min", "_mean", "_std")
     rows = (
         series.rows.select("*", per_window)

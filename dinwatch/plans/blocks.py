@@ -77,8 +77,14 @@ class Blocked:
         """The same rows with columns added or replaced."""
         return self.with_rows(self.rows.withColumns(columns))
 
-    def gathered(self) -> Blocked:
-        """Shuffle the rows into their blocks now, before working columns make them wider."""
+    def gathered(self, ranged: bool = False) -> Blocked:
+        """Shuffle the rows into their blocks now, before working columns make them wider.
+
+        With ``ranged``, each partition gets a range of keys and blocks. Sorting a result within its
+        partitions then orders it as a whole, which spares a sorted output a shuffle of its own.
+        """
+        if ranged:
+            return self.with_rows(self.rows.repartitionByRange(*self.keys, BLOCK))
         return self.with_rows(self.rows.repartition(*self.group))
 
     def own_rows(self, time: str) -> DataFrame:
@@ -117,16 +123,18 @@ def block_series(
     step: Width | None,
     before: int = 0,
     after: int = 0,
+    ranged: bool = False,
 ) -> Blocked:
     """Block by time if the step is known, which saves a shuffle, and by position otherwise."""
     rows = rows.where(F.col(key).isNotNull() & F.col(order[0]).isNotNull())
     if step is None:
-        return block_by_position(rows, [key], order, before, after).gathered()
-    return block_by_time(rows, [key], order[0], width_micros(step), before, after).gathered()
+        return block_by_position(rows, [key], order, before, after).gathered(ranged)
+    return block_by_time(rows, [key], order[0], width_micros(step), before, after).gathered(ranged)
 
 
 def _with_context(series: Blocked, before: int, after: int) -> Blocked:
     tick = F.col(TICK)
-    series = replace(series, size=max(series.size, BLOCK_PER_CONTEXT * (before + after)), before=before)
+    size = max(series.size, BLOCK_PER_CONTEXT * (before + after))
+    series = replace(series, size=size, before=before)
     blocks = series.blocks_between(tick - after * series.step, tick + before * series.step)
     return series.with_columns(**{BLOCK: blocks})

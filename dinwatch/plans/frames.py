@@ -1,10 +1,13 @@
 """Count, mean and sample deviation over a trailing frame.
 
-Spark evaluates a sliding frame afresh for every row, so its cost grows with the frame. Values of
-bounded size, such as cleaned decibels, take a route whose cost does not: a frame's sums are the
-difference of two running sums. Those are kept in integers, as two digits of a fixed-point number
-with ten decimals, so that nothing is lost in the subtraction and a result does not depend on where
-its block began. Either way a frame of equal values has exactly that mean and deviation 0.
+Short frames use Spark's own sliding aggregates. Spark evaluates those afresh for every row, so
+their cost grows with the frame. Long frames over bounded values, such as cleaned decibels,
+therefore take their sums as the difference of two running sums. These are kept in integers, as the
+high and low part of a number with ten decimals, so that the subtraction loses nothing and a result
+does not depend on where its block began.
+
+Either way, a frame of equal values has exactly that mean and deviation 0. Otherwise rounding could
+lift a stuck meter above its own mean.
 """
 
 from __future__ import annotations
@@ -20,16 +23,18 @@ from dinwatch.functions.times import whole_div
 from dinwatch.plans.blocks import BLOCK, TICK, Blocked
 from dinwatch.plans.slices import rows_so_far
 
+# Up to this many rows, sliding aggregates are as fast as running sums.
+SHORT_FRAME = 20
+
 # Within these limits the running sums of squares stay below 2**63.
 _LARGEST_VALUE = 200.0
 _LARGEST_BLOCK = 2_000_000
 # Beyond this frame length the products of two sums do not, and are taken as decimals.
 _LONGEST_PLAIN_FRAME = 1500
 
+# A value is (high * _BASE + low) / _UNIT.
 _UNIT = 10**10
 _BASE = 10**6
-_FRAME_SCALE = 2**30
-
 _TOTALS = {
     "_n": "count(_high)",
     "_sum_high": "sum(_high)",
@@ -39,6 +44,8 @@ _TOTALS = {
     "_sum_low2": "sum(_low * _low)",
 }
 
+_FRAME_SCALE = 2**30
+
 
 class FrameStats(NamedTuple):
     """Statistics of the present values in each row's frame."""
@@ -60,17 +67,20 @@ def with_frame_stats(
 ) -> tuple[Blocked, list[FrameStats]]:
     """For each window, statistics of ``value`` over that many steps up to and including a row's.
 
-    A window may be a column that is constant within a series. ``bound`` is the largest magnitude
-    of a value, if it is known. The returned expressions apply to the returned rows.
+    Mean and deviation are null unless a third of the frame, and at least 3 rows, have values.
+    A single window may be a column that is constant within a series. ``bound`` is the largest
+    magnitude of a value, if it is known. The returned expressions apply to the returned rows.
     """
     frames = [_frame_order(series, window) for window in windows]
-    if bound is not None and bound <= _LARGEST_VALUE and series.size <= _LARGEST_BLOCK:
-        return _from_running_sums(series, value, frames)
-    return _from_sliding_frames(series, value, frames)
+    sums_fit = bound is not None and bound <= _LARGEST_VALUE and series.size <= _LARGEST_BLOCK
+    compute = (
+        _from_running_sums if sums_fit and series.before >= SHORT_FRAME else _from_sliding_frames
+    )
+    series, stats = compute(series, value, frames)
+    return series, list(map(_when_enough, stats, windows))
 
 
-def when_enough(stats: FrameStats, window: Column | int) -> FrameStats:
-    """Blank mean and deviation unless a third of the frame, and at least 3 rows, have values."""
+def _when_enough(stats: FrameStats, window: Column | int) -> FrameStats:
     enough = stats.count >= F.greatest(F.lit(SHORTEST_WINDOW), whole_div(F.lit(window), 3))
     return FrameStats(stats.count, F.when(enough, stats.mean), F.when(enough, stats.std))
 
@@ -87,12 +97,11 @@ def _frame_order(series: Blocked, window: Column | int) -> _Frame:
 def _from_sliding_frames(
     series: Blocked, value: str, frames: Sequence[_Frame]
 ) -> tuple[Blocked, list[FrameStats]]:
+    aggregates = {"_count": F.count, "_mean": F.avg, "_std": F.stddev_samp, "_largest": F.max}
     columns, stats = {}, []
     for index, (order, reach) in enumerate(frames):
-        own = {
-            f"_{aggregate.__name__}_{index}": aggregate(value).over(order.rangeBetween(1 - reach, 0))
-            for aggregate in (F.count, F.avg, F.stddev_samp, F.max)
-        }
+        frame = order.rangeBetween(1 - reach, 0)
+        own = {f"{name}_{index}": of(value).over(frame) for name, of in aggregates.items()}
         count, mean, std, largest = map(F.col, own)
         stats.append(FrameStats(count, F.when(std == 0, largest).otherwise(mean), std))
         columns |= own
@@ -103,26 +112,25 @@ def _from_running_sums(
     series: Blocked, value: str, frames: Sequence[_Frame]
 ) -> tuple[Blocked, list[FrameStats]]:
     fixed = _fixed_point(f"`{value}`")
-    digits = {"_high": F.expr(f"{fixed} div {_BASE}"), "_low": F.expr(f"{fixed} % {_BASE}")}
-    totals = {name: F.expr(total) for name, total in _TOTALS.items()}
+    parts = {"_high": F.expr(f"{fixed} div {_BASE}"), "_low": F.expr(f"{fixed} % {_BASE}")}
     so_far = rows_so_far(frames[0].order)
-    columns = {name: total.over(so_far) for name, total in totals.items()}
-    columns["_latest"] = F.last(value, ignorenulls=True).over(so_far)
-    for index, (order, reach) in enumerate(frames):
-        expired = order.rangeBetween(Window.unboundedPreceding, -reach)
-        columns |= {f"{name}_{index}": total.over(expired) for name, total in totals.items()}
+    running = {name: F.expr(total).over(so_far) for name, total in _TOTALS.items()}
+    running["_latest"] = F.last(value, ignorenulls=True).over(so_far)
 
     exact = "bigint" if series.before < _LONGEST_PLAIN_FRAME else "decimal(19, 0)"
-    sums = {
-        f"{name}_{index}": F.expr(f"cast({name} - nvl({name}_{index}, 0) AS {exact})")
-        for index in range(len(frames))
-        for name in totals
-    }
-    stats = [_stats_of_sums(*(f"{name}_{index}" for name in totals)) for index in range(len(frames))]
-    return series.with_columns(**digits).with_columns(**columns).with_columns(**sums), stats
+    in_frame, stats = {}, []
+    for index, (order, reach) in enumerate(frames):
+        expired = order.rangeBetween(Window.unboundedPreceding, -reach)
+        names = {name: f"{name}_{index}" for name in _TOTALS}
+        for name, own in names.items():
+            running[f"{own}_expired"] = F.expr(_TOTALS[name]).over(expired)
+            in_frame[own] = F.expr(f"cast({name} - nvl({own}_expired, 0) AS {exact})")
+        stats.append(_stats_of_sums(*names.values()))
+    return series.with_columns(**parts).with_columns(**running).with_columns(**in_frame), stats
 
 
 def _stats_of_sums(n: str, high: str, low: str, high2: str, mixed: str, low2: str) -> FrameStats:
+    # This is n times the sum of squares minus the square of the sum, one power of _BASE at a time.
     spread = (
         f"({n} * {high2} - {high} * {high}) * {_BASE**2}D"
         f" + ({n} * {mixed} - {high} * {low}) * {2 * _BASE}D"

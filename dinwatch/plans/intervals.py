@@ -1,10 +1,10 @@
-"""Interval joins as equi-joins on cells of time, each named by its start."""
+"""Unfolding ranges, and interval joins as equi-joins on cells of time named by their start."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dinwatch.functions.times import cell_of, from_micros, start_of
@@ -26,6 +26,20 @@ def explode_range(rows: DataFrame, first: Column, last: Column, step: int, name:
     return strides.withColumn(name, values).drop("_stride")
 
 
+def fill_holes(rows: DataFrame, keys: Sequence[str], number: str, step: int) -> DataFrame:
+    """Add a row of nulls for each value of ``number`` that a series skips.
+
+    One task sees a whole series, so this is for summaries with at most a row per hour.
+    """
+    own = F.col(number)
+    following = F.lead(own).over(Window.partitionBy(*keys).orderBy(own))
+    reaching = rows.withColumn("_until", F.coalesce(following - step, own))
+    filled = explode_range(reaching, own, F.col("_until"), step, "_filled")
+    others = [name for name in rows.columns if name not in (*keys, number)]
+    values = {name: F.when(F.col("_filled") == own, F.col(name)) for name in others}
+    return filled.withColumns({**values, number: F.col("_filled")}).select(*rows.columns)
+
+
 def spread_over_cells(intervals: DataFrame, start: str, end: str, width: int) -> DataFrame:
     """Repeat each interval for every cell that it touches. Open and reversed ones touch none."""
     proper = intervals.where(F.col(start) <= F.col(end))

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from dinwatch.functions.names import column
+from dinwatch.functions.names import column, named
 
 
 def latest_per_key(
@@ -24,9 +24,7 @@ def latest_per_key(
     order = column(version[0]) if len(version) == 1 else F.struct(*map(column, version))
     values = {name: F.max_by(column(name), order) for name in rows.columns if name not in keys}
     values.update(overrides)
-    latest = rows.groupBy(*map(column, keys)).agg(
-        *(value.alias(name) for name, value in values.items())
-    )
+    latest = rows.groupBy(*map(column, keys)).agg(*named(values))
     return latest.select(*map(column, dict.fromkeys([*rows.columns, *overrides])))
 
 

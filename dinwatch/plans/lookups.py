@@ -1,16 +1,29 @@
-"""Joining a lookup table where adaptive execution cannot help, as in a stateful stream."""
+"""Broadcasts behind a measurement, where adaptive execution cannot help.
+
+It is off in a stateful stream. Elsewhere it only learns that a computed table is small after the
+other side of the join has been shuffled.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dinwatch.plans.lineage import checkpoint
+
 BROADCAST_BYTES = 64 * 2**20
 
 _SALTS = 32
 _BYTES_PER_FIELD = 16
 
 
+def broadcast_if_small(numbers: DataFrame, max_bytes: int = BROADCAST_BYTES) -> DataFrame:
+    """Compute a table of numbers now, and mark it for broadcast only if it turns out small."""
+    numbers = checkpoint(numbers)
+    fits = numbers.count() * len(numbers.columns) * _BYTES_PER_FIELD <= max_bytes
+    return F.broadcast(numbers) if fits else numbers
+
+
 def join_lookup(
     rows: DataFrame, lookup: DataFrame, key: str, spread_by: str, max_bytes: int = BROADCAST_BYTES
 ) -> DataFrame:

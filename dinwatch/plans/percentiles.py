@@ -14,20 +14,25 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from dinwatch.plans.lineage import checkpoint
 from dinwatch.plans.slices import all_rows, rows_so_far
 
 FEW_VALUES = 50_000
 
+# Groups are measured in this many bundles, which can only overstate their number of values.
+_GROUPS_MEASURED = 256
 _BINS_PER_E_FOLD = 1024
 
 
-def has_few_values(rows: DataFrame, value: Column | str) -> bool:
-    """Whether the whole table has few enough distinct values for one task to hold them.
+def has_few_values(rows: DataFrame, value: Column | str, per: str | None = None) -> bool:
+    """Whether the table, or each group ``per`` a column, has few enough distinct values for a task.
 
-    This runs a job. Ask it of a stored table, where it scans one column, rather than of a derived
-    one: dropping rows never adds values.
+    This runs a job. It is cheapest on a stored table, and its answer also holds for any table that
+    is derived by dropping rows.
     """
-    return rows.agg(F.approx_count_distinct(value)).first()[0] <= FEW_VALUES
+    groups = [F.pmod(F.hash(per), F.lit(_GROUPS_MEASURED))] if per else []
+    counts = rows.groupBy(*groups).agg(F.approx_count_distinct(value).alias("n_values"))
+    return all(group.n_values <= FEW_VALUES for group in counts.collect())
 
 
 def aggregate_with_percentiles(
@@ -36,14 +41,17 @@ def aggregate_with_percentiles(
     measures: Sequence[Column],
     value: str,
     shares: Mapping[str, float],
-    few_values: bool = False,
+    few_values: bool | None = None,
     weight: str | None = None,
 ) -> DataFrame:
     """Group by non-null ``keys``; compute ``measures`` and a percentile for each of ``shares``.
 
-    ``few_values`` promises that no group has more than ``FEW_VALUES`` distinct values. ``weight``
-    names a column that says how often each row counts.
+    ``few_values`` says whether every group has at most ``FEW_VALUES`` distinct values. Unless it is
+    given, a pass over the rows finds out. ``weight`` names a column that says how often each row
+    counts.
     """
+    if few_values is None:
+        few_values = has_few_values(rows, value)
     times = F.col(weight) if weight else F.lit(1)
     if not few_values:
         ranked = _ranked_percentiles(rows, keys, value, shares, times)
@@ -57,7 +65,7 @@ def _ranked_percentiles(
     rows: DataFrame, keys: Sequence[str], value: str, shares: Mapping[str, float], times: Column
 ) -> DataFrame:
     number = F.col(value)
-    counts = (
+    counts = checkpoint(
         rows.where(number.isNotNull())
         .groupBy(*keys, value)
         .agg(F.sum(times).alias("_count"))

@@ -33,20 +33,24 @@ class Repeats:
     version: str | None
 
     def thin_out(self, rows: DataFrame) -> DataFrame:
-        """Drop the repeats in crowded hours, and give each row a slice: its hour or there, minute."""
+        """Drop the repeats in crowded hours. Slice those by the minute and the rest by the hour."""
         hourly = rows.withColumn(SLICE, start_of(self.time, HOUR))
         hour = F.xxhash64(self.key, SLICE)
         counts = hourly.groupBy(hour.alias("_hour")).count().where(F.col("count") > CROWDED_ROWS)
         crowded = F.broadcast(counts.orderBy(F.desc("count"), "_hour").limit(_MOST_CROWDED))
         listed, keys = hour == F.col("_hour"), [self.time, self.key]
         busy = hourly.join(crowded, listed, "left_semi")
-        thinned = latest_per_key(busy, keys, [self.version]) if self.version else only_row_per_key(busy, keys)
+        if self.version:
+            thinned = latest_per_key(busy, keys, [self.version])
+        else:
+            thinned = only_row_per_key(busy, keys)
         calm = hourly.join(crowded, listed, "left_anti")
         return calm.union(thinned.withColumn(SLICE, start_of(self.time, MINUTE)))
 
-    def window(self, group: Sequence[str], order: str) -> WindowSpec:
+    def window(self, group: Sequence[str], *order: Column | str) -> WindowSpec:
         """The rows of a group by ``order``, the one that counts coming last among its repeats."""
-        return Window.partitionBy(*group).orderBy(*filter(None, (order, self.version)))
+        versions = [self.version] if self.version else []
+        return Window.partitionBy(*group).orderBy(*order, *versions)
 
     def counts(self, own: Column, following: Column, time: Column) -> Column:
         """Whether a row counts, given its place in the order and that of the next row."""

@@ -11,7 +11,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from dinwatch.functions.names import column
+from dinwatch.functions.names import column, named
 from dinwatch.functions.times import HOUR, start_of
 
 SLICE = "_slice"
@@ -56,10 +56,11 @@ def carry_across(
     ``summary`` holds the aggregates of one slice. ``carried`` receives a window over a series'
     summaries in order and returns the columns to add.
     """
-    summaries = rows.groupBy(part, *keys).agg(*(agg.alias(name) for name, agg in summary.items()))
+    summaries = rows.groupBy(part, *keys).agg(*named(summary))
     values = carried(Window.partitionBy(*keys).orderBy(part))
-    carry = summaries.select(part, *keys, *(value.alias(name) for name, value in values.items()))
-    return rows.join(carry.hint("shuffle_hash"), [part, *keys])
+    carry = summaries.select(part, *keys, *named(values))
+    # An inner join would add a null filter to one branch, and the two could not share a shuffle.
+    return rows.join(carry.hint("shuffle_hash"), [part, *keys], "left")
 
 
 def with_positions(

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from dinwatch.functions.levels import flag_is
-from dinwatch.operators import audits, faults, gaps
+from dinwatch.operators import arrivals, audits, faults, gaps
 from dinwatch.operators.grid import screened_grid
+from dinwatch.plans.lineage import checkpoint
 from dinwatch.queries import inputs
 from dinwatch.queries.cleaning import (
     CLEAN_READINGS_SQL,
@@ -17,10 +20,14 @@ from dinwatch.queries.cleaning import (
     WITHOUT_NAN_SQL,
 )
 
+log = logging.getLogger(__name__)
+
 
 def quality_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each site's usable rows after cleaning, and its unusable ones by cause."""
-    return audits.quality_summary(screened_grid(inputs.raw(spark, data_dir)))
+    """Each site's usable rows after cleaning and its unusable ones by cause; totals are logged."""
+    summary = checkpoint(audits.quality_summary(screened_grid(inputs.raw(spark, data_dir))))
+    log.info("%d clean rows: %d usable, %d not", *audits.quality_totals(summary).first())
+    return summary
 
 
 QUALITY_SUMMARY_SQL = f"""
@@ -35,7 +42,7 @@ FROM ({ON_GRID_SQL.format(rows=SCREEN_READINGS_SQL, minutes=1)}) GROUP BY site
 
 def quality_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The total, usable and unusable rows of the whole network after cleaning."""
-    return audits.quality_totals(quality_summary(spark, data_dir))
+    return audits.quality_totals(audits.quality_summary(screened_grid(inputs.raw(spark, data_dir))))
 
 
 QUALITY_TOTALS_SQL = f"""
@@ -96,7 +103,7 @@ GROUP BY ALL
 
 def arrival_delay_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """How late and how out of order each site's messages arrive."""
-    return audits.arrival_delay_profile(inputs.raw(spark, data_dir))
+    return arrivals.arrival_delay_profile(inputs.raw(spark, data_dir))
 
 
 ARRIVAL_DELAY_PROFILE_SQL = """
@@ -114,6 +121,24 @@ FROM messages GROUP BY site
 """
 
 
+def site_register_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The listed sites that send nothing, and the unlisted or misspelt ones that do."""
+    return audits.register_audit(inputs.raw(spark, data_dir), inputs.sites(spark, data_dir))
+
+
+SITE_REGISTER_AUDIT_SQL = """
+WITH strangers AS (
+    SELECT site, count(*) AS n_rows, max(ts) AS last_ts,
+           (SELECT min(s.site) FROM sites s
+            WHERE upper(trim(s.site, ' ')) = upper(trim(r.site, ' '))) AS meant_site
+    FROM readings r ANTI JOIN sites USING (site) WHERE site IS NOT NULL GROUP BY site)
+SELECT site, if(meant_site IS NULL, 'unlisted', 'misspelt') AS finding, meant_site, n_rows, last_ts
+FROM strangers
+UNION ALL
+SELECT site, 'silent', NULL, 0, NULL FROM sites ANTI JOIN readings USING (site)
+"""
+
+
 def data_outages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The periods of five minutes or more in which a site has no usable level."""
     return gaps.data_outages(inputs.grid(spark, data_dir))

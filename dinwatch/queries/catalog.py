@@ -47,6 +47,11 @@ class Query(NamedTuple):
     run: Callable[[SparkSession, str], DataFrame]
     sql: str | None
 
+    @property
+    def purpose(self) -> str:
+        """What the query returns, in one line."""
+        return self.run.__doc__.splitlines()[0]
+
 
 def all_queries() -> dict[str, Query]:
     """Every public function of the query modules. Its SQL is the constant named after it."""

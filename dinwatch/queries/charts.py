@@ -21,7 +21,7 @@ SELECT_SITE_SQL = f"SELECT * FROM ({ROLLING_STATS_SQL}) WHERE site = 'P1'"
 
 def order_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean series in order of site and time."""
-    return charts.order_series(clean_readings(spark, data_dir))
+    return clean_readings(spark, data_dir, ordered=True)
 
 
 ORDER_SERIES_SQL = f"SELECT * FROM ({CLEAN_READINGS_SQL}) ORDER BY site, ts"

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from dinwatch.jobs.intake import take_in_logger_files, take_in_text_rows
 from dinwatch.operators import grid, parsing, screening
+from dinwatch.plans.lineage import scratch_folder
 from dinwatch.queries import inputs
-from dinwatch.sources.logger_files import parse_logger_files
 from dinwatch.sources.tables import read_table, spread_if_small
 
 # Templates for a time, a number and a text from the field {0}.
@@ -90,8 +91,9 @@ FROM csv_rows
 
 
 def parse_csv_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All rows of the CSV export typed, with the reason why any cannot be used."""
-    return parsing.validate_text_rows(read_table(spark, data_dir, "csv_rows")).drop("raw")
+    """All rows of the CSV export typed. The unusable ones say why, and are also quarantined."""
+    rows = read_table(spark, data_dir, "csv_rows")
+    return take_in_text_rows(rows, scratch_folder(spark, "quarantine"))
 
 
 PARSE_CSV_ROWS_SQL = f"""
@@ -113,9 +115,9 @@ WHERE reject_reason IS NOT NULL
 
 
 def read_logger_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The lines of all uploaded files as one typed table, rejected files and lines included."""
+    """The lines of all uploaded files as one typed table. Rejected ones are also quarantined."""
     files = spread_if_small(read_table(spark, data_dir, "logger_files"))
-    return parse_logger_files(files).drop("raw_line")
+    return take_in_logger_files(files, scratch_folder(spark, "quarantine"))
 
 
 READ_LOGGER_FILES_SQL = rf"""
@@ -248,9 +250,10 @@ FROM ({ON_GRID_SQL.format(rows=LATEST_READINGS_SQL, minutes=5)})
 """
 
 
-def clean_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+def clean_readings(spark: SparkSession, data_dir: str, ordered: bool = False) -> DataFrame:
     """The feed cleaned by the default rules, on each site's one-minute grid."""
-    return grid.clean_readings(inputs.raw(spark, data_dir)).drop("reading_id", "received_at")
+    clean = grid.clean_readings(inputs.raw(spark, data_dir), ordered=ordered)
+    return clean.drop("reading_id", "received_at")
 
 
 CLEAN_READINGS_SQL = f"""

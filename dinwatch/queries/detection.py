@@ -79,7 +79,8 @@ DETECT_EVENTS_SQL = EVENTS_OF_SERIES_SQL.format(rows=CLEAN_READINGS_SQL)
 
 def detect_events_irregular(spark: SparkSession, data_dir: str) -> DataFrame:
     """The events of the readings at each meter's own rate, without a grid."""
-    series, bound = inputs.current(spark, data_dir), CleaningRules().level_bound
+    series = inputs.current(spark, data_dir)
+    bound = CleaningRules().level_bound
     return detection.events_at_own_rate(series, level_bound=bound).drop("first_row")
 
 
@@ -127,7 +128,9 @@ FROM runs WHERE duration_min >= 3
 def detect_events_by_area(spark: SparkSession, data_dir: str) -> DataFrame:
     """The events when each site is cleaned and judged by the settings of its type of area."""
     settings = read_table(spark, data_dir, "area_settings")
-    return areas.events_by_area(inputs.raw(spark, data_dir), inputs.sites(spark, data_dir), settings)
+    return areas.events_by_area(
+        inputs.raw(spark, data_dir), inputs.sites(spark, data_dir), settings
+    )
 
 
 SITE_SETTINGS_SQL = "SELECT * FROM sites JOIN area_settings USING (area_type)"

@@ -4,7 +4,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dinwatch.learning import clusters, hourly, patterns, sound_sources, spike_flags
+from dinwatch.learning import (
+    clusters,
+    forecast,
+    missing_hours,
+    patterns,
+    sound_sources,
+    spike_flags,
+    unusual_days,
+)
 from dinwatch.operators.frozen_baseline import events_with_frozen_baseline
 from dinwatch.queries import inputs
 from dinwatch.sources.tables import read_table
@@ -22,17 +30,17 @@ def cluster_site_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forecast_hourly_level(spark: SparkSession, data_dir: str) -> DataFrame:
     """A forecast of each site's last day, next to what was measured."""
-    return hourly.forecast_hourly_level(inputs.usable(spark, data_dir))
+    return forecast.forecast_hourly_level(inputs.usable(spark, data_dir))
 
 
 def estimate_missing_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimates of the hours lost to outages, and of a tenth of the measured ones as a test."""
-    return hourly.estimate_missing_hours(inputs.usable(spark, data_dir))
+    return missing_hours.estimate_missing_hours(inputs.usable(spark, data_dir))
 
 
 def unusual_day_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """A score for every site and date that says how strange its 24-hour shape is."""
-    return hourly.unusual_day_scores(inputs.usable(spark, data_dir))
+    return unusual_days.unusual_day_scores(inputs.usable(spark, data_dir))
 
 
 def classify_sound_source(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,7 +20,8 @@ WHERE a.site < b.site AND distance_m <= 500
 
 def neighbour_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """How closely the levels of neighbouring sites move together."""
-    usable, sites = inputs.usable(spark, data_dir), inputs.sites(spark, data_dir)
+    usable = inputs.usable(spark, data_dir)
+    sites = inputs.sites(spark, data_dir)
     return neighbours.neighbour_correlation(usable, sites)
 
 
@@ -38,7 +39,8 @@ GROUP BY site_a, site_b, distance_m HAVING n_minutes >= 30
 
 def coincident_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pairs of events that were heard at the same time at neighbouring sites."""
-    events, sites = inputs.events(spark, data_dir), inputs.sites(spark, data_dir)
+    events = inputs.events(spark, data_dir)
+    sites = inputs.sites(spark, data_dir)
     return neighbours.coincident_events(events, sites)
 
 

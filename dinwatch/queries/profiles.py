@@ -4,8 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dinwatch.operators import areas, background, profiles
-from dinwatch.operators import level_shifts as segmentation
+from dinwatch.operators import districts, profiles, segmentation, sigma_clipping
 from dinwatch.queries import inputs
 from dinwatch.queries.cleaning import USABLE_READINGS_SQL
 
@@ -34,6 +33,21 @@ GROUP BY site, obs_date
 """
 
 
+def statistical_levels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each site's daily energy mean, L10, L50, L90 and traffic noise index."""
+    few_values = inputs.few_levels(spark, data_dir)
+    return profiles.statistical_levels(inputs.usable(spark, data_dir), few_values=few_values)
+
+
+STATISTICAL_LEVELS_SQL = f"""
+SELECT site, ts::DATE AS obs_date, count(*) AS n_samples,
+       10 * log10(avg(10 ** (laeq_db / 10))) AS leq_db, quantile_cont(laeq_db, 0.9) AS l10_db,
+       median(laeq_db) AS l50_db, quantile_cont(laeq_db, 0.1) AS l90_db,
+       4 * (l10_db - l90_db) + l90_db - 30 AS tni_db
+FROM ({USABLE_READINGS_SQL}) GROUP BY site, obs_date
+"""
+
+
 def weekly_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each site's typical week: the usual, quiet and loud level per weekday and hour."""
     few_values = inputs.few_levels(spark, data_dir)
@@ -67,7 +81,7 @@ WINDOW w AS (PARTITION BY site, hour(ts) ORDER BY ts
 
 def district_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly levels of the network, each district and each type of area within a district."""
-    return areas.district_rollup(inputs.usable(spark, data_dir), inputs.sites(spark, data_dir))
+    return districts.district_rollup(inputs.usable(spark, data_dir), inputs.sites(spark, data_dir))
 
 
 DISTRICT_ROLLUP_SQL = f"""
@@ -91,8 +105,9 @@ def daily_cycle_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sigma_clipped_background(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each site's daily background level, after removing loud readings until none stands out."""
-    usable, few_values = inputs.usable(spark, data_dir), inputs.few_levels(spark, data_dir)
-    return background.sigma_clipped_background(usable, few_values=few_values)
+    usable = inputs.usable(spark, data_dir)
+    few_values = inputs.few_levels(spark, data_dir)
+    return sigma_clipping.sigma_clipped_background(usable, few_values=few_values)
 
 
 def level_shifts(spark: SparkSession, data_dir: str) -> DataFrame:

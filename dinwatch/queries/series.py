@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from dinwatch.config import CleaningRules, Columns
-from dinwatch.operators import gaps, rolling
+from dinwatch.operators import gaps, rolling, smoothing
 from dinwatch.queries import inputs
 from dinwatch.queries.cleaning import CLEAN_READINGS_SQL, CURRENT_READINGS_SQL
 
@@ -45,7 +45,8 @@ ROLLING_STD_SQL = f"SELECT * EXCLUDE (laeq_roll_mean_15min) FROM ({ROLLING_STATS
 
 def rolling_stats_long_window(spark: SparkSession, data_dir: str) -> DataFrame:
     """A slow baseline: statistics over each meter's last 1,440 readings, at its own rate."""
-    series, bound = inputs.current(spark, data_dir), CleaningRules().level_bound
+    series = inputs.current(spark, data_dir)
+    bound = CleaningRules().level_bound
     rolled = rolling.add_rolling_stats(series, 1440, level_bound=bound, count_as="n_values")
     statistics = dict(zip(Columns().rolling(1440), ("laeq_roll_mean", "laeq_roll_std")))
     shown = rolled.select("site", "ts", "laeq_db", "n_values", *statistics)
@@ -62,7 +63,7 @@ FROM ({CURRENT_READINGS_SQL}) WINDOW w AS (PARTITION BY site ORDER BY ts ROWS 14
 
 def smoothed_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every usable reading with a moving level that has a half-life of 15 minutes."""
-    smoothed = rolling.smooth_by_elapsed_time(inputs.usable(spark, data_dir))
+    smoothed = smoothing.smooth_by_elapsed_time(inputs.usable(spark, data_dir))
     return smoothed.select("site", "ts", "laeq_db", "smoothed_db")
 
 

@@ -23,7 +23,8 @@ from dinwatch.sources.tables import read_table
 
 def publish_clean_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save the clean series split by date, and return the saved table's contents per date."""
-    clean, path = clean_readings(spark, data_dir), scratch_folder(spark, "clean-store")
+    clean = clean_readings(spark, data_dir)
+    path = scratch_folder(spark, "clean-store")
     publish_clean(clean, path)
     return table_of_contents(read_clean_store(spark, path, clean.schema))
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from dinwatch.config import Columns
 from dinwatch.functions.names import column
 from dinwatch.functions.text import blank_null_words, parse_number, parse_time
+from dinwatch.sources.folders import check_replaceable
 
 # Column types for reading, next to Spark's own names. A TIME must be there in every row.
 TIME = "timestamp_ntz not null"
@@ -104,13 +105,17 @@ def write_csv(
 
     With ``order``, the part files hold the rows in that order when read by name. Times are written
     as ``YYYY-MM-DD HH:MM:SS`` plus any fraction, and numbers with all their digits. The counts are
-    aggregates taken while writing, so they cost no further pass.
+    aggregates taken while writing, so they cost no further pass. A path that holds other files is
+    refused with ``FileExistsError``.
     """
+    check_replaceable(rows.sparkSession, path)
     # Counting comes after sorting, because a sort reads its input twice.
     ordered = rows.orderBy(*map(column, order)) if order else rows
     observation = Observation()
     counted = ordered.observe(observation, *counts) if counts else ordered
-    times = {name: column(name).cast("string") for name, kind in rows.dtypes if kind == OPTIONAL_TIME}
+    times = {
+        name: column(name).cast("string") for name, kind in rows.dtypes if kind == OPTIONAL_TIME
+    }
     writer = counted.withColumns(times).write.options(**_DIALECT, maxRecordsPerFile=_ROWS_PER_FILE)
     writer.csv(str(path), mode="overwrite")
     return observation.get if counts else {}

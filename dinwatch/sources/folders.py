@@ -2,11 +2,22 @@
 
 from __future__ import annotations
 
+import pyarrow as pa
 from py4j.java_gateway import JavaObject
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 # The file that Spark adds to an output folder once every part is in place.
 _COMPLETION_MARK = "_SUCCESS"
+# How the names begin that Spark leaves in an output folder, checksums and unfinished work included.
+_TABLE_FILES = (
+    "part-",
+    ".part-",
+    _COMPLETION_MARK,
+    f".{_COMPLETION_MARK}",
+    "_temporary",
+    "__magic",
+)
 
 
 def child(folder: str, *names: str) -> str:
@@ -28,18 +39,29 @@ def is_complete(spark: SparkSession, folder: str) -> bool:
 
 def names_in(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names of a folder's entries; none if it does not exist."""
-    return sorted(status.getPath().getName() for status in _entries(spark, folder))
+    system, location = file_system(spark, folder)
+    entries = system.listStatus(location) if system.exists(location) else []
+    return sorted(entry.getPath().getName() for entry in entries)
 
 
-def empty_files_in(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted names of a folder's files of length 0, which Spark's readers pass over."""
-    return sorted(
-        status.getPath().getName()
-        for status in _entries(spark, folder)
-        if status.getLen() == 0 and status.isFile()
-    )
+def check_replaceable(spark: SparkSession, path: str) -> None:
+    """Refuse a path that holds anything but a saved table, as overwriting would lose that."""
+    for name in names_in(spark, path):
+        if not name.startswith(_TABLE_FILES):
+            raise FileExistsError(f"will not replace {path}: {name} is not part of a saved table")
 
 
-def _entries(spark: SparkSession, folder: str) -> list[JavaObject]:
-    system, location = file_system(spark, folder)
-    return list(system.listStatus(location)) if system.exists(location) else []
+def file_name_of(uri: Column | str) -> Column:
+    """The plain name of a file, from the URI that Spark gives for it."""
+    name = F.substring_index(uri, "/", -1)
+    return F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
+
+
+def empty_files_in(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``file_name`` of a folder's files of length 0, which Spark lists but gives no row for."""
+    files = spark.read.format("binaryFile").load(str(folder))
+    # As one text, the list leaves the JVM in one call rather than in one per file.
+    listing = spark._jvm.org.apache.hadoop.util.StringUtils.join("\n", files._jdf.inputFiles())
+    listed = spark.createDataFrame(pa.table({"uri": pa.array(listing.split("\n"), pa.string())}))
+    names = listed.where(F.col("uri") != "").select(file_name_of("uri").alias("file_name"))
+    return names.subtract(files.select(file_name_of("_metadata.file_path")))

@@ -6,10 +6,11 @@ its own rows, a stop never damages what was there, and loading again changes not
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from dinwatch.plans.latest import latest_per_key
 from dinwatch.sources.folders import child, is_complete, names_in
@@ -27,7 +28,8 @@ class LoadedTable:
 
     Without ``keys``, loads simply add rows. With them, a load holds at most one row per key, and
     that replaces the key's row from earlier loads. ``merge`` can give another rule, as a function
-    from all rows of some keys to one row for each.
+    from all rows of some keys to one row for each. With ``compact_every``, the table compacts
+    itself after each load whose number is a positive multiple of that.
     """
 
     spark: SparkSession
@@ -35,7 +37,7 @@ class LoadedTable:
     schema: str
     keys: tuple[str, ...] = ()
     merge: Callable[[DataFrame], DataFrame] | None = None
-    partition_by: tuple[str, ...] = ()
+    compact_every: int | None = None
 
     def finished_loads(self) -> list[int]:
         """The numbers of the complete loads, in order."""
@@ -52,16 +54,18 @@ class LoadedTable:
         if any(number <= snapshot for snapshot in self._finished(_SNAPSHOTS)):
             raise ValueError(f"load {number} is older than the last compaction of {self.path}")
         self._write(rows, self._folder(_LOADS, number))
+        if self.compact_every and number > 0 and number % self.compact_every == 0:
+            self.compact()
 
     def check_in_order(self, number: int) -> None:
-        """Reject a new load with a lower number than a complete one, for rules that go by number."""
+        """Reject a new load with a lower number than a complete one, where order matters."""
         finished = self.finished_loads()
         if finished and number < finished[-1] and number not in finished:
             raise ValueError(f"load {number} comes after load {finished[-1]} of {self.path}")
 
-    def load(self, number: int) -> DataFrame:
-        """The rows of one complete load."""
-        return self._scan(_LOADS, [number]).drop(LOAD)
+    def load(self, *numbers: int) -> DataFrame:
+        """The rows of the complete loads with these numbers, as they were saved."""
+        return self._scan(_LOADS, numbers).drop(LOAD)
 
     def unmerged(self) -> DataFrame:
         """The rows of all loads, superseded ones included, with their ``load_no``."""
@@ -70,13 +74,14 @@ class LoadedTable:
     def read(self) -> DataFrame:
         """The current rows.
 
-        Of the last snapshot, or else the first load, only the keys that come again are merged. While
-        the later loads are small, the bulk of the table is therefore read without a shuffle.
+        Of the last snapshot, or else the first load, only the keys that come again are merged.
+        While the later loads are small, the bulk of the table is therefore read without a shuffle.
         """
         base, later = self._base_and_later()
         if not self.keys:
             return base.union(later).drop(LOAD)
-        keys, touched = list(self.keys), later.select(*self.keys)
+        keys = list(self.keys)
+        touched = later.select(*self.keys)
         rivals = later.unionByName(base.join(touched, keys, "left_semi"))
         winners = self.merge(rivals) if self.merge else latest_per_key(rivals, keys, [LOAD])
         return winners.unionByName(base.join(touched, keys, "left_anti")).drop(LOAD)
@@ -105,15 +110,12 @@ class LoadedTable:
         numbers = sorted(int(name.split("=")[1]) for name in names if name.startswith(f"{LOAD}="))
         return [n for n in numbers if n > after and is_complete(self.spark, self._folder(kind, n))]
 
-    def _scan(self, kind: str, numbers: list[int]) -> DataFrame:
-        template = empty_table(self.spark, f"{self.schema}, {LOAD} bigint")
+    def _scan(self, kind: str, numbers: Sequence[int]) -> DataFrame:
+        schema = f"{self.schema}, {LOAD} bigint"
         if not numbers:
-            return template
-        reader = self.spark.read.schema(template.schema).option("basePath", child(self.path, kind))
-        return reader.parquet(*(self._folder(kind, n) for n in numbers)).select(template.columns)
+            return empty_table(self.spark, schema)
+        reader = self.spark.read.schema(schema).option("basePath", child(self.path, kind))
+        return reader.parquet(*(self._folder(kind, number) for number in numbers))
 
     def _write(self, rows: DataFrame, folder: str) -> None:
-        conformed = rows.to(empty_table(self.spark, self.schema).schema)
-        if self.partition_by:
-            conformed = conformed.hint("rebalance", *self.partition_by)
-        conformed.write.partitionBy(*self.partition_by).parquet(folder, mode="overwrite")
+        rows.to(StructType.fromDDL(self.schema)).write.parquet(folder, mode="overwrite")

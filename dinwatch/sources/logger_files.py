@@ -1,4 +1,8 @@
-"""CSV files from meters' memory cards, whose columns differ in order and number."""
+"""CSV files from meters' memory cards, whose columns differ in order and number.
+
+Spark's CSV reader applies one header to all files and cannot number their lines, so the text is
+taken apart with column functions instead.
+"""
 
 from __future__ import annotations
 
@@ -8,14 +12,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dinwatch.config import METER_COLUMNS, Columns
+from dinwatch.functions.names import named
 from dinwatch.functions.text import split_fields
 from dinwatch.operators.parsing import validate_text_rows
 
-_HEADER_LINE = r"\A﻿?([^\n]*?)(?:\r?\n|\z)"
+# The first line, after any byte order mark.
+_HEADER_LINE = r"\A\x{FEFF}?([^\n]*?)(?:\r?\n|\z)"
 _LINE_END = r"\r?\n"
 
+# The roles of the columns that are read, as ``Columns`` names them.
 _REQUIRED = ("time", "site", "level", "maximum")
-_OPTIONAL = ("flag",)
+_ROLES = (*_REQUIRED, "flag")
 
 
 def parse_logger_files(
@@ -27,45 +34,50 @@ def parse_logger_files(
     """One typed row per non-empty line of each ``csv_text``, matched to that file's own header.
 
     The result has the ``keep`` columns of the file, ``line_no``, the five values, ``reject_reason``
-    and, for rejected rows, ``raw_line``. A file that lacks a required column gives a single row with
-    ``BAD_HEADER``. A line is rejected with ``EXTRA_FIELDS``, ``BAD_TIME`` or ``NO_SITE``.
+    and, for rejected rows, ``raw_line``. A file that lacks a required column gives a single row
+    with ``BAD_HEADER``. A line is rejected with ``EXTRA_FIELDS``, ``BAD_TIME`` or ``NO_SITE``.
     """
-    text = F.coalesce("csv_text", F.lit(""))
-    roles = (*_REQUIRED, *_OPTIONAL)
-    headed = files.withColumn("_names", split_fields(F.regexp_extract(text, _HEADER_LINE, 1))).select(
-        *keep,
-        text.alias("_text"),
-        F.size("_names").alias("_width"),
-        *(
-            (F.array_position("_names", getattr(header, role)) - 1).cast("int").alias(f"_{role}")
-            for role in roles
-        ),
-    )
-    bad_header = F.least(*(f"_{role}" for role in _REQUIRED)) < 0
-    all_lines = F.when(bad_header, F.array(F.regexp_extract("_text", _HEADER_LINE, 1))).otherwise(
-        F.split("_text", _LINE_END)
-    )
-    lines = (
-        headed.select("*", F.posexplode(all_lines).alias("_index", "_line"))
-        .where(bad_header | ((F.col("_index") > 0) & (F.col("_line") != "")))
-        .withColumn("_fields", split_fields("_line"))
-    )
-    malformed = F.when(bad_header, "BAD_HEADER").when(F.size("_fields") > F.col("_width"), "EXTRA_FIELDS")
+    lines = _lines(_with_layout(files, header)).withColumn("_fields", split_fields("_line"))
+    too_wide = F.size("_fields") > F.col("_width")
+    malformed = F.when(F.col("_bad_header"), "BAD_HEADER").when(too_wide, "EXTRA_FIELDS")
     values = {
         getattr(columns, role): F.when(malformed.isNull(), F.get("_fields", F.col(f"_{role}")))
-        for role in roles
+        for role in _ROLES
     }
     # Inside a struct, the line and the file's own columns are safe from the rule on null words.
-    source = F.struct(*keep, "_index", "_line", malformed.alias("_malformed"))
-    validated = validate_text_rows(
-        lines.select(source.alias("_source"), *(value.alias(name) for name, value in values.items())),
-        columns,
-    )
+    source = F.struct(*keep, "line_no", "_line", malformed.alias("_malformed"))
+    validated = validate_text_rows(lines.select(source.alias("_source"), *named(values)), columns)
+
     reason = F.coalesce("_source._malformed", "reject_reason")
     return validated.select(
-        *(f"_source.{name}" for name in keep),
-        (F.col("_source._index") + 1).cast("long").alias("line_no"),
+        *(f"_source.{name}" for name in (*keep, "line_no")),
         *values,
         reason.alias("reject_reason"),
         F.when(reason.isNotNull(), F.col("_source._line")).alias("raw_line"),
     )
+
+
+def _with_layout(files: DataFrame, header: Columns) -> DataFrame:
+    """Add each file's number of columns and the position of every role, -1 if it is absent."""
+    positions = {
+        f"_{role}": (F.array_position("_names", getattr(header, role)) - 1).cast("int")
+        for role in _ROLES
+    }
+    return (
+        files.fillna({"csv_text": ""})
+        .withColumn("_header", F.regexp_extract("csv_text", _HEADER_LINE, 1))
+        .withColumn("_names", split_fields("_header"))
+        .withColumns({"_width": F.size("_names"), **positions})
+        .withColumn("_bad_header", F.least(*(f"_{role}" for role in _REQUIRED)) < 0)
+    )
+
+
+def _lines(files: DataFrame) -> DataFrame:
+    """One row per non-empty line after the header; for a bad header, just that line."""
+    bad_header = F.col("_bad_header")
+    lines = F.when(bad_header, F.array("_header")).otherwise(F.split("csv_text", _LINE_END))
+    return (
+        files.select("*", F.posexplode(lines).alias("_index", "_line"))
+        .where(bad_header | ((F.col("_index") > 0) & (F.col("_line") != "")))
+        .withColumn("line_no", F.col("_index").cast("long") + 1)
+    )

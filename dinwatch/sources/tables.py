@@ -3,8 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from dinwatch.sources.folders import child
 
@@ -52,6 +50,4 @@ def spread_if_small(stored: DataFrame) -> DataFrame:
 
 def empty_table(spark: SparkSession, schema: str) -> DataFrame:
     """A table without rows that the optimizer knows to be empty."""
-    fields = StructType.fromDDL(schema).fields
-    nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in fields]
-    return spark.range(0).select(*nulls).limit(0)
+    return spark.createDataFrame([], schema).limit(0)

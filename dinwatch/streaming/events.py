@@ -1,31 +1,42 @@
 """The adaptive detector on the live feed.
 
-Every micro-batch runs the batch detector over its new rows and the few that the previous one handed
-over, so both give the same events by construction.
+Every micro-batch runs the batch detector over its new rows and the recent ones that the previous
+batch handed over, so both give the same events by construction.
+
+The horizon is the latest arrival minus the longest allowed delay: no reading before it can still
+come in time. A run closes at the step after its end, and is saved by the batch whose horizon passes
+that step.
 """
 
 from __future__ import annotations
 
-from dataclasses import replace
+from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dinwatch.config import CleaningRules, DetectorSettings
-from dinwatch.functions.times import HOUR, Width, from_micros, to_micros, width_micros
+from dinwatch.functions.times import Width, from_micros, to_micros, width_micros
 from dinwatch.operators.detection import EVENT_SCHEMA, events_on_grid, run_duration
 from dinwatch.operators.grid import Grid
-from dinwatch.plans.intervals import join_points_to_intervals
-from dinwatch.plans.latest import latest_per_key
+from dinwatch.plans.actions import run_together
 from dinwatch.plans.lineage import staged
 from dinwatch.sources.folders import child
 from dinwatch.sources.loaded_table import LoadedTable
-from dinwatch.streaming.feed import MAX_DELAY, UNTIMELY_SCHEMA, arrival_fault, timely_rows, untimely_rows
+from dinwatch.streaming.feed import (
+    MAX_DELAY,
+    UNTIMELY_SCHEMA,
+    arrival_fault,
+    timely_rows,
+    untimely_rows,
+)
 from dinwatch.streaming.running import HandOver, LiveJob, for_each_batch
 
 _READING = ("site", "ts", "reading_id", "laeq_db")
-_HAND_OVER_SCHEMA = "site string, ts timestamp_ntz, reading_id bigint, laeq_db double, horizon bigint"
-_LOWEST_ID = -(2**63)
+_HAND_OVER_SCHEMA = (
+    "site string, ts timestamp_ntz, reading_id bigint, laeq_db double, horizon bigint"
+)
+_BEFORE_ALL_TIMES = -(2**62)
 
 
 def start_event_detection(
@@ -36,59 +47,73 @@ def start_event_detection(
     settings: DetectorSettings = DetectorSettings(),
     every: str | None = None,
 ) -> LiveJob:
-    """Save each event once it can no longer change, and set aside rows that came early or late.
-
-    The horizon is the latest arrival minus ``max_delay``: no reading before it can still come in
-    time. A run is finished when the step after its end lies before the horizon.
-    """
-    spark, step = feed.sparkSession, width_micros(rules.step)
+    """Save each event once it can no longer change, and set aside rows that came early or late."""
+    spark = feed.sparkSession
     events = LoadedTable(spark, child(output_dir, "events"), EVENT_SCHEMA)
     untimely = LoadedTable(spark, child(output_dir, "untimely"), UNTIMELY_SCHEMA)
     hand_over = HandOver(spark, child(output_dir, "state"), _HAND_OVER_SCHEMA)
-
-    def process(batch: DataFrame, batch_no: int) -> None:
-        earlier = hand_over.take(batch_no)
-        old_horizon, horizon = map(F.lit, _horizons(earlier, batch, width_micros(max_delay)))
-        # A row behind the horizon can only come from a file that was delivered out of order.
-        fault = arrival_fault(max_delay).when(to_micros("ts") < old_horizon, "TOO_LATE")
-        untimely.add_load(untimely_rows(batch, fault), batch_no)
-
-        fresh = timely_rows(batch, fault, rules).where(F.col("site").isNotNull())
-        readings = earlier.select(*_READING).union(fresh.select(*_READING))
-        grid = Grid.over(readings, rules)
-        closes_at = to_micros("end_time") + step
-        long_enough = run_duration() >= settings.min_duration_min
-        all_runs = events_on_grid(grid, replace(settings, min_duration_min=0))
-        with staged(all_runs.where(long_enough | (closes_at >= horizon))) as runs:
-            closed_now = (closes_at < horizon) & (old_horizon.isNull() | (closes_at >= old_horizon))
-            events.add_load(runs.where(closed_now), batch_no)
-            needed = _still_needed(readings, runs.where(closes_at >= horizon), horizon, settings.window * step)
-            hand_over.leave(needed.withColumn("horizon", horizon), batch_no)
-
-    query = for_each_batch(feed, process, output_dir, "events", every)
+    detector = _LiveDetector(events, untimely, hand_over, max_delay, rules, settings)
+    query = for_each_batch(feed, detector.process, output_dir, "events", every)
     return LiveJob((query,), events.read, untimely.read)
 
 
-def _horizons(earlier: DataFrame, batch: DataFrame, max_delay: int) -> tuple[int | None, int | None]:
-    """The horizon before and after a batch, in microseconds."""
-    arrivals = batch.select((to_micros("received_at") - max_delay).alias("reached"))
-    both = earlier.select("horizon").unionByName(arrivals, allowMissingColumns=True)
-    return tuple(both.agg(F.max("horizon"), F.greatest(F.max("horizon"), F.max("reached"))).first())
-
-
-def _still_needed(readings: DataFrame, open_runs: DataFrame, horizon: Column, context: int) -> DataFrame:
-    """The readings from one frame before the horizon or an open run on, and each site's first time.
-
-    The first time anchors the site's grid. It is kept as an empty reading that any real one beats.
-    """
-    time = to_micros("ts")
-    recent = readings.where(time >= horizon - context)
-    reaches = open_runs.where(to_micros("start_time") < horizon).select(
-        "site",
-        from_micros(to_micros("start_time") - context).alias("since"),
-        from_micros(horizon - context - 1).alias("until"),
-    )
-    older = join_points_to_intervals(readings, reaches, "site", "ts", ("since", "until"), HOUR)
-    anchors = readings.groupBy("site").agg(F.min("ts"), F.lit(_LOWEST_ID), F.lit(None).cast("double"))
-    needed = recent.union(older.select(*_READING)).union(anchors)
-    return latest_per_key(needed, ["ts", "site"], ["reading_id"])
+@dataclass(frozen=True)
+class _LiveDetector:
+    """The work of one micro-batch. Horizons are microseconds since 1970."""
+
+    events: LoadedTable
+    untimely: LoadedTable
+    hand_over: HandOver
+    max_delay: Width
+    rules: CleaningRules
+    settings: DetectorSettings
+
+    def process(self, batch: DataFrame, batch_no: int) -> None:
+        earlier = self.hand_over.take(batch_no)
+        # Spark cannot prune the columns of a micro-batch, and this one is scanned several times.
+        with staged(batch) as arrived:
+            old_horizon, horizon = self._horizons(earlier, arrived)
+            # A row behind the horizon can only come from a file that was delivered out of order.
+            fault = arrival_fault(self.max_delay).when(to_micros("ts") < old_horizon, "TOO_LATE")
+            fresh = timely_rows(arrived, fault, self.rules).where(F.col("site").isNotNull())
+            readings = earlier.select(*_READING).union(fresh.select(*_READING))
+            run_together(
+                batch.sparkSession,
+                lambda: self.untimely.add_load(untimely_rows(arrived, fault), batch_no),
+                lambda: self._detect(readings, old_horizon, horizon, batch_no),
+            )
+
+    def _horizons(self, earlier: DataFrame, arrived: DataFrame) -> tuple[int, int]:
+        """The horizon before and after a batch."""
+        reached = to_micros("received_at") - width_micros(self.max_delay)
+        both = earlier.unionByName(arrived.select(reached.alias("reached")), True)
+        before = F.coalesce(F.max("horizon"), F.lit(_BEFORE_ALL_TIMES))
+        return tuple(both.agg(before, F.greatest(before, F.max("reached"))).first())
+
+    def _detect(self, readings: DataFrame, old_horizon: int, horizon: int, batch_no: int) -> None:
+        """Save the events that close between the horizons, and hand over what is still needed."""
+        grid = Grid.over(readings, self.rules)
+        closes_at = to_micros("end_time") + grid.step
+        is_open = closes_at >= horizon
+        is_new_event = (closes_at >= old_horizon) & (
+            run_duration() >= self.settings.min_duration_min
+        )
+        all_runs = events_on_grid(grid, replace(self.settings, min_duration_min=0))
+        with staged(all_runs.where(is_open | is_new_event)) as runs:
+            undecided_from = F.least(to_micros(F.min("start_time")), F.lit(horizon))
+            since = runs.where(is_open).agg(undecided_from).first()[0]
+            needed = _rows_since(readings, since - self.settings.window * grid.step)
+            run_together(
+                runs.sparkSession,
+                lambda: self.events.add_load(runs.where(~is_open), batch_no),
+                lambda: self.hand_over.leave(
+                    needed.withColumn("horizon", F.lit(horizon)), batch_no
+                ),
+            )
+
+
+def _rows_since(readings: DataFrame, micros: int) -> DataFrame:
+    """The readings from a time on, and an empty one at the start of each older site's grid."""
+    recent = F.col("ts") >= from_micros(F.lit(micros))
+    anchors = readings.groupBy("site").agg(F.min("ts").alias("ts")).where(~recent)
+    return readings.where(recent).unionByName(anchors, allowMissingColumns=True)

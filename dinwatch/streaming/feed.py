@@ -12,7 +12,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dinwatch.config import CleaningRules
-from dinwatch.functions.times import DAY, SECOND, Width, as_interval, from_micros, micros_between, to_micros, width_micros
+from dinwatch.functions.times import (
+    DAY,
+    SECOND,
+    Width,
+    as_interval,
+    from_micros,
+    micros_between,
+    to_micros,
+    width_micros,
+)
 from dinwatch.operators.parsing import coerce_levels
 from dinwatch.operators.screening import apply_level_rules
 from dinwatch.plans.latest import latest_per_key
@@ -42,7 +51,7 @@ def heartbeat(spark: SparkSession, now: datetime) -> DataFrame:
 
 
 def arrival_fault(max_delay: Width = MAX_DELAY) -> Column:
-    """``TOO_EARLY`` or ``TOO_LATE`` for a row that did not arrive within ``max_delay`` of its time."""
+    """``TOO_EARLY`` or ``TOO_LATE`` unless a row arrived within ``max_delay`` after its time."""
     delay = micros_between("ts", "received_at")
     return F.when(delay < 0, "TOO_EARLY").when(delay > width_micros(max_delay), "TOO_LATE")
 

@@ -1,4 +1,4 @@
-"""Live level metrics in clock windows. Each window is written once, when it can no longer change."""
+"""Live level metrics in clock windows. Each is written once, when it can no longer change."""
 
 from __future__ import annotations
 
@@ -36,7 +36,9 @@ def start_hourly_metrics(
         .select(without_zone("window.start").alias("ts"), *metric_names(), "site")
     )
     metrics, read_metrics = append_to_table(hours, output_dir, "hourly_metrics", every)
-    untimely, read_untimely = append_to_table(untimely_rows(feed, fault), output_dir, "untimely", every)
+    untimely, read_untimely = append_to_table(
+        untimely_rows(feed, fault), output_dir, "untimely", every
+    )
     return LiveJob((metrics, untimely), read_metrics, read_untimely)
 
 
@@ -51,7 +53,9 @@ def start_sliding_levels(
     every: str | None = None,
 ) -> LiveJob:
     """Save each site's peak, mean and deviation over windows that start every ``slide``."""
-    window = F.window(EVENT_TIME, as_interval(width_micros(width)), as_interval(width_micros(slide)))
+    window = F.window(
+        EVENT_TIME, as_interval(width_micros(width)), as_interval(width_micros(slide))
+    )
     enough = F.count("*") >= min_samples
     windows = (
         settled_readings(timely_rows(feed, arrival_fault(max_delay), rules), max_delay)

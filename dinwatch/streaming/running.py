@@ -7,10 +7,14 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.types import StructType
 
 from dinwatch.sources.folders import child
 from dinwatch.sources.tables import empty_table
 
+# How many batches of upserts a small live table gathers before it is compacted.
+BATCHES_PER_COMPACTION = 100
+
 
 @dataclass(frozen=True)
 class LiveJob:
@@ -53,7 +57,9 @@ def for_each_batch(
     output_mode: str = "append",
 ) -> StreamingQuery:
     """Pass each micro-batch to ``process``, which must cope with getting the last one again."""
-    return _start(rows.writeStream.outputMode(output_mode).foreachBatch(process), output_dir, name, every)
+    return _start(
+        rows.writeStream.outputMode(output_mode).foreachBatch(process), output_dir, name, every
+    )
 
 
 @dataclass(frozen=True)
@@ -77,14 +83,16 @@ class HandOver:
 
     def leave(self, rows: DataFrame, batch_no: int) -> None:
         """Save rows for the next batch."""
-        conformed = rows.to(empty_table(self.spark, self.schema).schema)
+        conformed = rows.to(StructType.fromDDL(self.schema))
         conformed.write.parquet(self._folder(batch_no), mode="overwrite")
 
     def _folder(self, batch_no: int) -> str:
         return child(self.path, "odd" if batch_no % 2 else "even")
 
 
-def _start(writer: DataStreamWriter, output_dir: str, name: str, every: str | None) -> StreamingQuery:
+def _start(
+    writer: DataStreamWriter, output_dir: str, name: str, every: str | None
+) -> StreamingQuery:
     """Run a batch ``every`` so often, or without it, work off what has arrived and end."""
     trigger = {"processingTime": every} if every else {"availableNow": True}
     checkpoints = child(output_dir, "checkpoints", name)

@@ -9,13 +9,14 @@ from dinwatch.config import CleaningRules
 from dinwatch.operators.screening import apply_level_rules, label_quality, typed_readings
 from dinwatch.sources.folders import child
 from dinwatch.sources.loaded_table import LoadedTable
-from dinwatch.streaming.running import LiveJob, for_each_batch
-
-_BATCHES_PER_COMPACTION = 100
+from dinwatch.streaming.running import BATCHES_PER_COMPACTION, LiveJob, for_each_batch
 
 
 def start_site_status(
-    feed: DataFrame, output_dir: str, rules: CleaningRules = CleaningRules(), every: str | None = None
+    feed: DataFrame,
+    output_dir: str,
+    rules: CleaningRules = CleaningRules(),
+    every: str | None = None,
 ) -> LiveJob:
     """After each batch, upsert the status of the sites in it. Rows may come in any order."""
     recency = F.struct("ts", "reading_id")
@@ -29,15 +30,19 @@ def start_site_status(
             *(F.max_by(level, recency).alias(level) for level in ("laeq_db", "lamax_db")),
         )
     )
-    table = LoadedTable(feed.sparkSession, child(output_dir, "status"), status.schema.toDDL(), ("site",))
+    table = LoadedTable(
+        feed.sparkSession,
+        child(output_dir, "status"),
+        status.schema.toDDL(),
+        keys=("site",),
+        compact_every=BATCHES_PER_COMPACTION,
+    )
 
     def upsert(changed: DataFrame, batch_no: int) -> None:
         if table.has_load(batch_no):
             # A repeated batch must still be computed, or Spark would not save its state.
             changed.write.format("noop").mode("overwrite").save()
         table.add_load(changed, batch_no)
-        if (batch_no + 1) % _BATCHES_PER_COMPACTION == 0:
-            table.compact()
 
     query = for_each_batch(status, upsert, output_dir, "status", every, output_mode="update")
     return LiveJob((query,), table.read)

@@ -15,7 +15,9 @@ from dinwatch.config import CleaningRules
 from dinwatch.functions.times import from_micros, to_micros
 from dinwatch.operators.screening import apply_level_rules, label_quality
 from dinwatch.plans.latest import latest_per_key
-from dinwatch.sources.folders import child, empty_files_in
+from dinwatch.plans.lineage import staged
+from dinwatch.session import session_settings
+from dinwatch.sources.folders import child, empty_files_in, file_name_of
 from dinwatch.sources.loaded_table import LoadedTable
 from dinwatch.sources.logger_files import parse_logger_files
 from dinwatch.streaming.running import LiveJob, for_each_batch
@@ -23,6 +25,14 @@ from dinwatch.streaming.running import LiveJob, for_each_batch
 _UPLOAD_NAME = r"\A(-?\d+)_(-?\d+)\.csv\z"
 _FILE = ("file_name", "file_id", "uploaded_at")
 _BATCHES_PER_SWEEP = 100
+# Compacting rewrites the whole table, which here is large.
+_BATCHES_PER_COMPACTION = 1000
+
+# By default Spark looks at every file of a batch in a task of its own, and reads only 32 in one.
+_MANY_SMALL_FILES = {
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "64",
+    "spark.sql.files.openCostInBytes": "256k",
+}
 
 
 def upload_name(file_id: Column | str, uploaded_at: Column | str) -> Column:
@@ -49,40 +59,41 @@ def start_upload_ingest(
         child(output_dir, "readings"),
         "site string, ts timestamp_ntz, laeq_db double, lamax_db double, data_quality string, "
         "file_id bigint, line_no bigint, uploaded_at timestamp_ntz",
-        ("ts", "site"),
-        _latest_lines,
+        keys=("ts", "site"),
+        merge=_latest_lines,
+        compact_every=_BATCHES_PER_COMPACTION,
     )
     quarantine = LoadedTable(
         spark,
         child(output_dir, "quarantine"),
         "file_name string, file_id bigint, line_no bigint, reject_reason string, raw_line string",
-        ("file_name", "line_no"),
+        keys=("file_name", "line_no"),
     )
     batches_done = itertools.count()
 
     def process(files: DataFrame, batch_no: int) -> None:
         if next(batches_done) % _BATCHES_PER_SWEEP == 0:
-            files = files.union(_empty_uploads(spark, upload_dir))
-        lines = _parse_uploads(files).persist()
-        try:
+            # The stream never shows a file of length 0, so those are looked for now and then.
+            files = files.unionByName(empty_files_in(spark, upload_dir), allowMissingColumns=True)
+        with staged(_parse_uploads(files)) as lines:
             rejected = F.col("reject_reason").isNotNull()
-            quarantine.add_load(lines.where(rejected), batch_no)
             screened = apply_level_rules(lines.where(~rejected), rules)
+            quarantine.add_load(lines.where(rejected), batch_no)
             readings.add_load(label_quality(_latest_lines(screened)), batch_no)
-        finally:
-            lines.unpersist()
 
-    reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch)
-    name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
-    uploads = reader.text(str(upload_dir), wholetext=True).select(
-        name.alias("file_name"), F.col("value").alias("csv_text")
-    )
-    query = for_each_batch(uploads, process, output_dir, "readings", every)
+    with session_settings(spark, _MANY_SMALL_FILES):
+        reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch)
+        uploads = reader.text(str(upload_dir), wholetext=True).select(
+            file_name_of("_metadata.file_path").alias("file_name"), F.col("value").alias("csv_text")
+        )
+        query = for_each_batch(uploads, process, output_dir, "readings", every)
     return LiveJob((query,), lambda: readings.read().drop("uploaded_at"), quarantine.read)
 
 
 def _parse_uploads(files: DataFrame) -> DataFrame:
-    file_id, micros = (F.regexp_extract("file_name", _UPLOAD_NAME, group).try_cast("bigint") for group in (1, 2))
+    file_id, micros = (
+        F.regexp_extract("file_name", _UPLOAD_NAME, group).try_cast("bigint") for group in (1, 2)
+    )
     named = files.withColumns(
         {
             "file_id": file_id,
@@ -96,9 +107,3 @@ def _parse_uploads(files: DataFrame) -> DataFrame:
 
 def _latest_lines(lines: DataFrame) -> DataFrame:
     return latest_per_key(lines, ["ts", "site"], ["uploaded_at", "file_id", "line_no"])
-
-
-def _empty_uploads(spark: SparkSession, upload_dir: str) -> DataFrame:
-    """Rows for the files of length 0, which the stream never shows and so must be looked for."""
-    names = F.lit(empty_files_in(spark, upload_dir)).cast("array<string>")
-    return spark.range(1, numPartitions=1).select(F.explode(names), F.lit(""))

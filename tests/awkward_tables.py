@@ -113,11 +113,15 @@ def _readings(dice: random.Random) -> list[tuple]:
     rows, ids = [], itertools.count(-50)
     for site, time, level in _measurements(dice):
         for _ in range(sometimes([2, 3], 1)):
-            delay = timedelta(seconds=sometimes([-5, 0, 7200, 7200.000001, 200_000], dice.uniform(0, 200)))
+            delay = timedelta(
+                seconds=sometimes([-5, 0, 7200, 7200.000001, 200_000], dice.uniform(0, 200))
+            )
             received = sometimes([EVE_OF_SUMMER_TIME + timedelta(days=1)], time + delay)
             levels = sometimes(_ODD_LEVELS, level), sometimes(_ODD_LEVELS, level and level + 4)
             place = sometimes([None], time), sometimes([None], site)
-            rows += [(next(ids), *place, *levels, sometimes(_ODD_FLAGS, "OK"), received)] * sometimes([2], 1)
+            rows += [
+                (next(ids), *place, *levels, sometimes(_ODD_FLAGS, "OK"), received)
+            ] * sometimes([2], 1)
     rows += [rows[40]] * 150
     dice.shuffle(rows)
     return rows
@@ -147,15 +151,17 @@ def _logger_files(text_rows: list[tuple]) -> list[tuple]:
     time = "2025-03-30 02:30:00"
     texts = [
         "\n".join([header, *lines[:400], "", header, f"{time},P1,5"]),
-        "﻿" + "\r\n".join([header, *lines[300:]]) + "\r\n",
+        "\ufeff" + "\r\n".join([header, *lines[300:]]) + "\r\n",
         f'site,x,"LAmax_dB",timestamp,LAeq_dB,site\n"a,""b""",1,60,{time},50,c\n"open,1,2\n , ,\n',
         f"timestamp,site,LAeq_dB,LAmax_dB\n{time},P1,50,55\n{time},P1,51,55,\n{time},P1,52,55\r",
         f"timestamp,site,laeq_db,LAmax_dB\n{time},P1,50,55",
         f"\n{header}\n{time},P1,50,55,OK",
-        *(header, "﻿", "", None),
+        *(header, "\ufeff", "", None),
     ]
     uploads = [EVE_OF_SUMMER_TIME - timedelta(days=file_id // 2) for file_id in range(len(texts))]
-    return [(file_id, "card/ä, b.csv", uploads[file_id], text) for file_id, text in enumerate(texts)]
+    return [
+        (file_id, "card/ä, b.csv", uploads[file_id], text) for file_id, text in enumerate(texts)
+    ]
 
 
 def _corrections(readings: list[tuple], dice: random.Random) -> list[tuple]:
@@ -178,7 +184,9 @@ def _labels(readings: list[tuple], dice: random.Random) -> list[tuple]:
     for start, site in [*heard, (EVE_OF_SUMMER_TIME, "unused")]:
         length = dice.choice(lengths)
         end = None if length is None else start + length
-        labels.append((site, start, end, dice.choice(["truck", "Truck", "siren", None]), "L1", None))
+        labels.append(
+            (site, start, end, dice.choice(["truck", "Truck", "siren", None]), "L1", None)
+        )
     return [(label_id, *label) for label_id, label in enumerate(labels + labels[:20])]
 
 

@@ -51,7 +51,9 @@ def reading(
     return reading_id, at(minute), site, level, maximum, flag, at(minute + delay)
 
 
-def minute_readings(levels: Iterable[float | None], site: str = "A", first: float = 0) -> list[tuple]:
+def minute_readings(
+    levels: Iterable[float | None], site: str = "A", first: float = 0
+) -> list[tuple]:
     """One reading per minute."""
     return [reading(first + minute, level, site) for minute, level in enumerate(levels)]
 

@@ -34,6 +34,13 @@ def csv_lines(folder: Path) -> list[str]:
     return [parts[0][0], *(line for lines in parts for line in lines[1:])]
 
 
+def saved_text(folder: Path) -> dict[str, list[str]]:
+    """The lines of every table that a run of all stages leaves in its output folder."""
+    charts = [f"charts/{name}" for name in ("series", "heatmap", "scatter")]
+    tables = ["clean", "rolling", "hourly_metrics", "events", *charts]
+    return {name: csv_lines(folder / name) for name in tables}
+
+
 def assert_matches_sql(result: DataFrame, sql: str, folder: str) -> None:
     """The result has the columns, types and rows of the SQL, in any order of rows."""
     actual, expected = result.toArrow(), run_sql(sql, folder)

@@ -26,7 +26,9 @@ CASES = [
 ]
 
 
-@pytest.mark.parametrize(("strategy", "place", "counts"), [("nan", 4, (10, 4, 6)), ("Clip", 5, (10, 7, 3))])
+@pytest.mark.parametrize(
+    ("strategy", "place", "counts"), [("nan", 4, (10, 4, 6)), ("Clip", 5, (10, 7, 3))]
+)
 def test_level_rules(spark, strategy, place, counts):
     rows = [(f"2026-01-01 {case[0]}", "A", *case[1:4]) for case in reversed(CASES)]
     raw = table(spark, [*rows, ("garbage", "A", "50", "55", "OK")], METER_SCHEMA)
@@ -38,7 +40,13 @@ def test_level_rules(spark, strategy, place, counts):
 
 
 def test_each_grid_starts_at_its_own_first_reading(spark):
-    rows = [reading(0.5, 50), reading(1, 51), reading(2.5, 52), reading(9, 53, "B"), reading(3, 54, None)]
+    rows = [
+        reading(0.5, 50),
+        reading(1, 51),
+        reading(2.5, 52),
+        reading(9, 53, "B"),
+        reading(3, 54, None),
+    ]
     clean = clean_readings(table(spark, rows, "readings"))
     expected = [("A", at(0.5), 50), ("A", at(1.5), None), ("A", at(2.5), 52), ("B", at(9), 53)]
     assert_rows(clean.select("site", "ts", "laeq_db"), expected)
@@ -60,7 +68,11 @@ def test_the_flag_is_optional_and_other_columns_pass_through(spark):
 
 
 def test_the_highest_id_wins_even_with_worse_levels(spark):
-    rows = [reading(0, 50, reading_id=1), reading(0, 200, reading_id=2), reading(0, 50, reading_id=1)]
+    rows = [
+        reading(0, 50, reading_id=1),
+        reading(0, 200, reading_id=2),
+        reading(0, 50, reading_id=1),
+    ]
     screened = screen_readings(table(spark, rows, "readings"))
     assert_rows(screened.select("reading_id", "laeq_db", "verdict"), [(2, None, "OUT_OF_RANGE")])
 

@@ -13,14 +13,31 @@ from tests.comparing import assert_rows, assert_same, csv_lines
 SCHEMA = "site string, ts timestamp_ntz, laeq_db double, lamax_db double"
 HEADER = "site,ts,laeq_db,lamax_db\n"
 
-ONE_LINE_SITES = [" padded ", 'a "b", c', '"', '""', "back\\", '\\"', "#1", "NA", "屋上", "\t", "﻿P", "\0"]
+ONE_LINE_SITES = [
+    " padded ",
+    'a "b", c',
+    '"',
+    '""',
+    "back\\",
+    '\\"',
+    "#1",
+    "NA",
+    "屋上",
+    "\t",
+    "\ufeffP",
+    "\0",
+]
 MULTILINE_SITES = ["two\nlines", "two\r\nlines", "two\rlines", "\n", "end\r"]
 
 
 @pytest.mark.parametrize("sites", [ONE_LINE_SITES, ONE_LINE_SITES + MULTILINE_SITES])
 def test_a_round_trip_changes_no_value(spark, tmp_path, sites):
     times = [datetime(2025, 3, 30, 2, 30), datetime(1, 1, 1), datetime(1969, 1, 1, 0, 0, 0, 10)]
-    rows = [(site, time, 0.1 + 0.2, maximum) for site in sites for time, maximum in zip(times, (None, -INF, 1e-300))]
+    rows = [
+        (site, time, 0.1 + 0.2, maximum)
+        for site in sites
+        for time, maximum in zip(times, (None, -INF, 1e-300))
+    ]
     series = table(spark, rows, SCHEMA)
     write_csv(series, tmp_path / "series")
     assert_same(read_series_csv(spark, tmp_path / "series"), series)
@@ -46,10 +63,15 @@ def test_an_empty_table_reads_back(spark, tmp_path):
 
 @pytest.mark.parametrize("multiline", [None, True])
 def test_columns_are_found_by_name_in_a_windows_file(spark, tmp_path, multiline):
-    text = '﻿lamax_db,ts,laeq_db,site\r\n55,2026-01-01,NA,A\r\n\r\n56,2026-01-01T00:01,50,"B"\r\n'
+    text = (
+        '\ufefflamax_db,ts,laeq_db,site\r\n55,2026-01-01,NA,A\r\n\r\n56,2026-01-01T00:01,50,"B"\r\n'
+    )
     (tmp_path / "in.csv").write_bytes(text.encode())
     series = read_series_csv(spark, tmp_path / "in.csv", multiline=multiline)
-    assert_rows(series.select("site", "ts", "laeq_db", "lamax_db"), [("A", at(0), None, 55), ("B", at(1), 50, 56)])
+    assert_rows(
+        series.select("site", "ts", "laeq_db", "lamax_db"),
+        [("A", at(0), None, 55), ("B", at(1), 50, 56)],
+    )
 
 
 @pytest.mark.parametrize("line", ["A,soon,50,55", "A,,50,55", "A,2026-01-01 00:00:00,55d,55"])
@@ -64,3 +86,11 @@ def test_part_files_with_different_headers_fail(spark, tmp_path):
     (tmp_path / "b.csv").write_text("ts,site\n1,A\n")
     with pytest.raises(Exception, match="header|FAILED_READ_FILE"):
         read_raw_csv(spark, tmp_path).collect()
+
+
+@pytest.mark.parametrize("target", [".", "raw.csv"])
+def test_other_files_are_never_overwritten(spark, tmp_path, target):
+    (tmp_path / "raw.csv").write_text(HEADER)
+    with pytest.raises(FileExistsError, match="raw.csv"):
+        write_csv(table(spark, [], SCHEMA), tmp_path / target)
+    assert (tmp_path / "raw.csv").read_text() == HEADER

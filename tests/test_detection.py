@@ -7,7 +7,15 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from dinwatch import DetectorSettings, add_rolling_stats, clean_grid, clean_readings, detect_events, events_on_grid, mark_events
+from dinwatch import (
+    DetectorSettings,
+    add_rolling_stats,
+    clean_grid,
+    clean_readings,
+    detect_events,
+    events_on_grid,
+    mark_events,
+)
 from dinwatch.operators.areas import events_by_area
 from dinwatch.operators.detection import label_runs, summarize_runs
 from dinwatch.operators.frozen_baseline import STEADY_SOUNDS, events_with_frozen_baseline
@@ -29,7 +37,9 @@ ENDINGS = {
 
 
 def test_what_counts_as_an_event(spark):
-    rows = [row for site, ending in ENDINGS.items() for row in minute_readings(QUIET + ending, site)]
+    rows = [
+        row for site, ending in ENDINGS.items() for row in minute_readings(QUIET + ending, site)
+    ]
     raw = table(spark, rows + minute_readings([50.3] * 40, "stuck"), "readings")
     expected = [("ramp", at(20), at(23), 4, 68, 62), ("open end", at(20), at(22), 3, 64, 60)]
     assert_rows(events_on_grid(clean_grid(raw)), expected)
@@ -38,39 +48,56 @@ def test_what_counts_as_an_event(spark):
 
 def test_runs_follow_rows_and_durations_follow_time(spark, tiny_blocks):
     flags = {0: True, 5: True, 6: False, 7: True, 9.5: True, 10: False, 11: True, 12.9: True}
-    flagged = table(spark, [("A", at(minute), 60, flag) for minute, flag in flags.items()], FLAGGED_SCHEMA)
-    assert_rows(summarize_runs(flagged), [("A", at(0), at(5), 6, 60, 60), ("A", at(7), at(9.5), 3, 60, 60)])
-    assert_rows(label_runs(flagged).select("ts", "run_no"), zip(map(at, flags), [1, 1, 2, 3, 3, 4, 5, 5]))
+    flagged = table(
+        spark, [("A", at(minute), 60, flag) for minute, flag in flags.items()], FLAGGED_SCHEMA
+    )
+    assert_rows(
+        summarize_runs(flagged), [("A", at(0), at(5), 6, 60, 60), ("A", at(7), at(9.5), 3, 60, 60)]
+    )
+    assert_rows(
+        label_runs(flagged).select("ts", "run_no"), zip(map(at, flags), [1, 1, 2, 3, 3, 4, 5, 5])
+    )
 
 
 @pytest.mark.parametrize("step", [None, "1min"])
 def test_a_run_may_span_many_blocks(spark, tiny_blocks, step):
-    flagged = table(spark, [("A", at(minute), minute, minute > 2) for minute in range(100)], FLAGGED_SCHEMA)
+    flagged = table(
+        spark, [("A", at(minute), minute, minute > 2) for minute in range(100)], FLAGGED_SCHEMA
+    )
     assert_rows(summarize_runs(flagged, step=step), [("A", at(3), at(99), 97, 99, 51)])
 
 
-def test_the_stages_agree_with_the_single_pass(spark, awkward_dir):
-    raw, settings = inputs.raw(spark, awkward_dir), DetectorSettings(9, 1.25, 2)
-    rolling = add_rolling_stats(clean_readings(raw), 9).withColumnRenamed("laeq_roll_mean_9min", "mean")
+def test_the_stages_agree_with_the_single_pass(spark, awkward_dir, either_frame_route):
+    raw = inputs.raw(spark, awkward_dir)
+    settings = DetectorSettings(9, 1.25, 2)
+    rolling = add_rolling_stats(clean_readings(raw), 9).withColumnRenamed(
+        "laeq_roll_mean_9min", "mean"
+    )
     events = detect_events(rolling, settings, statistics=("mean", "laeq_roll_std_9min"))
     assert_same(events, events_on_grid(clean_grid(raw.repartition(5)), settings))
 
 
 def test_marked_rows_add_up_to_the_durations(spark, awkward_dir):
-    clean, events = clean_readings(inputs.raw(spark, awkward_dir)), inputs.events(spark, awkward_dir)
+    clean = clean_readings(inputs.raw(spark, awkward_dir))
+    events = inputs.events(spark, awkward_dir)
     marked = Counter(mark_events(clean, events).toArrow()["in_event"].to_pylist())
     assert marked.total() == clean.count()
     assert marked[True] == events.groupBy().sum("duration_min").first()[0] > 0
 
 
 @pytest.mark.parametrize(
-    ("setting", "value"), [("window_min", 2), ("k_sigma", NAN), ("lamax_min", NAN), ("laeq_min", 111.0)]
+    ("setting", "value"),
+    [("window_min", 2), ("k_sigma", NAN), ("lamax_min", NAN), ("laeq_min", 111.0)],
 )
 def test_invalid_area_settings_fail(spark, setting, value):
     names = table(spark, [], "area_settings").columns
     row = tuple({"area_type": "park", setting: value}.get(name) for name in names)
     with pytest.raises(ValueError, match="park"):
-        events_by_area(table(spark, [], "readings"), table(spark, [], "sites"), table(spark, [row], "area_settings"))
+        events_by_area(
+            table(spark, [], "readings"),
+            table(spark, [], "sites"),
+            table(spark, [row], "area_settings"),
+        )
 
 
 def frozen_events_one_by_one(clean, settings):
@@ -79,7 +106,10 @@ def frozen_events_one_by_one(clean, settings):
         for row in rows:
             values = [level for level in baseline[-settings.window :] if level is not None]
             judged = row.laeq_db is not None and len(values) >= max(3, settings.window // 3)
-            flags.append(judged and row.laeq_db - np.mean(values) - settings.k_sigma * np.std(values, ddof=1) > 1e-9)
+            flags.append(
+                judged
+                and row.laeq_db - np.mean(values) - settings.k_sigma * np.std(values, ddof=1) > 1e-9
+            )
             baseline.append(None if flags[-1] else row.laeq_db)
         for exceeds, pairs in itertools.groupby(zip(flags, rows), key=lambda pair: pair[0]):
             run = [row for _, row in pairs]
@@ -95,7 +125,9 @@ def test_frozen_baseline_finds_steady_sounds(spark):
 
 
 def test_frozen_baseline_equals_one_pass(spark, awkward_dir, tiny_blocks):
-    expected = list(frozen_events_one_by_one(clean_readings(inputs.raw(spark, awkward_dir)), STEADY_SOUNDS))
+    expected = list(
+        frozen_events_one_by_one(clean_readings(inputs.raw(spark, awkward_dir)), STEADY_SOUNDS)
+    )
     assert len(expected) > 10
     assert_rows(queries.detect_events_frozen_baseline(spark, awkward_dir), expected)
 
@@ -110,8 +142,14 @@ def test_frozen_baseline_repairs_wrong_guesses(spark, tiny_blocks):
 
 
 def test_the_listening_sample_has_its_size_in_every_area(spark, awkward_dir):
-    areas = {row.site: row.area_type or "UNKNOWN" for row in inputs.sites(spark, awkward_dir).collect()}
-    events = inputs.events(spark, awkward_dir).select("site", "start_time", "duration_min", "laeq_peak").collect()
+    areas = {
+        row.site: row.area_type or "UNKNOWN" for row in inputs.sites(spark, awkward_dir).collect()
+    }
+    events = (
+        inputs.events(spark, awkward_dir)
+        .select("site", "start_time", "duration_min", "laeq_peak")
+        .collect()
+    )
     sample = queries.event_review_sample(spark, awkward_dir).collect()
     totals = Counter(areas.get(event.site, "UNKNOWN") for event in events)
     assert min(totals.values()) < 20 < max(totals.values())
@@ -127,6 +165,8 @@ def test_the_listening_sample_is_even_and_repeatable(spark):
     sites = table(spark, [], "sites")
     sample = listening_sample(table(spark, rows, schema), sites, size=1000)
     random.Random(0).shuffle(rows)
-    assert_same(listening_sample(table(spark, rows, schema).repartition(3), sites, size=1000), sample)
+    assert_same(
+        listening_sample(table(spark, rows, schema).repartition(3), sites, size=1000), sample
+    )
     assert sample.where("site = 'B'").count() == pytest.approx(250, abs=45)
     assert sample.where("day(start_time) = 1").count() == pytest.approx(360, abs=50)

@@ -1,19 +1,15 @@
-"""The stages from a raw CSV to chart tables, and the command line that runs them."""
-
-import json
+"""The stages from a raw CSV to chart tables."""
 
 import pytest
 
 from dinwatch import Columns, run_all_stages
-from dinwatch.cli import main
 from dinwatch.jobs import file_stages
 from dinwatch.jobs.all_stages import RunReport, site_report
 from dinwatch.jobs.file_stages import CleanReport, read_chart_table
 from tests.builders import QUIET, RAMP, at
-from tests.comparing import assert_rows, csv_lines, data_dir
+from tests.comparing import assert_rows, csv_lines, saved_text
 
 COLUMNS = Columns(version="row_id")
-TABLES = ["clean", "rolling", "hourly_metrics", "events", "charts/series", "charts/heatmap", "charts/scatter"]
 ROLLING_HEADER = "ts,site,laeq_db,lamax_db,laeq_roll_mean_15min,laeq_roll_std_15min\n"
 EVENTS_HEADER = "site,start_time,end_time,duration_min,laeq_peak,laeq_mean\n"
 
@@ -26,23 +22,32 @@ def raw_csv(tmp_path):
         for site in ("P2", "P1")
         for minute, level in enumerate(QUIET + RAMP)
     ]
-    lines += [f"P2,{at(125)},40,45,1", f"P1,{at(0)},99,99,99", "P1,clock not set,50,55,2", f"NA,{at(0)},50,55,3"]
+    lines += [
+        f"P2,{at(125)},40,45,1",
+        f"P1,{at(0)},99,99,99",
+        "P1,clock not set,50,55,2",
+        f"NA,{at(0)},50,55,3",
+    ]
     path = tmp_path / "raw.csv"
     path.write_text("\n".join(["site,ts,laeq_db,lamax_db,row_id", *lines]))
     return path
 
 
-def saved_text(folder):
-    return {name: csv_lines(folder / name) for name in TABLES}
-
-
 def test_cleaning_reports_what_it_set_aside(spark, raw_csv, tmp_path):
-    report = file_stages.clean_file(spark, raw_csv, tmp_path / "clean", columns=COLUMNS, quarantine_csv=tmp_path / "bad")
+    report = file_stages.clean_file(
+        spark, raw_csv, tmp_path / "clean", columns=COLUMNS, quarantine_csv=tmp_path / "bad"
+    )
     assert report == CleanReport(n_rows=150, n_ok=49, n_not_ok=101, n_rejected=2, n_superseded=1)
     lines = csv_lines(tmp_path / "clean")
-    assert lines[:2] == ["ts,site,laeq_db,lamax_db,row_id,data_quality", "2026-01-01 00:00:00,P1,50.0,55.0,100,OK"]
+    assert lines[:2] == [
+        "ts,site,laeq_db,lamax_db,row_id,data_quality",
+        "2026-01-01 00:00:00,P1,50.0,55.0,100,OK",
+    ]
     assert lines[1:] == sorted(lines[1:], key=lambda line: line.split(",")[1::-1])
-    assert sorted(csv_lines(tmp_path / "bad")[1:]) == [f"NA,{at(0)},50,55,3,NO_SITE", "P1,clock not set,50,55,2,BAD_TIME"]
+    assert sorted(csv_lines(tmp_path / "bad")[1:]) == [
+        f"NA,{at(0)},50,55,3,NO_SITE",
+        "P1,clock not set,50,55,2,BAD_TIME",
+    ]
 
 
 def test_all_stages_and_a_restart(spark, raw_csv, tmp_path):
@@ -50,13 +55,21 @@ def test_all_stages_and_a_restart(spark, raw_csv, tmp_path):
     assert run_all_stages(spark, raw_csv, output, columns=COLUMNS) == RunReport(150, 49, 101, 2)
     assert_rows(
         site_report(spark, output),
-        [("P1", 24, 24, 20, 1, 63.4, 1, 4, 68, 24, 1), ("P2", 126, 25, 30, 3, 63.4, 1, 4, 68, 0, 0)],
+        [
+            ("P1", 24, 24, 20, 1, 63.4, 1, 4, 68, 24, 1),
+            ("P2", 126, 25, 30, 3, 63.4, 1, 4, 68, 0, 0),
+        ],
     )
     charts = output / "charts"
     assert_rows(read_chart_table(spark, charts, "scatter"), [("P1", 4, 68), ("P2", 4, 68)])
-    assert_rows(read_chart_table(spark, charts, "heatmap"), [("P1", at(0).date(), 52, *[None] * 23)])
+    assert_rows(
+        read_chart_table(spark, charts, "heatmap"), [("P1", at(0).date(), 52, *[None] * 23)]
+    )
     marked = read_chart_table(spark, charts, "series").where("in_event")
-    assert_rows(marked.select("ts", "start_time", "end_time"), [(at(minute), at(20), at(23)) for minute in range(20, 24)])
+    assert_rows(
+        marked.select("ts", "start_time", "end_time"),
+        [(at(minute), at(20), at(23)) for minute in range(20, 24)],
+    )
 
     first_run = saved_text(output)
     report = run_all_stages(spark, "not needed", output, columns=COLUMNS, start_at="metrics")
@@ -70,7 +83,9 @@ def test_a_stage_does_not_start_from_an_unfinished_table(spark, tmp_path):
         run_all_stages(spark, "not needed", tmp_path, start_at="metrics")
 
 
-@pytest.mark.parametrize("text", ["", "ts,site,laeq_db,lamax_db\n", "ts,site,laeq_db,lamax_db\n?,A,1,2"])
+@pytest.mark.parametrize(
+    "text", ["", "ts,site,laeq_db,lamax_db\n", "ts,site,laeq_db,lamax_db\n?,A,1,2"]
+)
 def test_empty_input_gives_empty_tables(spark, tmp_path, text):
     (tmp_path / "raw.csv").write_text(text)
     assert run_all_stages(spark, tmp_path / "raw.csv", tmp_path / "out") == RunReport(0, 0, 0, 0)
@@ -80,11 +95,14 @@ def test_empty_input_gives_empty_tables(spark, tmp_path, text):
 
 def test_rejected_rows_are_counted_when_nothing_else_is_left(spark, tmp_path):
     (tmp_path / "raw.csv").write_text("ts,site,laeq_db,lamax_db\n?,A,1,2")
-    assert file_stages.clean_file(spark, tmp_path / "raw.csv", tmp_path / "clean") == CleanReport(0, 0, 0, 1, 0)
+    assert file_stages.clean_file(spark, tmp_path / "raw.csv", tmp_path / "clean") == CleanReport(
+        0, 0, 0, 1, 0
+    )
 
 
 def test_an_unreadable_time_fails_every_later_stage(spark, tmp_path):
-    rolling, events = tmp_path / "rolling.csv", tmp_path / "events.csv"
+    rolling = tmp_path / "rolling.csv"
+    events = tmp_path / "events.csv"
     rolling.write_text(f"{ROLLING_HEADER}{at(0)},P1,50,55,50,1\nsoon,P2,50,55,50,1\n")
     events.write_text(EVENTS_HEADER)
     for stage, paths in [
@@ -96,29 +114,3 @@ def test_an_unreadable_time_fails_every_later_stage(spark, tmp_path):
             stage(spark, rolling, *paths)
     with pytest.raises(Exception, match="unreadable ts: soon"):
         file_stages.detect_events_file(spark, rolling, tmp_path / "e", step="1min")
-
-
-def test_the_commands_one_by_one_equal_a_whole_run(spark, tmp_path, capsys):
-    def run(*arguments):
-        main(list(map(str, arguments)))
-        return json.loads(capsys.readouterr().out)
-
-    raw, whole, parts = tmp_path / "raw", tmp_path / "whole", tmp_path / "parts"
-    run("synthesize", raw)
-    report = run("all", raw, whole, "--window", 20)
-    assert run("clean", raw, parts / "clean")["n_rows"] == report["n_rows"] == 2880
-    run("metrics", parts / "clean", parts / "rolling", parts / "hourly_metrics", "--window", 20)
-    assert run("events", parts / "rolling", parts / "events", "--window", 20)["n_events"] == report["n_events"] > 0
-    run("charts", parts / "rolling", parts / "events", parts / "charts", "--window", 20)
-
-    from_whole, from_parts = saved_text(whole), saved_text(parts)
-    assert from_whole["events"] == from_parts["events"]
-    assert list(map(len, from_whole.values())) == list(map(len, from_parts.values()))
-    assert from_whole["events"][0] == "site,start_time,end_time,duration_min,LAeq_peak,LAeq_mean"
-    assert from_whole["rolling"][0].endswith("data_quality,LAeq_roll_mean_20min,LAeq_roll_std_20min")
-
-
-def test_the_query_command(spark, tmp_path):
-    main(["query", "quality_totals", data_dir("sf0.001"), str(tmp_path / "totals")])
-    totals = spark.read.parquet(str(tmp_path / "totals")).first()
-    assert totals.n_rows == totals.n_ok + totals.n_not_ok > 0

@@ -5,9 +5,19 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
-from dinwatch.learning import clusters, hourly, kmeans, patterns, sound_sources, spike_flags
+from dinwatch.learning import (
+    clusters,
+    forecast,
+    kmeans,
+    missing_hours,
+    patterns,
+    sound_sources,
+    spike_flags,
+    unusual_days,
+)
 from dinwatch.operators.detection import EVENT_SCHEMA
 from dinwatch.queries import inputs, models
 from dinwatch.queries.cleaning import USABLE_READINGS_SQL
@@ -34,21 +44,29 @@ def error_ratio(result, column):
 
 def with_other_levels_in(usable, hours):
     changed = hours.select("site", F.col("ts").alias("hour"), F.lit(99.0).alias("other_db"))
-    rows = usable.withColumn("hour", F.window("ts", "1 hour").start).join(changed, ["site", "hour"], "left")
+    rows = usable.withColumn("hour", F.window("ts", "1 hour").start).join(
+        changed, ["site", "hour"], "left"
+    )
     return rows.withColumn("laeq_db", F.coalesce("other_db", "laeq_db")).select(usable.columns)
 
 
 def spread(points, groups):
-    return sum(points[groups == group].var(axis=0).sum() * (groups == group).sum() for group in set(groups))
+    return sum(
+        points[groups == group].var(axis=0).sum() * (groups == group).sum() for group in set(groups)
+    )
 
 
 def test_kmeans_refines_over_all_points(spark, monkeypatch):
     monkeypatch.setattr(kmeans, "SEED_POINTS", 50)
     dice = np.random.default_rng(0)
-    clouds = [dice.normal(centre, 0.5, (size, 2)) for centre, size in ((-8, 300), (0, 2000), (8, 700))]
+    clouds = [
+        dice.normal(centre, 0.5, (size, 2)) for centre, size in ((-8, 300), (0, 2000), (8, 700))
+    ]
     points = table(spark, np.vstack(clouds).tolist(), "x double, y double")
     centres = kmeans.fit_centres(points, ["x", "y"], 3)
-    assert np.sort(centres, axis=0) == pytest.approx(np.array([cloud.mean(axis=0) for cloud in clouds]))
+    assert np.sort(centres, axis=0) == pytest.approx(
+        np.array([cloud.mean(axis=0) for cloud in clouds])
+    )
 
 
 def test_events_go_to_the_nearest_of_three_good_centres(spark, folder):
@@ -67,8 +85,14 @@ def test_events_go_to_the_nearest_of_three_good_centres(spark, folder):
 
 @pytest.mark.parametrize("peaks", [[], [70], [70, 80, 70]])
 def test_few_distinct_events_make_fewer_clusters(spark, peaks):
-    events = table(spark, [("A", at(row), at(row), 3, peak, 60) for row, peak in enumerate(peaks)], EVENT_SCHEMA)
-    result = clusters.cluster_events(events).select("cluster_no", "centre_duration_min", "centre_peak_db")
+    events = table(
+        spark,
+        [("A", at(row), at(row), 3, peak, 60) for row, peak in enumerate(peaks)],
+        EVENT_SCHEMA,
+    )
+    result = clusters.cluster_events(events).select(
+        "cluster_no", "centre_duration_min", "centre_peak_db"
+    )
     assert_rows(result, [(peak // 10 - 6, 3, peak) for peak in peaks])
 
 
@@ -96,9 +120,13 @@ def test_forecasts_beat_the_mean_and_ignore_the_held_out_day(spark, folder):
               FROM ({SITE_HOURS_SQL}) WINDOW w AS (PARTITION BY site))
         QUALIFY held_out"""
     result = models.forecast_hourly_level(spark, folder)
-    assert_matches_sql(result.where("forecast_db BETWEEN 20 AND 110").drop("forecast_db"), sql, folder)
+    assert_matches_sql(
+        result.where("forecast_db BETWEEN 20 AND 110").drop("forecast_db"), sql, folder
+    )
     assert error_ratio(result, "forecast_db") < 0.75
-    again = hourly.forecast_hourly_level(with_other_levels_in(inputs.usable(spark, folder), result))
+    again = forecast.forecast_hourly_level(
+        with_other_levels_in(inputs.usable(spark, folder), result)
+    )
     assert_same(again.drop("actual_db"), result.drop("actual_db"))
 
 
@@ -114,9 +142,13 @@ def test_estimates_beat_the_last_hour_and_ignore_the_hidden_ones(spark, folder):
                         arg_min(visible, ts) OVER (PARTITION BY site)) AS baseline_db
         FROM hours LEFT JOIN measured USING (site, ts) QUALIFY visible IS NULL"""
     result = models.estimate_missing_hours(spark, folder)
-    assert_matches_sql(result.where("estimate_db BETWEEN 20 AND 110").drop("estimate_db"), sql, folder)
+    assert_matches_sql(
+        result.where("estimate_db BETWEEN 20 AND 110").drop("estimate_db"), sql, folder
+    )
     assert error_ratio(result, "estimate_db") < 0.85
-    again = hourly.estimate_missing_hours(with_other_levels_in(inputs.usable(spark, folder), result))
+    again = missing_hours.estimate_missing_hours(
+        with_other_levels_in(inputs.usable(spark, folder), result)
+    )
     assert_same(again.drop("actual_db"), result.drop("actual_db"))
 
 
@@ -127,7 +159,7 @@ def cycling_level(hour):
 def test_a_long_outage_is_filled_with_the_daily_cycle(spark):
     lost = range(100, 160)
     rows = [reading(hour * 60, cycling_level(hour)) for hour in range(300) if hour not in lost]
-    result = hourly.estimate_missing_hours(table(spark, rows, "readings"), hide_one_in=None)
+    result = missing_hours.estimate_missing_hours(table(spark, rows, "readings"), hide_one_in=None)
     estimates = [row.estimate_db for row in result.orderBy("ts").collect()]
     assert estimates == pytest.approx([cycling_level(hour) for hour in lost], abs=2)
 
@@ -135,10 +167,17 @@ def test_a_long_outage_is_filled_with_the_daily_cycle(spark):
 def test_an_odd_shape_is_unusual_but_a_louder_day_is_not(spark):
     def level(hour):
         day, hour_of_day = divmod(hour, 24)
-        return cycling_level(hour) + 10 * (day == 3) + {2: 15, 3: 20, 4: 15}.get(hour_of_day, 0) * (day == 8)
+        return (
+            cycling_level(hour)
+            + 10 * (day == 3)
+            + {2: 15, 3: 20, 4: 15}.get(hour_of_day, 0) * (day == 8)
+        )
 
     rows = [reading(hour * 60, level(hour)) for hour in range(24 * 12)] + [reading(0, 50, "new")]
-    days = {(row.site, row.obs_date.day - 1): row for row in hourly.unusual_day_scores(table(spark, rows, "readings")).collect()}
+    days = {
+        (row.site, row.obs_date.day - 1): row
+        for row in unusual_days.unusual_day_scores(table(spark, rows, "readings")).collect()
+    }
     assert days.pop(("new", 0)).verdict == "unknown"
     assert [key for key, day in days.items() if day.verdict != "normal"] == [("A", 8)]
     assert days["A", 8].strangest_hour == 3
@@ -146,9 +185,13 @@ def test_an_odd_shape_is_unusual_but_a_louder_day_is_not(spark):
 
 
 def test_every_date_is_scored(spark, awkward_dir):
-    sql = f"SELECT site, ts::DATE AS obs_date, count(*) AS n_hours FROM ({SITE_HOURS_SQL}) GROUP BY ALL"
+    sql = f"""
+        SELECT site, ts::DATE AS obs_date, count(*) AS n_hours FROM ({SITE_HOURS_SQL})
+        GROUP BY ALL"""
     result = models.unusual_day_scores(spark, awkward_dir)
-    assert_matches_sql(result.where("verdict IS NOT NULL").select(result.columns[:3]), sql, awkward_dir)
+    assert_matches_sql(
+        result.where("verdict IS NOT NULL").select(result.columns[:3]), sql, awkward_dir
+    )
 
 
 def test_sources_are_named_without_seeing_the_answers(spark, folder):
@@ -168,7 +211,12 @@ def test_sources_are_named_without_seeing_the_answers(spark, folder):
 
 @pytest.mark.parametrize(("known_class", "n_rows"), [(None, 2), ("truck", 1)])
 def test_sources_with_next_to_no_examples(spark, known_class, n_rows):
-    labels = [(1, "A", at(0), at(1), known_class, None, None), (5, "A", at(2), at(2), "siren", None, None)]
+    # A session that has observed anything can no longer be serialized along with a model.
+    spark.range(1).observe(Observation(), F.count("id")).collect()
+    labels = [
+        (1, "A", at(0), at(1), known_class, None, None),
+        (5, "A", at(2), at(2), "siren", None, None),
+    ]
     usable = table(spark, minute_readings([50, 60, 70]), "readings")
     result = sound_sources.classify_sound_source(usable, table(spark, labels, "sound_labels"))
     assert_rows(result.select("predicted_class"), [(known_class,)] * n_rows)
@@ -179,7 +227,9 @@ def test_spikes_are_recognized(spark, folder):
         SELECT reading_id, site, ts, coalesce(upper(quality_flag) = 'OUTLIER', false) AS flagged
         FROM ({USABLE_READINGS_SQL}) WHERE reading_id % 5 = 0"""
     result = models.predict_outlier_flags(spark, folder)
-    assert_matches_sql(result.where("score BETWEEN 0 AND 1").drop("score", "predicted"), sql, folder)
+    assert_matches_sql(
+        result.where("score BETWEEN 0 AND 1").drop("score", "predicted"), sql, folder
+    )
     f1 = "2 * count_if(flagged AND predicted) / (count_if(flagged) + count_if(predicted))"
     assert result.selectExpr(f1).first()[0] > 0.8
 
@@ -191,15 +241,22 @@ def test_without_any_flag_nothing_is_a_spike(spark):
 
 
 def test_a_daily_delivery_is_a_punctual_pattern(spark):
-    sounds = [("AB"[day % 2], day * 1440 + 360, [60 + day, 66 + day, 70 + day, 74 + day]) for day in range(4)]
+    sounds = [
+        ("AB"[day % 2], day * 1440 + 360, [60 + day, 66 + day, 70 + day, 74 + day])
+        for day in range(4)
+    ]
     sounds += [("A", 700 + 60 * repeat, [80, 70, 60]) for repeat in range(3)]
     sounds += [("B", 900, [70] * 9)]
-    readings = [row for site, start, levels in sounds for row in minute_readings(levels, site, start)]
+    readings = [
+        row for site, start, levels in sounds for row in minute_readings(levels, site, start)
+    ]
     events = [
         (site, at(start), at(start + len(levels) - 1), len(levels), max(levels), 0)
         for site, start, levels in sounds
     ]
-    result = patterns.recurring_event_patterns(table(spark, events, EVENT_SCHEMA), table(spark, readings, "readings"))
+    result = patterns.recurring_event_patterns(
+        table(spark, events, EVENT_SCHEMA), table(spark, readings, "readings")
+    )
     assert_rows(result, [("LLMH/4-7min", *event[:5], 0, 4, 2, 4, 6, 1) for event in events[:4]])
 
 

@@ -24,7 +24,11 @@ def series(spark):
 def test_hours_include_the_empty_ones(series, few_values):
     assert_rows(
         window_metrics(series, few_values=few_values),
-        [(at(0), 56.5, 67.6, 80, 4, "A"), (at(60), None, None, None, 0, "A"), (at(120), 60, 60, 65, 1, "A")],
+        [
+            (at(0), 56.5, 67.6, 80, 4, "A"),
+            (at(60), None, None, None, 0, "A"),
+            (at(120), 60, 60, 65, 1, "A"),
+        ],
     )
 
 
@@ -37,13 +41,22 @@ def test_bucket_labels(series, width, day):
 def test_buckets_agree_with_pandas(spark, width):
     dice = random.Random(3)
     minutes = dice.sample(range(-30_000, 9000), 150) + dice.sample(range(200_000, 200_300), 150)
-    rows = [(at(minute), dice.choice("AB"), dice.choice([None, *range(40, 70)]), 80.0) for minute in minutes]
+    rows = [
+        (at(minute), dice.choice("AB"), dice.choice([None, *range(40, 70)]), 80.0)
+        for minute in minutes
+    ]
     series = table(spark, rows, SCHEMA)
     expected = []
     for site, own in series.toArrow().to_pandas().set_index("ts").groupby("site"):
-        levels, maxima = own.laeq_db.resample(width), own.lamax_db.resample(width)
-        metrics = pd.concat([levels.mean(), levels.quantile(0.95), maxima.max(), levels.count()], axis=1)
-        expected += [(*(None if pd.isna(value) else value for value in row), site) for row in metrics.itertuples()]
+        levels = own.laeq_db.resample(width)
+        maxima = own.lamax_db.resample(width)
+        metrics = pd.concat(
+            [levels.mean(), levels.quantile(0.95), maxima.max(), levels.count()], axis=1
+        )
+        expected += [
+            (*(None if pd.isna(value) else value for value in row), site)
+            for row in metrics.itertuples()
+        ]
     assert_rows(window_metrics(series, width, few_values=True), expected)
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from dinwatch.functions.text import parse_number, parse_time, split_fields
 from dinwatch.functions.times import from_micros, to_micros, width_micros
+from dinwatch.jobs.intake import take_in_logger_files, take_in_text_rows
 from dinwatch.operators.parsing import accepted_rows, quarantined_rows, validate_text_rows
 from dinwatch.sources.logger_files import parse_logger_files
 from tests.builders import INF, at, table
@@ -19,7 +20,10 @@ HEADER = "timestamp,site,LAeq_dB,LAmax_dB,quality_flag"
 
 def parsed(spark, parse, cases):
     texts = table(spark, [(text,) for text in cases], "text string")
-    return {row["text"]: row["value"] for row in texts.withColumn("value", parse("text")).toArrow().to_pylist()}
+    return {
+        row["text"]: row["value"]
+        for row in texts.withColumn("value", parse("text")).toArrow().to_pylist()
+    }
 
 
 def test_times(spark):
@@ -37,7 +41,9 @@ def test_times(spark):
 def test_times_in_a_given_format(spark):
     cases = {
         "30/03/2025 02:30": datetime(2025, 3, 30, 2, 30),
-        **dict.fromkeys(["31/02/2025 00:00", "2025-03-30 02:30:00", "30/03/2025 02:30 x", "", None]),
+        **dict.fromkeys(
+            ["31/02/2025 00:00", "2025-03-30 02:30:00", "30/03/2025 02:30 x", "", None]
+        ),
     }
     assert parsed(spark, lambda text: parse_time(text, "dd/MM/yyyy HH:mm"), cases) == cases
 
@@ -84,7 +90,7 @@ def test_rejected_rows_keep_their_raw_text(spark):
 
 def test_each_logger_file_is_read_by_its_own_header(spark):
     texts = [
-        f"﻿{HEADER}\r\n2026-01-01 00:00,A,50,55,OK\r\n\r\n{HEADER}\r\n2026-01-01 00:01,A,5",
+        f"\ufeff{HEADER}\r\n2026-01-01 00:00,A,50,55,OK\r\n\r\n{HEADER}\r\n2026-01-01 00:01,A,5",
         'LAmax_dB,volts,site,LAeq_dB,timestamp\n55,3.1,"B, east",50,2026-01-01 00:00\n1,2,3,4,5,6',
         "timestamp,site,LAeq_dB\n2026-01-01 00:00,A,50",
         None,
@@ -104,3 +110,18 @@ def test_each_logger_file_is_read_by_its_own_header(spark):
             (3, 1, *nothing, "BAD_HEADER", ""),
         ],
     )
+
+
+def test_taking_in_text_saves_what_it_rejects(spark, tmp_path):
+    rows = [(1, "2026-01-01 00:00", "A", "50", "55", "OK"), (2, "soon", "A", " 50", "NA", None)]
+    typed = take_in_text_rows(table(spark, rows, "csv_rows"), tmp_path / "rows")
+    assert_rows(typed.select("row_id", "reject_reason"), [(1, None), (2, "BAD_TIME")])
+    assert_rows(spark.read.parquet(str(tmp_path / "rows")), [(*rows[1], "BAD_TIME")])
+
+    texts = [(1, f"{HEADER}\n2026-01-01 00:00,A\n2026-01-01 00:01,"), (2, "notes")]
+    files = table(spark, texts, "file_id bigint, csv_text string")
+    assert take_in_logger_files(files, tmp_path / "lines").count() == 3
+    assert_rows(
+        spark.read.parquet(str(tmp_path / "lines")),
+        [(1, 3, "NO_SITE", "2026-01-01 00:01,"), (2, 1, "BAD_HEADER", "notes")],
+    )

@@ -8,17 +8,20 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from dinwatch import clean_grid
+from dinwatch import add_rolling_stats, clean_grid, clean_readings
 from dinwatch.functions.times import MINUTE, from_micros
 from dinwatch.operators.screening import current_readings
+from dinwatch.plans.actions import run_together
 from dinwatch.plans.blocks import BLOCK_SIZE
 from dinwatch.plans.components import connected_components
 from dinwatch.plans.intervals import explode_range
 from dinwatch.plans.lineage import scratch_folder, shared_folder, staged
-from dinwatch.plans.lookups import join_lookup
+from dinwatch.plans.lookups import broadcast_if_small, join_lookup
 from dinwatch.plans.percentiles import aggregate_with_percentiles, has_few_values
 from dinwatch.plans.slices import SLICE
+from dinwatch.queries import inputs
 from dinwatch.queries.catalog import all_queries
+from dinwatch.session import session_settings
 from tests.builders import table
 from tests.comparing import assert_rows, assert_same, data_dir
 
@@ -40,8 +43,13 @@ def test_percentiles_are_exact(spark, few_values):
     rows = [(key, value) for key, values in groups.items() for value in [*values, None]]
     shares = {"p0": 0.0, "p50": 0.5, "p95": 0.95, "p100": 1.0}
     values = table(spark, [*rows, ("none", None)], "key string, value double")
-    result = aggregate_with_percentiles(values, ["key"], [F.count("value")], "value", shares, few_values)
-    expected = [(key, len(values), *np.quantile(values, list(shares.values()))) for key, values in groups.items()]
+    result = aggregate_with_percentiles(
+        values, ["key"], [F.count("value")], "value", shares, few_values
+    )
+    expected = [
+        (key, len(values), *np.quantile(values, list(shares.values())))
+        for key, values in groups.items()
+    ]
     assert_rows(result, [*expected, ("none", 0, None, None, None, None)])
 
 
@@ -51,7 +59,11 @@ def test_few_values_are_told_from_many(spark):
 
 
 def test_components_of_a_chain_a_star_and_a_pair(spark):
-    edges = [(node, node + 1) for node in range(300)] + [(400, 401 + leaf) for leaf in range(50)] + [(901, 900)]
+    edges = (
+        [(node, node + 1) for node in range(300)]
+        + [(400, 401 + leaf) for leaf in range(50)]
+        + [(901, 900)]
+    )
     components = connected_components(table(spark, edges, "a int, b int"))
     members = components.groupBy("component").agg(F.min("node"), F.max("node"), F.count("*"))
     assert_rows(members.drop("component"), [(0, 300, 301), (400, 450, 51), (900, 901, 2)])
@@ -63,7 +75,9 @@ def test_a_long_range_is_unfolded_without_holes(spark):
 
 
 def test_a_large_lookup_is_salted_instead_of_broadcast(spark):
-    rows = table(spark, [(["A", "A", "B", None][row % 4], row) for row in range(200)], "site string, row int")
+    rows = table(
+        spark, [(["A", "A", "B", None][row % 4], row) for row in range(200)], "site string, row int"
+    )
     lookup = table(spark, [("A", 1.0), ("C", 2.0)], "site string, limit double")
     small, large = (join_lookup(rows, lookup, "site", "row", max_bytes) for max_bytes in (1000, 10))
     assert "BroadcastHashJoin" in final_plan(small) and "Broadcast" not in final_plan(large)
@@ -84,26 +98,44 @@ def test_no_group_grows_with_copies_or_density(spark):
     number = F.col("id")
     times = {"copies": F.lit(0), "dense": number * 20_000, "long": number * MINUTE}
     sites = [
-        spark.range(150_000).select(F.lit(site).alias("site"), from_micros(micros).alias("ts"), number.alias("reading_id"))
+        spark.range(150_000).select(
+            F.lit(site).alias("site"), from_micros(micros).alias("ts"), number.alias("reading_id")
+        )
         for site, micros in times.items()
     ]
-    raw = sites[0].union(sites[1]).union(sites[2]).withColumns({"laeq_db": F.lit(50.0), "lamax_db": F.lit(55.0)})
+    raw = (
+        sites[0]
+        .union(sites[1])
+        .union(sites[2])
+        .withColumns({"laeq_db": F.lit(50.0), "lamax_db": F.lit(55.0)})
+    )
     grid = clean_grid(raw)
     blocks = grid.present(before=14)
     assert grid.readings.where("site = 'copies'").select("reading_id").collect() == [(149_999,)]
-    assert blocks.rows.groupBy(*blocks.group).count().agg(F.max("count")).first()[0] == BLOCK_SIZE + 14
+    assert (
+        blocks.rows.groupBy(*blocks.group).count().agg(F.max("count")).first()[0] == BLOCK_SIZE + 14
+    )
     slices = current_readings(raw, sliced=True).groupBy("site", SLICE).count()
     assert slices.agg(F.max("count"), F.sum("count")).first() == (3000, 300_001)
 
 
-@pytest.mark.parametrize("name", ["clean_readings", "rolling_stats", "window_metrics", "detect_events"])
-def test_the_core_shuffles_its_readings_once_and_stays_in_the_jvm(spark, name):
+@pytest.mark.parametrize(
+    ("name", "block_exchanges"),
+    [
+        ("clean_readings", 1),
+        ("order_series", 1),
+        ("rolling_stats", 1),
+        ("window_metrics", 2),
+        ("detect_events", 2),
+    ],
+)
+def test_the_core_shuffles_its_readings_once_and_stays_in_the_jvm(spark, name, block_exchanges):
     plan = final_plan(all_queries()[name].run(spark, data_dir("sf0.001")))
     assert not re.search("Python|Pandas|Cartesian|NestedLoop|Broadcast|SinglePartition", plan)
     assert len(re.findall(r"FileScan parquet \[[^\]]*laeq_db", plan)) == 1
     assert "received_at" not in plan
-    # One exchange moves the readings and one the grid's list of blocks.
-    assert len(re.findall(r"Exchange hashpartitioning\(_block", plan)) == 2
+    # One exchange moves the readings. The grid's list of blocks joins them or travels with them.
+    assert len(re.findall(r"Exchange \w+partitioning\([^)]*_block", plan)) == block_exchanges
     assert not re.search(r"windowspecdefinition\(site#\d+, (ts|_tick)", plan)
 
 
@@ -111,3 +143,34 @@ def test_a_site_filter_reaches_the_scan(spark):
     plan = final_plan(all_queries()["select_site"].run(spark, data_dir("sf0.001")))
     scans = [line for line in plan.splitlines() if "FileScan" in line]
     assert scans and all(re.search(r"DataFilters: \[[^\]]*site#\d+ = P1", scan) for scan in scans)
+
+
+@pytest.mark.parametrize("name", ["smoothed_baseline", "label_runs", "series_with_events"])
+def test_a_second_pass_reuses_the_shuffle(spark, name):
+    plan = final_plan(all_queries()[name].run(spark, data_dir("sf0.001")))
+    assert len(re.findall(r"FileScan parquet \[[^\]]*laeq_db", plan)) == 1
+
+
+@pytest.mark.parametrize("step", [None, "1min"])
+def test_ordered_results_are_ordered_across_partitions(spark, awkward_dir, tiny_blocks, step):
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        clean = clean_readings(inputs.raw(spark, awkward_dir).where("site <> 'slow'"), ordered=True)
+        rolling = add_rolling_stats(clean.repartition(3), step=step, ordered=True)
+        for result in (clean, rolling):
+            rows = result.select("site", "ts", F.spark_partition_id()).toArrow()
+            assert len(rows[2].unique()) > 1
+            assert rows == rows.sort_by([("site", "ascending"), ("ts", "ascending")])
+
+
+def test_only_a_small_computed_table_is_broadcast(spark):
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        for max_bytes, is_broadcast in ((10_000, True), (100, False)):
+            joined = spark.range(500).join(broadcast_if_small(spark.range(50), max_bytes), "id")
+            assert ("Broadcast" in final_plan(joined)) == is_broadcast
+
+
+def test_actions_that_run_together_all_end_before_an_error_is_raised(spark, tmp_path):
+    assert run_together(spark, spark.range(3).count, spark.range(5).count) == [3, 5]
+    with pytest.raises(ZeroDivisionError):
+        run_together(spark, lambda: 1 / 0, lambda: spark.range(3).write.csv(str(tmp_path / "a")))
+    assert (tmp_path / "a" / "_SUCCESS").exists()

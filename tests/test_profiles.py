@@ -7,8 +7,8 @@ from datetime import timedelta
 import numpy as np
 import pytest
 
-from dinwatch.operators.background import sigma_clipped_background
-from dinwatch.operators.level_shifts import level_shifts
+from dinwatch.operators.segmentation import level_shifts
+from dinwatch.operators.sigma_clipping import sigma_clipped_background
 from dinwatch.queries import inputs, profiles
 from tests.builders import START, at, by_site, minute_readings, reading, table
 from tests.comparing import assert_rows, data_dir
@@ -22,7 +22,8 @@ def days_of(usable):
 
 def clipped_one_by_one(usable):
     for site, date, rows in days_of(usable):
-        levels, removals = np.array([row.laeq_db for row in rows]), 0
+        levels = np.array([row.laeq_db for row in rows])
+        removals = 0
         while len(levels) >= 5:
             kept = levels[levels - (levels.mean() + 2 * levels.std(ddof=1)) <= 1e-9]
             if len(kept) == len(levels):
@@ -42,7 +43,11 @@ def test_sigma_clipping(spark, awkward_dir):
 
 @pytest.mark.parametrize("few_values", [True, False])
 def test_both_ways_of_sigma_clipping(spark, few_values):
-    days = {"A": [50, 51] * 10 + [58, 70, 70, 100], "constant": [50.3] * 30, "few": [40, 40, 40, 99]}
+    days = {
+        "A": [50, 51] * 10 + [58, 70, 70, 100],
+        "constant": [50.3] * 30,
+        "few": [40, 40, 40, 99],
+    }
     rows = [row for site, levels in days.items() for row in minute_readings(levels, site)]
     usable = table(spark, rows, "readings")
     assert_rows(sigma_clipped_background(usable, few_values=few_values), clipped_one_by_one(usable))
@@ -56,7 +61,9 @@ def test_the_daily_cycle_is_the_least_squares_fit(spark, awkward_dir):
             angles = np.array([(row.ts - START) % day / day * 2 * np.pi for row in rows])
             design = np.column_stack([np.ones(len(rows)), np.sin(angles), np.cos(angles)])
             fit, (squares,), *_ = np.linalg.lstsq(design, [row.laeq_db for row in rows])
-            expected.append((site, len(rows), *fit, np.hypot(*fit[1:]), (squares / len(rows)) ** 0.5))
+            expected.append(
+                (site, len(rows), *fit, np.hypot(*fit[1:]), (squares / len(rows)) ** 0.5)
+            )
     assert len(expected) == 2
     assert_rows(profiles.daily_cycle_fit(spark, awkward_dir), expected)
 

@@ -7,7 +7,7 @@ from datetime import timedelta
 import pytest
 
 from dinwatch import add_rolling_stats
-from dinwatch.operators.rolling import smooth_by_elapsed_time
+from dinwatch.operators.smoothing import smooth_by_elapsed_time
 from dinwatch.queries import inputs
 from dinwatch.queries.series import smoothed_baseline
 from tests.builders import NAN, at, by_site, minute_readings, reading, table
@@ -23,7 +23,7 @@ def statistics_of(series, window=15, **hints):
 
 
 @pytest.mark.parametrize("hints", ROUTES)
-def test_gaps_take_a_place_but_give_no_value(spark, hints):
+def test_gaps_take_a_place_but_give_no_value(spark, either_frame_route, hints):
     series = table(spark, minute_readings([50, 52, None, 54, 56, 58, NAN, 70]), "readings")
     blank = [(at(minute), None, None) for minute in range(8)]
     full = [(at(5), 54, 10**0.5), (at(6), 54, 10**0.5), (at(7), 170 / 3, (152 / 3) ** 0.5)]
@@ -32,7 +32,7 @@ def test_gaps_take_a_place_but_give_no_value(spark, hints):
 
 
 @pytest.mark.parametrize("hints", ROUTES[1::2])
-def test_equal_values_give_exactly_their_mean_and_no_deviation(spark, hints):
+def test_equal_values_give_exactly_their_mean_and_no_deviation(spark, either_frame_route, hints):
     levels = [tenths / 10 for tenths in range(200, 1101, 7)] + [200 / 3, 50.00005]
     rows = [row for level in levels for row in minute_readings([level] * 20, str(level))]
     rolled = add_rolling_stats(table(spark, rows, "readings"), **hints).dropna()
@@ -47,7 +47,9 @@ def test_any_window_over_uneven_times(spark, tiny_blocks, window, bound):
     levels = [dice.choice([None, -199.5, *[dice.uniform(190, 200)] * 30]) for _ in minutes]
     expected = []
     for row, minute in enumerate(minutes):
-        values = [level for level in levels[max(0, row - window + 1) : row + 1] if level is not None]
+        values = [
+            level for level in levels[max(0, row - window + 1) : row + 1] if level is not None
+        ]
         enough = len(values) >= max(3, window // 3)
         stats = (statistics.fmean(values), statistics.stdev(values)) if enough else (None, None)
         expected.append((at(minute), *stats))
@@ -65,7 +67,8 @@ def smoothed_one_by_one(usable, half_life):
         smoothed, previous = rows[0].laeq_db, rows[0].ts
         for row in rows:
             kept = 0.5 ** ((row.ts - previous) / half_life)
-            smoothed, previous = kept * smoothed + (1 - kept) * row.laeq_db, row.ts
+            smoothed = kept * smoothed + (1 - kept) * row.laeq_db
+            previous = row.ts
             yield site, row.ts, row.laeq_db, smoothed
 
 
@@ -77,5 +80,7 @@ def test_smoothing_follows_the_recurrence(spark, awkward_dir, tiny_blocks):
 @pytest.mark.parametrize("half_life", [timedelta(seconds=2), timedelta(days=3)])
 def test_smoothing_with_other_half_lives(spark, awkward_dir, half_life):
     usable = inputs.usable(spark, awkward_dir)
-    smoothed = smooth_by_elapsed_time(usable, half_life).select("site", "ts", "laeq_db", "smoothed_db")
+    smoothed = smooth_by_elapsed_time(usable, half_life).select(
+        "site", "ts", "laeq_db", "smoothed_db"
+    )
     assert_rows(smoothed, smoothed_one_by_one(usable, half_life))

@@ -21,8 +21,11 @@ def keyed(rows):
 
 
 def test_percentiles_are_close_in_rank(spark, folder):
-    sql = f"SELECT site, date_trunc('month', ts)::DATE, list(laeq_db) FROM ({USABLE_READINGS_SQL}) GROUP BY ALL"
-    exact, estimated = keyed(run_sql(sql, folder)), keyed(sketches.approx_level_percentiles(spark, folder).toArrow())
+    sql = f"""
+        SELECT site, date_trunc('month', ts)::DATE, list(laeq_db) FROM ({USABLE_READINGS_SQL})
+        GROUP BY ALL"""
+    exact = keyed(run_sql(sql, folder))
+    estimated = keyed(sketches.approx_level_percentiles(spark, folder).toArrow())
     assert estimated.keys() == exact.keys()
     for key, (n_samples, *estimates) in estimated.items():
         levels = np.array(exact[key][0])
@@ -38,7 +41,9 @@ def test_summaries_give_district_percentiles(spark, folder):
                count(DISTINCT (site, ts::DATE)), count(*), median(laeq_db),
                quantile_cont(laeq_db, 0.95)
         FROM ({USABLE_READINGS_SQL}) LEFT JOIN sites USING (site) GROUP BY ALL"""
-    exact = {key: pytest.approx(values, abs=0.051) for key, values in keyed(run_sql(sql, folder)).items()}
+    exact = {
+        key: pytest.approx(values, abs=0.051) for key, values in keyed(run_sql(sql, folder)).items()
+    }
     assert keyed(sketches.mergeable_level_summaries(spark, folder).toArrow()) == exact
 
 

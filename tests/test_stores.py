@@ -51,13 +51,18 @@ def test_publishing_one_date_replaces_only_that_date(spark, tmp_path):
 
     stored = read_clean_store(spark, tmp_path).groupBy("obs_date", "laeq_db").count()
     assert_rows(stored, [(at(0).date(), 50, 4), (at(1440).date(), 60, 4)])
-    in_files = [(row["site"], row["ts"]) for part in first_day for row in pq.ParquetFile(part).read().to_pylist()]
+    in_files = [
+        (row["site"], row["ts"])
+        for part in first_day
+        for row in pq.ParquetFile(part).read().to_pylist()
+    ]
     assert in_files == [(site, at(minute)) for site in "AB" for minute in (1438, 1439)]
 
 
 def test_corrections_may_come_in_any_order_and_twice(spark, awkward_dir, tmp_path):
     corrections = read_table(spark, awkward_dir, "corrections")
-    later, earlier = corrections.where("day(issued_at) > 1"), corrections.where("day(issued_at) = 1")
+    later = corrections.where("day(issued_at) > 1")
+    earlier = corrections.where("day(issued_at) = 1")
     store = ReadingStore(spark, str(tmp_path))
     store.merge_corrections(later, 0)
     store.versions.compact()
@@ -87,7 +92,8 @@ def test_a_stopped_refresh_ends_with_the_new_events(spark, awkward_dir, tmp_path
 
 
 def test_daily_metrics_match_everything_loaded_so_far(spark, awkward_dir, tmp_path):
-    raw, store = inputs.raw(spark, awkward_dir), DailyMetricsStore(spark, str(tmp_path))
+    raw = inputs.raw(spark, awkward_dir)
+    store = DailyMetricsStore(spark, str(tmp_path))
     load_no = F.pmod("reading_id", F.lit(3))
     for number in range(3):
         store.load(raw.where(load_no == number), number)
@@ -102,6 +108,8 @@ def test_a_load_touches_only_its_own_days_and_resumes(spark, tmp_path):
     with pytest.raises(Stop), stop_before(LoadedTable, "add_load", "metrics"):
         store.load(resent, 2)
     assert store.finished_loads() == [1]
+    with pytest.raises(ValueError, match="load 2 was stopped"):
+        store.load(resent, 3)
     store.load(resent, 2)
     store.load(resent, 2)
     store.load(resent.limit(0), 3)

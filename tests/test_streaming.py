@@ -12,11 +12,12 @@ from dinwatch import clean_grid, events_on_grid, window_metrics
 from dinwatch.operators.screening import current_readings
 from dinwatch.queries import inputs
 from dinwatch.sources.loaded_table import LoadedTable
-from dinwatch.streaming.alerts import start_limit_episodes, start_silence_alerts
 from dinwatch.streaming.events import start_event_detection
 from dinwatch.streaming.feed import heartbeat, read_feed
 from dinwatch.streaming.levels import start_hourly_metrics, start_sliding_levels
+from dinwatch.streaming.limits import start_limit_episodes
 from dinwatch.streaming.running import HandOver
+from dinwatch.streaming.silence import start_silence_alerts
 from dinwatch.streaming.status import start_site_status
 from dinwatch.streaming.uploads import start_upload_ingest
 from tests.builders import QUIET, RAMP, arrow_table, at, minute_readings, reading, table
@@ -63,7 +64,8 @@ def replay_with_restarts(feed, awkward_dir, start):
 
 
 def test_hourly_metrics_equal_the_batch_result(spark, feed, awkward_dir):
-    job, raw = replay_with_restarts(feed, awkward_dir, start_hourly_metrics), inputs.raw(spark, awkward_dir)
+    job = replay_with_restarts(feed, awkward_dir, start_hourly_metrics)
+    raw = inputs.raw(spark, awkward_dir)
     counted = current_readings(raw.where(TIMELY))
     hours = counted.selectExpr("site", "window(ts, '1 hour').start AS ts")
     expected = window_metrics(counted, few_values=True).join(hours, ["site", "ts"], "left_semi")
@@ -72,7 +74,8 @@ def test_hourly_metrics_equal_the_batch_result(spark, feed, awkward_dir):
 
 
 def test_events_equal_the_batch_result(spark, feed, awkward_dir):
-    job, raw = replay_with_restarts(feed, awkward_dir, start_event_detection), inputs.raw(spark, awkward_dir)
+    job = replay_with_restarts(feed, awkward_dir, start_event_detection)
+    raw = inputs.raw(spark, awkward_dir)
     assert_same(job.table(), events_on_grid(clean_grid(raw.where(TIMELY))))
     assert_same(job.set_aside().drop("reject_reason"), raw.where(f"NOT {TIMELY}"))
 
@@ -91,35 +94,62 @@ def test_an_event_survives_cuts_a_crash_and_a_silence(feed):
         run()
     # After a day's silence, one ramp lies between the steps of the site's grid and one on them.
     feed.deliver([reading(1000, 50, "B")])
-    feed.deliver([*minute_readings(QUIET + RAMP, first=1400.5), *minute_readings(QUIET + RAMP, first=1500), reading(5, 99)])
+    feed.deliver(
+        [
+            *minute_readings(QUIET + RAMP, first=1400.5),
+            *minute_readings(QUIET + RAMP, first=1500),
+            reading(5, 99),
+        ]
+    )
     feed.close()
     job = run()
-    assert_rows(job.table(), [("A", at(20), at(24), 5, 80, 65.6), ("A", at(1520), at(1523), 4, 68, 62)])
+    assert_rows(
+        job.table(), [("A", at(20), at(24), 5, 80, 65.6), ("A", at(1520), at(1523), 4, 68, 62)]
+    )
     assert_rows(job.set_aside().select("ts", "reject_reason"), [(at(5), "TOO_LATE")])
 
 
 def test_sliding_windows_wait_for_the_last_possible_resend(feed):
-    feed.deliver([reading(0, 99, reading_id=1), *minute_readings([50.3] * 4, first=1), reading(5, 60)])
+    feed.deliver(
+        [reading(0, 99, reading_id=1), *minute_readings([50.3] * 4, first=1), reading(5, 60)]
+    )
     feed.deliver([reading(120, 50, "B", flag="MISSING", delay=0)])
     feed.run(start_sliding_levels)
-    feed.deliver([reading(0, 50.3, reading_id=2, delay=120), reading(1, 70, reading_id=10**9, delay=121)])
+    feed.deliver(
+        [reading(0, 50.3, reading_id=2, delay=120), reading(1, 70, reading_id=10**9, delay=121)]
+    )
     feed.close()
     all_six = (6, 60, 311.5 / 6, 9.7 / 6**0.5)
     assert_rows(
         feed.run(start_sliding_levels).table(),
-        [("A", at(-10), 5, 50.3, 50.3, 0), ("A", at(-5), *all_six), ("A", at(0), *all_six), ("A", at(5), 1, 60, None, None)],
+        [
+            ("A", at(-10), 5, 50.3, 50.3, 0),
+            ("A", at(-5), *all_six),
+            ("A", at(0), *all_six),
+            ("A", at(5), 1, 60, None, None),
+        ],
     )
 
 
 def test_spells_over_the_limit(spark, feed):
     sites = table(spark, [(site, None, "park", None, None, None) for site in "ABC"], "sites")
     settings = table(spark, [("park", *[None] * 8, 70.0, 55.0)], "area_settings")
-    breaches = [reading(minute, 60, site) for minute in (0, 5, 10) for site in ("A", "B", "unlisted")]
+    breaches = [
+        reading(minute, 60, site) for minute in (0, 5, 10) for site in ("A", "B", "unlisted")
+    ]
     feed.deliver([*breaches, reading(0, 60, "C"), reading(5, 60, "C"), reading(10.0001, 60, "C")])
     assert feed.run(start_limit_episodes, sites, settings).table().isEmpty()
-    feed.deliver([reading(14, 66, delay=100), reading(5, 55, "B", 10**9, delay=110), *minute_readings([60] * 30, first=411)])
+    feed.deliver(
+        [
+            reading(14, 66, delay=100),
+            reading(5, 55, "B", 10**9, delay=110),
+            *minute_readings([60] * 30, first=411),
+        ]
+    )
     feed.close()
-    assert_rows(feed.run(start_limit_episodes, sites, settings).table(), [("A", at(0), at(14), 4, 66)])
+    assert_rows(
+        feed.run(start_limit_episodes, sites, settings).table(), [("A", at(0), at(14), 4, 66)]
+    )
 
 
 def test_a_silence_is_reported_while_it_lasts_and_completed_later(feed):
@@ -132,17 +162,25 @@ def test_a_silence_is_reported_while_it_lasts_and_completed_later(feed):
     with pytest.raises(StreamingQueryException), stop_before(HandOver, "leave", "state"):
         feed.run(start_silence_alerts)
     feed.close()
-    assert_rows(feed.run(start_silence_alerts).table(), [("A", at(0), at(40.5), 2430), ("B", at(31), None, None)])
+    assert_rows(
+        feed.run(start_silence_alerts).table(),
+        [("A", at(0), at(40.5), 2430), ("B", at(31), None, None)],
+    )
 
 
 def test_an_older_reading_never_displaces_the_status(feed):
     feed.deliver([reading(10, 50, reading_id=5), reading(3, 200, "B")])
     feed.run(start_site_status)
-    feed.deliver([reading(10, 51, reading_id=6), reading(10, 52, reading_id=4), reading(0, 50, None)])
+    feed.deliver(
+        [reading(10, 51, reading_id=6), reading(10, 52, reading_id=4), reading(0, 50, None)]
+    )
     feed.deliver([reading(2, 53, reading_id=7, delay=500)])
     assert_rows(
         feed.run(start_site_status).table(),
-        [("A", at(2), at(10), at(502), 51, 56, "OK"), ("B", at(3), at(3), at(4), None, None, "MISSING_OR_OUTLIER")],
+        [
+            ("A", at(2), at(10), at(502), 51, 56, "OK"),
+            ("B", at(3), at(3), at(4), None, None, "MISSING_OR_OUTLIER"),
+        ],
     )
 
 
@@ -163,8 +201,15 @@ def test_uploads_are_upserted_and_bad_ones_quarantined(spark, feed):
     with pytest.raises(StreamingQueryException), stop_before(LoadedTable, "add_load", "readings"):
         run()
     job = run()
-    assert_rows(job.table(), [("A", at(0), 51, 55, "OK", 1, 3), ("A", at(1), None, None, "MISSING_OR_OUTLIER", 3, 3)])
+    assert_rows(
+        job.table(),
+        [("A", at(0), 51, 55, "OK", 1, 3), ("A", at(1), None, None, "MISSING_OR_OUTLIER", 3, 3)],
+    )
     assert_rows(
         job.set_aside(),
-        [("1_2000.csv", 1, 4, "BAD_TIME", "junk"), ("2_2000.csv", 2, 1, "BAD_HEADER", ""), ("notes ä.txt", None, 1, "BAD_NAME", "")],
+        [
+            ("1_2000.csv", 1, 4, "BAD_TIME", "junk"),
+            ("2_2000.csv", 2, 1, "BAD_HEADER", ""),
+            ("notes ä.txt", None, 1, "BAD_NAME", ""),
+        ],
     )

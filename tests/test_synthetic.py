@@ -25,7 +25,9 @@ def test_a_fit_recovers_the_daily_cycle(sites):
         base = 55 if fit.site == "P1" else 52
         assert fit[1:] == pytest.approx((14_400, base, -(18**0.5), -(18**0.5), 6, 1.5), abs=0.06)
     margin = F.col("lamax_db") - F.col("laeq_db")
-    assert quiet.agg(F.min(margin), F.avg(margin), F.max(margin)).first() == pytest.approx((2, 5, 8), abs=0.05)
+    assert quiet.agg(F.min(margin), F.avg(margin), F.max(margin)).first() == pytest.approx(
+        (2, 5, 8), abs=0.05
+    )
 
 
 def test_readings_do_not_depend_on_partitioning_or_other_sites(sites):
@@ -46,7 +48,9 @@ def test_every_registered_site_gets_a_day_with_events(spark):
 
 def test_bursts_are_added_as_planned(spark, awkward_dir):
     clean = cleaning.clean_readings(spark, awkward_dir)
-    series, bursts, boosts = by_site(clean), by_site(plan_bursts(clean), "start_time"), Counter()
+    series = by_site(clean)
+    bursts = by_site(plan_bursts(clean), "start_time")
+    boosts = Counter()
     for site, rows in series.items():
         assert len(bursts[site]) == (10 if site == "P1" else 7)
         for _, start, n_rows, height in bursts[site]:
@@ -54,7 +58,9 @@ def test_bursts_are_added_as_planned(spark, awkward_dir):
             assert rows[0].ts <= start <= end <= rows[-1].ts
             assert 6 <= height < 18 and n_rows <= 7 and (n_rows >= 2 or end == rows[-1].ts)
             for row in range(n_rows):
-                boosts[site, start + timedelta(minutes=row)] += height * (0.3 + 0.7 * row / max(n_rows - 1, 1))
+                boosts[site, start + timedelta(minutes=row)] += height * (
+                    0.3 + 0.7 * row / max(n_rows - 1, 1)
+                )
     expected = [
         (time, site, *(level and level + boosts[site, time] for level in (laeq, lamax)), *rest)
         for rows in series.values()
@@ -64,9 +70,13 @@ def test_bursts_are_added_as_planned(spark, awkward_dir):
 
 
 def test_faults_have_their_rates_sizes_and_flags(sites):
-    flat = quiet_readings(sites, periods=50_000).withColumns({"laeq_db": F.lit(0.0), "lamax_db": F.lit(0.0)})
+    flat = quiet_readings(sites, periods=50_000).withColumns(
+        {"laeq_db": F.lit(0.0), "lamax_db": F.lit(0.0)}
+    )
     extremes = [extreme(level) for level in ("laeq_db", "lamax_db") for extreme in (F.min, F.max)]
-    groups = inject_faults(flat).groupBy("quality_flag").agg(F.count("*") / 1000, *extremes).collect()
+    groups = (
+        inject_faults(flat).groupBy("quality_flag").agg(F.count("*") / 1000, *extremes).collect()
+    )
     assert {group[0]: group[1:] for group in groups} == {
         "OK": pytest.approx((98, 0, 0, 0, 0), abs=0.15),
         "OUTLIER": pytest.approx((1, 15, 30, 10, 20), abs=0.15),
@@ -76,7 +86,8 @@ def test_faults_have_their_rates_sizes_and_flags(sites):
 
 def test_faults_leave_the_rest_of_the_feed_alone(spark, awkward_dir):
     untouched = ["reading_id", "ts", "site", "received_at"]
-    faulty, raw = synthetic.inject_faults(spark, awkward_dir), inputs.raw(spark, awkward_dir)
+    faulty = synthetic.inject_faults(spark, awkward_dir)
+    raw = inputs.raw(spark, awkward_dir)
     assert_same(faulty.select(untouched), raw.select(untouched))
     changed = faulty.dropna().exceptAll(raw).select("quality_flag").distinct()
     assert_rows(changed, [("OUTLIER",)])
