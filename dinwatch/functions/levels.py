@@ -30,7 +30,8 @@ def is_finite(value: Column | str) -> Column:
 def flag_is(flag: Column | str, word: str) -> Column:
     """Whether a flag is exactly ``word`` in any letter case; false for null."""
     text = column(flag).cast("string")
-    return F.coalesce((F.octet_length(text) == len(word)) & text.rlike(f"(?i){word}"), F.lit(False))
+    # A pattern, tried only on flags of the right length, is cheaper than Spark's ICU-based upper.
+    return F.coalesce((F.length(text) == len(word)) & text.rlike(f"(?iu){word}"), F.lit(False))
 
 
 def outside(level: Column | str, low: Bound, high: Bound) -> Column:

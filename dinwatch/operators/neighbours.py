@@ -1,4 +1,8 @@
-"""What nearby sites have in common."""
+"""What nearby sites have in common.
+
+Sites meet on a square of the map and an hour in which both have something to compare. A spot that
+many meters have used one after another therefore makes no more pairs than any other.
+"""
 
 from __future__ import annotations
 
@@ -15,35 +19,11 @@ from dinwatch.plans.lineage import checkpoint
 
 RADIUS_M = 500.0
 
-# Rounding must not put sites that are exactly one radius apart two squares apart.
-_SQUARE_MARGIN = 1.000001
+# Rounding must not hide a site that is exactly one radius away.
+_REACH_MARGIN = 1.000001
 _OUTERMOST_SQUARE = 2.0**52
 
 
-def neighbour_pairs(
-    sites: DataFrame, radius_m: float = RADIUS_M, columns: Columns = Columns()
-) -> DataFrame:
-    """``site_a``, ``site_b`` and ``distance_m`` of the sites within ``radius_m``, each pair once.
-
-    The map is cut into squares a little wider than the radius, and a site only meets those in its
-    own square and the eight around it.
-    """
-    east, north = (_square(name, radius_m * _SQUARE_MARGIN) for name in ("x_m", "y_m"))
-    located = sites.where(is_finite("x_m") & is_finite("y_m"))
-    placed = located.select(east, north, columns.site, "x_m", "y_m")
-    visitors = placed.toDF("east", "north", "site_a", "x_a", "y_a")
-    for axis in ("east", "north"):
-        around = F.sequence(F.col(axis) - 1, F.col(axis) + 1)
-        visitors = visitors.withColumn(axis, F.explode(around))
-    across = F.col("x_a") - F.col("x_b")
-    along = F.col("y_a") - F.col("y_b")
-    return (
-        visitors.join(placed.toDF("east", "north", "site_b", "x_b", "y_b"), ["east", "north"])
-        .select("site_a", "site_b", F.sqrt(across * across + along * along).alias("distance_m"))
-        .where((F.col("site_a") < F.col("site_b")) & (F.col("distance_m") <= radius_m))
-    )
-
-
 def neighbour_correlation(
     usable: DataFrame,
     sites: DataFrame,
@@ -55,11 +35,12 @@ def neighbour_correlation(
 
     It is null if either site's level is constant.
     """
-    hours = _minute_levels_by_hour(usable, columns)
+    hours = checkpoint(_minute_levels_by_hour(usable, columns))
+    # The search for neighbours repeats its rows, so the levels are only fetched afterwards.
     shared = (
-        hours.toDF("site_a", "hour", "levels_a")
-        .join(neighbour_pairs(sites, radius_m, columns), "site_a")
-        .join(hours.toDF("site_b", "hour", "levels_b"), ["site_b", "hour"])
+        _pair_neighbours(hours.drop("levels"), sites, radius_m, columns)
+        .join(hours.toDF("site_a", CELL, "levels_a"), ["site_a", CELL])
+        .join(hours.toDF("site_b", CELL, "levels_b"), ["site_b", CELL])
         .select("*", F.explode("levels_a").alias("minute", "a"))
         .withColumn("b", F.try_element_at("levels_b", F.col("minute")))
         .where(F.col("b").isNotNull())
@@ -82,7 +63,7 @@ def coincident_events(
     events: DataFrame, sites: DataFrame, radius_m: float = RADIUS_M, columns: Columns = Columns()
 ) -> DataFrame:
     """The pairs of events at neighbouring sites that overlap or touch in time."""
-    return _overlaps(checkpoint(events), neighbour_pairs(sites, radius_m, columns), columns)
+    return _overlaps(checkpoint(events), sites, radius_m, columns)
 
 
 def incident_groups(
@@ -95,7 +76,7 @@ def incident_groups(
     site = columns.site
     peak = columns.of_level("peak")
     events = checkpoint(events.select(site, "start_time", "end_time", peak))
-    links = _overlaps(events, neighbour_pairs(sites, radius_m, columns), columns).select(
+    links = _overlaps(events, sites, radius_m, columns).select(
         _event_key("site_a", "start_a").alias("a"), _event_key("site_b", "start_b").alias("b")
     )
     members = checkpoint(
@@ -111,15 +92,41 @@ def incident_groups(
         F.count_distinct(site).alias("n_sites"),
         F.max(peak).alias("incident_peak_db"),
     )
+    named_events = members.select("component", site, "start_time")
+    return named_events.join(incidents, "component").drop("component")
+
+
+def _pair_neighbours(
+    hours: DataFrame, sites: DataFrame, radius_m: float, columns: Columns
+) -> DataFrame:
+    """Pair the rows of neighbouring sites that share a cell of time, each pair once.
+
+    The result has the cell, ``distance_m``, and the other columns twice, ending in ``_a`` and
+    ``_b``. One side stays in its square of the map, and the other visits the few within its reach.
+    """
+    located = sites.select(columns.site, "x_m", "y_m").where(is_finite("x_m") & is_finite("y_m"))
+    placed = hours.join(located, columns.site).withColumnRenamed(columns.site, "site")
+    visitors, hosts = (
+        placed.toDF(*(name if name == CELL else f"{name}_{side}" for name in placed.columns))
+        for side in "ab"
+    )
+    reach = radius_m * _REACH_MARGIN
+    for axis in ("x_m", "y_m"):
+        lowest, highest = (_square(F.col(f"{axis}_a") + step, reach) for step in (-reach, reach))
+        visitors = visitors.withColumn(f"_{axis}", F.explode(F.sequence(lowest, highest)))
+        hosts = hosts.withColumn(f"_{axis}", _square(F.col(f"{axis}_b"), reach))
+
+    across = F.col("x_m_a") - F.col("x_m_b")
+    along = F.col("y_m_a") - F.col("y_m_b")
     return (
-        members.select("component", site, "start_time")
-        .join(incidents, "component")
-        .drop("component")
+        visitors.join(hosts, [CELL, "_x_m", "_y_m"])
+        .withColumn("distance_m", F.sqrt(across * across + along * along))
+        .where((F.col("site_a") < F.col("site_b")) & (F.col("distance_m") <= radius_m))
     )
 
 
-def _square(coordinate: str, side_m: float) -> Column:
-    return F.floor(clamp(F.col(coordinate) / side_m, -_OUTERMOST_SQUARE, _OUTERMOST_SQUARE))
+def _square(coordinate: Column, reach: float) -> Column:
+    return F.floor(clamp(coordinate / (2 * reach), -_OUTERMOST_SQUARE, _OUTERMOST_SQUARE))
 
 
 def _minute_levels_by_hour(usable: DataFrame, columns: Columns) -> DataFrame:
@@ -127,8 +134,8 @@ def _minute_levels_by_hour(usable: DataFrame, columns: Columns) -> DataFrame:
     entry = F.struct(F.minute(columns.time), columns.of_level("mean"))
     return (
         resample(usable, "1min", columns)
-        .groupBy(columns.site, start_of(columns.time, HOUR))
-        .agg(F.map_from_entries(F.collect_list(entry)))
+        .groupBy(columns.site, start_of(columns.time, HOUR).alias(CELL))
+        .agg(F.map_from_entries(F.collect_list(entry)).alias("levels"))
     )
 
 
@@ -136,20 +143,24 @@ def _event_key(site: str, start: str) -> Column:
     return F.struct(F.col(start).alias("start"), F.col(site).alias("site"))
 
 
-def _overlaps(events: DataFrame, pairs: DataFrame, columns: Columns) -> DataFrame:
-    hourly = spread_over_cells(events, "start_time", "end_time", HOUR).select(
-        CELL, columns.site, "start_time", "end_time", columns.of_level("peak")
-    )
-    later_start = F.greatest("start_a", "start_b")
-    earlier_end = F.least("end_a", "end_b")
+def _overlaps(events: DataFrame, sites: DataFrame, radius_m: float, columns: Columns) -> DataFrame:
+    peak = columns.of_level("peak")
+    intervals = events.select(columns.site, "start_time", "end_time", peak)
+    hourly = spread_over_cells(intervals, "start_time", "end_time", HOUR)
+    later_start = F.greatest("start_time_a", "start_time_b")
+    earlier_end = F.least("end_time_a", "end_time_b")
     # Two events can share several hours. They are paired in the one where their overlap begins.
     return (
-        hourly.toDF(CELL, "site_a", "start_a", "end_a", "peak_a_db")
-        .join(pairs, "site_a")
-        .join(hourly.toDF(CELL, "site_b", "start_b", "end_b", "peak_b_db"), [CELL, "site_b"])
+        _pair_neighbours(hourly, sites, radius_m, columns)
         .where((later_start <= earlier_end) & (later_start >= F.col(CELL)))
         .select(
-            *("site_a", "start_a", "site_b", "start_b", "peak_a_db", "peak_b_db", "distance_m"),
+            "site_a",
+            F.col("start_time_a").alias("start_a"),
+            "site_b",
+            F.col("start_time_b").alias("start_b"),
+            F.col(f"{peak}_a").alias("peak_a_db"),
+            F.col(f"{peak}_b").alias("peak_b_db"),
+            "distance_m",
             seconds_between(later_start, earlier_end).alias("overlap_s"),
         )
     )

@@ -64,21 +64,17 @@ def recall_by_source(
     events: DataFrame, labels: DataFrame, columns: Columns = Columns()
 ) -> DataFrame:
     """Per ``source_class``: the share of listeners' intervals that overlap a detected event."""
-    label = [columns.site, "heard_from", "heard_to", "source_class"]
-    intervals = labels.select(columns.site, "start_time", "end_time", "source_class").toDF(*label)
-    overlap = (F.col("start_time") <= F.col("heard_to")) & (
-        F.col("end_time") >= F.col("heard_from")
-    )
-    matches = join_on_keys(
-        spread_over_cells(intervals.dropna().distinct(), "heard_from", "heard_to", DAY),
-        spread_over_cells(events, "start_time", "end_time", DAY),
-        [CELL, columns.site],
-        overlap,
-        "left",
+    site = columns.site
+    label = [site, "heard_from", "heard_to", "source_class"]
+    intervals = labels.select(site, "start_time", "end_time", "source_class").toDF(*label)
+    intervals = intervals.dropna().where(F.col("heard_from") <= F.col("heard_to")).distinct()
+    peaks = (
+        _overlapping(intervals, checkpoint(events), site)
+        .groupBy(*label)
+        .agg(F.max(columns.of_level("peak")).alias("peak"))
     )
     return (
-        matches.groupBy(*label)
-        .agg(F.max(columns.of_level("peak")).alias("peak"))
+        intervals.join(peaks, label, "left")
         .groupBy("source_class")
         .agg(
             F.count("*").alias("n_labels"),
@@ -109,6 +105,23 @@ def listening_sample(
     )
 
 
+def _overlapping(intervals: DataFrame, events: DataFrame, site: str) -> DataFrame:
+    """Labelled intervals with the events that they touch, once for each date that the two share."""
+    # Uncut, an interval with a far-off end would cover countless dates without events.
+    spans = events.groupBy(site).agg(
+        F.min("start_time").alias("since"), F.max("end_time").alias("until")
+    )
+    cut = intervals.join(spans, site).withColumns(
+        {"since": F.greatest("since", "heard_from"), "until": F.least("until", "heard_to")}
+    )
+    return join_on_keys(
+        spread_over_cells(cut, "since", "until", DAY),
+        spread_over_cells(events, "start_time", "end_time", DAY),
+        [CELL, site],
+        (F.col("start_time") <= F.col("until")) & (F.col("end_time") >= F.col("since")),
+    )
+
+
 def _exceeded_thresholds(grid: Grid, windows: Sequence[int], k_sigmas: Sequence[float]) -> Blocked:
     """One series per site, window and factor, holding the rows that exceed with these settings."""
     level = grid.columns.level

@@ -1,4 +1,7 @@
-"""CSV tables with a header. A table is one file or a folder of part files with the same header."""
+"""CSV tables with a header. A table is one file or a folder of part files with the same header.
+
+Empty text reads back as null. Every other value survives saving and reading unchanged.
+"""
 
 from __future__ import annotations
 

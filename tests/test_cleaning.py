@@ -67,6 +67,13 @@ def test_the_flag_is_optional_and_other_columns_pass_through(spark):
     )
 
 
+def test_the_missing_flag_counts_in_any_letter_case(spark):
+    blanks = {"Missing": True, "mıssıng": True, "MISSING\n": False, "MISSINGS": False, None: False}
+    rows = [reading(minute, 50, flag=flag) for minute, flag in enumerate(blanks)]
+    screened = screen_readings(table(spark, rows, "readings"))
+    assert_rows(screened.selectExpr("quality_flag", "laeq_db IS NULL"), blanks.items())
+
+
 def test_the_highest_id_wins_even_with_worse_levels(spark):
     rows = [
         reading(0, 50, reading_id=1),

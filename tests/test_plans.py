@@ -134,7 +134,7 @@ def test_the_core_shuffles_its_readings_once_and_stays_in_the_jvm(spark, name, b
     assert not re.search("Python|Pandas|Cartesian|NestedLoop|Broadcast|SinglePartition", plan)
     assert len(re.findall(r"FileScan parquet \[[^\]]*laeq_db", plan)) == 1
     assert "received_at" not in plan
-    # One exchange moves the readings. The grid's list of blocks joins them or travels with them.
+    # One exchange moves the readings. The grid's list of blocks travels in it or has its own.
     assert len(re.findall(r"Exchange \w+partitioning\([^)]*_block", plan)) == block_exchanges
     assert not re.search(r"windowspecdefinition\(site#\d+, (ts|_tick)", plan)
 
