@@ -18,6 +18,7 @@ from dinwatch.functions.times import (
 )
 from dinwatch.operators.screening import typed_readings
 from dinwatch.plans.percentiles import aggregate_with_percentiles, has_few_values
+from dinwatch.plans.repeats import split_crowded
 from dinwatch.plans.slices import earlier_rows
 
 
@@ -25,18 +26,11 @@ def arrival_delay_profile(
     readings: DataFrame, late_after: Width = "2h", columns: Columns = Columns()
 ) -> DataFrame:
     """Per site: how late its messages arrive, and how many were overtaken by a newer one."""
-    site, time = columns.site, columns.time
-    delay = seconds_between(time, "received_at")
+    site = columns.site
+    delay = seconds_between(columns.time, "received_at")
     few_delays = has_few_values(readings, delay, per=site)
-    # Messages that share both times behave alike, however many they are.
-    deliveries = (
-        typed_readings(readings, columns=columns)
-        .groupBy(site, time, "received_at")
-        .agg(F.count_distinct(columns.version).alias("messages"))
-    )
-    marked = _mark_overtaken(deliveries, columns).select(
-        site, "messages", "overtaken", delay.alias("delay")
-    )
+    deliveries = _mark_overtaken(_deliveries(readings, columns), columns)
+    marked = deliveries.select(site, "messages", "overtaken", delay.alias("delay"))
     counts = {
         "n_messages": F.sum("messages"),
         "n_early": _messages_where(F.col("delay") < 0),
@@ -55,8 +49,20 @@ def _messages_where(condition: Column) -> Column:
     return F.sum(F.when(condition, F.col("messages")).otherwise(0))
 
 
+def _deliveries(readings: DataFrame, columns: Columns) -> DataFrame:
+    """The feed's rows, each with the number of ``messages`` that it stands for.
+
+    Messages that share both times behave alike, so in crowded hours they become one row.
+    """
+    times = [columns.site, columns.time, "received_at"]
+    rows = typed_readings(readings, columns=columns)
+    calm, busy = split_crowded(rows, columns.site, columns.time)
+    bundles = busy.groupBy(*times).agg(F.min(columns.version), F.count_distinct(columns.version))
+    return calm.select(*times, columns.version, F.lit(1).alias("messages")).union(bundles)
+
+
 def _mark_overtaken(deliveries: DataFrame, columns: Columns) -> DataFrame:
-    """Mark the deliveries that arrived after one of the same site with a later time.
+    """Drop the copies, and mark the deliveries that arrived after one with a later time.
 
     They are split by hour of arrival and by hour of measurement, so that a backlog that comes in
     all at once still spreads out. The overtaker arrived in an earlier hour, or in the same hour but
@@ -77,7 +83,12 @@ def _mark_overtaken(deliveries: DataFrame, columns: Columns) -> DataFrame:
         .withColumn("soonest", F.min("soonest").over(measured_later))
     )
 
-    in_cell = earlier_rows(Window.partitionBy(*cell).orderBy("received_at", time))
-    newest_so_far = F.greatest("newest", F.max(time).over(in_cell))
+    in_cell = Window.partitionBy(*cell).orderBy("received_at", time, columns.version)
+    is_copy = F.lag(columns.version).over(in_cell).eqNullSafe(F.col(columns.version))
+    newest_so_far = F.greatest("newest", F.max(time).over(earlier_rows(in_cell)))
     overtaken = (newest_so_far > time) | (F.col("soonest") < F.col("received_at"))
-    return placed.join(rivals.hint("shuffle_hash"), cell, "left").withColumn("overtaken", overtaken)
+    return (
+        placed.join(rivals.hint("shuffle_hash"), cell, "left")
+        .withColumns({"is_copy": is_copy, "overtaken": overtaken})
+        .where(~F.col("is_copy"))
+    )

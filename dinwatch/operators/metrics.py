@@ -50,6 +50,7 @@ CALENDAR_WIDTHS = {
     "Y": ("year", "period_end"),
 }
 
+_MOST_STEPS_PER_INTERVAL = 100_000
 _MONTHS_IN = {"month": 1, "quarter": 3, "year": 12}
 # Periods are numbered from these dates.
 _FIRST_MONDAY = "DATE '1970-01-05'"
@@ -78,6 +79,8 @@ def grid_metrics(grid: Grid, width: Width = "1h") -> DataFrame:
     micros = width_micros(width)
     if DAY % micros:
         raise ValueError("the width must divide a day; use window_metrics for any other")
+    if micros // grid.step > _MOST_STEPS_PER_INTERVAL:
+        raise ValueError("the width holds too many steps for one task; use window_metrics")
     columns = grid.columns
     mean, _, largest, count = metric_aggregates(columns)
     # An interval has at most one level per step, and so few are sorted faster than counted.
@@ -127,8 +130,7 @@ def calendar_metrics(
 ) -> DataFrame:
     """The metrics per week (Monday to Sunday), month, quarter or year, empty periods included.
 
-    The series is read once: all kinds are built from one count of each level per site, week and
-    month.
+    All kinds are built from one count of each level per site, week and month.
     """
     if not kinds or set(kinds) - set(PERIOD_KINDS):
         raise ValueError(f"kinds must be some of {PERIOD_KINDS}, not {kinds}")
@@ -187,7 +189,7 @@ def resample(usable: DataFrame, width: Width = "1min", columns: Columns = Column
 
 
 def _aggregate(
-    rows: DataFrame, keys: Sequence[str], columns: Columns, few_values: bool, *extra: Column
+    rows: DataFrame, keys: Sequence[str], columns: Columns, few_values: bool | None, *extra: Column
 ) -> DataFrame:
     mean, _, largest, count = metric_aggregates(columns)
     shares = {columns.of_level("p95"): HIGH_SHARE}

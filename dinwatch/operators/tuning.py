@@ -37,9 +37,8 @@ def threshold_sweep(
     min_durations = sorted(set(min_durations))
     k_sigmas = sorted(set(map(float, k_sigmas)))
     check_window(windows[0])
-    runs = collapse_events(
-        _exceeded_thresholds(grid, windows, k_sigmas), min_durations[0], grid.columns
-    )
+    exceeding = _exceeded_thresholds(grid, windows, k_sigmas)
+    runs = collapse_events(exceeding, min_durations[0], grid.columns)
     settings = ["window_min", "k_sigma", "min_duration_min"]
     found = (
         runs.withColumn("min_duration_min", F.explode(F.lit(min_durations)))
@@ -96,13 +95,9 @@ def listening_sample(
     identity = [columns.site, "start_time"]
     lots = [F.xxhash64(F.lit(seed), *identity), *identity]
     totals = typed.groupBy("area_type").agg(F.count("*").alias("n_events"))
-    return (
-        top_per_group(typed, ["area_type"], lots, size, "pick_no")
-        .join(totals, "area_type")
-        .select(
-            "area_type", "pick_no", "n_events", *identity, "duration_min", columns.of_level("peak")
-        )
-    )
+    picks = top_per_group(typed, ["area_type"], lots, size, "pick_no").join(totals, "area_type")
+    details = [*identity, "duration_min", columns.of_level("peak")]
+    return picks.select("area_type", "pick_no", "n_events", *details)
 
 
 def _overlapping(intervals: DataFrame, events: DataFrame, site: str) -> DataFrame:

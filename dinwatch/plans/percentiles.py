@@ -19,8 +19,6 @@ from dinwatch.plans.slices import all_rows, rows_so_far
 
 FEW_VALUES = 50_000
 
-# Groups are measured in this many bundles, which can only overstate their number of values.
-_GROUPS_MEASURED = 256
 _BINS_PER_E_FOLD = 1024
 
 
@@ -30,9 +28,9 @@ def has_few_values(rows: DataFrame, value: Column | str, per: str | None = None)
     This runs a job. It is cheapest on a stored table, and its answer also holds for any table that
     is derived by dropping rows.
     """
-    groups = [F.pmod(F.hash(per), F.lit(_GROUPS_MEASURED))] if per else []
-    counts = rows.groupBy(*groups).agg(F.approx_count_distinct(value).alias("n_values"))
-    return all(group.n_values <= FEW_VALUES for group in counts.collect())
+    groups = [per] if per else []
+    counts = rows.select(*groups, value).distinct().groupBy(*groups).count()
+    return counts.where(F.col("count") > FEW_VALUES).isEmpty()
 
 
 def aggregate_with_percentiles(

@@ -24,6 +24,16 @@ CROWDED_ROWS = 100_000
 _MOST_CROWDED = 50_000
 
 
+def split_crowded(rows: DataFrame, key: str, time: str) -> tuple[DataFrame, DataFrame]:
+    """The rows of the calm hours and those of the crowded ones, each with its hour as its slice."""
+    hourly = rows.withColumn(SLICE, start_of(time, HOUR))
+    hour = F.xxhash64(key, SLICE)
+    counts = hourly.groupBy(hour.alias("_hour")).count().where(F.col("count") > CROWDED_ROWS)
+    crowded = F.broadcast(counts.orderBy(F.desc("count"), "_hour").limit(_MOST_CROWDED))
+    listed = hour == F.col("_hour")
+    return hourly.join(crowded, listed, "left_anti"), hourly.join(crowded, listed, "left_semi")
+
+
 @dataclass(frozen=True)
 class Repeats:
     """The rule that the highest ``version`` of a key and time counts; without one, repeats fail."""
@@ -34,17 +44,12 @@ class Repeats:
 
     def thin_out(self, rows: DataFrame) -> DataFrame:
         """Drop the repeats in crowded hours. Slice those by the minute and the rest by the hour."""
-        hourly = rows.withColumn(SLICE, start_of(self.time, HOUR))
-        hour = F.xxhash64(self.key, SLICE)
-        counts = hourly.groupBy(hour.alias("_hour")).count().where(F.col("count") > CROWDED_ROWS)
-        crowded = F.broadcast(counts.orderBy(F.desc("count"), "_hour").limit(_MOST_CROWDED))
-        listed, keys = hour == F.col("_hour"), [self.time, self.key]
-        busy = hourly.join(crowded, listed, "left_semi")
+        calm, busy = split_crowded(rows, self.key, self.time)
+        keys = [self.time, self.key]
         if self.version:
             thinned = latest_per_key(busy, keys, [self.version])
         else:
             thinned = only_row_per_key(busy, keys)
-        calm = hourly.join(crowded, listed, "left_anti")
         return calm.union(thinned.withColumn(SLICE, start_of(self.time, MINUTE)))
 
     def window(self, group: Sequence[str], *order: Column | str) -> WindowSpec:

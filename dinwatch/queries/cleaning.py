@@ -8,7 +8,7 @@ from dinwatch.jobs.intake import take_in_logger_files, take_in_text_rows
 from dinwatch.operators import grid, parsing, screening
 from dinwatch.plans.lineage import scratch_folder
 from dinwatch.queries import inputs
-from dinwatch.sources.tables import read_table, spread_if_small
+from dinwatch.sources.tables import read_spread_out, read_table
 
 # Templates for a time, a number and a text from the field {0}.
 TIME_FROM_TEXT_SQL = r"""
@@ -116,7 +116,7 @@ WHERE reject_reason IS NOT NULL
 
 def read_logger_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines of all uploaded files as one typed table. Rejected ones are also quarantined."""
-    files = spread_if_small(read_table(spark, data_dir, "logger_files"))
+    files = read_spread_out(spark, data_dir, "logger_files")
     return take_in_logger_files(files, scratch_folder(spark, "quarantine"))
 
 

@@ -7,14 +7,19 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+# Without these, Spark lists every path in a task of its own and reads at most 32 files in one.
+MANY_SMALL_FILES = {
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "64",
+    "spark.sql.files.openCostInBytes": "512k",
+}
+
 # These only affect speed and housekeeping. Results are the same in any session.
 _TUNING = {
+    **MANY_SMALL_FILES,
     "spark.ui.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
-    "spark.sql.files.openCostInBytes": "512k",
-    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "64",
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "8192",
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",

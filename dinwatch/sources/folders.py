@@ -37,6 +37,12 @@ def is_complete(spark: SparkSession, folder: str) -> bool:
     return system.exists(mark)
 
 
+def bytes_in(spark: SparkSession, path: str) -> int:
+    """The size of a file, or of everything in a folder."""
+    system, location = file_system(spark, path)
+    return system.getContentSummary(location).getLength()
+
+
 def names_in(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names of a folder's entries; none if it does not exist."""
     system, location = file_system(spark, folder)

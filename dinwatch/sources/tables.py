@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dinwatch.sources.folders import child
+from dinwatch.sources.folders import bytes_in, child
 
 SCHEMAS = {
     "readings": (
@@ -32,6 +32,8 @@ SCHEMAS = {
     ),
 }
 
+_SMALLEST_SPLIT_BYTES = 4 * 2**20
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read ``<data_dir>/<name>.parquet``, with its declared schema if it has one."""
@@ -39,13 +41,15 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return reader.parquet(child(data_dir, f"{name}.parquet"))
 
 
-def spread_if_small(stored: DataFrame) -> DataFrame:
-    """Deal a small table out to all cores, for work that is heavy per row.
+def read_spread_out(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Like ``read_table``, for work that is heavy per row.
 
-    Such a table is often a single row group, which one task would get. A large one stays put.
+    A table that is too small for Spark to give every core a share is dealt out to all of them.
     """
-    cores = stored.sparkSession.sparkContext.defaultParallelism
-    return stored.repartition(cores) if stored.rdd.getNumPartitions() <= cores else stored
+    rows = read_table(spark, data_dir, name)
+    cores = spark.sparkContext.defaultParallelism
+    is_small = bytes_in(spark, child(data_dir, f"{name}.parquet")) < cores * _SMALLEST_SPLIT_BYTES
+    return rows.repartition(cores) if is_small else rows
 
 
 def empty_table(spark: SparkSession, schema: str) -> DataFrame:

@@ -86,7 +86,8 @@ class _LiveDetector:
     def _horizons(self, earlier: DataFrame, arrived: DataFrame) -> tuple[int, int]:
         """The horizon before and after a batch."""
         reached = to_micros("received_at") - width_micros(self.max_delay)
-        both = earlier.unionByName(arrived.select(reached.alias("reached")), True)
+        arrivals = arrived.select(reached.alias("reached"))
+        both = earlier.unionByName(arrivals, allowMissingColumns=True)
         before = F.coalesce(F.max("horizon"), F.lit(_BEFORE_ALL_TIMES))
         return tuple(both.agg(before, F.greatest(before, F.max("reached"))).first())
 
@@ -95,20 +96,17 @@ class _LiveDetector:
         grid = Grid.over(readings, self.rules)
         closes_at = to_micros("end_time") + grid.step
         is_open = closes_at >= horizon
-        is_new_event = (closes_at >= old_horizon) & (
-            run_duration() >= self.settings.min_duration_min
-        )
+        is_event = run_duration() >= self.settings.min_duration_min
         all_runs = events_on_grid(grid, replace(self.settings, min_duration_min=0))
-        with staged(all_runs.where(is_open | is_new_event)) as runs:
+        with staged(all_runs.where(closes_at >= old_horizon).where(is_open | is_event)) as runs:
             undecided_from = F.least(to_micros(F.min("start_time")), F.lit(horizon))
             since = runs.where(is_open).agg(undecided_from).first()[0]
             needed = _rows_since(readings, since - self.settings.window * grid.step)
+            state = needed.withColumn("horizon", F.lit(horizon))
             run_together(
                 runs.sparkSession,
                 lambda: self.events.add_load(runs.where(~is_open), batch_no),
-                lambda: self.hand_over.leave(
-                    needed.withColumn("horizon", F.lit(horizon)), batch_no
-                ),
+                lambda: self.hand_over.leave(state, batch_no),
             )
 
 

@@ -1,7 +1,8 @@
 """Ingesting the CSV files that arrive in an upload folder.
 
 An upload is named ``<file id>_<upload time in microseconds since 1970>.csv``; see ``upload_name``.
-It must appear in the folder whole, for instance by being renamed into it.
+It must appear in the folder whole, for instance by being renamed into it. A session that does not
+come from ``build_session`` should be given the settings ``dinwatch.session.MANY_SMALL_FILES``.
 """
 
 from __future__ import annotations
@@ -16,7 +17,6 @@ from dinwatch.functions.times import from_micros, to_micros
 from dinwatch.operators.screening import apply_level_rules, label_quality
 from dinwatch.plans.latest import latest_per_key
 from dinwatch.plans.lineage import staged
-from dinwatch.session import session_settings
 from dinwatch.sources.folders import child, empty_files_in, file_name_of
 from dinwatch.sources.loaded_table import LoadedTable
 from dinwatch.sources.logger_files import parse_logger_files
@@ -24,16 +24,12 @@ from dinwatch.streaming.running import LiveJob, for_each_batch
 
 _UPLOAD_NAME = r"\A(-?\d+)_(-?\d+)\.csv\z"
 _FILE = ("file_name", "file_id", "uploaded_at")
+# By default Spark passes over week-old files, and a copy from a memory card may keep its date.
+_ANY_AGE = "36500d"
 _BATCHES_PER_SWEEP = 100
 # Compacting rewrites the whole table, which here is large.
 _BATCHES_PER_COMPACTION = 1000
 
-# By default Spark looks at every file of a batch in a task of its own, and reads only 32 in one.
-_MANY_SMALL_FILES = {
-    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "64",
-    "spark.sql.files.openCostInBytes": "256k",
-}
-
 
 def upload_name(file_id: Column | str, uploaded_at: Column | str) -> Column:
     """The name under which an upload is put in the folder."""
@@ -81,12 +77,11 @@ def start_upload_ingest(
             quarantine.add_load(lines.where(rejected), batch_no)
             readings.add_load(label_quality(_latest_lines(screened)), batch_no)
 
-    with session_settings(spark, _MANY_SMALL_FILES):
-        reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch)
-        uploads = reader.text(str(upload_dir), wholetext=True).select(
-            file_name_of("_metadata.file_path").alias("file_name"), F.col("value").alias("csv_text")
-        )
-        query = for_each_batch(uploads, process, output_dir, "readings", every)
+    reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge=_ANY_AGE)
+    uploads = reader.text(str(upload_dir), wholetext=True).select(
+        file_name_of("_metadata.file_path").alias("file_name"), F.col("value").alias("csv_text")
+    )
+    query = for_each_batch(uploads, process, output_dir, "readings", every)
     return LiveJob((query,), lambda: readings.read().drop("uploaded_at"), quarantine.read)
 
 

@@ -198,6 +198,7 @@ def test_uploads_are_upserted_and_bad_ones_quarantined(spark, feed):
     upload("notes ä.txt", header, f"{at(9)},A,50,55")
     run()
     upload("3_1000.csv", "site,LAmax_dB,LAeq_dB,timestamp", f"A,99,90,{at(0)}", f"A,130,60,{at(1)}")
+    os.utime(feed.folder / "3_1000.csv", (10**9, 10**9))
     with pytest.raises(StreamingQueryException), stop_before(LoadedTable, "add_load", "readings"):
         run()
     job = run()
