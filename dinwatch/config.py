@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 import re
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
 from datetime import timedelta
 
 from dinwatch.functions.times import width_micros
@@ -29,6 +29,11 @@ class Columns:
     flag: str = "quality_flag"
     version: str = "reading_id"
 
+    def __post_init__(self) -> None:
+        for name in astuple(self):
+            if "." in name or "`" in name:
+                raise ValueError(f"rename the column {name!r}: it must have no dot or backtick")
+
     def of_level(self, measure: str) -> str:
         """Name of the result column that holds a measure of the level."""
         return f"{_without_unit(self.level)}_{measure}"

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dinwatch.config import Columns
-from dinwatch.operators.parsing import quarantined_rows, validate_text_rows
+from dinwatch.operators.parsing import RAW, quarantined_rows, validate_text_rows
 from dinwatch.sources.logger_files import parse_logger_files
 
 
@@ -19,7 +19,7 @@ def take_in_text_rows(
     """
     validated = validate_text_rows(rows, columns)
     quarantined_rows(validated).write.parquet(str(quarantine_dir))
-    return validated.drop("raw")
+    return validated.drop(RAW)
 
 
 def take_in_logger_files(files: DataFrame, quarantine_dir: str) -> DataFrame:

@@ -57,7 +57,9 @@ def score_spikes(examples: DataFrame, unseen: DataFrame) -> DataFrame:
     iterates over one row per combination however many readings there are.
     """
     features = _features()
-    counts = checkpoint(examples.groupBy(*_CONTRASTS, "flagged").count())
+    combination = [*_CONTRASTS, "flagged"]
+    # With these few rows in one fixed order, the optimizer takes the same steps in every run.
+    counts = checkpoint(examples.groupBy(*combination).count().orderBy(*combination).coalesce(1))
     chance = fit_chance(counts.withColumns(features), list(features), "flagged", "count")
     scored = unseen.withColumns(features).withColumn("score", chance).drop(*features)
     return scored.withColumn("predicted", F.col("score") >= 0.5)

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dinwatch.functions.levels import TOLERANCE
+from dinwatch.operators.parsing import reject_reason
 from dinwatch.operators.screening import typed_readings
 from dinwatch.plans.latest import latest_per_key
 
@@ -48,7 +49,7 @@ def correction_versions(corrections: DataFrame) -> DataFrame:
 
 def rejected_corrections(corrections: DataFrame) -> DataFrame:
     """The corrections that name no reading, with a ``reject_reason``."""
-    reason = F.when(F.col("ts").isNull(), "BAD_TIME").when(F.col("site").isNull(), "NO_SITE")
+    reason = reject_reason()
     return corrections.withColumn("reject_reason", reason).where(reason.isNotNull())
 
 

@@ -18,7 +18,7 @@ from dinwatch.functions.levels import above, is_finite
 from dinwatch.functions.names import column
 from dinwatch.functions.times import MINUTE, Width, micros_between
 from dinwatch.operators.grid import Grid
-from dinwatch.plans.blocks import BLOCK, TICK, Blocked, block_series
+from dinwatch.plans.blocks import BLOCK, Blocked, block_series
 from dinwatch.plans.frames import with_frame_stats
 from dinwatch.plans.runs import Measure, collapse_runs
 from dinwatch.plans.slices import carry_across, earlier_rows, rows_so_far
@@ -103,16 +103,14 @@ def events_at_own_rate(
     """The events of any signal, without a grid: frames and runs follow the rows as they are.
 
     Runs bridge gaps in time, and a row without a finite value splits them. ``tie_breakers`` order
-    rows with equal times. ``first_row`` is the position of an event's first row in its series.
+    rows with equal times, and must be given if there can be any.
     """
-    value = F.when(is_finite(columns.level), F.col(columns.level))
+    site, level = columns.site, columns.level
     order = [columns.time, *tie_breakers]
-    blocked = block_series(
-        series.withColumn(columns.level, value), columns.site, order, None, settings.window - 1
-    )
-    flagged = mark_exceeding(blocked, columns.level, settings.window, settings.k_sigma, level_bound)
-    first_row = {"first_row": Measure(F.min, F.col(TICK))}
-    return collapse_events(flagged, settings.min_duration_min, columns, first_row)
+    finite = series.withColumn(level, F.when(is_finite(level), F.col(level)))
+    blocked = block_series(finite, site, order, None, before=settings.window - 1)
+    flagged = mark_exceeding(blocked, level, settings.window, settings.k_sigma, level_bound)
+    return collapse_events(flagged, settings.min_duration_min, columns)
 
 
 def detector_view(grid: Grid, settings: DetectorSettings = DetectorSettings()) -> DataFrame:

@@ -67,7 +67,7 @@ class Grid:
         return cls(thinned, spans, repeats, step, columns, rules.level_bound)
 
     def with_site_columns(self, sites: DataFrame, how: str = "left") -> Grid:
-        """Give every row the columns of its site, from a table with one row per site.
+        """Give the rows of ``present`` the columns of a table with one row per site.
 
         They are joined to the spans and reach the readings with the blocks, free of skew.
         """
@@ -76,9 +76,10 @@ class Grid:
     def present(self, before: int = 0, after: int = 0) -> Blocked:
         """The readings that lie on the grid, in blocks with that many steps of context."""
         series = self._blocked(before, after)
+        current = self.repeats.drop(series.rows, series.group, TICK, series.time)
         blocks = self._blocks(series).drop("_first", "_last")
-        rows = series.rows.join(blocks.hint("shuffle_hash"), series.group)
-        return series.with_rows(self.repeats.drop(rows, series.group, TICK, series.time))
+        # A hash join leaves the readings in the order that the next window needs.
+        return series.with_rows(current.join(blocks.hint("shuffle_hash"), series.group))
 
     def filled(self, before: int = 0, after: int = 0, ranged: bool = False) -> Blocked:
         """Like ``present``, plus a row of nulls for every gap, told apart by ``is_gap``.
@@ -89,32 +90,15 @@ class Grid:
         series = self._blocked(before, after)
         readings = series.rows.withColumn("is_gap", F.lit(False))
         rows = readings.unionByName(self._block_ends(series, after), allowMissingColumns=True)
+        rows = self._one_row_per_step(series.with_rows(rows).gathered(ranged))
 
-        tick = F.col(TICK)
-        following = F.col("_next")
-        is_gap = F.col("is_gap")
-        in_order = self.repeats.window(series.group, TICK, is_gap.desc())
-        on_grid = F.first(is_gap).over(rows_so_far(in_order))
-        counts = F.when(is_gap, ~tick.eqNullSafe(following)).otherwise(
-            self.repeats.counts(tick, following, series.time)
-        )
-        stop = F.coalesce(following - self.step, tick)
-        steps = (
-            series.with_rows(rows)
-            .gathered(ranged)
-            .rows.withColumns({"_next": F.lead(tick).over(in_order), "_on_grid": on_grid})
-            .where(counts & F.col("_on_grid"))
-            .withColumn("_step", F.explode(F.sequence(tick, stop, F.lit(self.step))))
-        )
-
-        own_step = tick == F.col("_step")
-        values = {
-            name: F.when(own_step, column(name))
-            for name in series.rows.columns
-            if name not in (*series.group, TICK)
-        }
-        steps = steps.withColumns({**values, TICK: F.col("_step"), "is_gap": is_gap | ~own_step})
-        return series.with_rows(steps.drop("_step", "_next", "_on_grid"))
+        stop = F.coalesce(F.col("_next") - self.step, TICK)
+        steps = rows.withColumn("_step", F.explode(F.sequence(TICK, stop, F.lit(self.step))))
+        own_step = F.col(TICK) == F.col("_step")
+        carried = [name for name in series.rows.columns if name not in (*series.group, TICK)]
+        values = {name: F.when(own_step, column(name)) for name in carried}
+        values |= {TICK: F.col("_step"), "is_gap": F.col("is_gap") | ~own_step}
+        return series.with_rows(steps.withColumns(values).drop("_step", "_next"))
 
     def table(self, ordered: bool = False) -> DataFrame:
         """Every step of every site: the time, the readings' other columns, and ``is_gap``.
@@ -166,6 +150,19 @@ class Grid:
         ends = F.explode(F.array(lowest, highest)).alias(TICK)
         return self._blocks(series).select(*series.group, ends, F.lit(True).alias("is_gap"))
 
+    def _one_row_per_step(self, series: Blocked) -> DataFrame:
+        """The rows that count, each with the ``_next`` tick, in blocks that open with a gap."""
+        tick, following, is_gap = map(F.col, (TICK, "_next", "is_gap"))
+        in_order = self.repeats.window(series.group, TICK, is_gap.desc())
+        reading_counts = self.repeats.counts(tick, following, series.time)
+        return (
+            series.rows.withColumn("_next", F.lead(tick).over(in_order))
+            .withColumn("_on_grid", F.first(is_gap).over(rows_so_far(in_order)))
+            .where(F.when(is_gap, ~tick.eqNullSafe(following)).otherwise(reading_counts))
+            .where("_on_grid")
+            .drop("_on_grid")
+        )
+
 
 def regularize_grid(
     readings: DataFrame, step: Width = "1min", columns: Columns = Columns()

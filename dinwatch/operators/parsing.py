@@ -10,6 +10,8 @@ from dinwatch.functions.levels import nan_to_null
 from dinwatch.functions.names import column
 from dinwatch.functions.text import blank_null_words, parse_number, parse_time
 
+RAW = "_raw"
+
 
 def parse_timestamps(
     rows: DataFrame, columns: Columns = Columns(), time_format: str | None = None
@@ -32,29 +34,32 @@ def validate_text_rows(
     """Type the rows of a CSV export and say which of them cannot be used.
 
     Every row stays. Words such as ``NA`` become null in all text columns. ``reject_reason`` is
-    ``BAD_TIME``, ``NO_SITE`` or null, and the struct ``raw`` holds the untouched fields of a
+    ``BAD_TIME``, ``NO_SITE`` or null, and the struct ``RAW`` holds the untouched fields of a
     rejected row.
     """
     typed = {name: blank_null_words(name) for name, kind in rows.dtypes if kind == "string"}
     typed[columns.time] = _as_time(rows, columns.time, time_format)
     typed |= {name: _as_level(rows, name) for name in (columns.level, columns.maximum)}
-    typed["raw"] = F.struct(*map(column, rows.columns))
-    reason = F.when(column(columns.time).isNull(), "BAD_TIME").when(
-        column(columns.site).isNull(), "NO_SITE"
-    )
-    return rows.withColumns(typed).withColumns(
-        {"raw": F.when(reason.isNotNull(), F.col("raw")), "reject_reason": reason}
-    )
+    typed[RAW] = F.struct(*map(column, rows.columns))
+    reason = reject_reason(columns)
+    verdict = {RAW: F.when(reason.isNotNull(), F.col(RAW)), "reject_reason": reason}
+    return rows.withColumns(typed).withColumns(verdict)
+
+
+def reject_reason(columns: Columns = Columns()) -> Column:
+    """``BAD_TIME`` or ``NO_SITE`` for a typed row that belongs to no series; otherwise null."""
+    no_time, no_site = (column(name).isNull() for name in (columns.time, columns.site))
+    return F.when(no_time, "BAD_TIME").when(no_site, "NO_SITE")
 
 
 def accepted_rows(validated: DataFrame) -> DataFrame:
     """The typed rows that ``validate_text_rows`` did not reject."""
-    return validated.where(F.col("reject_reason").isNull()).drop("raw", "reject_reason")
+    return validated.where(F.col("reject_reason").isNull()).drop(RAW, "reject_reason")
 
 
 def quarantined_rows(validated: DataFrame) -> DataFrame:
     """The rows that ``validate_text_rows`` rejected, as they came in, with the reason."""
-    return validated.where(F.col("reject_reason").isNotNull()).select("raw.*", "reject_reason")
+    return validated.where(F.col("reject_reason").isNotNull()).select(f"{RAW}.*", "reject_reason")
 
 
 def _is_text(rows: DataFrame, name: str) -> bool:

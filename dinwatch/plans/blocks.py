@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from dinwatch.functions.times import Width, from_micros, to_micros, width_micros
+from dinwatch.plans.numbering import with_row_numbers
 from dinwatch.plans.slices import with_positions
 
 TICK = "_tick"
@@ -110,8 +111,11 @@ def block_by_time(
 def block_by_position(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], before: int = 0, after: int = 0
 ) -> Blocked:
-    """Block series of any spacing. The first column of ``order`` is the time."""
-    ticked = with_positions(rows, keys, order, TICK)
+    """Block series of any spacing. ``order`` is the time, and then what orders equal times."""
+    if len(order) == 1:
+        ticked = with_positions(rows, keys, order[0], TICK)
+    else:
+        ticked = with_row_numbers(rows, [*keys, *order], TICK)
     series = Blocked(ticked, tuple(keys), F.col(order[0]), 1, BLOCK_SIZE)
     return _with_context(series, before, after)
 

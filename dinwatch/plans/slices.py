@@ -63,17 +63,15 @@ def carry_across(
     return rows.join(carry.hint("shuffle_hash"), [part, *keys], "left")
 
 
-def with_positions(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str
-) -> DataFrame:
-    """Number the rows of each series from 0. The first column of ``order`` is the time."""
+def with_positions(rows: DataFrame, keys: Sequence[str], time: str, name: str) -> DataFrame:
+    """Number the rows of each series from 0, in order of time."""
     sliced = carry_across(
-        slice_by_time(rows, order[0]),
+        slice_by_time(rows, time),
         keys,
         {"_rows": F.count("*")},
         lambda slices: {"_offset": F.coalesce(F.sum("_rows").over(earlier_rows(slices)), F.lit(0))},
     )
-    within = F.row_number().over(Window.partitionBy(SLICE, *keys).orderBy(*order))
+    within = F.row_number().over(Window.partitionBy(SLICE, *keys).orderBy(time))
     return sliced.withColumn(name, F.col("_offset") + within - 1).drop(SLICE, "_offset")
 
 

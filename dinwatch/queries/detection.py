@@ -81,7 +81,7 @@ def detect_events_irregular(spark: SparkSession, data_dir: str) -> DataFrame:
     """The events of the readings at each meter's own rate, without a grid."""
     series = inputs.current(spark, data_dir)
     bound = CleaningRules().level_bound
-    return detection.events_at_own_rate(series, level_bound=bound).drop("first_row")
+    return detection.events_at_own_rate(series, level_bound=bound)
 
 
 DETECT_EVENTS_IRREGULAR_SQL = EVENTS_OF_SERIES_SQL.format(rows=CURRENT_READINGS_SQL)
@@ -90,13 +90,13 @@ DETECT_EVENTS_IRREGULAR_SQL = EVENTS_OF_SERIES_SQL.format(rows=CURRENT_READINGS_
 def detect_events_other_signal(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same detector on a signal that is not sound: ``value`` per ``event_type``."""
     episodes = detection.events_at_own_rate(
-        read_table(spark, data_dir, "events"),
+        read_table(spark, data_dir, "events").select("event_type", "ts", "event_id", "value"),
         DetectorSettings(k_sigma=1.5),
         Columns(site="event_type", level="value"),
         tie_breakers=["event_id", "value"],
     )
-    order = ["start_time", "first_row"]
-    return with_positions(checkpoint(episodes), ["event_type"], order, "position").select(
+    # Episodes last minutes and never overlap, so no two of a series start at the same time.
+    return with_positions(checkpoint(episodes), ["event_type"], "start_time", "position").select(
         "event_type",
         (F.col("position") + 1).alias("episode_no"),
         *("start_time", "end_time", "duration_min", "value_peak", "value_mean"),

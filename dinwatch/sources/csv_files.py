@@ -36,14 +36,20 @@ def read_raw_csv(spark: SparkSession, path: str, multiline: bool | None = None)
 
     A file can only be split between tasks if no field holds a line break. Unless ``multiline`` says
     whether one does, a scan for lines with an open quote finds out. Part files whose headers differ
-    fail the job; ``dinwatch.sources.logger_files`` reads those.
+    fail the job, provided that every column has a name; ``dinwatch.sources.logger_files`` reads
+    such files.
     """
     path = str(path)
     if multiline is None:
         line = F.col("value")
         open_quote = line.contains('"') & (F.regexp_count(line, F.lit('"')) % 2 == 1)
         multiline = spark.read.text(path).where(open_quote).count() > 0
-    return spark.read.options(**_DIALECT, multiLine=multiline, enforceSchema=False).csv(path)
+    reader = spark.read.options(**_DIALECT, multiLine=multiline)
+    text = reader.csv(path)
+    # Spark calls an unnamed column, such as a row index, _c0, and then no header would match.
+    if any(name == f"_c{position}" for position, name in enumerate(text.columns)):
+        return text
+    return reader.schema(text.schema).csv(path, enforceSchema=False)
 
 
 def read_typed_csv(

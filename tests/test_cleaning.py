@@ -3,7 +3,15 @@
 import pytest
 from pyspark.errors import PySparkException
 
-from dinwatch import METER_COLUMNS, CleaningRules, clean_readings
+from dinwatch import (
+    METER_COLUMNS,
+    CleaningRules,
+    Columns,
+    clean_grid,
+    clean_readings,
+    events_on_grid,
+    grid_metrics,
+)
 from dinwatch.operators.audits import quality_counts
 from dinwatch.operators.screening import screen_readings
 from tests.builders import NAN, at, minute_readings, reading, table
@@ -91,6 +99,14 @@ def test_a_repeat_fails_in_strict_mode(spark, tiny_blocks, copies):
         clean_readings(raw, CleaningRules(strict=True)).count()
 
 
+def test_a_repeat_between_steps_also_fails_in_strict_mode(spark):
+    raw = table(spark, [reading(minute, 50) for minute in (0, 0.5, 0.5, 1)], "readings")
+    grid = clean_grid(raw, CleaningRules(strict=True))
+    for result in (grid.table(), grid_metrics(grid), events_on_grid(grid)):
+        with pytest.raises(PySparkException, match="repeated reading"):
+            result.collect()
+
+
 def test_a_repeat_fails_without_a_version_column(spark):
     unique = table(spark, minute_readings([50, 51]), "readings").drop("reading_id")
     assert clean_readings(unique).count() == 2
@@ -109,3 +125,8 @@ def test_a_missing_column_is_named(spark):
 def test_invalid_rules_are_rejected(bad):
     with pytest.raises(ValueError):
         CleaningRules(**bad)
+
+
+def test_a_dotted_name_is_rejected_for_a_role():
+    with pytest.raises(ValueError, match="L.Aeq"):
+        Columns(level="L.Aeq")

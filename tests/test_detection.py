@@ -70,9 +70,8 @@ def test_a_run_may_span_many_blocks(spark, tiny_blocks, step):
 def test_the_stages_agree_with_the_single_pass(spark, awkward_dir, either_frame_route):
     raw = inputs.raw(spark, awkward_dir)
     settings = DetectorSettings(9, 1.25, 2)
-    rolling = add_rolling_stats(clean_readings(raw), 9).withColumnRenamed(
-        "laeq_roll_mean_9min", "mean"
-    )
+    rolling = add_rolling_stats(clean_readings(raw), 9)
+    rolling = rolling.withColumnRenamed("laeq_roll_mean_9min", "mean")
     events = detect_events(rolling, settings, statistics=("mean", "laeq_roll_std_9min"))
     assert_same(events, events_on_grid(clean_grid(raw.repartition(5)), settings))
 

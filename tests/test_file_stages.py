@@ -95,9 +95,21 @@ def test_empty_input_gives_empty_tables(spark, tmp_path, text):
 
 def test_rejected_rows_are_counted_when_nothing_else_is_left(spark, tmp_path):
     (tmp_path / "raw.csv").write_text("ts,site,laeq_db,lamax_db\n?,A,1,2")
-    assert file_stages.clean_file(spark, tmp_path / "raw.csv", tmp_path / "clean") == CleanReport(
-        0, 0, 0, 1, 0
-    )
+    report = file_stages.clean_file(spark, tmp_path / "raw.csv", tmp_path / "clean")
+    assert report == CleanReport(0, 0, 0, 1, 0)
+
+
+def test_extra_columns_pass_through_whatever_their_names(spark, tmp_path):
+    extras = "raw,window,count,Wind (m/s),v1.2"
+    line = f"7,{at(0)},A,50,55,a,b,c,d,e"
+    (tmp_path / "raw.csv").write_text(f",ts,site,laeq_db,lamax_db,{extras}\n{line}")
+    file_stages.clean_file(spark, tmp_path / "raw.csv", tmp_path / "clean")
+    assert csv_lines(tmp_path / "clean") == [
+        f"ts,_c0,site,laeq_db,lamax_db,{extras},data_quality",
+        f"{at(0)},7,A,50.0,55.0,a,b,c,d,e,OK",
+    ]
+    file_stages.metrics_files(spark, *(tmp_path / name for name in ("clean", "rolling", "metrics")))
+    assert csv_lines(tmp_path / "rolling")[1] == f"{at(0)},7,A,50.0,55.0,a,b,c,d,e,OK,,"
 
 
 def test_an_unreadable_time_fails_every_later_stage(spark, tmp_path):

@@ -44,9 +44,8 @@ def error_ratio(result, column):
 
 def with_other_levels_in(usable, hours):
     changed = hours.select("site", F.col("ts").alias("hour"), F.lit(99.0).alias("other_db"))
-    rows = usable.withColumn("hour", F.window("ts", "1 hour").start).join(
-        changed, ["site", "hour"], "left"
-    )
+    rows = usable.withColumn("hour", F.window("ts", "1 hour").start)
+    rows = rows.join(changed, ["site", "hour"], "left")
     return rows.withColumn("laeq_db", F.coalesce("other_db", "laeq_db")).select(usable.columns)
 
 
@@ -232,6 +231,8 @@ def test_spikes_are_recognized(spark, folder):
     )
     f1 = "2 * count_if(flagged AND predicted) / (count_if(flagged) + count_if(predicted))"
     assert result.selectExpr(f1).first()[0] > 0.8
+    reshuffled = inputs.usable(spark, folder).repartition(3)
+    assert_same(spike_flags.predict_outlier_flags(reshuffled), result)
 
 
 def test_without_any_flag_nothing_is_a_spike(spark):

@@ -17,6 +17,7 @@ from dinwatch.plans.components import connected_components
 from dinwatch.plans.intervals import explode_range
 from dinwatch.plans.lineage import scratch_folder, shared_folder, staged
 from dinwatch.plans.lookups import broadcast_if_small, join_lookup
+from dinwatch.plans.numbering import with_row_numbers
 from dinwatch.plans.percentiles import aggregate_with_percentiles, has_few_values
 from dinwatch.plans.slices import SLICE
 from dinwatch.queries import inputs
@@ -120,22 +121,24 @@ def test_no_group_grows_with_copies_or_density(spark):
 
 
 @pytest.mark.parametrize(
-    ("name", "block_exchanges"),
+    ("name", "exchanges", "sorts"),
     [
-        ("clean_readings", 1),
-        ("order_series", 1),
-        ("rolling_stats", 1),
-        ("window_metrics", 2),
-        ("detect_events", 2),
+        ("clean_readings", 1, 1),
+        ("order_series", 1, 1),
+        ("rolling_stats", 1, 2),
+        ("window_metrics", 2, 1),
+        ("detect_events", 2, 1),
     ],
 )
-def test_the_core_shuffles_its_readings_once_and_stays_in_the_jvm(spark, name, block_exchanges):
+def test_the_core_shuffles_its_readings_once_and_stays_in_the_jvm(spark, name, exchanges, sorts):
     plan = final_plan(all_queries()[name].run(spark, data_dir("sf0.001")))
     assert not re.search("Python|Pandas|Cartesian|NestedLoop|Broadcast|SinglePartition", plan)
     assert len(re.findall(r"FileScan parquet \[[^\]]*laeq_db", plan)) == 1
     assert "received_at" not in plan
     # One exchange moves the readings. The grid's list of blocks travels in it or has its own.
-    assert len(re.findall(r"Exchange \w+partitioning\([^)]*_block", plan)) == block_exchanges
+    assert len(re.findall(r"Exchange \w+partitioning\([^)]*_block", plan)) == exchanges
+    # Only a frame over gap rows needs a second sort, after those rows have been made.
+    assert len(re.findall(r"Sort \[_block", plan)) == sorts
     assert not re.search(r"windowspecdefinition\(site#\d+, (ts|_tick)", plan)
 
 
@@ -174,3 +177,12 @@ def test_actions_that_run_together_all_end_before_an_error_is_raised(spark, tmp_
     with pytest.raises(ZeroDivisionError):
         run_together(spark, lambda: 1 / 0, lambda: spark.range(3).write.csv(str(tmp_path / "a")))
     assert (tmp_path / "a" / "_SUCCESS").exists()
+
+
+def test_a_crowd_of_copies_is_numbered_by_many_tasks(spark):
+    rows = spark.range(9000).select(F.least("id", F.lit(1000)).alias("value"))
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        numbered = with_row_numbers(rows, ["value"], "number")
+    assert_rows(numbered, [(min(number, 1000), number) for number in range(9000)])
+    sizes = numbered.groupBy(F.spark_partition_id()).count()
+    assert sizes.agg(F.max("count")).first()[0] < 2500

@@ -1,5 +1,7 @@
 """Every query that has a definition in SQL returns what that says."""
 
+from pathlib import Path
+
 import pytest
 
 from dinwatch.queries.catalog import all_queries
@@ -19,3 +21,9 @@ def test_on_awkward_tables_cut_into_tiny_blocks(spark, awkward_dir, tiny_blocks,
     query = DEFINED[name]
     assert run_sql(query.sql, awkward_dir).num_rows > 0
     assert_matches_sql(query.run(spark, awkward_dir), query.sql, awkward_dir)
+
+
+def test_the_guide_lists_every_query_with_its_purpose():
+    guide = (Path(__file__).parents[1] / "docs" / "queries.md").read_text()
+    for name, query in all_queries().items():
+        assert f"| `{name}` | {query.purpose} |" in guide

@@ -80,7 +80,6 @@ def test_smoothing_follows_the_recurrence(spark, awkward_dir, tiny_blocks):
 @pytest.mark.parametrize("half_life", [timedelta(seconds=2), timedelta(days=3)])
 def test_smoothing_with_other_half_lives(spark, awkward_dir, half_life):
     usable = inputs.usable(spark, awkward_dir)
-    smoothed = smooth_by_elapsed_time(usable, half_life).select(
-        "site", "ts", "laeq_db", "smoothed_db"
-    )
-    assert_rows(smoothed, smoothed_one_by_one(usable, half_life))
+    smoothed = smooth_by_elapsed_time(usable, half_life)
+    expected = smoothed_one_by_one(usable, half_life)
+    assert_rows(smoothed.select("site", "ts", "laeq_db", "smoothed_db"), expected)

@@ -25,9 +25,8 @@ def test_a_fit_recovers_the_daily_cycle(sites):
         base = 55 if fit.site == "P1" else 52
         assert fit[1:] == pytest.approx((14_400, base, -(18**0.5), -(18**0.5), 6, 1.5), abs=0.06)
     margin = F.col("lamax_db") - F.col("laeq_db")
-    assert quiet.agg(F.min(margin), F.avg(margin), F.max(margin)).first() == pytest.approx(
-        (2, 5, 8), abs=0.05
-    )
+    margins = quiet.agg(F.min(margin), F.avg(margin), F.max(margin)).first()
+    assert margins == pytest.approx((2, 5, 8), abs=0.05)
 
 
 def test_readings_do_not_depend_on_partitioning_or_other_sites(sites):
@@ -58,9 +57,8 @@ def test_bursts_are_added_as_planned(spark, awkward_dir):
             assert rows[0].ts <= start <= end <= rows[-1].ts
             assert 6 <= height < 18 and n_rows <= 7 and (n_rows >= 2 or end == rows[-1].ts)
             for row in range(n_rows):
-                boosts[site, start + timedelta(minutes=row)] += height * (
-                    0.3 + 0.7 * row / max(n_rows - 1, 1)
-                )
+                share = 0.3 + 0.7 * row / max(n_rows - 1, 1)
+                boosts[site, start + timedelta(minutes=row)] += height * share
     expected = [
         (time, site, *(level and level + boosts[site, time] for level in (laeq, lamax)), *rest)
         for rows in series.values()
