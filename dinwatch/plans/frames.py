@@ -1,10 +1,10 @@
 """Count, mean and sample deviation over a trailing frame.
 
-Short frames use Spark's own sliding aggregates. Spark evaluates those afresh for every row, so
-their cost grows with the frame. Long frames over bounded values, such as cleaned decibels,
-therefore take their sums as the difference of two running sums. These are kept in integers, as the
-high and low part of a number with ten decimals, so that the subtraction loses nothing and a result
-does not depend on where its block began.
+Spark evaluates a sliding aggregate afresh for every row, so its cost grows with the frame. Values
+with a known bound, such as cleaned decibels, therefore take a frame's sums as the difference of two
+running sums. These are kept in integers, as the high and low part of a number with ten decimals, so
+that the subtraction loses nothing and a result does not depend on where its block began. Any other
+signal uses the sliding aggregates.
 
 Either way, a frame of equal values has exactly that mean and deviation 0. Otherwise rounding could
 lift a stuck meter above its own mean.
@@ -23,9 +23,6 @@ from dinwatch.functions.times import whole_div
 from dinwatch.plans.blocks import BLOCK, TICK, Blocked
 from dinwatch.plans.slices import rows_so_far
 
-# Up to this many rows, sliding aggregates are as fast as running sums.
-SHORT_FRAME = 20
-
 # Within these limits the running sums of squares stay below 2**63.
 _LARGEST_VALUE = 200.0
 _LARGEST_BLOCK = 2_000_000
@@ -73,9 +70,7 @@ def with_frame_stats(
     """
     frames = [_frame_order(series, window) for window in windows]
     sums_fit = bound is not None and bound <= _LARGEST_VALUE and series.size <= _LARGEST_BLOCK
-    compute = (
-        _from_running_sums if sums_fit and series.before >= SHORT_FRAME else _from_sliding_frames
-    )
+    compute = _from_running_sums if sums_fit else _from_sliding_frames
     series, stats = compute(series, value, frames)
     return series, list(map(_when_enough, stats, windows))
 
@@ -97,13 +92,15 @@ def _frame_order(series: Blocked, window: Column | int) -> _Frame:
 def _from_sliding_frames(
     series: Blocked, value: str, frames: Sequence[_Frame]
 ) -> tuple[Blocked, list[FrameStats]]:
-    aggregates = {"_count": F.count, "_mean": F.avg, "_std": F.stddev_samp, "_largest": F.max}
-    columns, stats = {}, []
+    aggregates = {"_count": F.count, "_sum": F.sum, "_std": F.stddev_samp}
+    columns = {"_latest": F.last(value, ignorenulls=True).over(rows_so_far(frames[0].order))}
+    stats = []
     for index, (order, reach) in enumerate(frames):
         frame = order.rangeBetween(1 - reach, 0)
         own = {f"{name}_{index}": of(value).over(frame) for name, of in aggregates.items()}
-        count, mean, std, largest = map(F.col, own)
-        stats.append(FrameStats(count, F.when(std == 0, largest).otherwise(mean), std))
+        count, total, std = map(F.col, own)
+        mean = F.when(std == 0, F.col("_latest")).otherwise(F.try_divide(total, count))
+        stats.append(FrameStats(count, mean, std))
         columns |= own
     return series.with_columns(**columns), stats
 

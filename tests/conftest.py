@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import SparkSession
 
-from dinwatch.plans import blocks, frames, percentiles, repeats
+from dinwatch.plans import blocks, percentiles, repeats
 from dinwatch.session import build_session
 from tests.awkward_tables import write_awkward_tables
 
@@ -39,10 +39,3 @@ def tiny_blocks(monkeypatch) -> None:
     monkeypatch.setattr(blocks, "BLOCK_PER_CONTEXT", 1)
     monkeypatch.setattr(repeats, "CROWDED_ROWS", 70)
     monkeypatch.setattr(percentiles, "FEW_VALUES", 50)
-
-
-@pytest.fixture(params=["sliding aggregates", "running sums"])
-def either_frame_route(request, monkeypatch) -> None:
-    """Run a test twice: with short frames as they are, and with them treated as long ones."""
-    if request.param == "running sums":
-        monkeypatch.setattr(frames, "SHORT_FRAME", 0)
