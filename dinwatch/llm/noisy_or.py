@@ -1,4 +1,4 @@
-"""Logistic instances combined by a noisy-or, fitted from the labels of their bags."""
+"""Logistic instances combined by a leaky noisy-or, fitted from the labels of their bags."""
 
 from __future__ import annotations
 
@@ -11,62 +11,78 @@ from dinwatch.llm.boosting import sigmoid
 _STEPS = 400
 _FIRST_STEP_SIZE = 0.3
 _MOMENTUM, _MEMORY = 0.9, 0.99
-_L1_PENALTY = 0.1
+_L2_PENALTY = 0.2
 _TINY = 1e-12
 
 
 class Instances(NamedTuple):
-    """Instance i stands ``repeats[i]`` times in bag ``bag_of[i]``. A hit gives it a feature."""
+    """Instance i stands ``repeats[i]`` times in bag ``bag_of[i]``. A hit adds a feature to one."""
 
     bag_of: np.ndarray
     repeats: np.ndarray
     hit_instance: np.ndarray
     hit_feature: np.ndarray
 
-    def log_odds(self, weights: np.ndarray, bias: float) -> np.ndarray:
-        """The log-odds that each instance is positive."""
-        return bias + np.bincount(self.hit_instance, weights[self.hit_feature], len(self.bag_of))
 
-    def hazards(self, log_odds: np.ndarray, n_bags: int) -> np.ndarray:
-        """For each bag, minus the log of the chance that none of its instances is positive."""
-        return np.bincount(self.bag_of, np.logaddexp(0, log_odds) * self.repeats, n_bags)
+class NoisyOr(NamedTuple):
+    """Feature weights, the log-odds of an instance without features, and those of the ``leak``.
+
+    The leak makes a bag positive without any positive instance. It takes up the labels that no
+    feature explains, which would otherwise raise the bias and so the score of every large bag.
+    """
+
+    weights: np.ndarray
+    bias: float
+    leak: float
 
-    def bag_chances(self, log_odds: np.ndarray, n_bags: int) -> np.ndarray:
-        """For each bag, the chance that at least one of its instances is positive."""
-        return np.abs(np.expm1(-self.hazards(log_odds, n_bags)))
+    def log_odds(self, instances: Instances) -> np.ndarray:
+        """The log-odds that each instance is positive."""
+        terms = self.weights[instances.hit_feature]
+        return self.bias + np.bincount(instances.hit_instance, terms, len(instances.bag_of))
+
+    def bag_chances(self, instances: Instances, log_odds: np.ndarray, n_bags: int) -> np.ndarray:
+        """For each bag, the chance that the leak or at least one of its instances is positive."""
+        hazards = np.logaddexp(0, log_odds) * instances.repeats
+        totals = np.bincount(instances.bag_of, hazards, n_bags) + np.logaddexp(0, self.leak)
+        return np.abs(np.expm1(-totals))
 
 
 def fit_noisy_or(
     instances: Instances, is_positive: np.ndarray, importance: np.ndarray, n_features: int
-) -> tuple[np.ndarray, float]:
-    """Non-negative feature weights and a bias that make the bags' labels likely, found by Adam.
+) -> NoisyOr:
+    """The model with non-negative weights that makes the bags' labels likely, found by Adam.
 
-    A small L1 penalty leaves the weight with the features that explain many bags, and takes it from
+    An L2 penalty leaves the weight with the features that explain many bags, and takes it from
     those that merely occur beside them.
     """
     importance = importance * len(importance) / max(importance.sum(), _TINY)
-    parameters = np.zeros(n_features + 1)
-    parameters[-1] = np.log((is_positive.sum() + 1) / (instances.repeats.sum() + 2))
+    parameters = np.zeros(n_features + 2)
+    parameters[-2:] = np.log((is_positive.sum() + 1) / (instances.repeats.sum() + 2))
     trend, spread = np.zeros_like(parameters), np.zeros_like(parameters)
     for step in range(1, _STEPS + 1):
-        slope = _gradient(instances, is_positive, importance, parameters)
+        slope = _gradient(_as_model(parameters), instances, is_positive, importance)
         trend += (1 - _MOMENTUM) * (slope - trend)
         spread += (1 - _MEMORY) * (slope**2 - spread)
         direction = trend / (1 - _MOMENTUM**step) / (np.sqrt(spread / (1 - _MEMORY**step)) + _TINY)
         parameters -= _FIRST_STEP_SIZE * (1 - step / _STEPS) * direction
-        parameters[:-1] = np.maximum(parameters[:-1], 0)
-    return parameters[:-1], float(parameters[-1])
+        parameters[:-2] = np.maximum(parameters[:-2], 0)
+    return _as_model(parameters)
+
+
+def _as_model(parameters: np.ndarray) -> NoisyOr:
+    return NoisyOr(parameters[:-2], *parameters[-2:])
 
 
 def _gradient(
-    instances: Instances, is_positive: np.ndarray, importance: np.ndarray, parameters: np.ndarray
+    model: NoisyOr, instances: Instances, is_positive: np.ndarray, importance: np.ndarray
 ) -> np.ndarray:
-    """The slope of the penalised negative log-likelihood along each weight and the bias."""
-    log_odds = instances.log_odds(parameters[:-1], parameters[-1])
-    chances = instances.bag_chances(log_odds, len(is_positive))
+    """The slope of the penalised negative log-likelihood along the weights, bias and leak."""
+    log_odds = model.log_odds(instances)
+    chances = model.bag_chances(instances, log_odds, len(is_positive))
     by_hazard = importance * (1 - is_positive / np.maximum(chances, _TINY))
     by_log_odds = by_hazard[instances.bag_of] * instances.repeats * sigmoid(log_odds)
     by_weight = np.bincount(
-        instances.hit_feature, by_log_odds[instances.hit_instance], len(parameters) - 1
+        instances.hit_feature, by_log_odds[instances.hit_instance], len(model.weights)
     )
-    return np.append(by_weight + _L1_PENALTY, by_log_odds.sum())
+    by_leak = by_hazard.sum() * sigmoid(model.leak)
+    return np.append(by_weight + _L2_PENALTY * model.weights, [by_log_odds.sum(), by_leak])

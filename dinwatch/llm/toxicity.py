@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from dinwatch.functions.draws import Draws
 from dinwatch.llm.columns import whole_text
 from dinwatch.llm.joins import measured
-from dinwatch.llm.noisy_or import Instances, fit_noisy_or
+from dinwatch.llm.noisy_or import Instances, NoisyOr, fit_noisy_or
 from dinwatch.llm.sampling import class_sizes, sample_per_class
 from dinwatch.llm.words import (
     Words,
@@ -57,18 +57,17 @@ class Training:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The hashes of the cues, a weight for each, and the log-odds of a sentence without any."""
+    """The hashes of the cues, and a noisy-or over sentences that has them as its features."""
 
     cues: pd.Index
-    weights: np.ndarray
-    bias: float
+    noisy_or: NoisyOr
 
     def judge(self, texts: list[str]) -> pa.Array:
         """For each text, its ``score`` and the ``sentences`` that are likelier toxic than not."""
         words = split_words(texts)
         sentences = _sentence_bounds(words)
         instances = _instances(words, sentences, self.cues)
-        log_odds = instances.log_odds(self.weights, self.bias)
+        log_odds = self.noisy_or.log_odds(instances)
         offending = np.flatnonzero(log_odds >= 0)
         owners = instances.bag_of[offending]
         located = {
@@ -76,7 +75,7 @@ class ToxicityModel:
             "end": words.ends[sentences[offending + 1] - 1] - words.origins[owners],
             "score": 1 / (1 + np.exp(-log_odds[offending])),
         }
-        scores = pa.array(instances.bag_chances(log_odds, len(texts)))
+        scores = pa.array(self.noisy_or.bag_chances(instances, log_odds, len(texts)))
         listed = _lists(located, owners, len(texts))
         return pa.StructArray.from_arrays([scores, listed], ["score", "sentences"])
 
@@ -97,11 +96,11 @@ def fit_toxicity_model(
     with staged(sample.distinct()) as saved:
         found = class_sizes(saved, "toxic", max_classes=2)
         if True not in found:
-            return ToxicityModel(pd.Index([], np.int64), np.zeros(0), -np.inf)
+            return ToxicityModel(pd.Index([], np.int64), NoisyOr(np.zeros(0), -np.inf, -np.inf))
         cues = _strongest_cues(saved, found[True] / sum(found.values()), training.max_cues)
         instances, is_toxic = _collect_instances(saved, cues, training.max_cue_hits)
     importance = np.array([max(sizes[label], training.documents_per_class) for label in is_toxic])
-    return ToxicityModel(cues, *fit_noisy_or(instances, is_toxic, importance, len(cues)))
+    return ToxicityModel(cues, fit_noisy_or(instances, is_toxic, importance, len(cues)))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -109,7 +108,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
     Those are the ones with a ``score`` of their own of at least a half, each with its ``start`` and
     ``end`` in code points. Each row is judged by its text alone. A text without words, null and
-    empty included, scores 0.
+    empty included, gets the lowest score: the share of toxic labels that no word explains.
     """
     verdict = per_text(model.judge, _VERDICT)(whole_text())
     return docs.withColumns({"score": verdict["score"], "offending": verdict["sentences"]})
@@ -137,13 +136,13 @@ def _terms(vocabulary: list[str]) -> np.ndarray:
 
 
 def _instances(words: Words, sentences: np.ndarray, cues: pd.Index) -> Instances:
-    """The sentences as instances whose bags are the texts. A cue counts once per sentence."""
+    """The sentences as instances whose bags are the texts."""
     terms = _terms(words.vocabulary)
     cue_of = cues.get_indexer(terms.ravel()).reshape(terms.shape)
     places = np.flatnonzero((cue_of >= 0).any(axis=1)[words.ids])
     found = cue_of[words.ids[places]]
     sentence = np.searchsorted(sentences, places, "right") - 1
-    hits = np.unique((sentence[:, None] * len(cues) + found)[found >= 0])
+    hits = (sentence[:, None] * len(cues) + found)[found >= 0]
     text_of = np.searchsorted(words.bounds, sentences[:-1], "right") - 1
     return Instances(text_of, np.ones(len(text_of)), *np.divmod(hits, max(len(cues), 1)))
 

@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tests.builders import table
+from tests.comparing import data_dir
 
-SAMPLE_DIR = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+SAMPLE_DIR = data_dir("sf0.01")
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
 SYLLABLES = {
     "en": ("th", "ing", "er", "an", "wh", "ly", "ed", "sh", "ou", "ck"),
@@ -48,9 +49,9 @@ def with_clashing_columns(rows: DataFrame) -> DataFrame:
     return rows.withColumns({name: F.lit("theirs") for name in CLASHING})
 
 
-def sample_rows(name: str) -> list[dict]:
+def sample_rows(name: str, folder: str = SAMPLE_DIR) -> list[dict]:
     """A table of the sample corpus."""
-    return pq.read_table(os.path.join(SAMPLE_DIR, f"{name}.parquet")).to_pylist()
+    return pq.read_table(os.path.join(folder, f"{name}.parquet")).to_pylist()
 
 
 def runs_python(rows: DataFrame) -> bool:

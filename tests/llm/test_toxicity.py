@@ -10,7 +10,8 @@ import pytest
 from dinwatch.llm.queries import toxicity_scores
 from dinwatch.llm.toxicity import Training, fit_toxicity_model, score_toxicity
 from tests.builders import table
-from tests.llm.corpora import SAMPLE_DIR, prose, sample_rows, texts_table
+from tests.comparing import data_dir
+from tests.llm.corpora import prose, sample_rows, texts_table
 
 LABELS = "doc_id long, toxic int"
 
@@ -44,14 +45,16 @@ def test_offending_sentences_are_located_in_unseen_documents(spark, model):
 
 def test_sentences_combine_by_a_noisy_or(model):
     sentences = ["thing", "gru lyed", "gru"]
-    *parts, whole = model.judge([*sentences, "! ".join(sentences)]).field("score").to_pylist()
-    assert whole == pytest.approx(1 - math.prod(1 - part for part in parts))
+    leak, *parts, whole = model.judge(["", *sentences, "! ".join(sentences)]).field(0).to_pylist()
+    all_clean = math.prod((1 - part) / (1 - leak) for part in parts)
+    assert whole == pytest.approx(1 - (1 - leak) * all_clean)
 
 
-def test_texts_without_words_score_nothing(spark, model):
+def test_texts_without_words_score_next_to_nothing(spark, model):
     docs = texts_table(spark, [(1, None), (1, None), (2, ""), (3, "?!")])
     rows = score_toxicity(docs, model).collect()
-    assert [(row.score, row.offending, row.toxic) for row in rows] == [(0, [], "theirs")] * 4
+    assert [(row.offending, row.toxic) for row in rows] == [([], "theirs")] * 4
+    assert all(0 <= row.score < 0.01 for row in rows)
     assert score_toxicity(docs.limit(0), model).collect() == []
 
 
@@ -63,8 +66,10 @@ def test_labels_of_one_class_or_none(spark, labels, is_toxic):
 
 
 def test_held_out_accuracy_on_the_sample(spark):
-    truth = {row["doc_id"]: row["toxic"] for row in sample_rows("labels")}
-    rows = toxicity_scores(spark, SAMPLE_DIR).collect()
+    # The smaller sample holds out only six toxic documents, too few to measure on.
+    folder = data_dir("sf0.1")
+    truth = {row["doc_id"]: row["toxic"] for row in sample_rows("labels", folder)}
+    rows = toxicity_scores(spark, folder).collect()
     assert all(row.held_out == (zlib.crc32(b"%d" % row.doc_id) % 5 == 0) for row in rows)
     judged = [(r.predicted, truth[r.doc_id]) for r in rows if r.held_out and r.doc_id in truth]
     predicted, actual = np.array(judged).T
