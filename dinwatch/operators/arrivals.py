@@ -9,6 +9,7 @@ from dinwatch.config import Columns
 from dinwatch.functions.names import named
 from dinwatch.functions.times import (
     HOUR,
+    MINUTE,
     SECOND,
     Width,
     seconds_between,
@@ -19,7 +20,7 @@ from dinwatch.functions.times import (
 from dinwatch.operators.screening import typed_readings
 from dinwatch.plans.percentiles import aggregate_with_percentiles, has_few_values
 from dinwatch.plans.repeats import split_crowded
-from dinwatch.plans.slices import earlier_rows
+from dinwatch.plans.slices import SLICE, earlier_rows
 
 
 def arrival_delay_profile(
@@ -50,32 +51,33 @@ def _messages_where(condition: Column) -> Column:
 
 
 def _deliveries(readings: DataFrame, columns: Columns) -> DataFrame:
-    """The feed's rows, each with the number of ``messages`` that it stands for.
+    """The feed's rows, each with its slice and the number of ``messages`` that it stands for.
 
-    Messages that share both times behave alike, so in crowded hours they become one row.
+    Crowded hours are sliced by the minute. Messages that share both times behave alike, so there
+    they also become one row.
     """
     times = [columns.site, columns.time, "received_at"]
     rows = typed_readings(readings, columns=columns)
     calm, busy = split_crowded(rows, columns.site, columns.time)
     bundles = busy.groupBy(*times).agg(F.min(columns.version), F.count_distinct(columns.version))
-    return calm.select(*times, columns.version, F.lit(1).alias("messages")).union(bundles)
+    singles = calm.select(*times, columns.version, F.lit(1).alias("messages"), SLICE)
+    return singles.union(bundles.withColumn(SLICE, start_of(columns.time, MINUTE)))
 
 
 def _mark_overtaken(deliveries: DataFrame, columns: Columns) -> DataFrame:
     """Drop the copies, and mark the deliveries that arrived after one with a later time.
 
-    They are split by hour of arrival and by hour of measurement, so that a backlog that comes in
+    They are split by hour of arrival and by slice of measurement, so that a backlog that comes in
     all at once still spreads out. The overtaker arrived in an earlier hour, or in the same hour but
     was measured in a later one, or lies in the same cell.
     """
     site, time = columns.site, F.col(columns.time)
-    cell = ["_arrived", "_measured", site]
+    cell = ["_arrived", SLICE, site]
     placed = deliveries.withColumn("_arrived", start_of("received_at", HOUR))
-    placed = placed.withColumn("_measured", start_of(time, HOUR))
 
     by_arrival = Window.partitionBy(site).orderBy(to_micros("_arrived"))
     arrived_earlier = by_arrival.rangeBetween(Window.unboundedPreceding, -1)
-    measured_later = earlier_rows(Window.partitionBy(site, "_arrived").orderBy(F.desc("_measured")))
+    measured_later = earlier_rows(Window.partitionBy(site, "_arrived").orderBy(F.desc(SLICE)))
     rivals = (
         placed.groupBy(*cell)
         .agg(F.max(time).alias("newest"), F.min("received_at").alias("soonest"))

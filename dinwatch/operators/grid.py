@@ -4,7 +4,7 @@ A site's grid runs from its first time, unrounded, up to its last. Readings betw
 dropped and steps without a reading are gaps. The grid is joined to the readings block by block. A
 reading can name its block from its own time, and one that lies between steps names a block that the
 grid does not have. So no join or window is keyed by the site alone, and gap rows are only made for
-results that show them.
+results that show them. A meter that logs faster than the grid loses its surplus before the shuffle.
 """
 
 from __future__ import annotations
@@ -30,6 +30,12 @@ from dinwatch.plans.intervals import explode_range
 from dinwatch.plans.repeats import Repeats
 from dinwatch.plans.slices import SLICE, rows_so_far
 
+# A site is dense if it has this many more readings than its grid has steps.
+DENSE_SURPLUS = 10_000
+
+# This bounds a broadcast. Any further dense site loses the same readings, only after the shuffle.
+_DENSEST_SITES = 500_000
+
 
 @dataclass(frozen=True)
 class Grid:
@@ -61,10 +67,17 @@ class Grid:
         first = to_micros(F.min(columns.time))
         latest = to_micros(F.max(columns.time))
         last = first + floor_to(latest - first, step)
-        spans = readings.groupBy(columns.site).agg(first.alias("_first"), last.alias("_last"))
+        spans = readings.groupBy(columns.site).agg(
+            first.alias("_first"), last.alias("_last"), F.count("*").alias("_readings")
+        )
         repeats = repeat_rule(readings, rules, columns)
-        thinned = readings if unique else repeats.thin_out(readings).drop(SLICE)
-        return cls(thinned, spans, repeats, step, columns, rules.level_bound)
+        if not unique:
+            # Without versions a repeat has to fail the job, also if it lies between steps.
+            kept = _on_steps(readings, spans, step, columns) if repeats.version else readings
+            readings = repeats.thin_out(kept, counted=readings).drop(SLICE)
+        # Using the count keeps this aggregate equal to that for dense sites, so it runs only once.
+        spans = spans.where(F.col("_readings") > 0).drop("_readings")
+        return cls(readings, spans, repeats, step, columns, rules.level_bound)
 
     def with_site_columns(self, sites: DataFrame, how: str = "left") -> Grid:
         """Give the rows of ``present`` the columns of a table with one row per site.
@@ -164,6 +177,16 @@ class Grid:
         )
 
 
+def _on_steps(readings: DataFrame, spans: DataFrame, step: int, columns: Columns) -> DataFrame:
+    """The readings without those of dense sites that lie between steps."""
+    surplus = F.col("_readings") - whole_div(F.col("_last") - F.col("_first"), step)
+    dense = spans.where(surplus > DENSE_SURPLUS).orderBy(surplus.desc(), columns.site)
+    origins = dense.limit(_DENSEST_SITES).select(F.col(columns.site).alias("_dense"), "_first")
+    is_between_steps = (to_micros(columns.time) - F.col("_first")) % step != 0
+    is_surplus = (F.col(columns.site) == F.col("_dense")) & is_between_steps
+    return readings.join(F.broadcast(origins), is_surplus, "left_anti")
+
+
 def regularize_grid(
     readings: DataFrame, step: Width = "1min", columns: Columns = Columns()
 ) -> DataFrame:

@@ -20,17 +20,25 @@ from dinwatch.plans.slices import SLICE
 
 CROWDED_ROWS = 100_000
 
-# This bounds the broadcast. An hour that misses the list holds under 1 in this many of all rows.
-_MOST_CROWDED = 50_000
+# Crowded hours are listed by their hash among this many, which bounds the broadcast however many
+# there are. A calm hour that shares a hash with one is split needlessly, with the same result.
+_HOUR_HASHES = 2**22
 
 
-def split_crowded(rows: DataFrame, key: str, time: str) -> tuple[DataFrame, DataFrame]:
-    """The rows of the calm hours and those of the crowded ones, each with its hour as its slice."""
+def split_crowded(
+    rows: DataFrame, key: str, time: str, counted: DataFrame | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """The rows of the calm hours and those of the crowded ones, each with its hour as its slice.
+
+    ``counted`` may give a superset of the rows that is cheaper to count.
+    """
     hourly = rows.withColumn(SLICE, start_of(time, HOUR))
+    counted = hourly if counted is None else counted.withColumn(SLICE, start_of(time, HOUR))
     hour = F.xxhash64(key, SLICE)
-    counts = hourly.groupBy(hour.alias("_hour")).count().where(F.col("count") > CROWDED_ROWS)
-    crowded = F.broadcast(counts.orderBy(F.desc("count"), "_hour").limit(_MOST_CROWDED))
-    listed = hour == F.col("_hour")
+    counts = counted.groupBy(hour.alias("_hour")).count().where(F.col("count") > CROWDED_ROWS)
+    hashes = counts.select(F.pmod("_hour", F.lit(_HOUR_HASHES)).alias("_crowded"))
+    crowded = F.broadcast(hashes.distinct())
+    listed = F.pmod(hour, F.lit(_HOUR_HASHES)) == F.col("_crowded")
     return hourly.join(crowded, listed, "left_anti"), hourly.join(crowded, listed, "left_semi")
 
 
@@ -42,9 +50,9 @@ class Repeats:
     time: str
     version: str | None
 
-    def thin_out(self, rows: DataFrame) -> DataFrame:
+    def thin_out(self, rows: DataFrame, counted: DataFrame | None = None) -> DataFrame:
         """Drop the repeats in crowded hours. Slice those by the minute and the rest by the hour."""
-        calm, busy = split_crowded(rows, self.key, self.time)
+        calm, busy = split_crowded(rows, self.key, self.time, counted)
         keys = [self.time, self.key]
         if self.version:
             thinned = latest_per_key(busy, keys, [self.version])
