@@ -17,7 +17,7 @@ from dinwatch.functions.levels import above
 from dinwatch.functions.names import named
 from dinwatch.functions.times import date_of
 from dinwatch.plans.lineage import checkpoint
-from dinwatch.plans.percentiles import has_few_values
+from dinwatch.plans.percentiles import has_few_values, split_by_variety
 from dinwatch.plans.slices import rows_so_far
 
 # A day with fewer remaining values than this is not clipped further.
@@ -34,17 +34,21 @@ def sigma_clipped_background(
 ) -> DataFrame:
     """Per site and date: remove levels above the mean plus ``k_sigma`` deviations until none is.
 
-    ``n_rounds`` counts the removals. With ``few_values``, which is measured unless it is given, a
-    day's counts fit in one row and are clipped in a single pass. Otherwise they stay distributed
-    and every removal is a job.
+    ``n_rounds`` counts the removals. A day's counts usually fit in one row and are clipped in a
+    single pass. ``few_values``, which is measured unless it is given, says that all do. The days
+    whose counts do not fit stay distributed, and every removal from them is a job.
     """
     if few_values is None:
         few_values = has_few_values(usable, columns.level)
     keys = [columns.site, "obs_date"]
     dated = usable.withColumns({"obs_date": date_of(columns.time), "level": F.col(columns.level)})
     histogram = dated.groupBy(*keys, "level").count()
-    clip = _clip_in_one_pass if few_values else _clip_repeatedly
-    return clip(histogram, keys, k_sigma).select(*keys, "n_samples", "n_rounds", *_REMAINDER)
+    shown = [*keys, "n_samples", "n_rounds", *_REMAINDER]
+    if few_values:
+        return _clip_in_one_pass(histogram, keys, k_sigma).select(*shown)
+    plain, varied = split_by_variety(checkpoint(histogram), keys)
+    slowly = _clip_repeatedly(varied, keys, k_sigma).select(*shown)
+    return _clip_in_one_pass(plain, keys, k_sigma).select(*shown).union(slowly)
 
 
 def _clip_in_one_pass(histogram: DataFrame, keys: Sequence[str], k_sigma: float) -> DataFrame:

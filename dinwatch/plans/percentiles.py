@@ -1,8 +1,8 @@
 """Exact, linearly interpolated percentiles of groups of any size.
 
 Spark's ``percentile`` keeps one counter per distinct value of a group. That is ideal for levels
-logged with one decimal, and unbounded for values that are all different. The second kind is ranked
-by a histogram instead, and only the bins that hold a wanted rank are ever sorted.
+logged with one decimal, and unbounded for values that are all different. A group of the second kind
+is ranked by a histogram instead, and only the bins that hold a wanted rank are ever sorted.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dinwatch.plans.lineage import checkpoint
+from dinwatch.plans.lookups import broadcast_if_small
 from dinwatch.plans.slices import all_rows, rows_so_far
 
 FEW_VALUES = 50_000
@@ -33,6 +34,14 @@ def has_few_values(rows: DataFrame, value: Column | str, per: str | None = None)
     return counts.where(F.col("count") > FEW_VALUES).isEmpty()
 
 
+def split_by_variety(counts: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """A saved table with a row per group and value, as the groups with few values and the rest."""
+    sizes = counts.groupBy(F.xxhash64(*keys).alias("_varied")).count()
+    varied = broadcast_if_small(sizes.where(F.col("count") > FEW_VALUES).select("_varied"))
+    listed = F.xxhash64(*keys) == F.col("_varied")
+    return counts.join(varied, listed, "left_anti"), counts.join(varied, listed, "left_semi")
+
+
 def aggregate_with_percentiles(
     rows: DataFrame,
     keys: Sequence[str],
@@ -45,30 +54,41 @@ def aggregate_with_percentiles(
     """Group by non-null ``keys``; compute ``measures`` and a percentile for each of ``shares``.
 
     ``few_values`` says whether every group has at most ``FEW_VALUES`` distinct values. Unless it is
-    given, a pass over the rows finds out. ``weight`` names a column that says how often each row
-    counts.
+    given, a pass over the rows finds out. If not, each group takes the route that suits it.
+    ``weight`` names a column that says how often each row counts.
     """
     if few_values is None:
         few_values = has_few_values(rows, value)
     times = F.col(weight) if weight else F.lit(1)
-    if not few_values:
-        ranked = _ranked_percentiles(rows, keys, value, shares, times)
-        return rows.groupBy(*keys).agg(*measures).join(ranked, list(keys), "left")
+    if few_values:
+        return _counted_percentiles(rows, keys, measures, value, shares, times)
+    present = rows.where(F.col(value).isNotNull())
+    counts = checkpoint(present.groupBy(*keys, value).agg(F.sum(times).alias("_count")))
+    plain, varied = split_by_variety(counts, keys)
+    counted = _counted_percentiles(plain, keys, [], value, shares, F.col("_count"))
+    percentiles = counted.union(_ranked_percentiles(varied, keys, value, shares))
+    return rows.groupBy(*keys).agg(*measures).join(percentiles, list(keys), "left")
+
+
+def _counted_percentiles(
+    rows: DataFrame,
+    keys: Sequence[str],
+    measures: Sequence[Column],
+    value: str,
+    shares: Mapping[str, float],
+    times: Column,
+) -> DataFrame:
     percentiles = F.percentile(value, list(shares.values()), times).alias("_percentiles")
     named = {name: F.col("_percentiles")[index] for index, name in enumerate(shares)}
     return rows.groupBy(*keys).agg(*measures, percentiles).withColumns(named).drop("_percentiles")
 
 
 def _ranked_percentiles(
-    rows: DataFrame, keys: Sequence[str], value: str, shares: Mapping[str, float], times: Column
+    counts: DataFrame, keys: Sequence[str], value: str, shares: Mapping[str, float]
 ) -> DataFrame:
     number = F.col(value)
-    counts = checkpoint(
-        rows.where(number.isNotNull())
-        .groupBy(*keys, value)
-        .agg(F.sum(times).alias("_count"))
-        .withColumn("_bin", F.rint(F.signum(number) * F.log1p(F.abs(number)) * _BINS_PER_E_FOLD))
-    )
+    on_log_scale = F.signum(number) * F.log1p(F.abs(number))
+    counts = counts.withColumn("_bin", F.rint(on_log_scale * _BINS_PER_E_FOLD))
     positions = {name: (F.col("_total") - 1) * share for name, share in shares.items()}
     ranks = [rounded(position) for position in positions.values() for rounded in (F.floor, F.ceil)]
 

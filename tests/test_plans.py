@@ -8,9 +8,11 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from dinwatch import add_rolling_stats, clean_grid, clean_readings
-from dinwatch.functions.times import MINUTE, from_micros
+from dinwatch import CleaningRules, Columns, add_rolling_stats, clean_grid, clean_readings
+from dinwatch.functions.times import MINUTE, SECOND, from_micros
+from dinwatch.operators import arrivals
 from dinwatch.operators.screening import current_readings
+from dinwatch.plans import repeats
 from dinwatch.plans.actions import run_together
 from dinwatch.plans.blocks import BLOCK_SIZE
 from dinwatch.plans.components import connected_components
@@ -18,12 +20,12 @@ from dinwatch.plans.intervals import explode_range
 from dinwatch.plans.lineage import scratch_folder, shared_folder, staged
 from dinwatch.plans.lookups import broadcast_if_small, join_lookup
 from dinwatch.plans.numbering import with_row_numbers
-from dinwatch.plans.percentiles import aggregate_with_percentiles, has_few_values
+from dinwatch.plans.percentiles import aggregate_with_percentiles, has_few_values, split_by_variety
 from dinwatch.plans.slices import SLICE
 from dinwatch.queries import inputs
 from dinwatch.queries.catalog import all_queries
 from dinwatch.session import session_settings
-from tests.builders import table
+from tests.builders import reading, table
 from tests.comparing import assert_rows, assert_same, data_dir
 
 
@@ -33,7 +35,7 @@ def final_plan(result):
 
 
 @pytest.mark.parametrize("few_values", [True, False])
-def test_percentiles_are_exact(spark, few_values):
+def test_percentiles_are_exact(spark, tiny_blocks, few_values):
     dice = random.Random(4)
     groups = {
         "wide": [dice.gauss(0, 1) * 10 ** dice.randint(-3, 9) for _ in range(3000)],
@@ -59,6 +61,41 @@ def test_few_values_are_told_from_many(spark):
     assert not has_few_values(spark.range(200_000), "id")
 
 
+def test_only_the_unrounded_meter_leaves_the_fast_route(spark, tiny_blocks):
+    rows = [("unrounded", n / 7) for n in range(51)] + [("plain", n / 10) for n in range(50)]
+    routes = split_by_variety(table(spark, rows, "site string, level double"), ["site"])
+    for route, expected in zip(routes, [("plain", 50), ("unrounded", 51)]):
+        assert_rows(route.groupBy("site").count(), [expected])
+
+
+def test_a_one_second_meter_shuffles_only_the_readings_on_its_grid(spark):
+    raw = spark.range(86_400).select(
+        F.lit("fast").alias("site"),
+        from_micros(F.col("id") * SECOND + 7).alias("ts"),
+        F.col("id").alias("reading_id"),
+        (F.col("id") % 7 + 50.0).alias("laeq_db"),
+        F.lit(70.0).alias("lamax_db"),
+    )
+    assert clean_grid(raw).readings.count() == 1440
+    assert_same(clean_readings(raw), clean_readings(raw.where("reading_id % 60 = 0")))
+    repeated = raw.union(raw.where("reading_id = 1"))
+    with pytest.raises(Exception, match="repeated reading"):
+        clean_readings(repeated, CleaningRules(strict=True)).collect()
+
+
+def test_every_crowded_hour_is_split_however_many_there_are(spark, tiny_blocks, monkeypatch):
+    monkeypatch.setattr(repeats, "_HOUR_HASHES", 3)
+    rows = spark.range(36_000).select(F.lit("A"), from_micros(F.col("id") * SECOND))
+    calm, crowded = repeats.split_crowded(rows.toDF("site", "ts"), "site", "ts")
+    assert (calm.count(), crowded.count()) == (0, 36_000)
+
+
+def test_a_dense_hour_of_arrivals_is_cut_by_the_minute(spark, tiny_blocks):
+    rows = [reading(second / 60, 50, delay=90 - second / 60) for second in range(3600)]
+    slices = arrivals._deliveries(table(spark, rows, "readings"), Columns()).groupBy(SLICE).count()
+    assert slices.agg(F.max("count")).first()[0] == 60
+
+
 def test_components_of_a_chain_a_star_and_a_pair(spark):
     edges = (
         [(node, node + 1) for node in range(300)]
