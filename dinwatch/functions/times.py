@@ -32,6 +32,7 @@ _UNITS = {
     "d": DAY,
     "D": DAY,
 }
+_TERM = re.compile(r"(\d+(?:\.\d+)?)? *([A-Za-z]+) *")
 
 _EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 _MICROSECOND = "INTERVAL '0.000001' SECOND"
@@ -40,14 +41,14 @@ Width = str | timedelta
 
 
 def width_micros(width: Width) -> int:
-    """The length of a positive width, given as a ``timedelta`` or as text such as ``5min``."""
+    """The length of a positive width, given as a ``timedelta`` or as text such as ``1h30min``."""
     if isinstance(width, timedelta):
         micros = width // timedelta(microseconds=1)
     else:
-        match = re.fullmatch(r"(\d+(?:\.\d+)?)? *([A-Za-z]+)", width)
-        if not match or match[2] not in _UNITS:
-            raise ValueError(f"{width!r} is not a width such as 30s, 5min, 1h or 1D")
-        micros = round(float(match[1] or 1) * _UNITS[match[2]])
+        terms = _TERM.findall(width)
+        if not terms or _TERM.sub("", width) or any(unit not in _UNITS for _, unit in terms):
+            raise ValueError(f"{width!r} is not a width such as 30s, 5min, 1h30min or 1D")
+        micros = sum(round(float(count or 1) * _UNITS[unit]) for count, unit in terms)
     if micros <= 0:
         raise ValueError(f"a width must be positive, not {width!r}")
     return micros

@@ -8,11 +8,13 @@ level, and the number of levels. Means are of decibels, not of energy, unless na
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dinwatch.config import CleaningRules, Columns
+from dinwatch.functions.buckets import CalendarBuckets, FixedBuckets, buckets_of
 from dinwatch.functions.levels import decibels, energy, percentile_of
 from dinwatch.functions.times import (
     DAY,
@@ -30,26 +32,13 @@ from dinwatch.functions.times import (
 from dinwatch.operators.grid import Grid
 from dinwatch.operators.screening import typed_readings
 from dinwatch.plans.intervals import fill_holes
-from dinwatch.plans.percentiles import aggregate_with_percentiles
+from dinwatch.plans.lineage import checkpoint
+from dinwatch.plans.percentiles import aggregate_with_percentiles, has_few_values
 from dinwatch.plans.slices import SLICE, with_series_span
 
 HIGH_SHARE = 0.95
 PERIOD_KINDS = ("week", "month", "quarter", "year")
 
-# Calendar widths: the kind of period, and which of its dates labels it.
-CALENDAR_WIDTHS = {
-    "W": ("week", "period_end"),
-    "MS": ("month", "period_start"),
-    "ME": ("month", "period_end"),
-    "M": ("month", "period_end"),
-    "QS": ("quarter", "period_start"),
-    "QE": ("quarter", "period_end"),
-    "Q": ("quarter", "period_end"),
-    "YS": ("year", "period_start"),
-    "YE": ("year", "period_end"),
-    "Y": ("year", "period_end"),
-}
-
 _MOST_STEPS_PER_INTERVAL = 100_000
 _MONTHS_IN = {"month": 1, "quarter": 3, "year": 12}
 # Periods are numbered from these dates.
@@ -97,13 +86,11 @@ def window_metrics(
     """The metrics of any series per bucket, from each site's first bucket to its last.
 
     Buckets of a fixed width follow each other from midnight of the site's first date and are
-    labelled with their start. ``width`` may also be one of ``CALENDAR_WIDTHS``.
+    labelled with their start. ``buckets_of`` describes the widths of weeks and months.
     """
     site, time = columns.site, columns.time
-    if width in CALENDAR_WIDTHS:
-        kind, label = CALENDAR_WIDTHS[width]
-        periods = calendar_metrics(series, [kind], columns, few_values)
-        return _metrics_table(periods.withColumn(time, F.col(label).cast("timestamp_ntz")), columns)
+    if isinstance(buckets_of(width), CalendarBuckets):
+        return _metrics_table(_wide_buckets(series, [width], columns, few_values), columns)
 
     micros = width_micros(width)
     rows = typed_readings(series, columns=columns)
@@ -122,6 +109,29 @@ def window_metrics(
     return _metrics_table(complete.withColumn(time, from_micros("_period")), columns)
 
 
+def metrics_by_width(
+    series: DataFrame,
+    widths: Sequence[str],
+    columns: Columns = Columns(),
+    few_values: bool | None = None,
+) -> DataFrame:
+    """``window_metrics`` for several widths at once, told apart by ``bucket_width``."""
+
+    def is_narrow(width: str) -> bool:
+        return isinstance(buckets := buckets_of(width), FixedBuckets) and buckets.micros < HOUR
+
+    if not widths or len(set(widths)) < len(widths):
+        raise ValueError(f"give one or more different widths, not {widths}")
+    tables = [
+        window_metrics(series, width, columns, few_values).withColumn("bucket_width", F.lit(width))
+        for width in filter(is_narrow, widths)
+    ]
+    if wide := [width for width in widths if not is_narrow(width)]:
+        tables.append(_wide_buckets(series, wide, columns, few_values))
+    shown = [columns.site, "bucket_width", columns.time, *metric_names(columns)]
+    return reduce(DataFrame.union, [table.select(*shown) for table in tables])
+
+
 def calendar_metrics(
     series: DataFrame,
     kinds: Sequence[str] = PERIOD_KINDS,
@@ -130,15 +140,20 @@ def calendar_metrics(
 ) -> DataFrame:
     """The metrics per week (Monday to Sunday), month, quarter or year, empty periods included.
 
-    All kinds are built from one count of each level per site, week and month.
+    All kinds are built from one count of each level per site, week and month. Unless it is given,
+    ``few_values`` is read from those counts too.
     """
     if not kinds or set(kinds) - set(PERIOD_KINDS):
         raise ValueError(f"kinds must be some of {PERIOD_KINDS}, not {kinds}")
     series_keys = [columns.site, "period_kind"]
     mean, p95, largest, n_samples = metric_names(columns)
     total = F.sum(F.col(columns.level) * F.col("_weight"))
+    counts = _level_counts(typed_readings(series, columns=columns), columns)
+    if few_values is None:
+        counts = checkpoint(counts)
+        few_values = has_few_values(counts, columns.level)
     periods = aggregate_with_percentiles(
-        _level_counts_by_period(typed_readings(series, columns=columns), kinds, columns),
+        _per_kind_of_period(counts, kinds),
         [*series_keys, "_period"],
         [
             F.try_divide(total, F.sum("_weight")).alias(mean),
@@ -197,16 +212,41 @@ def _aggregate(
     return aggregate_with_percentiles(rows, keys, measures, columns.level, shares, few_values)
 
 
-def _level_counts_by_period(rows: DataFrame, kinds: Sequence[str], columns: Columns) -> DataFrame:
-    """How often each level occurs per site, week and month, repeated for each kind of period."""
+def _wide_buckets(
+    series: DataFrame, widths: Sequence[str], columns: Columns, few_values: bool | None
+) -> DataFrame:
+    """The metrics per ``bucket_width``, for widths of an hour or more, from one aggregate."""
+    site, time = columns.site, columns.time
+    typed = typed_readings(series, columns=columns)
+    rows = with_series_span(typed, [site], time, "_first", "_last")
+    memberships, labels = [], []
+    for width in widths:
+        buckets = buckets_of(width)
+        origin = buckets.origin(F.col("_first"))
+        memberships.append(F.struct(F.lit(width), origin, buckets.number(F.col(time), origin)))
+        label = buckets.label(F.col("_period"), F.col("_origin"))
+        labels.append(F.when(F.col("bucket_width") == width, label))
+
+    keys = [site, "bucket_width", "_origin"]
+    members = rows.select("*", F.inline(F.array(*memberships)).alias(*keys[1:], "_period"))
+    measured = _aggregate(members, [*keys, "_period"], columns, few_values)
+    complete = fill_holes(measured, keys, "_period", 1).fillna({"n_samples": 0})
+    return complete.withColumn(time, F.coalesce(*labels))
+
+
+def _level_counts(rows: DataFrame, columns: Columns) -> DataFrame:
+    """How often each level occurs per site, week and month."""
     date = date_of(columns.time)
     week = F.floor(F.datediff(date, F.expr(_FIRST_MONDAY)) / 7)
     month = (F.year(date) - F.year(F.expr(_FIRST_MONTH))) * 12 + F.month(date) - 1
-    counts = (
+    return (
         rows.withColumns({"_week": week, "_month": month})
         .groupBy(columns.site, "_week", "_month", columns.level)
         .agg(F.count(columns.level).alias("_weight"), F.max(columns.maximum).alias("_largest"))
     )
+
+
+def _per_kind_of_period(counts: DataFrame, kinds: Sequence[str]) -> DataFrame:
     numbers = {kind: F.floor(F.col("_month") / months) for kind, months in _MONTHS_IN.items()}
     numbers["week"] = F.col("_week")
     memberships = [

@@ -48,8 +48,7 @@ SELECT ts, {LEVEL_METRICS_SQL}, site FROM buckets LEFT JOIN bucketed USING (site
 
 def calendar_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The metrics of the readings per week, month, quarter and year, empty periods included."""
-    few_values = inputs.few_levels(spark, data_dir)
-    return metrics.calendar_metrics(inputs.current(spark, data_dir), few_values=few_values)
+    return metrics.calendar_metrics(inputs.current(spark, data_dir))
 
 
 CALENDAR_METRICS_SQL = f"""
@@ -67,6 +66,13 @@ FROM periods LEFT JOIN members USING (site, period_kind, start) GROUP BY ALL
 """
 
 
+def metrics_by_width(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The metrics of the readings per 90 minutes, week to Monday, fortnight and two months."""
+    widths = ("1h30min", "W-MON", "2W", "2MS")
+    few_values = inputs.few_levels(spark, data_dir)
+    return metrics.metrics_by_width(inputs.current(spark, data_dir), widths, few_values=few_values)
+
+
 def resample_to_minutes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The usable readings combined per site and clock minute."""
     return metrics.resample(inputs.usable(spark, data_dir))

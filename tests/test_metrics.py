@@ -7,6 +7,7 @@ import pandas as pd
 import pytest
 
 from dinwatch import METER_COLUMNS, clean_grid, grid_metrics, window_metrics
+from dinwatch.operators.metrics import metrics_by_width
 from tests.builders import at, table
 from tests.comparing import assert_rows
 
@@ -37,15 +38,18 @@ def test_bucket_labels(series, width, day):
     assert_rows(window_metrics(series, width), [(datetime(2026, 1, day), *EVERYTHING)])
 
 
-@pytest.mark.parametrize("width", ["47min", "30min", "7h", "2D", "W", "MS", "QS", "QE", "YS", "YE"])
-def test_buckets_agree_with_pandas(spark, width):
+@pytest.fixture
+def scattered(spark):
     dice = random.Random(3)
     minutes = dice.sample(range(-30_000, 9000), 150) + dice.sample(range(200_000, 200_300), 150)
     rows = [
         (at(minute), dice.choice("AB"), dice.choice([None, *range(40, 70)]), 80.0)
         for minute in minutes
     ]
-    series = table(spark, rows, SCHEMA)
+    return table(spark, rows, SCHEMA)
+
+
+def resampled_by_pandas(series, width):
     expected = []
     for site, own in series.toArrow().to_pandas().set_index("ts").groupby("site"):
         levels = own.laeq_db.resample(width)
@@ -57,7 +61,29 @@ def test_buckets_agree_with_pandas(spark, width):
             (*(None if pd.isna(value) else value for value in row), site)
             for row in metrics.itertuples()
         ]
-    assert_rows(window_metrics(series, width, few_values=True), expected)
+    return expected
+
+
+@pytest.mark.parametrize("width", ["47min", "30min", "7h", "2D", "W", "MS", "QS", "QE", "YS", "YE"])
+def test_buckets_agree_with_pandas(scattered, width):
+    expected = resampled_by_pandas(scattered, width)
+    assert_rows(window_metrics(scattered, width, few_values=True), expected)
+
+
+def test_compound_and_multiple_widths_agree_with_pandas(scattered):
+    widths = ["1h30min", "1D7h", "45min", "W-MON", "2W", "3W-WED", "2MS", "2ME", "2QS", "3QE"]
+    expected = [
+        (row[-1], width, *row[:-1])
+        for width in widths
+        for row in resampled_by_pandas(scattered, width)
+    ]
+    assert_rows(metrics_by_width(scattered, widths), expected)
+
+
+@pytest.mark.parametrize("width", ["", "0W", "W-SOON", "1h30", "fortnight", "-1h"])
+def test_an_unknown_width_is_an_error(series, width):
+    with pytest.raises(ValueError, match="width"):
+        metrics_by_width(series, [width])
 
 
 def test_result_columns_follow_the_input_names(series):
