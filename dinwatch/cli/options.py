@@ -45,7 +45,20 @@ def add_rule_options(parser: ArgumentParser) -> None:
     add_option(parser, "--outlier-strategy", rules.outlier_strategy, "nan to blank, clip to clamp")
     add_option(parser, "--step", rules.step, "grid step, such as 30s or 5min")
     parser.add_argument("--strict", action="store_true", help="fail on a repeated site and time")
-    parser.add_argument("--time-format", help="Spark datetime pattern, if times are not ISO 8601")
+    times = parser.add_mutually_exclusive_group()
+    times.add_argument("--time-format", help="Spark datetime pattern, if times are not ISO 8601")
+    times.add_argument(
+        "--date-formats",
+        nargs="+",
+        dest="time_format",
+        metavar="FORMAT",
+        help="accept times with any of these dates, such as YYYY/MM/DD, and with UTC offsets",
+    )
+
+
+def add_raw_file_options(parser: ArgumentParser) -> None:
+    """How a raw CSV is read."""
+    parser.add_argument("--multiline", action="store_true", help="fields may hold line breaks")
 
 
 def add_window_option(parser: ArgumentParser) -> None:

@@ -7,6 +7,7 @@ import re
 from dataclasses import astuple, dataclass
 from datetime import timedelta
 
+from dinwatch.functions.text import TimeFormat
 from dinwatch.functions.times import width_micros
 
 SHORTEST_WINDOW = 3
@@ -57,8 +58,9 @@ class CleaningRules:
 
     The ranges are in dB(A) and include their bounds. ``outlier_strategy`` is ``nan``, which blanks
     both levels when either is out of range, or ``clip``, which clamps each to its own range. With
-    ``strict``, a repeated site and time fails the job. ``time_format`` is a Spark datetime pattern
-    for times that are given as text other than ISO 8601.
+    ``strict``, a repeated site and time fails the job. ``time_format`` is for times that are given
+    as text other than ISO 8601: a Spark datetime pattern, or several date formats such as
+    ``DD/MM/YYYY``. With the latter, times may also have nine decimals and an offset from UTC.
     """
 
     laeq_min: float = 20.0
@@ -68,7 +70,7 @@ class CleaningRules:
     outlier_strategy: str = "nan"
     step: str | timedelta = "1min"
     strict: bool = False
-    time_format: str | None = None
+    time_format: TimeFormat = None
 
     def __post_init__(self) -> None:
         if self.outlier_strategy.lower() not in ("nan", "clip"):

@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from dinwatch.functions.mixed_times import parse_mixed_time
 from dinwatch.functions.names import column
 
+TimeFormat = str | Sequence[str] | None
+
 # Field values that stand for a missing value.
 NULL_WORDS = ("", "NA", "N/A", "n/a", "null", "NULL", "None", "nan", "NaN")
 
@@ -18,6 +23,7 @@ _NUMBER = r"\A *+[+-]?(?:(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?|(?i:inf(?:init
 
 _QUOTED_BODY = r'[^"]*+(?:""[^"]*+)*+'
 _COMMA_AND_FIELD = rf',((?:"{_QUOTED_BODY})?[^,]*+)'
+_UNCLOSED_QUOTE = rf'\A(?:(?:"{_QUOTED_BODY}")?+(?!")[^,]*+,)*+"{_QUOTED_BODY}\z'
 _QUOTED_FIELD = rf'(?s)\A"({_QUOTED_BODY})"?(.*)'
 
 
@@ -27,11 +33,16 @@ def blank_null_words(text: Column | str) -> Column:
     return F.when(~text.isin(*NULL_WORDS), text)
 
 
-def parse_time(text: Column | str, time_format: str | None = None) -> Column:
-    """A zone-less time from ISO text, or from text in ``time_format``; null for anything else."""
+def parse_time(text: Column | str, time_format: TimeFormat = None) -> Column:
+    """A zone-less time from ISO text, or from text in ``time_format``; null for anything else.
+
+    The format is a Spark datetime pattern, or a list of date formats for ``parse_mixed_time``.
+    """
     text = column(text)
     if time_format is None:
         return F.when(text.rlike(_ISO_TIME), text.try_cast("timestamp_ntz"))
+    if not isinstance(time_format, str):
+        return parse_mixed_time(text, time_format)
     options = {"timestampNTZFormat": time_format}
     wrapped = F.to_json(F.struct(F.trim(text).alias("time")))
     return F.from_json(wrapped, "time timestamp_ntz", options)["time"]
@@ -50,6 +61,12 @@ def split_fields(line: Column | str) -> Column:
     return F.when(line.contains('"'), F.transform(fields, _unquote)).otherwise(F.split(line, ","))
 
 
+def has_unclosed_quote(line: Column | str) -> Column:
+    """Whether a CSV line ends inside a quoted field."""
+    line = column(line)
+    return line.contains('"') & line.rlike(_UNCLOSED_QUOTE)
+
+
 def _unquote(field: Column) -> Column:
     body = F.replace(F.regexp_extract(field, _QUOTED_FIELD, 1), F.lit('""'), F.lit('"'))
     rest = F.regexp_extract(field, _QUOTED_FIELD, 2)

@@ -2,19 +2,22 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dinwatch.config import Columns
 from dinwatch.functions.levels import nan_to_null
+from dinwatch.functions.mixed_times import COMMON_DATE_FORMATS, parse_mixed_time, utc_offset_minutes
 from dinwatch.functions.names import column
-from dinwatch.functions.text import blank_null_words, parse_number, parse_time
+from dinwatch.functions.text import TimeFormat, blank_null_words, parse_number, parse_time
 
 RAW = "_raw"
 
 
 def parse_timestamps(
-    rows: DataFrame, columns: Columns = Columns(), time_format: str | None = None
+    rows: DataFrame, columns: Columns = Columns(), time_format: TimeFormat = None
 ) -> DataFrame:
     """Make the time column a zone-less time, and drop the rows where that is not possible."""
     time = _as_time(rows, columns.time, time_format)
@@ -28,20 +31,38 @@ def coerce_levels(rows: DataFrame, columns: Columns = Columns()) -> DataFrame:
     )
 
 
+def normalize_times(
+    rows: DataFrame,
+    text: str,
+    date_formats: Sequence[str] = COMMON_DATE_FORMATS,
+    columns: Columns = Columns(),
+) -> DataFrame:
+    """Add the time that the column ``text`` names, in UTC if it has an offset, and that offset."""
+    return rows.withColumns(
+        {
+            columns.time: parse_mixed_time(text, date_formats),
+            "utc_offset_min": utc_offset_minutes(text, date_formats),
+        }
+    )
+
+
 def validate_text_rows(
-    rows: DataFrame, columns: Columns = Columns(), time_format: str | None = None
+    rows: DataFrame,
+    columns: Columns = Columns(),
+    time_format: TimeFormat = None,
+    earlier_reason: Column | None = None,
 ) -> DataFrame:
     """Type the rows of a CSV export and say which of them cannot be used.
 
     Every row stays. Words such as ``NA`` become null in all text columns. ``reject_reason`` is
-    ``BAD_TIME``, ``NO_SITE`` or null, and the struct ``RAW`` holds the untouched fields of a
-    rejected row.
+    any ``earlier_reason``, ``BAD_TIME``, ``NO_SITE`` or null, and the struct ``RAW`` holds the
+    untouched fields of a rejected row.
     """
     typed = {name: blank_null_words(name) for name, kind in rows.dtypes if kind == "string"}
     typed[columns.time] = _as_time(rows, columns.time, time_format)
     typed |= {name: _as_level(rows, name) for name in (columns.level, columns.maximum)}
     typed[RAW] = F.struct(*map(column, rows.columns))
-    reason = reject_reason(columns)
+    reason = F.coalesce(F.lit(earlier_reason), reject_reason(columns))
     verdict = {RAW: F.when(reason.isNotNull(), F.col(RAW)), "reject_reason": reason}
     return rows.withColumns(typed).withColumns(verdict)
 
@@ -69,7 +90,7 @@ def _is_text(rows: DataFrame, name: str) -> bool:
     return kinds[name.lower()] == "string"
 
 
-def _as_time(rows: DataFrame, name: str, time_format: str | None) -> Column:
+def _as_time(rows: DataFrame, name: str, time_format: TimeFormat) -> Column:
     if _is_text(rows, name):
         return parse_time(name, time_format)
     return column(name).cast("timestamp_ntz")
