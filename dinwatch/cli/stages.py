@@ -14,6 +14,7 @@ from dinwatch.cli.options import (
     add_command,
     add_detector_options,
     add_option,
+    add_raw_file_options,
     add_rule_options,
     add_window_option,
     columns_of,
@@ -23,6 +24,7 @@ from dinwatch.cli.options import (
 from dinwatch.config import CleaningRules
 from dinwatch.jobs import file_stages
 from dinwatch.jobs.all_stages import STAGES, run_all_stages
+from dinwatch.jobs.salvage import salvage_file
 from dinwatch.operators.synthetic import Soundscape, synthesize_readings
 from dinwatch.sources.csv_files import write_csv
 
@@ -32,17 +34,24 @@ def register(add_parser: AddParser) -> None:
     parser = add_command(add_parser, "all", _all, "raw_csv", "output_dir")
     parser.add_argument("--start-at", choices=STAGES, default=STAGES[0], help="first stage to run")
     _add_chart_site(parser)
+    add_raw_file_options(parser)
     add_rule_options(parser)
     add_detector_options(parser)
     add_column_options(parser)
 
     parser = add_command(add_parser, "clean", _clean, "raw_csv", "clean_csv")
     parser.add_argument("--quarantine-csv", help="where to save the rejected rows")
+    add_raw_file_options(parser)
+    add_rule_options(parser)
+    add_column_options(parser)
+
+    parser = add_command(add_parser, "salvage", _salvage, "raw_csv", "output_dir")
+    parser.add_argument("--fail-on-damage", action="store_true", help="stop at a damaged line")
     add_rule_options(parser)
     add_column_options(parser)
 
     parser = add_command(add_parser, "metrics", _metrics, "clean_csv", "rolling_csv", "metrics_csv")
-    add_option(parser, "--width", "1h", "bucket width, such as 15min, 5h, W or MS")
+    add_option(parser, "--width", "1h", "bucket width, such as 15min, 1h30min, W-MON or 2MS")
     add_window_option(parser)
     add_column_options(parser)
 
@@ -79,6 +88,7 @@ def _all(spark: SparkSession, options: Namespace) -> dict:
         settings_of(options),
         columns_of(options),
         options.start_at,
+        options.multiline,
     )
     return asdict(report)
 
@@ -87,7 +97,15 @@ def _clean(spark: SparkSession, options: Namespace) -> dict:
     """Clean a raw CSV and put it on the regular grid."""
     paths = (options.raw_csv, options.clean_csv)
     rules, columns = rules_of(options), columns_of(options)
-    return asdict(file_stages.clean_file(spark, *paths, rules, columns, options.quarantine_csv))
+    reading = (options.quarantine_csv, options.multiline)
+    return asdict(file_stages.clean_file(spark, *paths, rules, columns, *reading))
+
+
+def _salvage(spark: SparkSession, options: Namespace) -> dict:
+    """Clean a damaged raw CSV with numbered lines, and save what became of every line."""
+    paths = (options.raw_csv, options.output_dir)
+    rules, columns = rules_of(options), columns_of(options)
+    return salvage_file(spark, *paths, rules, columns, options.fail_on_damage)
 
 
 def _metrics(spark: SparkSession, options: Namespace) -> dict:

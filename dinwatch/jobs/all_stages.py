@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,12 +14,27 @@ from dinwatch.functions.levels import OK
 from dinwatch.functions.names import named
 from dinwatch.jobs.file_stages import (
     chart_tables_files,
-    clean_file,
+    charted_series,
     detect_events_file,
     metrics_files,
+    save_charts,
+    save_events,
+    save_metrics,
+)
+from dinwatch.jobs.raw_lines import (
+    VERSION,
+    count_set_aside,
+    grid_of_lines,
+    read_lines,
+    rejected_lines,
 )
 from dinwatch.operators.audits import quality_counts
-from dinwatch.sources.csv_files import read_events_csv, read_metrics_csv, read_raw_csv
+from dinwatch.operators.detection import detect_events
+from dinwatch.operators.grid import Grid
+from dinwatch.operators.rolling import clean_rolling_table
+from dinwatch.plans.actions import run_together
+from dinwatch.plans.lineage import cached, checkpoint, staged
+from dinwatch.sources.csv_files import read_events_csv, read_saved_csv, write_csv
 from dinwatch.sources.folders import child, is_complete
 
 log = logging.getLogger(__name__)
@@ -36,22 +51,28 @@ class Outputs:
     metrics: str
     events: str
     charts: str
+    quarantine: str
 
     @classmethod
     def under(cls, folder: str) -> Outputs:
         """The standard layout of an output folder."""
-        names = ("clean", "rolling", "hourly_metrics", "events", "charts")
+        names = ("clean", "rolling", "hourly_metrics", "events", "charts", "quarantine")
         return cls(*(child(folder, name) for name in names))
 
 
 @dataclass(frozen=True)
 class RunReport:
-    """The rows of the clean table and the number of events."""
+    """The rows of the clean table, the events, and the raw lines that were set aside.
+
+    A run that starts after cleaning does not see the raw lines, and has None for their counts.
+    """
 
     n_rows: int
     n_ok: int
     n_not_ok: int
     n_events: int
+    n_rejected: int | None = None
+    n_superseded: int | None = None
 
 
 def run_all_stages(
@@ -63,71 +84,112 @@ def run_all_stages(
     settings: DetectorSettings = DetectorSettings(),
     columns: Columns = Columns(),
     start_at: str = "clean",
-    multiline: bool | None = None,
+    multiline: bool = False,
 ) -> RunReport:
-    """Save the clean, rolling, hourly metrics, events and chart tables under ``output_dir``.
+    """Save the clean, rolling, hourly metrics, events, chart and quarantine tables in a folder.
 
     ``start_at`` names the first of ``STAGES`` to run; the tables of earlier ones must be complete.
-    ``chart_site`` restricts only the series and heatmap tables.
+    ``chart_site`` restricts only the series and heatmap tables. For ``multiline``, see
+    ``read_raw_csv``.
     """
-    saved = Outputs.under(output_dir)
-    stages = _stages_from(start_at, spark, saved)
-    # Saved tables consist of small part files, so nothing is lost by reading each one whole.
-    layout = {"columns": columns, "multiline": True}
-
-    if "clean" in stages:
-        quality = clean_file(spark, raw_csv, saved.clean, rules, columns, multiline=multiline)
-    else:
-        quality = read_raw_csv(spark, saved.clean, multiline=True).agg(*quality_counts()).first()
-
-    if "metrics" in stages:
-        paths = (saved.clean, saved.rolling, saved.metrics)
-        metrics_files(spark, *paths, settings.window, cleaned_by=rules, **layout)
-
-    if "events" in stages:
-        paths = (saved.rolling, saved.events)
-        n_events = detect_events_file(spark, *paths, settings, step=rules.step, **layout)
-    else:
-        n_events = read_events_csv(spark, saved.events, **layout).count()
-
-    paths = (saved.rolling, saved.events, saved.charts)
-    chart_tables_files(spark, *paths, chart_site, settings.window, **layout)
-
-    report = RunReport(quality.n_rows, quality.n_ok, quality.n_not_ok, n_events)
+    run = _Run(spark, Outputs.under(output_dir), chart_site, rules, settings, columns)
+    stages = _stages_from(start_at, spark, run.saved)
+    report = run.from_raw(raw_csv, multiline) if "clean" in stages else run.from_saved(stages)
     log.info("saved all tables under %s: %s", output_dir, report)
     return report
 
 
+@dataclass(frozen=True)
+class _Run:
+    spark: SparkSession
+    saved: Outputs
+    chart_site: str
+    rules: CleaningRules
+    settings: DetectorSettings
+    columns: Columns
+
+    def from_raw(self, raw_csv: str, multiline: bool) -> RunReport:
+        """Parse the raw CSV once, and write every table from one typed rolling table."""
+        with staged(read_lines(self.spark, raw_csv, self.rules, self.columns, multiline)) as lines:
+            totals, set_aside, _ = run_together(
+                self.spark,
+                lambda: self._save_tables(grid_of_lines(lines, self.rules, self.columns)),
+                lambda: count_set_aside(lines, self.columns),
+                lambda: write_csv(rejected_lines(lines), self.saved.quarantine),
+            )
+        return RunReport(**totals, **set_aside)
+
+    def from_saved(self, stages: tuple[str, ...]) -> RunReport:
+        """Run the later stages, each from the saved tables of those before it."""
+        spark, saved, columns, window = self.spark, self.saved, self.columns, self.settings.window
+        if "metrics" in stages:
+            paths = (saved.clean, saved.rolling, saved.metrics)
+            metrics_files(spark, *paths, window, columns=columns, cleaned_by=self.rules)
+        if "events" in stages:
+            paths = (saved.rolling, saved.events)
+            n_events = detect_events_file(spark, *paths, self.settings, columns, self.rules.step)
+        else:
+            n_events = read_events_csv(spark, saved.events, columns).count()
+        paths = (saved.rolling, saved.events, saved.charts)
+        chart_tables_files(spark, *paths, self.chart_site, window, columns)
+        quality = read_saved_csv(spark, saved.clean).agg(*quality_counts()).first()
+        return RunReport(**quality.asDict(), n_events=n_events)
+
+    def _save_tables(self, grid: Grid) -> dict[str, int]:
+        saved, columns, window = self.saved, self.columns, self.settings.window
+        with cached(clean_rolling_table(grid, window).drop(VERSION)) as rolling:
+            clean = rolling.drop(*columns.rolling(window))
+            quality, n_events, *_ = run_together(
+                self.spark,
+                lambda: write_csv(clean, saved.clean, counts=quality_counts()),
+                lambda: self._save_events_and_charts(rolling),
+                lambda: write_csv(rolling, saved.rolling),
+                lambda: save_metrics(rolling, saved.metrics, "1h", columns, self.rules.step),
+            )
+        return {**quality, "n_events": n_events}
+
+    def _save_events_and_charts(self, rolling: DataFrame) -> int:
+        saved, site, columns = self.saved, self.chart_site, self.columns
+        events = checkpoint(detect_events(rolling, self.settings, columns, self.rules.step))
+        series = charted_series(rolling, site, self.settings.window, columns)
+        n_events, _ = run_together(
+            self.spark,
+            lambda: save_events(events, saved.events, columns),
+            lambda: save_charts(series, events, saved.charts, site, columns),
+        )
+        return n_events
+
+
 def site_report(
     spark: SparkSession, output_dir: str, window: int = 15, columns: Columns = Columns()
 ) -> DataFrame:
     """What each site got in the saved tables of a run."""
     saved = Outputs.under(output_dir)
-    site = columns.site
-    p95 = columns.of_level("p95")
-    peak = columns.of_level("peak")
-
-    def text_of(path: str) -> DataFrame:
-        return read_raw_csv(spark, path, multiline=True)
-
-    def per_site(table: DataFrame, **measures: Column) -> DataFrame:
-        return table.groupBy(site).agg(*named(measures))
-
-    hours = read_metrics_csv(spark, saved.metrics, columns, multiline=True)
-    events = read_events_csv(spark, saved.events, columns, multiline=True)
-    rows = F.count("*")
-    usable = F.count_if(F.col("data_quality") == OK)
-    tallies = [
-        per_site(text_of(saved.clean), n_rows=rows, n_ok=usable),
-        per_site(text_of(saved.rolling), n_rolling=F.count(columns.rolling(window)[0])),
-        per_site(hours, n_hours=rows, max_p95=F.max(p95)),
-        per_site(events, n_events=rows, event_minutes=F.sum("duration_min"), max_peak=F.max(peak)),
-        per_site(text_of(child(saved.charts, "series")), n_series_rows=rows),
-        per_site(text_of(child(saved.charts, "heatmap")), n_heatmap_rows=rows),
-    ]
-    report = reduce(lambda left, right: left.join(right, site, "left"), tallies)
-    report = report.fillna(0, [name for name, kind in report.dtypes if kind == "bigint"])
-    return report.withColumnsRenamed({"max_p95": f"max_{p95}", "max_peak": f"max_{peak}"})
+    p95, peak = columns.of_level("p95"), columns.of_level("peak")
+    one = F.lit(1)
+    # For each table, what one of its rows adds to a count or offers to a maximum.
+    shares = {
+        saved.clean: {"n_rows": one, "n_ok": F.when(F.col("data_quality") == OK, 1)},
+        saved.rolling: {"n_rolling": F.when(F.col(columns.rolling(window)[0]).isNotNull(), 1)},
+        saved.metrics: {"n_hours": one, f"max_{p95}": F.col(p95).cast("double")},
+        saved.events: {
+            "n_events": one,
+            "event_minutes": F.col("duration_min").cast("bigint"),
+            f"max_{peak}": F.col(peak).cast("double"),
+        },
+        child(saved.charts, "series"): {"n_series_rows": one},
+        child(saved.charts, "heatmap"): {"n_heatmap_rows": one},
+    }
+
+    def shares_in(path: str) -> DataFrame:
+        return read_saved_csv(spark, path).select(columns.site, *named(shares[path]))
+
+    def total(name: str) -> Column:
+        return (F.max(name) if name.startswith("max_") else F.zeroifnull(F.sum(name))).alias(name)
+
+    tables = run_together(spark, *(partial(shares_in, path) for path in shares))
+    rows = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), tables)
+    return rows.groupBy(columns.site).agg(*(total(name) for own in shares.values() for name in own))
 
 
 def _stages_from(start_at: str, spark: SparkSession, saved: Outputs) -> tuple[str, ...]:

@@ -3,13 +3,21 @@
 from __future__ import annotations
 
 import logging
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from dinwatch.config import CleaningRules, Columns, DetectorSettings
-from dinwatch.functions.times import Width
+from dinwatch.functions.buckets import FixedBuckets, buckets_of
+from dinwatch.functions.times import Width, width_micros
+from dinwatch.jobs.raw_lines import (
+    VERSION,
+    count_set_aside,
+    grid_of_lines,
+    read_lines,
+    rejected_lines,
+)
 from dinwatch.operators.audits import quality_counts
 from dinwatch.operators.charts import (
     HOUR_COLUMNS,
@@ -19,28 +27,24 @@ from dinwatch.operators.charts import (
     select_site,
 )
 from dinwatch.operators.detection import detect_events
-from dinwatch.operators.grid import clean_readings
+from dinwatch.operators.grid import clean_table
 from dinwatch.operators.metrics import window_metrics
-from dinwatch.operators.parsing import accepted_rows, quarantined_rows, validate_text_rows
 from dinwatch.operators.rolling import add_rolling_stats
 from dinwatch.plans.actions import run_together
 from dinwatch.plans.lineage import staged
+from dinwatch.plans.percentiles import FEW_VALUES
 from dinwatch.sources.csv_files import (
     OPTIONAL_TIME,
     TIME,
     read_events_csv,
-    read_raw_csv,
     read_series_csv,
     read_typed_csv,
     write_csv,
 )
 from dinwatch.sources.folders import child
-from dinwatch.sources.tables import empty_table
 
 log = logging.getLogger(__name__)
 
-_NO_VERSION = -(2**63)
-
 
 @dataclass(frozen=True)
 class CleanReport:
@@ -60,25 +64,21 @@ def clean_file(
     rules: CleaningRules = CleaningRules(),
     columns: Columns = Columns(),
     quarantine_csv: str | None = None,
-    multiline: bool | None = None,
+    multiline: bool = False,
 ) -> CleanReport:
     """Clean a raw CSV and save it on the regular grid, ordered by site and time.
 
-    Extra columns pass through. Rows without a usable time or site are dropped, and saved to
-    ``quarantine_csv`` if that is given.
+    Extra columns pass through. Damaged lines and those without a usable time or site are rejected,
+    and saved to ``quarantine_csv`` if that is given. For ``multiline``, see ``read_raw_csv``.
     """
-    text = read_raw_csv(spark, raw_csv, multiline)
-    if not text.columns:
-        required = (columns.time, columns.site, columns.level, columns.maximum)
-        text = empty_table(spark, ", ".join(f"`{name}` string" for name in required))
-    with staged(validate_text_rows(text, columns, rules.time_format)) as validated:
+    with staged(read_lines(spark, raw_csv, rules, columns, multiline)) as lines:
         if quarantine_csv:
-            write_csv(quarantined_rows(validated), quarantine_csv)
-        clean = _clean_lines(accepted_rows(validated), rules, columns)
+            write_csv(rejected_lines(lines), quarantine_csv)
+        clean = clean_table(grid_of_lines(lines, rules, columns), ordered=True).drop(VERSION)
         quality, set_aside = run_together(
             spark,
             lambda: write_csv(clean, clean_csv, counts=quality_counts()),
-            lambda: _count_set_aside(validated, columns),
+            lambda: count_set_aside(lines, columns),
         )
     report = CleanReport(**quality, **set_aside)
     log.info("cleaned %s: %s", raw_csv, report)
@@ -94,24 +94,19 @@ def metrics_files(
     width: Width = "1h",
     columns: Columns = Columns(),
     cleaned_by: CleaningRules | None = None,
-    multiline: bool | None = None,
 ) -> None:
     """Save a clean CSV with its rolling statistics, and its metrics per ``width``.
 
     ``cleaned_by`` gives the rules that made the table. Knowing its step and range is faster.
     """
     step, bound = (cleaned_by.step, cleaned_by.level_bound) if cleaned_by else (None, None)
-    with staged(read_series_csv(spark, clean_csv, columns, multiline=multiline)) as clean:
-
-        def save_rolling() -> None:
-            rolling = add_rolling_stats(clean, window, columns, step, bound, ordered=True)
-            write_csv(rolling, rolling_csv)
-
-        def save_metrics() -> None:
-            metrics = window_metrics(clean, width, columns)
-            write_csv(metrics, metrics_csv, [columns.site, columns.time])
-
-        run_together(spark, save_rolling, save_metrics)
+    with staged(read_series_csv(spark, clean_csv, columns)) as clean:
+        rolling = add_rolling_stats(clean, window, columns, step, bound, ordered=True)
+        run_together(
+            spark,
+            lambda: write_csv(rolling, rolling_csv),
+            lambda: save_metrics(clean, metrics_csv, width, columns, step),
+        )
 
 
 def detect_events_file(
@@ -121,15 +116,12 @@ def detect_events_file(
     settings: DetectorSettings = DetectorSettings(),
     columns: Columns = Columns(),
     step: Width | None = None,
-    multiline: bool | None = None,
 ) -> int:
     """Save the events of a rolling CSV, ordered by site and start, and return their number."""
-    rolling = read_series_csv(spark, rolling_csv, columns, multiline=multiline)
+    rolling = read_series_csv(spark, rolling_csv, columns)
     # Counting the times makes Spark read all of them, so a bad one fails even outside an event.
     checked = rolling.observe(Observation(), F.count(columns.time))
-    events = detect_events(checked, settings, columns, step)
-    counts = [F.count(F.lit(1)).alias("n_events")]
-    n_events = write_csv(events, events_csv, [columns.site, "start_time"], counts)["n_events"]
+    n_events = save_events(detect_events(checked, settings, columns, step), events_csv, columns)
     log.info("detected %d events in %s", n_events, rolling_csv)
     return n_events
 
@@ -142,26 +134,53 @@ def chart_tables_files(
     site: str = "P1",
     window: int = 15,
     columns: Columns = Columns(),
-    multiline: bool | None = None,
 ) -> None:
     """Save ``series`` and ``heatmap`` for one site, and ``scatter`` for all, in ``charts_dir``."""
-    rolling = read_series_csv(spark, rolling_csv, columns, multiline=multiline)
-    events = read_events_csv(spark, events_csv, columns, multiline)
+    rolling = read_series_csv(spark, rolling_csv, columns)
     # Counting the times makes Spark read all of them, so a bad one fails whatever its site.
     rolling = rolling.observe(Observation(), F.count(columns.time))
-    checked_events = events.observe(Observation(), F.count("start_time"), F.count("end_time"))
+    with (
+        staged(charted_series(rolling, site, window, columns)) as series,
+        staged(read_events_csv(spark, events_csv, columns)) as events,
+    ):
+        save_charts(series, events, charts_dir, site, columns)
+
+
+def save_metrics(
+    series: DataFrame, metrics_csv: str, width: Width, columns: Columns, step: Width | None
+) -> None:
+    """Save the metrics of a typed series. On a grid with a known step, a bucket has few values."""
+    buckets = buckets_of(width)
+    is_short = isinstance(buckets, FixedBuckets) and step is not None
+    few_values = True if is_short and buckets.micros <= FEW_VALUES * width_micros(step) else None
+    metrics = window_metrics(series, width, columns, few_values)
+    write_csv(metrics, metrics_csv, [columns.site, columns.time])
+
+
+def save_events(events: DataFrame, events_csv: str, columns: Columns) -> int:
+    """Save events, ordered by site and start, and return their number."""
+    counts = [F.count(F.lit(1)).alias("n_events")]
+    return write_csv(events, events_csv, [columns.site, "start_time"], counts)["n_events"]
+
 
+def charted_series(rolling: DataFrame, site: str, window: int, columns: Columns) -> DataFrame:
+    """The rows and columns of a rolling table that the charts show."""
     shown = [columns.site, columns.time, columns.level, columns.rolling(window)[0]]
-    with staged(select_site(rolling, site, columns).select(*shown)) as series:
-        marked = mark_events(series, select_site(events, site, columns), columns)
-        heatmap = hour_day_heatmap(series, columns)
-        scatter = event_duration_peak(checked_events, columns)
-        run_together(
-            spark,
-            lambda: write_csv(marked, child(charts_dir, "series"), [columns.time]),
-            lambda: write_csv(heatmap, child(charts_dir, "heatmap"), ["obs_date"]),
-            lambda: write_csv(scatter, child(charts_dir, "scatter")),
-        )
+    return select_site(rolling, site, columns).select(*shown)
+
+
+def save_charts(
+    series: DataFrame, events: DataFrame, charts_dir: str, site: str, columns: Columns
+) -> None:
+    """Save the three chart tables, from a site's ``charted_series`` and the events of all sites."""
+    marked = mark_events(series, select_site(events, site, columns), columns)
+    heatmap = hour_day_heatmap(series, columns)
+    run_together(
+        series.sparkSession,
+        lambda: write_csv(marked, child(charts_dir, "series"), [columns.time]),
+        lambda: write_csv(heatmap, child(charts_dir, "heatmap"), ["obs_date"]),
+        lambda: write_csv(event_duration_peak(events, columns), child(charts_dir, "scatter")),
+    )
 
 
 def read_chart_table(
@@ -175,23 +194,4 @@ def read_chart_table(
         "heatmap": {"obs_date": "date", **dict.fromkeys(HOUR_COLUMNS, "double")},
         "scatter": {"duration_min": "bigint", columns.of_level("peak"): "double"},
     }
-    return read_typed_csv(spark, child(charts_dir, chart), types[chart], multiline=True)
-
-
-def _clean_lines(lines: DataFrame, rules: CleaningRules, columns: Columns) -> DataFrame:
-    """Clean typed lines whose version, if they have one, is still text and may be junk."""
-    if columns.version in lines.columns:
-        number = F.coalesce(F.col(columns.version).try_cast("bigint"), F.lit(_NO_VERSION))
-        lines = lines.withColumn("_version", number)
-    clean = clean_readings(lines, rules, replace(columns, version="_version"), ordered=True)
-    return clean.drop("_version")
-
-
-def _count_set_aside(validated: DataFrame, columns: Columns) -> dict[str, int]:
-    keys = validated.groupBy(columns.time, columns.site).count()
-    rejected = F.col(columns.time).isNull() | F.col(columns.site).isNull()
-    counts = keys.agg(
-        F.sum(F.when(rejected, F.col("count"))).alias("n_rejected"),
-        F.sum(F.when(~rejected, F.col("count") - 1)).alias("n_superseded"),
-    )
-    return counts.fillna(0).first().asDict()
+    return read_typed_csv(spark, child(charts_dir, chart), types[chart])

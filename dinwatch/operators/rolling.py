@@ -9,6 +9,7 @@ from dinwatch.config import Columns, check_window
 from dinwatch.functions.levels import nan_to_null
 from dinwatch.functions.times import Width
 from dinwatch.operators.grid import Grid
+from dinwatch.operators.screening import label_quality
 from dinwatch.plans.blocks import Blocked, block_series
 from dinwatch.plans.frames import with_frame_stats
 from dinwatch.plans.slices import own_columns
@@ -53,6 +54,18 @@ def rolling_stats(grid: Grid, window: int = 15) -> DataFrame:
     )
 
 
+def clean_rolling_table(grid: Grid, window: int = 15) -> DataFrame:
+    """The whole clean table with its rolling statistics, by site and time, from one shuffle."""
+    check_window(window)
+    columns = grid.columns
+    blocks = grid.filled(before=window - 1, ranged=True)
+    rows = with_rolling_columns(blocks, window, columns, grid.level_bound).own_rows(columns.time)
+    added = ["data_quality", *columns.rolling(window)]
+    others = own_columns(grid.readings.drop(columns.time, *added))
+    table = label_quality(rows, columns).select(columns.time, *others, *added)
+    return table.sortWithinPartitions(columns.site, columns.time)
+
+
 def with_rolling_columns(
     series: Blocked, window: int, columns: Columns, level_bound: float | None
 ) -> Blocked:

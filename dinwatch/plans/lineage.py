@@ -42,6 +42,18 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Hold rows on the executors, in their order, for a block that writes them several ways.
+
+    Their lineage stays, so what a lost executor held is computed again.
+    """
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
+
 @contextmanager
 def staged(rows: DataFrame) -> Iterator[DataFrame]:
     """Hold rows in a scratch Parquet table, for a block that reads parts of them several times."""

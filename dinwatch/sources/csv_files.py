@@ -5,6 +5,8 @@ Empty text reads back as null. Every other value survives saving and reading unc
 
 from __future__ import annotations
 
+import csv
+from collections import Counter
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -12,13 +14,22 @@ from pyspark.sql import functions as F
 
 from dinwatch.config import Columns
 from dinwatch.functions.names import column
-from dinwatch.functions.text import blank_null_words, parse_number, parse_time
-from dinwatch.sources.folders import check_replaceable
+from dinwatch.functions.text import (
+    blank_null_words,
+    has_unclosed_quote,
+    parse_number,
+    parse_time,
+    split_fields,
+)
+from dinwatch.sources.folders import check_replaceable, is_complete
 
 # Column types for reading, next to Spark's own names. A TIME must be there in every row.
 TIME = "timestamp_ntz not null"
 OPTIONAL_TIME = "timestamp_ntz"
 
+DAMAGE = "_damage"
+DAMAGE_TYPE = "struct<reject_reason: string, raw_line: string>"
+
 # RFC 4180: quotes are doubled, and white space belongs to the field.
 _DIALECT = {
     "header": True,
@@ -26,40 +37,76 @@ _DIALECT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
+# With noncharacters as separator and quote, a line is one field. Spark still drops the header of
+# each file, and checks that all have the same.
+_WHOLE_LINES = {
+    **_DIALECT,
+    "sep": "\ufdd0",
+    "quote": "\ufdd1",
+    "escape": "\ufdd1",
+    "enforceSchema": False,
+}
 
 # Keeps a part file small enough for one task, should it hold line breaks and be unsplittable.
 _ROWS_PER_FILE = 2_000_000
 
 
-def read_raw_csv(spark: SparkSession, path: str, multiline: bool | None = None) -> DataFrame:
+def read_raw_csv(spark: SparkSession, path: str, multiline: bool = False) -> DataFrame:
     """Read every field as text under its header name, so that dirty values reach cleaning.
 
-    A file can only be split between tasks if no field holds a line break. Unless ``multiline`` says
-    whether one does, a scan for lines with an open quote finds out. Part files whose headers differ
-    fail the job, provided that every column has a name; ``dinwatch.sources.logger_files`` reads
-    such files.
+    A line with an unclosed quote or a surplus field fails the job; ``read_csv_lines`` marks such
+    lines instead. So do part files whose headers differ, which ``dinwatch.sources.logger_files``
+    reads. ``multiline`` allows line breaks inside quoted fields. A file is then read by one task,
+    and every record must have exactly the header's fields.
     """
-    path = str(path)
-    if multiline is None:
-        line = F.col("value")
-        open_quote = line.contains('"') & (F.regexp_count(line, F.lit('"')) % 2 == 1)
-        multiline = spark.read.text(path).where(open_quote).count() > 0
-    reader = spark.read.options(**_DIALECT, multiLine=multiline)
-    text = reader.csv(path)
-    # Spark calls an unnamed column, such as a row index, _c0, and then no header would match.
-    if any(name == f"_c{position}" for position, name in enumerate(text.columns)):
-        return text
-    return reader.schema(text.schema).csv(path, enforceSchema=False)
+    if multiline:
+        return _read_records(spark, str(path))
+    lines = read_csv_lines(spark, path)
+    if not lines.columns:
+        return lines
+    damage = F.col(DAMAGE)
+    failure = F.raise_error(F.concat_ws(": ", damage["reject_reason"], damage["raw_line"]))
+    # As a filter, the check cannot be pruned away along with an unused column.
+    return lines.where(F.when(damage.isNull(), True).otherwise(failure)).drop(DAMAGE)
+
+
+def read_csv_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Read a CSV line by line, so that a large file is split and a damaged line harms no other.
+
+    Besides the fields as text there is the struct ``DAMAGE``. It is null for a sound line, and else
+    has the ``raw_line`` and its ``reject_reason``: ``UNCLOSED_QUOTE`` or ``EXTRA_FIELDS``. Missing
+    fields are null. A file without even a header gives a table without columns.
+    """
+    lines = spark.read.options(**_WHOLE_LINES).csv(str(path))
+    if not lines.columns:
+        return lines
+    names = _column_names(lines.columns[0])
+    line, fields = F.col("line"), F.col("fields")
+    # Generating the fields keeps Spark from splitting the line again for every use of them.
+    split = lines.toDF("line").withColumn("fields", F.explode(F.array(split_fields(line))))
+    reason = F.when(has_unclosed_quote(line), "UNCLOSED_QUOTE").when(
+        F.size(fields) > len(names), "EXTRA_FIELDS"
+    )
+    damage = F.struct(reason.alias("reject_reason"), line.alias("raw_line"))
+    values = [F.nullif(F.get(fields, at), F.lit("")).alias(name) for at, name in enumerate(names)]
+    return split.select(*values, F.when(reason.isNotNull(), damage).alias(DAMAGE))
 
 
-def read_typed_csv(
-    spark: SparkSession, path: str, types: Mapping[str, str], multiline: bool | None = None
-) -> DataFrame:
+def read_saved_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Read a table from an earlier stage as text.
+
+    What ``write_csv`` completed is sound and has small part files, so its fields may hold line
+    breaks. Any other table is read line by line.
+    """
+    return read_raw_csv(spark, path, multiline=is_complete(spark, path))
+
+
+def read_typed_csv(spark: SparkSession, path: str, types: Mapping[str, str]) -> DataFrame:
     """Read a saved table, giving the named columns their types and leaving the others as text.
 
     A missing column, a missing time and any unreadable value fail the job.
     """
-    return _with_types(read_raw_csv(spark, path, multiline), types, path)
+    return _with_types(read_saved_csv(spark, path), types, path)
 
 
 def read_series_csv(
@@ -67,19 +114,16 @@ def read_series_csv(
     path: str,
     columns: Columns = Columns(),
     extra_types: Mapping[str, str] | None = None,
-    multiline: bool | None = None,
 ) -> DataFrame:
     """Read a clean table or one with rolling statistics."""
-    text = read_raw_csv(spark, path, multiline)
+    text = read_saved_csv(spark, path)
     rolling = [name for name in text.columns if name.startswith(columns.of_level("roll_"))]
     numbers = dict.fromkeys([columns.level, columns.maximum, *rolling], "double")
     types = {columns.time: TIME, columns.site: "string", **numbers, **(extra_types or {})}
     return _with_types(text, types, path)
 
 
-def read_events_csv(
-    spark: SparkSession, path: str, columns: Columns = Columns(), multiline: bool | None = None
-) -> DataFrame:
+def read_events_csv(spark: SparkSession, path: str, columns: Columns = Columns()) -> DataFrame:
     """Read a table of detected events."""
     types = {
         columns.site: "string",
@@ -89,12 +133,10 @@ def read_events_csv(
         columns.of_level("peak"): "double",
         columns.of_level("mean"): "double",
     }
-    return read_typed_csv(spark, path, types, multiline)
+    return read_typed_csv(spark, path, types)
 
 
-def read_metrics_csv(
-    spark: SparkSession, path: str, columns: Columns = Columns(), multiline: bool | None = None
-) -> DataFrame:
+def read_metrics_csv(spark: SparkSession, path: str, columns: Columns = Columns()) -> DataFrame:
     """Read a table of level metrics."""
     types = {
         columns.time: TIME,
@@ -104,7 +146,7 @@ def read_metrics_csv(
         "n_samples": "bigint",
         columns.site: "string",
     }
-    return read_typed_csv(spark, path, types, multiline)
+    return read_typed_csv(spark, path, types)
 
 
 def write_csv(
@@ -130,6 +172,25 @@ def write_csv(
     return observation.get if counts else {}
 
 
+def _column_names(header: str) -> list[str]:
+    """The names in a header line. As in Spark, an empty or repeated one gets its position."""
+    names = next(csv.reader([header.removeprefix("\ufeff")]))
+    uses = Counter(name.lower() for name in names)
+    return [
+        name if name and uses[name.lower()] == 1 else f"{name or '_c'}{position}"
+        for position, name in enumerate(names)
+    ]
+
+
+def _read_records(spark: SparkSession, path: str) -> DataFrame:
+    reader = spark.read.options(**_DIALECT, multiLine=True, mode="FAILFAST")
+    text = reader.csv(path)
+    # Spark calls an unnamed column, such as a row index, _c0, and then no header would match.
+    if any(name == f"_c{position}" for position, name in enumerate(text.columns)):
+        return text
+    return reader.schema(text.schema).csv(path, enforceSchema=False)
+
+
 def _with_types(text: DataFrame, types: Mapping[str, str], path: str) -> DataFrame:
     if missing := [name for name in types if name not in text.columns]:
         raise ValueError(f"{path} lacks the columns {missing}")

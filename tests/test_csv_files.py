@@ -4,9 +4,12 @@ from datetime import datetime
 
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from dinwatch import read_events_csv, read_raw_csv, read_series_csv, write_csv
 from dinwatch.operators.detection import EVENT_SCHEMA
+from dinwatch.session import session_settings
+from dinwatch.sources.csv_files import DAMAGE, read_csv_lines
 from tests.builders import INF, at, table
 from tests.comparing import assert_rows, assert_same, csv_lines
 
@@ -61,13 +64,15 @@ def test_an_empty_table_reads_back(spark, tmp_path):
     assert_same(read_events_csv(spark, tmp_path / "events"), table(spark, [], EVENT_SCHEMA))
 
 
-@pytest.mark.parametrize("multiline", [None, True])
-def test_columns_are_found_by_name_in_a_windows_file(spark, tmp_path, multiline):
+@pytest.mark.parametrize("completed", [False, True])
+def test_columns_are_found_by_name_in_a_windows_file(spark, tmp_path, completed):
     text = (
         '\ufefflamax_db,ts,laeq_db,site\r\n55,2026-01-01,NA,A\r\n\r\n56,2026-01-01T00:01,50,"B"\r\n'
     )
     (tmp_path / "in.csv").write_bytes(text.encode())
-    series = read_series_csv(spark, tmp_path / "in.csv", multiline=multiline)
+    if completed:
+        (tmp_path / "_SUCCESS").touch()
+    series = read_series_csv(spark, tmp_path)
     assert_rows(
         series.select("site", "ts", "laeq_db", "lamax_db"),
         [("A", at(0), None, 55), ("B", at(1), 50, 56)],
@@ -81,6 +86,32 @@ def test_an_unreadable_value_fails(spark, tmp_path, line):
         read_series_csv(spark, tmp_path / "in.csv").collect()
 
 
+def test_reading_line_by_line_changes_no_value(spark, tmp_path):
+    rows = [(site, site, None) for site in ONE_LINE_SITES]
+    fields = table(spark, rows, "a string, b string, c string")
+    write_csv(fields, tmp_path / "fields")
+    assert_same(read_raw_csv(spark, tmp_path / "fields"), fields)
+
+
+@pytest.mark.parametrize(
+    ("line", "reason"),
+    [('A,1,"2,', "UNCLOSED_QUOTE"), ('A,1,"2""', "UNCLOSED_QUOTE"), ("A,1,2,3,", "EXTRA_FIELDS")],
+)
+def test_a_damaged_line_is_never_read_as_sound(spark, tmp_path, line, reason):
+    (tmp_path / "in.csv").write_text(f'{HEADER}{line}\n5" disc,"x"y,2\n')
+    with pytest.raises(PySparkException, match=reason):
+        read_raw_csv(spark, tmp_path).count()
+    lines = read_csv_lines(spark, tmp_path).select("site", "ts", f"{DAMAGE}.*")
+    assert_rows(lines, [("A", "1", reason, line), ('5" disc', "xy", None, None)])
+
+
+def test_a_large_file_with_a_stray_quote_is_read_by_several_tasks(spark, tmp_path):
+    (tmp_path / "in.csv").write_text(HEADER + 'A,0,50,"55\n' + "A,1,50,55\n" * 5000)
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "10k"}):
+        per_task = read_csv_lines(spark, tmp_path).groupBy(F.spark_partition_id()).count().collect()
+    assert len(per_task) >= 4 and sum(row["count"] for row in per_task) == 5001
+
+
 def test_part_files_with_different_headers_fail(spark, tmp_path):
     (tmp_path / "a.csv").write_text("site,ts\nA,1\n")
     (tmp_path / "b.csv").write_text("ts,site\n1,A\n")

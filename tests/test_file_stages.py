@@ -6,6 +6,8 @@ from dinwatch import Columns, run_all_stages
 from dinwatch.jobs import file_stages
 from dinwatch.jobs.all_stages import RunReport, site_report
 from dinwatch.jobs.file_stages import CleanReport, read_chart_table
+from dinwatch.jobs.salvage import OUTCOMES, salvage_file
+from dinwatch.sources.csv_files import read_saved_csv
 from tests.builders import QUIET, RAMP, at
 from tests.comparing import assert_rows, csv_lines, saved_text
 
@@ -45,14 +47,52 @@ def test_cleaning_reports_what_it_set_aside(spark, raw_csv, tmp_path):
     ]
     assert lines[1:] == sorted(lines[1:], key=lambda line: line.split(",")[1::-1])
     assert sorted(csv_lines(tmp_path / "bad")[1:]) == [
-        f"NA,{at(0)},50,55,3,NO_SITE",
-        "P1,clock not set,50,55,2,BAD_TIME",
+        f"NA,{at(0)},50,55,3,NO_SITE,",
+        "P1,clock not set,50,55,2,BAD_TIME,",
     ]
 
 
+@pytest.fixture
+def damaged_csv(tmp_path):
+    """A hundred readings with a made-up stray quote and decimal comma, and four more bad lines."""
+    lines = [f"{minute},{at(minute)},P1,50,55,OK" for minute in range(100)]
+    lines[2] = lines[2].replace("OK", '"OK')
+    lines[7] = f"7,{at(7)},P1,55,30,60.1,MISSING"
+    lines += [f"-1,{at(0)},P1,60,65,OK", f"100,{at(0.5)},P1,60,65,OK", "101,?,P1", f"102,{at(0)}"]
+    path = tmp_path / "damaged.csv"
+    path.write_text("\n".join(["row_id,ts,site,laeq_db,lamax_db,quality_flag", *lines]))
+    return path
+
+
+def test_a_damaged_line_costs_only_itself(spark, damaged_csv, tmp_path):
+    report = file_stages.clean_file(
+        spark, damaged_csv, tmp_path / "clean", columns=COLUMNS, quarantine_csv=tmp_path / "bad"
+    )
+    assert report == CleanReport(n_rows=100, n_ok=98, n_not_ok=2, n_rejected=4, n_superseded=1)
+    assert_rows(
+        read_saved_csv(spark, tmp_path / "bad").select("row_id", "reject_reason", "raw_line"),
+        [
+            ("2", "UNCLOSED_QUOTE", f'2,{at(2)},P1,50,55,"OK'),
+            ("7", "EXTRA_FIELDS", f"7,{at(7)},P1,55,30,60.1,MISSING"),
+            ("101", "BAD_TIME", None),
+            ("102", "NO_SITE", None),
+        ],
+    )
+
+
+def test_salvage_accounts_for_every_line(spark, damaged_csv, tmp_path):
+    counts = salvage_file(spark, damaged_csv, tmp_path / "out", columns=COLUMNS)
+    assert counts == {**dict.fromkeys(OUTCOMES, 1), "KEPT": 98}
+    assert len(csv_lines(tmp_path / "out" / "clean")) == 101
+    with pytest.raises(Exception, match="UNCLOSED_QUOTE"):
+        salvage_file(spark, damaged_csv, tmp_path / "again", columns=COLUMNS, fail_on_damage=True)
+
+
 def test_all_stages_and_a_restart(spark, raw_csv, tmp_path):
     output = tmp_path / "out"
-    assert run_all_stages(spark, raw_csv, output, columns=COLUMNS) == RunReport(150, 49, 101, 2)
+    report = run_all_stages(spark, raw_csv, output, columns=COLUMNS)
+    assert report == RunReport(150, 49, 101, 2, n_rejected=2, n_superseded=1)
+    assert len(csv_lines(output / "quarantine")) == 3
     assert_rows(
         site_report(spark, output),
         [
@@ -88,7 +128,7 @@ def test_a_stage_does_not_start_from_an_unfinished_table(spark, tmp_path):
 )
 def test_empty_input_gives_empty_tables(spark, tmp_path, text):
     (tmp_path / "raw.csv").write_text(text)
-    assert run_all_stages(spark, tmp_path / "raw.csv", tmp_path / "out") == RunReport(0, 0, 0, 0)
+    assert run_all_stages(spark, tmp_path / "raw.csv", tmp_path / "out") == RunReport(*[0] * 6)
     assert all(len(lines) == 1 for lines in saved_text(tmp_path / "out").values())
     assert site_report(spark, tmp_path / "out").isEmpty()
 
