@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-import pyarrow as pa
+from contextlib import closing
+
 from py4j.java_gateway import JavaObject
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 # The file that Spark adds to an output folder once every part is in place.
@@ -31,10 +32,22 @@ def file_system(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at this path."""
+    system, location = file_system(spark, path)
+    return system.exists(location)
+
+
 def is_complete(spark: SparkSession, folder: str) -> bool:
     """Whether a write to this folder ran to its end."""
-    system, mark = file_system(spark, child(folder, _COMPLETION_MARK))
-    return system.exists(mark)
+    return exists(spark, child(folder, _COMPLETION_MARK))
+
+
+def read_small_file(spark: SparkSession, path: str) -> str:
+    """The text of a file of a few lines."""
+    system, location = file_system(spark, path)
+    with closing(system.open(location)) as stream:
+        return bytes(stream.readAllBytes()).decode()
 
 
 def bytes_in(spark: SparkSession, path: str) -> int:
@@ -61,13 +74,3 @@ def file_name_of(uri: Column | str) -> Column:
     """The plain name of a file, from the URI that Spark gives for it."""
     name = F.substring_index(uri, "/", -1)
     return F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
-
-
-def empty_files_in(spark: SparkSession, folder: str) -> DataFrame:
-    """The ``file_name`` of a folder's files of length 0, which Spark lists but gives no row for."""
-    files = spark.read.format("binaryFile").load(str(folder))
-    # As one text, the list leaves the JVM in one call rather than in one per file.
-    listing = spark._jvm.org.apache.hadoop.util.StringUtils.join("\n", files._jdf.inputFiles())
-    listed = spark.createDataFrame(pa.table({"uri": pa.array(listing.split("\n"), pa.string())}))
-    names = listed.where(F.col("uri") != "").select(file_name_of("uri").alias("file_name"))
-    return names.subtract(files.select(file_name_of("_metadata.file_path")))

@@ -30,7 +30,12 @@ from dinwatch.streaming.feed import (
     timely_rows,
     untimely_rows,
 )
-from dinwatch.streaming.running import HandOver, LiveJob, for_each_batch
+from dinwatch.streaming.running import (
+    BATCHES_PER_LARGE_COMPACTION,
+    HandOver,
+    LiveJob,
+    for_each_batch,
+)
 
 _READING = ("site", "ts", "reading_id", "laeq_db")
 _HAND_OVER_SCHEMA = (
@@ -49,8 +54,9 @@ def start_event_detection(
 ) -> LiveJob:
     """Save each event once it can no longer change, and set aside rows that came early or late."""
     spark = feed.sparkSession
-    events = LoadedTable(spark, child(output_dir, "events"), EVENT_SCHEMA)
-    untimely = LoadedTable(spark, child(output_dir, "untimely"), UNTIMELY_SCHEMA)
+    compacted = {"compact_every": BATCHES_PER_LARGE_COMPACTION}
+    events = LoadedTable(spark, child(output_dir, "events"), EVENT_SCHEMA, **compacted)
+    untimely = LoadedTable(spark, child(output_dir, "untimely"), UNTIMELY_SCHEMA, **compacted)
     hand_over = HandOver(spark, child(output_dir, "state"), _HAND_OVER_SCHEMA)
     detector = _LiveDetector(events, untimely, hand_over, max_delay, rules, settings)
     query = for_each_batch(feed, detector.process, output_dir, "events", every)

@@ -14,6 +14,8 @@ from dinwatch.sources.tables import empty_table
 
 # How many batches of upserts a small live table gathers before it is compacted.
 BATCHES_PER_COMPACTION = 100
+# The same for a table that keeps growing. Compacting rewrites all of it.
+BATCHES_PER_LARGE_COMPACTION = 1000
 
 
 @dataclass(frozen=True)
@@ -90,10 +92,15 @@ class HandOver:
         return child(self.path, "odd" if batch_no % 2 else "even")
 
 
+def checkpoint_dir(output_dir: str, name: str) -> str:
+    """Where the query of that name records its progress."""
+    return child(output_dir, "checkpoints", name)
+
+
 def _start(
     writer: DataStreamWriter, output_dir: str, name: str, every: str | None
 ) -> StreamingQuery:
     """Run a batch ``every`` so often, or without it, work off what has arrived and end."""
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    checkpoints = child(output_dir, "checkpoints", name)
+    checkpoints = checkpoint_dir(output_dir, name)
     return writer.option("checkpointLocation", checkpoints).trigger(**trigger).start()

@@ -7,8 +7,6 @@ come from ``build_session`` should be given the settings ``dinwatch.session.MANY
 
 from __future__ import annotations
 
-import itertools
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,19 +14,22 @@ from dinwatch.config import CleaningRules
 from dinwatch.functions.times import from_micros, to_micros
 from dinwatch.operators.screening import apply_level_rules, label_quality
 from dinwatch.plans.latest import latest_per_key
-from dinwatch.plans.lineage import staged
-from dinwatch.sources.folders import child, empty_files_in, file_name_of
+from dinwatch.plans.lineage import cached, staged
+from dinwatch.sources.folders import child, file_name_of
 from dinwatch.sources.loaded_table import LoadedTable
 from dinwatch.sources.logger_files import parse_logger_files
-from dinwatch.streaming.running import LiveJob, for_each_batch
+from dinwatch.streaming.file_log import files_of_batch
+from dinwatch.streaming.running import (
+    BATCHES_PER_LARGE_COMPACTION,
+    LiveJob,
+    checkpoint_dir,
+    for_each_batch,
+)
 
 _UPLOAD_NAME = r"\A(-?\d+)_(-?\d+)\.csv\z"
 _FILE = ("file_name", "file_id", "uploaded_at")
 # By default Spark passes over week-old files, and a copy from a memory card may keep its date.
 _ANY_AGE = "36500d"
-_BATCHES_PER_SWEEP = 100
-# Compacting rewrites the whole table, which here is large.
-_BATCHES_PER_COMPACTION = 1000
 
 
 def upload_name(file_id: Column | str, uploaded_at: Column | str) -> Column:
@@ -57,21 +58,19 @@ def start_upload_ingest(
         "file_id bigint, line_no bigint, uploaded_at timestamp_ntz",
         keys=("ts", "site"),
         merge=_latest_lines,
-        compact_every=_BATCHES_PER_COMPACTION,
+        compact_every=BATCHES_PER_LARGE_COMPACTION,
     )
     quarantine = LoadedTable(
         spark,
         child(output_dir, "quarantine"),
         "file_name string, file_id bigint, line_no bigint, reject_reason string, raw_line string",
         keys=("file_name", "line_no"),
+        compact_every=BATCHES_PER_LARGE_COMPACTION,
     )
-    batches_done = itertools.count()
 
     def process(files: DataFrame, batch_no: int) -> None:
-        if next(batches_done) % _BATCHES_PER_SWEEP == 0:
-            # The stream never shows a file of length 0, so those are looked for now and then.
-            files = files.unionByName(empty_files_in(spark, upload_dir), allowMissingColumns=True)
-        with staged(_parse_uploads(files)) as lines:
+        listed = files_of_batch(spark, checkpoint_dir(output_dir, "readings"), batch_no)
+        with cached(files), staged(_parse_uploads(_with_empty_files(files, listed))) as lines:
             rejected = F.col("reject_reason").isNotNull()
             screened = apply_level_rules(lines.where(~rejected), rules)
             quarantine.add_load(lines.where(rejected), batch_no)
@@ -85,6 +84,12 @@ def start_upload_ingest(
     return LiveJob((query,), lambda: readings.read().drop("uploaded_at"), quarantine.read)
 
 
+def _with_empty_files(files: DataFrame, listed: DataFrame) -> DataFrame:
+    """Add the batch's files of length 0, for which the stream has no row."""
+    empty = listed.join(files.select("file_name"), "file_name", "left_anti")
+    return files.unionByName(empty, allowMissingColumns=True)
+
+
 def _parse_uploads(files: DataFrame) -> DataFrame:
     file_id, micros = (
         F.regexp_extract("file_name", _UPLOAD_NAME, group).try_cast("bigint") for group in (1, 2)

@@ -11,6 +11,7 @@ from pyspark.errors import StreamingQueryException
 from dinwatch import clean_grid, events_on_grid, window_metrics
 from dinwatch.operators.screening import current_readings
 from dinwatch.queries import inputs
+from dinwatch.session import session_settings
 from dinwatch.sources.loaded_table import LoadedTable
 from dinwatch.streaming.events import start_event_detection
 from dinwatch.streaming.feed import heartbeat, read_feed
@@ -214,3 +215,16 @@ def test_uploads_are_upserted_and_bad_ones_quarantined(spark, feed):
             ("notes ä.txt", None, 1, "BAD_NAME", ""),
         ],
     )
+
+
+def test_an_empty_upload_in_a_later_batch_is_quarantined(spark, feed):
+    compacting_log = {"spark.sql.streaming.fileSource.log.compactInterval": "2"}
+    with session_settings(spark, compacting_log):
+        job = start_upload_ingest(spark, feed.folder, feed.output, every="0 seconds")
+    try:
+        for name in ("1_1.csv", "2_2.csv", "3_3.csv"):
+            (feed.folder / name).touch()
+            job.queries[0].processAllAvailable()
+    finally:
+        job.stop()
+    assert_rows(job.set_aside(), [(f"{n}_{n}.csv", n, 1, "BAD_HEADER", "") for n in (1, 2, 3)])
