@@ -10,18 +10,16 @@ Here a block is one row. Its steps count from its own start, so those of the con
 
 from __future__ import annotations
 
-import math
-from collections import deque
 from collections.abc import Callable
 
-import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dinwatch.config import SHORTEST_WINDOW, DetectorSettings
 from dinwatch.functions.levels import TOLERANCE, is_finite
 from dinwatch.functions.times import whole_div
+from dinwatch.operators.baseline_walk import BaselineRule, exceeding_readings
 from dinwatch.operators.detection import collapse_events
 from dinwatch.operators.grid import Grid
 from dinwatch.plans.blocks import BLOCK, TICK, Blocked
@@ -30,9 +28,6 @@ from dinwatch.plans.lineage import checkpoint
 STEADY_SOUNDS = DetectorSettings(window=60, k_sigma=3.0)
 
 _RUN_IN_WINDOWS = 5
-# Levels are summed as whole multiples of the reciprocal of this. Such sums are exact, so a decision
-# does not depend on where its run-in began.
-_UNITS_PER_DB = 1e12
 
 
 def events_with_frozen_baseline(
@@ -91,42 +86,13 @@ def _decider(settings: DetectorSettings) -> Callable[..., Column]:
     """A function that gives a block's exceeding steps and their levels.
 
     Besides the block's steps and levels, it takes the exceeding steps of the context, or null to
-    work those out too. As a closure it travels with its tasks, so executors need no installation.
+    work those out too.
     """
-    window, k_sigma = settings.window, settings.k_sigma
-    fewest_values = max(SHORTEST_WINDOW, window // 3)
-
-    def is_above(value: int, count: int, total: int, squares: int) -> bool:
-        if count < fewest_values or (value * count <= total and k_sigma >= 0):
-            return False
-        std = math.sqrt((count * squares - total * total) / (count * (count - 1)))
-        return value - (total / count + k_sigma * std) > TOLERANCE * _UNITS_PER_DB
-
-    def walk(steps: np.ndarray, levels: np.ndarray, known: np.ndarray | None) -> tuple:
-        order = np.argsort(steps)
-        steps, levels = steps[order], levels[order]
-        values = map(round, (levels * _UNITS_PER_DB).tolist())
-        baseline, hits = deque(), []
-        total = squares = 0
-        for index, (step, value) in enumerate(zip(steps.tolist(), values)):
-            while baseline and baseline[0][0] < step - window:
-                _, expired = baseline.popleft()
-                total -= expired
-                squares -= expired * expired
-            if step < 0 and known is not None:
-                exceeds = step in known
-            else:
-                exceeds = is_above(value, len(baseline), total, squares)
-            if exceeds:
-                hits.append(index)
-            else:
-                baseline.append((step, value))
-                total += value
-                squares += value * value
-        return steps[hits], levels[hits]
-
-    @F.pandas_udf("step array<int>, level array<double>")
-    def decide(steps: pd.Series, levels: pd.Series, known: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame(map(walk, steps, levels, known), columns=["step", "level"])
+    fewest_values = max(SHORTEST_WINDOW, settings.window // 3)
+    rule = BaselineRule(settings.window, fewest_values, settings.k_sigma, TOLERANCE)
+
+    @F.arrow_udf("step array<int>, level array<double>")
+    def decide(steps: pa.Array, levels: pa.Array, known: pa.Array) -> pa.Array:
+        return exceeding_readings(steps, levels, known, rule)
 
     return decide

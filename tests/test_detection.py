@@ -5,6 +5,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from dinwatch import (
@@ -17,6 +18,7 @@ from dinwatch import (
     mark_events,
 )
 from dinwatch.operators.areas import events_by_area
+from dinwatch.operators.baseline_walk import BaselineRule, exceeding_readings
 from dinwatch.operators.detection import label_runs, summarize_runs
 from dinwatch.operators.frozen_baseline import STEADY_SOUNDS, events_with_frozen_baseline
 from dinwatch.operators.tuning import listening_sample
@@ -140,6 +142,20 @@ def test_frozen_baseline_repairs_wrong_guesses(spark, tiny_blocks):
     assert_rows(events_with_frozen_baseline(clean_grid(raw), settings), expected)
 
 
+@pytest.mark.parametrize("scale", [1.0, 1e6])
+def test_frozen_baseline_walks_only_near_a_hit(monkeypatch, scale):
+    decided, is_above = [], BaselineRule.is_above
+    monkeypatch.setattr(
+        BaselineRule, "is_above", lambda *parts: decided.append(len(parts[1])) or is_above(*parts)
+    )
+    levels = [scale * (70.0 if 2000 <= step < 2010 else 50.0) for step in range(3600)]
+    steps = pa.array([list(range(3600))] * 5)
+    blocks = steps, pa.array([levels] * 5), pa.nulls(5, steps.type)
+    hits = exceeding_readings(*blocks, BaselineRule(60, 20, 3.0, 1e-9))
+    assert hits.field("step").to_pylist() == [list(range(2000, 2010))] * 5
+    assert decided == [5 * 3600] + [5] * 70
+
+
 def test_the_listening_sample_has_its_size_in_every_area(spark, awkward_dir):
     areas = {
         row.site: row.area_type or "UNKNOWN" for row in inputs.sites(spark, awkward_dir).collect()
