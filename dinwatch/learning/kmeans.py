@@ -1,15 +1,14 @@
 """k-means whose result depends on the points alone, not on how they are partitioned.
 
 MLlib's ``KMeans`` draws its start per partition, tries only one, and cannot be given centres to
-beat. Here many starts are compared on a small draw of the points, chosen by hash. The best is then
-refined by Lloyd's algorithm over all points, with one Spark aggregate per pass.
+beat. Here several starts are drawn by hash from all points, and Lloyd's algorithm refines them side
+by side with one Spark aggregate per pass. Only centres are ever collected.
 """
 
 from __future__ import annotations
 
 import json
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -19,128 +18,106 @@ from pyspark.sql import functions as F
 from dinwatch.functions.draws import Draws
 from dinwatch.plans.lineage import checkpoint
 
-SEED_POINTS = 2000
-
-_STARTS = 20
-_MAX_PASSES = 50
+# A start has converged when a pass lowers its cost by less than this share.
 _MIN_GAIN = 1e-4
 
+# The centres of each start that is still being refined, by its number.
+_Starts = Mapping[int, list[list[float]]]
+
+
+class _Pass(NamedTuple):
+    """The means of a start's non-empty clusters, and the summed squared distance to its centres."""
 
-class _Clustering(NamedTuple):
-    centres: np.ndarray
+    means: list[list[float]]
     cost: float
 
 
 def fit_centres(
-    rows: DataFrame, features: Sequence[str], k: int, rival: np.ndarray | None = None
+    rows: DataFrame,
+    features: Sequence[str],
+    k: int,
+    rival: np.ndarray | None = None,
+    n_starts: int = 8,
 ) -> np.ndarray:
     """The centres of ``k`` non-empty clusters, or of as many as there are distinct points.
 
     The clustering is at least as tight as that around the ``rival`` centres, if any are given.
     """
-    weighted = checkpoint(rows.groupBy(*features).agg(F.count("*").alias("weight")))
-    all_points = _AllPoints(weighted, features)
-    seeds = all_points.draw(SEED_POINTS)
-    if len(seeds.points) <= k:
-        return seeds.points
-
-    random = np.random.default_rng(0)
-    trials = [_lloyd(seeds, seeds.add_centres([], k, random)) for _ in range(_STARTS)]
-    best = _lloyd(all_points, min(trials, key=lambda trial: trial.cost).centres)
+    weighted = rows.groupBy(*features).count()
+    points = checkpoint(weighted.select(_point(features).alias("point"), "count"))
+    if len(few := points.limit(k + 1).collect()) <= k:
+        return np.array(sorted(row.point for row in few)).reshape(-1, len(features))
+
+    starts = {number: [] for number in range(n_starts)}
     if rival is not None:
-        occupied, rival_cost = all_points.assign(rival)
-        if rival_cost < best.cost:
-            best = _lloyd(all_points, seeds.add_centres(occupied, k, random))
-    return best.centres
+        starts[n_starts] = rival.tolist()
+    costs, converged = dict.fromkeys(starts, np.inf), []
+    while starts:
+        starts = _completed(points, starts, k)
+        for number, (means, cost) in _lloyd_pass(points, starts, len(features)).items():
+            has_settled = means == starts[number] or costs[number] - cost <= _MIN_GAIN * cost
+            if has_settled and len(means) == len(starts[number]):
+                converged.append((cost, number, starts.pop(number)))
+            else:
+                starts[number], costs[number] = means, cost
+    return np.array(min(converged)[-1])
 
 
 def nearest_centre(features: Sequence[str], centres: np.ndarray) -> Column:
     """A struct of the squared ``distance`` to the nearest centre and that centre's ``index``."""
-    point = F.array(*features).cast("array<double>")
+    return _nearest(_point(features), _literal(centres.tolist(), "array<array<double>>"))
+
 
+def _completed(points: DataFrame, starts: _Starts, k: int) -> dict:
+    """Add points to each start until it has ``k`` centres, preferring far ones (k-means++).
+
+    Every point has an exponential clock that runs faster the heavier and farther it is, and the
+    first to ring is drawn.
+    """
+    starts = dict(starts)
+    for _ in range(k):
+        if not (short := {number: own for number, own in starts.items() if len(own) < k}):
+            break
+        odds = F.col("count") * F.coalesce("distance", F.lit(1.0))
+        clock = -F.log1p(-Draws(0, ("start", "centres", "point")).uniform("centre")) / odds
+        candidates = _assigned(points, short).where(odds > 0)
+        for number, point in candidates.groupBy("start").agg(F.min_by("point", clock)).collect():
+            starts[number] = [*starts[number], point]
+    return starts
+
+
+def _lloyd_pass(points: DataFrame, starts: _Starts, n_features: int) -> dict[int, _Pass]:
+    means = [F.expr(f"sum(point[{axis}] * count) / sum(count)") for axis in range(n_features)]
+    clusters = _assigned(points, starts).groupBy("start", "index")
+    rows = sorted(clusters.agg(F.array(*means), F.expr("sum(distance * count)")).collect())
+    passes = {}
+    for number in starts:
+        own_means, own_costs = zip(*(row[2:] for row in rows if row.start == number))
+        # Rounding hides the order in which the sums were taken.
+        passes[number] = _Pass(np.round(own_means, 10).tolist(), float(f"{sum(own_costs):.10g}"))
+    return passes
+
+
+def _assigned(points: DataFrame, starts: _Starts) -> DataFrame:
+    """Each point once per ``start``, with the ``distance`` and ``index`` of its nearest centre."""
+    listed = [{"start": number, "centres": centres} for number, centres in starts.items()]
+    known = _literal(listed, "array<struct<start: int, centres: array<array<double>>>>")
+    nearest = F.inline(F.array(_nearest(F.col("point"), F.col("centres"))))
+    return points.select("*", F.inline(known)).select("*", nearest)
+
+
+def _nearest(point: Column, centres: Column) -> Column:
     def option(centre: Column, index: Column) -> Column:
         differences = F.zip_with(point, centre, lambda own, other: own - other)
         distance = F.aggregate(differences, F.lit(0.0), lambda total, gap: total + gap * gap)
         return F.struct(distance.alias("distance"), index.alias("index"))
 
-    known = F.from_json(F.lit(json.dumps(centres.tolist())), "array<array<double>>")
-    return F.array_min(F.transform(known, option))
+    return F.array_min(F.transform(centres, option))
 
 
-@dataclass(frozen=True)
-class _AllPoints:
-    """The distinct points, each with its ``weight``, as a table."""
+def _point(features: Sequence[str]) -> Column:
+    return F.array(*features).cast("array<double>")
 
-    table: DataFrame
-    features: Sequence[str]
 
-    def assign(self, centres: np.ndarray) -> tuple[np.ndarray, float]:
-        """The means of the centres' non-empty clusters, and the summed squared distance."""
-        means = [F.expr(f"sum(`{name}` * weight) / sum(weight)") for name in self.features]
-        clusters = (
-            self.table.withColumn("nearest", nearest_centre(self.features, centres))
-            .groupBy("nearest.index")
-            .agg(F.expr("sum(nearest.distance * weight) AS cost"), F.array(*means).alias("mean"))
-        )
-        rows = sorted(clusters.collect())
-        # Rounding hides the order in which the sums were taken.
-        return np.array([row.mean for row in rows]).round(10), sum(row.cost for row in rows)
-
-    def draw(self, size: int) -> _SeedPoints:
-        """Up to ``size`` points, weighted so that they stand for all.
-
-        Every point has an exponential clock that runs faster the heavier it is, and the first ones
-        to ring are drawn.
-        """
-        clock = -F.log1p(-Draws(0, tuple(self.features)).uniform("seed")) / F.col("weight")
-        rows = self.table.withColumn("clock", clock).orderBy("clock").limit(size).collect()
-        drawn = np.array(rows).reshape(-1, len(self.features) + 2)
-        weights = drawn[:, -2]
-        if len(rows) == size:
-            chance = -np.expm1(-weights * rows[-1].clock)
-            weights = weights / chance
-        return _SeedPoints(drawn[:, :-2], weights)
-
-
-@dataclass(frozen=True)
-class _SeedPoints:
-    """The few points on which starts are tried out."""
-
-    points: np.ndarray
-    weights: np.ndarray
-
-    def assign(self, centres: np.ndarray) -> tuple[np.ndarray, float]:
-        """The means of the centres' non-empty clusters, and the summed squared distance."""
-        distances = self._distances(centres)
-        nearest = distances.argmin(axis=1)
-        clusters = [nearest == index for index in np.unique(nearest)]
-        means = [np.average(self.points[own], 0, self.weights[own]) for own in clusters]
-        return np.array(means), self.weights @ distances.min(axis=1)
-
-    def add_centres(self, given: Sequence, k: int, random: np.random.Generator) -> np.ndarray:
-        """Add points to the centres until there are ``k``, preferring far ones (k-means++)."""
-        centres = list(given)
-        while len(centres) < k:
-            remoteness = self._distances(np.array(centres)).min(axis=1) if centres else 1
-            odds = self.weights * remoteness
-            centres.append(random.choice(self.points, p=odds / odds.sum()))
-        return np.array(centres)
-
-    def _distances(self, centres: np.ndarray) -> np.ndarray:
-        return ((self.points[:, None, :] - centres[None, :, :]) ** 2).sum(axis=2)
-
-
-def _lloyd(points: _AllPoints | _SeedPoints, centres: np.ndarray) -> _Clustering:
-    """Move the centres until that gains little or would leave one without points."""
-    means, cost = points.assign(centres)
-    for _ in range(_MAX_PASSES):
-        if means.shape == centres.shape and np.allclose(means, centres, rtol=0, atol=1e-9):
-            break
-        next_means, next_cost = points.assign(means)
-        if len(next_means) < len(means):
-            break
-        gain = cost - next_cost
-        centres, means, cost = means, next_means, next_cost
-        if gain <= _MIN_GAIN * cost:
-            break
-    return _Clustering(centres, cost)
+def _literal(value: list, kind: str) -> Column:
+    return F.from_json(F.lit(json.dumps(value)), kind)

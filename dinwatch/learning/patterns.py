@@ -1,61 +1,119 @@
-"""Level shapes that recur across days and sites.
+"""Level shapes that recur across days and sites more often than chance would have it.
 
 Each event is reduced to a short word for its contour, in the manner of SAX (Lin et al., 2003).
-Equal words are then found by grouping, so events are never compared in pairs.
+Equal words are then found by grouping, so events are never compared in pairs. In a large network
+every word comes up again and again, so a word only makes a pattern where it gathers: at a time of
+day, at a site, or both.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import math
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dinwatch.functions.levels import clamp, comparable
 from dinwatch.functions.times import HOUR, MINUTE, date_of, day_angle, micros_between
 from dinwatch.plans.intervals import join_points_to_intervals
+from dinwatch.plans.latest import latest_per_key
 from dinwatch.plans.lineage import checkpoint
 
 _PARTS = tuple(f"part_{index}" for index in range(4))
 # How far below the loudest part a part may lie and still count as high or middle, rather than low.
 _HIGH_WITHIN_DB = 2.5
 _MIDDLE_WITHIN_DB = 6.0
+# A slot is half an hour of the day. One begins every quarter, so each event is in two.
+_QUARTERS = 96
+_EVEN_SLOT_SHARE = 2 / _QUARTERS
+# The chance, at most, that events without any pattern give one.
+_FALSE_ALARM = 0.05
 
 
 def recurring_event_patterns(
-    events: DataFrame, usable: DataFrame, min_occurrences: int = 3, min_dates: int = 2
+    events: DataFrame,
+    usable: DataFrame,
+    min_dates: int = 3,
+    min_lift: float = 4.0,
+    max_misfit_db: float = 1.5,
 ) -> DataFrame:
-    """One row per event whose pattern occurs often enough and on enough dates.
+    """One row per event that belongs to a pattern.
+
+    A ``pattern`` such as ``LMHH/4-7min around 06:00`` gives the level of each quarter of the event,
+    a band of durations, and the time of day or the site where that shape gathers. It must be heard
+    there on ``min_lift`` times as many dates as chance gives, and on too many to be luck.
 
-    A ``pattern`` such as ``LMHH/4-7min`` gives the level of each quarter of the event and a band of
-    durations. ``misfit_db`` is how far the event's contour is from the pattern's mean contour.
-    ``usual_hour`` is the pattern's mean time of day, and ``punctuality`` is 1 if it always comes
-    then and near 0 if it comes at any time.
+    ``misfit_db`` is how far the event's contour is from the pattern's mean contour; an event beyond
+    ``max_misfit_db`` does not belong. ``usual_hour`` is the pattern's mean time of day, and
+    ``punctuality`` is 1 if it always comes then and near 0 if it comes at any time.
     """
-    contours = checkpoint(_contours(events, usable))
+    gathered = checkpoint(_gatherings(checkpoint(_contours(events, usable)), min_lift))
+    means = gathered.groupBy("pattern").agg(*(F.avg(part).alias(f"mean_{part}") for part in _PARTS))
+    squared_errors = [(F.col(part) - F.col(f"mean_{part}")) ** 2 for part in _PARTS]
+    members = (
+        gathered.join(checkpoint(means), "pattern")
+        .withColumn("misfit_db", F.sqrt(sum(squared_errors) / len(_PARTS)))
+        .where(comparable("misfit_db") <= max_misfit_db)
+    )
     angle = day_angle("start_time")
     east, north = F.avg(F.sin(angle)), F.avg(F.cos(angle))
-    patterns = (
-        contours.groupBy("pattern")
-        .agg(
-            F.count("*").alias("n_occurrences"),
-            F.count_distinct("site").alias("n_sites"),
-            F.count_distinct(date_of("start_time")).alias("n_dates"),
-            F.pmod(comparable(F.degrees(F.atan2(east, north)) / 15), F.lit(24)).alias("usual_hour"),
-            F.hypot(east, north).alias("punctuality"),
-            *(F.avg(part).alias(f"mean_{part}") for part in _PARTS),
-        )
-        .where((F.col("n_occurrences") >= min_occurrences) & (F.col("n_dates") >= min_dates))
-    )
-    squared_errors = [(F.col(part) - F.col(f"mean_{part}")) ** 2 for part in _PARTS]
-    misfit = F.sqrt(sum(squared_errors) / len(_PARTS))
-    return contours.join(patterns, "pattern").select(
-        *("pattern", "site", "start_time", "end_time", "duration_min", "laeq_peak"),
-        misfit.alias("misfit_db"),
-        *("n_occurrences", "n_sites", "n_dates", "usual_hour", "punctuality"),
+    patterns = members.groupBy("pattern").agg(
+        F.count("*").alias("n_occurrences"),
+        F.count_distinct("site").alias("n_sites"),
+        F.count_distinct(date_of("start_time")).alias("n_dates"),
+        F.pmod(comparable(F.degrees(F.atan2(east, north)) / 15), F.lit(24)).alias("usual_hour"),
+        F.hypot(east, north).alias("punctuality"),
     )
+    shown = ("pattern", "site", "start_time", "end_time", "duration_min", "laeq_peak", "misfit_db")
+    lasting = checkpoint(patterns.where(F.col("n_dates") >= min_dates))
+    return members.select(*shown).join(lasting, "pattern")
+
+
+def _gatherings(contours: DataFrame, min_lift: float) -> DataFrame:
+    """The events whose shape gathers where they are, each under its most surprising ``pattern``."""
+    n_events = max(contours.count(), 1)
+    quarter = F.hour("start_time") * 4 + F.floor(F.minute("start_time") / 15)
+    slotted = contours.withColumn("slot", F.explode(F.array(quarter, (quarter + 1) % _QUARTERS)))
+
+    # Both tables are bounded by the numbers of shapes and slots.
+    shape_shares = contours.groupBy("shape").agg((F.count("*") / n_events).alias("share"))
+    in_slot, of_shape = (F.sum("count").over(Window.partitionBy(key)) for key in ("slot", "shape"))
+    of_other_shapes = F.try_divide(in_slot - F.col("count"), n_events - of_shape / 2)
+    by_chance = F.greatest(of_other_shapes, F.lit(_EVEN_SLOT_SHARE))
+    slot_shares = slotted.groupBy("shape", "slot").count().withColumn("share", by_chance)
+
+    def surprising(rows: DataFrame, among: list[str], by: str, shares: DataFrame) -> DataFrame:
+        """The rows whose value of ``by`` comes up too often among those that share ``among``."""
+        cell, seen = [*among, by], F.col("n_dates")
+        expected = F.col("n_among") * F.col("share")
+        cells = (
+            rows.groupBy(*cell)
+            .agg(F.count_distinct(date_of("start_time")).alias("n_dates"))
+            .where(seen > 1)
+            .join(contours.groupBy(*among).agg(F.count("*").alias("n_among")), among)
+            .join(F.broadcast(shares), [name for name in cell if name in shares.columns])
+            .withColumn("surprise", comparable(seen * F.log(seen / expected) - seen + expected))
+            .where(seen >= expected * min_lift)
+            # By Chernoff's bound, luck gives such a cell with a chance under e to minus surprise.
+            .where(F.col("surprise") >= math.log(n_events / _FALSE_ALARM))
+        )
+        return rows.join(cells.select(*cell, "surprise"), cell)
+
+    slot = F.col("slot")
+    timed = F.format_string("%s around %02d:%02d", "shape", F.floor(slot / 4), slot % 4 * 15)
+    placed = F.concat("shape", F.lit(" at "), "site")
+    findings = [
+        surprising(slotted, ["shape"], "slot", slot_shares).withColumn("pattern", timed),
+        surprising(slotted, ["shape", "site"], "slot", slot_shares).withColumn("pattern", timed),
+        surprising(contours, ["site"], "shape", shape_shares).withColumn("pattern", placed),
+    ]
+    found = reduce(DataFrame.unionByName, [finding.drop("slot") for finding in findings])
+    return latest_per_key(found, ["site", "start_time"], ["surprise", "pattern"])
 
 
 def _contours(events: DataFrame, usable: DataFrame) -> DataFrame:
-    """Each event's ``pattern``, and how far each of its parts lies below the loudest one."""
+    """Each event's ``shape``, and how far each of its parts lies below the loudest one."""
     readings = usable.select("site", "ts", "laeq_db")
     bounds = ("start_time", "end_time")
     drops = {part: comparable(F.greatest(*_PARTS) - F.col(part)) for part in _PARTS}
@@ -64,7 +122,7 @@ def _contours(events: DataFrame, usable: DataFrame) -> DataFrame:
         .groupBy("site", *bounds, "duration_min", "laeq_peak")
         .agg(*(_level_of_part(index).alias(part) for index, part in enumerate(_PARTS)))
         .withColumns(drops)
-        .withColumn("pattern", F.concat(*map(_letter, _PARTS), F.lit("/"), _duration_band()))
+        .withColumn("shape", F.concat(*map(_letter, _PARTS), F.lit("/"), _duration_band()))
     )
 
 

@@ -16,17 +16,16 @@ from dinwatch.plans.lineage import checkpoint
 _INTERVAL = ["site", "start_time", "end_time"]
 _CONTEXT_MINUTES = 10
 _CELL_WIDTH = 15 * MINUTE
-_LABELS_PER_TASK = 50_000
-_FEWEST_TASKS = 8
 
 
 def classify_sound_source(
-    usable: DataFrame, labels: DataFrame, hold_out_one_in: int = 5
+    usable: DataFrame, labels: DataFrame, hold_out_one_in: int = 5, tasks: int = 8
 ) -> DataFrame:
     """Predict the class of the undecided labels and of those held out as a test.
 
     A label is held out if its id is divisible by ``hold_out_one_in``. A random forest learns from
-    the others. Labels without a reading in their interval are left out.
+    the others. Labels without a reading in their interval are left out. For ``tasks``, see
+    ``fit_source_model``.
     """
     # An interval that was labelled many times meets its readings only once.
     shapes = describe_intervals(usable, labels.select(*_INTERVAL).distinct())
@@ -39,13 +38,16 @@ def classify_sound_source(
     unseen = described.where(~teaches)
     if examples.isEmpty():
         return unseen.select(*shown, F.lit(None).cast("string").alias("predicted_class"))
-    return fit_source_model(examples, features).transform(unseen).select(*shown, "predicted_class")
+    model = fit_source_model(examples, features, tasks)
+    return model.transform(unseen).select(*shown, "predicted_class")
 
 
-def fit_source_model(examples: DataFrame, features: list[str]) -> PipelineModel:
-    """A model that adds ``predicted_class`` to described intervals. It can be saved and loaded."""
-    # The forest draws its samples per partition, so the layout is fixed by the labels alone.
-    tasks = _FEWEST_TASKS + examples.count() // _LABELS_PER_TASK
+def fit_source_model(examples: DataFrame, features: list[str], tasks: int = 8) -> PipelineModel:
+    """A model that adds ``predicted_class`` to described intervals. It can be saved and loaded.
+
+    The examples are dealt to ``tasks`` partitions by their id; allow one per million or so. The
+    forest draws its samples per partition, so that number acts as a part of its seed.
+    """
     ordered = checkpoint(examples.repartition(tasks, "label_id").sortWithinPartitions("label_id"))
 
     indexer = StringIndexer(inputCol="source_class", outputCol="label")

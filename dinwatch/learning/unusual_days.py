@@ -8,8 +8,11 @@ from pyspark.sql import functions as F
 from dinwatch.functions.levels import comparable, median_of
 from dinwatch.functions.times import date_of
 from dinwatch.learning.site_hours import on_other_dates, site_hours
+from dinwatch.plans.lineage import checkpoint
 
 _NEARBY_DAYS = 28
+_HOURS_OF_A_COVERED_DAY = 20
+_NETWORK_WORTH_IN_DATES = 0.5
 # The scatter assumed for a site with little history, and how many hours that assumption is worth.
 _PRIOR_SCATTER_DB = 1.5
 _PRIOR_HOURS = 24
@@ -22,45 +25,61 @@ def unusual_day_scores(
 ) -> DataFrame:
     """Score every date of every site by how far its 24-hour shape is from the site's normal day.
 
-    Each hour is compared with the same hour on the other dates within four weeks. The day's median
-    difference is its ``offset_db`` and is taken out, so a day that is merely louder is not strange.
-    ``score`` is the root mean square of the rest, in units of the site's own scatter: about 1 on a
-    normal day, and null with fewer than ``min_hours`` hours to compare. ``verdict`` is ``normal``,
-    ``unusual`` or ``unknown``.
+    Each hour is compared with the same hour on the other dates within four weeks. Where the site
+    has none, the network's normal shape at the site's level stands in. The day's median difference
+    is its ``offset_db`` and is taken out, so a day that is merely louder is not strange. ``score``
+    is the root mean square of the rest, in units of the site's own scatter: about 1 on a normal
+    day, and 0 for a single hour, which has no shape.
+
+    ``confidence`` runs from 0 for that to 1 for a whole day of hours that all have a history, which
+    ``n_compared`` counts. ``verdict`` is ``unknown`` with fewer than ``min_hours`` hours, and else
+    ``normal`` or ``unusual``.
     """
-    shape, score = F.col("shape_db"), F.col("score")
-    strangeness = F.when(shape.isNotNull(), F.struct(comparable(F.abs(shape)), -F.col("hour")))
-    verdict = F.when(score > alarm_score, "unusual").when(score.isNotNull(), "normal")
+    shape, n_hours = F.col("shape_db"), F.col("n_hours")
+    strangeness = F.struct(comparable(F.abs(shape)), -F.col("hour"))
+    confidence = (n_hours - 1) / 23 * (1 + F.col("n_compared") / n_hours) / 2
+    verdict = F.when(n_hours < min_hours, "unknown").when(F.col("score") > alarm_score, "unusual")
+    hours = checkpoint(site_hours(usable).withColumn("obs_date", date_of("ts")))
     return (
-        _with_shape(site_hours(usable).repartition("site"), min_hours)
+        _with_shape(_with_network_shape(hours).repartition("site"))
         .withColumn("surprise", _surprise())
         .groupBy("site", "obs_date")
         .agg(
             F.count("*").alias("n_hours"),
-            F.max("n_compared").alias("n_compared"),
+            F.count_if(F.size("others") > 0).alias("n_compared"),
             F.max("offset_db").alias("offset_db"),
             F.sqrt(F.avg(F.col("surprise") ** 2)).alias("score"),
             F.max_by(F.hour("ts"), strangeness).alias("strangest_hour"),
             F.max_by(shape, strangeness).alias("strangest_db"),
         )
-        .withColumn("verdict", verdict.otherwise("unknown"))
+        .withColumns({"confidence": confidence, "verdict": verdict.otherwise("normal")})
+    )
+
+
+def _with_network_shape(hours: DataFrame) -> DataFrame:
+    """Add ``network_db``: how far that hour of the day lies above a well-covered day's mean."""
+    whole_day = Window.partitionBy("site", "obs_date")
+    is_covered = F.count("*").over(whole_day) >= _HOURS_OF_A_COVERED_DAY
+    above_mean = F.when(is_covered, F.col("actual_db") - F.avg("actual_db").over(whole_day))
+    clocked = hours.withColumn("hour_of_day", F.hour("ts"))
+    per_hour_of_day = (
+        clocked.withColumn("above_mean", above_mean)
+        .groupBy("hour_of_day")
+        .agg(comparable(F.zeroifnull(F.avg("above_mean"))).alias("network_db"))
     )
+    return clocked.join(F.broadcast(per_hour_of_day), "hour_of_day")
 
 
-def _with_shape(hours: DataFrame, min_hours: int) -> DataFrame:
+def _with_shape(hours: DataFrame) -> DataFrame:
     """Add ``shape_db``: how far an hour is from the normal one, beyond its whole day's offset."""
     whole_day = Window.partitionBy("site", "obs_date")
-    per_day = {
-        "offset_db": F.median("difference").over(whole_day),
-        "n_compared": F.count("difference").over(whole_day),
-    }
-    shape = F.when(F.col("n_compared") >= min_hours, F.col("difference") - F.col("offset_db"))
+    actual, network = F.col("actual_db"), F.col("network_db")
+    like_the_network = network + F.median(actual - network).over(Window.partitionBy("site"))
     return (
-        hours.withColumn("obs_date", date_of("ts"))
-        .withColumn("others", on_other_dates("actual_db", _NEARBY_DAYS))
-        .withColumn("difference", F.col("actual_db") - median_of(F.col("others")))
-        .withColumns(per_day)
-        .withColumn("shape_db", shape)
+        hours.withColumn("others", on_other_dates("actual_db", _NEARBY_DAYS))
+        .withColumn("difference", actual - F.coalesce(median_of(F.col("others")), like_the_network))
+        .withColumn("offset_db", F.median("difference").over(whole_day))
+        .withColumn("shape_db", F.col("difference") - F.col("offset_db"))
     )
 
 
@@ -68,8 +87,10 @@ def _surprise() -> Column:
     """The size of ``shape_db`` in units of the site's scatter."""
     whole_site = Window.partitionBy("site")
     # A median of few dates is itself uncertain, which widens the differences from it.
-    size = F.abs("shape_db") / F.sqrt(1 + F.try_divide(F.lit(1.0), F.size("others")))
-    n_hours = F.count("shape_db").over(whole_site)
-    own_scatter = F.median(size).over(whole_site) * _MAD_TO_STD
+    n_dates = F.greatest(F.size("others"), F.lit(_NETWORK_WORTH_IN_DATES))
+    size = F.abs("shape_db") / F.sqrt(1 + 1 / n_dates)
+    from_history = F.when(F.size("others") > 0, size)
+    n_hours = F.count(from_history).over(whole_site)
+    own_scatter = F.zeroifnull(F.median(from_history).over(whole_site)) * _MAD_TO_STD
     trust = n_hours / (n_hours + _PRIOR_HOURS)
     return size / (own_scatter * trust + _PRIOR_SCATTER_DB * (1 - trust))

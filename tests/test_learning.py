@@ -55,8 +55,22 @@ def spread(points, groups):
     )
 
 
-def test_kmeans_refines_over_all_points(spark, monkeypatch):
-    monkeypatch.setattr(kmeans, "SEED_POINTS", 50)
+def test_kmeans_starts_from_all_points_and_collects_only_centres(spark, monkeypatch):
+    kind, collected = type(spark.range(1)), []
+
+    def recording(rows, collect=kind.collect):
+        collected.append(collect(rows))
+        return collected[-1]
+
+    monkeypatch.setattr(kind, "collect", recording)
+    rare = [(-1e5, 0.0), (0.0, 1e5)]
+    crowd = np.random.default_rng(0).normal(size=(10_000, 2)).tolist()
+    centres = kmeans.fit_centres(table(spark, crowd + rare, "x double, y double"), ["x", "y"], 3)
+    assert set(rare) < set(map(tuple, centres))
+    assert max(map(len, collected)) <= 3 * 8
+
+
+def test_kmeans_refines_over_all_points(spark):
     dice = np.random.default_rng(0)
     clouds = [
         dice.normal(centre, 0.5, (size, 2)) for centre, size in ((-8, 300), (0, 2000), (8, 700))
@@ -188,9 +202,18 @@ def test_every_date_is_scored(spark, awkward_dir):
         SELECT site, ts::DATE AS obs_date, count(*) AS n_hours FROM ({SITE_HOURS_SQL})
         GROUP BY ALL"""
     result = models.unusual_day_scores(spark, awkward_dir)
-    assert_matches_sql(
-        result.where("verdict IS NOT NULL").select(result.columns[:3]), sql, awkward_dir
-    )
+    scored = result.where("score >= 0 AND NOT isnan(score) AND confidence BETWEEN 0 AND 1")
+    assert_matches_sql(scored.select(result.columns[:3]), sql, awkward_dir)
+
+
+def test_a_site_without_history_is_held_against_the_network(spark):
+    rows = [reading(hour * 60, cycling_level(hour)) for hour in range(24 * 20)]
+    rows += [reading(hour * 60, cycling_level(hour) + 20, "alike") for hour in range(24)]
+    rows += [reading(hour * 60, cycling_level(hour + 12), "nightly") for hour in range(24)]
+    scores = unusual_days.unusual_day_scores(table(spark, rows, "readings"))
+    days = {day.site: day for day in scores.collect()}
+    assert days["nightly"].score > 3 * days["alike"].score > 0
+    assert [days[site].confidence for site in ("A", "alike")] == [1, 0.5]
 
 
 def test_sources_are_named_without_seeing_the_answers(spark, folder):
@@ -241,6 +264,19 @@ def test_without_any_flag_nothing_is_a_spike(spark):
     assert_rows(result.select("reading_id", "score", "predicted"), [(0, 0, False), (5, 0, False)])
 
 
+def patterns_among(spark, sounds):
+    """The patterns in sounds given as site, first minute and levels, and those sounds as events."""
+    readings = [
+        row for site, start, levels in sounds for row in minute_readings(levels, site, start)
+    ]
+    events = [
+        (site, at(start), at(start + len(levels) - 1), len(levels), max(levels), 0)
+        for site, start, levels in sounds
+    ]
+    tables = table(spark, events, EVENT_SCHEMA), table(spark, readings, "readings")
+    return patterns.recurring_event_patterns(*tables), events
+
+
 def test_a_daily_delivery_is_a_punctual_pattern(spark):
     sounds = [
         ("AB"[day % 2], day * 1440 + 360, [60 + day, 66 + day, 70 + day, 74 + day])
@@ -248,21 +284,34 @@ def test_a_daily_delivery_is_a_punctual_pattern(spark):
     ]
     sounds += [("A", 700 + 60 * repeat, [80, 70, 60]) for repeat in range(3)]
     sounds += [("B", 900, [70] * 9)]
-    readings = [
-        row for site, start, levels in sounds for row in minute_readings(levels, site, start)
-    ]
-    events = [
-        (site, at(start), at(start + len(levels) - 1), len(levels), max(levels), 0)
-        for site, start, levels in sounds
+    result, events = patterns_among(spark, sounds)
+    name = "LLMH/4-7min around 06:15"
+    assert_rows(result, [(name, *event[:5], 0, 4, 2, 4, 6, 1) for event in events[:4]])
+
+
+def test_planted_patterns_stand_out_from_thousands_of_random_events(spark):
+    dice = random.Random(0)
+
+    def like(levels):
+        return [level + dice.uniform(-0.3, 0.3) for level in levels]
+
+    sounds = [
+        (f"S{site}", hour * 60 + dice.randrange(15, 50), [dice.uniform(60, 72) for _ in range(4)])
+        for site in range(20)
+        for hour in dice.sample(range(30 * 24), 200)
     ]
-    result = patterns.recurring_event_patterns(
-        table(spark, events, EVENT_SCHEMA), table(spark, readings, "readings")
+    delivery = [("S3", day * 1440 + 360 + day % 7, like([60, 66, 70, 74])) for day in range(12)]
+    machine = [("S9", day * 1500, like([75, 60, 75])) for day in range(7, 29)]
+    result, _ = patterns_among(spark, sounds + delivery + machine)
+    assert_rows(
+        result.select(F.substring_index("pattern", ":", 1), "site", "start_time"),
+        [("LLMH/4-7min around 06", "S3", at(start)) for _, start, _ in delivery]
+        + [("HLLH/2-3min at S9", "S9", at(start)) for _, start, _ in machine],
     )
-    assert_rows(result, [("LLMH/4-7min", *event[:5], 0, 4, 2, 4, 6, 1) for event in events[:4]])
 
 
-def test_patterns_recur_in_the_network(spark, folder):
+def test_few_of_the_networks_sounds_are_patterns(spark, folder):
     rows = models.recurring_event_patterns(spark, folder).toArrow().to_pandas()
     assert not rows.duplicated(["site", "start_time"]).any()
     assert (rows.groupby("pattern").site.transform("size") == rows.n_occurrences).all()
-    assert rows.n_sites.max() > 5 and rows.misfit_db.mean() < 2
+    assert (rows.misfit_db <= 1.5).all() and len(rows) < inputs.events(spark, folder).count() / 10
