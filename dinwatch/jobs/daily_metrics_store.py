@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,7 +13,7 @@ from dinwatch.operators.metrics import daily_metrics
 from dinwatch.operators.screening import resolve_repeats, ruled_readings
 from dinwatch.plans.percentiles import has_few_values
 from dinwatch.sources.folders import child
-from dinwatch.sources.loaded_table import LOAD, LoadedTable
+from dinwatch.sources.loaded_table import LoadedTable
 
 _DAY = ["site", "obs_date"]
 _DAY_SCHEMA = "site string, obs_date date"
@@ -33,29 +35,33 @@ class DailyMetricsStore:
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, rules: CleaningRules = CleaningRules()
+        self,
+        spark: SparkSession,
+        path: str,
+        rules: CleaningRules = CleaningRules(),
+        compact_every: int = 100,
     ) -> None:
         self.rules = rules
         self.readings = LoadedTable(spark, child(path, "screened"), _READINGS_SCHEMA)
-        self.days = LoadedTable(spark, child(path, "days"), _DAY_SCHEMA)
-        self.metrics = LoadedTable(spark, child(path, "metrics"), _METRICS_SCHEMA, tuple(_DAY))
+        compacted = partial(LoadedTable, spark, compact_every=compact_every)
+        self.days = compacted(child(path, "days"), f"{_DAY_SCHEMA}, in_load bigint")
+        self.metrics = compacted(child(path, "metrics"), _METRICS_SCHEMA, tuple(_DAY))
 
     def load(self, readings: DataFrame, load_no: int) -> None:
         """Take in raw readings, however late.
 
         Numbers must rise. A finished load is skipped, and a stopped one must be run again first.
         """
-        finished = self.finished_loads()
-        if load_no in finished:
+        if self.metrics.has_load(load_no):
             return
-        if stopped := set(self.readings.finished_loads()) - {*finished, load_no}:
-            raise ValueError(f"load {min(stopped)} was stopped and must be run again first")
+        if (begun := self.readings.last_load()) not in (self.metrics.last_load(), load_no):
+            raise ValueError(f"load {begun} was stopped and must be run again first")
         self.metrics.check_in_order(load_no)
 
         dated = ruled_readings(readings, self.rules).withColumn("obs_date", date_of("ts"))
         self.readings.add_load(dated, load_no)
         fresh = self.readings.load(load_no)
-        self.days.add_load(fresh.select(*_DAY).distinct(), load_no)
+        self.days.add_load(fresh.select(*_DAY, F.lit(load_no).alias("in_load")).distinct(), load_no)
 
         touched = fresh.unionByName(self._earlier_readings(load_no))
         few_values = has_few_values(touched, "laeq_db")
@@ -72,8 +78,8 @@ class DailyMetricsStore:
 
     def _earlier_readings(self, load_no: int) -> DataFrame:
         """What earlier loads hold for the sites and dates of this one."""
-        earlier_days = self.days.unmerged().where(F.col(LOAD) < load_no)
+        earlier_days = self.days.read().where(F.col("in_load") < load_no)
         revisited = earlier_days.join(self.days.load(load_no), _DAY, "left_semi")
-        loads, dates = revisited.agg(F.collect_set(LOAD), F.collect_set("obs_date")).first()
+        loads, dates = revisited.agg(F.collect_set("in_load"), F.collect_set("obs_date")).first()
         on_those_dates = self.readings.load(*loads).where(F.col("obs_date").isin(dates))
         return on_those_dates.join(revisited, _DAY, "left_semi")

@@ -9,8 +9,9 @@ from dinwatch.config import CleaningRules, DetectorSettings
 from dinwatch.operators.corrections import event_differences
 from dinwatch.operators.detection import EVENT_SCHEMA, events_on_grid, run_duration
 from dinwatch.operators.grid import Grid
+from dinwatch.operators.reach import Reach
 from dinwatch.operators.screening import ruled_readings
-from dinwatch.plans.lineage import staged
+from dinwatch.plans.lineage import checkpoint, staged
 from dinwatch.sources.folders import child
 from dinwatch.sources.loaded_table import LoadedTable
 
@@ -27,7 +28,7 @@ class EventStore:
     ) -> None:
         self.rules, self.settings = rules, settings
         self.events = LoadedTable(
-            spark, child(path, "events"), EVENT_SCHEMA, ("site", "start_time")
+            spark, child(path, "events"), EVENT_SCHEMA, ("site", "start_time"), compact_every=100
         )
         self.changes = LoadedTable(
             spark,
@@ -42,15 +43,14 @@ class EventStore:
         self.events.add_load(events, load_no)
 
     def refresh(self, corrected: DataFrame, corrections: DataFrame, load_no: int) -> DataFrame:
-        """Detect again at the sites that ``corrections`` name; merge and return the differences.
+        """Detect again around the ``corrections``; merge and return the differences.
 
-        ``corrected`` is all readings after the corrections. A site is redone as a whole, because a
-        correction can move its grid. The differences are saved before they are merged, so a refresh
-        that is run again reports the same ones.
+        ``corrected`` is all readings after the corrections. The differences are saved before they
+        are merged, so a refresh that is run again reports the same ones.
         """
         self.events.check_in_order(load_no)
         if not self.changes.has_load(load_no):
-            self._save_changes(corrected, corrections.select("site").distinct(), load_no)
+            self._save_changes(corrected, corrections, load_no)
 
         changes = self.changes.load(load_no)
         new_side = {name: F.col(f"new_{name}") for name in ("end_time", "laeq_peak", "laeq_mean")}
@@ -62,10 +62,11 @@ class EventStore:
         """The current events. A removed one is stored as a row without an end."""
         return self.events.read().where(F.col("end_time").isNotNull())
 
-    def _save_changes(self, corrected: DataFrame, sites: DataFrame, load_no: int) -> None:
-        old = self.read().join(sites, "site", "left_semi")
+    def _save_changes(self, corrected: DataFrame, corrections: DataFrame, load_no: int) -> None:
         ruled = ruled_readings(corrected, self.rules).drop("lamax_db", "quality_flag")
+        reach = Reach.of(corrections, ruled, self.rules, self.settings)
+        old = checkpoint(reach.events_within(self.read()))
         # A grid scans its readings more than once, and these are the result of a join.
-        with staged(ruled.join(sites, "site", "left_semi")) as readings:
-            new = events_on_grid(Grid.over(readings, self.rules), self.settings)
-            self.changes.add_load(event_differences(old, new), load_no)
+        with staged(reach.readings_to_redo(ruled, old)) as readings:
+            detected = events_on_grid(Grid.over(readings, self.rules), self.settings)
+            self.changes.add_load(event_differences(old, reach.events_within(detected)), load_no)

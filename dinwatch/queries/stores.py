@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from dinwatch.jobs import consolidation
 from dinwatch.jobs.clean_store import publish_clean, read_clean_store, table_of_contents
 from dinwatch.jobs.event_store import EventStore
 from dinwatch.jobs.reading_store import ReadingStore
@@ -13,12 +14,15 @@ from dinwatch.queries import inputs
 from dinwatch.queries.cleaning import (
     BLANKED_LEVELS_SQL,
     CLEAN_READINGS_SQL,
+    CURRENT_READINGS_SQL,
     LATEST_READINGS_SQL,
     ON_GRID_SQL,
+    PARSE_CSV_ROWS_SQL,
+    READ_LOGGER_FILES_SQL,
     clean_readings,
 )
 from dinwatch.queries.detection import DETECT_EVENTS_SQL, EVENTS_OF_SERIES_SQL
-from dinwatch.sources.tables import read_table
+from dinwatch.sources.tables import read_spread_out, read_table
 
 
 def publish_clean_store(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,3 +87,30 @@ FROM ({DETECT_EVENTS_SQL}) o
 FULL JOIN ({EVENTS_OF_SERIES_SQL.format(rows=CORRECTED_SERIES_SQL)}) n USING (site, start_time)
 WHERE change_kind IS NOT NULL
 """
+
+
+def consolidate_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Save one history from the feed, the uploads and the export, with each reading's origin."""
+    files = read_spread_out(spark, data_dir, "logger_files")
+    sources = inputs.raw(spark, data_dir), files, read_table(spark, data_dir, "csv_rows")
+    return consolidation.consolidate_sources(*sources, scratch_folder(spark, "history"))
+
+
+CONSOLIDATE_SOURCES_SQL = f"""
+WITH candidates AS (
+    SELECT site, ts, laeq_db, lamax_db, 'feed' AS source, reading_id AS source_id, 1 AS choice
+    FROM ({CURRENT_READINGS_SQL})
+    UNION ALL (
+        SELECT site, ts, {BLANKED_LEVELS_SQL}, 'upload', file_id, 2
+        FROM ({READ_LOGGER_FILES_SQL}) JOIN logger_files USING (file_id) WHERE reject_reason IS NULL
+        QUALIFY row_number() OVER (
+            PARTITION BY site, ts ORDER BY uploaded_at DESC, file_id DESC, line_no DESC) = 1)
+    UNION ALL (
+        SELECT site, ts, {BLANKED_LEVELS_SQL}, 'export', row_id, 3
+        FROM ({PARSE_CSV_ROWS_SQL}) WHERE reject_reason IS NULL
+        QUALIFY row_number() OVER (PARTITION BY site, ts ORDER BY row_id DESC) = 1))
+SELECT * EXCLUDE (choice), count(*) OVER w AS n_sources,
+       if(count(laeq_db) OVER w > 1, max(laeq_db) OVER w - min(laeq_db) OVER w, NULL) AS spread_db
+FROM candidates WINDOW w AS (PARTITION BY site, ts)
+QUALIFY row_number() OVER (PARTITION BY site, ts ORDER BY laeq_db IS NULL, choice) = 1
+"""

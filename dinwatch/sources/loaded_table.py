@@ -29,7 +29,7 @@ class LoadedTable:
     Without ``keys``, loads simply add rows. With them, a load holds at most one row per key, and
     that replaces the key's row from earlier loads. ``merge`` can give another rule, as a function
     from all rows of some keys to one row for each. With ``compact_every``, the table compacts
-    itself after each load whose number is a positive multiple of that.
+    itself whenever that many loads have gathered, which bounds the folders that a read opens.
     """
 
     spark: SparkSession
@@ -43,6 +43,10 @@ class LoadedTable:
         """The numbers of the complete loads, in order."""
         return self._finished(_LOADS)
 
+    def last_load(self) -> int | None:
+        """The number of the latest complete load, found without opening the older ones."""
+        return self._last_finished(_LOADS)
+
     def has_load(self, number: int) -> bool:
         """Whether this load is complete."""
         return is_complete(self.spark, self._folder(_LOADS, number))
@@ -51,17 +55,18 @@ class LoadedTable:
         """Save rows as a load, unless that load is already complete."""
         if self.has_load(number):
             return
-        if any(number <= snapshot for snapshot in self._finished(_SNAPSHOTS)):
+        snapshot = self._last_finished(_SNAPSHOTS)
+        if snapshot is not None and number <= snapshot:
             raise ValueError(f"load {number} is older than the last compaction of {self.path}")
         self._write(rows, self._folder(_LOADS, number))
-        if self.compact_every and number > 0 and number % self.compact_every == 0:
+        if self.compact_every and len(self._numbers(_LOADS, snapshot)) >= self.compact_every:
             self.compact()
 
     def check_in_order(self, number: int) -> None:
         """Reject a new load with a lower number than a complete one, where order matters."""
-        finished = self.finished_loads()
-        if finished and number < finished[-1] and number not in finished:
-            raise ValueError(f"load {number} comes after load {finished[-1]} of {self.path}")
+        last = self.last_load()
+        if last is not None and number < last and not self.has_load(number):
+            raise ValueError(f"load {number} comes after load {last} of {self.path}")
 
     def load(self, *numbers: int) -> DataFrame:
         """The rows of the complete loads with these numbers, as they were saved."""
@@ -77,9 +82,9 @@ class LoadedTable:
         Of the last snapshot, or else the first load, only the keys that come again are merged.
         While the later loads are small, the bulk of the table is therefore read without a shuffle.
         """
-        base, later = self._base_and_later()
         if not self.keys:
-            return base.union(later).drop(LOAD)
+            return self.unmerged().drop(LOAD)
+        base, later = self._base_and_later()
         keys = list(self.keys)
         touched = later.select(*self.keys)
         rivals = later.unionByName(base.join(touched, keys, "left_semi"))
@@ -91,24 +96,32 @@ class LoadedTable:
 
         Nothing is removed, as running readers may still need the older folders.
         """
-        loads = self.finished_loads()
-        if loads and not is_complete(self.spark, self._folder(_SNAPSHOTS, loads[-1])):
-            self._write(self.read(), self._folder(_SNAPSHOTS, loads[-1]))
+        last = self.last_load()
+        if last != self._last_finished(_SNAPSHOTS):
+            self._write(self.read(), self._folder(_SNAPSHOTS, last))
 
     def _base_and_later(self) -> tuple[DataFrame, DataFrame]:
-        if snapshot := self._finished(_SNAPSHOTS)[-1:]:
-            later = self._finished(_LOADS, after=snapshot[0])
-            return self._scan(_SNAPSHOTS, snapshot), self._scan(_LOADS, later)
+        if (snapshot := self._last_finished(_SNAPSHOTS)) is not None:
+            later = self._finished(_LOADS, after=snapshot)
+            return self._scan(_SNAPSHOTS, [snapshot]), self._scan(_LOADS, later)
         loads = self.finished_loads()
         return self._scan(_LOADS, loads[:1]), self._scan(_LOADS, loads[1:])
 
     def _folder(self, kind: str, number: int) -> str:
         return child(self.path, kind, f"{LOAD}={number}")
 
-    def _finished(self, kind: str, after: float = float("-inf")) -> list[int]:
+    def _numbers(self, kind: str, after: int | None = None) -> list[int]:
         names = names_in(self.spark, child(self.path, kind))
         numbers = sorted(int(name.split("=")[1]) for name in names if name.startswith(f"{LOAD}="))
-        return [n for n in numbers if n > after and is_complete(self.spark, self._folder(kind, n))]
+        return [number for number in numbers if after is None or number > after]
+
+    def _finished(self, kind: str, after: int | None = None) -> list[int]:
+        numbers = self._numbers(kind, after)
+        return [n for n in numbers if is_complete(self.spark, self._folder(kind, n))]
+
+    def _last_finished(self, kind: str) -> int | None:
+        numbers = reversed(self._numbers(kind))
+        return next((n for n in numbers if is_complete(self.spark, self._folder(kind, n))), None)
 
     def _scan(self, kind: str, numbers: Sequence[int]) -> DataFrame:
         schema = f"{self.schema}, {LOAD} bigint"

@@ -6,17 +6,19 @@ from pyspark.sql import functions as F
 
 from dinwatch import clean_grid, clean_readings, events_on_grid
 from dinwatch.jobs.clean_store import publish_clean, read_clean_store
+from dinwatch.jobs.consolidation import consolidate_sources
 from dinwatch.jobs.daily_metrics_store import DailyMetricsStore
 from dinwatch.jobs.event_store import EventStore
 from dinwatch.jobs.reading_store import ReadingStore
 from dinwatch.operators.corrections import corrected_readings
 from dinwatch.operators.metrics import daily_metrics
+from dinwatch.operators.reach import Reach
 from dinwatch.operators.screening import current_readings
 from dinwatch.queries import inputs
 from dinwatch.queries.stores import APPLY_CORRECTIONS_SQL
 from dinwatch.sources.loaded_table import LoadedTable
 from dinwatch.sources.tables import read_table
-from tests.builders import at, minute_readings, reading, table
+from tests.builders import QUIET, RAMP, at, minute_readings, reading, table
 from tests.comparing import assert_matches_sql, assert_rows, assert_same
 from tests.stops import Stop, stop_before
 
@@ -91,9 +93,52 @@ def test_a_stopped_refresh_ends_with_the_new_events(spark, awkward_dir, tmp_path
     assert store.refresh(corrected, corrections, 2).isEmpty()
 
 
+@pytest.mark.parametrize(
+    ("minute", "level", "most_redone"), [(1199, 50.0, 360), (-0.5, 50.0, None), (0, None, None)]
+)
+def test_a_refresh_redoes_only_what_is_in_reach(spark, tmp_path, minute, level, most_redone):
+    raw = table(spark, minute_readings([50.0] * 2 + (QUIET + RAMP) * 100), "readings")
+    edit = (1, at(minute), "A", level, level, None, level is None, at(9000))
+    corrections = table(spark, [edit], "corrections")
+    corrected = corrected_readings(raw, corrections)
+    store = EventStore(spark, str(tmp_path))
+    store.add_events(events_on_grid(clean_grid(raw)), 0)
+
+    reach = Reach.of(corrections, corrected, store.rules, store.settings)
+    n_redone = reach.readings_to_redo(corrected, reach.events_within(store.read())).count()
+    assert n_redone <= most_redone if most_redone else n_redone == corrected.count()
+    store.refresh(corrected, corrections, 1)
+    assert_same(store.read(), events_on_grid(clean_grid(corrected)))
+
+
+def test_a_table_compacts_itself_whatever_its_load_numbers(spark, tmp_path):
+    saved = LoadedTable(spark, str(tmp_path), SCHEMA, compact_every=2)
+    for number in (1, 3, 7):
+        saved.add_load(table(spark, [("a", number)], SCHEMA), number)
+    assert_rows(saved.read(), [("a", 1), ("a", 3), ("a", 7)])
+    folders = {"/".join(path.split("/")[-3:-1]) for path in saved.read().inputFiles()}
+    assert folders == {"snapshots/load_no=3", "loads/load_no=7"}
+
+
+def test_the_preferred_source_wins_unless_it_has_no_level(spark, tmp_path):
+    feed = table(spark, [*minute_readings([50, 51]), reading(0, 50, None, 9)], "readings")
+    upload = f"timestamp,site,LAeq_dB,LAmax_dB\n{at(0)},A,53,60\n{at(1)},A,54,60\nmade-up junk"
+    files = table(spark, [(4, "card.csv", at(9), upload)], "logger_files")
+    lines = [(1, str(at(0)), "A", "57", "61", "OK"), (2, str(at(1)), "A", "57", "61", "MISSING")]
+    sources = feed, files, table(spark, lines, "csv_rows")
+    assert_rows(
+        consolidate_sources(*sources, tmp_path, ("export", "upload", "feed")),
+        [("A", at(0), 57, 61, "export", 1, 3, 7), ("A", at(1), 54, 60, "upload", 4, 3, 3)],
+    )
+    quarantine = spark.read.parquet(str(tmp_path / "quarantine")).where("raw_text IS NOT NULL")
+    assert_rows(
+        quarantine.drop("raw_text"), [("feed", 9, None, "NO_SITE"), ("upload", 4, 4, "BAD_TIME")]
+    )
+
+
 def test_daily_metrics_match_everything_loaded_so_far(spark, awkward_dir, tmp_path):
     raw = inputs.raw(spark, awkward_dir)
-    store = DailyMetricsStore(spark, str(tmp_path))
+    store = DailyMetricsStore(spark, str(tmp_path), compact_every=2)
     load_no = F.pmod("reading_id", F.lit(3))
     for number in range(3):
         store.load(raw.where(load_no == number), number)
