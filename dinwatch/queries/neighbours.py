@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from dinwatch.operators import neighbours
+from dinwatch.operators import noise_map as maps
 from dinwatch.queries import inputs
+from dinwatch.queries.cleaning import USABLE_READINGS_SQL
 from dinwatch.queries.detection import DETECT_EVENTS_SQL
 from dinwatch.queries.metrics import RESAMPLE_TO_MINUTES_SQL
 
@@ -72,3 +74,26 @@ SELECT r.site, r.start_time, first(m.site ORDER BY m.start_time, m.site) AS inci
        count(DISTINCT m.site) AS n_sites, max(m.laeq_peak) AS incident_peak_db
 FROM reach r JOIN members m ON m.site = other_site AND m.start_time = other_start GROUP BY ALL
 """
+
+
+def noise_map(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each month's level on a 100-metre map grid, estimated from the sites nearby."""
+    return maps.noise_map(inputs.usable(spark, data_dir), inputs.sites(spark, data_dir))
+
+
+NOISE_MAP_SQL = f"""
+WITH levels AS (
+    SELECT site, date_trunc('month', ts)::DATE AS month_start, avg(laeq_db) AS level
+    FROM ({USABLE_READINGS_SQL}) GROUP BY ALL
+), placed AS MATERIALIZED (
+    SELECT * FROM sites WHERE abs(x_m) <= 1e9 AND abs(y_m) <= 1e9
+), reached AS (
+    SELECT site, (round(x_m / 100)::BIGINT + east) * 100 AS point_x_m,
+           (round(y_m / 100)::BIGINT + north) * 100 AS point_y_m,
+           sqrt((point_x_m - x_m) ** 2 + (point_y_m - y_m) ** 2) AS distance,
+           1 / greatest(distance ** 2, 1) AS weight
+    FROM placed, range(-6, 7) e(east), range(-6, 7) n(north))
+SELECT month_start, point_x_m, point_y_m, count(*) AS n_sites, min(distance) AS nearest_m,
+       sum(weight * level) / sum(weight) AS level_db
+FROM levels JOIN reached USING (site) WHERE distance <= 500 GROUP BY ALL
+"""

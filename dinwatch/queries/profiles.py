@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dinwatch.operators import districts, profiles, segmentation, sigma_clipping
+from dinwatch.operators import autocorrelation, districts, profiles, segmentation, sigma_clipping
 from dinwatch.queries import inputs
 from dinwatch.queries.cleaning import USABLE_READINGS_SQL
 
@@ -113,3 +113,9 @@ def sigma_clipped_background(spark: SparkSession, data_dir: str) -> DataFrame:
 def level_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each site's history split into periods of steady daily level."""
     return segmentation.level_shifts(inputs.usable(spark, data_dir))
+
+
+def level_autocorrelation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each site's level resembles itself from a minute to a day later."""
+    by_lag = autocorrelation.level_autocorrelation(inputs.grid(spark, data_dir))
+    return by_lag.withColumnRenamed("lag", "lag_min")

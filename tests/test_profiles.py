@@ -9,7 +9,8 @@ import pytest
 
 from dinwatch.operators.segmentation import level_shifts
 from dinwatch.operators.sigma_clipping import sigma_clipped_background
-from dinwatch.queries import inputs, profiles
+from dinwatch.plans import percentiles
+from dinwatch.queries import cleaning, inputs, profiles
 from tests.builders import START, at, by_site, minute_readings, reading, table
 from tests.comparing import assert_rows, data_dir
 
@@ -42,7 +43,8 @@ def test_sigma_clipping(spark, awkward_dir):
 
 
 @pytest.mark.parametrize("few_values", [True, False])
-def test_both_ways_of_sigma_clipping(spark, few_values):
+def test_both_ways_of_sigma_clipping(spark, monkeypatch, few_values):
+    monkeypatch.setattr(percentiles, "FEW_VALUES", 1)
     days = {
         "A": [50, 51] * 10 + [58, 70, 70, 100],
         "constant": [50.3] * 30,
@@ -53,6 +55,24 @@ def test_both_ways_of_sigma_clipping(spark, few_values):
     assert_rows(sigma_clipped_background(usable, few_values=few_values), clipped_one_by_one(usable))
 
 
+def test_autocorrelation_equals_that_of_all_pairs(spark, awkward_dir, tiny_blocks):
+    expected = []
+    clean = cleaning.clean_readings(spark, awkward_dir)
+    for site, rows in by_site(clean).items():
+        levels = np.array([row.laeq_db for row in rows], float)
+        is_present = ~np.isnan(levels)
+        if is_present.sum() > 30:
+            deviations = np.nan_to_num(levels - np.nanmean(levels))
+            varies = np.nanmin(levels) < np.nanmax(levels)
+            for lag in range(1, 1441):
+                if (n_pairs := (is_present[lag:] & is_present[:-lag]).sum()) >= 30:
+                    product = deviations[lag:] @ deviations[:-lag]
+                    share = product / (deviations @ deviations) if varies else None
+                    expected.append((site, lag, n_pairs, share))
+    assert max(row[1] for row in expected) == 1440
+    assert_rows(profiles.level_autocorrelation(spark, awkward_dir), expected)
+
+
 def test_the_daily_cycle_is_the_least_squares_fit(spark, awkward_dir):
     expected = []
     for site, rows in by_site(inputs.usable(spark, awkward_dir)).items():
