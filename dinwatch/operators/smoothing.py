@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from dinwatch.config import Columns
+from dinwatch.functions.levels import clamp
 from dinwatch.functions.times import HOUR, Width, floor_to, to_micros, width_micros
 from dinwatch.plans.slices import (
     SLICE,
@@ -46,7 +47,7 @@ def smooth_by_elapsed_time(
         return value * (1 - faded(previous, time)) * faded(time, era)
 
     def up_to_first_reading(slices: WindowSpec) -> dict[str, Column]:
-        """The sum of all contributions up to and including that of a slice's first reading."""
+        """The contributions up to and including a slice's first, and the levels before it."""
         previous = F.coalesce(F.lag("_last").over(slices), F.col("_first") - era_width)
         own = contribution(F.col("_level"), F.col("_first"), previous)
         frames = (
@@ -55,15 +56,20 @@ def smooth_by_elapsed_time(
         )
         total = F.sum(own + F.col("_rest"))
         this_era, last_era = (F.nvl(total.over(frame), F.lit(0.0)) for frame in frames)
-        return {"_opening": last_era * 0.5 ** (era_width / half) + this_era + own}
+        return {
+            "_opening": last_era * 0.5 ** (era_width / half) + this_era + own,
+            "_lowest_before": F.min("_lowest").over(earlier_rows(slices)),
+            "_highest_before": F.max("_highest").over(earlier_rows(slices)),
+        }
 
     within = Window.partitionBy(SLICE, site).orderBy(columns.time)
+    so_far = {"_sum": F.sum("_added"), "_lowest": F.min(level), "_highest": F.max(level)}
     rows = (
         slice_by_time(usable, columns.time, slice_width)
         .withColumn("_now", to_micros(columns.time))
         .withColumn("_era", floor_to(now, era_width))
         .withColumn("_added", F.nvl(contribution(level, now, F.lag(now).over(within)), F.lit(0.0)))
-        .withColumn("_sum", F.sum("_added").over(rows_so_far(within)))
+        .withColumns({name: value.over(rows_so_far(within)) for name, value in so_far.items()})
     )
     summary = {
         "_era": F.min(era),
@@ -71,8 +77,12 @@ def smooth_by_elapsed_time(
         "_last": F.max(now),
         "_level": F.min_by(level, now),
         "_rest": F.sum("_added"),
+        "_lowest": F.min(level),
+        "_highest": F.max(level),
     }
-    smoothed = (F.col("_opening") + F.col("_sum")) * faded(era, now)
+    # Rounding must not carry the result outside the levels so far, or away from a first reading.
+    bounds = F.least("_lowest", "_lowest_before"), F.greatest("_highest", "_highest_before")
+    smoothed = clamp((F.col("_opening") + F.col("_sum")) * faded(era, now), *bounds)
     return carry_across(rows, [site], summary, up_to_first_reading).select(
         *own_columns(usable), smoothed.alias("smoothed_db")
     )
