@@ -10,11 +10,6 @@ from dinwatch.queries import inputs
 from dinwatch.queries.cleaning import clean_readings
 
 
-def synthesize_readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A day of raw minute readings for every site in the register, for load tests."""
-    return synthetic.synthesize_readings(inputs.sites(spark, data_dir))
-
-
 def inject_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean series with rising bursts added, to see which of them a detector finds."""
     return synthetic.inject_bursts(clean_readings(spark, data_dir))
