@@ -18,6 +18,7 @@ from dinwatch.llm.words import bounds_of, owners_of
 LEAST_PROBABILITY = 1e-9
 LONGEST_RUN = 64
 _SCALE_PER_BYTE = LEAST_PROBABILITY**-0.5
+_MODELS_AT_ONCE = 8
 
 
 @dataclass(frozen=True)
@@ -85,9 +86,13 @@ class Lattice:
 
     def log_likelihoods(self, probabilities: np.ndarray) -> np.ndarray:
         """Per word and column of piece probabilities, the log of the sum over all segmentations."""
-        totals = self._forward(self._scaled(probabilities))[self._finals]
-        per_run = np.log(totals) - self._lengths[:, None] * np.log(_SCALE_PER_BYTE)
-        return np.column_stack([np.bincount(self._word_of, c, self._n_words) for c in per_run.T])
+        per_word = []
+        for first in range(0, probabilities.shape[1], _MODELS_AT_ONCE):
+            weights = self._scaled(probabilities[:, first : first + _MODELS_AT_ONCE])
+            totals = self._forward(weights)[self._finals]
+            per_run = np.log(totals) - self._lengths[:, None] * np.log(_SCALE_PER_BYTE)
+            per_word += [np.bincount(self._word_of, logs, self._n_words) for logs in per_run.T]
+        return np.column_stack(per_word)
 
     def expected_counts(self, probabilities: np.ndarray, repeats: np.ndarray) -> np.ndarray:
         """How often each piece is expected in the words, each taken so often, under one model."""

@@ -41,7 +41,7 @@ def model(spark):
 
 def test_the_forward_sum_covers_every_segmentation():
     trie = PieceTrie.of(PIECES)
-    chances = np.random.default_rng(0).dirichlet(np.ones(len(trie.lengths)), 2).T
+    chances = np.random.default_rng(0).dirichlet(np.ones(len(trie.lengths)), 11).T
     expected = [
         [sum(math.prod(column[cut]) for cut in segmentations(word)) for column in chances.T]
         for word in WORDS
