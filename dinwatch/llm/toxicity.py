@@ -25,7 +25,6 @@ from dinwatch.llm.words import (
     Words,
     bounds_of,
     hash_strings,
-    owners_of,
     per_text,
     scramble,
     split_words,

@@ -47,8 +47,8 @@ def test_escaping_is_reversible_and_leaves_other_text_alone(spark):
 def test_everything_can_be_read_back(spark):
     rows = [tuple(row.values()) for row in sample_rows("conversations")]
     rows += [(-1, n, ["assistant", tricky(-n)][n % 2], tricky(n)) for n in range(300)]
-    rows += [(-2, None, "assistant", None), (-2, 1, None, "b"), (-2, 1, "user", ""), (-3, 0, "", "")]
-    rows += [(None, 0, "assistant", "long " * 100_000)] * 2
+    rows += [(-2, None, "assistant", None), (-2, 1, None, "b"), (-2, 1, "user", "")]
+    rows += [(-3, 0, "", "")] + [(None, 0, "assistant", "long " * 100_000)] * 2
     expected = {}
     for conv_id in {row[0] for row in rows}:
         own = [(n is None, n, role or "", text or "") for c, n, role, text in rows if c == conv_id]

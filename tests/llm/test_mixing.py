@@ -5,14 +5,7 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from dinwatch.llm.mixing import (
-    Mix,
-    cyclic_weights,
-    mix_sources,
-    named_weights,
-    plan_mix,
-    source_targets,
-)
+from dinwatch.llm.mixing import Mix, mix_sources, named_weights, plan_mix, source_targets
 from dinwatch.llm.queries import TRAINING_MIX, source_mix
 from tests.builders import table
 from tests.llm.corpora import SAMPLE_DIR, runs_python, sample_rows, with_clashing_columns

@@ -13,8 +13,12 @@ from tests.builders import table
 from tests.llm.corpora import DOCUMENTS, runs_python, sample_rows, with_clashing_columns
 
 OWNED = "doc_id long, text string, repo string, account string"
-ASSIGNMENT = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
-PLAIN_RULES = (("assign", ASSIGNMENT, 2, 6), ("access", "AKIA[A-Z0-9]+", 0, 20), ("hex", "[0-9a-f]+", 0, 24))
+ASSIGN = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
+PLAIN_RULES = (
+    ("assign", ASSIGN, 2, 6),
+    ("access", "AKIA[A-Z0-9]+", 0, 20),
+    ("hex", "[0-9a-f]+", 0, 24),
+)
 FRAGMENTS = [
     *("token", "Api_Key", "PASSWD", "ſecret", "=", "=", ": ", " ", '"', "'", "\n", "😀", "abc", "x"),
     *("AKIA", "AKIA" + "Q7" * 7, "Z", "0f1e2d3c4b5a", "0f1e2d3c4b5a69788796a5b"),

@@ -46,7 +46,7 @@ def test_slices_keep_every_text_whole(monkeypatch):
 
 def test_running_totals_of_every_length(spark):
     arrays = [list(range(3, 3 + size)) for size in range(20)]
-    rows = table(spark, [(values,) for values in arrays], "v array<int>").select(running(F.col("v")))
+    rows = table(spark, zip(arrays), "v array<int>").select(running(F.col("v")))
     assert [row[0] for row in rows.collect()] == [list(accumulate(values)) for values in arrays]
 
 
