@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dinwatch.plans.lineage import checkpoint
+from dinwatch.plans.lineage import packed_checkpoint
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -15,12 +15,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
     hash per pass shrinks even a long chain by a constant factor, so the number of passes is
     logarithmic, and finished components drop out at once.
     """
-    edges = checkpoint(edges.select("a", "b"))
+    edges = packed_checkpoint(edges.select("a", "b"))
     merges = []
     while not edges.isEmpty():
-        merge = checkpoint(_lowest_neighbours(edges, seed=len(merges)))
+        merge = packed_checkpoint(_lowest_neighbours(edges, seed=len(merges)))
         merges.append(merge)
-        edges = checkpoint(_contract(edges, merge))
+        edges = packed_checkpoint(_contract(edges, merge))
     if not merges:
         return edges.toDF("node", "component")
 

@@ -10,9 +10,10 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dinwatch.sources.folders import child, file_system
+from dinwatch.sources.folders import bytes_in, child, file_system
 
 _SETTING = "spark.checkpoint.dir"
+_SMALLEST_TASK_BYTES = 4 * 2**20
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -42,6 +43,17 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def packed_checkpoint(rows: DataFrame) -> DataFrame:
+    """Like ``checkpoint``, with tiny partitions read back together as Spark does for small files.
+
+    The tables of an iterative job shrink, and would otherwise keep all their nearly empty tasks.
+    """
+    spark, saved = rows.sparkSession, checkpoint(rows)
+    folder = saved._jdf.queryExecution().logical().rdd().getCheckpointFile().get()
+    tasks = bytes_in(spark, folder) // _SMALLEST_TASK_BYTES
+    return saved.coalesce(max(tasks, spark.sparkContext.defaultParallelism))
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Hold rows on the executors, in their order, for a block that writes them several ways.

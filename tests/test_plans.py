@@ -17,7 +17,7 @@ from dinwatch.plans.actions import run_together
 from dinwatch.plans.blocks import BLOCK_SIZE
 from dinwatch.plans.components import connected_components
 from dinwatch.plans.intervals import explode_range
-from dinwatch.plans.lineage import scratch_folder, shared_folder, staged
+from dinwatch.plans.lineage import packed_checkpoint, scratch_folder, shared_folder, staged
 from dinwatch.plans.lookups import broadcast_if_small, join_lookup
 from dinwatch.plans.numbering import with_row_numbers
 from dinwatch.plans.percentiles import aggregate_with_percentiles, has_few_values, split_by_variety
@@ -132,6 +132,12 @@ def test_a_staged_table_removes_only_itself(spark):
     assert neighbour.exists() and not part.parent.exists()
 
 
+def test_a_small_checkpoint_is_read_by_few_tasks(spark):
+    saved = packed_checkpoint(spark.range(100, numPartitions=40))
+    assert saved.rdd.getNumPartitions() <= spark.sparkContext.defaultParallelism
+    assert saved.count() == 100
+
+
 def test_no_group_grows_with_copies_or_density(spark):
     number = F.col("id")
     times = {"copies": F.lit(0), "dense": number * 20_000, "long": number * MINUTE}
