@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dinwatch.plans.lineage import checkpoint
+from dinwatch.plans.lineage import packed_checkpoint
 
 BROADCAST_BYTES = 16 * 2**20
 
@@ -19,7 +19,7 @@ def measured(lookup: DataFrame, extra_bytes: Column | int = 0) -> DataFrame:
     saved table it is then a plain input of the join, which lets Spark split the join's hot keys;
     Spark cannot do that for a join that reads straight from an aggregate.
     """
-    lookup = checkpoint(lookup)
+    lookup = packed_checkpoint(lookup)
     row_bytes = F.lit(_BYTES_PER_COLUMN * len(lookup.columns)) + extra_bytes
     size = lookup.agg(F.sum(row_bytes)).first()[0] or 0
     return F.broadcast(lookup) if size <= BROADCAST_BYTES else lookup.hint("merge")

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from dinwatch.llm.columns import bind, document_key, record, spare_name, whole_text
 from dinwatch.llm.joins import measured
-from dinwatch.plans.lineage import checkpoint, staged
+from dinwatch.plans.lineage import packed_checkpoint, staged
 
 _TWO_LINES_WITH_CONTENT = r"\S[^\S\n]*+\n\s*+\S"
 
@@ -105,7 +105,7 @@ def _later_occurrences(docs: DataFrame, chunking: Chunking) -> DataFrame:
 
     with staged(nominated) as suspects:
         occurrence = F.struct("document", "place")
-        firsts = checkpoint(suspects.groupBy("chunk").agg(F.min(occurrence).alias("first")))
+        firsts = packed_checkpoint(suspects.groupBy("chunk").agg(F.min(occurrence).alias("first")))
         firsts = firsts.where(F.col("chunk").rlike(_TWO_LINES_WITH_CONTENT))
         later = suspects.join(firsts, "chunk").where(occurrence != F.col("first"))
         removals = record(

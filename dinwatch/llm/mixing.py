@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from dinwatch.functions.draws import Draws
 from dinwatch.llm.columns import spare_name, whole_text
-from dinwatch.plans.lineage import checkpoint
+from dinwatch.plans.lineage import packed_checkpoint
 from dinwatch.plans.lookups import join_lookup
 from dinwatch.plans.numbering import with_row_numbers
 
@@ -86,8 +86,8 @@ def source_targets(docs: DataFrame, mix: Mix, size: Column | None = None) -> Dat
     ``size`` measures a document, by default in words. A source without any size has the rate 0.
     """
     size = word_count() if size is None else F.coalesce(size, F.lit(0))
-    sizes = checkpoint(docs.groupBy("source").agg(F.sum(size).alias("source_size")))
-    sources = checkpoint(mix.weigh(sizes))
+    sizes = packed_checkpoint(docs.groupBy("source").agg(F.sum(size).alias("source_size")))
+    sources = packed_checkpoint(mix.weigh(sizes))
     supply = F.col("source_size") * float(mix.max_repeats)
     target = F.least(supply, F.col("weight") * _size_per_weight(sources, supply, mix.volume))
     rate = F.coalesce(F.try_divide(target, F.col("source_size")), F.lit(0.0))

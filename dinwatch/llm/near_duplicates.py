@@ -23,7 +23,7 @@ from dinwatch.llm.columns import document_key, spare_name, text_digest, whole_te
 from dinwatch.llm.joins import all_tiles, deal_into_tiles, measured, pair_tiles
 from dinwatch.llm.words import bounds_of, decoded, per_text
 from dinwatch.plans.components import connected_components
-from dinwatch.plans.lineage import checkpoint, staged
+from dinwatch.plans.lineage import packed_checkpoint, staged
 
 # A text weighs its characters and this many more, which bounds the number of texts in a tile.
 _CHARS_PER_TEXT = 500
@@ -89,7 +89,7 @@ def _classified(docs: DataFrame, similarity: Similarity) -> DataFrame:
     )
     with staged(signed) as saved:
         classes = connected_components(_links(docs, _circles(saved), similarity))
-        members = checkpoint(
+        members = packed_checkpoint(
             saved.select("document", F.col("document.digest").alias("node"))
             .join(measured(classes), "node", "left")
             .select("document", F.coalesce("component", "node").alias("class"))
@@ -127,10 +127,11 @@ def _circles(signed: DataFrame) -> DataFrame:
     entries = texts.distinct().select("member", "weight", F.explode("buckets").alias("bucket"))
     shared = measured(entries.groupBy("bucket").count().where(F.col("count") > 1))
     company = F.sum("count").over(Window.partitionBy("member"))
-    seats = checkpoint(entries.join(shared, "bucket").withColumn("count", company))
+    seats = packed_checkpoint(entries.join(shared, "bucket").withColumn("count", company))
     most_central = F.max(F.struct("count", "member"))["member"]
     leaders = measured(seats.groupBy("bucket").agg(most_central.alias("leader")))
-    return checkpoint(seats.join(leaders, "bucket").select("leader", "member", "weight").distinct())
+    followers = seats.join(leaders, "bucket").select("leader", "member", "weight")
+    return packed_checkpoint(followers.distinct())
 
 
 def _links(docs: DataFrame, circles: DataFrame, similarity: Similarity) -> DataFrame:
@@ -142,15 +143,15 @@ def _links(docs: DataFrame, circles: DataFrame, similarity: Similarity) -> DataF
     seats = tiled.withColumn("tile", F.explode(own_tiles))
 
     keyed = docs.select(F.xxhash64(text_digest()).alias("member"), whole_text().alias("text"))
-    wanted = keyed.join(measured(circles.select("member").distinct()), "member", "left_semi")
+    wanted = keyed.join(measured(circles.select("member")), "member", "left_semi")
     with staged(wanted.distinct().withColumn("a", text_digest())) as texts:
-        verified = checkpoint(_verify(texts, seats, ["leader", "tile"], similarity))
+        verified = packed_checkpoint(_verify(texts, seats, ["leader", "tile"], similarity))
         in_heavy_circles = verified.where((F.col("n_tiles") > 1) & ~is_leader).drop("a", "b")
         if not in_heavy_circles.where(~F.col("reaches_leader")).isEmpty():
             cells = pair_tiles(in_heavy_circles, ~F.col("reaches_leader"), *tiling)
             across = _verify(texts, cells, ["leader", "tile", "probe_tile"], similarity)
             verified = verified.union(across)
-        return checkpoint(verified.where(F.col("a") != F.col("b")).select("a", "b").distinct())
+        return packed_checkpoint(verified.where(F.col("a") != F.col("b")).select("a", "b"))
 
 
 def _tile_capacity(circles: DataFrame, similarity: Similarity) -> int:
