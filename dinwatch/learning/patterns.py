@@ -9,13 +9,13 @@ day, at a site, or both.
 from __future__ import annotations
 
 import math
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dinwatch.functions.levels import clamp, comparable
-from dinwatch.functions.times import HOUR, MINUTE, date_of, day_angle, micros_between
+from dinwatch.functions.times import HOUR, MINUTE, date_of, day_angle, floor_to, micros_between
 from dinwatch.plans.intervals import join_points_to_intervals
 from dinwatch.plans.latest import latest_per_key
 from dinwatch.plans.lineage import checkpoint
@@ -24,9 +24,10 @@ _PARTS = tuple(f"part_{index}" for index in range(4))
 # How far below the loudest part a part may lie and still count as high or middle, rather than low.
 _HIGH_WITHIN_DB = 2.5
 _MIDDLE_WITHIN_DB = 6.0
-# A slot is half an hour of the day. One begins every quarter, so each event is in two.
-_QUARTERS = 96
-_EVEN_SLOT_SHARE = 2 / _QUARTERS
+# The minutes in a slot of the day: wide ones for a round, narrow ones for a timer. Slots of one
+# width overlap by half, so each event is in two.
+_SLOT_WIDTHS = (30, 4)
+_MINUTES_PER_DAY = 1440
 # The chance, at most, that events without any pattern give one.
 _FALSE_ALARM = 0.05
 
@@ -71,16 +72,19 @@ def recurring_event_patterns(
 
 
 def _gatherings(contours: DataFrame, min_lift: float) -> DataFrame:
-    """The events whose shape gathers where they are, each under its most surprising ``pattern``."""
+    """The events whose shape gathers where they are, each under one ``pattern``.
+
+    Of several, a wide slot comes before a narrow one and that before a site.
+    """
     n_events = max(contours.count(), 1)
-    quarter = F.hour("start_time") * 4 + F.floor(F.minute("start_time") / 15)
-    slotted = contours.withColumn("slot", F.explode(F.array(quarter, (quarter + 1) % _QUARTERS)))
+    slotted = contours.withColumn("slot", F.explode(_slots()))
 
     # Both tables are bounded by the numbers of shapes and slots.
     shape_shares = contours.groupBy("shape").agg((F.count("*") / n_events).alias("share"))
     in_slot, of_shape = (F.sum("count").over(Window.partitionBy(key)) for key in ("slot", "shape"))
-    of_other_shapes = F.try_divide(in_slot - F.col("count"), n_events - of_shape / 2)
-    by_chance = F.greatest(of_other_shapes, F.lit(_EVEN_SLOT_SHARE))
+    n_of_shape = of_shape / (2 * len(_SLOT_WIDTHS))
+    of_other_shapes = F.try_divide(in_slot - F.col("count"), n_events - n_of_shape)
+    by_chance = F.greatest(of_other_shapes, F.col("slot.width") / _MINUTES_PER_DAY)
     slot_shares = slotted.groupBy("shape", "slot").count().withColumn("share", by_chance)
 
     def surprising(rows: DataFrame, among: list[str], by: str, shares: DataFrame) -> DataFrame:
@@ -100,16 +104,28 @@ def _gatherings(contours: DataFrame, min_lift: float) -> DataFrame:
         )
         return rows.join(cells.select(*cell, "surprise"), cell)
 
-    slot = F.col("slot")
-    timed = F.format_string("%s around %02d:%02d", "shape", F.floor(slot / 4), slot % 4 * 15)
+    middle = F.col("slot.middle")
+    timed = F.format_string("%s around %02d:%02d", "shape", F.floor(middle / 60), middle % 60)
     placed = F.concat("shape", F.lit(" at "), "site")
     findings = [
         surprising(slotted, ["shape"], "slot", slot_shares).withColumn("pattern", timed),
         surprising(slotted, ["shape", "site"], "slot", slot_shares).withColumn("pattern", timed),
         surprising(contours, ["site"], "shape", shape_shares).withColumn("pattern", placed),
     ]
-    found = reduce(DataFrame.unionByName, [finding.drop("slot") for finding in findings])
-    return latest_per_key(found, ["site", "start_time"], ["surprise", "pattern"])
+    found = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), findings)
+    found = found.withColumn("width", F.col("slot.width")).drop("slot")
+    return latest_per_key(found, ["site", "start_time"], ["width", "surprise", "pattern"])
+
+
+def _slots() -> Column:
+    """The slots in which an event starts: their ``width`` and ``middle`` minute of the day."""
+    minute = F.hour("start_time") * 60 + F.minute("start_time")
+
+    def slot(width: int, later: int) -> Column:
+        middle = (floor_to(minute, width // 2) + later) % _MINUTES_PER_DAY
+        return F.struct(F.lit(width).alias("width"), middle.alias("middle"))
+
+    return F.array(*(slot(width, later) for width in _SLOT_WIDTHS for later in (0, width // 2)))
 
 
 def _contours(events: DataFrame, usable: DataFrame) -> DataFrame:

@@ -310,8 +310,11 @@ def test_planted_patterns_stand_out_from_thousands_of_random_events(spark):
     )
 
 
-def test_few_of_the_networks_sounds_are_patterns(spark, folder):
+def test_the_two_hourly_sound_of_the_permanent_station_is_found(spark):
+    folder = data_dir("sf0.1")
     rows = models.recurring_event_patterns(spark, folder).toArrow().to_pandas()
     assert not rows.duplicated(["site", "start_time"]).any()
     assert (rows.groupby("pattern").site.transform("size") == rows.n_occurrences).all()
-    assert (rows.misfit_db <= 1.5).all() and len(rows) < inputs.events(spark, folder).count() / 10
+    is_on_time = (rows.start_time.dt.hour % 2 == 1) & (rows.start_time.dt.minute >= 58)
+    assert len(rows) > 100 and ((rows.site == "P1") & is_on_time).mean() > 0.8
+    assert rows.punctuality.min() > 0.99 and rows.misfit_db.mean() < 2
