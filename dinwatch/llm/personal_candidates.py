@@ -90,6 +90,7 @@ GENERATORS = (
         rf"(?<!{_MAILBOX}){_MAILBOX}++{_AT}[A-Za-z0-9-]++(?:{_DOT}[A-Za-z0-9-]++)++",
         hint=r"[\[(](?i:at)",
     ),
+    Generator("card", r"(?<![0-9])[0-9]{13,19}(?![0-9])", hint="[0-9]{13}"),
     Generator("ip", r"(?<![\w:])\p{XDigit}{1,4}(?:::?\p{XDigit}{1,4}){2,7}(?![\w:])", hint=":"),
     Generator("phone", r"\(?[0-9]++(?:(?:\) ?|[ ./-])[0-9]++)*+", "[0-9]", _has_digits(7, 13)),
     Generator("ssn", r"(?<![0-9])[0-9]{3}[ -][0-9]{2}[ -][0-9]{4}(?![0-9])", hint="[0-9][ -][0-9]"),

@@ -44,6 +44,7 @@ FORMS = (
     Form(None, 0.3, ("999 999 999", "9.9999999", "99.999.999 eur", "9999999999999999 bytes")),
     Form(None, 0.3, ("99 99 999 9 99 999", "9 9 9 9 9 9 9", "1999 2099", "978-9-999-99999-9")),
     Form(None, 0.1, ("hhha9999999999fhhh", "hhc9999999999999999e", "hhhe9999999", "99999999bh")),
+    Form(None, 0.1, ("hhc379999999999999dhh", "xx4999999999999999", "999999999999999ahh")),
     Form(None, 0.3, ("0.9999999999999999", "#9999999999", "99.0.9999.999", "9.999.999.999 km")),
     Form(None, 1.0, ("9999999999999999", "999-999-9999", "999-99-9999", "AB99 9999 9999 9999")),
 )

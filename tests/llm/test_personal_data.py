@@ -94,6 +94,7 @@ def test_context_decides_between_look_alikes(spark, model):
         "Please call 2025550147 today": "Please call [PHONE] today",
         "Your order 2025550147 has left": None,
         "It was 6625883203433323 again": "It was [CARD] again",
+        "Both 6625883203433323 4111111111111111": "Both [CARD] [CARD]",
         "Tracking 6625883203433323 again": None,
         "Try (202) 555-0147, or +1 (202) 555-0148.": "Try [PHONE], or [PHONE].",
         "jo [at] example [dot] org or jo@example.org": "[EMAIL] or [EMAIL]",
