@@ -31,6 +31,7 @@ MAX_LANGUAGES = 256
 _DEFAULT_VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 # Every language has a little of all the others in it, so that a quotation cannot rule it out.
 _POOLED_SHARE, _UNIFORM_SHARE = 0.01, 0.001
+_UNKNOWN_ODDS = 1e-6
 _DIGIT = re.compile(r"\d")
 
 
@@ -43,15 +44,19 @@ class LanguageModel:
     log_priors: np.ndarray
     probabilities: np.ndarray
 
-    def posteriors(self, texts: list[str]) -> np.ndarray:
-        """For each text, the probability of each language."""
+    def log_posteriors(self, texts: list[str]) -> np.ndarray:
+        """For each text, the log of the probability of each language.
+
+        What is left over belongs to an unknown language, in which all pieces are equally likely.
+        """
         words = split_words(texts)
-        per_word = Lattice(_spellings(words), self.trie).log_likelihoods(self.probabilities)
+        unknown = np.full(len(self.probabilities), 1 / len(self.probabilities), np.float32)
+        models = np.column_stack([self.probabilities, unknown])
+        per_word = Lattice(_spellings(words), self.trie).log_likelihoods(models)
         owners = words.owners
         sums = [np.bincount(owners, column[words.ids], len(texts)) for column in per_word.T.copy()]
-        scores = np.column_stack(sums) + self.log_priors
-        odds = np.exp(scores - scores.max(axis=1, keepdims=True))
-        return odds / odds.sum(axis=1, keepdims=True)
+        scores = np.column_stack(sums) + np.append(self.log_priors, np.log(_UNKNOWN_ODDS))
+        return scores[:, :-1] - np.logaddexp.reduce(scores, axis=1, keepdims=True)
 
 
 def fit_language_model(
@@ -83,7 +88,8 @@ def fit_language_model(
         with staged(word_counts) as saved:
             for _ in range(passes):
                 probabilities = _smoothed(_expected_counts(saved, trie, probabilities))
-    return LanguageModel(trie, tuple(sizes), np.log(list(sizes.values())), probabilities)
+    log_priors = np.log([size / sum(sizes.values()) for size in sizes.values()])
+    return LanguageModel(trie, tuple(sizes), log_priors, probabilities)
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -91,17 +97,17 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     Each row is judged by its text alone. A text without a letter, null and empty included, gets
     ``und`` and 0, as does every text if the model knows no language. Of equally likely languages
-    the first by name wins.
+    the first by name wins. A text that is unlike them all gets the closest, with a score near 0.
     """
     if not model.languages:
         return docs.withColumns({"lang_pred": F.lit(UNDETERMINED), "score": F.lit(0.0)})
 
     def predict(texts: list[str]) -> pa.Array:
-        posteriors = model.posteriors(texts)
+        logs = model.log_posteriors(texts)
         has_letter = np.array([any(map(str.isalpha, text)) for text in texts])
-        likeliest = np.array(model.languages, object)[posteriors.argmax(axis=1)]
+        likeliest = np.array(model.languages, object)[logs.argmax(axis=1)]
         languages = pa.array(np.where(has_letter, likeliest, UNDETERMINED), pa.string())
-        scores = pa.array(posteriors.max(axis=1) * has_letter)
+        scores = pa.array(np.exp(logs.max(axis=1)) * has_letter)
         return pa.StructArray.from_arrays([languages, scores], ["language", "score"])
 
     guess = per_text(predict, "language string, score double")(whole_text())

@@ -84,7 +84,14 @@ def test_odd_rows(spark, model):
 
 def test_a_tie_goes_to_the_first_name(spark, model):
     row = identify_languages(texts_table(spark, [(1, "x1")]), model).first()
-    assert (row.lang_pred, row.score) == ("de", pytest.approx(1 / 3))
+    assert (row.lang_pred, row.score) == ("de", pytest.approx(1 / 3, abs=1e-5))
+
+
+def test_a_language_that_was_not_learned_is_rejected(spark, model):
+    docs = texts_table(spark, [(1, "Καλημέρα σας, τι κάνετε σήμερα; " * 50)])
+    row = identify_languages(docs, model).first()
+    assert row.lang_pred in SYLLABLES and row.score < 0.01
+    assert keep_identified(docs, model).isEmpty()
 
 
 def test_without_labels_no_language_is_named(spark):
