@@ -128,7 +128,8 @@ def test_a_stage_does_not_start_from_an_unfinished_table(spark, tmp_path):
 )
 def test_empty_input_gives_empty_tables(spark, tmp_path, text):
     (tmp_path / "raw.csv").write_text(text)
-    assert run_all_stages(spark, tmp_path / "raw.csv", tmp_path / "out") == RunReport(*[0] * 6)
+    report = run_all_stages(spark, tmp_path / "raw.csv", tmp_path / "out")
+    assert report == RunReport(0, 0, 0, 0, n_rejected=text.count("?"), n_superseded=0)
     assert all(len(lines) == 1 for lines in saved_text(tmp_path / "out").values())
     assert site_report(spark, tmp_path / "out").isEmpty()
 

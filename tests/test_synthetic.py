@@ -38,7 +38,7 @@ def test_readings_do_not_depend_on_partitioning_or_other_sites(sites):
 
 def test_every_registered_site_gets_a_day_with_events(spark):
     folder = data_dir("sf0.001")
-    readings = synthetic.synthesize_readings(spark, folder)
+    readings = synthesize_readings(inputs.sites(spark, folder))
     n_sites = inputs.sites(spark, folder).count()
     assert readings.count() == 1440 * n_sites
     assert readings.where("laeq_db <> round(laeq_db, 1)").isEmpty()
