@@ -36,6 +36,9 @@ _SHORTEST_STEM, _LONGEST_STEM = 3, 8
 _SENTENCE_ENDS = [ord(mark) for mark in ".!?\n。！？"]
 # A cue's G statistic must be one that chance gives to fewer than one term in a thousand.
 _LEAST_EVIDENCE = 10.0
+# In a large sample even everyday words pass that, so a cue must also be this many times as common
+# among toxic texts as among clean ones.
+_LEAST_LIFT = 2.0
 _DESCRIPTION = "n_sentences long, hits array<struct<sentence: long, cue: long>>"
 _VERDICT = "score double, sentences array<struct<start: long, end: long, score: double>>"
 
@@ -135,12 +138,13 @@ def _terms(vocabulary: list[str]) -> np.ndarray:
 
 
 def _instances(words: Words, sentences: np.ndarray, cues: pd.Index) -> Instances:
-    """The sentences as instances whose bags are the texts."""
+    """The sentences as instances whose bags are the texts. A word counts once per sentence."""
     terms = _terms(words.vocabulary)
     cue_of = cues.get_indexer(terms.ravel()).reshape(terms.shape)
     places = np.flatnonzero((cue_of >= 0).any(axis=1)[words.ids])
-    found = cue_of[words.ids[places]]
     sentence = np.searchsorted(sentences, places, "right") - 1
+    sentence, word = np.divmod(np.unique(sentence * len(terms) + words.ids[places]), len(terms))
+    found = cue_of[word]
     hits = (sentence[:, None] * len(cues) + found)[found >= 0]
     text_of = np.searchsorted(words.bounds, sentences[:-1], "right") - 1
     return Instances(text_of, np.ones(len(text_of)), *np.divmod(hits, max(len(cues), 1)))
@@ -182,7 +186,8 @@ def _strongest_cues(sample: DataFrame, toxic_share: float, max_cues: int) -> pd.
         return F.when(seen > 0, seen * F.log(F.try_divide(seen, texts * share))).otherwise(0.0)
 
     evidence = 2 * (surprise(toxic, toxic_share) + surprise(texts - toxic, 1 - toxic_share))
-    telling = counts.where((toxic > texts * toxic_share) & (evidence >= _LEAST_EVIDENCE))
+    is_typical = toxic * (1 - toxic_share) >= (texts - toxic) * toxic_share * _LEAST_LIFT
+    telling = counts.where(is_typical & (evidence >= _LEAST_EVIDENCE))
     strongest = telling.orderBy(evidence.desc(), "term").limit(max_cues).collect()
     return pd.Index([row.term for row in strongest], np.int64)
 

@@ -50,6 +50,11 @@ def test_sentences_combine_by_a_noisy_or(model):
     assert whole == pytest.approx(1 - (1 - leak) * all_clean)
 
 
+def test_a_stammered_word_counts_once(model):
+    once, often = model.judge(["gru", "gru " * 50]).field("score").to_pylist()
+    assert once == often
+
+
 def test_texts_without_words_score_next_to_nothing(spark, model):
     docs = texts_table(spark, [(1, None), (1, None), (2, ""), (3, "?!")])
     rows = score_toxicity(docs, model).collect()
