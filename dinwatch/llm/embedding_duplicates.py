@@ -14,7 +14,7 @@ from dinwatch.llm.joins import deal_into_tiles, measured, pair_tiles
 from dinwatch.llm.nn_descent import Descent, neighbour_graph
 from dinwatch.llm.vectors import by_length, comparable_vectors, unit_rows
 from dinwatch.plans.components import connected_components
-from dinwatch.plans.lineage import checkpoint
+from dinwatch.plans.lineage import packed_checkpoint
 
 TILE_VECTORS = 2000
 
@@ -35,7 +35,7 @@ def embedding_duplicates(embeddings: DataFrame, descent: Descent) -> DataFrame:
     graph = neighbour_graph(comparable_vectors(embeddings), descent)
     links = graph.lists.where(F.col("is_link") & (F.col("node") < F.col("neighbour")))
     components = connected_components(links.select("node", "neighbour").toDF("a", "b"))
-    linked = checkpoint(graph.nodes.join(components, "node"))
+    linked = packed_checkpoint(graph.nodes.join(components, "node"))
     summaries = linked.groupBy("component").agg(
         F.min("node").alias("component_id"),
         (F.max("n_links") >= descent.crowded_links).alias("is_crowded"),
@@ -67,7 +67,7 @@ def _count_all_links(members: DataFrame, threshold: float) -> DataFrame:
     Vectors within half the threshold's angle of the component's best-linked one form its core. They
     are all linked with each other, so only the rest have to be compared, tile by tile.
     """
-    marked = checkpoint(_mark_cores(members, threshold))
+    marked = packed_checkpoint(_mark_cores(members, threshold))
     cores = marked.where("in_core")
     core_links = cores.groupBy("component").agg((F.count("*") - 1).alias("links"))
     within_cores = cores.join(measured(core_links), "component").select("node", "links")

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from dinwatch.llm.joins import deal_into_tiles, measured
 from dinwatch.llm.vectors import by_length, runs_of, whole_groups
-from dinwatch.plans.lineage import checkpoint
+from dinwatch.plans.lineage import packed_checkpoint
 
 _TREE_DEPTH = 40
 # The search has settled when a pass adds less than this share of links.
@@ -34,9 +34,9 @@ _AUDIT_BLOCK = 2000
 class Descent:
     """The least cosine of a link, and the effort to spend on finding them all.
 
-    A vector with ``crowded_links`` is *crowded*. Crowded neighbours are not introduced to each
-    other, so that the lists in a large cluster stay short. ``audit_vectors``, chosen by hash, are
-    collected and compared with all vectors to measure recall.
+    A vector with ``crowded_links`` is *crowded*. Crowded vectors list only some of their links
+    to each other, so that a large cluster is connected without being spelt out in pairs.
+    ``audit_vectors``, chosen by hash, are collected and compared with all others to measure recall.
     """
 
     threshold: float
@@ -67,7 +67,7 @@ def neighbour_graph(vectors: DataFrame, descent: Descent) -> NeighbourGraph:
 
     ``vectors`` come from ``comparable_vectors``. Warns if ``max_passes`` do not reach the target.
     """
-    vectors = checkpoint(vectors)
+    vectors = packed_checkpoint(vectors)
     depths = _tree_depths(vectors, descent)
     true_links = _audit(vectors, descent)
     nodes = vectors.withColumns({"n_links": F.lit(0), "floor": F.lit(-np.inf)})
@@ -76,8 +76,8 @@ def neighbour_graph(vectors: DataFrame, descent: Descent) -> NeighbourGraph:
     for tree in range(descent.first_trees, descent.first_trees + descent.max_passes + 1):
         offers = _meet(seats, nodes, descent)
         known = offers if lists is None else offers.union(lists.select(*offers.columns))
-        lists = checkpoint(_best_lists(known, descent))
-        nodes = checkpoint(_with_list_summaries(vectors, lists))
+        lists = packed_checkpoint(_best_lists(known, descent))
+        nodes = packed_checkpoint(_with_list_summaries(vectors, lists))
         found, recall = _progress(nodes, true_links, descent)
         has_settled = found_before is not None and found - found_before <= _SETTLED * found
         if has_settled and recall >= descent.target_recall:
@@ -141,7 +141,8 @@ def _meet(seats: DataFrame, nodes: DataFrame, descent: Descent) -> DataFrame:
             for rows, units in by_length(meetings):
                 yield _offers(rows, units, descent)
 
-    tiled = deal_into_tiles(checkpoint(seats), "meeting", "node", F.lit(1), 2 * descent.leaf_size)
+    seats = packed_checkpoint(seats)
+    tiled = deal_into_tiles(seats, "meeting", "node", F.lit(1), 2 * descent.leaf_size)
     rooms = tiled.select(F.xxhash64("meeting", "tile").alias("room"), "node")
     return (
         rooms.join(nodes, "node")
@@ -152,7 +153,7 @@ def _meet(seats: DataFrame, nodes: DataFrame, descent: Descent) -> DataFrame:
 
 
 def _offers(rows: pa.Table, units: np.ndarray, descent: Descent) -> pa.RecordBatch:
-    """Within each room, all links, and each vector's best others that beat the end of its list."""
+    """Within each room, the links, and each vector's best others that beat the end of its list."""
     nodes, floors = rows["node"].to_numpy(), rows["floor"].to_numpy()
     is_crowded = rows["n_links"].to_numpy() >= descent.crowded_links
     offers = []
@@ -164,11 +165,24 @@ def _offers(rows: pa.Table, units: np.ndarray, descent: Descent) -> pa.RecordBat
         if len(cosines) > descent.neighbours:
             last_place = np.partition(cosines, -descent.neighbours)[:, [-descent.neighbours]]
             is_wanted &= cosines >= np.minimum(last_place, descent.threshold)
+        if len(cosines) > descent.crowded_links:
+            is_wanted &= ~_redundant_links(cosines >= descent.threshold, descent.crowded_links)
         node, neighbour = np.nonzero(is_wanted)
         offers.append((nodes[room][node], nodes[room][neighbour], cosines[node, neighbour]))
     return pa.record_batch(list(map(np.concatenate, zip(*offers))), ["node", "neighbour", "cosine"])
 
 
+def _redundant_links(is_link: np.ndarray, enough: int) -> np.ndarray:
+    """The links whose ends both keep ``enough`` others, and a linked neighbour in common."""
+    if is_link.sum(axis=1).max() <= enough:
+        return np.zeros_like(is_link)
+    places = np.arange(len(is_link))
+    apart = np.where(is_link, np.abs(places[:, None] - places), len(places))
+    is_kept = is_link & (apart <= np.partition(apart, enough - 1)[:, [enough - 1]])
+    paths = (is_kept | is_kept.T).astype(np.float32)
+    return is_link & (paths == 0) & (paths @ paths > 0)
+
+
 def _best_lists(offers: DataFrame, descent: Descent) -> DataFrame:
     """Each node's best offers. The last entry of a full list has its cosine as ``floor``."""
     own_list = Window.partitionBy("node")

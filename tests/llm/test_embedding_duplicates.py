@@ -6,7 +6,7 @@ import pytest
 
 from dinwatch.llm import embedding_duplicates as module
 from dinwatch.llm.embedding_duplicates import embedding_duplicates
-from dinwatch.llm.nn_descent import Descent, neighbour_graph
+from dinwatch.llm.nn_descent import Descent, _redundant_links, neighbour_graph
 from dinwatch.llm.vectors import comparable_vectors, whole_groups
 from tests.builders import INF, NAN, table
 from tests.llm.corpora import lowest_reachable, with_clashing_columns
@@ -59,6 +59,15 @@ def test_descent_finds_what_the_first_tree_misses_and_the_audit_knows(spark):
     assert refined.lists.groupBy("node").count().agg({"count": "max"}).first()[0] > 16
 
 
+def test_thinning_a_crowd_keeps_its_only_bridge():
+    side = np.arange(120) < 60
+    is_link = (side[:, None] == side) & ~np.eye(120, dtype=bool)
+    is_link[0, 119] = is_link[119, 0] = True
+    left = is_link & ~_redundant_links(is_link, 32)
+    assert left[0, 119] and (left == left.T).all()
+    assert left.sum(axis=1).min() >= 32 and left.sum() < 0.7 * is_link.sum()
+
+
 def test_odd_rows(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, NAN], [INF, 1.0]]
     rows = [(n, vector, 1) for n, vector in enumerate(unusable * 2, 10)]
