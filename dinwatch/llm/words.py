@@ -14,12 +14,15 @@ import numpy as np
 import pyarrow as pa
 import regex
 import xxhash
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 # Arrays are made for this much text at a time, which bounds the memory of a Python worker.
 SLICE_CHARS = 2_000_000
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = 2 * SLICE_CHARS
+
 _SEPARATOR, _JOINS, _STANDS_ALONE = range(3)
 _WORD_CHARACTER = regex.compile(r"[\p{L}\p{M}\p{N}]")
 _UNSPACED_SCRIPT = regex.compile(r"[\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}]")
@@ -70,7 +73,14 @@ def split_words(texts: Sequence[str]) -> Words:
 
 
 def per_text(compute: Callable[[list[str]], pa.Array], returns: str) -> Callable[[Column], Column]:
-    """A column function from a function that gives one value for each of a list of texts."""
+    """A column function from a function that gives one value for each of a list of texts.
+
+    Executors buffer Arrow batches outside their heap, and Spark's usual 10,000 rows of documents
+    are many megabytes. So a session that sets no limit on a batch's bytes is given a low one.
+    """
+    settings = SparkSession.active().conf
+    if settings.get(_BATCH_BYTES_SETTING, None) is None:
+        settings.set(_BATCH_BYTES_SETTING, _BATCH_BYTES)
 
     @F.arrow_udf(returns)
     def for_texts(texts: pa.Array) -> pa.Array:
