@@ -1,8 +1,11 @@
 """Removing repeated passages, found as content-defined chunks of lines.
 
-A rolling hash over the hashes of neighbouring lines decides where a text is cut. Since a cut
-depends only on the lines around it, a passage is cut alike wherever it stands, and all but its
-edges fall into the same chunks in every document.
+A hash rolls over the hashes of a text's lines, one *window* of lines at a time, and decides where
+chunks begin. Cuts follow from the hashes, so a passage is cut alike wherever it stands.
+
+Cuts at marked hash values alone would leave a passage's edges in chunks with the lines around it,
+and so miss most short passages. A chunk therefore also ends between two rolling hashes that do not
+follow each other everywhere in the corpus. Neighbouring chunks share the line at their cut.
 """
 
 from __future__ import annotations
@@ -12,23 +15,28 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dinwatch.llm.columns import bind, document_key, record, spare_name, whole_text
+from dinwatch.llm.columns import bind, document_key, record, running, spare_name, whole_text
 from dinwatch.llm.joins import measured
 from dinwatch.plans.lineage import packed_checkpoint, staged
 
-_TWO_LINES_WITH_CONTENT = r"\S[^\S\n]*+\n\s*+\S"
+_BYTES_PER_SPAN = 32
 
 
 @dataclass(frozen=True)
 class Chunking:
-    """Where to cut: a hash of ``window`` lines marks one in ``one_in`` of the line breaks.
+    """Where to cut: a hash rolls over ``window`` lines, and one in ``one_in`` begins a chunk.
 
-    Only the first of several marks in a row is a cut, so chunks have two lines or more. With the
-    defaults they have four on average.
+    Blank lines do not count. A line of more than ``paragraph_words`` words is a paragraph that was
+    not wrapped, and fills a window by itself. With None, no single line does.
     """
 
     window: int = 2
-    one_in: int = 2
+    one_in: int = 8
+    paragraph_words: int | None = 50
+
+    def __post_init__(self) -> None:
+        if self.window < 2 or self.one_in < 1:
+            raise ValueError("window must be at least 2, and one_in at least 1")
 
 
 def remove_repeated_chunks(docs: DataFrame, chunking: Chunking = Chunking()) -> DataFrame:
@@ -36,99 +44,132 @@ def remove_repeated_chunks(docs: DataFrame, chunking: Chunking = Chunking()) ->
 
     Adds ``chunks_removed`` and ``chars_removed``. First means by ``doc_id``, null last, then by a
     digest of the text, then by position, so a text also loses its own repeats. Hashes only
-    nominate: a chunk goes when its bytes equal those of the one that stays.
+    nominate: a chunk goes when its bytes equal those of an earlier one.
 
-    Lines end at a line feed. A chunk needs two lines that are not blank, so null, empty and
-    one-line texts are unchanged. A text that loses everything becomes empty. Rows with the same
-    ``doc_id`` and text are one document: they all stay and are treated alike.
+    Lines end at a line feed. Null and empty texts, and those too short for a window, are unchanged.
+    A text that loses everything becomes empty. Rows with the same ``doc_id`` and text are one
+    document: they all stay and are treated alike. Other columns pass through.
     """
-    key, removals = spare_name(docs, "document"), spare_name(docs, "removals")
-    repeats = _later_occurrences(docs, chunking).toDF(key, removals)
-    marked = docs.withColumn(key, document_key()).join(repeats, key, "left")
-    places = F.col(removals)["places"]
-    shortened = _without(split_chunks(F.col("text"), chunking), places)
-    results = {
-        "text": F.when(places.isNull(), F.col("text")).otherwise(shortened),
-        "chunks_removed": F.coalesce(F.array_size(places), F.lit(0)).cast("long"),
-        "chars_removed": F.least(
-            F.coalesce(F.col(removals)["chars"], F.lit(0)), F.length(whole_text())
-        ),
+    key, spans, length = (spare_name(docs, stem) for stem in ("document", "removals", "length"))
+    repeats = _later_occurrences(shared_chunks(docs, chunking)).toDF(key, spans)
+    keyed = docs.withColumns({key: document_key(), length: F.length(whole_text())})
+    text = F.when(F.col(spans).isNull(), F.col("text")).otherwise(_without(F.col(spans)))
+    counts = {
+        "chunks_removed": F.coalesce(F.array_size(spans), F.lit(0)).cast("long"),
+        "chars_removed": (F.col(length) - F.length(whole_text())).cast("long"),
     }
-    return marked.withColumns(results).drop(key, removals)
+    shortened = keyed.join(repeats, key, "left").withColumn("text", text)
+    return shortened.withColumns(counts).drop(key, spans, length)
 
 
-def split_chunks(text: Column, chunking: Chunking = Chunking()) -> Column:
-    """The chunks of a text. Joined by line feeds they are the text again."""
+def shared_chunks(docs: DataFrame, chunking: Chunking = Chunking()) -> DataFrame:
+    """Each ``chunk`` whose rolling hashes all repeat, with its ``document`` and ``span`` of lines.
 
-    def cut(lines: Column) -> Column:
-        def chunks(starts: Column) -> Column:
-            def chunk(start: Column, at: Column) -> Column:
-                end = F.coalesce(F.get(starts, at + 1), F.size(lines))
-                return F.array_join(F.slice(lines, start + 1, end - start), "\n")
+    The cuts are found from hashes alone. Only then is the text of these chunks fetched.
+    """
+    keyed = docs.select(document_key().alias("document"), "text")
+    with staged(keyed.select("document", _windows(chunking).alias("windows"))) as hashed:
+        windows = hashed.select("document", F.inline("windows"))
+        # Each sum stands for a set of places in the corpus, however many they are.
+        counted = windows.groupBy("rolling").agg(
+            F.count("*").alias("count"),
+            F.sum(F.hash("document", "first")).alias("places"),
+            F.sum(F.hash("document", "next")).alias("next_places"),
+        )
+        repeated = measured(counted.where(F.col("count") > 1).drop("count"))
+        window = F.struct("first", "last", "rolling", "places", "next_places")
+        in_order = F.sort_array(F.collect_set(window)).alias("shared")
+        shared = windows.join(repeated, "rolling").groupBy("document").agg(in_order)
+        cut = shared.select("document", _chunk_spans(F.col("shared"), chunking).alias("spans"))
+        spans = measured(cut, F.size("spans") * _BYTES_PER_SPAN)
 
-            return F.transform(starts, chunk)
+    def chunks(lines: Column) -> Column:
+        def chunk(span: Column) -> Column:
+            own_lines = _between(lines, span["first"], span["last"] + 1)
+            return record(span=span, chunk=F.array_join(own_lines, "\n"))
 
-        hashes = F.transform(lines, lambda line: F.xxhash64(line))
-        return bind(bind(hashes, lambda bound: _first_lines(bound, chunking)), chunks)
+        return F.transform("spans", chunk)
 
-    return bind(F.split(text, "\n"), cut)
+    return keyed.join(spans, "document").select("document", F.inline(bind(_lines(), chunks)))
 
 
-def _first_lines(hashes: Column, chunking: Chunking) -> Column:
-    """The numbers of the lines that begin a chunk."""
+def _lines() -> Column:
+    return F.split(whole_text(), "\n")
 
-    def is_marked(line: Column) -> Column:
-        first = line - chunking.window // 2
-        rolling = F.xxhash64(*[F.get(hashes, first + step) for step in range(chunking.window)])
-        return F.pmod(rolling, F.lit(chunking.one_in)) == 0
 
-    def begins_chunk(line: Column) -> Column:
-        leaves_two_lines = line.between(2, F.size(hashes) - 2)
-        return (line == 0) | (leaves_two_lines & is_marked(line) & ~is_marked(line - 1))
+def _between(items: Column, start: Column, end: Column) -> Column:
+    return F.slice(items, start + 1, F.greatest(end - start, F.lit(0)))
 
-    return F.filter(F.sequence(F.lit(0), F.size(hashes) - 1), begins_chunk)
 
+def _fingerprint(line: Column) -> Column:
+    return F.xxhash64(line)
 
-def _fingerprint(chunk: Column) -> Column:
-    return F.xxhash64(chunk)
 
+def _windows(chunking: Chunking) -> Column:
+    """Per window, its ``rolling`` hash, its ``first`` and ``last`` line, and the ``next`` first."""
 
-def _later_occurrences(docs: DataFrame, chunking: Chunking) -> DataFrame:
-    """Per document that has any, the ``places`` and ``chars`` of its chunks that occur earlier."""
-    keyed = docs.select(document_key().alias("document"), whole_text().alias("text"))
-    chunks = keyed.select(
-        "document", F.posexplode(split_chunks(F.col("text"), chunking)).alias("place", "chunk")
-    ).withColumn("fingerprint", _fingerprint(F.col("chunk")))
-    counts = chunks.groupBy("fingerprint").count()
-    repeated = measured(counts.where(F.col("count") > 1).select("fingerprint"))
-    nominated = chunks.join(repeated, "fingerprint", "left_semi").drop("fingerprint")
+    def describe(line: Column, number: Column) -> Column:
+        is_paragraph = F.lit(False)
+        if chunking.paragraph_words is not None:
+            is_paragraph = line.rlike(rf"^\s*+(?:\S++\s++){{{chunking.paragraph_words}}}\S")
+        described = record(number=number, hash=_fingerprint(line), is_paragraph=is_paragraph)
+        return F.when(line.rlike(r"\S"), described)
 
-    with staged(nominated) as suspects:
-        occurrence = F.struct("document", "place")
-        firsts = packed_checkpoint(suspects.groupBy("chunk").agg(F.min(occurrence).alias("first")))
-        firsts = firsts.where(F.col("chunk").rlike(_TWO_LINES_WITH_CONTENT))
-        later = suspects.join(firsts, "chunk").where(occurrence != F.col("first"))
-        removals = record(
-            places=F.sort_array(F.collect_list("place")), chars=F.sum(F.col("length") + 1)
-        )
-        per_document = (
-            later.select("document", "place", F.length("chunk").alias("length"))
-            .distinct()
-            .groupBy("document")
-            .agg(removals.alias("removals"))
-        )
-        return measured(per_document, F.size("removals.places") * 4)
+    def roll(lines: Column) -> Column:
+        def window(at: Column, size: int) -> Column:
+            own = [lines[at + step] for step in range(size)]
+            rolling = F.xxhash64(*[line["hash"] for line in own])
+            first, second, last = (own[step]["number"] for step in (0, min(1, size - 1), -1))
+            return record(rolling=rolling, first=first, last=last, next=second)
+
+        def of_several(line: Column, at: Column) -> Column:
+            return F.when(at + chunking.window <= F.size(lines), window(at, chunking.window))
+
+        def of_one(line: Column, at: Column) -> Column:
+            return F.when(line["is_paragraph"], window(at, 1))
+
+        return F.array_compact(F.concat(F.transform(lines, of_several), F.transform(lines, of_one)))
+
+    return bind(F.array_compact(F.transform(_lines(), describe)), roll)
+
+
+def _chunk_spans(windows: Column, chunking: Chunking) -> Column:
+    """The ``first`` and ``last`` line of each chunk that a text's repeated windows make up."""
+
+    def begins_chunk(at: Column) -> Column:
+        own, before = windows[at], F.get(windows, at - 1)
+        is_marked = F.pmod(own["rolling"], F.lit(chunking.one_in)) == 0
+        return (at == 0) | is_marked | (own["places"] != before["next_places"])
+
+    def spans(starts: Column) -> Column:
+        def span(start: Column, at: Column) -> Column:
+            own = _between(windows, start, F.coalesce(F.get(starts, at + 1), F.size(windows)))
+            return record(first=windows[start]["first"], last=F.array_max(own["last"]))
+
+        return F.transform(starts, span)
+
+    return bind(F.filter(F.sequence(F.lit(0), F.size(windows) - 1), begins_chunk), spans)
+
+
+def _later_occurrences(chunks: DataFrame) -> DataFrame:
+    """Per document that has any, the ``spans`` of its chunks whose bytes occur earlier."""
+    with staged(chunks) as saved:
+        occurrence = F.struct("document", "span")
+        firsts = packed_checkpoint(saved.groupBy("chunk").agg(F.min(occurrence).alias("first")))
+        later = saved.join(firsts, "chunk").where(occurrence != F.col("first"))
+        spans = later.groupBy("document").agg(F.sort_array(F.collect_set("span")).alias("spans"))
+        return measured(spans, F.size("spans") * _BYTES_PER_SPAN)
 
 
-def _without(chunks: Column, places: Column) -> Column:
-    """The text made of the chunks that are not at the given, ascending places."""
+def _without(spans: Column) -> Column:
+    """The text without some spans of lines, which are in order and may overlap."""
 
-    def keep(bound: Column) -> Column:
+    def keep(lines: Column, reached: Column) -> Column:
         def stretch_before(end: Column, at: Column) -> Column:
-            start = F.coalesce(F.get(places, at - 1) + 1, F.lit(0))
-            return F.slice(bound, start + 1, end - start)
+            return _between(lines, F.coalesce(F.get(reached, at - 1) + 1, F.lit(0)), end)
 
-        stretches = F.transform(F.array_append(places, F.size(bound)), stretch_before)
+        stretches = F.transform(F.array_append(spans["first"], F.size(lines)), stretch_before)
         return F.array_join(F.flatten(stretches), "\n")
 
-    return bind(chunks, keep)
+    furthest = running(spans["last"], F.greatest)
+    return bind(_lines(), lambda lines: bind(furthest, lambda reached: keep(lines, reached)))

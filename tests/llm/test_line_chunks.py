@@ -1,70 +1,114 @@
-"""Chunk boundaries, and the removal of repeats against a sequential version."""
+"""Chunk boundaries, and the removal of repeats against a sequential version without hashes."""
+
+import random
+from itertools import pairwise
 
 import pytest
 from pyspark.sql import functions as F
 
 from dinwatch.llm import joins, line_chunks
-from dinwatch.llm.line_chunks import remove_repeated_chunks, split_chunks
-from tests.llm.corpora import prose, runs_python, texts_table
+from dinwatch.llm.line_chunks import Chunking, remove_repeated_chunks, shared_chunks
+from dinwatch.llm.queries import texts_without_repeats
+from tests.llm.corpora import SAMPLE_DIR, prose, runs_python, sample_rows, texts_table
 
 
 def lines(count, seed):
     return [prose(4, (seed, n)) for n in range(count)]
 
 
-def chunks_of(spark, texts):
-    rows = texts_table(spark, enumerate(texts)).select(split_chunks(F.col("text")))
-    return [row[0] for row in rows.collect()]
+def shortened(spark, texts, chunking=Chunking()):
+    result = remove_repeated_chunks(texts_table(spark, enumerate(texts)), chunking)
+    return [text for _, text in sorted(result.select("doc_id", "text").collect())]
 
 
-def test_chunks_have_several_lines_and_join_up_to_the_text(spark):
-    texts = ["\n".join(lines(count, count)) for count in (2, 3, 5, 30_000)] + ["\n\na\r\n\n"]
-    for text, chunks in zip(texts, chunks_of(spark, texts)):
-        assert "\n".join(chunks) == text
-        assert all("\n" in chunk for chunk in chunks)
-    assert chunks_of(spark, ["", "one line", None]) == [[""], ["one line"], None]
+def sequentially(texts):
+    """The texts without each pair of lines, and each paragraph, that came before."""
+    seen = set()
+    for text in texts:
+        own, gone = text.split("\n"), set()
+        pairs = pairwise(n for n, line in enumerate(own) if line.strip())
+        paragraphs = [(n, n) for n, line in enumerate(own) if len(line.split()) > 50]
+        for first, last in [*pairs, *paragraphs]:
+            passage = tuple(own[first : last + 1])
+            if passage in seen:
+                gone.update(range(first, last + 1))
+            seen.add(passage)
+        yield "\n".join(line for n, line in enumerate(own) if n not in gone)
 
 
-def test_a_shifted_passage_is_cut_alike(spark):
-    passage = lines(200, "passage")
-    texts = ["\n".join(lines(shift, "before") + passage) for shift in range(5)]
-    plain, *shifted = chunks_of(spark, texts)
+def test_a_shifted_passage_is_cut_alike_into_chunks_of_several_lines(spark):
+    passage = lines(400, "passage")
+    texts = ["\n".join(lines(shift, shift) + passage) for shift in range(5)]
+    rows = shared_chunks(texts_table(spark, enumerate(texts))).orderBy("span").collect()
+    plain, *shifted = ([r.chunk for r in rows if r.document.doc_id == n] for n in range(5))
     assert 35 < len(plain) < 65
-    assert all(chunks[2 - len(plain) :] == plain[2:] for chunks in shifted)
+    assert all(chunks == plain for chunks in shifted)
+    assert all("\n" in chunk for chunk in plain)
+    assert [line for chunk in plain for line in chunk.split("\n")[1:]] == passage[1:]
 
 
-@pytest.mark.parametrize("under_strain", [False, True])
-def test_only_the_first_occurrence_stays(spark, monkeypatch, under_strain):
-    if under_strain:
-        monkeypatch.setattr(line_chunks, "_fingerprint", lambda chunk: F.length(chunk) % 3)
-        monkeypatch.setattr(joins, "BROADCAST_BYTES", -1)
+@pytest.mark.parametrize("broadcast_bytes", [joins.BROADCAST_BYTES, -1])
+def test_only_the_first_occurrence_stays(spark, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", broadcast_bytes)
     passage = lines(20, "passage")
     texts = ["\n".join(lines(n % 7, n) + passage * (n % 3) + lines(n % 5, -n)) for n in range(40)]
     texts += texts[:6]
-    seen, expected = set(), {}
-    for doc_id, chunks in enumerate(chunks_of(spark, texts)):
-        kept = []
-        for chunk in chunks:
-            if "\n" not in chunk or chunk not in seen:
-                kept.append(chunk)
-            seen.add(chunk)
-        left = "\n".join(kept)
-        expected[doc_id] = (left, len(chunks) - len(kept), len(texts[doc_id]) - len(left))
+    texts += ["\n".join(random.Random(n).choices(lines(5, (n, "few")), k=20)) for n in range(40)]
+    expected = {
+        doc_id: (left, left != text, len(text) - len(left))
+        for doc_id, (text, left) in enumerate(zip(texts, sequentially(texts)))
+    }
     result = remove_repeated_chunks(texts_table(spark, enumerate(texts)).repartition(3))
-    found = {r.doc_id: (r.text, r.chunks_removed, r.chars_removed) for r in result.collect()}
+    found = {r.doc_id: (r.text, r.chunks_removed > 0, r.chars_removed) for r in result.collect()}
     assert found == expected
-    assert sum(passage[10] in text for text, _, _ in found.values()) == 1
+    assert all(sum(line in text for text, _, _ in found.values()) == 1 for line in passage)
     assert not runs_python(result)
 
 
+def test_passages_of_any_length_go_whole_and_their_surroundings_stay(spark):
+    passages = ["\n".join(lines(count, count)) for count in (2, 3, 5, 30_000)]
+    passages += ["\n\r\n".join(lines(30, "spaced")), prose(51, "paragraph")]
+    single_line = prose(50, "line")
+    frames = [f"before {n}\n{{}}\nafter {n}" for n in range(14)]
+    texts = list(map(str.format, frames, [*passages, single_line] * 2))
+    without_passage = [frame.replace("{}\n", "") for frame in frames[7:13]]
+    assert shortened(spark, texts) == [*texts[:7], *without_passage, texts[13]]
+
+
+def test_the_shortest_chunk_is_a_setting(spark):
+    texts = ["a\nb", "c\nd\ne", prose(99, "paragraph")]
+    left = shortened(spark, texts * 2, Chunking(window=3, paragraph_words=None))
+    assert left == [*texts, texts[0], "", texts[2]]
+    with pytest.raises(ValueError):
+        Chunking(window=1)
+
+
+def test_a_paragraph_may_lie_inside_a_wider_chunk(spark):
+    text = f"a\n{prose(99, 'paragraph')}\nb"
+    assert shortened(spark, [text, f"{text}\nc"], Chunking(window=3, one_in=1)) == [text, "c"]
+
+
+def test_equal_hashes_of_different_lines_remove_nothing(spark, monkeypatch):
+    monkeypatch.setattr(line_chunks, "_fingerprint", lambda line: F.length(line) % 3)
+    texts = ["\n".join(lines(12, n)) for n in range(20)]
+    assert shortened(spark, [*texts, texts[3]]) == [*texts, ""]
+
+
 def test_odd_rows(spark):
     rows = [(None, "a\nb"), (5, "a\nb"), (5, "a\nb"), (6, None), (7, None), (8, ""), (9, "")]
-    rows += [(10, "x"), (11, "x"), (12, "}\n \n"), (13, "}\n \n"), (14, "A\nb")]
-    docs = texts_table(spark, rows)
+    rows += [(10, "x"), (11, "x"), (12, "}\n \n"), (13, "}\n \n"), (14, "A\nb"), (15, "a\n\nb")]
+    docs = texts_table(spark, [*rows, (16, "\n".join(["again"] * 9))])
     result = remove_repeated_chunks(docs)
     assert set(result.columns) == {*docs.columns, "chunks_removed", "chars_removed"}
     assert [(row.doc_id, row.text) for row in result.orderBy("doc_id").collect()] == [
         (None, ""),
         *rows[1:],
+        (16, "again"),
     ]
     assert remove_repeated_chunks(docs.limit(0)).collect() == []
+
+
+def test_the_sample_loses_what_the_sequential_version_takes(spark):
+    docs = sorted(sample_rows("documents"), key=lambda row: row["doc_id"])
+    result = sorted(texts_without_repeats(spark, SAMPLE_DIR).collect())
+    assert [row.text for row in result] == list(sequentially(row["text"] for row in docs))

@@ -32,7 +32,7 @@ def test_each_stage_takes_effect(spark, tmp_path):
     firsts = corpus.where("copy = 1").collect()
     texts = {row.doc_id: row.text for row in firsts}
     assert len(firsts) == len(texts)
-    assert texts.pop(5).count("\n") < 12
+    assert texts.pop(5) == prose(300, 5)
     assert texts == clean
     assert all(row.n_chars == len(row.text) and row["row"] == "theirs" for row in firsts)
     assert len(firsts) < corpus.count() < 2 * len(firsts)
