@@ -203,6 +203,16 @@ def resample(usable: DataFrame, width: Width = "1min", columns: Columns = Column
     return intervals.drop(SLICE)
 
 
+def hourly_summaries(
+    readings: DataFrame, columns: Columns = Columns(), few_values: bool | None = None
+) -> DataFrame:
+    """The metrics and ``n_readings`` of each site and clock hour that has a reading."""
+    keys = [columns.site, columns.time]
+    rows = readings.withColumn(columns.time, start_of(columns.time, HOUR))
+    hours = _aggregate(rows, keys, columns, few_values, F.count("*").alias("n_readings"))
+    return hours.select(*keys, "n_readings", *metric_names(columns))
+
+
 def _aggregate(
     rows: DataFrame, keys: Sequence[str], columns: Columns, few_values: bool | None, *extra: Column
 ) -> DataFrame:

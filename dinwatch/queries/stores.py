@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from dinwatch.jobs import consolidation
 from dinwatch.jobs.clean_store import publish_clean, read_clean_store, table_of_contents
 from dinwatch.jobs.event_store import EventStore
+from dinwatch.jobs.reading_archive import ReadingArchive
 from dinwatch.jobs.reading_store import ReadingStore
 from dinwatch.operators.corrections import corrected_readings
 from dinwatch.plans.lineage import scratch_folder
@@ -22,6 +25,7 @@ from dinwatch.queries.cleaning import (
     clean_readings,
 )
 from dinwatch.queries.detection import DETECT_EVENTS_SQL, EVENTS_OF_SERIES_SQL
+from dinwatch.queries.metrics import LEVEL_METRICS_SQL
 from dinwatch.sources.tables import read_spread_out, read_table
 
 
@@ -114,3 +118,24 @@ SELECT * EXCLUDE (choice), count(*) OVER w AS n_sources,
 FROM candidates WINDOW w AS (PARTITION BY site, ts)
 QUALIFY row_number() OVER (PARTITION BY site, ts ORDER BY laeq_db IS NULL, choice) = 1
 """
+
+
+def archive_old_readings(
+    spark: SparkSession,
+    data_dir: str,
+    cutoffs: tuple[date, ...] = (date(2024, 12, 31), date(2025, 1, 1)),
+) -> DataFrame:
+    """Store the screened readings, reduce the old ones to hourly summaries, and return it all."""
+    store = ReadingArchive(spark, scratch_folder(spark, "archive"))
+    store.add_readings(inputs.current(spark, data_dir), load_no=0)
+    for cutoff in cutoffs:
+        store.archive(cutoff)
+    return store.read()
+
+
+ARCHIVE_OLD_READINGS_SQL = f"""
+SELECT site, if(ts < DATE '2025-01-01', date_trunc('hour', ts), ts) AS ts,
+       if(ts < DATE '2025-01-01', 'hour', 'reading') AS tier, count(*) AS n_readings,
+       {LEVEL_METRICS_SQL}
+FROM ({CURRENT_READINGS_SQL}) GROUP BY ALL
+"""
