@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from dinwatch.llm.columns import bind, document_key, record, running, spare_name, whole_text
 from dinwatch.llm.joins import measured
-from dinwatch.plans.lineage import packed_checkpoint, staged
+from dinwatch.plans.lineage import staged
 
 _BYTES_PER_SPAN = 32
 
@@ -51,7 +51,7 @@ def remove_repeated_chunks(docs: DataFrame, chunking: Chunking = Chunking()) ->
     document: they all stay and are treated alike. Other columns pass through.
     """
     key, spans, length = (spare_name(docs, stem) for stem in ("document", "removals", "length"))
-    repeats = _later_occurrences(shared_chunks(docs, chunking)).toDF(key, spans)
+    repeats = _later_occurrences(docs, shared_spans(docs, chunking)).toDF(key, spans)
     keyed = docs.withColumns({key: document_key(), length: F.length(whole_text())})
     text = F.when(F.col(spans).isNull(), F.col("text")).otherwise(_without(F.col(spans)))
     counts = {
@@ -62,13 +62,10 @@ def remove_repeated_chunks(docs: DataFrame, chunking: Chunking = Chunking()) ->
     return shortened.withColumns(counts).drop(key, spans, length)
 
 
-def shared_chunks(docs: DataFrame, chunking: Chunking = Chunking()) -> DataFrame:
-    """Each ``chunk`` whose rolling hashes all repeat, with its ``document`` and ``span`` of lines.
-
-    The cuts are found from hashes alone. Only then is the text of these chunks fetched.
-    """
-    keyed = docs.select(document_key().alias("document"), "text")
-    with staged(keyed.select("document", _windows(chunking).alias("windows"))) as hashed:
+def shared_spans(docs: DataFrame, chunking: Chunking = Chunking()) -> DataFrame:
+    """Per ``document`` that has any, the ``spans`` of its chunks whose rolling hashes repeat."""
+    rolled = docs.select(document_key().alias("document"), _windows(chunking).alias("windows"))
+    with staged(rolled) as hashed:
         windows = hashed.select("document", F.inline("windows"))
         # Each sum stands for a set of places in the corpus, however many they are.
         counted = windows.groupBy("rolling").agg(
@@ -81,7 +78,11 @@ def shared_chunks(docs: DataFrame, chunking: Chunking = Chunking()) -> DataFrame
         in_order = F.sort_array(F.collect_set(window)).alias("shared")
         shared = windows.join(repeated, "rolling").groupBy("document").agg(in_order)
         cut = shared.select("document", _chunk_spans(F.col("shared"), chunking).alias("spans"))
-        spans = measured(cut, F.size("spans") * _BYTES_PER_SPAN)
+        return measured(cut, F.size("spans") * _BYTES_PER_SPAN)
+
+
+def fetch_chunks(docs: DataFrame, spans: DataFrame) -> DataFrame:
+    """One row for each of the ``shared_spans``: its ``document``, ``span`` and ``chunk``."""
 
     def chunks(lines: Column) -> Column:
         def chunk(span: Column) -> Column:
@@ -90,6 +91,7 @@ def shared_chunks(docs: DataFrame, chunking: Chunking = Chunking()) -> DataFrame
 
         return F.transform("spans", chunk)
 
+    keyed = docs.select(document_key().alias("document"), "text")
     return keyed.join(spans, "document").select("document", F.inline(bind(_lines(), chunks)))
 
 
@@ -151,14 +153,17 @@ def _chunk_spans(windows: Column, chunking: Chunking) -> Column:
     return bind(F.filter(F.sequence(F.lit(0), F.size(windows) - 1), begins_chunk), spans)
 
 
-def _later_occurrences(chunks: DataFrame) -> DataFrame:
-    """Per document that has any, the ``spans`` of its chunks whose bytes occur earlier."""
-    with staged(chunks) as saved:
-        occurrence = F.struct("document", "span")
-        firsts = packed_checkpoint(saved.groupBy("chunk").agg(F.min(occurrence).alias("first")))
-        later = saved.join(firsts, "chunk").where(occurrence != F.col("first"))
-        spans = later.groupBy("document").agg(F.sort_array(F.collect_set("span")).alias("spans"))
-        return measured(spans, F.size("spans") * _BYTES_PER_SPAN)
+def _later_occurrences(docs: DataFrame, nominated: DataFrame) -> DataFrame:
+    """Those of the nominated ``spans`` whose bytes occur earlier.
+
+    Grouping by the chunk itself compares its bytes, and sends it from each task only once.
+    """
+    first = F.min(F.struct("document", "span")).alias("first")
+    firsts = fetch_chunks(docs, nominated).groupBy("chunk").agg(first).select("first.*")
+    occurrences = nominated.select("document", F.explode("spans").alias("span"))
+    later = occurrences.join(firsts.hint("merge"), ["document", "span"], "left_anti")
+    spans = later.groupBy("document").agg(F.sort_array(F.collect_list("span")).alias("spans"))
+    return measured(spans, F.size("spans") * _BYTES_PER_SPAN)
 
 
 def _without(spans: Column) -> Column:

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from dinwatch.llm import joins, line_chunks
-from dinwatch.llm.line_chunks import Chunking, remove_repeated_chunks, shared_chunks
+from dinwatch.llm.line_chunks import Chunking, fetch_chunks, remove_repeated_chunks, shared_spans
 from dinwatch.llm.queries import texts_without_repeats
 from tests.llm.corpora import SAMPLE_DIR, prose, runs_python, sample_rows, texts_table
 
@@ -39,7 +39,8 @@ def sequentially(texts):
 def test_a_shifted_passage_is_cut_alike_into_chunks_of_several_lines(spark):
     passage = lines(400, "passage")
     texts = ["\n".join(lines(shift, shift) + passage) for shift in range(5)]
-    rows = shared_chunks(texts_table(spark, enumerate(texts))).orderBy("span").collect()
+    docs = texts_table(spark, enumerate(texts))
+    rows = fetch_chunks(docs, shared_spans(docs)).orderBy("span").collect()
     plain, *shifted = ([r.chunk for r in rows if r.document.doc_id == n] for n in range(5))
     assert 35 < len(plain) < 65
     assert all(chunks == plain for chunks in shifted)
