@@ -2,21 +2,27 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from dataclasses import replace
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dinwatch.config import Columns, DetectorSettings
-from dinwatch.functions.times import HOUR, date_of, micros_between, to_micros, whole_div
-from dinwatch.operators.detection import collapse_events, flag_exceedances
+from dinwatch.functions.times import HOUR, MINUTE, date_of, micros_between, to_micros, whole_div
+from dinwatch.operators.detection import events_on_grid, flag_exceedances, run_duration
 from dinwatch.operators.grid import Grid
 from dinwatch.operators.rolling import with_rolling_columns
-from dinwatch.plans.blocks import BLOCK
-from dinwatch.plans.intervals import join_on_keys, join_points_to_intervals
+from dinwatch.plans.blocks import TICK, Blocked
+from dinwatch.plans.intervals import join_points_to_intervals
 from dinwatch.plans.lineage import checkpoint
-from dinwatch.plans.slices import with_series_span
+from dinwatch.plans.slices import rows_so_far, with_series_span
 
 HOUR_COLUMNS = tuple(f"h{hour:02d}" for hour in range(24))
 
+# How many steps beyond its edges a block first looks for the ends of an event.
+FIRST_REACH = 60
+
+_REACH_GROWTH = 8
 _LARGEST_LONG = 2**63 - 1
 
 
@@ -39,26 +45,42 @@ def mark_events(series: DataFrame, events: DataFrame, columns: Columns = Columns
 def series_with_events(grid: Grid, settings: DetectorSettings = DetectorSettings()) -> DataFrame:
     """Every step of a grid with its rolling mean and the event that covers it, if any.
 
-    The events are sent back to the blocks that they came from, so the series stays where it is.
+    Blocks overlap by more than any run at their edges is long. So each sees its events whole, and
+    the frames are computed once, without a join or a second shuffle.
     """
     columns, window = grid.columns, settings.window
-    series = with_rolling_columns(grid.filled(before=window - 1), window, columns, grid.level_bound)
-    flagged = series.with_rows(flag_exceedances(series.rows, settings, columns))
-    events = collapse_events(flagged, settings.min_duration_min, columns).withColumn(
-        BLOCK, series.blocks_between(to_micros("start_time"), to_micros("end_time"))
-    )
-    covers = F.col(columns.time).between(F.col("start_time"), F.col("end_time"))
-    rows = series.own_rows(columns.time)
-    return join_on_keys(rows, events, series.group, covers, "left").select(
-        columns.site,
-        columns.time,
-        columns.level,
-        columns.rolling(window)[0],
-        F.col("start_time").isNotNull().alias("in_event"),
-        "start_time",
-        "end_time",
-        columns.of_level("peak"),
-    )
+    blocks = _blocks_with_whole_runs(grid, settings)
+    series = with_rolling_columns(blocks, window, columns, grid.level_bound)
+    shown = [columns.time, columns.level, columns.rolling(window)[0]]
+    hits = F.count_if("exceeds").over(rows_so_far(series.window))
+    run = F.when(F.col("exceeds"), F.col(TICK) - hits * grid.step).alias("_run")
+    rows = flag_exceedances(series.rows, settings, columns).withColumn(columns.time, series.time)
+    rows = rows.select(*series.group, *shown, run, series.is_own.alias("_own"))
+
+    whole_run = Window.partitionBy(*series.group, "_run")
+    event = {
+        "start_time": F.min(columns.time).over(whole_run),
+        "end_time": F.max(columns.time).over(whole_run),
+        columns.of_level("peak"): F.max(columns.level).over(whole_run),
+    }
+    in_event = F.col("_run").isNotNull() & (run_duration() >= settings.min_duration_min)
+    marks = [F.when(in_event, F.col(name)).alias(name) for name in event]
+    own = rows.withColumns(event).where("_own")
+    return own.select(columns.site, *shown, in_event.alias("in_event"), *marks)
+
+
+def _blocks_with_whole_runs(grid: Grid, settings: DetectorSettings) -> Blocked:
+    """The grid with enough context, found by detecting in the few readings near blocks' edges."""
+    reach = FIRST_REACH
+    while True:
+        blocks = grid.filled(before=settings.window - 1 + reach, after=reach)
+        shifted = to_micros(grid.columns.time) + blocks.before * grid.step
+        is_near_edge = F.pmod(shifted, F.lit(blocks.span)) < (blocks.before + reach) * grid.step
+        edges = replace(grid, readings=grid.readings.where(is_near_edge))
+        too_long = replace(settings, min_duration_min=reach * grid.step / MINUTE + 1)
+        if events_on_grid(edges, too_long).isEmpty():
+            return blocks
+        reach *= _REACH_GROWTH
 
 
 def hourly_means(series: DataFrame, columns: Columns = Columns()) -> DataFrame:
