@@ -7,7 +7,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from dinwatch.llm.joins import deal_into_tiles, measured, pair_tiles
@@ -26,27 +26,15 @@ def embedding_duplicates(embeddings: DataFrame, descent: Descent) -> DataFrame:
 
     It has the ``vec_id``, the ``n_links`` to other vectors, the smallest id that links lead to as
     ``component_id``, whether it is that ``kept`` one, and the search's audited ``recall``. The
-    search may miss a link, but every link is exact.
+    search may miss a link, but never one of a crowded vector, and every link is exact.
 
     Only vectors with the same label and length are compared. A row links with nothing if its id,
     label or vector is null, or if the vector is empty, zero or has a null or non-finite component.
     Rows that share an id are one vector and get the same result.
     """
     graph = neighbour_graph(comparable_vectors(embeddings), descent)
-    links = graph.lists.where(F.col("is_link") & (F.col("node") < F.col("neighbour")))
-    components = connected_components(links.select("node", "neighbour").toDF("a", "b"))
-    linked = packed_checkpoint(graph.nodes.join(components, "node"))
-    summaries = linked.groupBy("component").agg(
-        F.min("node").alias("component_id"),
-        (F.max("n_links") >= descent.crowded_links).alias("is_crowded"),
-    )
-    members = linked.join(measured(summaries), "component")
-    in_crowds = _count_all_links(members.where("is_crowded"), descent.threshold)
-    results = members.join(in_crowds, "node", "left").select(
-        F.col("node").alias("vec_id"),
-        F.coalesce("all_links", "n_links").alias("n_links"),
-        "component_id",
-    )
+    groups = _complete_groups(graph.lists, graph.nodes, descent)
+    results = groups.withColumnRenamed("node", "vec_id")
     component_id = F.coalesce("component_id", "vec_id")
     return (
         embeddings.select(F.col("vec_id").cast("long"))
@@ -61,13 +49,87 @@ def embedding_duplicates(embeddings: DataFrame, descent: Descent) -> DataFrame:
     )
 
 
+def _complete_groups(lists: DataFrame, nodes: DataFrame, descent: Descent) -> DataFrame:
+    """Per linked ``node``, ``n_links`` and ``component_id``, with what crowds leave unlisted."""
+    links = lists.where(F.col("is_link") & (F.col("node") < F.col("neighbour")))
+    components = connected_components(links.select("node", "neighbour").toDF("a", "b"))
+    members = _merge(nodes.withColumn("component", F.col("node")), components, descent)
+    if not members.where("is_crowded").isEmpty():
+        joined = connected_components(_links_out_of_crowds(members, descent.threshold))
+        if not joined.isEmpty():
+            members = _merge(members, measured(joined), descent)
+        in_crowds = _count_all_links(members.where("is_crowded"), descent.threshold)
+        members = members.join(in_crowds, "node", "left").withColumn(
+            "n_links", F.coalesce("all_links", "n_links")
+        )
+    return members.where(F.col("n_links") > 0).select("node", "n_links", "component_id")
+
+
+def _merge(nodes: DataFrame, merges: DataFrame, descent: Descent) -> DataFrame:
+    """Rename components, and add each one's ``component_id`` and whether it ``is_crowded``."""
+    component = F.coalesce("merged", "component").alias("component")
+    renamed = nodes.join(merges.toDF("component", "merged"), "component", "left")
+    members = packed_checkpoint(renamed.select("node", "space", "vector", "n_links", component))
+    linked = members.where(F.col("n_links") > 0)
+    summaries = linked.groupBy("component").agg(
+        F.min("node").alias("component_id"),
+        (F.max("n_links") >= descent.crowded_links).alias("is_crowded"),
+    )
+    return members.join(measured(summaries), "component", "left").fillna({"is_crowded": False})
+
+
+def _links_out_of_crowds(members: DataFrame, threshold: float) -> DataFrame:
+    """Every pair of components ``(a, b)`` with a link between them, of which ``a`` is crowded."""
+
+    def find_links(cell: pa.Table) -> pa.Table:
+        units, probing = unit_rows(cell["vector"]), cell["probing"].to_numpy()
+        has_link = (units[probing] @ units[~probing].T >= threshold).any(axis=1)
+        homes = np.unique(cell["home"].to_numpy()[probing][has_link])
+        return pa.table({"a": np.full_like(homes, cell["component"][0].as_py()), "b": homes})
+
+    crowds = packed_checkpoint(_with_centre_cosines(members.where("is_crowded")))
+    hosts = crowds.select("component", F.col("component").alias("home"), "node", "vector")
+    guests = _within_reach(members, crowds, threshold)
+    present = packed_checkpoint(hosts.unionByName(guests))
+    cells = _cells(present, "component", F.col("home") != F.col("component"))
+    return cells.applyInArrow(find_links, "a long, b long")
+
+
+def _within_reach(members: DataFrame, crowds: DataFrame, threshold: float) -> DataFrame:
+    """Per crowded ``component``, the vectors of another, their ``home``, that may link with it.
+
+    By the triangle inequality, their angle to its centre is at most that of its farthest member
+    plus the threshold's. Of two crowded components, only one has to visit the other.
+    """
+
+    def find_guests(cell: pa.Table) -> pa.Table:
+        units, probing = unit_rows(cell["vector"]), cell["probing"].to_numpy()
+        homes, is_crowded = cell["home"].to_numpy(), cell["is_crowded"].to_numpy()
+        is_near = units[probing] @ units[~probing].T >= cell["reach"].to_numpy()[probing, None]
+        is_near &= ~is_crowded[~probing] | (homes[probing, None] < homes[~probing])
+        centre, guest = np.nonzero(is_near)
+        guests = cell.select(["home", "node"]).take(np.flatnonzero(~probing)[guest])
+        return guests.append_column("component", pa.array(homes[probing][centre]))
+
+    radius = F.acos(F.greatest(F.min("cosine") - _ROUNDING_MARGIN, F.lit(-1.0)))
+    reach = F.cos(F.least(radius + math.acos(threshold), F.pi())) - _ROUNDING_MARGIN
+    centres = crowds.groupBy("component").agg(_of_centre("node"), reach.alias("reach"))
+    marked = members.withColumnRenamed("component", "home").join(
+        measured(centres.select("node", "reach")), "node", "left"
+    )
+    cells = _cells(marked, "space", F.col("reach").isNotNull())
+    guests = cells.applyInArrow(find_guests, "home long, node long, component long")
+    return members.select("node", "vector").join(measured(guests), "node")
+
+
 def _count_all_links(members: DataFrame, threshold: float) -> DataFrame:
     """Per ``node`` of a component whose lists are incomplete, ``all_links``, without listing them.
 
     Vectors within half the threshold's angle of the component's best-linked one form its core. They
     are all linked with each other, so only the rest have to be compared, tile by tile.
     """
-    marked = packed_checkpoint(_mark_cores(members, threshold))
+    in_core = F.col("cosine") >= math.cos(math.acos(threshold) / 2) + _ROUNDING_MARGIN
+    marked = packed_checkpoint(_with_centre_cosines(members).withColumn("in_core", in_core))
     cores = marked.where("in_core")
     core_links = cores.groupBy("component").agg((F.count("*") - 1).alias("links"))
     within_cores = cores.join(measured(core_links), "component").select("node", "links")
@@ -82,25 +144,33 @@ def _count_all_links(members: DataFrame, threshold: float) -> DataFrame:
         links[~probing] = is_link.sum(axis=0) * in_core[~probing]
         return pa.table({"node": nodes, "links": links})
 
-    tiling = ("component", "node", F.lit(1), TILE_VECTORS)
-    cells = pair_tiles(deal_into_tiles(marked, *tiling), ~F.col("in_core"), *tiling)
-    compared = cells.groupBy("component", "tile", "probe_tile").applyInArrow(
-        count_links, "node long, links long"
-    )
+    cells = _cells(marked, "component", ~F.col("in_core"))
+    compared = cells.applyInArrow(count_links, "node long, links long")
     return within_cores.union(compared).groupBy("node").agg(F.sum("links").alias("all_links"))
 
 
-def _mark_cores(members: DataFrame, threshold: float) -> DataFrame:
-    least_cosine = math.cos(math.acos(threshold) / 2) + _ROUNDING_MARGIN
-    kept = members.select("component", "node", "vector")
+def _cells(rows: DataFrame, group: str, is_probe: Column) -> GroupedData:
+    """Cells of bounded size in which a group's probes meet all of its vectors."""
+    tiling = (group, "node", F.lit(1), TILE_VECTORS)
+    cells = pair_tiles(deal_into_tiles(rows, *tiling), is_probe, *tiling)
+    return cells.groupBy(group, "tile", "probe_tile")
+
 
-    def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _with_centre_cosines(members: DataFrame) -> DataFrame:
+    kept = members.select("component", "node", "n_links", "vector")
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows, units in by_length(batch):
-                in_core = (units * unit_rows(rows["centre"])).sum(axis=1) >= least_cosine
-                yield rows.drop_columns("centre").append_column("in_core", pa.array(in_core))
+                cosines = (units * unit_rows(rows["centre"])).sum(axis=1)
+                yield rows.drop_columns("centre").append_column("cosine", pa.array(cosines))
+
+    centres = members.groupBy("component").agg(_of_centre("vector")).toDF("component", "centre")
+    schema = kept.withColumn("cosine", F.lit(None).cast("double")).schema
+    with_centres = kept.join(measured(centres, F.size("centre") * 8), "component")
+    return with_centres.mapInArrow(compare, schema)
+
 
-    centre = F.max_by("vector", F.struct("n_links", "node")).alias("centre")
-    centres = measured(members.groupBy("component").agg(centre), F.size("centre") * 8)
-    schema = kept.withColumn("in_core", F.lit(None).cast("boolean")).schema
-    return kept.join(centres, "component").mapInArrow(mark, schema)
+def _of_centre(name: str) -> Column:
+    """That column of a component's best-linked vector."""
+    return F.max_by(name, F.struct("n_links", "node")).alias(name)

@@ -35,7 +35,8 @@ class Descent:
     """The least cosine of a link, and the effort to spend on finding them all.
 
     A vector with ``crowded_links`` is *crowded*. Crowded vectors list only some of their links
-    to each other, so that a large cluster is connected without being spelt out in pairs.
+    to each other, so that a large cluster is not spelt out in pairs. ``embedding_duplicates``
+    accounts for all the rest exactly, within clusters and between them.
     ``audit_vectors``, chosen by hash, are collected and compared with all others to measure recall.
     """
 

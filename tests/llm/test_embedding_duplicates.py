@@ -30,6 +30,13 @@ def as_table(spark, vectors, labels):
     return table(spark, zip(range(len(vectors)), vectors.tolist(), labels.tolist()), SCHEMA)
 
 
+def across_the_first_cuts(offsets, trees, length=64):
+    """Vectors along a line, which the first cut of that many trees crosses at offset 0."""
+    cuts = [np.random.default_rng([0, n]).standard_normal((length, 40))[:, 0] for n in range(trees)]
+    axes = np.linalg.svd(cuts)[2]
+    return axes[-1] + np.outer(offsets, axes[0])
+
+
 def test_groups_and_counts_equal_those_of_all_pairs(spark, monkeypatch):
     monkeypatch.setattr(module, "TILE_VECTORS", 40)
     crowds = [(200, 0.02), (150, 0.17), (100, 0), (40, 0.1), (24, 0.25)]
@@ -41,6 +48,23 @@ def test_groups_and_counts_equal_those_of_all_pairs(spark, monkeypatch):
     assert sorted(rows) == [(n, is_link[n].sum(), low, n == low, 1) for n, low in lowest.items()]
 
 
+def test_crowds_that_every_tree_separates_are_joined_if_linked(spark, monkeypatch):
+    monkeypatch.setattr(module, "TILE_VECTORS", 30)
+    linked = [-0.1] * 40 + [0.1] * 40
+    apart = [-0.3] * 40 + [0.3] * 40
+    bridged = [*apart, 0.01]
+    linked_at_the_edges = [-0.5] * 40 + [-0.15, 0.15] + [0.5] * 40
+    with_a_stray = [-0.1] * 80 + [0.1]
+    cases = [linked, apart, bridged, linked_at_the_edges, with_a_stray]
+    vectors = across_the_first_cuts(np.concatenate(cases), trees=30)
+    labels = np.repeat(np.arange(len(cases)), list(map(len, cases)))
+    is_link = exact_links(vectors, labels)
+    lowest = lowest_reachable(range(len(vectors)), np.argwhere(is_link).tolist())
+    rows = embedding_duplicates(as_table(spark, vectors, labels), Descent(0.93)).collect()
+    assert (sum(row.kept for row in rows), sum(row.n_links for row in rows)) == (6, is_link.sum())
+    assert sorted(rows) == [(n, is_link[n].sum(), low, n == low, 1) for n, low in lowest.items()]
+
+
 def test_descent_finds_what_the_first_tree_misses_and_the_audit_knows(spark):
     vectors = clusters([(2, 0.25)] * 500 + [(20, 0.2)] * 10)
     labels = np.zeros(len(vectors), int)
