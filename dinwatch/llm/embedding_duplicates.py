@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -32,9 +33,9 @@ def embedding_duplicates(embeddings: DataFrame, descent: Descent) -> DataFrame:
     label or vector is null, or if the vector is empty, zero or has a null or non-finite component.
     Rows that share an id are one vector and get the same result.
     """
-    graph = neighbour_graph(comparable_vectors(embeddings), descent)
-    groups = _complete_groups(graph.lists, graph.nodes, descent)
-    results = groups.withColumnRenamed("node", "vec_id")
+    complete = partial(_complete_groups, descent=descent)
+    graph = neighbour_graph(comparable_vectors(embeddings), descent, complete)
+    results = graph.nodes.withColumnRenamed("node", "vec_id")
     component_id = F.coalesce("component_id", "vec_id")
     return (
         embeddings.select(F.col("vec_id").cast("long"))

@@ -12,7 +12,7 @@ so no link that has been found is ever pushed out.
 from __future__ import annotations
 
 import warnings
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -55,7 +55,7 @@ class Descent:
 class NeighbourGraph:
     """The ``lists`` as rows of ``node``, ``neighbour`` and ``cosine``, and the audited recall.
 
-    ``nodes`` are the vectors with the ``n_links`` in their lists.
+    ``nodes`` has the final ``n_links`` per ``node``, on which the recall was measured.
     """
 
     lists: DataFrame
@@ -63,10 +63,16 @@ class NeighbourGraph:
     recall: float
 
 
-def neighbour_graph(vectors: DataFrame, descent: Descent) -> NeighbourGraph:
+def neighbour_graph(
+    vectors: DataFrame,
+    descent: Descent,
+    complete: Callable[[DataFrame, DataFrame], DataFrame] | None = None,
+) -> NeighbourGraph:
     """Refine the graph until a pass adds hardly a link and the audit finds the recall good enough.
 
     ``vectors`` come from ``comparable_vectors``. Warns if ``max_passes`` do not reach the target.
+    ``complete`` turns the lists and the nodes into the final nodes, whose ``n_links`` include those
+    that crowds leave unlisted. Without it, only listed links count as found.
     """
     vectors = packed_checkpoint(vectors)
     depths = _tree_depths(vectors, descent)
@@ -74,20 +80,24 @@ def neighbour_graph(vectors: DataFrame, descent: Descent) -> NeighbourGraph:
     nodes = vectors.withColumns({"n_links": F.lit(0), "floor": F.lit(-np.inf)})
     seats = _leaves(vectors, depths, range(descent.first_trees), descent)
     lists, found_before = None, None
-    for tree in range(descent.first_trees, descent.first_trees + descent.max_passes + 1):
+    last_tree = descent.first_trees + descent.max_passes
+    for tree in range(descent.first_trees, last_tree + 1):
         offers = _meet(seats, nodes, descent)
         known = offers if lists is None else offers.union(lists.select(*offers.columns))
         lists = packed_checkpoint(_best_lists(known, descent))
         nodes = packed_checkpoint(_with_list_summaries(vectors, lists))
-        found, recall = _progress(nodes, true_links, descent)
+        found = _progress(nodes, descent)
         has_settled = found_before is not None and found - found_before <= _SETTLED * found
-        if has_settled and recall >= descent.target_recall:
-            break
+        if has_settled or tree == last_tree:
+            final = packed_checkpoint(complete(lists, nodes)) if complete else nodes
+            recall = _recall(final, true_links)
+            if recall >= descent.target_recall:
+                break
         found_before = found
         seats = _neighbourhoods(lists, descent).union(_leaves(vectors, depths, [tree], descent))
     if recall < descent.target_recall:
         warnings.warn(f"the neighbour graph's recall is only {recall:.3f}", stacklevel=2)
-    return NeighbourGraph(lists.drop("floor"), nodes.drop("floor"), recall)
+    return NeighbourGraph(lists.drop("floor"), final.drop("floor"), recall)
 
 
 def _tree_depths(vectors: DataFrame, descent: Descent) -> DataFrame:
@@ -232,10 +242,14 @@ def _audit(vectors: DataFrame, descent: Descent) -> dict[int, int]:
     return dict(counts.groupBy("node").sum("links").collect())
 
 
-def _progress(nodes: DataFrame, true_links: dict[int, int], descent: Descent) -> tuple[int, float]:
-    """The links found so far, and the mean recall of the audited vectors, up to being crowded."""
-    links = F.least("n_links", F.lit(descent.crowded_links))
-    audited = F.when(F.col("node").isin(list(true_links)), F.struct("node", links))
-    found, per_node = nodes.agg(F.sum(links), F.collect_list(audited)).first()
-    shares = [count / min(true_links[node], descent.crowded_links) for node, count in per_node]
-    return found or 0, float(np.mean(sorted(shares))) if shares else 1.0
+def _progress(nodes: DataFrame, descent: Descent) -> int:
+    """The links listed so far, up to being crowded. This only decides when to measure recall."""
+    return nodes.agg(F.sum(F.least("n_links", F.lit(descent.crowded_links)))).first()[0] or 0
+
+
+def _recall(nodes: DataFrame, true_links: dict[int, int]) -> float:
+    """The mean share of all their true links that the audited vectors have."""
+    audited = nodes.where(F.col("node").isin(list(true_links)))
+    found = dict(audited.select("node", "n_links").collect())
+    shares = [found.get(node, 0) / count for node, count in true_links.items()]
+    return float(np.mean(sorted(shares))) if shares else 1.0

@@ -83,6 +83,16 @@ def test_descent_finds_what_the_first_tree_misses_and_the_audit_knows(spark):
     assert refined.lists.groupBy("node").count().agg({"count": "max"}).first()[0] > 16
 
 
+def test_recall_counts_every_link_and_keeps_the_search_going(spark):
+    vectors = across_the_first_cuts([-0.1] * 32 + [0.1] * 132, trees=7)
+    embeddings = as_table(spark, vectors, (np.arange(164) >= 64).astype(int))
+    rows = embedding_duplicates(embeddings, Descent(0.93, leaf_size=32)).collect()
+    assert {(row.n_links, row.recall) for row in rows} == {(63, 1), (99, 1)}
+    with pytest.warns(UserWarning, match="recall"):
+        cut_short = embedding_duplicates(embeddings, Descent(0.93, leaf_size=32, max_passes=0))
+    assert cut_short.first().recall == pytest.approx((64 * 31 / 63 + 100) / 164)
+
+
 def test_thinning_a_crowd_keeps_its_only_bridge():
     side = np.arange(120) < 60
     is_link = (side[:, None] == side) & ~np.eye(120, dtype=bool)
