@@ -11,6 +11,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dinwatch.llm.columns import bind, record, running
+from dinwatch.llm.joins import measured
+from dinwatch.plans.numbering import with_row_numbers
+
+BLOCK_TURNS = 128
 
 _OPEN, _BODY, _CLOSE = "<turn>", "<text>", "</turn>\n"
 _MARKER_TAIL = r"(\\*+(?:/?turn|text)>)"
@@ -38,7 +42,7 @@ def expand_replies(
 
     Every row is a turn, a repeated one too. They are ordered by ``turn``, null last, with ties by
     role and text. A null role or text is empty, and rows without ``conv_id`` form one conversation.
-    A conversation is gathered in one row, which is no larger than its last example has to be.
+    The examples of a long conversation are built in blocks of ``BLOCK_TURNS``, by many tasks.
     """
     turn = record(
         unnumbered=F.col("turn").isNull(),
@@ -46,22 +50,20 @@ def expand_replies(
         role=F.coalesce(F.col("role"), F.lit("")),
         text=F.coalesce(F.col("text"), F.lit("")),
     )
-    conversations = turns.groupBy("conv_id").agg(F.sort_array(F.collect_list(turn)).alias("turns"))
-    written = conversations.select(
-        "conv_id", F.transform("turns", lambda t: _write_turn(t, trained_role)).alias("turns")
-    )
-    whole = F.transform("turns", lambda t: F.concat(t["head"], t["body"], F.lit(_CLOSE)))
-    cuts = F.filter(
-        _cuts(F.col("turns")), lambda c: c["is_reply"] | (c["is_whole"] & F.lit(keep_unanswered))
-    )
-    transcripts = written.select("conv_id", F.array_join(whole, "").alias("transcript"), "turns")
-    return transcripts.select("conv_id", "transcript", F.inline(cuts)).select(
-        "conv_id",
-        "n_turns",
-        F.left(F.col("transcript"), F.col("loss_end") + len(_CLOSE)).alias("text"),
-        "loss_start",
-        "loss_end",
-        "is_whole",
+    blocks = _blocks(turns.select("conv_id", turn.alias("turn")), trained_role)
+    is_whole = F.col("is_last") & F.col("ends_block")
+    loss_end = F.col("chars_before") + F.col("loss_end")
+    return (
+        blocks.select("*", F.inline("cuts"))
+        .where(F.col("is_reply") | (is_whole & F.lit(keep_unanswered)))
+        .select(
+            "conv_id",
+            (F.col("turns_before") + F.col("n_turns")).alias("n_turns"),
+            F.left(F.col("transcript"), loss_end + len(_CLOSE)).alias("text"),
+            (F.col("chars_before") + F.col("loss_start")).alias("loss_start"),
+            loss_end.alias("loss_end"),
+            is_whole.alias("is_whole"),
+        )
     )
 
 
@@ -84,6 +86,69 @@ def trainable_text() -> Column:
     return unescape(F.col("text").substr(F.col("loss_start") + 1, length))
 
 
+def _blocks(turns: DataFrame, trained_role: str) -> DataFrame:
+    """Per block of turns, its ``cuts``, their offsets, and the ``transcript`` up to its end."""
+
+    def in_one_block(short: DataFrame) -> DataFrame:
+        offsets = {"turns_before": F.lit(0), "chars_before": F.lit(0), "is_last": F.lit(True)}
+        return _gather(short, ["conv_id"], trained_role).withColumns(offsets)
+
+    sizes = turns.groupBy(F.col("conv_id").alias("long_id")).count()
+    long_ids = measured(sizes.where(F.col("count") > BLOCK_TURNS).select("long_id"))
+    if long_ids.isEmpty():
+        return in_one_block(turns)
+    is_long = F.col("conv_id").eqNullSafe(F.col("long_id"))
+    split = _in_many_blocks(turns.join(long_ids, is_long, "left_semi"), trained_role)
+    return in_one_block(turns.join(long_ids, is_long, "left_anti")).unionByName(split)
+
+
+def _in_many_blocks(turns: DataFrame, trained_role: str) -> DataFrame:
+    """Write each block once, and hand its text to the later blocks of its conversation.
+
+    Blocks go by rank, since the numbers of turns may be null, sparse or all the same.
+    """
+    ranked = with_row_numbers(turns, ["conv_id", "turn"], "rank")
+    ranked = ranked.withColumn("block", F.floor(F.col("rank") / BLOCK_TURNS))
+    ends = ranked.groupBy(F.col("conv_id").alias("long_id")).agg(F.max("block").alias("last"))
+    is_earlier = F.col("block") < F.col("reply_block")
+    texts = F.sort_array(F.collect_list(F.struct("block", "transcript")))["transcript"]
+    tasks = int(turns.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+    def sum_before(size: Column) -> Column:
+        return F.sum(F.when(is_earlier, size).otherwise(0)).cast("int")
+
+    # A fixed number of tasks keeps Spark from merging blocks that are small until they unfold.
+    return (
+        _gather(ranked.repartition(tasks, "conv_id", "block"), ["conv_id", "block"], trained_role)
+        .join(measured(ends), F.col("conv_id").eqNullSafe(F.col("long_id")))
+        .withColumn("size", F.size("cuts"))
+        .withColumn("reply_block", F.explode(F.sequence("block", "last")))
+        .withColumn("cuts", F.when(~is_earlier, F.col("cuts")))
+        .repartition(tasks, "conv_id", "reply_block")
+        .groupBy("conv_id", "reply_block")
+        .agg(
+            F.array_join(texts, "").alias("transcript"),
+            F.first("cuts", ignorenulls=True).alias("cuts"),
+            sum_before(F.col("size")).alias("turns_before"),
+            sum_before(F.length("transcript")).alias("chars_before"),
+            F.bool_or(F.col("block") == F.col("last")).alias("is_last"),
+        )
+        .drop("reply_block")
+    )
+
+
+def _gather(turns: DataFrame, keys: list[str], trained_role: str) -> DataFrame:
+    """The ``transcript`` and the ``cuts`` of each group of turns."""
+    groups = turns.groupBy(*keys).agg(F.sort_array(F.collect_list("turn")).alias("turns"))
+    written = groups.select(
+        *keys, F.transform("turns", lambda t: _write_turn(t, trained_role)).alias("turns")
+    )
+    whole = F.transform("turns", lambda t: F.concat(t["head"], t["body"], F.lit(_CLOSE)))
+    return written.select(
+        *keys, F.array_join(whole, "").alias("transcript"), _cuts(F.col("turns")).alias("cuts")
+    )
+
+
 def _write_turn(turn: Column, trained_role: str) -> Column:
     return record(
         head=F.concat(F.lit(_OPEN), escape(turn["role"]), F.lit(_BODY)),
@@ -93,7 +158,7 @@ def _write_turn(turn: Column, trained_role: str) -> Column:
 
 
 def _cuts(turns: Column) -> Column:
-    """For each turn, the description of the example that would end with it."""
+    """For each turn, the description of the example that would end with it, within its block."""
 
     def describe(bound: Column) -> Column:
         def cut(end: Column, at: Column) -> Column:
@@ -103,7 +168,7 @@ def _cuts(turns: Column) -> Column:
                 loss_start=end - len(_CLOSE) - trained,
                 loss_end=end - len(_CLOSE),
                 is_reply=bound[at]["is_reply"],
-                is_whole=at + 1 == F.size(bound),
+                ends_block=at + 1 == F.size(bound),
             )
 
         lengths = F.transform(

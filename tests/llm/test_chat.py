@@ -2,7 +2,9 @@
 
 import hashlib
 import random
+from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from dinwatch.llm.chat import escape, expand_replies, unescape
@@ -35,6 +37,25 @@ def test_each_reply_is_an_example_with_all_turns_before_it(spark):
     assert (last.n_turns, last.is_whole, last.loss_end - last.loss_start) == (4, True, 0)
 
 
+@pytest.mark.parametrize("conv_id", [1, None])
+def test_a_long_conversation_is_expanded_by_many_tasks(spark, conv_id):
+    said = [(["user", "assistant"][n % 2], f"😀{n:04}") for n in range(2001)]
+    said = said if conv_id else sorted(said)
+    rows = [(conv_id, conv_id and n * 1000, *turn) for n, turn in enumerate(said)]
+    examples = expand_replies(table(spark, rows[::-1], TURNS), keep_unanswered=True)
+    found = examples.withColumns({"text": F.sha2("text", 256), "task": F.spark_partition_id()})
+    found = found.drop("conv_id").collect()
+    expected, transcript = [], ""
+    for n, (role, text) in enumerate(said, 1):
+        transcript += f"<turn>{role}<text>{text}</turn>\n"
+        end = len(transcript) - len("</turn>\n")
+        if role == "assistant":
+            expected.append((n, sha256(transcript), end - len(text), end, False))
+    expected.append((len(said), sha256(transcript), end, end, True))
+    assert sorted(row[:5] for row in found) == expected
+    assert max(Counter(row.task for row in found).values()) < len(found) / 2
+
+
 def test_escaping_is_reversible_and_leaves_other_text_alone(spark):
     texts = [tricky(seed) for seed in range(3000)] + ["a < b \\ <b>c</b>"]
     escaped = table(spark, zip(texts), "text string").select(escape(F.col("text")).alias("safe"))
