@@ -15,8 +15,9 @@ from dinwatch.llm.joins import measured
 from dinwatch.llm.words import per_text
 from dinwatch.plans.lineage import checkpoint
 
-_LEAKS = "array<struct<item_id: long, distance: long, start: long, end: long>>"
-_BYTES_PER_LEAK = 48
+_LEAK = "struct<item_id: long, distance: long, start: long, end: long>"
+_HITS = f"array<struct<leak: {_LEAK}, is_short_quote: boolean>>"
+_BYTES_PER_HIT = 72
 
 
 @dataclass(frozen=True)
@@ -24,8 +25,8 @@ class Matching:
     """How close a passage must be to an item, and how much of a benchmark is searched at once.
 
     Up to ``error_rate`` of an item's words may be changed, added or left out. Case, punctuation and
-    spacing never matter. An item of fewer than ``min_words`` is an everyday phrase, so it matches
-    only a document that consists of it.
+    spacing never matter. An item of fewer than ``min_words`` must occur word for word. It may be an
+    everyday phrase, so it is a leak in a document that consists of it, and else a *short quote*.
     """
 
     error_rate: float = 0.25
@@ -40,6 +41,8 @@ class Matching:
 def find_leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
     """Add ``leaks``: by ``item_id``, the ``distance``, ``start`` and ``end`` of each item found.
 
+    ``short_quotes`` lists in the same form the short items that occur inside a longer text.
+
     The benchmark has an ``item_id`` and a ``text``. Items without words match nothing, repeated
     rows count once, and an id may be null or have several texts. Each document is judged by its
     text alone; null and empty ones have no leaks.
@@ -50,31 +53,42 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching = Match
     items = benchmark.select(F.col("item_id").cast("long"), whole_text().alias("text")).distinct()
     n_blocks = (items.agg(F.sum(F.length("text"))).first()[0] or 0) // matching.block_chars + 1
 
-    def leaks_of(block: int) -> Column:
+    def hits_of(block: int) -> Column:
         own = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(n_blocks)) == block)
         return _search(ItemIndex(own.collect(), matching.error_rate, matching.min_words))
 
+    digest, found = spare_name(docs, "digest"), spare_name(docs, "found")
     if n_blocks == 1:
-        return docs.withColumn("leaks", F.sort_array(F.array_distinct(leaks_of(0))))
+        return _split_hits(docs.withColumn(found, F.array_distinct(hits_of(0))), found)
 
-    digest, found = spare_name(docs, "digest"), spare_name(docs, "found")
-    scans = (docs.select(text_digest(), F.explode(leaks_of(block))) for block in range(n_blocks))
+    scans = (docs.select(text_digest(), F.explode(hits_of(block))) for block in range(n_blocks))
     hits = reduce(DataFrame.union, map(checkpoint, scans)).toDF(digest, found)
     per_digest = hits.groupBy(digest).agg(F.collect_set(found).alias(found))
-    lookup = measured(per_digest, F.size(found) * _BYTES_PER_LEAK)
+    lookup = measured(per_digest, F.size(found) * _BYTES_PER_HIT)
     marked = docs.withColumn(digest, text_digest()).join(lookup, digest, "left")
-    leaks = F.sort_array(F.coalesce(F.col(found), F.array()))
-    return marked.withColumn("leaks", leaks).drop(digest, found)
+    return _split_hits(marked.drop(digest), found)
 
 
 def drop_contaminated(
-    docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()
+    docs: DataFrame,
+    benchmark: DataFrame,
+    matching: Matching = Matching(),
+    drop_short_quotes: bool = False,
 ) -> DataFrame:
-    """The rows in which ``find_leaks`` finds nothing."""
+    """The rows in which ``find_leaks`` finds no leak and, if asked, no short quote either."""
     searched = find_leaks(docs.select(F.struct("*").alias("row"), "text"), benchmark, matching)
-    return searched.where(F.size("leaks") == 0).select("row.*")
+    unwanted = F.concat("leaks", "short_quotes") if drop_short_quotes else F.col("leaks")
+    return searched.where(F.size(unwanted) == 0).select("row.*")
+
+
+def _split_hits(docs: DataFrame, found: str) -> DataFrame:
+    hits = F.sort_array(F.coalesce(F.col(found), F.array()))
+    leaks = F.filter(hits, lambda hit: ~hit["is_short_quote"])["leak"]
+    short_quotes = F.filter(hits, lambda hit: hit["is_short_quote"])["leak"]
+    return docs.withColumns({"leaks": leaks, "short_quotes": short_quotes}).drop(found)
 
 
 def _search(index: ItemIndex) -> Column:
-    leaks = pa.list_(pa.struct([(field, pa.int64()) for field in Leak._fields]))
-    return per_text(lambda texts: pa.array(index.search(texts), leaks), _LEAKS)(whole_text())
+    leak = pa.struct([(field, pa.int64()) for field in Leak._fields])
+    hits = pa.list_(pa.struct([("leak", leak), ("is_short_quote", pa.bool_())]))
+    return per_text(lambda texts: pa.array(index.hits(texts), hits), _HITS)(whole_text())

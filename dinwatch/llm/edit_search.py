@@ -31,6 +31,13 @@ class Leak(NamedTuple):
     end: int
 
 
+class Hit(NamedTuple):
+    """An occurrence, and whether it is that of a short item inside a longer text."""
+
+    leak: Leak
+    is_short_quote: bool
+
+
 class _Item(NamedTuple):
     item_id: int | None
     words: list[int]
@@ -64,21 +71,24 @@ class ItemIndex:
         self._sieve_slots = _sieve_slots(np.fromiter(self._pieces, np.uint64))
 
     def search(self, texts: Sequence[str]) -> list[list[Leak]]:
-        """For each text, one leak per item in it: the closest, and the first of equally close."""
+        """For each text, its ``hits`` other than short quotes."""
+        return [[hit.leak for hit in hits if not hit.is_short_quote] for hits in self.hits(texts)]
+
+    def hits(self, texts: Sequence[str]) -> list[list[Hit]]:
+        """For each text, one hit per item in it: the closest, and the first of equally close."""
         words = split_words(texts)
         known = [self._numbers.get(word, 0) for word in words.vocabulary]
         numbers = np.array(known, np.int32)[words.ids]
-        leaks = [[] for _ in texts]
+        hits = [[] for _ in texts]
         for (text, number), alignments in self._alignments(numbers, words.bounds).items():
             item = self._items[number]
             first, last = words.bounds[text : text + 2].tolist()
-            if len(item.words) < self._min_words and last - first != len(item.words):
-                continue
+            is_short_quote = len(item.words) < min(self._min_words, last - first)
             if found := _verify(item, numbers, _windows(item, alignments, first, last)):
                 distance, start, end = found
                 span = np.array([words.starts[start], words.ends[end - 1]]) - words.origins[text]
-                leaks[text].append(Leak(item.item_id, distance, *span.tolist()))
-        return leaks
+                hits[text].append(Hit(Leak(item.item_id, distance, *span.tolist()), is_short_quote))
+        return hits
 
     def _alignments(self, numbers: np.ndarray, bounds: np.ndarray) -> dict[tuple, set[int]]:
         """Per text and item, the places where the item would begin if a piece hit is right."""

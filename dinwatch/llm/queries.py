@@ -110,6 +110,8 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
         (F.size("leaks") > 0).alias("contaminated"),
         F.size("leaks").cast("long").alias("n_items"),
         F.to_json("leaks").alias("leaks"),
+        (F.size("short_quotes") > 0).alias("quotes_short_item"),
+        F.to_json("short_quotes").alias("short_quotes"),
     )
 
 

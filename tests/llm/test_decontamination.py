@@ -70,6 +70,27 @@ def test_odd_rows(spark, block_chars):
     assert (kept.columns, kept.count()) == (docs.columns, 8)
 
 
+@pytest.mark.parametrize("block_chars", [10**6, 20])
+def test_short_items_inside_longer_texts_are_listed_apart(spark, block_chars):
+    item = prose(5, "short")
+    docs = texts_table(spark, enumerate([f"So {item}.", item, f"So {prose(4, 'short')} x", None]))
+    arguments = table(spark, [(7, item)], ITEMS), Matching(block_chars=block_chars)
+    rows = find_leaks(docs, *arguments).orderBy("doc_id").collect()
+    assert [row.short_quotes for row in rows] == [[(7, 0, 3, 3 + len(item))], [], [], []]
+    assert [row.leaks for row in rows] == [[], [(7, 0, 0, len(item))], [], []]
+    kept = drop_contaminated(docs, *arguments, drop_short_quotes=True)
+    assert sorted(row.doc_id for row in kept.collect()) == [2, 3]
+
+
+def test_the_report_flags_a_short_quote(spark, tmp_path):
+    item = prose(3, "short")
+    docs = texts_table(spark, [(1, f"So {item}."), (2, "So.")])
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    table(spark, [(7, item)], ITEMS).write.parquet(str(tmp_path / "benchmark.parquet"))
+    rows = benchmark_leaks(spark, str(tmp_path)).collect()
+    assert {row.doc_id: row.quotes_short_item for row in rows} == {1: True, 2: False}
+
+
 def test_empty_tables(spark):
     docs, benchmark = texts_table(spark, [(1, "a")]), table(spark, [(1, "a")], ITEMS)
     assert find_leaks(docs, benchmark.limit(0)).first().leaks == []
