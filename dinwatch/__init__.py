@@ -7,7 +7,6 @@ from dinwatch.operators.detection import detect_events, events_on_grid
 from dinwatch.operators.grid import clean_grid, clean_readings
 from dinwatch.operators.metrics import grid_metrics, window_metrics
 from dinwatch.operators.rolling import add_rolling_stats
-from dinwatch.operators.synthetic import synthesize_readings
 from dinwatch.session import build_session
 from dinwatch.sources.csv_files import read_events_csv, read_raw_csv, read_series_csv, write_csv
 
@@ -30,7 +29,6 @@ __all__ = [
     "read_raw_csv",
     "read_series_csv",
     "run_all_stages",
-    "synthesize_readings",
     "window_metrics",
     "write_csv",
 ]

@@ -3,8 +3,7 @@
 from __future__ import annotations
 
 from argparse import ArgumentParser, Namespace
-from dataclasses import asdict
-from datetime import datetime
+from dataclasses import asdict, astuple
 
 from pyspark.sql import SparkSession
 
@@ -21,12 +20,14 @@ from dinwatch.cli.options import (
     rules_of,
     settings_of,
 )
-from dinwatch.config import CleaningRules
+from dinwatch.config import Columns
 from dinwatch.jobs import file_stages
 from dinwatch.jobs.all_stages import STAGES, run_all_stages
 from dinwatch.jobs.salvage import salvage_file
-from dinwatch.operators.synthetic import Soundscape, synthesize_readings
+from dinwatch.operators.grid import clean_readings
+from dinwatch.operators.synthetic import Soundscape, inject_bursts, inject_faults
 from dinwatch.sources.csv_files import write_csv
+from dinwatch.sources.tables import SCHEMAS
 
 
 def register(add_parser: AddParser) -> None:
@@ -64,12 +65,9 @@ def register(add_parser: AddParser) -> None:
     add_window_option(parser)
     add_column_options(parser)
 
-    parser = add_command(add_parser, "synthesize", _synthesize, "raw_csv")
-    parser.add_argument("--sites", nargs="+", default=["P1", "P2"], help="default: P1 P2")
-    add_option(parser, "--start", "2026-01-01", "time of the first reading")
-    add_option(parser, "--periods", 1440, "readings per site")
-    add_option(parser, "--step", CleaningRules.step, "time between readings")
-    add_option(parser, "--seed", Soundscape.seed, "the same seed gives the same readings")
+    parser = add_command(add_parser, "trial", _trial, "readings", "raw_csv")
+    add_option(parser, "--seed", Soundscape.seed, "the same seed gives the same bursts and faults")
+    add_rule_options(parser)
     add_column_options(parser)
 
 
@@ -130,12 +128,11 @@ def _charts(spark: SparkSession, options: Namespace) -> dict:
     return {"saved": paths[2:]}
 
 
-def _synthesize(spark: SparkSession, options: Namespace) -> dict:
-    """Save a raw CSV of synthetic readings, to try the other commands on."""
-    columns = columns_of(options)
-    scape = Soundscape(seed=options.seed)
-    sites = spark.createDataFrame([(site,) for site in set(options.sites)], [columns.site])
-    start = datetime.fromisoformat(options.start)
-    rows = synthesize_readings(sites, start, options.periods, options.step, scape, columns)
+def _trial(spark: SparkSession, options: Namespace) -> dict:
+    """Clean Parquet readings, add bursts and faults, and save a raw CSV to try commands on."""
+    readings = spark.read.schema(SCHEMAS["readings"]).parquet(options.readings)
+    rules, columns, scape = rules_of(options), columns_of(options), Soundscape(seed=options.seed)
+    trial = inject_faults(inject_bursts(clean_readings(readings, rules), rules.step, scape), scape)
+    rows = trial.select(*astuple(Columns())).toDF(*astuple(columns))
     write_csv(rows, options.raw_csv, [columns.site, columns.time])
     return {"saved": [options.raw_csv]}

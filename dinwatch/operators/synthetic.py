@@ -1,10 +1,9 @@
-"""Readings with known content, for load tests and for trying out rules and settings."""
+"""Known bursts and faults added to given readings, for trying out rules and settings."""
 
 from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
-from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,29 +11,12 @@ from pyspark.sql import functions as F
 from dinwatch.config import Columns
 from dinwatch.functions.draws import Draws
 from dinwatch.functions.names import column
-from dinwatch.functions.times import (
-    Width,
-    day_angle,
-    from_micros,
-    to_micros,
-    whole_div,
-    width_micros,
-)
-from dinwatch.plans.intervals import explode_range
-
-_PERIODS_PER_STRETCH = 1440
+from dinwatch.functions.times import Width, from_micros, to_micros, whole_div, width_micros
 
 
 @dataclass(frozen=True)
 class Soundscape:
-    """What synthetic readings look like. Levels are in dB, and pairs are ranges to draw from."""
-
-    base_db: float = 52.0
-    offset_db_by_site: Mapping[str, float] = field(default_factory=lambda: {"P1": 3.0})
-    swing_db: float = 6.0
-    loudest_hour: float = 15.0
-    noise_db: float = 1.5
-    maximum_above_db: tuple[float, float] = (2.0, 8.0)
+    """What bursts and faults look like. Levels are in dB, and pairs are ranges to draw from."""
 
     bursts: int = 7
     bursts_by_site: Mapping[str, int] = field(default_factory=lambda: {"P1": 10})
@@ -50,28 +32,6 @@ class Soundscape:
     seed: int = 42
 
 
-def quiet_readings(
-    sites: DataFrame,
-    start: datetime = datetime(2026, 1, 1),
-    periods: int = 1440,
-    step: Width = "1min",
-    scape: Soundscape = Soundscape(),
-    columns: Columns = Columns(),
-) -> DataFrame:
-    """``periods`` readings for each row of ``sites``: a daily cycle with noise, all flagged OK."""
-    site, time = columns.site, columns.time
-    draws = Draws(scape.seed, (site, time))
-    base = _by_site(site, scape.offset_db_by_site, 0.0) + scape.base_db
-    cycle = F.cos(day_angle(time) - F.pi() * (scape.loudest_hour / 12)) * scape.swing_db
-    crest = draws.uniform("maximum", *scape.maximum_above_db)
-    return (
-        _schedule(sites, start, periods, step, columns)
-        .withColumn(columns.level, base + cycle + draws.normal("noise", scape.noise_db))
-        .withColumn(columns.maximum, F.col(columns.level) + crest)
-        .withColumn(columns.flag, F.lit("OK"))
-    )
-
-
 def plan_bursts(
     series: DataFrame,
     step: Width = "1min",
@@ -151,42 +111,6 @@ def inject_faults(
     return series.withColumns(faulty)
 
 
-def synthesize_readings(
-    sites: DataFrame,
-    start: datetime = datetime(2026, 1, 1),
-    periods: int = 1440,
-    step: Width = "1min",
-    scape: Soundscape = Soundscape(),
-    columns: Columns = Columns(),
-) -> DataFrame:
-    """Raw readings for every site, with bursts and faults, rounded to a tenth of a decibel."""
-    quiet = quiet_readings(sites, start, periods, step, scape, columns)
-    faulty = inject_faults(inject_bursts(quiet, step, scape, columns), scape, columns)
-    return faulty.withColumns(
-        {name: F.rint(F.col(name) * 10) / 10 for name in (columns.level, columns.maximum)}
-    )
-
-
-def _schedule(
-    sites: DataFrame, start: datetime, periods: int, step: Width, columns: Columns
-) -> DataFrame:
-    """The time and site of every reading."""
-    if periods < 1:
-        raise ValueError("periods must be at least 1")
-    last = F.lit(periods - 1).cast("long")
-    stop = F.least(F.col("first") + (_PERIODS_PER_STRETCH - 1), last)
-    origin = to_micros(F.lit(start.isoformat()).cast("timestamp_ntz"))
-    time = from_micros(origin + F.col("period") * width_micros(step))
-    tasks = int(sites.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    # Stretches are dealt out before they are unfolded, so one long series still uses every core.
-    return (
-        explode_range(sites.select(columns.site), F.lit(0), last, _PERIODS_PER_STRETCH, "first")
-        .repartition(tasks, columns.site, "first")
-        .withColumn("period", F.explode(F.sequence("first", stop)))
-        .select(time.alias(columns.time), columns.site)
-    )
-
-
 def _by_site(site: str, values: Mapping[str, float], default: float) -> Column:
     named = [F.when(F.col(site) == name, value) for name, value in values.items()]
     return F.coalesce(*named, F.lit(default))

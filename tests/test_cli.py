@@ -5,12 +5,15 @@ import json
 import pyarrow.parquet as pq
 import pytest
 
+import dinwatch
+from dinwatch import METER_COLUMNS, read_series_csv, write_csv
 from dinwatch.cli import main
 from dinwatch.jobs.daily_metrics_store import DailyMetricsStore
 from dinwatch.jobs.event_store import EventStore
 from dinwatch.queries.catalog import all_queries
-from tests.builders import QUIET, RAMP, arrow_table, at, minute_readings, reading
+from tests.builders import QUIET, RAMP, arrow_table, at, minute_readings, reading, table
 from tests.comparing import assert_rows, data_dir, saved_text
+from tests.simulator import synthesize_readings
 
 
 @pytest.fixture
@@ -39,11 +42,12 @@ def tables(spark, tmp_path):
     return tmp_path
 
 
-def test_the_commands_one_by_one_equal_a_whole_run(run, tmp_path):
+def test_the_commands_one_by_one_equal_a_whole_run(spark, run, tmp_path):
     raw = tmp_path / "raw"
     whole = tmp_path / "whole"
     parts = tmp_path / "parts"
-    run("synthesize", raw)
+    sites = table(spark, [("P1",), ("P2",)], "site string")
+    write_csv(synthesize_readings(sites, columns=METER_COLUMNS), str(raw), ["site", "timestamp"])
     report = run("all", raw, whole, "--window", 20)
     assert run("clean", raw, parts / "clean")["n_rows"] == report["n_rows"] == 2880
     run("metrics", parts / "clean", parts / "rolling", parts / "hourly_metrics", "--window", 20)
@@ -63,6 +67,16 @@ def test_the_commands_one_by_one_equal_a_whole_run(run, tmp_path):
     )
 
 
+def test_trial_data_comes_from_the_given_readings(spark, run, tables):
+    run("trial", tables / "readings.parquet", tables / "raw")
+    trial = read_series_csv(spark, str(tables / "raw"), METER_COLUMNS).collect()
+    given = {("A", at(n)): level for n, level in enumerate(QUIET + RAMP)} | {("B", at(3000)): 50}
+    assert sorted((row.site, row.timestamp) for row in trial) == sorted(given)
+    added = [row.LAeq_dB - given[row.site, row.timestamp] for row in trial if row.LAeq_dB]
+    assert min(added) == 0 < max(added)
+    assert not hasattr(dinwatch, "synthesize_readings")
+
+
 def test_the_query_command(spark, run, tmp_path):
     run("query", "quality_totals", data_dir("sf0.001"), tmp_path / "totals")
     totals = spark.read.parquet(str(tmp_path / "totals")).first()

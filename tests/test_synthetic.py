@@ -6,12 +6,13 @@ from datetime import timedelta
 import pytest
 from pyspark.sql import functions as F
 
-from dinwatch import clean_grid, events_on_grid, synthesize_readings
+from dinwatch import clean_grid, events_on_grid
 from dinwatch.operators.profiles import daily_cycle_fit
-from dinwatch.operators.synthetic import inject_faults, plan_bursts, quiet_readings
+from dinwatch.operators.synthetic import inject_faults, plan_bursts
 from dinwatch.queries import cleaning, inputs, synthetic
 from tests.builders import at, by_site, table
 from tests.comparing import assert_rows, assert_same, data_dir
+from tests.simulator import quiet_readings, synthesize_readings
 
 
 @pytest.fixture
