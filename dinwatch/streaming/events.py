@@ -3,9 +3,8 @@
 Every micro-batch runs the batch detector over its new rows and the recent ones that the previous
 batch handed over, so both give the same events by construction.
 
-The horizon is the latest arrival minus the longest allowed delay: no reading before it can still
-come in time. A run closes at the step after its end, and is saved by the batch whose horizon passes
-that step.
+A run closes at the step after its end, and is saved by the batch whose horizon passes that step.
+The horizon is explained in ``dinwatch.streaming.horizon``.
 """
 
 from __future__ import annotations
@@ -16,32 +15,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dinwatch.config import CleaningRules, DetectorSettings
-from dinwatch.functions.times import Width, from_micros, to_micros, width_micros
+from dinwatch.functions.times import Width, to_micros
 from dinwatch.operators.detection import EVENT_SCHEMA, events_on_grid, run_duration
 from dinwatch.operators.grid import Grid
 from dinwatch.plans.actions import run_together
 from dinwatch.plans.lineage import staged
 from dinwatch.sources.folders import child
 from dinwatch.sources.loaded_table import LoadedTable
-from dinwatch.streaming.feed import (
-    MAX_DELAY,
-    UNTIMELY_SCHEMA,
-    arrival_fault,
-    timely_rows,
-    untimely_rows,
-)
-from dinwatch.streaming.running import (
-    BATCHES_PER_LARGE_COMPACTION,
-    HandOver,
-    LiveJob,
-    for_each_batch,
-)
-
-_READING = ("site", "ts", "reading_id", "laeq_db")
-_HAND_OVER_SCHEMA = (
-    "site string, ts timestamp_ntz, reading_id bigint, laeq_db double, horizon bigint"
-)
-_BEFORE_ALL_TIMES = -(2**62)
+from dinwatch.streaming.feed import MAX_DELAY, UNTIMELY_SCHEMA
+from dinwatch.streaming.horizon import Advance, OpenReadings, time_at
+from dinwatch.streaming.running import BATCHES_PER_LARGE_COMPACTION, LiveJob, for_each_batch
 
 
 def start_event_detection(
@@ -57,49 +40,33 @@ def start_event_detection(
     compacted = {"compact_every": BATCHES_PER_LARGE_COMPACTION}
     events = LoadedTable(spark, child(output_dir, "events"), EVENT_SCHEMA, **compacted)
     untimely = LoadedTable(spark, child(output_dir, "untimely"), UNTIMELY_SCHEMA, **compacted)
-    hand_over = HandOver(spark, child(output_dir, "state"), _HAND_OVER_SCHEMA)
-    detector = _LiveDetector(events, untimely, hand_over, max_delay, rules, settings)
+    state = OpenReadings(child(output_dir, "state"), max_delay, rules)
+    detector = _LiveDetector(events, untimely, state, settings)
     query = for_each_batch(feed, detector.process, output_dir, "events", every)
     return LiveJob((query,), events.read, untimely.read)
 
 
 @dataclass(frozen=True)
 class _LiveDetector:
-    """The work of one micro-batch. Horizons are microseconds since 1970."""
+    """The work of one micro-batch."""
 
     events: LoadedTable
     untimely: LoadedTable
-    hand_over: HandOver
-    max_delay: Width
-    rules: CleaningRules
+    state: OpenReadings
     settings: DetectorSettings
 
     def process(self, batch: DataFrame, batch_no: int) -> None:
-        earlier = self.hand_over.take(batch_no)
-        # Spark cannot prune the columns of a micro-batch, and this one is scanned several times.
-        with staged(batch) as arrived:
-            old_horizon, horizon = self._horizons(earlier, arrived)
-            # A row behind the horizon can only come from a file that was delivered out of order.
-            fault = arrival_fault(self.max_delay).when(to_micros("ts") < old_horizon, "TOO_LATE")
-            fresh = timely_rows(arrived, fault, self.rules).where(F.col("site").isNotNull())
-            readings = earlier.select(*_READING).union(fresh.select(*_READING))
-            run_together(
-                batch.sparkSession,
-                lambda: self.untimely.add_load(untimely_rows(arrived, fault), batch_no),
-                lambda: self._detect(readings, old_horizon, horizon, batch_no),
-            )
-
-    def _horizons(self, earlier: DataFrame, arrived: DataFrame) -> tuple[int, int]:
-        """The horizon before and after a batch."""
-        reached = to_micros("received_at") - width_micros(self.max_delay)
-        arrivals = arrived.select(reached.alias("reached"))
-        both = earlier.unionByName(arrivals, allowMissingColumns=True)
-        before = F.coalesce(F.max("horizon"), F.lit(_BEFORE_ALL_TIMES))
-        return tuple(both.agg(before, F.greatest(before, F.max("reached"))).first())
-
-    def _detect(self, readings: DataFrame, old_horizon: int, horizon: int, batch_no: int) -> None:
+        advance = self.state.advance(batch, batch_no)
+        run_together(
+            batch.sparkSession,
+            lambda: self.untimely.add_load(advance.untimely, batch_no),
+            lambda: self._detect(advance),
+        )
+
+    def _detect(self, advance: Advance) -> None:
         """Save the events that close between the horizons, and hand over what is still needed."""
-        grid = Grid.over(readings, self.rules)
+        readings, old_horizon, horizon = advance.readings, advance.old_horizon, advance.horizon
+        grid = Grid.over(readings, self.state.rules)
         closes_at = to_micros("end_time") + grid.step
         is_open = closes_at >= horizon
         is_event = run_duration() >= self.settings.min_duration_min
@@ -108,16 +75,15 @@ class _LiveDetector:
             undecided_from = F.least(to_micros(F.min("start_time")), F.lit(horizon))
             since = runs.where(is_open).agg(undecided_from).first()[0]
             needed = _rows_since(readings, since - self.settings.window * grid.step)
-            state = needed.withColumn("horizon", F.lit(horizon))
             run_together(
                 runs.sparkSession,
-                lambda: self.events.add_load(runs.where(~is_open), batch_no),
-                lambda: self.hand_over.leave(state, batch_no),
+                lambda: self.events.add_load(runs.where(~is_open), advance.batch_no),
+                lambda: advance.keep(needed),
             )
 
 
 def _rows_since(readings: DataFrame, micros: int) -> DataFrame:
     """The readings from a time on, and an empty one at the start of each older site's grid."""
-    recent = F.col("ts") >= from_micros(F.lit(micros))
+    recent = F.col("ts") >= time_at(micros)
     anchors = readings.groupBy("site").agg(F.min("ts").alias("ts")).where(~recent)
     return readings.where(recent).unionByName(anchors, allowMissingColumns=True)

@@ -52,8 +52,8 @@ def heartbeat(spark: SparkSession, now: datetime) -> DataFrame:
 
 def arrival_fault(max_delay: Width = MAX_DELAY) -> Column:
     """``TOO_EARLY`` or ``TOO_LATE`` unless a row arrived within ``max_delay`` after its time."""
-    delay = micros_between("ts", "received_at")
-    return F.when(delay < 0, "TOO_EARLY").when(delay > width_micros(max_delay), "TOO_LATE")
+    is_late = micros_between("ts", "received_at") > width_micros(max_delay)
+    return F.when(F.col("received_at") < F.col("ts"), "TOO_EARLY").when(is_late, "TOO_LATE")
 
 
 def untimely_rows(feed: DataFrame, fault: Column) -> DataFrame:

@@ -7,6 +7,7 @@ from itertools import pairwise
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrameWriter
 
 from dinwatch import clean_grid, events_on_grid, window_metrics
 from dinwatch.operators.screening import current_readings
@@ -110,6 +111,19 @@ def test_an_event_survives_cuts_a_crash_and_a_silence(feed):
     assert_rows(job.set_aside().select("ts", "reject_reason"), [(at(5), "TOO_LATE")])
 
 
+def test_the_detector_writes_no_copy_of_a_batch(spark, feed, monkeypatch):
+    write, sizes = DataFrameWriter.parquet, []
+
+    def counting(writer, path, **options):
+        write(writer, path, **options)
+        sizes.append(spark.read.parquet(path).count())
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", counting)
+    feed.deliver(minute_readings([*QUIET, *RAMP, *QUIET * 100]))
+    assert_rows(feed.run(start_event_detection).table(), [("A", at(20), at(23), 4, 68, 62)])
+    assert 120 < max(sizes) < 140
+
+
 def test_sliding_windows_wait_for_the_last_possible_resend(feed):
     feed.deliver(
         [reading(0, 99, reading_id=1), *minute_readings([50.3] * 4, first=1), reading(5, 60)]
