@@ -6,7 +6,11 @@ other side of the join has been shuffled.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+from functools import reduce
+from operator import and_
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dinwatch.plans.lineage import checkpoint
@@ -16,6 +20,10 @@ BROADCAST_BYTES = 64 * 2**20
 _SALTS = 32
 _BYTES_PER_FIELD = 16
 
+# The low bits of a key's hash pick one of this many words, and three higher groups pick its bits.
+_FILTER_WORDS = 2**20
+_BIT_GROUPS = (40, 46, 52)
+
 
 def broadcast_if_small(numbers: DataFrame, max_bytes: int = BROADCAST_BYTES) -> DataFrame:
     """Compute a table of numbers now, and mark it for broadcast only if it turns out small."""
@@ -38,3 +46,23 @@ def join_lookup(
     salted = rows.withColumn("_salt", F.pmod(F.hash(spread_by), F.lit(_SALTS)))
     repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
     return salted.join(repeated.hint("merge"), [key, "_salt"], "left").drop("_salt")
+
+
+def split_by_keys(
+    rows: DataFrame, listed: DataFrame, keys: Sequence[str]
+) -> tuple[DataFrame, DataFrame]:
+    """The rows whose keys may be in ``listed``, and those whose keys are not, without a shuffle.
+
+    The listed keys are broadcast as a Bloom filter of bounded size. The more there are, the more
+    other rows get into the first part too. As in a join, a null key matches nothing.
+    """
+    digest = F.xxhash64(*keys)
+    word = F.pmod(digest, F.lit(_FILTER_WORDS))
+    places = [F.shiftright(digest, group).bitwiseAND(63).cast("int") for group in _BIT_GROUPS]
+    one = F.lit(1).cast("bigint")
+    bits = reduce(Column.bitwiseOR, [F.call_function("shiftleft", one, place) for place in places])
+    words = listed.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    probed = rows.join(F.broadcast(words), word == F.col("_word"), "left")
+    has_bits = F.coalesce("_bits", F.lit(0)).bitwiseAND(bits) == bits
+    maybe = reduce(and_, [F.col(key).isNotNull() for key in keys], has_bits)
+    return probed.where(maybe).drop(*words.columns), probed.where(~maybe).drop(*words.columns)

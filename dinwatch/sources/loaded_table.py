@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from dinwatch.plans.latest import latest_per_key
+from dinwatch.plans.lookups import split_by_keys
 from dinwatch.sources.folders import child, is_complete, names_in
 from dinwatch.sources.tables import empty_table
 
@@ -28,8 +29,9 @@ class LoadedTable:
 
     Without ``keys``, loads simply add rows. With them, a load holds at most one row per key, and
     that replaces the key's row from earlier loads. ``merge`` can give another rule, as a function
-    from all rows of some keys to one row for each. With ``compact_every``, the table compacts
-    itself whenever that many loads have gathered, which bounds the folders that a read opens.
+    from all rows of some keys to one row for each, which leaves a key's only row as it is. With
+    ``compact_every``, the table compacts itself whenever that many loads have gathered, which
+    bounds the folders that a read opens.
     """
 
     spark: SparkSession
@@ -79,17 +81,18 @@ class LoadedTable:
     def read(self) -> DataFrame:
         """The current rows.
 
-        Of the last snapshot, or else the first load, only the keys that come again are merged.
-        While the later loads are small, the bulk of the table is therefore read without a shuffle.
+        Of the last snapshot, or else the first load, only the keys that may come again are merged.
+        The bulk of the table is therefore read without a shuffle, also when the later loads are too
+        large to broadcast.
         """
         if not self.keys:
             return self.unmerged().drop(LOAD)
         base, later = self._base_and_later()
         keys = list(self.keys)
-        touched = later.select(*self.keys)
-        rivals = later.unionByName(base.join(touched, keys, "left_semi"))
+        touched, untouched = split_by_keys(base, later, keys)
+        rivals = later.unionByName(touched)
         winners = self.merge(rivals) if self.merge else latest_per_key(rivals, keys, [LOAD])
-        return winners.unionByName(base.join(touched, keys, "left_anti")).drop(LOAD)
+        return winners.unionByName(untouched).drop(LOAD)
 
     def compact(self) -> None:
         """Save the current rows as a snapshot, so that reading starts there.

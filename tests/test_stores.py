@@ -1,5 +1,7 @@
 """Saved tables that take loads: their results, and their recovery from a stop."""
 
+import re
+
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
@@ -14,13 +16,16 @@ from dinwatch.operators.corrections import corrected_readings
 from dinwatch.operators.metrics import daily_metrics
 from dinwatch.operators.reach import Reach
 from dinwatch.operators.screening import current_readings
+from dinwatch.plans import lookups
 from dinwatch.queries import inputs
 from dinwatch.queries.stores import APPLY_CORRECTIONS_SQL
+from dinwatch.session import session_settings
 from dinwatch.sources.loaded_table import LoadedTable
 from dinwatch.sources.tables import read_table
 from tests.builders import QUIET, RAMP, at, minute_readings, reading, table
 from tests.comparing import assert_matches_sql, assert_rows, assert_same
 from tests.stops import Stop, stop_before
+from tests.test_plans import final_plan
 
 SCHEMA = "key string, value int"
 
@@ -44,6 +49,22 @@ def test_later_loads_win_and_unfinished_ones_do_not_count(spark, tmp_path):
         saved.add_load(table(spark, [], SCHEMA), 8)
 
 
+@pytest.mark.parametrize("full_filter", [False, True])
+def test_large_later_loads_do_not_shuffle_the_table(spark, tmp_path, monkeypatch, full_filter):
+    if full_filter:
+        monkeypatch.setattr(lookups, "_FILTER_WORDS", 4)
+    first = {f"key {number}": 1 for number in range(2000)}
+    second = {f"key {number}": 2 for number in range(1900, 2100)}
+    saved = LoadedTable(spark, str(tmp_path), SCHEMA, ("key",))
+    saved.add_load(table(spark, [*first.items(), (None, 1)], SCHEMA), 0)
+    saved.add_load(table(spark, [*second.items(), (None, 2)], SCHEMA), 1)
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert_rows(saved.read(), [*(first | second).items(), (None, 1), (None, 2)])
+        assert not re.search("SortMergeJoin|ShuffledHashJoin", final_plan(saved.read()))
+    touched, _ = lookups.split_by_keys(saved.load(0), saved.load(1), ["key"])
+    assert (touched.count() > 100) == full_filter
+
+
 def test_publishing_one_date_replaces_only_that_date(spark, tmp_path):
     rows = minute_readings([50] * 4, "B", 1438) + minute_readings([50] * 4, "A", 1438)
     clean = clean_readings(table(spark, rows, "readings"))
