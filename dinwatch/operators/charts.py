@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, Window
@@ -21,6 +22,8 @@ HOUR_COLUMNS = tuple(f"h{hour:02d}" for hour in range(24))
 
 # How many steps beyond its edges a block first looks for the ends of an event.
 FIRST_REACH = 60
+# A task holds its steps in three sorts at once, which take about 300 bytes a step.
+STEPS_PER_TASK = 500_000
 
 _REACH_GROWTH = 8
 _LARGEST_LONG = 2**63 - 1
@@ -47,6 +50,9 @@ def series_with_events(grid: Grid, settings: DetectorSettings = DetectorSettings
 
     Blocks overlap by more than any run at their edges is long. So each sees its events whole, and
     the frames are computed once, without a join or a second shuffle.
+
+    The number of tasks follows the grid's steps. Spark would go by the bytes of the shuffle, which
+    show neither the gap rows nor the working columns that are made after it.
     """
     columns, window = grid.columns, settings.window
     blocks = _blocks_with_whole_runs(grid, settings)
@@ -71,9 +77,11 @@ def series_with_events(grid: Grid, settings: DetectorSettings = DetectorSettings
 
 def _blocks_with_whole_runs(grid: Grid, settings: DetectorSettings) -> Blocked:
     """The grid with enough context, found by detecting in the few readings near blocks' edges."""
+    cores = grid.readings.sparkSession.sparkContext.defaultParallelism
+    tasks = cores * max(1, math.ceil(grid.count_steps() / (cores * STEPS_PER_TASK)))
     reach = FIRST_REACH
     while True:
-        blocks = grid.filled(before=settings.window - 1 + reach, after=reach)
+        blocks = grid.filled(before=settings.window - 1 + reach, after=reach, tasks=tasks)
         shifted = to_micros(grid.columns.time) + blocks.before * grid.step
         is_near_edge = F.pmod(shifted, F.lit(blocks.span)) < (blocks.before + reach) * grid.step
         edges = replace(grid, readings=grid.readings.where(is_near_edge))

@@ -3,10 +3,11 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from dinwatch import DetectorSettings, clean_grid
 from dinwatch.operators import charts
-from tests.builders import QUIET, at, by_site, minute_readings, table
+from tests.builders import QUIET, at, by_site, minute_readings, reading, table
 from tests.test_plans import final_plan
 
 
@@ -27,3 +28,13 @@ def test_events_longer_than_a_block_are_marked_whole(spark, tiny_blocks, monkeyp
         for site, first in starts.items()
     }
     assert len(re.findall(r"Window \[.*_high", final_plan(result))) == 1
+
+
+def test_a_task_gets_a_bounded_number_of_steps_however_few_have_readings(spark, monkeypatch):
+    monkeypatch.setattr(charts, "STEPS_PER_TASK", 10_000, raising=False)
+    rows = [reading(minute, 50, f"site {site}") for site in range(400) for minute in (0, 999)]
+    result = charts.series_with_events(clean_grid(table(spark, rows, "readings")))
+    sizes = result.groupBy(F.spark_partition_id()).count()
+    total, largest = sizes.agg(F.sum("count"), F.max("count")).first()
+    assert total == 400_000
+    assert largest <= 25_000
