@@ -78,6 +78,10 @@ class CalendarBuckets:
             return F.date_sub(self._first_date(period + 1), 1).cast("timestamp_ntz")
         return self._first_date(period).cast("timestamp_ntz")
 
+    def period_start(self, time: Column) -> Column:
+        """The first date of the period that holds a time. No origin splits a period."""
+        return self._first_date(self.origin(time).cast("int"))
+
     @property
     def _first_week_start(self) -> int:
         return _WEEKDAYS.index(self.last_weekday) + 1

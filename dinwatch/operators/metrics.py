@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dinwatch.config import CleaningRules, Columns
-from dinwatch.functions.buckets import CalendarBuckets, FixedBuckets, buckets_of
+from dinwatch.functions.buckets import CalendarBuckets, buckets_of
 from dinwatch.functions.levels import decibels, energy, percentile_of
 from dinwatch.functions.times import (
     DAY,
@@ -34,7 +34,7 @@ from dinwatch.operators.screening import typed_readings
 from dinwatch.plans.intervals import fill_holes
 from dinwatch.plans.lineage import checkpoint
 from dinwatch.plans.percentiles import aggregate_with_percentiles, has_few_values
-from dinwatch.plans.slices import SLICE, with_series_span
+from dinwatch.plans.slices import SLICE, all_rows, carry_across, with_series_span
 
 HIGH_SHARE = 0.95
 PERIOD_KINDS = ("week", "month", "quarter", "year")
@@ -90,7 +90,7 @@ def window_metrics(
     """
     site, time = columns.site, columns.time
     if isinstance(buckets_of(width), CalendarBuckets):
-        return _metrics_table(_wide_buckets(series, [width], columns, few_values), columns)
+        return _metrics_table(_calendar_buckets(series, [width], columns, few_values), columns)
 
     micros = width_micros(width)
     rows = typed_readings(series, columns=columns)
@@ -116,18 +116,18 @@ def metrics_by_width(
     few_values: bool | None = None,
 ) -> DataFrame:
     """``window_metrics`` for several widths at once, told apart by ``bucket_width``."""
-
-    def is_narrow(width: str) -> bool:
-        return isinstance(buckets := buckets_of(width), FixedBuckets) and buckets.micros < HOUR
-
     if not widths or len(set(widths)) < len(widths):
         raise ValueError(f"give one or more different widths, not {widths}")
+    by_calendar = [width for width in widths if isinstance(buckets_of(width), CalendarBuckets)]
+    if few_values is None:
+        few_values = has_few_values(typed_readings(series, columns=columns), columns.level)
     tables = [
         window_metrics(series, width, columns, few_values).withColumn("bucket_width", F.lit(width))
-        for width in filter(is_narrow, widths)
+        for width in widths
+        if width not in by_calendar
     ]
-    if wide := [width for width in widths if not is_narrow(width)]:
-        tables.append(_wide_buckets(series, wide, columns, few_values))
+    if by_calendar:
+        tables.append(_calendar_buckets(series, by_calendar, columns, few_values))
     shown = [columns.site, "bucket_width", columns.time, *metric_names(columns)]
     return reduce(DataFrame.union, [table.select(*shown) for table in tables])
 
@@ -146,26 +146,13 @@ def calendar_metrics(
     if not kinds or set(kinds) - set(PERIOD_KINDS):
         raise ValueError(f"kinds must be some of {PERIOD_KINDS}, not {kinds}")
     series_keys = [columns.site, "period_kind"]
-    mean, p95, largest, n_samples = metric_names(columns)
-    total = F.sum(F.col(columns.level) * F.col("_weight"))
     counts = _level_counts(typed_readings(series, columns=columns), columns)
     if few_values is None:
         counts = checkpoint(counts)
         few_values = has_few_values(counts, columns.level)
-    periods = aggregate_with_percentiles(
-        _per_kind_of_period(counts, kinds),
-        [*series_keys, "_period"],
-        [
-            F.try_divide(total, F.sum("_weight")).alias(mean),
-            F.max("_largest").alias(largest),
-            F.sum("_weight").alias(n_samples),
-        ],
-        columns.level,
-        {p95: HIGH_SHARE},
-        few_values,
-        weight="_weight",
-    )
-    complete = fill_holes(periods, series_keys, "_period", 1).fillna({n_samples: 0})
+    members = _per_kind_of_period(counts, kinds)
+    periods = _aggregate_counts(members, [*series_keys, "_period"], columns, few_values)
+    complete = fill_holes(periods, series_keys, "_period", 1).fillna({"n_samples": 0})
     return complete.select(
         *series_keys,
         _period_start(F.col("_period")).alias("period_start"),
@@ -222,24 +209,66 @@ def _aggregate(
     return aggregate_with_percentiles(rows, keys, measures, columns.level, shares, few_values)
 
 
-def _wide_buckets(
+def _count_levels(rows: DataFrame, keys: Sequence[str], columns: Columns) -> DataFrame:
+    """How often each level occurs in each group, and the largest maximum that comes with it."""
+    return rows.groupBy(*keys, columns.level).agg(
+        F.count(columns.level).alias("_weight"), F.max(columns.maximum).alias("_largest")
+    )
+
+
+def _aggregate_counts(
+    counts: DataFrame, keys: Sequence[str], columns: Columns, few_values: bool | None
+) -> DataFrame:
+    """Like ``_aggregate``, for rows of ``_count_levels``."""
+    mean, p95, largest, n_samples = metric_names(columns)
+    total = F.sum(F.col(columns.level) * F.col("_weight"))
+    measures = [
+        F.try_divide(total, F.sum("_weight")).alias(mean),
+        F.max("_largest").alias(largest),
+        F.sum("_weight").alias(n_samples),
+    ]
+    return aggregate_with_percentiles(
+        counts, keys, measures, columns.level, {p95: HIGH_SHARE}, few_values, weight="_weight"
+    )
+
+
+def _counts_per_stretch(rows: DataFrame, widths: Sequence[str], columns: Columns) -> DataFrame:
+    """Level counts per site and stretch of up to a week that none of the widths splits.
+
+    A stretch is a slice, named by its first date. ``_first`` is the site's first stretch.
+    """
+    starts = [buckets_of(width).period_start(F.col(columns.time)) for width in ("W", *widths)]
+    stretched = rows.withColumn(SLICE, F.greatest(*starts))
+    counts = _count_levels(stretched, [SLICE, columns.site], columns)
+    # Using all columns keeps the counts equal on both sides of the join, so they are made once.
+    return carry_across(
+        counts,
+        [columns.site],
+        {"_head": F.min(F.struct(*counts.columns))},
+        lambda stretches: {"_first": F.min("_head").over(all_rows(stretches))[SLICE]},
+    )
+
+
+def _calendar_buckets(
     series: DataFrame, widths: Sequence[str], columns: Columns, few_values: bool | None
 ) -> DataFrame:
-    """The metrics per ``bucket_width``, for widths of an hour or more, from one aggregate."""
+    """The metrics per ``bucket_width``, for widths of weeks or months.
+
+    Levels are counted first, and only the counts are repeated for each width.
+    """
     site, time = columns.site, columns.time
-    typed = typed_readings(series, columns=columns)
-    rows = with_series_span(typed, [site], time, "_first", "_last")
+    counts = _counts_per_stretch(typed_readings(series, columns=columns), widths, columns)
     memberships, labels = [], []
     for width in widths:
         buckets = buckets_of(width)
         origin = buckets.origin(F.col("_first"))
-        memberships.append(F.struct(F.lit(width), origin, buckets.number(F.col(time), origin)))
+        memberships.append(F.struct(F.lit(width), origin, buckets.number(F.col(SLICE), origin)))
         label = buckets.label(F.col("_period"), F.col("_origin"))
         labels.append(F.when(F.col("bucket_width") == width, label))
 
     keys = [site, "bucket_width", "_origin"]
-    members = rows.select("*", F.inline(F.array(*memberships)).alias(*keys[1:], "_period"))
-    measured = _aggregate(members, [*keys, "_period"], columns, few_values)
+    members = counts.select("*", F.inline(F.array(*memberships)).alias(*keys[1:], "_period"))
+    measured = _aggregate_counts(members, [*keys, "_period"], columns, few_values)
     complete = fill_holes(measured, keys, "_period", 1).fillna({"n_samples": 0})
     return complete.withColumn(time, F.coalesce(*labels))
 
@@ -249,11 +278,8 @@ def _level_counts(rows: DataFrame, columns: Columns) -> DataFrame:
     date = date_of(columns.time)
     week = F.floor(F.datediff(date, F.expr(_FIRST_MONDAY)) / 7)
     month = (F.year(date) - F.year(F.expr(_FIRST_MONTH))) * 12 + F.month(date) - 1
-    return (
-        rows.withColumns({"_week": week, "_month": month})
-        .groupBy(columns.site, "_week", "_month", columns.level)
-        .agg(F.count(columns.level).alias("_weight"), F.max(columns.maximum).alias("_largest"))
-    )
+    dated = rows.withColumns({"_week": week, "_month": month})
+    return _count_levels(dated, [columns.site, "_week", "_month"], columns)
 
 
 def _per_kind_of_period(counts: DataFrame, kinds: Sequence[str]) -> DataFrame:

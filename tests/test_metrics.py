@@ -1,6 +1,7 @@
 """Metrics per bucket and per calendar period."""
 
 import random
+import re
 from datetime import datetime
 
 import pandas as pd
@@ -8,8 +9,10 @@ import pytest
 
 from dinwatch import METER_COLUMNS, clean_grid, grid_metrics, window_metrics
 from dinwatch.operators.metrics import metrics_by_width
+from dinwatch.queries import inputs
 from tests.builders import at, table
 from tests.comparing import assert_rows
+from tests.test_plans import final_plan
 
 SCHEMA = "ts timestamp_ntz, site string, laeq_db double, lamax_db double"
 LEVELS = {10: (50, 55), 20: (52, 57), 30: (54, 59), 40: (None, 80), 59: (70, 75), 120: (60, 65)}
@@ -80,6 +83,15 @@ def test_compound_and_multiple_widths_agree_with_pandas(scattered):
     assert_rows(metrics_by_width(scattered, widths), expected)
 
 
+def test_all_widths_share_one_shuffle_of_the_readings(spark, awkward_dir):
+    current = inputs.current(spark, awkward_dir)
+    plan = final_plan(metrics_by_width(current, ["1h30min", "W-MON", "2MS"], few_values=True))
+    assert len(re.findall(r"- Exchange hashpartitioning\(_slice#\d+, site#\d+, laeq_db", plan)) == 1
+    assert len(re.findall(r"FileScan parquet \[reading_id", plan)) == 1
+    [repeated_per_width] = re.findall(r"Generate inline.*", plan)
+    assert "_weight" in repeated_per_width
+
+
 @pytest.mark.parametrize("width", ["", "0W", "W-SOON", "1h30", "fortnight", "-1h"])
 def test_an_unknown_width_is_an_error(series, width):
     with pytest.raises(ValueError, match="width"):
