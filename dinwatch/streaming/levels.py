@@ -2,22 +2,32 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dinwatch.config import CleaningRules
-from dinwatch.functions.times import Width, as_interval, width_micros
-from dinwatch.operators.metrics import metric_aggregates, metric_names
+from dinwatch.functions.times import HOUR, Width, as_interval, width_micros
+from dinwatch.operators.metrics import metric_aggregates
+from dinwatch.operators.screening import resolve_repeats
+from dinwatch.plans.actions import run_together
+from dinwatch.sources.folders import child
+from dinwatch.sources.loaded_table import LoadedTable
 from dinwatch.streaming.feed import (
     EVENT_TIME,
     MAX_DELAY,
+    UNTIMELY_SCHEMA,
     arrival_fault,
     settled_readings,
     timely_rows,
-    untimely_rows,
     without_zone,
 )
-from dinwatch.streaming.running import LiveJob, append_to_table
+from dinwatch.streaming.horizon import Advance, OpenReadings, time_at
+from dinwatch.streaming.running import LiveJob, append_to_table, for_each_batch
+
+_HOURS_SCHEMA = (
+    "ts timestamp_ntz, laeq_mean double, laeq_p95 double, lamax_max double, n_samples bigint, "
+    "site string"
+)
 
 
 def start_hourly_metrics(
@@ -28,18 +38,24 @@ def start_hourly_metrics(
     every: str | None = None,
 ) -> LiveJob:
     """Save the metrics of each site and clock hour, and set aside rows that came early or late."""
-    fault = arrival_fault(max_delay)
-    hours = (
-        settled_readings(timely_rows(feed, fault, rules), max_delay)
-        .groupBy(F.window(EVENT_TIME, "1 hour"), "site")
-        .agg(*metric_aggregates())
-        .select(without_zone("window.start").alias("ts"), *metric_names(), "site")
-    )
-    metrics, read_metrics = append_to_table(hours, output_dir, "hourly_metrics", every)
-    untimely, read_untimely = append_to_table(
-        untimely_rows(feed, fault), output_dir, "untimely", every
-    )
-    return LiveJob((metrics, untimely), read_metrics, read_untimely)
+    spark = feed.sparkSession
+    metrics = LoadedTable(spark, child(output_dir, "hourly_metrics"), _HOURS_SCHEMA)
+    untimely = LoadedTable(spark, child(output_dir, "untimely"), UNTIMELY_SCHEMA)
+    levels = ("laeq_db", "lamax_db")
+    state = OpenReadings(child(output_dir, "hourly_state"), max_delay, rules, levels)
+
+    def process(batch: DataFrame, batch_no: int) -> None:
+        advance = state.advance(batch, batch_no)
+        hours = _closed_windows(advance, HOUR, HOUR, "ts", *metric_aggregates())
+        run_together(
+            batch.sparkSession,
+            lambda: metrics.add_load(hours, batch_no),
+            lambda: untimely.add_load(advance.untimely, batch_no),
+            lambda: advance.keep(_in_open_windows(advance, HOUR)),
+        )
+
+    query = for_each_batch(feed, process, output_dir, "hourly_metrics", every)
+    return LiveJob((query,), metrics.read, untimely.read)
 
 
 def start_sliding_levels(
@@ -72,3 +88,22 @@ def start_sliding_levels(
     )
     query, read_windows = append_to_table(windows, output_dir, "sliding_levels", every)
     return LiveJob((query,), read_windows)
+
+
+def _closed_windows(
+    advance: Advance, width: int, slide: int, start: str, *measures: Column
+) -> DataFrame:
+    """The measures per site of the windows that end between the horizons, and their ``start``."""
+    settled = resolve_repeats(advance.readings.where(F.col("ts") < time_at(advance.horizon)))
+    end = F.col("window.end")
+    return (
+        settled.groupBy(F.window("ts", as_interval(width), as_interval(slide)), "site")
+        .agg(*measures)
+        .where((end > time_at(advance.old_horizon)) & (end <= time_at(advance.horizon)))
+        .withColumn(start, F.col("window.start"))
+    )
+
+
+def _in_open_windows(advance: Advance, width: int) -> DataFrame:
+    """The readings that can lie in a window which ends after the horizon."""
+    return advance.readings.where(F.col("ts") > time_at(advance.horizon - width))

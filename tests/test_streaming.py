@@ -3,6 +3,7 @@
 import os
 from datetime import datetime
 from itertools import pairwise
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -65,6 +66,32 @@ def replay_with_restarts(feed, awkward_dir, start):
     return feed.run(start)
 
 
+def rows_in_state(feed, job):
+    """The most rows in Spark's own state after any batch, plus those that were handed over."""
+    in_spark = [
+        sum(operator.numRowsTotal for operator in progress.stateOperators)
+        for query in job.queries
+        for progress in query.recentProgress
+    ]
+    handed_over = Path(feed.output).glob("*state/*/part-*")
+    return max(in_spark) + sum(pq.read_metadata(part).num_rows for part in handed_over)
+
+
+def test_only_open_hours_are_kept_and_a_crash_repeats_none(feed):
+    feed.deliver(minute_readings([50] * 1200))
+    assert rows_in_state(feed, feed.run(start_hourly_metrics)) <= 180
+
+    feed.deliver([reading(1080, 110, reading_id=10**9, delay=120), reading(1300, 50)])
+    with pytest.raises(StreamingQueryException), stop_before(HandOver, "leave", "state"):
+        feed.run(start_hourly_metrics)
+    feed.close()
+    feed.deliver([reading(5, 99)])
+    job = feed.run(start_hourly_metrics)
+    full_hours = [(at(60 * hour), 51 if hour == 18 else 50, 60) for hour in range(20)]
+    assert_rows(job.table()["ts", "laeq_mean", "n_samples"], [*full_hours, (at(1260), 50, 1)])
+    assert_rows(job.set_aside().select("ts", "reject_reason"), [(at(5), "TOO_LATE")])
+
+
 def test_hourly_metrics_equal_the_batch_result(spark, feed, awkward_dir):
     job = replay_with_restarts(feed, awkward_dir, start_hourly_metrics)
     raw = inputs.raw(spark, awkward_dir)
