@@ -12,22 +12,18 @@ from dinwatch.operators.screening import resolve_repeats
 from dinwatch.plans.actions import run_together
 from dinwatch.sources.folders import child
 from dinwatch.sources.loaded_table import LoadedTable
-from dinwatch.streaming.feed import (
-    EVENT_TIME,
-    MAX_DELAY,
-    UNTIMELY_SCHEMA,
-    arrival_fault,
-    settled_readings,
-    timely_rows,
-    without_zone,
-)
+from dinwatch.streaming.feed import MAX_DELAY, UNTIMELY_SCHEMA
 from dinwatch.streaming.horizon import Advance, OpenReadings, time_at
-from dinwatch.streaming.running import LiveJob, append_to_table, for_each_batch
+from dinwatch.streaming.running import LiveJob, for_each_batch
 
 _HOURS_SCHEMA = (
     "ts timestamp_ntz, laeq_mean double, laeq_p95 double, lamax_max double, n_samples bigint, "
     "site string"
 )
+_SLIDING_SCHEMA = (
+    "site string, window_start timestamp_ntz, n_samples bigint, laeq_peak double, "
+    "laeq_mean double, laeq_std double"
+)
 
 
 def start_hourly_metrics(
@@ -69,25 +65,33 @@ def start_sliding_levels(
     every: str | None = None,
 ) -> LiveJob:
     """Save each site's peak, mean and deviation over windows that start every ``slide``."""
-    window = F.window(
-        EVENT_TIME, as_interval(width_micros(width)), as_interval(width_micros(slide))
+    table = LoadedTable(feed.sparkSession, child(output_dir, "sliding_levels"), _SLIDING_SCHEMA)
+    state = OpenReadings(child(output_dir, "sliding_state"), max_delay, rules)
+    length, stride = width_micros(width), width_micros(slide)
+    if stride > length:
+        raise ValueError(f"the slide {slide!r} must not be longer than the width {width!r}")
+    enough = F.count("laeq_db") >= min_samples
+    # Combining the parts of a window can leave a rounding error where all levels are equal.
+    is_flat = (F.count("laeq_db") > 1) & (F.min("laeq_db") == F.max("laeq_db"))
+    deviation = F.when(is_flat, 0.0).otherwise(F.stddev_samp("laeq_db"))
+    measures = (
+        F.count("laeq_db").alias("n_samples"),
+        F.max("laeq_db").alias("laeq_peak"),
+        F.when(enough, F.avg("laeq_db")).alias("laeq_mean"),
+        F.when(enough, deviation).alias("laeq_std"),
     )
-    enough = F.count("*") >= min_samples
-    windows = (
-        settled_readings(timely_rows(feed, arrival_fault(max_delay), rules), max_delay)
-        .where(F.col("laeq_db").isNotNull())
-        .groupBy(window, "site")
-        .agg(
-            F.count("*").alias("n_samples"),
-            F.max("laeq_db").alias("laeq_peak"),
-            F.when(enough, F.avg("laeq_db")).alias("laeq_mean"),
-            F.when(enough, F.stddev_samp("laeq_db")).alias("laeq_std"),
+
+    def process(batch: DataFrame, batch_no: int) -> None:
+        advance = state.advance(batch, batch_no)
+        windows = _closed_windows(advance, length, stride, "window_start", *measures)
+        run_together(
+            batch.sparkSession,
+            lambda: table.add_load(windows.where(F.col("n_samples") > 0), batch_no),
+            lambda: advance.keep(_in_open_windows(advance, length)),
         )
-        .withColumn("window_start", without_zone("window.start"))
-        .select("site", "window_start", "n_samples", "laeq_peak", "laeq_mean", "laeq_std")
-    )
-    query, read_windows = append_to_table(windows, output_dir, "sliding_levels", every)
-    return LiveJob((query,), read_windows)
+
+    query = for_each_batch(feed, process, output_dir, "sliding_levels", every)
+    return LiveJob((query,), table.read)
 
 
 def _closed_windows(

@@ -173,6 +173,28 @@ def test_sliding_windows_wait_for_the_last_possible_resend(feed):
     )
 
 
+def test_only_open_sliding_windows_are_kept_and_a_crash_loses_none(feed):
+    feed.deliver(minute_readings([50] * 1200))
+    assert rows_in_state(feed, feed.run(start_sliding_levels)) <= 135
+
+    feed.close()
+    with pytest.raises(StreamingQueryException), stop_before(LoadedTable, "add_load", "levels"):
+        feed.run(start_sliding_levels)
+    assert_rows(
+        feed.run(start_sliding_levels).table().select("window_start", "n_samples"),
+        [(at(start), min(start + 15, 1200) - max(start, 0)) for start in range(-10, 1200, 5)],
+    )
+
+
+def test_equal_levels_have_no_deviation_in_windows_that_cross_an_hour(spark, feed):
+    levels = [tenths / 10 for tenths in range(400, 600)]
+    feed.deliver([row for level in levels for row in minute_readings([level] * 9, str(level), 57)])
+    feed.close()
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        windows = feed.run(start_sliding_levels).table()
+    assert windows.where("n_samples >= 5").select("laeq_std").distinct().collect() == [(0.0,)]
+
+
 def test_spells_over_the_limit(spark, feed):
     sites = table(spark, [(site, None, "park", None, None, None) for site in "ABC"], "sites")
     settings = table(spark, [("park", *[None] * 8, 70.0, 55.0)], "area_settings")
