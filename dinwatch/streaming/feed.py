@@ -12,28 +12,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dinwatch.config import CleaningRules
-from dinwatch.functions.times import (
-    DAY,
-    SECOND,
-    Width,
-    as_interval,
-    from_micros,
-    micros_between,
-    to_micros,
-    width_micros,
-)
+from dinwatch.functions.times import Width, micros_between, width_micros
 from dinwatch.operators.parsing import coerce_levels
 from dinwatch.operators.screening import apply_level_rules
-from dinwatch.plans.latest import latest_per_key
 from dinwatch.sources.tables import SCHEMAS, empty_table
 
 MAX_DELAY = "2h"
-EVENT_TIME = "event_time"
 UNTIMELY_SCHEMA = SCHEMAS["readings"] + ", reject_reason string"
 
-# A watermark starts at 1970 and drops anything older, so event times are moved past that.
-_EVENT_TIME_SHIFT = 720_000 * DAY
-
 
 def read_feed(spark: SparkSession, folder: str, files_per_batch: int = 1000) -> DataFrame:
     """The readings in a folder as a stream, oldest file first."""
@@ -65,23 +51,3 @@ def timely_rows(feed: DataFrame, fault: Column, rules: CleaningRules) -> DataFra
     """The rows with a time and no arrival fault, heartbeats included, after the level rules."""
     timely = feed.where(F.col("ts").isNotNull() & fault.isNull())
     return apply_level_rules(coerce_levels(timely), rules)
-
-
-def settled_readings(timely: DataFrame, max_delay: Width = MAX_DELAY) -> DataFrame:
-    """The final version of each site and time, released once no other can arrive in time.
-
-    ``event_time`` stands in for ``ts``, which has no zone and so cannot carry a watermark.
-    """
-    # A row exactly on the watermark would count as late, hence the extra second.
-    patience = as_interval(width_micros(max_delay) + SECOND)
-    timed = timely.withColumn(EVENT_TIME, F.timestamp_micros(to_micros("ts") + _EVENT_TIME_SHIFT))
-    # Naming the event time keeps this filter above the watermark, which heartbeats must reach.
-    readings = timed.withWatermark(EVENT_TIME, patience).where(
-        F.col("site").isNotNull() | F.col(EVENT_TIME).isNull()
-    )
-    return latest_per_key(readings, [EVENT_TIME, "site"], ["reading_id"])
-
-
-def without_zone(event_time: Column | str) -> Column:
-    """The zone-less time that an event time stands for."""
-    return from_micros(F.unix_micros(event_time) - _EVENT_TIME_SHIFT)

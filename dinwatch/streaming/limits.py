@@ -6,24 +6,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dinwatch.config import CleaningRules
-from dinwatch.functions.times import Width, as_interval, micros_between, width_micros
+from dinwatch.functions.times import Width, micros_between, start_of, width_micros
 from dinwatch.operators.limits import limit_at, site_limits
+from dinwatch.operators.screening import resolve_repeats
+from dinwatch.plans.actions import run_together
+from dinwatch.plans.lineage import staged
 from dinwatch.plans.lookups import join_lookup
-from dinwatch.session import session_settings
-from dinwatch.streaming.feed import (
-    EVENT_TIME,
-    MAX_DELAY,
-    arrival_fault,
-    settled_readings,
-    timely_rows,
-    without_zone,
-)
-from dinwatch.streaming.running import LiveJob, append_to_table
+from dinwatch.plans.runs import Measure, chain_intervals
+from dinwatch.sources.folders import child
+from dinwatch.sources.loaded_table import LoadedTable
+from dinwatch.streaming.feed import MAX_DELAY
+from dinwatch.streaming.horizon import Advance, OpenReadings, time_at
+from dinwatch.streaming.running import HandOver, LiveJob, for_each_batch
 
-# Sessions are shuffled by site. Merging them beforehand keeps a busy site from flooding one task.
-_MERGE_BEFORE_SHUFFLE = {
-    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"
-}
+_SPELL_SCHEMA = (
+    "site string, start_time timestamp_ntz, end_time timestamp_ntz, n_breaches bigint, "
+    "laeq_peak double"
+)
 
 
 def start_limit_episodes(
@@ -41,22 +40,52 @@ def start_limit_episodes(
 
     Breaches up to ``max_pause`` apart form a spell, which counts if it spans ``min_length``.
     """
-    timely = timely_rows(feed, arrival_fault(max_delay), rules)
-    limited = join_lookup(timely, site_limits(sites, area_settings), "site", spread_by="ts")
-    judged = limited.withColumn("breach", F.col("laeq_db") > limit_at("ts"))
-    spells = (
-        settled_readings(judged, max_delay)
-        .where("breach")
-        .groupBy("site", F.session_window(EVENT_TIME, as_interval(width_micros(max_pause))))
-        .agg(
-            without_zone(F.min(EVENT_TIME)).alias("start_time"),
-            without_zone(F.max(EVENT_TIME)).alias("end_time"),
-            F.count("*").alias("n_breaches"),
-            F.max("laeq_db").alias("laeq_peak"),
-        )
-        .where(micros_between("start_time", "end_time") >= width_micros(min_length))
-        .drop("session_window")
+    spark = feed.sparkSession
+    table = LoadedTable(spark, child(output_dir, "limit_episodes"), _SPELL_SCHEMA)
+    state = OpenReadings(child(output_dir, "limit_state"), max_delay, rules)
+    open_spells = HandOver(spark, child(output_dir, "spell_state"), _SPELL_SCHEMA)
+    limits = site_limits(sites, area_settings)
+    pause = width_micros(max_pause)
+    is_long = micros_between("start_time", "end_time") >= width_micros(min_length)
+
+    def process(batch: DataFrame, batch_no: int) -> None:
+        advance = state.advance(batch, batch_no)
+        unsettled = advance.readings.where(F.col("ts") >= time_at(advance.horizon))
+        all_spells = _spells(_settled_breaches(advance, limits), open_spells.take(batch_no), pause)
+        is_open = F.col("end_time") >= time_at(advance.horizon - pause)
+        with staged(all_spells.where(is_open | is_long)) as spells:
+            run_together(
+                batch.sparkSession,
+                lambda: table.add_load(spells.where(~is_open), batch_no),
+                lambda: open_spells.leave(spells.where(is_open), batch_no),
+                lambda: advance.keep(unsettled),
+            )
+
+    query = for_each_batch(feed, process, output_dir, "limit_episodes", every)
+    return LiveJob((query,), table.read)
+
+
+def _settled_breaches(advance: Advance, limits: DataFrame) -> DataFrame:
+    """The readings before the horizon whose final version is above its limit."""
+    settled = resolve_repeats(advance.readings.where(F.col("ts") < time_at(advance.horizon)))
+    limited = join_lookup(settled, limits, "site", spread_by="ts")
+    return limited.where(F.col("laeq_db") > limit_at("ts"))
+
+
+def _spells(breaches: DataFrame, earlier: DataFrame, pause: int) -> DataFrame:
+    """Join breaches up to ``pause`` apart with each other, and with the spells before them.
+
+    The breaches in a clock interval of that length always belong together, so they start as one.
+    """
+    pieces = breaches.groupBy("site", start_of("ts", pause)).agg(
+        F.min("ts").alias("start_time"),
+        F.max("ts").alias("end_time"),
+        F.count("*").alias("n_breaches"),
+        F.max("laeq_db").alias("laeq_peak"),
     )
-    with session_settings(feed.sparkSession, _MERGE_BEFORE_SHUFFLE):
-        query, read_spells = append_to_table(spells, output_dir, "limit_episodes", every)
-    return LiveJob((query,), read_spells)
+    fresh = pieces.select(*earlier.columns, F.col("start_time").alias("_since"))
+    # An earlier spell may be of any length, so it is placed at its end, where the others meet it.
+    both = fresh.union(earlier.withColumn("_since", F.col("end_time")))
+    combined = {"start_time": F.min, "end_time": F.max, "n_breaches": F.sum, "laeq_peak": F.max}
+    measures = {name: Measure(combine, F.col(name)) for name, combine in combined.items()}
+    return chain_intervals(both, ["site"], "_since", "end_time", pause, measures)

@@ -41,15 +41,6 @@ class LiveJob:
             query.stop()
 
 
-def append_to_table(
-    rows: DataFrame, output_dir: str, name: str, every: str | None
-) -> tuple[StreamingQuery, Callable[[], DataFrame]]:
-    """Write a stream exactly once to the Parquet table ``name``; return the query and a reader."""
-    path = child(output_dir, name)
-    query = _start(rows.writeStream.format("parquet").option("path", path), output_dir, name, every)
-    return query, lambda: rows.sparkSession.read.schema(rows.schema).parquet(path)
-
-
 def for_each_batch(
     rows: DataFrame,
     process: Callable[[DataFrame, int], None],

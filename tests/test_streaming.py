@@ -216,6 +216,24 @@ def test_spells_over_the_limit(spark, feed):
     )
 
 
+def test_a_spell_of_days_is_kept_as_one_row_and_survives_a_crash(spark, feed):
+    sites = table(spark, [("A", None, "park", None, None, None)], "sites")
+    settings = table(spark, [("park", *[None] * 8, 55.0, 55.0)], "area_settings")
+
+    def run():
+        return feed.run(start_limit_episodes, sites, settings)
+
+    rows = minute_readings([60] * 4000 + [50] * 200)
+    feed.deliver(rows[:3900])
+    assert rows_in_state(feed, run()) <= 122
+
+    feed.deliver(rows[3900:])
+    with pytest.raises(StreamingQueryException), stop_before(HandOver, "leave", "spell_state"):
+        run()
+    feed.close()
+    assert_rows(run().table(), [("A", at(0), at(3999), 4000, 60)])
+
+
 def test_a_silence_is_reported_while_it_lasts_and_completed_later(feed):
     feed.deliver([reading(-1, 50), reading(14, 50, "B"), reading(500, 50, None)])
     assert feed.run(start_silence_alerts).table().isEmpty()
