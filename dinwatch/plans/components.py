@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
+from contextlib import ExitStack
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dinwatch.plans.lineage import packed_checkpoint
+from dinwatch.plans.lineage import packed_checkpoint, staged
+
+# Up to this many edges, a pass broadcasts its nodes. File sizes would understate their memory.
+BROADCAST_EDGES = 50_000
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -14,23 +19,34 @@ def connected_components(edges: DataFrame) -> DataFrame:
     In each pass every node merges into the member of its neighbourhood with the lowest hash. A new
     hash per pass shrinks even a long chain by a constant factor, so the number of passes is
     logarithmic, and finished components drop out at once.
+
+    Each step is saved as Parquet, whose size Spark takes from the files. A checkpoint would inherit
+    its plan's estimate, the product of all joined sizes. That number's digits would triple with
+    every pass, until multiplying it exhausts time and memory on even a small graph.
     """
-    edges = packed_checkpoint(edges.select("a", "b"))
-    merges = []
-    while not edges.isEmpty():
-        merge = packed_checkpoint(_lowest_neighbours(edges, seed=len(merges)))
-        merges.append(merge)
-        edges = packed_checkpoint(_contract(edges, merge))
-    if not merges:
-        return edges.toDF("node", "component")
-
-    components = merges.pop()
-    for merge in reversed(merges):
-        later = components.toDF("component", "final")
-        components = merge.join(later, "component", "left").select(
-            "node", F.coalesce("final", "component").alias("component")
-        )
-    return components
+    with ExitStack() as scratch:
+
+        def saved(rows: DataFrame) -> DataFrame:
+            return scratch.enter_context(staged(rows))
+
+        edges = saved(edges.select("a", "b"))
+        passes = []
+        while n_edges := edges.count():
+            merge = saved(_lowest_neighbours(edges, seed=len(passes)))
+            strategy = "broadcast" if n_edges <= BROADCAST_EDGES else "shuffle_merge"
+            passes.append((merge, strategy))
+            edges = saved(_contract(edges, merge.hint(strategy)))
+        if not passes:
+            return packed_checkpoint(edges.toDF("node", "component"))
+
+        components, strategy = passes.pop()
+        while passes:
+            later = saved(components).toDF("component", "final").hint(strategy)
+            merge, strategy = passes.pop()
+            components = merge.join(later, "component", "left").select(
+                "node", F.coalesce("final", "component").alias("component")
+            )
+        return packed_checkpoint(components)
 
 
 def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:

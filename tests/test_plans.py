@@ -2,6 +2,7 @@
 
 import random
 import re
+import uuid
 from pathlib import Path
 
 import numpy as np
@@ -107,6 +108,30 @@ def test_components_of_a_chain_a_star_and_a_pair(spark):
     assert_rows(members.drop("component"), [(0, 300, 301), (400, 450, 51), (900, 901, 2)])
 
 
+def test_the_plan_of_components_does_not_grow_with_the_passes(spark):
+    chain = spark.range(60).select(F.col("id").alias("a"), (F.col("id") + 1).alias("b"))
+    components = connected_components(chain)
+    plan = components._jdf.queryExecution().optimizedPlan()
+    assert plan.stats().sizeInBytes().bit_length() < 64
+    assert "Join" not in plan.toString()
+    assert_rows(components.groupBy("component").count().drop("component"), [(61,)])
+
+
+@pytest.mark.parametrize("broadcast_edges", [0, 20])
+def test_shuffled_components_outlive_their_scratch_tables(
+    spark, monkeypatch, tmp_path, broadcast_edges
+):
+    monkeypatch.setattr("dinwatch.plans.components.BROADCAST_EDGES", broadcast_edges)
+    monkeypatch.setattr(
+        "dinwatch.plans.lineage.scratch_folder", lambda *_: str(tmp_path / uuid.uuid4().hex)
+    )
+    edges = table(spark, [(node, node + 2) for node in range(40)], "a int, b int")
+    components = connected_components(edges)
+    assert list(tmp_path.iterdir()) == []
+    members = components.groupBy("component").agg(F.min("node"), F.max("node"), F.count("*"))
+    assert_rows(members.drop("component"), [(0, 40, 21), (1, 41, 21)])
+
+
 def test_a_long_range_is_unfolded_without_holes(spark):
     values = explode_range(spark.range(1), F.lit(-5), F.lit(30_000), 3, "value")
     assert_rows(values.select("value"), [(value,) for value in range(-5, 30_001, 3)])
