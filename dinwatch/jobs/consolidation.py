@@ -35,8 +35,8 @@ def consolidate_sources(
         raise ValueError(f"preference must name each of {SOURCES} once, not {preference}")
     spark, history_dir = readings.sparkSession, child(output_dir, "history")
     is_rejected = F.col("reject_reason").isNotNull()
-    with staged(_parsed_offers(logger_files, csv_rows, rules)) as parsed:
-        offers = _feed_offers(readings, rules).union(parsed)
+    with staged(_parsed_offers(logger_files, csv_rows, rules), split_by="reject_reason") as parsed:
+        offers = _feed_offers(readings, rules).unionByName(parsed)
         history = _history(offers.where(~is_rejected), preference)
         rejected = offers.where(is_rejected).select(
             "source", "source_id", "line_no", "reject_reason", "raw_text"
@@ -79,22 +79,36 @@ def _offers(
 
 def _history(offers: DataFrame, preference: Sequence[str]) -> DataFrame:
     """One aggregate keeps each source's latest offer, so copies collapse before the shuffle."""
-    offer = F.struct("uploaded_at", "source_id", "line_no", "laeq_db", "lamax_db", "source")
-    latest = [F.max(F.when(F.col("source") == source, offer)) for source in preference]
-    candidates = F.array_compact(F.array(*latest)).alias("candidates")
-    with_level = F.filter("candidates", lambda candidate: candidate["laeq_db"].isNotNull())
-    levels = with_level["laeq_db"]
-    spread = F.when(F.size(levels) > 1, F.array_max(levels) - F.array_min(levels))
-    winner = F.coalesce(F.get(with_level, 0), F.get("candidates", 0))
-    return (
-        offers.groupBy("site", "ts")
-        .agg(candidates)
-        .withColumn("winner", winner)
-        .select(
-            "site",
-            "ts",
-            *(f"winner.{name}" for name in ("laeq_db", "lamax_db", "source", "source_id")),
-            F.size("candidates").cast("bigint").alias("n_sources"),
-            spread.alias("spread_db"),
-        )
+    candidates = offers.groupBy("site", "ts").agg(*map(_latest_offer, preference))
+    offered = [F.col(source) for source in preference]
+    levels = [offer["laeq_db"] for offer in offered]
+
+    def of_winner(values: Sequence[Column | str]) -> Column:
+        """The value of the first source with a level, or else of the first with an offer."""
+        chosen = F.when(levels[0].isNotNull(), values[0])
+        for needed, value in [*zip(levels[1:], values[1:]), *zip(offered, values)]:
+            chosen = chosen.when(needed.isNotNull(), value)
+        return chosen
+
+    spread = F.when(_count_present(levels) > 1, F.greatest(*levels) - F.least(*levels))
+    return candidates.select(
+        "site",
+        "ts",
+        F.coalesce(*levels).alias("laeq_db"),
+        of_winner([offer["lamax_db"] for offer in offered]).alias("lamax_db"),
+        of_winner(preference).alias("source"),
+        of_winner([offer["source_id"] for offer in offered]).alias("source_id"),
+        _count_present(offered).alias("n_sources"),
+        spread.alias("spread_db"),
     )
+
+
+def _latest_offer(source: str) -> Column:
+    """An aggregate, named after the source, for its highest version with that version's levels."""
+    version = ("uploaded_at", "source_id", "line_no") if source == "upload" else ("source_id",)
+    offer = F.struct(*version, "laeq_db", "lamax_db")
+    return F.max(F.when(F.col("source") == source, offer)).alias(source)
+
+
+def _count_present(values: Sequence[Column]) -> Column:
+    return sum(value.isNotNull().cast("bigint") for value in values)

@@ -24,6 +24,7 @@ from dinwatch.sources.loaded_table import LoadedTable
 from dinwatch.sources.tables import read_table
 from tests.builders import QUIET, RAMP, at, minute_readings, reading, table
 from tests.comparing import assert_matches_sql, assert_rows, assert_same
+from tests.costs import rows_read
 from tests.stops import Stop, stop_before
 from tests.test_plans import final_plan
 
@@ -157,6 +158,40 @@ def test_the_preferred_source_wins_unless_it_has_no_level(spark, tmp_path):
     )
 
 
+def test_the_quarantine_does_not_read_accepted_lines_again(spark, tmp_path):
+    lines = [(n, str(at(n)), "A" if n else None, "57", "61", "OK") for n in range(300)]
+    empty = table(spark, [], "readings"), table(spark, [], "logger_files")
+    with rows_read(spark) as stages:
+        history = consolidate_sources(*empty, table(spark, lines, "csv_rows"), tmp_path)
+    assert sum(stages) == 300
+    assert history.count() == 299
+
+
+def test_consolidation_of_copies_null_levels_and_nothing(spark, tmp_path):
+    feed = [reading(0, 50, reading_id=1), reading(0, None, reading_id=2), reading(1, 50, None, 3)]
+    header = "timestamp,site,LAeq_dB,LAmax_dB"
+    files = [
+        (4, "late.csv", at(9), f"{header}\n{at(1)},A,54,60\n{at(1)},A,53,"),
+        (5, "early.csv", at(8), f"{header}\n{at(1)},A,70,75"),
+        (6, "empty.csv", at(8), None),
+    ]
+    lines = [(7, str(at(0)), "A", None, "61", None), (8, None, None, None, None, None)]
+    tables = {"readings": feed * 2, "logger_files": files, "csv_rows": lines}
+    sources = [table(spark, rows, name) for name, rows in tables.items()]
+    assert_rows(
+        consolidate_sources(*sources, tmp_path),
+        [
+            ("A", at(0), None, None, "feed", 2, 2, None),
+            ("A", at(1), 53, None, "upload", 4, 1, None),
+        ],
+    )
+    assert_rows(
+        spark.read.parquet(str(tmp_path / "quarantine")).select("source_id", "reject_reason"),
+        [(3, "NO_SITE"), (3, "NO_SITE"), (6, "BAD_HEADER"), (8, "BAD_TIME")],
+    )
+    assert consolidate_sources(*(rows.limit(0) for rows in sources), tmp_path / "none").isEmpty()
+
+
 def test_daily_metrics_match_everything_loaded_so_far(spark, awkward_dir, tmp_path):
     raw = inputs.raw(spark, awkward_dir)
     store = DailyMetricsStore(spark, str(tmp_path), compact_every=2)
