@@ -110,7 +110,8 @@ class _Run:
 
     def from_raw(self, raw_csv: str, multiline: bool) -> RunReport:
         """Parse the raw CSV once, and write every table from one typed rolling table."""
-        with staged(read_lines(self.spark, raw_csv, self.rules, self.columns, multiline)) as lines:
+        parsed = read_lines(self.spark, raw_csv, self.rules, self.columns, multiline)
+        with staged(parsed, split_by="reject_reason") as lines:
             totals, set_aside, _ = run_together(
                 self.spark,
                 lambda: self._save_tables(grid_of_lines(lines, self.rules, self.columns)),
@@ -139,9 +140,10 @@ class _Run:
         saved, columns, window = self.saved, self.columns, self.settings.window
         with cached(clean_rolling_table(grid, window).drop(VERSION)) as rolling:
             clean = rolling.drop(*columns.rolling(window))
-            quality, n_events, *_ = run_together(
+            # One write fills the cache. Jobs that start on an empty one each set out to compute it.
+            quality = write_csv(clean, saved.clean, counts=quality_counts())
+            n_events, *_ = run_together(
                 self.spark,
-                lambda: write_csv(clean, saved.clean, counts=quality_counts()),
                 lambda: self._save_events_and_charts(rolling),
                 lambda: write_csv(rolling, saved.rolling),
                 lambda: save_metrics(rolling, saved.metrics, "1h", columns, self.rules.step),

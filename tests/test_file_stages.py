@@ -10,6 +10,7 @@ from dinwatch.jobs.salvage import OUTCOMES, salvage_file
 from dinwatch.sources.csv_files import read_saved_csv
 from tests.builders import QUIET, RAMP, at
 from tests.comparing import assert_rows, csv_lines, saved_text
+from tests.costs import rows_read
 
 COLUMNS = Columns(version="row_id")
 ROLLING_HEADER = "ts,site,laeq_db,lamax_db,laeq_roll_mean_15min,laeq_roll_std_15min\n"
@@ -117,6 +118,19 @@ def test_all_stages_and_a_restart(spark, raw_csv, tmp_path):
     assert saved_text(output) == first_run
 
 
+def test_the_quarantine_reads_only_the_rejected_lines(spark, tmp_path):
+    # Made-up bad lines, each of them twice.
+    bad = [f"1,{at(0)},,50,55", "2,,P1,50,55", f"3,{at(0)},P1,50,55,60", '4,"'] * 2
+    good = [f"{minute},{at(minute)},P1,50,55" for minute in range(100)] * 2
+    (tmp_path / "raw.csv").write_text("\n".join(["row_id,ts,site,laeq_db,lamax_db", *bad, *good]))
+    with rows_read(spark) as stages:
+        report = run_all_stages(spark, tmp_path / "raw.csv", tmp_path / "out", columns=COLUMNS)
+    assert report == RunReport(100, 100, 0, 0, n_rejected=8, n_superseded=100)
+    assert len(csv_lines(tmp_path / "out" / "quarantine")) == 1 + len(bad)
+    assert len(bad) in stages
+    assert stages.count(len(bad) + len(good)) == 2
+
+
 def test_a_stage_does_not_start_from_an_unfinished_table(spark, tmp_path):
     (tmp_path / "clean").mkdir()
     with pytest.raises(FileNotFoundError, match="clean"):
