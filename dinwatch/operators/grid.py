stream_detect_events: scan each micro-batch three times, not seven

Symptom: Every micro-batch was read in full seven times.
Evidence: Horizon, spans, crowded hours, detection, grid anchors, untimely rows and recent rows each had their own scan: 89,431,268 rows read for 9.9 million readings.
Fix: One saved hourly tally gives the horizon, spans, crowded hours and anchors, and one scan picks out both the untimely and the recent rows.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1246 -> 1162 s, shuffle 4.29 -> 4.37 GB, spill 0.00 -> 0.00 GB, read 12.77 -> 7.14 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 307 -> 307 MB; at 6 GB of input CPU 5189 -> 4201 s, shuffle 25.61 -> 26.06 GB, spill 0.00 -> 0.00 GB, read 76.42 -> 42.75 GB, longest task 30 -> 21 s, peak JVM execution memory of a task 442 -> 442 MB; with hot keys, at 1 GB of input CPU 1252 -> 1050 s, shuffle 4.08 -> 4.16 GB, spill 0.00 -> 0.00 GB, read 12.84 -> 7.18 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 271 -> 271 MB.

@@ -15,11 +15,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dinwatch.config import CleaningRules, Columns
-from dinwatch.functions.names import column
+from dinwatch.functions.names import column, named
 from dinwatch.functions.times import (
+    HOUR,
     Width,
     floor_to,
     from_micros,
+    start_of,
     to_micros,
     whole_div,
     width_micros,
@@ -58,23 +60,29 @@ class Grid:
         rules: CleaningRules = CleaningRules(),
         columns: Columns = Columns(),
         unique: bool = False,
+        tally: DataFrame | None = None,
     ) -> Grid:
         """The grid over typed readings to which the level rules have been applied.
 
         ``unique`` says that no site and time repeats, which saves looking for crowded hours.
+        ``tally`` may give the readings' saved ``hourly_tally``, which saves scanning them twice for
+        spans and crowded hours.
         """
+        if tally is None:
+            counted, latest, size = readings, F.max(columns.time), F.count("*")
+        else:
+            counted, latest, size = tally, F.max("_latest"), F.sum("_readings")
         step = width_micros(rules.step)
         first = to_micros(F.min(columns.time))
-        latest = to_micros(F.max(columns.time))
-        last = first + floor_to(latest - first, step)
-        spans = readings.groupBy(columns.site).agg(
-            first.alias("_first"), last.alias("_last"), F.count("*").alias("_readings")
+        last = first + floor_to(to_micros(latest) - first, step)
+        spans = counted.groupBy(columns.site).agg(
+            first.alias("_first"), last.alias("_last"), size.alias("_readings")
         )
         repeats = repeat_rule(readings, rules, columns)
         if not unique:
             # Without versions a repeat has to fail the job, also if it lies between steps.
             kept = _on_steps(readings, spans, step, columns) if repeats.version else readings
-            readings = repeats.thin_out(kept, counted=readings).drop(SLICE)
+            readings = repeats.thin_out(kept, counted, size).drop(SLICE)
         # Using the count keeps this aggregate equal to that for dense sites, so it runs only once.
         spans = spans.where(F.col("_readings") > 0).drop("_readings")
         return cls(readings, spans, repeats, step, columns, rules.level_bound)
@@ -184,6 +192,14 @@ class Grid:
         )
 
 
+def hourly_tally(readings: DataFrame, columns: Columns = Columns(), **extra: Column) -> DataFrame:
+    """Per site and hour: the first time, ``_latest``, ``_readings`` and ``extra`` aggregates."""
+    time = columns.time
+    measures = {time: F.min(time), "_latest": F.max(time), "_readings": F.count("*"), **extra}
+    hours = readings.groupBy(columns.site, start_of(time, HOUR).alias(SLICE))
+    return hours.agg(*named(measures)).drop(SLICE)
+
+
 def _on_steps(readings: DataFrame, spans: DataFrame, step: int, columns: Columns) -> DataFrame:
     """The readings without those of dense sites that lie between steps."""
     surplus = F.col("_readings") - whole_div(F.col("_last") - F.col("_first"), step)

@@ -26,16 +26,22 @@ _HOUR_HASHES = 2**22
 
 
 def split_crowded(
-    rows: DataFrame, key: str, time: str, counted: DataFrame | None = None
+    rows: DataFrame,
+    key: str,
+    time: str,
+    counted: DataFrame | None = None,
+    size: Column | None = None,
 ) -> tuple[DataFrame, DataFrame]:
     """The rows of the calm hours and those of the crowded ones, each with its hour as its slice.
 
-    ``counted`` may give a superset of the rows that is cheaper to count.
+    ``counted`` may give a superset of the rows that is cheaper to count. If it is a summary of
+    them, ``size`` is the aggregate for the number of rows that it stands for.
     """
     hourly = rows.withColumn(SLICE, start_of(time, HOUR))
     counted = hourly if counted is None else counted.withColumn(SLICE, start_of(time, HOUR))
     hour = F.xxhash64(key, SLICE)
-    counts = counted.groupBy(hour.alias("_hour")).count().where(F.col("count") > CROWDED_ROWS)
+    count = (F.count("*") if size is None else size).alias("count")
+    counts = counted.groupBy(hour.alias("_hour")).agg(count).where(F.col("count") > CROWDED_ROWS)
     hashes = counts.select(F.pmod("_hour", F.lit(_HOUR_HASHES)).alias("_crowded"))
     crowded = F.broadcast(hashes.distinct())
     listed = F.pmod(hour, F.lit(_HOUR_HASHES)) == F.col("_crowded")
@@ -50,9 +56,11 @@ class Repeats:
     time: str
     version: str | None
 
-    def thin_out(self, rows: DataFrame, counted: DataFrame | None = None) -> DataFrame:
+    def thin_out(
+        self, rows: DataFrame, counted: DataFrame | None = None, size: Column | None = None
+    ) -> DataFrame:
         """Drop the repeats in crowded hours. Slice those by the minute and the rest by the hour."""
-        calm, busy = split_crowded(rows, self.key, self.time, counted)
+        calm, busy = split_crowded(rows, self.key, self.time, counted, size)
         keys = [self.time, self.key]
         if self.version:
             thinned = latest_per_key(busy, keys, [self.version])

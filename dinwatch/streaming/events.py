@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from dinwatch.config import CleaningRules, DetectorSettings
@@ -56,34 +56,42 @@ class _LiveDetector:
     settings: DetectorSettings
 
     def process(self, batch: DataFrame, batch_no: int) -> None:
-        advance = self.state.advance(batch, batch_no)
-        run_together(
-            batch.sparkSession,
-            lambda: self.untimely.add_load(advance.untimely, batch_no),
-            lambda: self._detect(advance),
-        )
-
-    def _detect(self, advance: Advance) -> None:
+        with self.state.tallied(batch, batch_no) as (advance, tally):
+            self._detect(advance, tally)
+
+    def _detect(self, advance: Advance, tally: DataFrame) -> None:
         """Save the events that close between the horizons, and hand over what is still needed."""
         readings, old_horizon, horizon = advance.readings, advance.old_horizon, advance.horizon
-        grid = Grid.over(readings, self.state.rules)
+        grid = Grid.over(readings, self.state.rules, tally=tally)
         closes_at = to_micros("end_time") + grid.step
         is_open = closes_at >= horizon
         is_event = run_duration() >= self.settings.min_duration_min
         all_runs = events_on_grid(grid, replace(self.settings, min_duration_min=0))
-        with staged(all_runs.where(closes_at >= old_horizon).where(is_open | is_event)) as runs:
-            undecided_from = F.least(to_micros(F.min("start_time")), F.lit(horizon))
-            since = runs.where(is_open).agg(undecided_from).first()[0]
-            needed = _rows_since(readings, since - self.settings.window * grid.step)
+        unsaved = all_runs.where(closes_at >= old_horizon).where(is_open | is_event)
+        first_open = F.min(F.when(is_open, to_micros("start_time")))
+        undecided, since = Observation(), F.least(first_open, F.lit(horizon)).alias("since")
+        with staged(unsaved.observe(undecided, since)) as runs:
+            needed_from = undecided.get["since"] - self.settings.window * grid.step
             run_together(
                 runs.sparkSession,
                 lambda: self.events.add_load(runs.where(~is_open), advance.batch_no),
-                lambda: advance.keep(needed),
+                lambda: self._save_leftovers(advance, tally, needed_from),
+            )
+
+    def _save_leftovers(self, advance: Advance, tally: DataFrame, needed_from: int) -> None:
+        """Set the untimely rows aside and hand over the recent ones, from one scan of the batch."""
+        is_left = advance.fault.isNotNull() | (F.col("ts") >= time_at(needed_from))
+        with staged(advance.batch.where(is_left)) as rows:
+            left = replace(advance, batch=rows)
+            run_together(
+                rows.sparkSession,
+                lambda: self.untimely.add_load(left.untimely, left.batch_no),
+                lambda: left.keep(_rows_since(left.readings, tally, needed_from)),
             )
 
 
-def _rows_since(readings: DataFrame, micros: int) -> DataFrame:
+def _rows_since(readings: DataFrame, tally: DataFrame, micros: int) -> DataFrame:
     """The readings from a time on, and an empty one at the start of each older site's grid."""
     recent = F.col("ts") >= time_at(micros)
-    anchors = readings.groupBy("site").agg(F.min("ts").alias("ts")).where(~recent)
+    anchors = tally.groupBy("site").agg(F.min("ts").alias("ts")).where(~recent)
     return readings.where(recent).unionByName(anchors, allowMissingColumns=True)

@@ -7,13 +7,17 @@ bulk of a large batch is settled at once, and never enters any state.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Iterator
+from contextlib import contextmanager
+from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from dinwatch.config import CleaningRules
 from dinwatch.functions.times import Width, from_micros, to_micros, width_micros
+from dinwatch.operators.grid import hourly_tally
+from dinwatch.plans.lineage import staged
 from dinwatch.streaming.feed import arrival_fault, timely_rows, untimely_rows
 from dinwatch.streaming.running import HandOver
 
@@ -24,16 +28,29 @@ _BEFORE_ALL_TIMES = -(2**62)
 class Advance:
     """One micro-batch, and the horizons before and after it in microseconds since 1970.
 
-    ``readings`` are its timely ones and those that were kept for it, repeats included.
+    ``kept`` are the readings that were left for it, and ``fault`` says why a row is untimely.
     """
 
     batch_no: int
-    readings: DataFrame
-    untimely: DataFrame
+    batch: DataFrame
+    kept: DataFrame
+    fault: Column
+    rules: CleaningRules
     old_horizon: int
     horizon: int
     hand_over: HandOver
 
+    @property
+    def readings(self) -> DataFrame:
+        """The batch's timely readings and those that were kept for it, repeats included."""
+        fresh = timely_rows(self.batch, self.fault, self.rules).select(*self.kept.columns)
+        return self.kept.union(fresh).where(F.col("site").isNotNull())
+
+    @property
+    def untimely(self) -> DataFrame:
+        """The batch's rows that came too early or too late."""
+        return untimely_rows(self.batch, self.fault)
+
     def keep(self, readings: DataFrame) -> None:
         """Leave readings for the next batch. The horizon has its own row, as there may be none."""
         one_row = readings.sparkSession.range(1, numPartitions=1)
@@ -60,17 +77,36 @@ class OpenReadings:
         # A row behind the horizon can only come from a file that was delivered out of order.
         fault = arrival_fault(self.max_delay).when(F.col("ts") < time_at(old_horizon), "TOO_LATE")
         kept = earlier.drop("horizon")
-        fresh = timely_rows(batch, fault, self.rules).select(*kept.columns)
-        readings = kept.union(fresh).where(F.col("site").isNotNull())
-        untimely = untimely_rows(batch, fault)
-        return Advance(batch_no, readings, untimely, old_horizon, horizon, hand_over)
+        return Advance(batch_no, batch, kept, fault, self.rules, old_horizon, horizon, hand_over)
+
+    @contextmanager
+    def tallied(self, batch: DataFrame, batch_no: int) -> Iterator[tuple[Advance, DataFrame]]:
+        """Like ``advance``, plus the readings' ``hourly_tally`` from the same scan of the batch."""
+        before = self.advance(batch.limit(0), batch_no)
+        is_timely = F.col("ts").isNotNull() & before.fault.isNull()
+        # The other rows move the horizon too, so they are tallied by arrival and without a site.
+        arrivals = batch.select(
+            F.when(is_timely, F.col("site")).alias("site"),
+            F.when(is_timely, F.col("ts")).otherwise(F.col("received_at")).alias("ts"),
+            "received_at",
+        )
+        rows = arrivals.unionByName(before.kept, allowMissingColumns=True)
+        hours = hourly_tally(rows, received_at=F.max("received_at"))
+        after = Observation()
+        horizon = self._moved(F.lit(before.horizon)).alias("horizon")
+        with staged(hours.observe(after, horizon)) as tally:
+            advance = replace(before, batch=batch, horizon=after.get["horizon"])
+            yield advance, tally.where(F.col("site").isNotNull())
 
     def _horizons(self, earlier: DataFrame, batch: DataFrame) -> tuple[int, int]:
         """The horizon before and after a batch."""
         both = earlier.unionByName(batch.select("received_at"), allowMissingColumns=True)
         before = F.coalesce(F.max("horizon"), F.lit(_BEFORE_ALL_TIMES))
-        reached = to_micros(F.max("received_at")) - width_micros(self.max_delay)
-        return tuple(both.agg(before, F.greatest(before, reached)).first())
+        return tuple(both.agg(before, self._moved(before)).first())
+
+    def _moved(self, horizon: Column) -> Column:
+        """An aggregate for where the rows' arrivals take a horizon."""
+        return F.greatest(horizon, to_micros(F.max("received_at")) - width_micros(self.max_delay))
 
 
 def time_at(micros: int) -> Column:

@@ -151,6 +151,31 @@ def test_the_detector_writes_no_copy_of_a_batch(spark, feed, monkeypatch):
     assert 120 < max(sizes) < 140
 
 
+def test_the_detector_scans_a_batch_three_times(feed):
+    rows = minute_readings([*QUIET, *RAMP, *QUIET * 20])
+    feed.deliver(rows)
+    job = feed.run(start_event_detection)
+    assert_rows(job.table(), [("A", at(20), at(23), 4, 68, 62)])
+    assert sum(progress.numInputRows for progress in job.queries[0].recentProgress) == 3 * len(rows)
+
+
+def test_odd_rows_move_the_horizon_but_no_grid(feed, tiny_blocks):
+    def without_time(minute):
+        return minute, None, "A", 50.0, 55.0, "OK", at(minute)
+
+    feed.deliver([])
+    feed.deliver([without_time(120)])
+    rows = minute_readings([*QUIET, *RAMP, *QUIET])
+    untimely = [reading(-0.5, 50), reading(-7.5, 50, delay=-1), reading(3, 50, None, delay=130)]
+    feed.deliver([*rows * 3, *untimely, *minute_readings(QUIET + RAMP, None), without_time(300)])
+    job = feed.run(start_event_detection)
+    assert_rows(job.table(), [("A", at(20), at(23), 4, 68, 62)])
+    assert_rows(
+        job.set_aside().select("ts", "reject_reason"),
+        [(at(-7.5), "TOO_EARLY"), (at(-0.5), "TOO_LATE"), (at(3), "TOO_LATE")],
+    )
+
+
 def test_sliding_windows_wait_for_the_last_possible_resend(feed):
     feed.deliver(
         [reading(0, 99, reading_id=1), *minute_readings([50.3] * 4, first=1), reading(5, 60)]
